@@ -1,0 +1,51 @@
+"""Ordering that never sends a whole table or a whole group to one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ganttry.workspace import checkpoint
+
+# `monotonically_increasing_id` keeps a row's place in its partition in this many low bits.
+PLACE_BITS = 33
+
+
+def latest_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key, the row that is greatest by `order`. Reduced before the shuffle."""
+    values = [name for name in frame.columns if name not in key]
+    latest = F.max_by(F.struct(*values), F.struct(*order)).alias("_latest")
+    return (
+        frame.groupBy(*key)
+        .agg(latest)
+        .selectExpr(*(name if name in key else f"_latest.{name}" for name in frame.columns))
+    )
+
+
+def top_per_group(
+    frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
+    """The first `count` rows of each group by `order`, numbered from 1 in `place`.
+
+    Spark keeps only `count` rows per group and input partition before it shuffles.
+    """
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return frame.withColumn("place", place).where(f"place <= {int(count)}")
+
+
+def number_rows(frame: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
+    """Number all rows without gaps by `order`, which must be unique.
+
+    Rows are sorted in ranges, and each range is offset by the sizes of the ranges before it.
+    """
+    ranged = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = checkpoint(ranged.withColumn("_id", F.monotonically_increasing_id()))
+    part = f"int(shiftright(_id, {PLACE_BITS}))"
+    sizes = dict(ranged.groupBy(F.expr(part)).count().collect())
+    before = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    offsets = ", ".join(f"{offset}L" for offset in accumulate(before, initial=start))
+    number = F.expr(f"array({offsets})[{part}] + (_id & {(1 << PLACE_BITS) - 1})")
+    return ranged.withColumn(name, number).drop("_id")

@@ -1,0 +1,95 @@
+"""Size checks, and ways to keep work spread over the cluster when data is lopsided."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ganttry.functions.core import column
+from ganttry.workspace import stage_and_count
+
+TASK_BYTES = 128 << 20
+SPREAD_BYTES = 64 << 10
+SMALL_LOOKUP_BYTES = 10 << 20
+ROWS_PER_SALT = 1_000_000
+MAX_HOT_KEYS = 10_000
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of the data that `frame` reads, from file sizes. It runs no job."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
+    return sum(int(str(size)) for size in sizes)
+
+
+def spread(frame: DataFrame, *key: str) -> DataFrame:
+    """Share out an input that has too few file splits to keep every core busy.
+
+    Use it before costly row-by-row work. An input with a split for each core is not shuffled.
+    """
+    if frame.isStreaming:
+        return frame
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(frame)
+    parts = min(cores, size // SPREAD_BYTES)
+    if parts < 2 or size >= cores * TASK_BYTES:
+        return frame
+    return frame.repartition(parts, *map(column, key))
+
+
+def collect_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:
+    """All rows of `frame` if it has at most `max_rows`, else None. Never fetches more."""
+    rows = frame.limit(max_rows + 1).toArrow()
+    return rows if rows.num_rows <= max_rows else None
+
+
+def skew_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `facts`, where a few keys may hold most rows, to a `lookup` with few rows per key.
+
+    Salting is skipped where it cannot help: if all facts fit one task, or the lookup is small
+    enough for Spark to broadcast it.
+    """
+    if estimated_bytes(lookup) <= SMALL_LOOKUP_BYTES or estimated_bytes(facts) <= TASK_BYTES:
+        return facts.join(lookup, list(keys), how)
+    return salted_join(facts, lookup, keys, how)
+
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """An inner, left, semi or anti join that splits each hot key of `facts` over several tasks.
+
+    A pass over the key columns finds the heaviest keys, at most `MAX_HOT_KEYS`, which bounds the
+    broadcast. Only their lookup rows are copied; all other keys join as usual.
+    """
+    keys = list(keys)
+    heaviest = (
+        facts.groupBy(*keys)
+        .agg(F.expr(f"int(ceil(count(*) / {rows_per_salt})) AS _salts"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"))
+        .limit(MAX_HOT_KEYS)
+    )
+    # Keys are compared as one struct, so that the rows of a null key are split too.
+    hot, found = stage_and_count(heaviest.select(F.struct(*keys).alias("_hot"), "_salts"))
+    if not found:
+        return facts.join(lookup, keys, how)
+
+    def with_salts(frame: DataFrame) -> DataFrame:
+        return frame.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot"), "left")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    own_salt = F.pmod(F.hash(*map(column, facts.columns)), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    split = with_salts(facts).withColumn("_salt", own_salt).drop("_hot", "_salts")
+    copied = with_salts(lookup).withColumn("_salt", every_salt).drop("_hot", "_salts")
+    return split.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -1,0 +1,69 @@
+"""Small files and folder listings on whatever file system Spark is configured to reach."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyarrow import fs
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder, named as for `spark.read`."""
+
+    spark: SparkSession
+    path: str
+
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self):
+        return self._path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def children(self) -> list[str]:
+        """The names in this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+
+    def read(self) -> bytes:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write(self, content: bytes) -> None:
+        """Create this file. It is an error if it exists."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def rename(self, target: str) -> None:
+        if not self._files.rename(self._path, Location(self.spark, target)._path):
+            raise OSError(f"Could not rename {self.path} to {target}")
+
+    def discard(self) -> None:
+        """Remove a folder that the calling code itself created a moment ago."""
+        self._files.delete(self._path, True)
+
+
+def task_file_system(qualified_path: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path through which a Python task reaches `Location.qualified()`."""
+    scheme, rest = qualified_path.split(":", 1)
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else qualified_path)

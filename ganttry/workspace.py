@@ -1,0 +1,62 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own JVM."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
+    if not folder:
+        if not is_single_process(spark):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+        folder = tempfile.mkdtemp(prefix="ganttry-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/ganttry-{label}-{uuid.uuid4().hex}"
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute `frame` once, for a result that several later steps read in full."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def stage(frame: DataFrame) -> DataFrame:
+    """Compute `frame` once into a Parquet table and read it back.
+
+    Unlike a checkpoint, the table has a true size, from which Spark picks join strategies, and its
+    readers can skip columns. Loops of joins need this: a checkpoint inherits its plan's size
+    estimate, which multiplies with every join.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark, "stage")
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def stage_and_count(frame: DataFrame, counted: str = "*") -> tuple[DataFrame, int]:
+    """Like `stage`, and count in the same pass the rows, or the non-null values of a column."""
+    observation = Observation()
+    staged = stage(frame.observe(observation, F.expr(f"count({counted}) AS counted")))
+    return staged, observation.get["counted"]
