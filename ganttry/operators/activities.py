@@ -95,10 +95,12 @@ class Schedule:
         Repeated node and calendar rows multiply a task. Durations and float are in working days
         of the task's calendar. See `placements` for dropped tasks and `classify_paths` for `rule`.
         """
-        names = self.wbs.select(self.scope, "wbs_id", "wbs_name")
         typed = classify_paths(stage(self.placements()), self.scope, rule)
-        named = typed.join(names, [self.scope, "wbs_id"], "left")
-        return self.attach(named).selectExpr(*keep, *ACTIVITY_HEADERS)
+        return self.attach(self._with_node_names(typed)).selectExpr(*keep, *ACTIVITY_HEADERS)
+
+    def untyped_activities(self) -> DataFrame:
+        """The rows of `activities` without `row_type`, which takes a pass of its own."""
+        return self.attach(self._with_node_names(self.placements()))
 
     def row_types(self, rule: str = "parent") -> DataFrame:
         """(order, scope, wbs, row_type), once for each task in the activity table."""
@@ -155,6 +157,10 @@ class Schedule:
         found = matched.selectExpr(*task, f"explode(array({faults})) AS fault")
         return found.where("fault IS NOT NULL")
 
+    def _with_node_names(self, placements: DataFrame) -> DataFrame:
+        names = self.wbs.select(self.scope, "wbs_id", "wbs_name")
+        return placements.join(names, [self.scope, "wbs_id"], "left")
+
     @cached_property
     def _paths(self) -> DataFrame:
         paths = wbs_paths(self.wbs, self.scope, self.order)

@@ -25,7 +25,9 @@ class Inbox:
 
     @cached_property
     def _tables(self) -> DataFrame:
-        return checkpoint(xer_tables(self.files).where(F.col("table_name").isin(*SCHEDULE_TABLES)))
+        """All XER tables, but only those of a schedule with their rows."""
+        needed_rows = F.when(F.col("table_name").isin(*SCHEDULE_TABLES), F.col("rows"))
+        return checkpoint(xer_tables(self.files).withColumn("rows", needed_rows))
 
     @cached_property
     def _task_lists(self) -> DataFrame:
@@ -57,7 +59,7 @@ class Inbox:
         xer_findings = self._tables.groupBy("file_id").agg(
             F.expr("true AS readable"),
             F.expr(f"""
-                if(count(*) = {len(SCHEDULE_TABLES)},
+                if(count(rows) = {len(SCHEDULE_TABLES)},
                    max(size(rows)) FILTER (WHERE table_name = 'TASK'), NULL) AS task_rows"""),
         )
         plan_findings = self._task_lists.selectExpr(

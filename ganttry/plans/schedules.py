@@ -40,8 +40,7 @@ def lowest_float_activities(spark: SparkSession, folder: str) -> DataFrame:
 
 def float_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated spread of float, in working days, of each project."""
-    schedule = _schedule(spark, folder)
-    return schedule_reports.float_quantiles(schedule.attach(schedule.placements()))
+    return schedule_reports.float_quantiles(_schedule(spark, folder).untyped_activities())
 
 
 def wbs_paths(spark: SparkSession, folder: str) -> DataFrame:
