@@ -40,8 +40,8 @@ def read_csv(
     `row_number` names an added column that counts records from 0, by file path and then by place
     in the file. Pass `multiLine="false"` to let Spark split files whose cells hold no line breaks.
     """
-    settings = {"header": "true", "multiLine": "true", "escape": '"', **options}
-    frame = spark.read.options(**settings).csv(path, schema=schema)
+    settings = {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false"}
+    frame = spark.read.options(**{**settings, **options}).csv(path, schema=schema)
     cells = [
         null_if_missing(column(name), missing_marks).alias(name) if kind == "string" else column(name)
         for name, kind in frame.dtypes

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+FILES_PER_BATCH = 10_000
 
 FileSource = str | DataFrame
 
@@ -21,17 +23,25 @@ def read_files(
     if isinstance(source, DataFrame):
         stated = ["lang"] if "lang" in source.columns else []
         return source.withColumn("lang", F.coalesce(*stated, F.lit(lang).cast("string")))
-    reader = spark.read.format("binaryFile")
-    return _as_file_rows(reader.load(source, pathGlobFilter=pattern, recursiveFileLookup=True), lang)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return _as_file_rows(reader.load(source, pathGlobFilter=pattern), lang)
 
 
-def watch_files(
-    spark: SparkSession, folder: str, lang: str | None = None, files_per_batch: int = 10_000
-) -> DataFrame:
+def arrivals(
+    spark: SparkSession, schema: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataStreamReader:
+    """A reader of the files that arrive in a folder, however old they are.
+
+    By default Spark skips a file whose time lies over a week before that of the newest one.
+    """
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
+
+
+def watch_files(spark: SparkSession, folder: str, lang: str | None = None) -> DataFrame:
     """The rows of `read_files` as a stream: every file once, as it arrives in `folder`."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    arrivals = reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return _as_file_rows(arrivals, lang)
+    reader = arrivals(spark, BINARY_FILE_SCHEMA).format("binaryFile")
+    return _as_file_rows(reader.load(folder, recursiveFileLookup=True), lang)
 
 
 def _as_file_rows(binary_files: DataFrame, lang: str | None) -> DataFrame:

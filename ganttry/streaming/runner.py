@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ganttry.operators.scaling import SPREAD_BYTES, TASK_BYTES, estimated_bytes
+from ganttry.sources.files import arrivals
 from ganttry.sources.releases import read_tables, releases
 from ganttry.workspace import scratch_path
 
@@ -62,5 +63,4 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> Dat
         files = batches * max(1, min(cores, size // (2 * SPREAD_BYTES)), size // TASK_BYTES)
         path = scratch_path(spark, "replay")
         table.repartition(files).write.parquet(path)
-    reader = spark.readStream.schema(schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
+    return arrivals(spark, schema, math.ceil(files / batches)).parquet(path)

@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from datetime import datetime
 
 import pyarrow as pa
@@ -32,6 +33,21 @@ def files(spark, contents, lang=None):
     return frame(spark, "schedule_files", rows)
 
 
+def write_files(folder, contents, modified=None):
+    """Write texts or bytes under their relative paths, and return the folder's path."""
+    for name, body in contents.items():
+        path = folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(body.encode() if isinstance(body, str) else body)
+        if modified:
+            os.utime(path, (modified, modified))
+    return str(folder)
+
+
+def local(path):
+    return path.removeprefix("file:")
+
+
 def rows(result, *names):
     """The result's rows, or their named columns, as tuples in a fixed order."""
     chosen = result.select(*names) if names else result
