@@ -92,6 +92,7 @@ def word_graph(
     output,
     areas=("total",),
     patterns=DEFAULT_RULES.patterns,
+    characters=DEFAULT_RULES.characters,
     delete_words=DEFAULT_RULES.delete_words,
     min_word_length=DEFAULT_RULES.min_word_length,
     min_sentence_length=DEFAULT_RULES.min_sentence_length,
@@ -100,7 +101,9 @@ def word_graph(
     weight="last",
 ):
     """Build word co-occurrence graphs from one column of a folder's UTF-16 sheets."""
-    rules = WordRules(patterns, delete_words, min_word_length, min_sentence_length, window)
+    rules = WordRules(
+        patterns, characters, delete_words, min_word_length, min_sentence_length, window
+    )
     options = {"areas": areas, "rules": rules, "min_degree": min_degree, "weight": weight}
     return word_graphs.build_sheet_word_graphs(spark, source, text_col, output, **options)
 

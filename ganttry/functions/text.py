@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -13,17 +14,10 @@ BLANKS = " \t\r\n"
 SENTENCE_BREAK = r"(?<=[.!?])[ \t\r\n]+"
 WORD_CHARACTER = r"[\p{L}\p{M}\p{N}_]"
 
-# Deleted from a sentence, in this order, before its words are taken: paragraph tags, list numbers,
-# line breaks, punctuation and digits.
-NOISE_PATTERNS = (
-    "<p>",
-    "</p>",
-    r"\n[1-9]",
-    r"\n",
-    r"\r",
-    r'[-=+#/?:^$@*"※~&%ㆍ!』|…》().,]',
-    "[0-9]+",
-)
+# Deleted from a sentence before its words are taken: paragraph tags, and then line breaks,
+# punctuation and digits.
+NOISE_PATTERNS = ("<p>", "</p>")
+NOISE_CHARACTERS = '\n\r-=+#/?:^$@*"※~&%ㆍ!』|…》().,0123456789'
 
 # Punctuation and digits that separate the words of a file name.
 FILE_NAME_SEPARATORS = r"""[-=+%^,#&_/?:.@*"※~ㆍ!』‘|()\[\]`'…》”“’·0-9]"""
@@ -45,12 +39,19 @@ def sentences(text: ColumnLike) -> Column:
     return F.array_remove(F.split(F.btrim(column(text), F.lit(BLANKS)), SENTENCE_BREAK), "")
 
 
-def strip_patterns(text: ColumnLike, patterns: Iterable[str] = NOISE_PATTERNS) -> Column:
-    """Delete each regular expression in turn, leaving no space, then lower-case."""
+def strip_patterns(
+    text: ColumnLike, patterns: Iterable[str] = NOISE_PATTERNS, characters: str = NOISE_CHARACTERS
+) -> Column:
+    """Delete each regular expression in turn and then `characters`, and lower-case the rest.
+
+    Nothing takes their place, so 'cost-overrun' becomes one word. Deleting plain text and single
+    characters is several times faster than matching an expression.
+    """
     stripped = column(text)
     for pattern in patterns:
-        stripped = F.regexp_replace(stripped, pattern, "")
-    return F.lower(stripped)
+        delete = F.replace if re.escape(pattern) == pattern else F.regexp_replace
+        stripped = delete(stripped, F.lit(pattern), F.lit(""))
+    return F.lower(F.translate(stripped, characters, ""))
 
 
 def tokens(text: ColumnLike, min_length: int = 1) -> Column:

@@ -13,7 +13,7 @@ from ganttry.operators.cleaning import select_rename
 from ganttry.operators.inbox import Inbox
 from ganttry.operators.scaling import skew_join
 from ganttry.sources import plan_json, records, xer
-from ganttry.sources.csv import safe_name, write_csv, write_grids
+from ganttry.sources.csv import ROWS_PER_FILE, safe_name, write_csv, write_grids
 from ganttry.sources.files import FileSource, read_files
 from ganttry.sources.releases import Release, publish
 from ganttry.sources.store import KeyedStore
@@ -21,7 +21,11 @@ from ganttry.workspace import checkpoint, stage
 
 
 def export_xer_tables(
-    spark: SparkSession, source: FileSource, output: str, lang: str = "en"
+    spark: SparkSession,
+    source: FileSource,
+    output: str,
+    lang: str = "en",
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> Release:
     """Split every XER export into its tables.
 
@@ -29,28 +33,31 @@ def export_xer_tables(
     mark. The release has `csv/<project>_<file_id>/<table>.csv`, all fitting `rows` as one table,
     and the overlong rows in `quarantine`.
     """
-    tables = checkpoint(xer.xer_tables(read_files(spark, source, "*.xer", lang)))
-    grids = tables.withColumnRenamed("fields", "header")
+    tables = xer.xer_tables(read_files(spark, source, "*.xer", lang))
+    blocks = checkpoint(xer.xer_blocks(tables, rows_per_file))
+    grids = xer.as_grids(blocks)
     parts = {
         "csv": partial(write_grids, grids, group=_folder_per_file(), bom=F.col("korean")),
-        "rows": xer.xer_rows(tables),
-        "quarantine": xer.overlong_rows(tables),
+        "rows": xer.xer_rows(blocks),
+        "quarantine": xer.overlong_rows(blocks),
     }
     return publish(spark, output, parts)
 
 
-def export_plan_tables(spark: SparkSession, source: FileSource, output: str) -> Release:
+def export_plan_tables(
+    spark: SparkSession, source: FileSource, output: str, rows_per_file: int = ROWS_PER_FILE
+) -> Release:
     """Split every JSON export into one table per top-level key.
 
     The release has `csv/<project>_<file_id>/<table>.csv`, all `cells` as one table, and the files
     that are not one valid JSON object in `quarantine`.
     """
     documents = checkpoint(plan_json.plan_documents(read_files(spark, source, "*.json")))
-    tables = plan_json.plan_tables(documents)
-    grids = records.as_grids(tables)
+    blocks = checkpoint(records.record_blocks(plan_json.plan_tables(documents), rows_per_file))
+    grids = records.as_grids(blocks)
     parts = {
         "csv": partial(write_grids, grids, group=_folder_per_file(), bom=F.lit(True)),
-        "cells": records.record_values(tables),
+        "cells": records.record_values(blocks),
         "quarantine": documents.where("document IS NULL").select("file_id", "file_path"),
     }
     return publish(spark, output, parts)
@@ -105,13 +112,19 @@ def load_exports(
     files, store = read_files(spark, source, lang=lang), activity_store(spark, folder)
     times = files.select("file_id", "modified_at")
     activities = stage(skew_join(Inbox(files).activities(), times, ["file_id"]))
-    shares = [number / batches for number in range(1, batches + 1)]
-    last_ids = files.agg(F.percentile_approx("file_id", shares)).first()[0] or [0]
-    for previous, last in pairwise([None, *last_ids]):
-        batch = activities.where(f"file_id <= {last}")
-        store.merge(batch if previous is None else batch.where(f"file_id > {previous}"))
+    for after, up_to in pairwise([None, *_batch_bounds(files, batches), None]):
+        batch = activities if after is None else activities.where(F.col("file_id") > after)
+        store.merge(batch if up_to is None else batch.where(F.col("file_id") <= up_to))
     return store.read()
 
 
+def _batch_bounds(files: DataFrame, batches: int) -> list[int]:
+    """The ids between `batches` ranges with about as many files each."""
+    shares = [number / batches for number in range(1, batches)]
+    if not shares:
+        return []
+    return files.agg(F.percentile_approx("file_id", shares)).first()[0] or []
+
+
 def _folder_per_file() -> Column:
     return F.concat_ws("_", safe_name(F.col("project")), F.col("file_id").cast("string"))

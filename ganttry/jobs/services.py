@@ -7,21 +7,21 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from ganttry.operators.service_tables import fetch_tables, record_tables
-from ganttry.sources.csv import safe_name, write_grids
-from ganttry.sources.records import as_grids, grid_rows
+from ganttry.sources.csv import ROWS_PER_FILE, safe_name, write_grids
+from ganttry.sources.records import as_grids, grid_rows, record_blocks
 from ganttry.sources.releases import Release, publish
 from ganttry.sources.service import Service
 from ganttry.workspace import checkpoint
 
 
-def extract_service(service: Service, output: str) -> Release:
+def extract_service(service: Service, output: str, rows_per_file: int = ROWS_PER_FILE) -> Release:
     """Copy every table that each site's catalogue lists.
 
     The release has `csv/<site>/<table>.csv`, all `rows` as one table, and the tables without a
     usable answer in `failures`.
     """
     fetched = checkpoint(fetch_tables(service))
-    grids = as_grids(record_tables(fetched))
+    grids = checkpoint(as_grids(record_blocks(record_tables(fetched), rows_per_file)))
     parts = {
         "csv": partial(write_grids, grids, group=safe_name(F.col("site")), bom=F.lit(False)),
         "rows": grid_rows(grids),

@@ -59,17 +59,18 @@ def build_sheet_word_graphs(
 
     Both tables gain an `area` column. Overlong records go to `quarantine`.
     """
-    parsed = checkpoint(sheets.read_sheets(read_files(spark, source, "*.txt"), sheets.UTF16_SHEETS))
+    parsed = sheets.read_sheets(read_files(spark, source, "*.txt"), sheets.UTF16_SHEETS)
+    blocks = checkpoint(sheets.sheet_blocks(parsed))
     own_areas = F.array(F.lit(ALL_AREAS), sheets.cell_under(area_col))
     order = ["file_id", "row_no"]
-    texts = sheets.sheet_rows(parsed).select(
+    texts = sheets.sheet_rows(blocks).select(
         *order,
         sheets.cell_under(text_col).alias("text"),
         F.explode(F.array_intersect(F.lit(list(areas)), own_areas)).alias("area"),
     )
-    pairs = words.text_pairs(spread(texts, *order), "text", ["area", *order], stop_words, rules)
+    pairs = words.text_pairs(texts, "text", ["area", *order], stop_words, rules)
     graph = _drawable_graph(pairs, order, ["area"], min_degree, weight)
-    parts = {**graph._asdict(), "quarantine": sheets.overlong_records(parsed)}
+    parts = {**graph._asdict(), "quarantine": sheets.overlong_records(blocks)}
     return publish(spark, output, parts)
 
 

@@ -71,7 +71,8 @@ class FeatureEncoder:
         blocks, unseen_count = [], F.lit(0)
         for name, values in self.slots.items():
             value, known = column(name).cast("string"), F.lit(list(values)).cast("array<string>")
-            block, is_unseen = _one_hot(value, known), ~F.array_contains(known, value)
+            slot = F.array_position(known, value).cast("int")
+            block, is_unseen = _one_hot(slot, len(values)), slot == 0
             if unknown == "error":
                 complaint = F.raise_error(F.concat(F.lit(f"Unknown {name}: "), value))
                 block = F.when(is_unseen, complaint).otherwise(block)
@@ -87,9 +88,9 @@ class FeatureEncoder:
         return encoded.drop(*vectors.values())
 
 
-def _one_hot(value: Column, known: Column) -> Column:
-    slots = F.transform(known, lambda candidate: (candidate == value).cast("double"))
-    return F.when(value.isNotNull(), slots)
+def _one_hot(slot: Column, width: int) -> Column:
+    """`width` zeros with a one at `slot`, counted from 1; slot 0 gives none."""
+    return F.slice(F.array_insert(F.array_repeat(F.lit(0.0), width), slot + 1, 1.0), 2, width)
 
 
 def label_codes(frame: DataFrame, label: str) -> DataFrame:

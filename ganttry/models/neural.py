@@ -19,6 +19,7 @@ from ganttry.models.training import ArrayModel, Blocks, TrainingSet, decide, exc
 
 BATCH_ROWS = 100
 STEPS_PER_PASS = 150
+MAX_PASSES = 12
 LEARNING_RATE = 1e-3
 JUDGE_EVERY = 10
 MIN_ROWS_TO_HOLD_BACK = 200
@@ -71,9 +72,17 @@ class Network(ArrayModel):
 
 
 def fit_network(
-    data: TrainingSet, hidden: Sequence[int], max_epochs: int, seed: int = 0
+    data: TrainingSet,
+    hidden: Sequence[int],
+    max_epochs: int,
+    max_passes: int = MAX_PASSES,
+    seed: int = 0,
 ) -> Network:
-    """Train a network with `hidden` layer sizes, going over the rows at most `max_epochs` times."""
+    """Train a network with `hidden` layer sizes.
+
+    It goes over the rows at most `max_epochs` times, in at most `max_passes` Spark jobs. Small
+    shards take several epochs per pass.
+    """
     summary, is_classifier = data.summary, data.classes > 0
     centre, spread = summary.feature_mean, np.sqrt(np.maximum(summary.feature_variance, 1))
     offset = 0.0 if is_classifier else summary.target_mean[0]
@@ -91,7 +100,7 @@ def fit_network(
     best, lowest = network, math.inf
     with data.shuffled(shards).cached() as rows:
         # A pass judges the weights that it starts from, so the last one has nothing to train.
-        for budget in [epochs] * (max_epochs // epochs) + [0]:
+        for budget in [epochs] * min(max_epochs // epochs, max_passes) + [0]:
             total = rows.total(partial(improve, network, budget), len(network.parameters))
             loss, trained_rows = total[:2]
             has_stalled = loss >= lowest * (1 - TOLERANCE)
@@ -136,7 +145,8 @@ def _train_shard(start: Network, blocks: Blocks, epochs: int, hold_back: bool) -
             order = random.permutation(training)
             for first in range(0, len(order), BATCH_ROWS):
                 chosen, step = order[first : first + BATCH_ROWS], step + 1
-                gradient = network.gradient(x[chosen], y[chosen])
+                # The offset keeps idle weights' averages out of the slow subnormal range.
+                gradient = network.gradient(x[chosen], y[chosen]) + 1e-15
                 momentum += 0.1 * (gradient - momentum)
                 energy += 0.001 * (gradient**2 - energy)
                 rate = LEARNING_RATE * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)

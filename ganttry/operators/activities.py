@@ -95,16 +95,16 @@ class Schedule:
         Repeated node and calendar rows multiply a task. Durations and float are in working days
         of the task's calendar. See `placements` for dropped tasks and `classify_paths` for `rule`.
         """
-        typed = classify_paths(stage(self.placements()), self.scope, rule)
+        typed = classify_paths(self.placements(), self.scope, rule)
         return self.attach(self._with_node_names(typed)).selectExpr(*keep, *ACTIVITY_HEADERS)
 
     def untyped_activities(self) -> DataFrame:
-        """The rows of `activities` without `row_type`, which takes a pass of its own."""
+        """The rows of `activities` without `row_type`, which takes a join of its own."""
         return self.attach(self._with_node_names(self.placements()))
 
     def row_types(self, rule: str = "parent") -> DataFrame:
         """(order, scope, wbs, row_type), once for each task in the activity table."""
-        paths = stage(self.placements().drop("day_hr_cnt").distinct())
+        paths = self.placements().drop("day_hr_cnt").distinct()
         typed = self.attach(classify_paths(paths, self.scope, rule))
         return typed.select(self.order, self.scope, "wbs", "row_type")
 
@@ -115,15 +115,7 @@ class Schedule:
         a null node, a node on or below a loop, or an unknown calendar. An unknown node's path is
         its id. Working on these narrow rows leaves a single join for the wide task table.
         """
-        scope = self.scope
-        used = self._keyed_tasks.where("wbs_id IS NOT NULL").select(scope, "wbs_id", *_CALENDAR)
-        paths = self._paths.selectExpr(scope, "wbs_id", "path", "true AS known")
-        return (
-            skew_join(used.distinct(), self._day_lengths, [scope, *_CALENDAR])
-            .join(paths, [scope, "wbs_id"], "left")
-            .selectExpr(*used.columns, "day_hr_cnt", "if(known, path, string(wbs_id)) AS wbs")
-            .where("wbs IS NOT NULL")
-        )
+        return self._used_pairs.where("wbs IS NOT NULL AND has_calendar").drop("has_calendar")
 
     def attach(self, placements: DataFrame) -> DataFrame:
         """The tasks under activity names, joined to `placements` or to a table made from them."""
@@ -138,7 +130,7 @@ class Schedule:
 
     def looped_tasks(self) -> DataFrame:
         """The tasks that have no path, because their node is on or below a parent loop."""
-        looped = self._paths.where("path IS NULL")
+        looped = self._used_pairs.where("wbs IS NULL")
         return skew_join(self.tasks, looped, [self.scope, "wbs_id"], "left_semi")
 
     def faults(self) -> DataFrame:
@@ -161,10 +153,22 @@ class Schedule:
         names = self.wbs.select(self.scope, "wbs_id", "wbs_name")
         return placements.join(names, [self.scope, "wbs_id"], "left")
 
+    @cached_property
+    def _used_pairs(self) -> DataFrame:
+        scope = self.scope
+        used = self._keyed_tasks.where("wbs_id IS NOT NULL").select(scope, "wbs_id", *_CALENDAR)
+        days = self._day_lengths.withColumn("has_calendar", F.lit(True))
+        paths = self._paths.selectExpr(scope, "wbs_id", "path", "true AS has_node")
+        path = "if(has_node, path, string(wbs_id)) AS wbs"
+        return stage(
+            skew_join(used.distinct(), days, [scope, *_CALENDAR], "left")
+            .join(paths, [scope, "wbs_id"], "left")
+            .selectExpr(*used.columns, "has_calendar", "day_hr_cnt", path)
+        )
+
     @cached_property
     def _paths(self) -> DataFrame:
-        paths = wbs_paths(self.wbs, self.scope, self.order)
-        return stage(paths.select(self.scope, "wbs_id", "path"))
+        return wbs_paths(self.wbs, self.scope, self.order)
 
     @property
     def _keyed_tasks(self) -> DataFrame:

@@ -79,9 +79,8 @@ def card_columns(
 
 def field_profile(cards: DataFrame) -> DataFrame:
     """(field_name, json_type, card_count) per top-level key; cards without it count as 'absent'."""
-    fields = cards.selectExpr(
-        "posexplode_outer(from_json(card_json, 'map<string,variant>')) AS (place, field_name, value)"
-    )
+    entries = F.posexplode_outer(F.from_json("card_json", "map<string,variant>"))
+    fields = cards.select(entries.alias("place", "field_name", "value"))
     # Every card has exactly one first row, so the cards are counted in the same pass.
     counts = checkpoint(
         fields.groupBy("field_name", json.json_type("value").alias("json_type")).agg(

@@ -7,7 +7,8 @@ is resolved by pointer doubling instead, in a number of joins that is logarithmi
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -21,11 +22,12 @@ from ganttry.operators.scaling import skew_join
 from ganttry.workspace import stage, stage_and_count
 
 MAX_WALKED_NODES = 50_000
-NODES_PER_BATCH = 4096
+NODES_PER_BATCH = 1024
 
-_RESOLVED_FIELDS = """
-    wbs_id bigint, parent_wbs_id bigint, path string, loop_id bigint, loop_size int,
-    steps_to_loop int"""
+_PATH_FIELDS = "wbs_id bigint, parent_wbs_id bigint, path string"
+_LOOP_FIELDS = "wbs_id bigint, loop_id bigint, loop_size int, steps_to_loop int"
+
+Parents = dict[int, int | None]
 
 
 def wbs_parents(wbs: DataFrame, scope: str = "project", order: str = "row_id") -> DataFrame:
@@ -48,8 +50,8 @@ def wbs_paths(
     `path` joins the ids of the node's ancestors with dots, topmost first. It leaves out the node
     and includes a top parent that has no row. It is null on and below a loop.
     """
-    walked, large = _walk_small_trees(wbs, scope, order, max_walked_nodes)
-    paths = walked.select(scope, "wbs_id", "parent_wbs_id", "path")
+    small, large = _split_by_size(wbs, scope, order, max_walked_nodes)
+    paths = _walk_trees(small, _walk_paths, _PATH_FIELDS)
     if large is not None:
         start = large.selectExpr("*", "parent_wbs_id AS above", "string(parent_wbs_id) AS trail")
         climbed = _climb(start, scope, "concat_ws('.', upper_trail, trail)")
@@ -68,8 +70,8 @@ def wbs_cycles(
 
     A loop is named after its smallest id. Nodes on it are 0 steps away.
     """
-    walked, large = _walk_small_trees(wbs, scope, order, max_walked_nodes)
-    cycles = walked.where("loop_id IS NOT NULL").drop("parent_wbs_id", "path")
+    small, large = _split_by_size(wbs, scope, order, max_walked_nodes)
+    cycles = _walk_trees(small, _walk_loops, _LOOP_FIELDS)
     return cycles if large is None else cycles.unionByName(_cycles_by_doubling(large, scope))
 
 
@@ -108,10 +110,10 @@ def wbs_rollup(tasks: DataFrame, paths: DataFrame, scope: str = "project") -> Da
     return totals.where("has_row").drop("has_row")
 
 
-def _walk_small_trees(
+def _split_by_size(
     wbs: DataFrame, scope: str, order: str, max_nodes: int
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The resolved nodes of the small trees, and the parents of the large ones if there are any."""
+    """The `wbs_parents` of the small trees, tree after tree, and of the large ones if any exist."""
     rows = wbs.where("wbs_id IS NOT NULL").selectExpr(
         scope, "bigint(wbs_id) AS wbs_id", "bigint(parent_wbs_id) AS parent_wbs_id", order
     )
@@ -121,48 +123,61 @@ def _walk_small_trees(
         oversized = stage(oversized)
         large = wbs_parents(skew_join(rows, oversized, [scope], "left_semi"), scope, order)
         rows = skew_join(rows, oversized, [scope], "left_anti")
-    schema = StructType([rows.schema[scope], *StructType.fromDDL(_RESOLVED_FIELDS)])
+    return wbs_parents(rows.repartition(scope), scope, order).sortWithinPartitions(scope), large
+
+
+def _walk_trees(
+    parents: DataFrame, walk: Callable[[Parents], Iterator[tuple]], fields: str
+) -> DataFrame:
+    schema = StructType([parents.schema[0], *StructType.fromDDL(fields)])
     arrow_schema = to_arrow_schema(schema)
 
-    def walk_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def walk_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = (link for batch in batches for link in zip(*batch.to_pydict().values()))
         nodes = (
             (name, *node)
             for name, tree in groupby(links, itemgetter(0))
-            for node in _walk({child: parent for _, child, parent in tree})
+            for node in walk({child: parent for _, child, parent in tree})
         )
         while chunk := list(islice(nodes, NODES_PER_BATCH)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
-    # An id's first row arrives last, so its parent is the one that stays in the dictionary.
-    in_order = rows.repartition(scope).sortWithinPartitions(scope, F.desc(order)).drop(order)
-    return in_order.mapInArrow(walk_trees, schema), large
+    return parents.mapInArrow(walk_each, schema)
 
 
-def _walk(parents: dict[int, int | None]) -> Iterator[tuple]:
-    """The `_RESOLVED_FIELDS` of every node of one tree. Each node is visited once."""
-    paths: dict[int, str] = {}
+def _walk_paths(parents: Parents) -> Iterator[tuple]:
+    """Descend from the top nodes. Whatever is never reached lies on or below a loop."""
+    children = defaultdict(list)
+    for node, parent in parents.items():
+        children[parent].append(node)
+    pending = [(top, "" if top is None else str(top)) for top in children.keys() - parents.keys()]
+    while pending:
+        parent, path = pending.pop()
+        for node in children.pop(parent):
+            yield node, parent, path
+            if node in children:
+                pending.append((node, f"{path}.{node}" if path else str(node)))
+    yield from ((node, parent, None) for parent, nodes in children.items() for node in nodes)
+
+
+def _walk_loops(parents: Parents) -> Iterator[tuple]:
+    """Climb from every node until the chain ends or meets a node that was seen before."""
+    seen: set[int] = set()
     loops: dict[int, tuple[int, int, int]] = {}
     for node in parents:
-        trail: dict[int, int] = {}
-        while node in parents and not (node in paths or node in loops or node in trail):
-            trail[node] = len(trail)
+        trail = []
+        while node in parents and node not in seen:
+            seen.add(node)
+            trail.append(node)
             node = parents[node]
-        pending = list(trail)
         if node in trail:
-            pending, loop = pending[: trail[node]], pending[trail[node] :]
+            trail, loop = trail[: trail.index(node)], trail[trail.index(node) :]
             loops.update(dict.fromkeys(loop, (min(loop), len(loop), 0)))
-        for child in reversed(pending):
-            parent = parents[child]
-            if parent in loops:
-                loop_id, loop_size, steps = loops[parent]
-                loops[child] = (loop_id, loop_size, steps + 1)
-            elif paths.get(parent):
-                paths[child] = f"{paths[parent]}.{parent}"
-            else:
-                paths[child] = "" if parent is None else str(parent)
-    for node, parent in parents.items():
-        yield node, parent, paths.get(node), *loops.get(node, (None, None, None))
+        if node in loops:
+            loop_id, loop_size, steps = loops[node]
+            for distance, below in enumerate(reversed(trail), steps + 1):
+                loops[below] = (loop_id, loop_size, distance)
+    return ((node, *loop) for node, loop in loops.items())
 
 
 def _jump(nodes: DataFrame, scope: str, joined_trail: str) -> DataFrame:

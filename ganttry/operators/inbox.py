@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ganttry.operators.activities import Schedule, outline_activities
-from ganttry.sources.plan_json import is_plan, plan_tasks, task_lists
+from ganttry.sources.plan_json import is_plan, plan_tasks, task_blocks
 from ganttry.sources.tables import CALENDAR_FIELDS, TASK_FIELDS, WBS_FIELDS
-from ganttry.sources.xer import is_xer, typed_table, xer_tables
+from ganttry.sources.xer import is_xer, typed_table, xer_blocks, xer_tables
 from ganttry.workspace import checkpoint
 
 SCHEDULE_TABLES = {"TASK": TASK_FIELDS, "PROJWBS": WBS_FIELDS, "CALENDAR": CALENDAR_FIELDS}
@@ -18,29 +18,29 @@ FILE_ROW = ("file_id", "project", "row_no")
 
 
 class Inbox:
-    """Views of a table of files that share one decoding of the XER exports."""
+    """Views of a table of files that share one reading of each export."""
 
     def __init__(self, files: DataFrame):
         self.files = files
 
     @cached_property
-    def _tables(self) -> DataFrame:
-        """All XER tables, but only those of a schedule with their rows."""
-        needed_rows = F.when(F.col("table_name").isin(*SCHEDULE_TABLES), F.col("rows"))
-        return checkpoint(xer_tables(self.files).withColumn("rows", needed_rows))
+    def _xer_blocks(self) -> DataFrame:
+        """All XER tables, but only those of a schedule with their lines."""
+        needed = F.when(F.col("table_name").isin(*SCHEDULE_TABLES), F.col("lines"))
+        return checkpoint(xer_blocks(xer_tables(self.files).withColumn("lines", needed)))
 
     @cached_property
-    def _task_lists(self) -> DataFrame:
-        return task_lists(self.files)
+    def _plan_blocks(self) -> DataFrame:
+        return checkpoint(task_blocks(self.files))
 
     def xer_activities(self, rule: str = "parent") -> DataFrame:
         """The activity table of every XER export. Ids match only within their own file."""
-        tables = [typed_table(self._tables, *table) for table in SCHEDULE_TABLES.items()]
+        tables = [typed_table(self._xer_blocks, *table) for table in SCHEDULE_TABLES.items()]
         return Schedule(*tables, scope="file_id", order="row_no").activities(rule, FILE_ROW)
 
     def plan_activities(self) -> DataFrame:
         """The activity table of every JSON export."""
-        return outline_activities(plan_tasks(self._task_lists), scope="file_id", keep=FILE_ROW)
+        return outline_activities(plan_tasks(self._plan_blocks), scope="file_id", keep=FILE_ROW)
 
     def activities(self, rule: str = "parent") -> DataFrame:
         """The activity table of all exports, led by file_id, project and row_no."""
@@ -56,14 +56,13 @@ class Inbox:
         The verdict is the first that fits of 'skipped' (not an export), 'unreadable',
         'missing_table', 'no_tasks' and 'ok'. Only the last two come with a count of task rows.
         """
-        xer_findings = self._tables.groupBy("file_id").agg(
-            F.expr("true AS readable"),
-            F.expr(f"""
-                if(count(rows) = {len(SCHEDULE_TABLES)},
-                   max(size(rows)) FILTER (WHERE table_name = 'TASK'), NULL) AS task_rows"""),
+        complete = f"count_if(first_row = 0 AND lines IS NOT NULL) = {len(SCHEDULE_TABLES)}"
+        task_lines = "sum(array_size(lines)) FILTER (WHERE table_name = 'TASK')"
+        xer_findings = self._xer_blocks.groupBy("file_id").agg(
+            F.expr("true AS readable"), F.expr(f"if({complete}, {task_lines}, NULL) AS task_rows")
         )
-        plan_findings = self._task_lists.selectExpr(
-            "file_id", "readable", "array_size(tasks) AS task_rows"
+        plan_findings = self._plan_blocks.groupBy("file_id").agg(
+            F.expr("any(readable) AS readable"), F.expr("sum(array_size(tasks)) AS task_rows")
         )
         kind = F.when(is_xer(), "xer").when(is_plan(), "json").otherwise("other")
         return (
@@ -78,6 +77,6 @@ class Inbox:
                         WHEN task_rows IS NULL THEN 'missing_table'
                         WHEN task_rows = 0 THEN 'no_tasks'
                         ELSE 'ok' END AS verdict""",
-                "bigint(task_rows) AS task_rows",
+                "task_rows",
             )
         )

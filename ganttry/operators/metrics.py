@@ -30,8 +30,9 @@ def classification_report(
         column(label).cast("string").alias("truth"),
         column(prediction).cast("string").alias("guess"),
     ).dropna(subset=["truth", "guess"])
+    both_sides = "posexplode(array(truth, guess)) AS (side, label)"
     tallies = (
-        pairs.selectExpr(*by, "truth = guess AS hit", "posexplode(array(truth, guess)) AS (side, label)")
+        pairs.selectExpr(*by, "truth = guess AS hit", both_sides)
         .groupBy(*by, "label")
         .agg(
             F.expr("count_if(side = 0) AS support"),

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ganttry.functions.core import column
 from ganttry.workspace import stage_and_count
 
-TASK_BYTES = 128 << 20
+SPLIT_BYTES = 128 << 20
 SPREAD_BYTES = 64 << 10
-SMALL_LOOKUP_BYTES = 10 << 20
-ROWS_PER_SALT = 1_000_000
+TYPICAL_ROW_BYTES = 128
 MAX_HOT_KEYS = 10_000
 
 
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A Spark setting such as '64MB' in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """Spark's estimate of the data that `frame` reads, from file sizes. It runs no job."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
@@ -25,17 +31,15 @@ def estimated_bytes(frame: DataFrame) -> int:
     return sum(int(str(size)) for size in sizes)
 
 
-def spread(frame: DataFrame, *key: str) -> DataFrame:
+def spread(frame: DataFrame, *key: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Share out an input that has too few file splits to keep every core busy.
 
-    Use it before costly row-by-row work. An input with a split for each core is not shuffled.
+    Use it before costly row-by-row work. An input with `split_bytes` for each core is not shuffled.
     """
-    if frame.isStreaming:
-        return frame
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(frame)
     parts = min(cores, size // SPREAD_BYTES)
-    if parts < 2 or size >= cores * TASK_BYTES:
+    if parts < 2 or size >= cores * split_bytes:
         return frame
     return frame.repartition(parts, *map(column, key))
 
@@ -51,20 +55,19 @@ def skew_join(
 ) -> DataFrame:
     """Join `facts`, where a few keys may hold most rows, to a `lookup` with few rows per key.
 
-    Salting is skipped where it cannot help: if all facts fit one task, or the lookup is small
-    enough for Spark to broadcast it.
+    Salting is skipped where it cannot help: if the lookup is under the session's limit for
+    broadcasts, or all facts together are under its advised size for one task.
     """
-    if estimated_bytes(lookup) <= SMALL_LOOKUP_BYTES or estimated_bytes(facts) <= TASK_BYTES:
+    spark = facts.sparkSession
+    task_bytes = byte_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    broadcast_bytes = byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+    if estimated_bytes(lookup) <= broadcast_bytes or estimated_bytes(facts) <= task_bytes:
         return facts.join(lookup, list(keys), how)
-    return salted_join(facts, lookup, keys, how)
+    return salted_join(facts, lookup, keys, how, max(task_bytes // TYPICAL_ROW_BYTES, 1))
 
 
 def salted_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, rows_per_salt: int
 ) -> DataFrame:
     """An inner, left, semi or anti join that splits each hot key of `facts` over several tasks.
 

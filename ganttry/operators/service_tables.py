@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ganttry.functions import json
 from ganttry.functions.core import once
 from ganttry.operators.ranking import top_per_group
-from ganttry.operators.scaling import spread
+from ganttry.sources.blocks import in_blocks, numbered_items
 from ganttry.sources.service import REQUEST_KEY, Service
 
 # A table's entry in a catalogue.
@@ -52,18 +52,14 @@ def fetch_tables(service: Service, only: str | None = None) -> DataFrame:
 
 def record_tables(fetched: DataFrame) -> DataFrame:
     """The usable tables of `fetch_tables`, in the form that `ganttry.sources.records` takes."""
-    records = F.transform("records", json.record_cells)
-    return fetched.where("outcome = 'ok'").select(
-        "site", "table_name", once(records).alias("records")
-    )
+    return fetched.where("outcome = 'ok'").select("site", "table_name", "records")
 
 
 def text_field(fetched: DataFrame, key: str) -> DataFrame:
-    """(site, row_no, text) for each fetched record that has a string under `key`."""
-    records = fetched.selectExpr("site", "posexplode(records) AS (position, record)")
+    """(site, row_no, text) for each fetched record; the text is the string under `key`, if any."""
+    blocks = in_blocks(record_tables(fetched), "records", ["site", "table_name"])
     text = json.as_string(json.field(F.try_parse_json("record"), key))
-    texts = records.select("site", F.expr("bigint(position) AS row_no"), once(text).alias("text"))
-    return texts.where("text IS NOT NULL")
+    return numbered_items(blocks, "records", "record").select("site", "row_no", text.alias("text"))
 
 
 def pull_changes(responses: DataFrame, id_key: str = "Id") -> DataFrame:
@@ -72,7 +68,7 @@ def pull_changes(responses: DataFrame, id_key: str = "Id") -> DataFrame:
     Records match on the whole number under `id_key`, whose first record in a pull counts, and are
     compared as JSON values. Only ids and digests of records are shuffled for the comparison.
     """
-    answers = spread(responses.where("http_status = 200 AND url_path != ''"), "response_id")
+    answers = responses.where("http_status = 200 AND url_path != ''")
     pulls = (
         answers.where(_record_texts().isNotNull())
         .groupBy(*REQUEST_KEY, "fetched_at")
@@ -85,24 +81,22 @@ def pull_changes(responses: DataFrame, id_key: str = "Id") -> DataFrame:
         .where("size(pulls) = 2")
         .selectExpr("inline(pulls)")
     )
-    values = F.transform(_record_texts(), lambda text: F.try_parse_json(text))
-    digests = (
-        answers.join(last_two, "response_id")
-        .select(*REQUEST_KEY, "is_later", F.posexplode(values).alias("position", "record"))
-        .select(
-            *REQUEST_KEY,
-            "is_later",
-            "position",
-            json.as_whole_number(json.field("record", id_key)).alias("record_id"),
-            F.unhex(F.sha2(json.canonical("record"), 256)).alias("digest"),
-        )
+    chosen = answers.join(last_two, "response_id").select(
+        *REQUEST_KEY, "is_later", _record_texts().alias("records")
+    )
+    records = numbered_items(in_blocks(chosen, "records", REQUEST_KEY), "records", "text")
+    digests = records.withColumn("record", once(F.try_parse_json("text"))).withColumns(
+        {
+            "record_id": json.as_whole_number(json.field("record", id_key)),
+            "digest": F.unhex(F.sha2(json.canonical("record"), 256)),
+        }
     )
     compared = (
         digests.where("record_id IS NOT NULL")
         .groupBy(*REQUEST_KEY, "record_id")
         .agg(
-            F.expr("min_by(digest, position) FILTER (WHERE NOT is_later) AS old"),
-            F.expr("min_by(digest, position) FILTER (WHERE is_later) AS new"),
+            F.expr("min_by(digest, row_no) FILTER (WHERE NOT is_later) AS old"),
+            F.expr("min_by(digest, row_no) FILTER (WHERE is_later) AS new"),
         )
     )
     return compared.where("old IS DISTINCT FROM new").selectExpr(

@@ -33,20 +33,22 @@ OVERLONG_SCORE = -999.0
 
 
 def best_columns(
-    costs: np.ndarray, owners: np.ndarray, count: int
+    costs: np.ndarray, count: int, owners: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, column, cost) of each row's `count` cheapest finite columns with distinct owners.
+    """(row, column, cost) of each row's `count` cheapest finite columns with distinct `owners`.
 
     The first column wins a tie. `costs` is overwritten.
     """
     rows, picks = np.arange(len(costs)), []
+    share_owners = owners is not None and len(np.unique(owners)) < len(owners)
     for remaining in reversed(range(count)):
         columns = costs.argmin(axis=1)
         cheapest = costs[rows, columns]
         found = np.isfinite(cheapest)
         picks.append((rows[found], columns[found], cheapest[found]))
         if remaining:
-            costs[owners == owners[columns][:, None]] = np.inf
+            taken = owners == owners[columns][:, None] if share_owners else (rows, columns)
+            costs[taken] = np.inf
     return tuple(np.concatenate(part) for part in zip(*picks))
 
 
@@ -208,7 +210,7 @@ def _best_in_batch(
     group_starts = (np.flatnonzero(np.diff(value_codes(batch[name]))) + 1 for name in by)
     for start, end in pairwise(sorted({0, batch.num_rows}.union(*group_starts))):
         compared = np.isfinite(costs[:, start:end]).sum(axis=1)
-        rows, columns, cost = best_columns(costs[:, start:end], owners[start:end], count)
+        rows, columns, cost = best_columns(costs[:, start:end], count, owners[start:end])
         picks.append((rows, columns + start, cost if by_cosine else -cost, compared[rows]))
     rows, columns, values, compared = (np.concatenate(part) for part in zip(*picks))
     chosen = batch.drop_columns("vector").take(columns)

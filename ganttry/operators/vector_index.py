@@ -27,7 +27,7 @@ from ganttry.operators.scaling import collect_if_small, skew_join
 from ganttry.operators.similarity import best_columns, cosine_distances, value_codes
 from ganttry.sources.releases import latest_release, publish
 from ganttry.sources.storage import Location
-from ganttry.workspace import stage, stage_and_count
+from ganttry.workspace import checkpoint, stage, stage_and_count
 
 CELL_VECTORS = 512
 FANOUT = 512
@@ -56,23 +56,26 @@ class VectorIndex:
         cls, vectors: DataFrame, cell_vectors: int = CELL_VECTORS, fanout: int = FANOUT
     ) -> "VectorIndex":
         """Index every non-zero vector. Samples only place the centroids."""
-        members, size = stage_and_count(_with_direction(vectors, "item", "part"))
+        members = checkpoint(_with_direction(vectors, "item", "part"))
+        size, limit = members.count(), CROWDING * cell_vectors
         top = _fit_routers(members.withColumn("size", F.lit(size)), cell_vectors, fanout)
         root = to_matrix(top.toArrow().sort_by("child")["vector"])
-        members = stage(_from_root(members, root, 1))
-        routers, cell_count = [], len(root)
+        members = checkpoint(_from_root(members, root, 1))
+        routers, settled, cell_count = [], [], len(root)
         # Copies of one vector can never be told apart, so depth is limited to what even splits
         # would need, plus one. A cell that stays crowded is searched in tiles.
-        for _ in range(math.ceil(math.log(max(size / cell_vectors, 1), fanout))):
+        for _ in range(math.ceil(math.log(size / cell_vectors, fanout)) if size > limit else 0):
             sizes = members.groupBy("cell").agg(F.expr("count(*) AS size"))
-            crowded = sizes.where(f"size > {CROWDING * cell_vectors}")
-            if size <= CROWDING * cell_vectors or crowded.isEmpty():
+            crowded, found = stage_and_count(sizes.where(f"size > {limit}"))
+            if not found:
                 break
-            divided = skew_join(members, stage(crowded), ["cell"])
-            level, centroids = stage_and_count(_fit_routers(divided, cell_vectors, fanout))
-            members = stage(_descend(members, level, 1))
+            settled.append(skew_join(members, crowded, ["cell"], "left_anti"))
+            members = skew_join(members, crowded, ["cell"])
+            level, centroids = stage_and_count(_fit_routers(members, cell_vectors, fanout))
+            members = stage(_descend(members.drop("size"), level, 1))
             routers.append(level)
             cell_count += centroids
+        members = reduce(DataFrame.unionByName, settled, members)
         return cls(root, routers, members.drop("affinity"), cell_count)
 
     def save(self, folder: str) -> None:
@@ -100,7 +103,7 @@ class VectorIndex:
         """
         queries, answers = _with_direction(queries, "query_id"), []
         while True:
-            routes = stage(self._routes(queries, probes))
+            routes = checkpoint(self._routes(queries, probes))
             found = self._nearest(routes, count)
             if probes >= self.cell_count:
                 break
@@ -116,7 +119,7 @@ class VectorIndex:
     def _routes(self, queries: DataFrame, probes: int) -> DataFrame:
         routes = _from_root(queries, self.root, probes)
         for level in self.routers:
-            branches = _descend(stage(routes), level, probes)
+            branches = _descend(checkpoint(routes), level, probes)
             best = top_per_group(branches, ["query_id"], [F.desc("affinity"), "cell"], probes)
             routes = best.drop("place")
         return routes
@@ -195,13 +198,11 @@ def _kmeans(sample: pa.Table) -> pa.Table:
 
 def _route(rows: pa.Table, centroids: np.ndarray, probes: int) -> pa.Table:
     """Copy each row into the `probes` children of its cell whose centroids are closest."""
-    affinities = to_matrix(rows["vector"]) @ centroids.T
-    probes = min(probes, len(centroids))
-    children = np.argpartition(-affinities, probes - 1, axis=1)[:, :probes].ravel()
-    origins = np.repeat(np.arange(rows.num_rows), probes)
+    costs = to_matrix(rows["vector"]).astype(np.float32) @ -centroids.astype(np.float32).T
+    origins, children, cost = best_columns(costs, min(probes, len(centroids)))
     routed = rows.take(origins)
     cell = pc.binary_join_element_wise(routed["cell"], pa.array(children).cast(pa.string()), "/")
-    changed = {"cell": cell, "affinity": affinities[origins, children]}
+    changed = {"cell": cell, "affinity": -cost.astype(np.float64)}
     return pa.table({name: changed.get(name, routed[name]) for name in routed.column_names})
 
 
@@ -229,7 +230,7 @@ def _compare(count: int, queries: pa.Table, members: pa.Table) -> pa.Table | Non
         return None
     members = members.sort_by([("item", "ascending"), ("part", "ascending")])
     distances = cosine_distances(to_matrix(queries["vector"]), to_matrix(members["vector"]))
-    rows, columns, found = best_columns(distances, value_codes(members["item"]), count)
+    rows, columns, found = best_columns(distances, count, value_codes(members["item"]))
     chosen = members.select(["item", "part"]).take(columns)
     return pa.table(
         [queries["query_id"].take(rows), *chosen.columns, found],

@@ -23,11 +23,13 @@ StopWords = DataFrame | Iterable[str] | None
 class WordRules:
     """Which words count, and which of them form pairs.
 
-    A word must be longer than `min_word_length`, and a sentence's kept words, joined by spaces,
+    The regular expressions in `patterns`, and then `characters`, are deleted from each sentence. A
+    word must be longer than `min_word_length`, and a sentence's kept words, joined by spaces,
     longer than `min_sentence_length`. Each word pairs with the next `window` words.
     """
 
     patterns: Sequence[str] = text.NOISE_PATTERNS
+    characters: str = text.NOISE_CHARACTERS
     delete_words: Sequence[str] = ("must", "would", "might")
     min_word_length: int = 3
     min_sentence_length: int = 3
@@ -62,7 +64,7 @@ def sentence_words(
         stop_words = stop_words if listed is None else listed["word"].to_pylist()
     is_joined = isinstance(stop_words, DataFrame)
     excluded = [*rules.delete_words, *([] if is_joined else stop_words)]
-    cleaned = text.strip_patterns("sentence", rules.patterns)
+    cleaned = text.strip_patterns("sentence", rules.patterns, rules.characters)
     kept = text.content_words(cleaned, excluded, rules.min_word_length)
     words = sentences.select(*keys, once(kept).alias("words"))
     if is_joined:

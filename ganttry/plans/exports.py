@@ -37,7 +37,8 @@ def xer_table_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def xer_typed_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """The TASK table of all XER exports, with ids, numbers and dates as such."""
-    return xer.typed_table(xer.xer_tables(_files(spark, folder)), "TASK", TASK_FIELDS)
+    blocks = xer.xer_blocks(xer.xer_tables(_files(spark, folder)))
+    return xer.typed_table(blocks, "TASK", TASK_FIELDS)
 
 
 def schedule_file_validation(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ganttry.jobs.services import extract_service
 from ganttry.operators import service_tables
-from ganttry.operators.scaling import spread
 from ganttry.operators.similarity import SentenceSearch
 from ganttry.operators.words import split_sentences
 from ganttry.plans.inputs import lexicon_encoder
@@ -49,7 +48,7 @@ def service_pull_changes(spark: SparkSession, folder: str) -> DataFrame:
 def service_risk_search(spark: SparkSession, folder: str) -> DataFrame:
     """Each site's closest risk sentence to every query."""
     risks = service_tables.fetch_tables(_service(spark, folder), only="Risks")
-    texts = spread(service_tables.text_field(risks, "Risk Description"), "site", "row_no")
+    texts = service_tables.text_field(risks, "Risk Description")
     search = SentenceSearch(load(spark, folder, "risk_queries"), lexicon_encoder(spark, folder))
     matches = search.best(split_sentences(texts, "text", ["site", "row_no"]), "row_no", by=["site"])
     return matches.select("site", "query_id", "row_no", "sent_no", "sentence", "distance")

@@ -80,7 +80,8 @@ FROM strong LEFT JOIN (SELECT unnest([src, dst]) AS word FROM kept) ends ON ends
 GROUP BY strong.word, degree"""
 
 WORD_DEGREES = f"""
-WITH {_GRAPH} SELECT word, degree, row_number() OVER (ORDER BY degree, word) AS place FROM degrees"""
+WITH {_GRAPH}
+SELECT word, degree, row_number() OVER (ORDER BY degree, word) AS place FROM degrees"""
 
 WORD_GRAPH_BY_REGION = f"""
 WITH {_REGION_GRAPHS}

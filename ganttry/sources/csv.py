@@ -20,6 +20,7 @@ BYTE_ORDER_MARK = "\ufeff"
 MISSING_MARKS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
 MAX_NAME_CHARACTERS = 48
+ROWS_PER_FILE = 20_000
 
 
 def null_if_missing(cell: Column, marks: Sequence[str] = MISSING_MARKS) -> Column:
@@ -42,10 +43,9 @@ def read_csv(
     """
     settings = {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false"}
     frame = spark.read.options(**{**settings, **options}).csv(path, schema=schema)
-    cells = [
-        null_if_missing(column(name), missing_marks).alias(name) if kind == "string" else column(name)
-        for name, kind in frame.dtypes
-    ]
+    texts = [name for name, kind in frame.dtypes if kind == "string"]
+    cleaned = {name: null_if_missing(column(name), missing_marks) for name in texts}
+    cells = [cleaned.get(name, column(name)).alias(name) for name in frame.columns]
     if row_number is None:
         return frame.select(*cells)
     order = ["_file", "_offset", "_place"]
@@ -90,7 +90,7 @@ def write_csv(frame: DataFrame, path: str, bom: bool = False, index_col: str | N
 
 
 def safe_name(name: Column) -> Column:
-    """Text from the data as one harmless path segment. Altered names get a hash to stay distinct."""
+    """Text from the data as one harmless path segment. A hash keeps altered names distinct."""
     plain = F.regexp_replace(name, r"\A[^\p{L}\p{N}]|[^\p{L}\p{M}\p{N} ._-]", "-")
     fitted = F.substring(plain, 1, MAX_NAME_CHARACTERS)
     marked = F.concat(fitted, F.lit("~"), F.hex(F.xxhash64(name)))
@@ -98,30 +98,33 @@ def safe_name(name: Column) -> Column:
 
 
 def _line(cells: str) -> str:
-    return rf"""
-        array_join(transform({cells}, cell -> if(
-            cell RLIKE r'[",\r\n]', '"' || replace(cell, '"', '""') || '"', cell)), ',', '') || '\n'
-    """
+    """SQL for `cells` as CSV, each after a comma. Most lines need no look at single cells."""
+    special = r"""r'[",\r\n]'"""
+    quoted = f"""if(cell RLIKE {special}, '"' || replace(cell, '"', '""') || '"', cell)"""
+    has_special = f"array_join({cells}, '') RLIKE {special}"
+    written = f"if({has_special}, transform({cells}, cell -> {quoted}), {cells})"
+    return f"array_join(array('') || {written}, ',', '')"
 
 
-_PADDED_ROW = "array(string(row_no)) || transform(header, (name, place) -> get(cells, place))"
-_CSV_TEXT = f"""
-    {_line("array('') || header")} || array_join(transform(rows, (cells, row_no) ->
-        if(size(cells) <= size(header), {_line(_PADDED_ROW)}, NULL)), '')"""
+_ROW = f"(first_row + place) || {_line('cells')} || repeat(',', size(header) - size(cells))"
+_ROWS = f"transform(rows, (cells, place) -> if(size(cells) <= size(header), {_ROW}, NULL))"
+_CSV_TEXT = rf"concat_ws('\n', {_line('header')}, {_ROWS}, '')"
 
 
 def write_grids(grids: DataFrame, path: str, group: Column, bom: Column) -> None:
-    """Write each row of (table_name, header, rows) as the file `path/<group>/<table_name>.csv`.
+    """Write blocks of (table_name, header, first_row, rows) as `path/<group>/<table_name>.csv`.
 
     A file has the header and then its rows, each led by its number; rows longer than the header
-    are left out. Spark's own writer can give files neither names nor headers of their own, so
-    tasks write them. A task that runs again replaces its files with the same content. `path`
-    needs a scheme. The files written are listed in the Parquet table `path/_files`.
+    are left out. A table's later blocks go to `<table_name>+<first_row>.csv`. Spark's own writer
+    can give files neither names nor headers of their own, so tasks write them, and a task that
+    runs again replaces its files with the same content. `path` needs a scheme. The files written
+    are listed in the Parquet table `path/_files`.
     """
+    ending = F.expr("if(first_row = 0, '', '+' || first_row) || '.csv'")
     mark = F.when(bom, BYTE_ORDER_MARK).otherwise("")
     rendered = grids.select(
         group.alias("folder"),
-        F.concat(safe_name(F.col("table_name")), F.lit(".csv")).alias("file"),
+        F.concat(safe_name(F.col("table_name")), ending).alias("file"),
         F.concat(mark, F.expr(_CSV_TEXT)).cast("binary").alias("content"),
     )
 

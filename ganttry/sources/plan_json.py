@@ -9,7 +9,7 @@ from ganttry.functions import json
 from ganttry.functions.core import once
 from ganttry.functions.parsing import parse_plan_time
 from ganttry.functions.text import project_name
-from ganttry.operators.scaling import spread
+from ganttry.sources.blocks import in_blocks, numbered_items
 
 TASK_DATES = ("start", "finish", "early_start", "early_finish", "late_start", "late_finish")
 
@@ -21,7 +21,7 @@ def is_plan(path: str = "file_path") -> Column:
 
 def _documents(files: DataFrame, schema: str) -> DataFrame:
     text = F.expr("try_validate_utf8(string(file_bytes))")
-    return spread(files.where(is_plan()), "file_id").select(
+    return files.where(is_plan()).select(
         "file_id",
         "file_path",
         project_name("file_path").alias("project"),
@@ -37,11 +37,11 @@ def plan_documents(files: DataFrame) -> DataFrame:
 def plan_tables(documents: DataFrame) -> DataFrame:
     """One row per export and top-level key: (file_id, project, table_name, records).
 
-    An array gives one record per element and an object gives one; other values are not tables.
+    An array gives one JSON record per element and an object gives one. Other values are no tables.
     """
     bodies = documents.selectExpr("file_id", "project", "explode(document) AS (table_name, body)")
     listed = F.expr("if(startswith(body, '{'), '[' || body || ']', body)")
-    records = F.transform(F.from_json(listed, "array<string>"), json.record_cells)
+    records = F.from_json(listed, "array<string>")
     return (
         bodies.where("left(body, 1) IN ('[', '{')")
         .select("file_id", "project", "table_name", once(records).alias("records"))
@@ -49,15 +49,16 @@ def plan_tables(documents: DataFrame) -> DataFrame:
     )
 
 
-def task_lists(files: DataFrame) -> DataFrame:
-    """One row per export: (file_id, project, readable, tasks), with null for no 'tasks' array."""
-    return _documents(files, "struct<tasks:array<string>>").selectExpr(
+def task_blocks(files: DataFrame) -> DataFrame:
+    """Whether each export is `readable`, and its `tasks` in blocks; null without that array."""
+    lists = _documents(files, "struct<tasks:array<string>>").selectExpr(
         "file_id", "project", "document IS NOT NULL AS readable", "document.tasks"
     )
+    return in_blocks(lists, "tasks", ["file_id"])
 
 
-def plan_tasks(lists: DataFrame) -> DataFrame:
-    """The typed tasks of `task_lists`, numbered in outline order. Unreadable values are null."""
+def plan_tasks(blocks: DataFrame) -> DataFrame:
+    """The typed tasks of `task_blocks`, numbered in outline order. Unreadable values are null."""
     readers = {
         "wbs": json.as_string,
         "name": json.as_string,
@@ -66,12 +67,6 @@ def plan_tasks(lists: DataFrame) -> DataFrame:
         "percent_work_complete": json.as_number,
         **dict.fromkeys(TASK_DATES, lambda value: parse_plan_time(value.cast("string"))),
     }
-    tasks = lists.selectExpr(
-        "file_id", "project", "posexplode(transform(tasks, t -> try_parse_json(t))) AS (n, task)"
-    )
-    return tasks.select(
-        "file_id",
-        "project",
-        F.expr("bigint(n) AS row_no"),
-        *(read(json.field("task", key)).alias(key) for key, read in readers.items()),
-    )
+    tasks = numbered_items(blocks, "tasks", "text").withColumn("task", F.try_parse_json("text"))
+    values = [read(json.field("task", key)).alias(key) for key, read in readers.items()]
+    return tasks.select("file_id", "project", "row_no", *values)

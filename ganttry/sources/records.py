@@ -1,57 +1,61 @@
-"""Tables of schemaless records, whose columns are discovered from the records' keys.
-
-Every function takes one row per table, with its records in `records array<map<string,string>>`.
-Such a row is one file or one answer of a service, so its columns are found without a shuffle.
-"""
+"""Tables of schemaless JSON records, whose columns are discovered from the records' keys."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-_KEYS_AS_WRITTEN = "flatten(transform(records, record -> coalesce(map_keys(record), array())))"
+from ganttry.functions.core import let
+from ganttry.functions.json import record_cells
+from ganttry.sources.blocks import BLOCK_ROWS, in_blocks, numbered_items
 
 
-def _others(tables: DataFrame, *used: str) -> list[str]:
-    return [name for name in tables.columns if name not in used]
+def record_blocks(tables: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Blocks of `records`, each with its table's `header`: the keys in order of first appearance.
 
+    `tables` has one row per table, with the records' JSON texts in `records`; its other columns
+    identify the table. The functions below take the result.
+    """
+    keys = "flatten(transform(records, record -> coalesce(json_object_keys(record), array())))"
+    headed = tables.selectExpr("*", f"array_distinct({keys}) AS header")
+    return in_blocks(headed, "records", _table_key(tables), block_rows)
 
-def as_grids(tables: DataFrame) -> DataFrame:
-    """Replace `records` by `header`, the keys in order of first appearance, and aligned `rows`."""
-    keys = _others(tables, "records")
-    headed = tables.selectExpr("*", f"explode(array(array_distinct({_KEYS_AS_WRITTEN}))) AS header")
-    return headed.selectExpr(
-        *keys,
-        "header",
-        "transform(records, record -> transform(header, key -> record[key])) AS rows",
-    )
+
+def as_grids(blocks: DataFrame) -> DataFrame:
+    """Replace `records` by `rows` of cells that follow the header. An absent key gives null."""
+
+    def aligned(record: Column) -> Column:
+        return let(
+            record_cells(record), lambda cells: F.transform("header", lambda key: cells[key])
+        )
+
+    return blocks.withColumn("rows", F.transform("records", aligned)).drop("records")
 
 
 def grid_rows(grids: DataFrame) -> DataFrame:
-    """One row per record of `as_grids`: the table's keys, row_no, header and cells."""
-    keys = _others(grids, "header", "rows")
-    rows = grids.selectExpr(*keys, "header", "posexplode_outer(rows) AS (row_no, cells)")
-    return rows.where("row_no IS NOT NULL").selectExpr(
-        *keys, "bigint(row_no) AS row_no", "header", "cells"
+    """One row per record of `as_grids`: the table's key, row_no, header and cells."""
+    return numbered_items(grids, "rows", "cells").select(
+        *_table_key(grids), "row_no", "header", "cells"
     )
 
 
-def record_values(tables: DataFrame) -> DataFrame:
-    """One row per record and key that it has: the table's keys, row_no, column_name and cell."""
-    keys = _others(tables, "records")
-    return tables.selectExpr(*keys, "posexplode_outer(records) AS (row_no, record)").selectExpr(
-        *keys, "bigint(row_no) AS row_no", "explode(record) AS (column_name, cell)"
-    )
+def record_values(blocks: DataFrame) -> DataFrame:
+    """One row per record and key that it has: the table's key, row_no, column_name and cell."""
+    values = F.explode(record_cells("record")).alias("column_name", "cell")
+    return numbered_items(blocks, "records", "record").select(*_table_key(blocks), "row_no", values)
 
 
 def column_profile(tables: DataFrame) -> DataFrame:
-    """Each table's columns in order, with how many records have them and how many hold null."""
-    keys = _others(tables, "records")
-    columns = f"""
-        transform(array_distinct({_KEYS_AS_WRITTEN}), (key, position) -> struct(
-            key AS column_name,
-            position AS column_no,
-            bigint(size(records)) AS record_count,
-            bigint(size(filter(records, r -> map_contains_key(r, key)))) AS present_count,
-            bigint(size(filter(records, r -> map_contains_key(r, key) AND r[key] IS NULL)))
-                AS null_count))"""
-    return tables.selectExpr(*keys, f"inline({columns})")
+    """The columns of whole `tables` in order, with how many records have them and hold null."""
+    sized = tables.selectExpr("*", "bigint(size(records)) AS record_count")
+    records = numbered_items(record_blocks(sized), "records", "record")
+    values = records.select("*", F.explode(record_cells("record")).alias("column_name", "cell"))
+    column_no = F.expr("int(array_position(header, column_name)) - 1 AS column_no")
+    return values.groupBy(*_table_key(tables), "column_name", column_no, "record_count").agg(
+        F.expr("count(*) AS present_count"), F.expr("count_if(cell IS NULL) AS null_count")
+    )
+
+
+def _table_key(frame: DataFrame) -> list[str]:
+    content = ("records", "rows", "header", "first_row")
+    return [name for name in frame.columns if name not in content]

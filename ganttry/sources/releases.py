@@ -82,8 +82,9 @@ def publish(
     draft = Location(spark, f"{folder}/_{name}" if folder.startswith(RENAMING_SCHEMES) else path)
     tables = {key: part for key, part in parts.items() if isinstance(part, DataFrame)}
     writers = {**parts, **{key: table.write.parquet for key, table in tables.items()}}
+    writes = [partial(write, f"{draft.path}/{key}") for key, write in writers.items()]
     try:
-        side_by_side(spark, [partial(write, f"{draft.path}/{key}") for key, write in writers.items()])
+        side_by_side(spark, writes)
     except BaseException:
         draft.discard()
         raise

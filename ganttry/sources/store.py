@@ -46,13 +46,13 @@ class KeyedStore:
 
     def merge(self, rows: DataFrame) -> Release:
         """Store those of `rows` that are newer than what is held. Repeating it changes nothing."""
-        changes = self.newest(rows)
-        if live := self._live_releases():
-            held = self._versions(read_tables(live, "rows"))
-            compared = skew_join(changes, held, self.key, "left")
-            is_newer = F.coalesce(F.struct(*self.version) > F.col("_version"), F.lit(True))
-            changes = compared.where(is_newer)
-        return self.append(changes.select(*rows.columns))
+        live = self._live_releases()
+        if not live:
+            return self.append(self.newest(rows))
+        held = self._versions(read_tables(live, "rows")).withColumnRenamed("_version", "_held")
+        compared = self._versions(rows).join(held, list(self.key), "left")
+        newer = compared.where("_held IS NULL OR _version > _held").drop("_held")
+        return self.append(self._rows_at(rows if self.many_rows else self.newest(rows), newer))
 
     def append(
         self, changes: DataFrame, number: int | None = None, also: Mapping[str, Part] | None = None
@@ -67,9 +67,12 @@ class KeyedStore:
 
     def newest(self, rows: DataFrame) -> DataFrame:
         """Of `rows`, those with their key's greatest version."""
-        if not self.many_rows:
-            return latest_per_key(rows, self.key, self.version)
-        compared = skew_join(rows, self._versions(rows), self.key)
+        if self.many_rows:
+            return self._rows_at(rows, self._versions(rows))
+        return latest_per_key(rows, self.key, self.version)
+
+    def _rows_at(self, rows: DataFrame, versions: DataFrame) -> DataFrame:
+        compared = skew_join(rows, versions, self.key)
         return compared.where(F.struct(*self.version) == F.col("_version")).select(*rows.columns)
 
     def _versions(self, rows: DataFrame) -> DataFrame:

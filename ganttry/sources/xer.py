@@ -1,8 +1,8 @@
 """XER schedule exports: tab-separated text that holds many tables.
 
 A '%T' line names a table, a '%F' line lists its fields and each '%R' line is a row. Markers count
-only at the start of a line, and nothing is quoted. Files are parsed where they are read, without a
-shuffle; only decoding runs in Python, because Spark can neither read CP949 nor skip bad bytes.
+only at the start of a line, and nothing is quoted. Only decoding runs in Python, because Spark can
+neither read CP949 nor skip bad bytes.
 """
 
 import pyarrow as pa
@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from ganttry.functions.core import once
 from ganttry.functions.parsing import parse_id, parse_number, parse_xer_time
 from ganttry.functions.text import project_name
-from ganttry.operators.scaling import spread
+from ganttry.sources.blocks import BLOCK_ROWS, in_blocks, numbered_items
 
 CELL_READERS = {
     "string": lambda cell: F.nullif(cell, F.lit("")),
@@ -23,118 +24,127 @@ CELL_READERS = {
 
 _SECTIONS = r"""
     transform(
-        filter(
-            split('\n' || replace(text, '\r\n', '\n'), r'\n%T(?![^\t\n])'),
-            (section, position) -> position > 0),
-        section -> struct(regexp_extract(section, r'\A\t([^\t\n]*)') AS table_name, section))"""
+        filter(split(text, r'\n%T(?![^\t\n])'), (section, position) -> position > 0),
+        section -> struct(
+            regexp_extract(substring_index(section, '\n', 1), r'\t([^\t]*)') AS table_name,
+            section))"""
 
 _LAST_SECTION_OF_EACH_NAME = """
     filter(sections, (this, position) -> this.table_name != '' AND NOT array_contains(
         slice(sections.table_name, position + 2, size(sections)), this.table_name))"""
 
 
-def _cells_of_lines(marker: str) -> str:
-    return rf"""
-        transform(
-            regexp_extract_all(section, r'\n{marker}(?![^\t\n])([^\n]*)'),
-            line -> regexp_extract_all(line, r'\t([^\t]*)'))"""
-
-
-def _decode(contents: pa.Array, korean: pa.Array) -> pa.Array:
-    texts = [
-        content.as_py().decode("cp949" if is_korean else "utf-8", "ignore")
-        for content, is_korean in zip(contents, korean.to_pylist())
-    ]
-    return pa.array(texts, pa.string())
-
-
 def is_xer(path: str = "file_path") -> Column:
     """Whether a file is an XER export. Case matters."""
     return F.endswith(path, F.lit(".xer"))
 
 
 def xer_tables(files: DataFrame) -> DataFrame:
-    """One row per XER file and table: (file_id, project, korean, table_name, fields, rows).
+    """One row per XER file and table: (file_id, project, korean, table_name, fields, lines).
 
-    `rows` holds the cells of every '%R' line as written. Of a file's tables with one name, the
-    last counts. A filter on `table_name` skips the splitting of the other tables.
+    `lines` holds the '%R' lines as written. Of a file's tables with one name, the last counts.
     """
     korean = F.expr("lower(lang) <=> 'ko'")
-    decoded = spread(files.where(is_xer()), "file_id").select(
+    decoded = files.where(is_xer()).select(
         "file_id",
         project_name("file_path").alias("project"),
         korean.alias("korean"),
         F.arrow_udf(_decode, StringType())("file_bytes", korean).alias("text"),
     )
     file_columns = ["file_id", "project", "korean"]
+    field_lists = f"transform({_marked_lines('%F')}, line -> {_cells('line')})"
     return (
         decoded.selectExpr(*file_columns, f"{_SECTIONS} AS sections")
         .selectExpr(*file_columns, f"inline({_LAST_SECTION_OF_EACH_NAME})")
+        .selectExpr(*file_columns, "table_name", r"split(section, '\n') AS all_lines")
         .selectExpr(
             *file_columns,
             "table_name",
-            f"coalesce(try_element_at({_cells_of_lines('%F')}, -1), array()) AS fields",
-            f"{_cells_of_lines('%R')} AS rows",
+            f"coalesce(try_element_at({field_lists}, -1), array()) AS fields",
+            f"{_marked_lines('%R')} AS lines",
         )
     )
 
 
 def table_catalog(tables: DataFrame) -> DataFrame:
     """Each table's fields, and how many rows it has in all, too short and too long."""
-    return tables.selectExpr(
+    widths = r"transform(lines, line -> octet_length(line) - octet_length(replace(line, '\t')))"
+    return tables.selectExpr("*", f"{widths} AS widths").selectExpr(
         "file_id",
         "project",
         "table_name",
         "fields",
-        "bigint(size(rows)) AS row_count",
-        "bigint(size(filter(rows, cells -> size(cells) < size(fields)))) AS short_rows",
-        "bigint(size(filter(rows, cells -> size(cells) > size(fields)))) AS long_rows",
+        "bigint(size(widths)) AS row_count",
+        "bigint(size(filter(widths, width -> width < size(fields)))) AS short_rows",
+        "bigint(size(filter(widths, width -> width > size(fields)))) AS long_rows",
     )
 
 
-def _lines(tables: DataFrame) -> DataFrame:
-    kept = [name for name in tables.columns if name != "rows"]
-    # The outer form stops Spark from adding an emptiness filter that would split the text again.
-    lines = tables.selectExpr(*kept, "posexplode_outer(rows) AS (row_no, cells)")
-    return lines.where("row_no IS NOT NULL").selectExpr(*kept, "bigint(row_no) AS row_no", "cells")
+def xer_blocks(tables: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The `xer_tables` with their lines in blocks, which is what the functions below take."""
+    return in_blocks(tables, "lines", ["file_id", "table_name"], block_rows)
+
+
+def as_grids(blocks: DataFrame) -> DataFrame:
+    """The blocks with `header` and `rows` of cells, as `ganttry.sources.csv.write_grids` takes."""
+    return blocks.selectExpr(
+        "* EXCEPT (fields, lines)",
+        "fields AS header",
+        f"transform(lines, line -> {_cells('line')}) AS rows",
+    )
 
 
-def xer_rows(tables: DataFrame) -> DataFrame:
+def xer_rows(blocks: DataFrame) -> DataFrame:
     """One row per '%R' line that fits its fields. Empty and lacking cells are null."""
-    return (
-        _lines(tables)
-        .where("size(cells) <= size(fields)")
-        .selectExpr(
-            "file_id",
-            "project",
-            "table_name",
-            "row_no",
-            "transform(fields, (field, position) -> nullif(get(cells, position), '')) AS cells",
-        )
+    padded = "transform(fields, (field, position) -> nullif(get(cells, position), ''))"
+    return _rows_where(blocks, "size(cells) <= size(fields)").selectExpr(
+        "file_id", "project", "table_name", "row_no", f"{padded} AS cells"
     )
 
 
-def overlong_rows(tables: DataFrame) -> DataFrame:
+def overlong_rows(blocks: DataFrame) -> DataFrame:
     """The '%R' lines with more cells than fields, which no other reader returns."""
-    return _lines(tables.drop("korean")).where("size(cells) > size(fields)")
+    return _rows_where(blocks.drop("korean"), "size(cells) > size(fields)")
 
 
-def typed_table(tables: DataFrame, name: str, schema: str | StructType) -> DataFrame:
+def typed_table(blocks: DataFrame, name: str, schema: str | StructType) -> DataFrame:
     """The rows of the table `name` as (file_id, project, row_no) and the columns of `schema`.
 
     Fields are found by name in each file. An absent field or an unreadable cell gives null.
     """
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     types = [field.dataType.simpleString() for field in fields]
-    if unsupported := set(types) - set(CELL_READERS):
-        raise ValueError(f"XER cells can be read as {list(CELL_READERS)}, not {sorted(unsupported)}")
+    if unsupported := sorted(set(types) - set(CELL_READERS)):
+        raise ValueError(f"XER cells can be read as {list(CELL_READERS)}, not {unsupported}")
     places = F.transform(
         F.lit(fields.names), lambda field: F.array_position("fields", field).cast("int") - 1
     )
-    located = tables.where(F.col("table_name") == name).withColumn("places", places)
+    located = blocks.where(F.col("table_name") == name).withColumn("places", places)
     columns = [
         CELL_READERS[data_type](F.expr(f"get(cells, places[{index}])")).alias(field.name)
         for index, (field, data_type) in enumerate(zip(fields, types))
     ]
-    fitting = _lines(located).where("size(cells) <= size(fields)")
+    fitting = _rows_where(located, "size(cells) <= size(fields)")
     return fitting.select("file_id", "project", "row_no", *columns)
+
+
+def _decode(contents: pa.Array, korean: pa.Array) -> pa.Array:
+    """Each file's text with plain line feeds, and one before its first line too."""
+    texts = (
+        content.as_py().decode("cp949" if is_korean else "utf-8", "ignore")
+        for content, is_korean in zip(contents, korean.to_pylist())
+    )
+    return pa.array(["\n" + text.replace("\r\n", "\n") for text in texts], pa.string())
+
+
+def _marked_lines(marker: str) -> str:
+    return rf"filter(all_lines, line -> startswith(line, '{marker}\t') OR line = '{marker}')"
+
+
+def _cells(line: str) -> str:
+    return rf"slice(split({line}, '\t'), 2, octet_length({line}))"
+
+
+def _rows_where(blocks: DataFrame, condition: str) -> DataFrame:
+    lines = numbered_items(blocks, "lines", "line")
+    return lines.withColumn("cells", once(F.expr(_cells("line")))).drop("line").where(condition)

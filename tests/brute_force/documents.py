@@ -28,7 +28,8 @@ def check_classifier(tables, result):
 
 @exact
 def doc_name_features(tables):
-    rows = [row for row in tables["doc_register"] if None not in (row["file_name"], row["doc_type"])]
+    named = [row for row in tables["doc_register"] if row["file_name"] is not None]
+    rows = [row for row in named if row["doc_type"] is not None]
     types = sorted(set(present(rows, "doc_type")))
     for row in rows:
         yield {

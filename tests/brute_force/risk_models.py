@@ -42,7 +42,8 @@ def stages(tables):
 class Features:
     def __init__(self, tables, rows, names=INPUTS):
         self.tables, self.names = tables, names
-        self.slots = {name: sorted(set(present(rows, name))) for name in names if name in CATEGORIES}
+        categories = [name for name in names if name in CATEGORIES]
+        self.slots = {name: sorted(set(present(rows, name))) for name in categories}
 
     def __call__(self, row):
         blocks = [[row[name] == slot for slot in slots] for name, slots in self.slots.items()]
@@ -224,8 +225,8 @@ def risk_model_comparison(tables, result):
     result = sorted(result, key=lambda row: (row["rmse"], row["method"]))
     assert sorted(present(result, "method")) == ["KR", "LR", "MLP", "PLS", "RF", "SVR"]
     assert present(result, "place") == [1, 2, 3, 4, 5, 6]
-    [(train_rows, test_rows, baseline)] = grouped(result, "train_rows", "test_rows", "baseline_rmse")
-    assert (train_rows, test_rows) == (rows - math.ceil(rows / 5), math.ceil(rows / 5))
+    [(trained, tested, baseline)] = grouped(result, "train_rows", "test_rows", "baseline_rmse")
+    assert (trained, tested) == (rows - math.ceil(rows / 5), math.ceil(rows / 5))
     assert rows < ENOUGH_ROWS or all(0 < row["rmse"] <= 0.85 * baseline for row in result)
 
 

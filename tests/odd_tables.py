@@ -88,7 +88,8 @@ def schedule_tables():
                 "early_end_date": dice.choice([None, day(5), day(9)]),
             }
         )
-    return {"xer_task": tasks, "xer_wbs": numbered(nodes)[::-1], "xer_calendar": numbered(calendars)}
+    wbs = numbered(nodes)[::-1]
+    return {"xer_task": tasks, "xer_wbs": wbs, "xer_calendar": numbered(calendars)}
 
 
 def schedule_files():
@@ -115,7 +116,8 @@ def schedule_files():
     ]
     outline[0] |= {"early_finish": "2024-01-02T17:00:00.0", "late_finish": "2024-01-02T08:00:00.0"}
     outline[1] |= {"early_finish": "2024-01-02T17:00:00.0", "late_finish": "2024-01-03T08:00:00.25"}
-    outline[2] |= {"start": "NA", "duration": "8", "Name": 'a "b",\nc', "x.y": {"b": [1], "a": None}}
+    outline[2] |= {"start": "NA", "duration": "8", "Name": 'a "b",\nc'}
+    outline[2] |= {"x.y": {"b": [1], "a": None}}
     plan = json.dumps({"tasks": [*outline, {}], "empty": [], "a/../b": {"on": True, "n": 1.5}})
     contents = [
         ("in/v1/site.rev1.xer", "KO", 1, xer(*base, *tasks, ending="\r\n").encode("cp949")),
@@ -173,7 +175,7 @@ def risks():
         "",
         " \t\r\n",
         "<p>Crane delay must impact budget.</p>\r\n<P>Flood flood.</P>",
-        "The 2 cost-overrun ref. A is 3.5! Really?\n\n1. Steel\n2) permit_log  ",
+        "The 2 cost-overrun ref. A is 3.5!\u00a0Really?\n\n1. Steel\n2) permit_log  ",
         "ÜBERFLUTUNG cafés ４５６７ 설계변경 보고서※도면",
         "island lagoon. lagoon atoll. lonely lonely.",
         "crane " * 76 + "delay. " + "crane  " * 37 + "crane delay.",
@@ -183,13 +185,14 @@ def risks():
         "Budget crane.",
         "crane   BUDGET",
     ]
+    regions = ["North", "South", "", "north ", None]
     dice, result = random.Random(1), []
     for number, text in enumerate(odd_texts + [prose(seed) for seed in range(110)]):
         result.append(
             {
                 "risk_id": 3 * number - 20,
                 "board_id": dice.choice([MAIN_BOARD, MAIN_BOARD, "other", None, f"own {number}"]),
-                "regions": dice.choices(["North", "South", "", "north ", None], [9, 9, 3, 0.5, 1])[0],
+                "regions": dice.choices(regions, [9, 9, 3, 0.5, 1])[0],
                 "risk_category": dice.choices(["Design", "Safety", "Rare"], [9, 9, 1])[0],
                 "stakeholder": dice.choices(["Client", "발주처", "Rare", None], [9, 9, 1, 1])[0],
                 "risk_type": dice.choices(["Threat", "Rare"], [20, 1])[0],
@@ -244,7 +247,7 @@ def doc_register():
         ("2021_설계-보고서(v2).pdf", "준공도서", "기타"),
         ("123", "도면", None),
         ("", "보고서", "보고서"),
-        ("a\\b　４２  \t[c]`d’e·", "", ""),
+        ("a\\b\u3000４２\u00a0 \t[c]`d’e·", "", ""),
         (None, "도면", "도면"),
         (None, None, None),
         ("도면 design.dwg", None, "도면"),

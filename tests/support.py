@@ -70,7 +70,8 @@ def strict_json(text):
         raise ValueError(constant)
 
     try:
-        value = json.loads(text.decode() if isinstance(text, bytes) else text, parse_constant=refuse)
+        decoded = text.decode() if isinstance(text, bytes) else text
+        value = json.loads(decoded, parse_constant=refuse)
     except (TypeError, ValueError):
         return None
     return value if isinstance(value, dict) else None

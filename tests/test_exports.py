@@ -12,7 +12,7 @@ from ganttry.sources.csv import read_csv
 from tests.odd_tables import xer
 from tests.support import files, local, rows, write_files
 
-BOM = "﻿"
+BOM = "\ufeff"
 
 
 def export(*codes):
@@ -42,6 +42,14 @@ def test_xer_tables_become_csv_files(spark, tmp_path, output):
     assert rows(release.table("quarantine"), "row_no", "cells") == [(1, ["1", "2", "3"])]
 
 
+def test_a_long_table_is_written_in_parts_that_share_its_header(spark, output):
+    inbox = files(spark, {"a.json": '{"t":[{"a":1},{"a":2},{"b":3}]}'})
+    assert written_tables(jobs.export_plan_tables(spark, inbox, output, rows_per_file=2)) == {
+        ("a", "t"): [[BOM, "a", "b"], ["0", "1", ""], ["1", "2", ""]],
+        ("a", "t+2"): [[BOM, "a", "b"], ["2", "", "3"]],
+    }
+
+
 def test_names_from_the_data_cannot_leave_the_output_folder(spark, output):
     tables = xer("%T|../../up", "%T|..-..-up", "%T|" + "가" * 200, "%T|_hidden")
     release = jobs.export_xer_tables(spark, files(spark, {"...xer": tables}), output)
@@ -51,7 +59,7 @@ def test_names_from_the_data_cannot_leave_the_output_folder(spark, output):
 
 def test_any_table_can_be_read_under_any_schema(spark):
     inbox = files(spark, {"a.xer": xer("%T|RSRC", "%F|cost|name", "%R|1.5|crew", "%R|n/a")})
-    tables = xer_source.xer_tables(inbox)
+    tables = xer_source.xer_blocks(xer_source.xer_tables(inbox), block_rows=1)
     typed = xer_source.typed_table(tables, "RSRC", "name string, cost double, absent long")
     assert rows(typed) == [(1, "a", 0, "crew", 1.5, None), (1, "a", 1, None, None, None)]
     with pytest.raises(ValueError, match="boolean"):
@@ -90,3 +98,10 @@ def test_a_late_older_export_does_not_replace_a_newer_one(spark, tmp_path, outpu
     late = load("late", {"a.xer": export("A0"), "b.xer": export("B1")}, 1000)
     assert late == [("a", "A1"), ("a", "A2"), ("b", "B1")]
     assert load("new", {"a.xer": export("A2"), "b.xer": export()}, 3000) == late[1:]
+
+
+def test_batches_cover_ids_that_a_double_cannot_hold(spark, output):
+    inbox = files(spark, {f"{name}.json": '{"tasks":[{}]}' for name in "abc"})
+    inbox = inbox.withColumn("file_id", inbox.file_id + 2**62)
+    stored = jobs.load_exports(spark, inbox, output, batches=2)
+    assert rows(stored, "project") == [("a",), ("b",), ("c",)]

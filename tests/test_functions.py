@@ -23,17 +23,13 @@ def of_json(function):
 @pytest.mark.parametrize(
     ("function", "cases"),
     [
-        (
-            text.sentences,
-            {" A b.\tref. A 3.5! end.</p>? ": ["A b.", "ref.", "A 3.5!", "end.</p>?"], " \n": []},
-        ),
+        (text.sentences, {" A b.\tref. A 3.5! ": ["A b.", "ref.", "A 3.5!"], " \n": []}),
+        (text.sentences, {"end.</p>?\u00a0Next": ["end.</p>?\u00a0Next"]}),
         (text.strip_patterns, {"<p>Cost-Overrun\n1. (x2)</P>": "costoverrun x<p>", None: None}),
         (text.tokens, {"a_b,c'd 설계 é": ["a_b", "c", "d", "설계", "é"]}),
-        (text.piece_count, {"": 1, "a  b ": 4, "a b": 1}),
-        (
-            text.clean_file_name,
-            {"2021_설계-보고서(v2).pdf": "설계 보고서 v pdf", "123": "", "　A\\４ ": "A\\４"},
-        ),
+        (text.piece_count, {"": 1, "a  b ": 4, "a\u00a0b": 1}),
+        (text.clean_file_name, {"2021_설계-보고서(v2).pdf": "설계 보고서 v pdf", "123": ""}),
+        (text.clean_file_name, {"\u3000A\\４\u00a0": "A\\４"}),
         (text.project_name, {"in/v1.2/site.rev1.xer": "site.rev1", "bare": "bare"}),
         (
             text.sql_name,
@@ -49,7 +45,8 @@ def of_json(function):
             parsing.parse_plan_time,
             {"2024-01-02T08:00:00.25": datetime(2024, 1, 2, 8, 0, 0, 250000), "NA": None},
         ),
-        (of_json(json.json_type), {'"1"': "string", "1.5": "number", "{}": "object", "null": "null"}),
+        (of_json(json.json_type), {'"1"': "string", "1.5": "number", "null": "null"}),
+        (of_json(json.json_type), {"{}": "object", "[1]": "array", "true": "boolean"}),
         (of_json(json.as_whole_number), {"5": 5, "5.0": 5, "5e0": 5, "5.5": None, '"5"': None}),
         (of_json(json.canonical), {'{ "b":1e3, "a":"\\u0041" }': '{"a":"A","b":1000}'}),
         (of_json(coercion.coerce_flag), {"true": True, "1.00": True, "2": False, '"true"': False}),
@@ -78,7 +75,8 @@ def test_only_one_whole_json_object_parses(spark):
 def test_json_fields_may_have_any_name(spark):
     for key in ["a.b", "위험 설명", "it's", 'say "hi"', "Closed?", "x[0]"]:
         document = F.parse_json(F.to_json(F.create_map(F.lit(key), F.lit("found"))))
-        assert spark.range(1).select(json.as_string(json.field(document, key))).first()[0] == "found"
+        found = spark.range(1).select(json.as_string(json.field(document, key)))
+        assert found.first()[0] == "found"
 
 
 def test_working_days(spark):

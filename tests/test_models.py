@@ -7,7 +7,7 @@ from ganttry.jobs import document_types, risk_models, risk_scores
 from ganttry.models import features, grouped, training
 from ganttry.models.features import FeatureColumns, FeatureEncoder
 from ganttry.models.forest import LevelwiseForest, fit_forest
-from ganttry.models.model import CLASSIFIERS, REGRESSORS, Model
+from ganttry.models.model import CLASSIFIERS, REGRESSORS
 from ganttry.models.neural import Network
 from ganttry.models.training import TrainingSet
 from ganttry.operators.embedding import HashingEncoder
@@ -81,7 +81,8 @@ def test_network_gradient_matches_finite_differences(is_classifier):
         return build(values).loss(build(values).activations(x)[-1], y)[0] / len(x)
 
     steps = 1e-6 * np.eye(35)
-    slopes = [(mean_loss(parameters + step) - mean_loss(parameters - step)) / 2e-6 for step in steps]
+    rises = [mean_loss(parameters + step) - mean_loss(parameters - step) for step in steps]
+    slopes = np.array(rises) / 2e-6
     assert build(parameters).gradient(x, y) == pytest.approx(slopes, abs=1e-6)
 
 
@@ -185,6 +186,7 @@ def test_a_korean_document_list_is_classified_from_csv(spark, tmp_path, encoder,
     release = document_types.classify_documents(spark, folder, encoder, output)
     held_out = read_csv(spark, release.part_path("csv"))
     assert held_out.columns == ["파일명", "문서유형", "예측 문서유형"]
-    assert [name == f"{kind} pdf" == f"{guess} pdf" for name, kind, guess in rows(held_out)] == [True] * 4
+    assert held_out.count() == 4
+    assert all(name == f"{kind} pdf" and guess == kind for name, kind, guess in rows(held_out))
     accuracy = release.table("report").where("row_kind = 'accuracy'")
     assert rows(accuracy, "f1_score", "support") == [(1, 4)]

@@ -32,7 +32,12 @@ def test_a_release_without_its_manifest_does_not_count(spark, output):
 
 def test_store_keeps_the_greatest_version_across_compactions(spark, output):
     store = KeyedStore(spark, output, ["key"], ["version"], compact_every=2)
-    batches = [[("a", 2), ("a", 2), ("b", 1)], [("a", 1), ("c", 1)], [("b", 5)], [("b", 5), ("c", 2)]]
+    batches = [
+        [("a", 2), ("a", 2), ("b", 1)],
+        [("a", 1), ("c", 1)],
+        [("b", 5)],
+        [("b", 5), ("c", 2)],
+    ]
     for batch in batches:
         last = store.merge(frame(spark, "key string, version long", batch))
     assert rows(store.read()) == [("a", 2), ("b", 5), ("c", 2)]

@@ -47,7 +47,8 @@ def test_staging_counts_rows_and_values(lopsided):
 def test_rows_are_numbered_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    numbered = ranking.number_rows(session.range(500).selectExpr("-id AS value"), ["value"], "place")
+    values = session.range(500).selectExpr("-id AS value")
+    numbered = ranking.number_rows(values, ["value"], "place")
     assert numbered.rdd.getNumPartitions() > 1
     assert rows(numbered) == [(place - 500, place) for place in range(1, 501)]
 

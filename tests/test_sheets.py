@@ -23,7 +23,8 @@ def table():
 def test_csv_survives_writing_and_reading(spark, output):
     cells = [(' a,"b"\nc ', 0), ("한글\\", 1), (None, 2)]
     csv.write_csv(frame(spark, "`x.y` string, n long", cells), output, bom=True, index_col="n")
-    assert all(part.read_bytes().startswith(b"\xef\xbb\xbfn,") for part in Path(output).glob("*.csv"))
+    parts = [part.read_bytes() for part in Path(output).glob("*.csv")]
+    assert all(part.startswith(b"\xef\xbb\xbfn,") for part in parts)
     assert rows(csv.read_csv(spark, output, "n long, `x.y` string")) == [c[::-1] for c in cells]
 
 
@@ -35,8 +36,8 @@ def test_sheet_records_are_numbered_across_files(spark, tmp_path):
 
 
 def test_sheets_in_a_folder_keep_their_own_headers(spark, tmp_path, output):
-    contents = {"a.csv": 'a,b\n5" pipe,x\n1,2,3\n', "b.txt": "c\nNA\n".encode("utf-16"), "c.log": "x"}
-    folder = write_files(tmp_path / "in", contents)
+    contents = {"a.csv": 'a,b\n5" pipe,x\n1,2,3\n', "b.txt": "c\nNA\n".encode("utf-16")}
+    folder = write_files(tmp_path / "in", {**contents, "c.log": "x"})
     release = jobs.import_sheets(spark, folder, output)
     assert rows(release.table("records"), "header", "cells") == [
         (["a", "b"], ['5" pipe', "x"]),
@@ -89,7 +90,8 @@ def test_column_cleaning(spark):
     cells = [("North", 1.0), (None, float("nan")), ("north", None)]
     sheet = frame(spark, "regions string, `Rating (Pre.)` double", cells)
     assert rows(profiling.null_profile(sheet)) == [("Rating (Pre.)", 2, 3), ("regions", 1, 3)]
-    assert rows(cleaning.drop_missing(sheet)) == rows(cleaning.filter_area(sheet, "North")) == cells[:1]
+    assert rows(cleaning.drop_missing(sheet)) == cells[:1]
+    assert rows(cleaning.filter_area(sheet, "North")) == cells[:1]
     assert cleaning.drop_missing(sheet, "all").count() == 2
     assert cleaning.filter_area(sheet, "total").count() == 3
     filled = cleaning.sanitize_headers(cleaning.fill_missing_text(sheet))

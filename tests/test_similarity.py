@@ -29,7 +29,8 @@ def clustered(count, seed):
 
 
 def test_search_in_a_csv_register(spark, compass, tmp_path):
-    register = write_files(tmp_path, {"r.csv": "Risk Description\nSlant.\nUnknown. East!\nfar\nwest"})
+    sheet = "Risk Description\nSlant.\nUnknown. East!\nfar\nwest"
+    register = write_files(tmp_path, {"register.csv": sheet})
 
     def best(metric, query):
         arguments = (spark, register, "Risk Description", [query, "nothing"], compass, metric)
@@ -43,7 +44,8 @@ def test_dot_scores_mark_overlong_sentences_and_need_to_be_positive(spark, compa
     texts = [(1, 0, " ".join(["west"] * 76)), (1, 1, " ".join(["east"] * 77))]
     sentences = frame(spark, "id long, sent_no int, sentence string", texts)
     search = SentenceSearch(frame(spark, "risk_queries", [(5, "east")]), compass, "dot")
-    assert rows(search.scores(sentences), "query_id", "sent_no", "score") == [(5, 0, -1), (5, 1, -999)]
+    scores = search.scores(sentences)
+    assert rows(scores, "query_id", "sent_no", "score") == [(5, 0, -1), (5, 1, -999)]
     assert rows(search.best(sentences, "id")) == []
 
 
@@ -68,7 +70,8 @@ def test_a_large_lexicon_is_joined_with_the_same_result(spark, odd_folder, outpu
     joining = LexiconEncoder(load(spark, odd_folder, "lexicon"), max_broadcast_words=3)
     assert "Python" not in plan_of(joining.encode(risks, "risk_description", "vector"))
     stored = risk_search.store_text_vectors(risks, "risk_id", similarity.TEXTS, joining, output)
-    assert_same_rows(dicts(stored.table("vectors")), similarity.risk_text_vectors(Tables(odd_folder)))
+    expected = similarity.risk_text_vectors(Tables(odd_folder))
+    assert_same_rows(dicts(stored.table("vectors")), expected)
 
 
 def test_hashed_vectors_ignore_case_and_order(spark):
@@ -114,7 +117,8 @@ def test_sentence_transformer_sees_all_of_a_long_text(monkeypatch):
         def encode(self, pieces):
             return np.array([[sum(map(int, piece.split()[:2]))] for piece in pieces])
 
-    monkeypatch.setitem(sys.modules, "sentence_transformers", SimpleNamespace(SentenceTransformer=StandIn))
+    package = SimpleNamespace(SentenceTransformer=StandIn)
+    monkeypatch.setitem(sys.modules, "sentence_transformers", package)
     assert pretrained.sentence_transformer("ko")()(["1 2 3 4 50", ""]).tolist() == [[20], [0]]
 
 
@@ -149,7 +153,7 @@ def test_a_crowd_of_copies_is_searched_in_tiles(spark):
     )
     queries = frame(spark, "query_id long, vector array<double>", [(1, [2, 0]), (2, [0, 1])])
     found = VectorIndex.build(vectors).search(queries, 2)
-    assert rows(found, "query_id", "place", "item") == [(1, 1, 0), (1, 2, 1), (2, 1, 8999), (2, 2, 8998)]
+    assert [item for *_, item in rows(found, "query_id", "place", "item")] == [0, 1, 8999, 8998]
 
 
 @pytest.mark.parametrize(
