@@ -5,20 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ganttry.operators.cards import clean_cards
-from ganttry.sources.collection import CollectionSource, read_collection, replace_collection
+from ganttry.sources.collection import (
+    CollectionSource,
+    CollectionTarget,
+    read_collection,
+    replace_collection,
+)
 from ganttry.sources.store import KeyedStore
 
 
 def back_up_board(
-    spark: SparkSession, source: CollectionSource, target: str, board_id: str
+    spark: SparkSession, source: CollectionSource, target: CollectionTarget, board_id: str
 ) -> DataFrame:
     """Replace the backup in `target` with one board's cleaned cards, and return the backup.
 
     If the board has no cards, the old backup stays.
     """
     cards = clean_cards(read_collection(spark, source, board_id)).drop("is_live", "board_id")
-    backup = replace_collection(cards, target)
-    return backup.table("cards") if backup else cards.limit(0)
+    return replace_collection(cards, target)
 
 
 def merge_saves(saves: DataFrame, folder: str) -> DataFrame:

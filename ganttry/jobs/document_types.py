@@ -62,14 +62,19 @@ def classify_documents(
 
     The prepared table goes to `output/prepared` and the model to `output/model`. The returned
     release, in `output/evaluation`, has `predictions` for all rows, the held-out `report` per type,
-    and the held-out rows as `csv` under Korean headers.
+    and the held-out rows as `csv` under Korean headers. With no rows left to train on, there are no
+    predictions and no model is saved.
     """
     fit = choose(CLASSIFIERS, method)
     prepared = prepare_documents(spark, documents, encoder, f"{output}/prepared")
     examples = _Examples.split(prepared, encoder, test_share, seed)
-    model = examples.fit(fit)
-    model.save(spark, f"{output}/model")
-    predictions = checkpoint(model.predict(examples.rows, "predicted_type").drop("features"))
+    if examples.data.width:
+        model = examples.fit(fit)
+        model.save(spark, f"{output}/model")
+        predictions = checkpoint(model.predict(examples.rows, "predicted_type").drop("features"))
+    else:
+        no_rows = examples.rows.limit(0).drop("features")
+        predictions = no_rows.withColumn("predicted_type", F.col("doc_type"))
     held_out = predictions.where("is_test")
     sheet = held_out.select("clean_name", "doc_type", "predicted_type")
     parts = {

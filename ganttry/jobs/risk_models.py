@@ -20,7 +20,7 @@ from ganttry.operators.cards import card_columns
 from ganttry.operators.embedding import TextEncoder
 from ganttry.operators.metrics import rmse
 from ganttry.operators.scaling import spread
-from ganttry.operators.splitting import TEST_SHARE, random_order, train_test_split
+from ganttry.operators.splitting import TEST_SHARE, hold_out, random_order
 from ganttry.session import side_by_side
 from ganttry.sources.collection import CollectionSource, read_collection
 from ganttry.sources.csv import table_or_csv
@@ -35,6 +35,15 @@ RISK_FEATURES = FeatureColumns(
 )
 BRIEF_FEATURES = FeatureColumns(categories=("risk_category",), texts=("risk_description",))
 
+# The register's columns under the names that `ganttry.models.grouped` uses.
+BOARD_MODEL_COLUMNS = {
+    "key": "risk_id",
+    "group": "board_id",
+    "category": "risk_category",
+    "text": "risk_description",
+    "label": "risk_rating",
+}
+
 
 @dataclass(frozen=True)
 class TrainingPlan:
@@ -64,10 +73,6 @@ class TrainingPlan:
         """The complete rows without rare categories."""
         return self.stages(register)[-1][1]
 
-    def split(self, rows: DataFrame) -> DataFrame:
-        """Add `is_test`."""
-        return train_test_split(rows, self.key, self.test_share, self.seed)
-
     def training_set(self, encoded: DataFrame) -> TrainingSet:
         """Rows that have `features`, in the form that the methods take."""
         draw = random_order(self.key, self.seed + 1).alias("draw")
@@ -189,14 +194,7 @@ def store_features(
 
 def train_models_per_board(rows: DataFrame, encoder: TextEncoder, output: str) -> Release:
     """Write `models`: a ridge model on category and description per board of the cleaned `rows`."""
-    columns = {
-        "key": "risk_id",
-        "group": "board_id",
-        "category": "risk_category",
-        "text": "risk_description",
-        "label": "risk_rating",
-    }
-    grouped = cleaning.select_rename(rows, columns).dropna(subset="group")
+    grouped = cleaning.select_rename(rows, BOARD_MODEL_COLUMNS).dropna(subset="group")
     return publish(rows.sparkSession, output, {"models": fit_ridge_per_group(grouped, encoder)})
 
 
@@ -204,9 +202,12 @@ def _prepare(
     register: DataFrame, encoder: TextEncoder, plan: TrainingPlan
 ) -> tuple[FeatureEncoder, DataFrame]:
     """The encoder fitted on the training rows, and (key, is_test, label, features) for all rows."""
-    rows = plan.split(plan.clean(register))
-    features = FeatureEncoder.fit(rows.where("NOT is_test"), plan.features, encoder)
-    encoded = features.transform(spread(rows, plan.key))
+    rows = plan.clean(register)
+    # Telling complete rows apart reads the texts, so the passes that need none use a narrow copy.
+    narrow = checkpoint(rows.select(*map(column, [plan.key, *plan.features.categories])))
+    is_test = hold_out(narrow, plan.key, plan.test_share, plan.seed)
+    features = FeatureEncoder.fit(narrow.where(~is_test), plan.features, encoder)
+    encoded = features.transform(spread(rows, plan.key)).withColumn("is_test", is_test)
     kept = [plan.key, *plan.shown, "is_test", plan.label, "features"]
     return features, checkpoint(encoded.select(*map(column, kept)))
 

@@ -66,11 +66,11 @@ def export_plan_tables(
 def build_activity_table(schedule: Schedule, output: str, rule: str = "parent") -> Release:
     """Write the `activities` of XER tables, and the tasks cut off by a parent loop to `quarantine`.
 
-    Files are sorted by project, so a reader's filter on it skips most of each. A folder per
-    project would mean millions of tiny files.
+    The table is sorted by project, so a reader's filter on one skips all other files, while a
+    large project still spans many. A folder per project would mean millions of tiny files.
     """
     parts = {
-        "activities": schedule.activities(rule).sortWithinPartitions("project"),
+        "activities": schedule.activities(rule).orderBy("project", "row_id"),
         "quarantine": schedule.looped_tasks(),
     }
     return publish(schedule.tasks.sparkSession, output, parts)

@@ -62,13 +62,16 @@ def fit_ridge_per_group(
 
 
 def score_per_group(rows: DataFrame, models: DataFrame, encoder: TextEncoder) -> DataFrame:
-    """Add each (group, category, text) row's `score` by its group's model; null without one."""
+    """Add each (group, category, text) row's `score` by its group's model.
+
+    It is null without a model or without either input. An unknown category adds nothing.
+    """
     encoded = encoder.encode(rows, "text", "vector")
     weights = models.select("group", "categories", "category_weights", "text_weights")
     slot = F.expr("nvl(get(category_weights, int(array_position(categories, category)) - 1), 0)")
-    return skew_join(encoded, weights, ["group"], "left").select(
-        *rows.columns, (slot + dot("vector", "text_weights")).alias("score")
-    )
+    score = F.when(F.isnotnull("category"), slot + dot("vector", "text_weights"))
+    joined = skew_join(encoded, weights, ["group"], "left")
+    return joined.select(*rows.columns, score.alias("score"))
 
 
 def _sum_slice(rows: pa.Table) -> pa.Table:

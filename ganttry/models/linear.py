@@ -25,7 +25,10 @@ def fit_ridge(data: TrainingSet, alpha: float = 1.0) -> LinearModel:
     """Minimise the summed squared error plus `alpha` times the squared weights; no intercept.
 
     This is kernel ridge regression with a linear kernel, without its matrix of all row pairs.
+    Without rows only the penalty is left, so all weights are zero.
     """
+    if not data.width:
+        return LinearModel(np.zeros(1), 0.0)
     products = data.cross_products
     penalised = products[1:-1, 1:-1] + alpha * np.eye(len(products) - 2)
     return LinearModel(np.linalg.solve(penalised, products[1:-1, -1]), 0.0)

@@ -50,7 +50,7 @@ XER_FIELD_NAMES = {
     "phys_complete_pct": "percent_complete",
 }
 
-OUTLINE_BLOCK_ROWS = 100_000
+OUTLINE_BLOCK_ROWS = 10_000
 
 # Two plain keys under which a null calendar id matches a null calendar id.
 _CALENDAR = ["no_calendar_id", "calendar_id"]

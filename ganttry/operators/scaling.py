@@ -8,6 +8,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, TimestampNTZType, TimestampType
 
 from ganttry.functions.core import column
 from ganttry.workspace import stage_and_count
@@ -17,6 +18,8 @@ SPREAD_BYTES = 64 << 10
 TYPICAL_ROW_BYTES = 128
 MAX_HOT_KEYS = 10_000
 
+_HASHED_TYPES = (NumericType, StringType, TimestampNTZType, TimestampType)
+
 
 def byte_setting(spark: SparkSession, name: str) -> int:
     """A Spark setting such as '64MB' in bytes."""
@@ -91,7 +94,9 @@ def salted_join(
         return frame.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot"), "left")
 
     salts = F.coalesce("_salts", F.lit(1))
-    own_salt = F.pmod(F.hash(*map(column, facts.columns)), salts)
+    # A salt made from the row's own values stays the same when a lost task is run again.
+    plain = [field.name for field in facts.schema if isinstance(field.dataType, _HASHED_TYPES)]
+    own_salt = F.pmod(F.xxhash64(*map(column, plain or keys)), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     split = with_salts(facts).withColumn("_salt", own_salt).drop("_hot", "_salts")
     copied = with_salts(lookup).withColumn("_salt", every_salt).drop("_hot", "_salts")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ganttry.functions.durations import hours_to_workdays
+from ganttry.functions.durations import float_days, hours_to_workdays
 from ganttry.operators.activities import Schedule
 from ganttry.operators.ranking import top_per_group
 from ganttry.operators.scaling import skew_join
@@ -46,6 +46,26 @@ def float_quantiles(activities: DataFrame, rank_error: float = 0.001) -> DataFra
     )
 
 
+def baseline_slippage(activities: DataFrame) -> DataFrame:
+    """How far each project's activities finish behind their baseline, in whole calendar days.
+
+    An activity's finish is its actual one, or else its early finish. Only activities with both
+    that and a baseline count. `project_slip_days` compares the latest finish with the latest
+    baseline finish. Negative slips are ahead of the baseline.
+    """
+    dated = activities.selectExpr(
+        "project", "coalesce(finish, early_finish) AS expected", "baseline_finish"
+    ).dropna(subset=["expected", "baseline_finish"])
+    slip = float_days("expected", "baseline_finish")
+    return dated.groupBy("project").agg(
+        F.count("*").alias("activity_count"),
+        F.count_if(slip > 0).alias("late_count"),
+        F.avg(slip).alias("mean_slip_days"),
+        F.max(slip).alias("worst_slip_days"),
+        float_days(F.max("expected"), F.max("baseline_finish")).alias("project_slip_days"),
+    )
+
+
 def portfolio_summary(activities: DataFrame, files: DataFrame) -> DataFrame:
     """One row per project with the totals of its latest export that has activities."""
     totals = {

@@ -21,13 +21,20 @@ def random_order(key: str, seed: int) -> Column:
 
 
 def train_test_split(
+    frame: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = 0
+) -> DataFrame:
+    """Add the `hold_out` condition as `is_test`."""
+    return frame.withColumn("is_test", hold_out(frame, key, test_share, seed))
+
+
+def hold_out(
     frame: DataFrame,
     key: str,
     test_share: float = TEST_SHARE,
     seed: int = 0,
     max_sorted_rows: int = MAX_SORTED_ROWS,
-) -> DataFrame:
-    """Add `is_test`, true for exactly ceil(n * test_share) of the n rows. `key` must be unique.
+) -> Column:
+    """A condition on the unique `key` that exactly ceil(n * test_share) of the n rows meet.
 
     The test rows are those whose keys hash lowest, so partitioning and order do not matter. The
     last of them is found without sorting the table: histograms of leading hash bits narrow it
@@ -44,7 +51,7 @@ def train_test_split(
         if rank is None:
             rank = math.ceil(sum(size for _, size in histogram) * Fraction(str(test_share)))
         if rank == 0:
-            return frame.withColumn("is_test", F.lit(False))
+            return F.lit(False)
         for leading_bits, size in histogram:
             if rank <= size:
                 candidates = candidates.where(bucket == leading_bits)
@@ -53,5 +60,4 @@ def train_test_split(
         if size <= max_sorted_rows:
             break
     last = candidates.orderBy("draw", "key").offset(rank - 1).first()
-    is_test = (draw < last.draw) | ((draw == last.draw) & (column(key) <= last.key))
-    return frame.withColumn("is_test", is_test)
+    return (draw < last.draw) | ((draw == last.draw) & (column(key) <= last.key))

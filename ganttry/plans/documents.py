@@ -42,6 +42,11 @@ def doc_type_neural(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(spark, folder, "MLP")
 
 
+def doc_type_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out precision, recall and F1 per type for the default classifier."""
+    return jobs.classify_documents(spark, *_job_arguments(spark, folder)).table("report")
+
+
 def doc_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy and F1 of the three classifiers on one hold-out."""
     return jobs.compare_classifiers(spark, *_job_arguments(spark, folder)).table("report")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ganttry.jobs import schedules as jobs
 from ganttry.operators import schedule_reports
 from ganttry.operators.inbox import Inbox
-from ganttry.plans.inputs import as_stream
+from ganttry.plans.inputs import as_folder, as_stream
 from ganttry.sources import xer
 from ganttry.sources.tables import TASK_FIELDS, load
 from ganttry.streaming.schedules import conversion_summary, convert_arrivals
@@ -20,14 +20,14 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 
 def xer_export_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of every XER table, after writing the tables as CSV."""
-    output = scratch_path(spark, "xer-tables")
-    return jobs.export_xer_tables(spark, _files(spark, folder), output).table("rows")
+    inbox = as_folder(spark, folder, "schedule_files", ".xer")
+    return jobs.export_xer_tables(spark, inbox, scratch_path(spark, "xer-tables")).table("rows")
 
 
 def plan_export_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of every JSON export's tables, after writing the tables as CSV."""
-    output = scratch_path(spark, "plan-tables")
-    return jobs.export_plan_tables(spark, _files(spark, folder), output).table("cells")
+    inbox = as_folder(spark, folder, "schedule_files", ".json")
+    return jobs.export_plan_tables(spark, inbox, scratch_path(spark, "plan-tables")).table("cells")
 
 
 def xer_table_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,6 +56,12 @@ def plan_files_to_activities(spark: SparkSession, folder: str) -> DataFrame:
     return Inbox(_files(spark, folder)).plan_activities()
 
 
+def schedule_activity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The activities of a folder of exports in both formats, after writing them as a CSV report."""
+    inbox = as_folder(spark, folder, "schedule_files", ".xer", ".json")
+    return jobs.convert_exports(spark, inbox, scratch_path(spark, "report")).table("activities")
+
+
 def portfolio_schedule_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Size, dates and critical work of each project's latest schedule, in either format."""
     files = _files(spark, folder)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ganttry.jobs.risk_models import DEFAULT_PLAN
 from ganttry.operators.embedding import LexiconEncoder
+from ganttry.sources.files import unpack_files
 from ganttry.sources.tables import SCHEMAS, load
 from ganttry.streaming.runner import replay
+from ganttry.workspace import scratch_path
 
 MAIN_BOARD = "bdVelorTakHux"
 
@@ -27,6 +30,14 @@ def cleaned_risks(spark: SparkSession, folder: str) -> DataFrame:
     return DEFAULT_PLAN.clean(load(spark, folder, "risks"))
 
 
+def as_folder(spark: SparkSession, folder: str, name: str, *extensions: str) -> str:
+    """A new folder with those files of a standard table that have one of the `extensions`."""
+    extension = F.concat(F.lit("."), F.substring_index("file_path", ".", -1))
+    unpacked = scratch_path(spark, name)
+    unpack_files(load(spark, folder, name).where(extension.isin(*extensions)), unpacked)
+    return unpacked
+
+
 def as_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A standard table as a stream of several batches."""
     return replay(spark, f"{folder}/{name}.parquet", SCHEMAS[name])

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ganttry.jobs.risk_models import DEFAULT_PLAN, RISK_FEATURES, store_features
 from ganttry.operators import profiling
+from ganttry.operators.splitting import train_test_split
 from ganttry.plans.inputs import cleaned_risks, lexicon_encoder
 from ganttry.sources.tables import load, load_as_stored
-from ganttry.workspace import scratch_path
+from ganttry.workspace import checkpoint, scratch_path
 
 
 def risk_null_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +35,8 @@ def risk_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """Which fifth of the cleaned risks is held out for testing."""
-    return DEFAULT_PLAN.split(cleaned_risks(spark, folder)).select("risk_id", "is_test")
+    keys = checkpoint(cleaned_risks(spark, folder).select("risk_id"))
+    return train_test_split(keys, "risk_id", test_share=0.2, seed=0)
 
 
 def risk_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ganttry.jobs import risk_models as jobs
 from ganttry.jobs.risk_scores import error_by_group, score_risks
-from ganttry.operators.cleaning import is_missing
+from ganttry.models.grouped import score_per_group
+from ganttry.operators.cleaning import is_missing, select_rename
 from ganttry.operators.scaling import spread
 from ganttry.plans.inputs import MAIN_BOARD, as_stream, cleaned_risks, lexicon_encoder
 from ganttry.sources.tables import load
@@ -22,6 +23,17 @@ def _predictions(spark: SparkSession, folder: str, method: str) -> DataFrame:
     return jobs.train_risk_model(spark, risks, encoder, output, method).table("predictions")
 
 
+def _board_models(spark: SparkSession, folder: str) -> DataFrame:
+    rows, encoder = cleaned_risks(spark, folder), lexicon_encoder(spark, folder)
+    output = scratch_path(spark, "board-models")
+    return jobs.train_models_per_board(rows, encoder, output).table("models")
+
+
+def _unrated(spark: SparkSession, folder: str) -> DataFrame:
+    risks = load(spark, folder, "risks")
+    return risks.where(is_missing(risks, "risk_rating"))
+
+
 def risk_model_svr(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted ratings from support-vector regression, the default method."""
     return _predictions(spark, folder, "SVR")
@@ -69,12 +81,17 @@ def board_risk_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_models_per_board(spark: SparkSession, folder: str) -> DataFrame:
     """Size and fit of a small model of its own for every board."""
-    rows, encoder = cleaned_risks(spark, folder), lexicon_encoder(spark, folder)
-    trained = jobs.train_models_per_board(rows, encoder, scratch_path(spark, "board-models"))
-    models = trained.table("models")
+    models = _board_models(spark, folder)
     return models.selectExpr("`group` AS board_id", "row_count", "rmse", "weight_norm")
 
 
+def score_risks_by_board(spark: SparkSession, folder: str) -> DataFrame:
+    """Each unrated risk's score by its own board's model; null without one or without inputs."""
+    unrated = select_rename(_unrated(spark, folder), jobs.BOARD_MODEL_COLUMNS)
+    scored = score_per_group(unrated, _board_models(spark, folder), lexicon_encoder(spark, folder))
+    return scored.selectExpr("key AS risk_id", "`group` AS board_id", "score")
+
+
 def risk_error_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """How well the ridge model fits the recorded ratings of each region."""
     rows = cleaned_risks(spark, folder)
@@ -84,10 +101,9 @@ def risk_error_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_unrated_risks(spark: SparkSession, folder: str) -> DataFrame:
     """Scores and their ranges for the unrated risks, from a ridge model that is first saved."""
-    risks, output = load(spark, folder, "risks"), scratch_path(spark, "scores")
+    unrated, output = _unrated(spark, folder), scratch_path(spark, "scores")
     model = jobs.fit_on_all_rows(cleaned_risks(spark, folder), lexicon_encoder(spark, folder), "KR")
     model.save(spark, f"{output}/model")
-    unrated = risks.where(is_missing(risks, "risk_rating"))
     return score_risks(spark, f"{output}/model", unrated, f"{output}/scores").table("scores")
 
 

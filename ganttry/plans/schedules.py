@@ -43,6 +43,11 @@ def float_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return schedule_reports.float_quantiles(_schedule(spark, folder).untyped_activities())
 
 
+def baseline_slippage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each project's activities run behind the baseline, and by how many days."""
+    return schedule_reports.baseline_slippage(_schedule(spark, folder).untyped_activities())
+
+
 def wbs_paths(spark: SparkSession, folder: str) -> DataFrame:
     """The dotted ancestor path of every work breakdown node."""
     return hierarchy.wbs_paths(load(spark, folder, "xer_wbs"))

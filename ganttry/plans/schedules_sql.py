@@ -80,6 +80,17 @@ SELECT project,
     row_id, activity_id, wbs, float_days, early_finish
 FROM unfinished QUALIFY place <= 10"""
 
+BASELINE_SLIPPAGE = f"""
+WITH RECURSIVE {_ACTIVITIES},
+slips AS (
+    SELECT project, epoch(coalesce(finish, early_finish)) AS expected,
+        epoch(baseline_finish) AS planned, floor((expected - planned) / 86400)::BIGINT AS days
+    FROM activities)
+SELECT project, count(*) AS activity_count, count(*) FILTER (WHERE days > 0) AS late_count,
+    avg(days) AS mean_slip_days, max(days) AS worst_slip_days,
+    floor((max(expected) - max(planned)) / 86400)::BIGINT AS project_slip_days
+FROM slips WHERE days IS NOT NULL GROUP BY project"""
+
 SCHEDULE_TASK_FAULTS = f"""
 WITH RECURSIVE {_TREE},
 matched AS (

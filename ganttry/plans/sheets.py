@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ganttry.jobs import sheets as jobs
 from ganttry.jobs.word_graphs import build_sheet_word_graphs
 from ganttry.operators import sheet_columns
-from ganttry.plans.inputs import stop_words
-from ganttry.sources.sheets import CSV_SHEETS, read_sheets
+from ganttry.plans.inputs import as_folder, stop_words
+from ganttry.sources.sheets import ALL_SHEETS, CSV_SHEETS, UTF16_SHEETS, read_sheets
 from ganttry.sources.sql import SqlDatabase
 from ganttry.sources.tables import load
 from ganttry.workspace import is_single_process, scratch_path
@@ -28,25 +28,22 @@ REGISTER_COLUMNS = (
 )
 
 
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return load(spark, folder, "sheet_files")
-
-
 def sheet_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all sheets, each under its own file's header."""
-    output = scratch_path(spark, "sheets")
-    return jobs.import_sheets(spark, _files(spark, folder), output).table("records")
+    sheets = as_folder(spark, folder, "sheet_files", *ALL_SHEETS)
+    return jobs.import_sheets(spark, sheets, scratch_path(spark, "records")).table("records")
 
 
 def sheet_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The missing values in every column of every UTF-16 sheet."""
-    output = scratch_path(spark, "missing-values")
-    return jobs.report_missing_values(spark, _files(spark, folder), output).table("report")
+    sheets = as_folder(spark, folder, "sheet_files", *UTF16_SHEETS)
+    return jobs.report_missing_values(spark, sheets, scratch_path(spark, "missing")).table("report")
 
 
 def sql_header_names(spark: SparkSession, folder: str) -> DataFrame:
     """The SQL name of every CSV header, and whether it collides with another."""
-    return sheet_columns.sql_header_names(read_sheets(_files(spark, folder), CSV_SHEETS))
+    sheets = read_sheets(load(spark, folder, "sheet_files"), CSV_SHEETS)
+    return sheet_columns.sql_header_names(sheets)
 
 
 def csv_to_sql_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +57,7 @@ def csv_to_sql_table(spark: SparkSession, folder: str) -> DataFrame:
         raise RuntimeError(f"Set {DATABASE_SETTING} to a database that all executors can reach.")
     return jobs.load_sheets_into_sql(
         spark,
-        _files(spark, folder),
+        as_folder(spark, folder, "sheet_files", *CSV_SHEETS),
         SqlDatabase(url or "jdbc:derby:memory:ganttry;create=true"),
         table=f"register_{uuid.uuid4().hex}",
         columns=REGISTER_COLUMNS,
@@ -73,7 +70,7 @@ def sheet_word_graph(spark: SparkSession, folder: str) -> DataFrame:
     """The pruned word graphs of the UTF-16 sheets' descriptions, in total and for the North."""
     graphs = build_sheet_word_graphs(
         spark,
-        _files(spark, folder),
+        as_folder(spark, folder, "sheet_files", *UTF16_SHEETS),
         "Risk Description",
         scratch_path(spark, "sheet-graphs"),
         stop_words(spark, folder),

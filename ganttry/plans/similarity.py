@@ -23,10 +23,13 @@ def _search(spark: SparkSession, folder: str, metric: str, count: int) -> DataFr
     return risk_search.find_similar_risks(spark, risks, TEXT, queries, encoder, metric, count)
 
 
-def _score_lists(spark: SparkSession, folder: str, metric: str) -> DataFrame:
-    sentences = risk_search.register_sentences(load(spark, folder, "risks"), "risk_id", TEXT)
+def _sentences(spark: SparkSession, folder: str) -> DataFrame:
+    return risk_search.register_sentences(load(spark, folder, "risks"), "risk_id", TEXT)
+
+
+def _comparison(spark: SparkSession, folder: str, metric: str) -> SentenceSearch:
     queries, encoder = load(spark, folder, "risk_queries"), lexicon_encoder(spark, folder)
-    return SentenceSearch(queries, encoder, metric).score_lists(sentences, "risk_id")
+    return SentenceSearch(queries, encoder, metric)
 
 
 def risk_text_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,12 +63,18 @@ def similar_risks_top_ten(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentence_distance_lists(spark: SparkSession, folder: str) -> DataFrame:
     """The cosine distances of every risk's sentences to each query."""
-    return _score_lists(spark, folder, "cosine")
+    return _comparison(spark, folder, "cosine").score_lists(_sentences(spark, folder), "risk_id")
 
 
 def sentence_dot_lists(spark: SparkSession, folder: str) -> DataFrame:
     """The dot products of every risk's sentences with each query; overlong ones get -999."""
-    return _score_lists(spark, folder, "dot")
+    return _comparison(spark, folder, "dot").score_lists(_sentences(spark, folder), "risk_id")
+
+
+def related_risk_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """All sentences within a cosine distance of 0.15 of each query, however many there are."""
+    scored = _comparison(spark, folder, "cosine").scores(_sentences(spark, folder))
+    return scored.where("distance <= 0.15")
 
 
 def similar_risks_indexed(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ganttry.jobs.risk_search import register_sentences
 from ganttry.jobs.word_graphs import build_word_graph
 from ganttry.operators import graph_search, sketches, word_graph, words
+from ganttry.operators.cleaning import ALL_AREAS
 from ganttry.operators.ranking import top_per_group
 from ganttry.operators.scaling import spread
 from ganttry.plans.inputs import as_stream, stop_words
@@ -28,9 +29,9 @@ def _edges(spark: SparkSession, folder: str, *by: str) -> DataFrame:
     return word_graph.summed_edges(_pairs(spark, folder, *by), by)
 
 
-def _pruned_graph(spark: SparkSession, folder: str) -> Release:
+def _pruned_graph(spark: SparkSession, folder: str, area: str = ALL_AREAS) -> Release:
     risks, output = load(spark, folder, "risks"), scratch_path(spark, "word-graph")
-    return build_word_graph(risks, "risk_id", TEXT, output, stop_words(spark, folder))
+    return build_word_graph(risks, "risk_id", TEXT, output, stop_words(spark, folder), area)
 
 
 def risk_sentences(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,6 +66,11 @@ def word_graph_nodes(spark: SparkSession, folder: str) -> DataFrame:
     return _pruned_graph(spark, folder).table("nodes")
 
 
+def word_graph_of_area(spark: SparkSession, folder: str) -> DataFrame:
+    """The edges of `word_graph_edges` when only the risks of the North are read."""
+    return _pruned_graph(spark, folder, "North").table("edges")
+
+
 def word_degrees(spark: SparkSession, folder: str) -> DataFrame:
     """All words of the unpruned graph, ranked by degree."""
     return word_graph.nodes_by_degree(word_graph.node_degrees(_edges(spark, folder)))

@@ -5,15 +5,57 @@ A card's current version is its save with the highest id, and a null document th
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ganttry.functions import json
 from ganttry.operators.cards import BOARD_KEY, current_cards
-from ganttry.sources.releases import Release, publish, releases
+from ganttry.operators.scaling import collect_if_small
+from ganttry.sources.releases import publish, releases
 from ganttry.workspace import checkpoint
 
-CollectionSource = str | DataFrame
+MAX_FIELDS = 2000
+
+
+@dataclass(frozen=True)
+class MongoCollection:
+    """A collection reached through the MongoDB Spark connector, which must be on the class path."""
+
+    uri: str = field(repr=False)
+    database: str
+    collection: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The documents, with one column per field."""
+        return spark.read.format("mongodb").load(**self._options)
+
+    def replace(self, cards: DataFrame) -> None:
+        """Drop the collection and insert the documents of `cards`.
+
+        Fields are sent as JSON text that the connector parses, so one field may hold many types.
+        """
+        documents = cards.select(F.from_json("card_json", "map<string,variant>").alias("fields"))
+        names = documents.selectExpr("explode(map_keys(fields)) AS name").distinct()
+        listed = collect_if_small(names, MAX_FIELDS)
+        if listed is None:
+            raise ValueError(f"The cards have over {MAX_FIELDS} fields; back them up to a folder")
+        values = [
+            F.to_json(documents["fields"][name]).alias(name)
+            for name in sorted(listed["name"].to_pylist())
+        ]
+        writer = documents.select(*values).write.format("mongodb").mode("overwrite")
+        writer.save(**self._options, convertJson="any", ignoreNullValues=True)
+
+    @property
+    def _options(self) -> dict[str, str]:
+        place = {"database": self.database, "collection": self.collection}
+        return {"connection.uri": self.uri, **place}
+
+
+CollectionSource = str | DataFrame | MongoCollection
+CollectionTarget = str | MongoCollection
 
 
 def read_collection(
@@ -21,34 +63,39 @@ def read_collection(
 ) -> DataFrame:
     """(card_id, save_id, card_json) for the current cards of one board, or of all boards.
 
-    `source` is a log of saves, the path of an export with one JSON document per line, or a table
-    with one column per field, as database connectors give. The board filter is pushed into such a
-    table's scan.
+    `source` is a log of saves, the path of an export with one JSON document per line, or a database
+    collection or other table with one column per field, into whose scan the board filter is pushed.
     """
+    if isinstance(source, MongoCollection):
+        source = source.read(spark)
     if isinstance(source, str):
         lines = spark.read.text(source).where("trim(value) != ''")
         card_id = json.field(F.parse_json("value"), "_id").cast("string")
         source = _single_saves(lines, card_id, F.col("value"))
-    elif "card_json" not in source.columns:
-        fields = source if board_id is None else source.where(F.col(BOARD_KEY) == board_id)
-        return _single_saves(fields, F.col("_id").cast("string"), F.to_json(F.struct("*")))
-    return current_cards(source, board_id)
+    if "card_json" in source.columns:
+        return current_cards(source, board_id)
+    fields = source if board_id is None else source.where(F.col(BOARD_KEY) == board_id)
+    return _single_saves(fields, F.col("_id").cast("string"), F.to_json(F.struct("*")))
+
+
+def replace_collection(cards: DataFrame, target: CollectionTarget) -> DataFrame:
+    """Make `cards` the whole content of a backup, and return the backup as read back.
+
+    In a folder, the backup is the table 'cards' of a release. No cards more likely mean a wrong
+    filter than an emptied board, so the old backup then stays.
+    """
+    spark, cards = cards.sparkSession, checkpoint(cards)
+    has_cards = not cards.isEmpty()
+    if isinstance(target, MongoCollection):
+        if has_cards:
+            target.replace(cards)
+        return read_collection(spark, target)
+    if has_cards:
+        publish(spark, target, {"cards": cards})
+    return next((release.table("cards") for release in releases(spark, target)), cards)
 
 
 def _single_saves(documents: DataFrame, card_id: Column, text: Column) -> DataFrame:
     return documents.select(
         card_id.alias("card_id"), F.expr("0L AS save_id"), text.alias("card_json")
     )
-
-
-def replace_collection(cards: DataFrame, target: str) -> Release | None:
-    """Make `cards` the whole content of the backup in `target`, as its table 'cards'.
-
-    No cards more likely mean a wrong filter than an emptied board, so the old backup then stays.
-    Returns the backup now in force, or None if there is none.
-    """
-    spark = cards.sparkSession
-    cards = checkpoint(cards)
-    if cards.isEmpty():
-        return next(releases(spark, target), None)
-    return publish(spark, target, {"cards": cards})

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ganttry.functions.core import column
 from ganttry.operators.ranking import number_rows
-from ganttry.sources.storage import task_file_system
+from ganttry.sources.files import write_files
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -115,28 +113,10 @@ def write_grids(grids: DataFrame, path: str, group: Column, bom: Column) -> None
     """Write blocks of (table_name, header, first_row, rows) as `path/<group>/<table_name>.csv`.
 
     A file has the header and then its rows, each led by its number; rows longer than the header
-    are left out. A table's later blocks go to `<table_name>+<first_row>.csv`. Spark's own writer
-    can give files neither names nor headers of their own, so tasks write them, and a task that
-    runs again replaces its files with the same content. `path` needs a scheme. The files written
+    are left out. A table's later blocks go to `<table_name>+<first_row>.csv`. The files written
     are listed in the Parquet table `path/_files`.
     """
     ending = F.expr("if(first_row = 0, '', '+' || first_row) || '.csv'")
-    mark = F.when(bom, BYTE_ORDER_MARK).otherwise("")
-    rendered = grids.select(
-        group.alias("folder"),
-        F.concat(safe_name(F.col("table_name")), ending).alias("file"),
-        F.concat(mark, F.expr(_CSV_TEXT)).cast("binary").alias("content"),
-    )
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = task_file_system(path)
-        for batch in batches:
-            for folder, name, content in zip(*batch.columns):
-                files.create_dir(f"{root}/{folder}")
-                draft = f"{root}/{folder}/.{uuid.uuid4().hex}"
-                with files.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                files.move(draft, f"{root}/{folder}/{name}")
-            yield batch.select(["folder", "file"])
-
-    rendered.mapInArrow(write_files, "folder string, file string").write.parquet(f"{path}/_files")
+    name = F.concat(group, F.lit("/"), safe_name(F.col("table_name")), ending)
+    text = F.concat(F.when(bom, BYTE_ORDER_MARK).otherwise(""), F.expr(_CSV_TEXT))
+    write_files(grids.select(name.alias("name"), text.cast("binary").alias("content")), path)

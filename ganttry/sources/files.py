@@ -1,30 +1,57 @@
-"""Folders of raw files as tables with one row per file."""
+"""Folders of raw files as tables of (file_id, file_path, lang, modified_at, file_bytes), and back.
+
+Jobs take either. Many millions of small files are better kept as such a table, which Spark reads
+without listing and opening them one by one.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from ganttry.sources.storage import Location, task_file_system
+
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 FILES_PER_BATCH = 10_000
 
+LISTING = "_files"
+ORIGINS = "_origins"
+ORIGINS_SCHEMA = """
+    name string, is_empty boolean, file_id bigint, file_path string, lang string,
+    modified_at timestamp_ntz"""
+
 FileSource = str | DataFrame
 
 
 def read_files(
     spark: SparkSession, source: FileSource, pattern: str = "*", lang: str | None = None
 ) -> DataFrame:
-    """Rows of (file_id, file_path, lang, modified_at, file_bytes) for the files under a folder.
+    """One row per file that matches `pattern` at any depth of a folder, or a table of such rows.
 
-    `source` may instead be a table that already holds such rows; `lang` then fills its gaps.
-    A file's id comes from its path and time, so it is the same in every run.
+    `lang` is the language of files that do not state one. A folder written by `unpack_files` keeps
+    its files' ids, paths, languages and times. In any other, a file's id comes from its path and
+    time, so it is the same in every run, and Spark passes over files of zero length.
     """
     if isinstance(source, DataFrame):
-        stated = ["lang"] if "lang" in source.columns else []
-        return source.withColumn("lang", F.coalesce(*stated, F.lit(lang).cast("string")))
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return _as_file_rows(reader.load(source, pathGlobFilter=pattern), lang)
+        files = source
+    else:
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        found = reader.load(source, pathGlobFilter=pattern)
+        is_unpacked = Location(spark, f"{source}/{ORIGINS}").exists()
+        files = _with_origins(found, source) if is_unpacked else _as_file_rows(found)
+    return _with_default(files, "lang", F.lit(lang).cast("string"))
+
+
+def watch_files(spark: SparkSession, folder: str, lang: str | None = None) -> DataFrame:
+    """The rows of `read_files` as a stream: every file once, as it arrives in `folder`."""
+    reader = arrivals(spark, BINARY_FILE_SCHEMA).format("binaryFile")
+    files = _as_file_rows(reader.load(folder, recursiveFileLookup=True))
+    return files.withColumn("lang", F.lit(lang).cast("string"))
 
 
 def arrivals(
@@ -38,17 +65,65 @@ def arrivals(
     return reader.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
 
 
-def watch_files(spark: SparkSession, folder: str, lang: str | None = None) -> DataFrame:
-    """The rows of `read_files` as a stream: every file once, as it arrives in `folder`."""
-    reader = arrivals(spark, BINARY_FILE_SCHEMA).format("binaryFile")
-    return _as_file_rows(reader.load(folder, recursiveFileLookup=True), lang)
+def unpack_files(files: DataFrame, folder: str) -> None:
+    """Restore a table of files into the new `folder`, for tools and jobs that want real files.
+
+    Paths in the data may repeat or be unsafe, so a file is named by its id and extension, and
+    where it came from is recorded in a table in the same folder.
+    """
+    files = _with_default(files, "lang", F.expr("string(NULL)"))
+    files = _with_default(files, "modified_at", F.expr("cast(NULL AS timestamp_ntz)"))
+    named = files.selectExpr(
+        r"file_id || regexp_extract(file_path, r'\.\w{1,16}\z', 0) AS name",
+        "file_bytes AS content",
+        "octet_length(file_bytes) = 0 AS is_empty",
+        "* EXCEPT (file_bytes)",
+    )
+    write_files(named, folder, f"{ORIGINS}/files")
+
+
+def write_files(files: DataFrame, folder: str, listing: str = LISTING) -> None:
+    """Write each row's binary `content` to `folder/<name>`, and its other columns as `listing`.
+
+    Spark's own writers cannot name their files, so tasks write them. A file appears only when it
+    is whole, and a task that runs again replaces its files with the same content.
+    """
+    folder = Location(files.sparkSession, folder).qualified()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = task_file_system(folder)
+        for batch in batches:
+            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+                parent = f"{root}/{name}".rpartition("/")[0]
+                draft = f"{parent}/.{uuid.uuid4().hex}"
+                storage.create_dir(parent)
+                with storage.open_output_stream(draft, compression=None) as stream:
+                    stream.write(content.as_buffer())
+                storage.move(draft, f"{root}/{name}")
+            yield batch.drop_columns("content")
 
+    files.mapInArrow(write, files.drop("content").schema).write.parquet(f"{folder}/{listing}")
 
-def _as_file_rows(binary_files: DataFrame, lang: str | None) -> DataFrame:
-    return binary_files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.col("path").alias("file_path"),
-        F.lit(lang).cast("string").alias("lang"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
+
+def _as_file_rows(binary_files: DataFrame) -> DataFrame:
+    return binary_files.selectExpr(
+        "xxhash64(path, modificationTime) AS file_id",
+        "path AS file_path",
+        "TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros(modificationTime)"
+        " AS modified_at",
+        "content AS file_bytes",
+    )
+
+
+def _with_origins(binary_files: DataFrame, folder: str) -> DataFrame:
+    reader = binary_files.sparkSession.read.schema(ORIGINS_SCHEMA)
+    origins = reader.parquet(f"{folder}/{ORIGINS}/files")
+    contents = binary_files.selectExpr(
+        "substring_index(path, '/', -1) AS name", "content AS file_bytes"
     )
+    empty = origins.where("is_empty").withColumn("file_bytes", F.lit(b""))
+    return contents.join(origins, "name").unionByName(empty).drop("name", "is_empty")
+
+
+def _with_default(frame: DataFrame, name: str, default: Column) -> DataFrame:
+    return frame.withColumn(name, F.coalesce(name, default) if name in frame.columns else default)

@@ -102,3 +102,13 @@ def doc_type_fill_missing(tables, result):
     if len(labelled) >= ENOUGH_ROWS:
         filed = [(wanting[row["doc_no"]]["filed_type"], row["predicted_type"]) for row in result]
         assert np.mean([chosen == guess for chosen, guess in filed if chosen is not None]) >= 0.5
+
+
+@judged
+def doc_type_report(tables, result):
+    lines, rows = grouped(result, "row_kind"), len(doc_name_features(tables))
+    [accuracy], classes = lines["accuracy"], lines["class"]
+    assert accuracy["support"] == sum(present(classes, "support")) == math.ceil(rows / 5)
+    hits = sum(line["recall_score"] * line["support"] for line in classes)
+    assert math.isclose(accuracy["f1_score"], hits / accuracy["support"])
+    assert rows < ENOUGH_ROWS or accuracy["f1_score"] >= 0.75

@@ -293,3 +293,16 @@ def request_daily_stream(tables):
             "invalid_count": len(rows) - len(valid),
             "unseen_count": sum(row["risk_category"] not in known for row in valid),
         }
+
+
+@exact
+def score_risks_by_board(tables):
+    boards = grouped(stages(tables)[-1], "board_id")
+    models = {name: ridge_on(tables, boards[name], BRIEF_INPUTS) for name in boards.keys() - {None}}
+    for risk in tables["risks"]:
+        if is_missing(risk["risk_rating"]):
+            score = None
+            if risk["board_id"] in models and is_complete(risk, BRIEF_INPUTS):
+                features, weights = models[risk["board_id"]]
+                score = features(risk) @ weights
+            yield {**pick(risk, "risk_id board_id"), "score": score}

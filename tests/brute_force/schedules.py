@@ -430,3 +430,25 @@ def wbs_rollup(tables):
                 "min_float_hours": min(present(rows, "total_float_hr_cnt"), default=None),
                 "percent_complete": sum(map(math.prod, pairs)) / weight if weight else None,
             }
+
+
+@exact
+def schedule_activity_report(tables):
+    return xer_files_to_activities(tables) + plan_files_to_activities(tables)
+
+
+@exact
+def baseline_slippage(tables):
+    for project, rows in grouped(xer_activities(tables), "project").items():
+        pairs = [(row["finish"] or row["early_finish"], row["baseline_finish"]) for row in rows]
+        if pairs := [pair for pair in pairs if None not in pair]:
+            slips = [(finish - planned).days for finish, planned in pairs]
+            last_finish, last_planned = map(max, zip(*pairs))
+            yield {
+                "project": project,
+                "activity_count": len(slips),
+                "late_count": sum(days > 0 for days in slips),
+                "mean_slip_days": sum(slips) / len(slips),
+                "worst_slip_days": max(slips),
+                "project_slip_days": (last_finish - last_planned).days,
+            }

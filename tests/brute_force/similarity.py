@@ -160,3 +160,9 @@ def risk_nearest_neighbour(tables, result):
         assert abs(row["distance"] - true) < 2e-9
         good += true <= 1 - np.delete(units @ units[place], place).max() + 0.02
     assert good >= 0.9 * len(result)
+
+
+@exact
+def related_risk_sentences(tables):
+    for number, rows in rankings(tables).items():
+        yield from ({"query_id": number, **row} for row in rows if row["distance"] <= 0.15)

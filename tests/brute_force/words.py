@@ -243,3 +243,10 @@ def frequent_word_pairs_approx(tables, result):
     for pair, row in reported.items():
         assert row["total_pairs"] == total
         assert abs(row["count_estimate"] - counts[pair]) <= total / 4000 <= counts[pair]
+
+
+@exact
+def word_graph_of_area(tables):
+    risks = sorted(grouped(tables["risks"], "regions")["North"], key=lambda risk: risk["risk_id"])
+    pairs = pairs_of(tables, [risk["risk_description"] for risk in risks])
+    return [{**edge, "width": 2 * edge["weight"]} for edge in pruned(last_direction_weights(pairs))]

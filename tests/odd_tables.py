@@ -86,6 +86,7 @@ def schedule_tables():
                 "act_end_date": dice.choice([None, None, day(3)]),
                 "early_start_date": dice.choice([None, day(1), day(2)]),
                 "early_end_date": dice.choice([None, day(5), day(9)]),
+                "target_end_date": dice.choice([None, day(3.5), day(5)]),
             }
         )
     wbs = numbered(nodes)[::-1]

@@ -1,7 +1,15 @@
 import json
+from pathlib import Path
+
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    WriterCommitMessage,
+)
 
 from ganttry.jobs.boards import back_up_board, merge_saves
-from ganttry.sources.collection import read_collection
+from ganttry.sources.collection import MongoCollection, read_collection
 from ganttry.sources.tables import load
 from ganttry.workspace import stage
 from tests.support import frame, plan_of, rows, write_files
@@ -40,6 +48,41 @@ def test_board_filter_reaches_the_scan_of_a_typed_collection(spark):
     assert documents(cards) == [{"_id": 1, "boardId": "b", "field1": 1}]
 
 
+def test_backup_to_a_database_sends_each_field_as_json_text(spark, tmp_path):
+    stored = str(tmp_path / "stored.json")
+
+    class StandInConnector(DataSource, DataSourceReader, DataSourceWriter):
+        @classmethod
+        def name(cls):
+            return "mongodb"
+
+        def schema(self):
+            return "_id string, boardId string, field1 boolean, field2 double"
+
+        def reader(self, schema):
+            return self
+
+        def writer(self, schema, overwrite):
+            assert overwrite and self.options["convertJson"] == "any"
+            return self
+
+        def read(self, partition):
+            yield tuple(map(json.loads, json.loads(Path(stored).read_text())))
+
+        def write(self, iterator):
+            for row in iterator:
+                Path(stored).write_text(json.dumps(row))
+            return WriterCommitMessage()
+
+    spark.dataSource.register(StandInConnector)
+    # The address is made up for the test.
+    target = MongoCollection("mongodb://database.invalid", "projects", "backup")
+    source = export(tmp_path, "in", {"_id": "7", "boardId": "b", "field1": 1, "field2": "2.5"})
+    expected = [{"_id": "7", "boardId": "b", "field1": True, "field2": 2.5}]
+    assert documents(back_up_board(spark, source, target, "b")) == expected
+    assert documents(back_up_board(spark, source, target, "wrong board")) == expected
+
+
 def test_merging_the_same_saves_again_changes_nothing(spark, odd_folder, output):
     saves = load(spark, odd_folder, "board_cards")
     merged = rows(merge_saves(saves, output))

@@ -9,6 +9,7 @@ from ganttry.jobs import schedules as jobs
 from ganttry.operators.activities import ACTIVITY_HEADERS
 from ganttry.sources import xer as xer_source
 from ganttry.sources.csv import read_csv
+from ganttry.sources.files import read_files, unpack_files
 from tests.odd_tables import xer
 from tests.support import files, local, rows, write_files
 
@@ -57,6 +58,12 @@ def test_names_from_the_data_cannot_leave_the_output_folder(spark, output):
     assert len(list(folder.glob("[!._]*.csv"))) == len(list(Path(output).rglob("*.csv"))) == 4
 
 
+def test_unpacked_files_are_read_back_unchanged(spark, output):
+    inbox = files(spark, {"../a:b.xer": b"\xff", "_hidden/.json": "{}", "empty": ""}, lang="ko")
+    unpack_files(inbox, output)
+    assert rows(read_files(spark, output, lang="en"), *inbox.columns) == rows(inbox)
+
+
 def test_any_table_can_be_read_under_any_schema(spark):
     inbox = files(spark, {"a.xer": xer("%T|RSRC", "%F|cost|name", "%R|1.5|crew", "%R|n/a")})
     tables = xer_source.xer_blocks(xer_source.xer_tables(inbox), block_rows=1)

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ganttry.operators import ranking, scaling
-from ganttry.operators.splitting import train_test_split
+from ganttry.operators.splitting import hold_out, train_test_split
 from ganttry.workspace import scratch_path, stage, stage_and_count
 from tests.support import frame, plan_of, rows
 
@@ -66,7 +66,7 @@ def test_hold_out_has_an_exact_size(spark, size, share, held_out):
 
 def test_hold_out_depends_only_on_keys_and_seed(spark):
     def held_out(keys, **options):
-        return rows(train_test_split(keys, "key", **options).where("is_test"))
+        return rows(keys.where(hold_out(keys, "key", **options)))
 
     keys = spark.range(3001).selectExpr("'card ' || id AS key")
     usual = held_out(keys)
