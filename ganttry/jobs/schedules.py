@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from ganttry.operators.activities import ACTIVITY_HEADERS, Schedule
 from ganttry.operators.cleaning import select_rename
 from ganttry.operators.inbox import Inbox
-from ganttry.operators.scaling import skew_join
 from ganttry.sources import plan_json, records, xer
 from ganttry.sources.csv import ROWS_PER_FILE, safe_name, write_csv, write_grids
 from ganttry.sources.files import FileSource, read_files
@@ -110,8 +109,7 @@ def load_exports(
     changes nothing, and neither does loading the same files again.
     """
     files, store = read_files(spark, source, lang=lang), activity_store(spark, folder)
-    times = files.select("file_id", "modified_at")
-    activities = stage(skew_join(Inbox(files).activities(), times, ["file_id"]))
+    activities = stage(Inbox(files).activities())
     for after, up_to in pairwise([None, *_batch_bounds(files, batches), None]):
         batch = activities if after is None else activities.where(F.col("file_id") > after)
         store.merge(batch if up_to is None else batch.where(F.col("file_id") <= up_to))

@@ -27,6 +27,8 @@ from ganttry.models.training import ArrayModel, TrainingSet, as_blocks
 BINS = 32
 MAX_DEPTH = 30
 MAX_SHARD_VALUES = 20_000_000
+TREES_PER_WALK = 64
+LEVELS_PER_STRIDE = 5
 
 # A leaf holds at least this share of its tree's sample, which bounds the size of the model.
 MIN_LEAF_SHARE = 1 / 2048
@@ -36,36 +38,39 @@ MIN_LEAF_SHARE = 1 / 2048
 class Forest(ArrayModel):
     """Trees as flat arrays of nodes, starting at `roots`.
 
-    A row moves `hop` places on from a node, and one more if its `feature` exceeds `threshold`. A
-    leaf has a hop of 0, and its `value` is a mean or, if there are `classes`, a class code.
+    A row goes from a node to its `left` child, or to the node after that if its `feature` exceeds
+    `threshold`. A leaf leads to itself. Its `value` is a mean or, with `classes`, a class code.
     """
 
     roots: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
-    hop: np.ndarray
+    left: np.ndarray
     value: np.ndarray
     classes: int
 
     def evaluate(self, features: np.ndarray) -> np.ndarray:
-        rows, values = map(np.concatenate, zip(*self._leaves(features)))
+        groves = np.array_split(self.roots, math.ceil(len(self.roots) / TREES_PER_WALK))
+        values = self.value[np.concatenate([self._leaves(features, roots) for roots in groves])]
         if not self.classes:
-            return np.bincount(rows, values) / len(self.roots)
-        ballots = rows * self.classes + values.astype(int)
-        votes = np.bincount(ballots, minlength=len(features) * self.classes)
+            return values.mean(axis=0)
+        ballots = values.astype(int) + self.classes * np.arange(len(features))
+        votes = np.bincount(ballots.ravel(), minlength=self.classes * len(features))
         return votes.reshape(len(features), -1).argmax(axis=1)
 
-    def _leaves(self, features: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Walk all rows down all trees at once, giving the rows and leaf values level by level."""
+    def _leaves(self, features: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches in each tree, found by walking all of them at once."""
         count, width = features.shape
-        nodes, rows = np.repeat(self.roots, count), np.tile(np.arange(count), len(self.roots))
-        while len(nodes):
-            hops = self.hop.take(nodes)
-            arrived, going = np.flatnonzero(hops == 0), np.flatnonzero(hops)
-            yield rows.take(arrived), self.value.take(nodes.take(arrived))
-            nodes, rows = nodes.take(going), rows.take(going)
-            tested = features.take(rows * width + self.feature.take(nodes))
-            nodes += hops.take(going) + (tested > self.threshold.take(nodes))
+        nodes, row_starts = np.repeat(roots, count), np.tile(np.arange(count) * width, len(roots))
+        walking = np.arange(len(nodes))
+        while len(walking):
+            at, starts = nodes[walking], row_starts[walking]
+            for _ in range(LEVELS_PER_STRIDE):
+                goes_right = features.take(starts + self.feature.take(at)) > self.threshold.take(at)
+                at = self.left.take(at) + goes_right
+            nodes[walking] = at
+            walking = walking[self.left.take(at) != at]
+        return nodes.reshape(len(roots), count)
 
 
 @dataclass(frozen=True)
@@ -115,7 +120,8 @@ def fit_forest(
     tables = [np.frombuffer(tree.nodes).reshape(-1, 4) for tree in grown]
     feature, threshold, hop, value = np.concatenate(tables).T.copy()
     roots = np.cumsum([0, *map(len, tables[:-1])])
-    return Forest(roots, feature.astype(np.int32), threshold, hop.astype(np.int32), value, classes)
+    left = np.arange(len(hop)) + hop.astype(int)
+    return Forest(roots, feature.astype(int), threshold, left, value, classes)
 
 
 def _fit_levelwise(data: TrainingSet, trees: int, max_depth: int, seed: int) -> LevelwiseForest:
@@ -155,7 +161,7 @@ class _TreeGrower:
         self.min_leaf = max(1, MIN_LEAF_SHARE * len(labels))
 
     def grow(self, random: np.random.Generator) -> np.ndarray:
-        """One tree in level order, as rows of (feature, threshold, hop, value)."""
+        """One tree in level order: rows of (feature, threshold, hop to the left child, value)."""
         draws = np.bincount(random.integers(len(self.bins), size=len(self.bins)))
         rows = np.flatnonzero(draws)
         node, count, levels = np.zeros(len(rows), int), 1, []
@@ -167,7 +173,8 @@ class _TreeGrower:
             splits = (gain > 1e-9) & may_split
             first_child = 2 * (np.cumsum(splits) - 1)
             hop = np.where(splits, count - np.arange(count) + first_child, 0)
-            levels.append(np.column_stack([feature, self.cuts[feature, last_bin], hop, value]))
+            threshold = np.where(splits, self.cuts[feature, last_bin], np.inf)
+            levels.append(np.column_stack([feature, threshold, hop, value]))
             rows, node = rows[splits[node]], node[splits[node]]
             node = first_child[node] + (self.bins[rows, feature[node]] > last_bin[node])
             count = 2 * splits.sum()

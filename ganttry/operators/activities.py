@@ -119,7 +119,8 @@ class Schedule:
 
     def attach(self, placements: DataFrame) -> DataFrame:
         """The tasks under activity names, joined to `placements` or to a table made from them."""
-        placed = skew_join(self._keyed_tasks, placements, [self.scope, "wbs_id", *_CALENDAR])
+        # Without the true size of `placements`, Spark would take the tasks for the smaller side.
+        placed = skew_join(self._keyed_tasks, stage(placements), [self.scope, "wbs_id", *_CALENDAR])
         if "day_hr_cnt" in placements.columns:
             workdays = {
                 "original_duration": hours_to_workdays("target_drtn_hr_cnt", "day_hr_cnt"),

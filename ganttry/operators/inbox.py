@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ganttry.operators.activities import Schedule, outline_activities
+from ganttry.session import side_by_side
+from ganttry.sources.files import FILE_COLUMNS
 from ganttry.sources.plan_json import is_plan, plan_tasks, task_blocks
 from ganttry.sources.tables import CALENDAR_FIELDS, TASK_FIELDS, WBS_FIELDS
 from ganttry.sources.xer import is_xer, typed_table, xer_blocks, xer_tables
 from ganttry.workspace import checkpoint
 
 SCHEDULE_TABLES = {"TASK": TASK_FIELDS, "PROJWBS": WBS_FIELDS, "CALENDAR": CALENDAR_FIELDS}
-FILE_ROW = ("file_id", "project", "row_no")
+FILE_ROW = (*FILE_COLUMNS, "row_no")
 
 
 class Inbox:
@@ -43,8 +45,10 @@ class Inbox:
         return outline_activities(plan_tasks(self._plan_blocks), scope="file_id", keep=FILE_ROW)
 
     def activities(self, rule: str = "parent") -> DataFrame:
-        """The activity table of all exports, led by file_id, project and row_no."""
-        return self.xer_activities(rule).unionByName(self.plan_activities())
+        """The activity table of all exports, led by file_id, project, modified_at and row_no."""
+        conversions = [partial(self.xer_activities, rule), self.plan_activities]
+        from_xer, from_plans = side_by_side(self.files.sparkSession, conversions)
+        return from_xer.unionByName(from_plans)
 
     def unusable_files(self) -> DataFrame:
         """The `verdicts` of the exports that cannot be converted."""

@@ -9,6 +9,7 @@ from ganttry.functions.durations import float_days, hours_to_workdays
 from ganttry.operators.activities import Schedule
 from ganttry.operators.ranking import top_per_group
 from ganttry.operators.scaling import skew_join
+from ganttry.sources.files import FILE_COLUMNS
 from ganttry.workspace import stage
 
 
@@ -66,7 +67,7 @@ def baseline_slippage(activities: DataFrame) -> DataFrame:
     )
 
 
-def portfolio_summary(activities: DataFrame, files: DataFrame) -> DataFrame:
+def portfolio_summary(activities: DataFrame) -> DataFrame:
     """One row per project with the totals of its latest export that has activities."""
     totals = {
         "row_count": "count(*)",
@@ -76,10 +77,8 @@ def portfolio_summary(activities: DataFrame, files: DataFrame) -> DataFrame:
         "early_finish": "max(early_finish)",
         "total_duration": "sum(original_duration)",
     }
-    exports = (
-        activities.groupBy("file_id", "project")
-        .agg(*(F.expr(f"{total} AS {name}") for name, total in totals.items()))
-        .join(files.select("file_id", "modified_at"), "file_id")
+    exports = activities.groupBy(*FILE_COLUMNS).agg(
+        *(F.expr(f"{total} AS {name}") for name, total in totals.items())
     )
     latest = F.max(F.struct("modified_at", "file_id", *totals)).alias("latest")
     return (
@@ -89,19 +88,18 @@ def portfolio_summary(activities: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def revision_changes(activities: DataFrame, files: DataFrame) -> DataFrame:
+def revision_changes(activities: DataFrame) -> DataFrame:
     """The activities 'added', 'removed' or 'moved' from each export of a project to its next.
 
     Activities match on their id, whose first row in a file counts, and move when their early
     finish changes. Exports without activities are passed over.
     """
     finishes = stage(
-        activities.groupBy("project", "file_id", "activity_id").agg(
+        activities.groupBy(*FILE_COLUMNS, "activity_id").agg(
             F.min_by("early_finish", "row_no").alias("early_finish")
         )
     )
-    exports = finishes.select("project", "file_id").distinct()
-    pairs = _with_previous_file(exports.join(files.select("file_id", "modified_at"), "file_id"))
+    pairs = _with_previous_file(finishes.select(*FILE_COLUMNS).distinct())
     sides = pairs.where("previous_file_id IS NOT NULL").selectExpr(
         "file_id AS later",
         "previous_file_id",

@@ -31,7 +31,8 @@ from ganttry.workspace import checkpoint, stage, stage_and_count
 
 CELL_VECTORS = 512
 FANOUT = 512
-PROBES = 8
+PROBES = 32
+WIDENING = 8
 CROWDING = 8
 SAMPLES_PER_CENTROID = 32
 KMEANS_STEPS = 8
@@ -55,17 +56,21 @@ class VectorIndex:
     def build(
         cls, vectors: DataFrame, cell_vectors: int = CELL_VECTORS, fanout: int = FANOUT
     ) -> "VectorIndex":
-        """Index every non-zero vector. Samples only place the centroids."""
+        """Index every non-zero vector. Samples only place the centroids.
+
+        Copies of a vector can never be told apart, so a cell's size counts distinct vectors.
+        """
+        cell_size = F.approx_count_distinct(F.xxhash64("vector")).alias("size")
         members = checkpoint(_with_direction(vectors, "item", "part"))
-        size, limit = members.count(), CROWDING * cell_vectors
+        size, limit = members.agg(cell_size).first()[0], CROWDING * cell_vectors
         top = _fit_routers(members.withColumn("size", F.lit(size)), cell_vectors, fanout)
         root = to_matrix(top.toArrow().sort_by("child")["vector"])
         members = checkpoint(_from_root(members, root, 1))
         routers, settled, cell_count = [], [], len(root)
-        # Copies of one vector can never be told apart, so depth is limited to what even splits
-        # would need, plus one. A cell that stays crowded is searched in tiles.
+        # Depth is limited to what even splits would need, plus one. A cell that stays crowded is
+        # searched in tiles.
         for _ in range(math.ceil(math.log(size / cell_vectors, fanout)) if size > limit else 0):
-            sizes = members.groupBy("cell").agg(F.expr("count(*) AS size"))
+            sizes = members.groupBy("cell").agg(cell_size)
             crowded, found = stage_and_count(sizes.where(f"size > {limit}"))
             if not found:
                 break
@@ -113,7 +118,7 @@ class VectorIndex:
                 break
             queries = stage(_with_direction(wanting.dropDuplicates(["query_id"]), "query_id"))
             answers.append(found.join(queries, "query_id", "left_anti"))
-            probes *= PROBES
+            probes *= WIDENING
         return reduce(DataFrame.unionByName, answers, found)
 
     def _routes(self, queries: DataFrame, probes: int) -> DataFrame:
@@ -170,10 +175,10 @@ def _fit_routers(members: DataFrame, cell_vectors: int, fanout: int) -> DataFram
         "cell",
         "vector",
         f"least({fanout}, ceil(size / {cell_vectors})) AS children",
-        "xxhash64(cell, item, part) AS draw",
+        "xxhash64(cell, vector) AS draw",
         "size",
     )
-    sample = drawn.where(f"pmod(draw, size) < children * {SAMPLES_PER_CENTROID}")
+    sample = drawn.where(f"pmod(draw, size) < children * {SAMPLES_PER_CENTROID}").distinct()
     schema = "cell string, child int, vector array<double>"
     return sample.groupBy("cell").applyInArrow(_kmeans, schema)
 
@@ -181,7 +186,7 @@ def _fit_routers(members: DataFrame, cell_vectors: int, fanout: int) -> DataFram
 def _kmeans(sample: pa.Table) -> pa.Table:
     """Spherical k-means of one cell's sample."""
     points = unit_rows(to_matrix(sample.sort_by("draw")["vector"])).astype(np.float32)
-    centroids = np.unique(points[: sample["children"][0].as_py()], axis=0)
+    centroids = points[: sample["children"][0].as_py()]
     for _ in range(KMEANS_STEPS):
         # The small share of its old place keeps a centroid that attracts no point where it is.
         sums = centroids * 1e-3

@@ -38,7 +38,7 @@ def xer_table_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def xer_typed_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """The TASK table of all XER exports, with ids, numbers and dates as such."""
     blocks = xer.xer_blocks(xer.xer_tables(_files(spark, folder)))
-    return xer.typed_table(blocks, "TASK", TASK_FIELDS)
+    return xer.typed_table(blocks, "TASK", TASK_FIELDS).drop("modified_at")
 
 
 def schedule_file_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,30 +48,29 @@ def schedule_file_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def xer_files_to_activities(spark: SparkSession, folder: str) -> DataFrame:
     """The activity table of every XER export."""
-    return Inbox(_files(spark, folder)).xer_activities()
+    return Inbox(_files(spark, folder)).xer_activities().drop("modified_at")
 
 
 def plan_files_to_activities(spark: SparkSession, folder: str) -> DataFrame:
     """The activity table of every JSON export."""
-    return Inbox(_files(spark, folder)).plan_activities()
+    return Inbox(_files(spark, folder)).plan_activities().drop("modified_at")
 
 
 def schedule_activity_report(spark: SparkSession, folder: str) -> DataFrame:
     """The activities of a folder of exports in both formats, after writing them as a CSV report."""
     inbox = as_folder(spark, folder, "schedule_files", ".xer", ".json")
-    return jobs.convert_exports(spark, inbox, scratch_path(spark, "report")).table("activities")
+    report = jobs.convert_exports(spark, inbox, scratch_path(spark, "report"))
+    return report.table("activities").drop("modified_at")
 
 
 def portfolio_schedule_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Size, dates and critical work of each project's latest schedule, in either format."""
-    files = _files(spark, folder)
-    return schedule_reports.portfolio_summary(Inbox(files).activities(), files)
+    return schedule_reports.portfolio_summary(Inbox(_files(spark, folder)).activities())
 
 
 def schedule_revision_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The activities added, removed or moved between successive exports of each project."""
-    files = _files(spark, folder)
-    return schedule_reports.revision_changes(Inbox(files).activities(), files)
+    return schedule_reports.revision_changes(Inbox(_files(spark, folder)).activities())
 
 
 def activity_store_upsert(spark: SparkSession, folder: str) -> DataFrame:

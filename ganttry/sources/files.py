@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from ganttry.functions.text import project_name
 from ganttry.sources.storage import Location, task_file_system
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -25,6 +26,9 @@ ORIGINS_SCHEMA = """
     name string, is_empty boolean, file_id bigint, file_path string, lang string,
     modified_at timestamp_ntz"""
 
+# What every row that comes from a schedule export knows about its file.
+FILE_COLUMNS = ("file_id", "project", "modified_at")
+
 FileSource = str | DataFrame
 
 
@@ -65,6 +69,11 @@ def arrivals(
     return reader.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
 
 
+def with_project(files: DataFrame) -> DataFrame:
+    """Add `project`, which an export states by its file name."""
+    return files.withColumn("project", project_name("file_path"))
+
+
 def unpack_files(files: DataFrame, folder: str) -> None:
     """Restore a table of files into the new `folder`, for tools and jobs that want real files.
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ganttry.functions import json
 from ganttry.functions.core import once
 from ganttry.functions.parsing import parse_plan_time
-from ganttry.functions.text import project_name
 from ganttry.sources.blocks import in_blocks, numbered_items
+from ganttry.sources.files import FILE_COLUMNS, with_project
 
 TASK_DATES = ("start", "finish", "early_start", "early_finish", "late_start", "late_finish")
 
@@ -19,16 +19,6 @@ def is_plan(path: str = "file_path") -> Column:
     return F.endswith(path, F.lit(".json"))
 
 
-def _documents(files: DataFrame, schema: str) -> DataFrame:
-    text = F.expr("try_validate_utf8(string(file_bytes))")
-    return files.where(is_plan()).select(
-        "file_id",
-        "file_path",
-        project_name("file_path").alias("project"),
-        once(json.parse_object(text, schema)).alias("document"),
-    )
-
-
 def plan_documents(files: DataFrame) -> DataFrame:
     """One row per export. `document` maps keys to JSON text, or is null for an invalid file."""
     return _documents(files, "map<string,string>")
@@ -52,7 +42,7 @@ def plan_tables(documents: DataFrame) -> DataFrame:
 def task_blocks(files: DataFrame) -> DataFrame:
     """Whether each export is `readable`, and its `tasks` in blocks; null without that array."""
     lists = _documents(files, "struct<tasks:array<string>>").selectExpr(
-        "file_id", "project", "document IS NOT NULL AS readable", "document.tasks"
+        *FILE_COLUMNS, "document IS NOT NULL AS readable", "document.tasks"
     )
     return in_blocks(lists, "tasks", ["file_id"])
 
@@ -69,4 +59,10 @@ def plan_tasks(blocks: DataFrame) -> DataFrame:
     }
     tasks = numbered_items(blocks, "tasks", "text").withColumn("task", F.try_parse_json("text"))
     values = [read(json.field("task", key)).alias(key) for key, read in readers.items()]
-    return tasks.select("file_id", "project", "row_no", *values)
+    return tasks.select(*FILE_COLUMNS, "row_no", *values)
+
+
+def _documents(files: DataFrame, schema: str) -> DataFrame:
+    document = json.parse_object(F.expr("try_validate_utf8(string(file_bytes))"), schema)
+    exports = with_project(files.where(is_plan()))
+    return exports.select(*FILE_COLUMNS, "file_path", once(document).alias("document"))

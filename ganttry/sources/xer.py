@@ -12,8 +12,8 @@ from pyspark.sql.types import StringType, StructType
 
 from ganttry.functions.core import once
 from ganttry.functions.parsing import parse_id, parse_number, parse_xer_time
-from ganttry.functions.text import project_name
 from ganttry.sources.blocks import BLOCK_ROWS, in_blocks, numbered_items
+from ganttry.sources.files import FILE_COLUMNS, with_project
 
 CELL_READERS = {
     "string": lambda cell: F.nullif(cell, F.lit("")),
@@ -40,21 +40,17 @@ def is_xer(path: str = "file_path") -> Column:
 
 
 def xer_tables(files: DataFrame) -> DataFrame:
-    """One row per XER file and table: (file_id, project, korean, table_name, fields, lines).
+    """One row per XER file and table: the `FILE_COLUMNS`, korean, table_name, fields and lines.
 
     `lines` holds the '%R' lines as written. Of a file's tables with one name, the last counts.
     """
-    korean = F.expr("lower(lang) <=> 'ko'")
-    decoded = files.where(is_xer()).select(
-        "file_id",
-        project_name("file_path").alias("project"),
-        korean.alias("korean"),
-        F.arrow_udf(_decode, StringType())("file_bytes", korean).alias("text"),
-    )
-    file_columns = ["file_id", "project", "korean"]
+    text = F.arrow_udf(_decode, StringType())("file_bytes", "korean")
+    exports = with_project(files.where(is_xer())).selectExpr("*", "lower(lang) <=> 'ko' AS korean")
+    file_columns = [*FILE_COLUMNS, "korean"]
     field_lists = f"transform({_marked_lines('%F')}, line -> {_cells('line')})"
     return (
-        decoded.selectExpr(*file_columns, f"{_SECTIONS} AS sections")
+        exports.withColumn("text", text)
+        .selectExpr(*file_columns, f"{_SECTIONS} AS sections")
         .selectExpr(*file_columns, f"inline({_LAST_SECTION_OF_EACH_NAME})")
         .selectExpr(*file_columns, "table_name", r"split(section, '\n') AS all_lines")
         .selectExpr(
@@ -108,7 +104,7 @@ def overlong_rows(blocks: DataFrame) -> DataFrame:
 
 
 def typed_table(blocks: DataFrame, name: str, schema: str | StructType) -> DataFrame:
-    """The rows of the table `name` as (file_id, project, row_no) and the columns of `schema`.
+    """The rows of the table `name` with the `FILE_COLUMNS`, row_no and the columns of `schema`.
 
     Fields are found by name in each file. An absent field or an unreadable cell gives null.
     """
@@ -125,7 +121,7 @@ def typed_table(blocks: DataFrame, name: str, schema: str | StructType) -> DataF
         for index, (field, data_type) in enumerate(zip(fields, types))
     ]
     fitting = _rows_where(located, "size(cells) <= size(fields)")
-    return fitting.select("file_id", "project", "row_no", *columns)
+    return fitting.select(*FILE_COLUMNS, "row_no", *columns)
 
 
 def _decode(contents: pa.Array, korean: pa.Array) -> pa.Array:

@@ -68,7 +68,10 @@ def test_any_table_can_be_read_under_any_schema(spark):
     inbox = files(spark, {"a.xer": xer("%T|RSRC", "%F|cost|name", "%R|1.5|crew", "%R|n/a")})
     tables = xer_source.xer_blocks(xer_source.xer_tables(inbox), block_rows=1)
     typed = xer_source.typed_table(tables, "RSRC", "name string, cost double, absent long")
-    assert rows(typed) == [(1, "a", 0, "crew", 1.5, None), (1, "a", 1, None, None, None)]
+    assert rows(typed.drop("modified_at")) == [
+        (1, "a", 0, "crew", 1.5, None),
+        (1, "a", 1, None, None, None),
+    ]
     with pytest.raises(ValueError, match="boolean"):
         xer_source.typed_table(tables, "RSRC", "name boolean")
 
