@@ -61,9 +61,9 @@ def export_plans(spark, source, output):
 
 
 @command
-def convert(spark, source, output, lang="en", rule="parent"):
+def convert(spark, source, output, lang="en", rule="parent", folder_per=()):
     """Turn the XER and JSON exports in a folder into one activity table."""
-    return schedules.convert_exports(spark, source, output, lang, rule)
+    return schedules.convert_exports(spark, source, output, lang, rule, folder_per)
 
 
 @command

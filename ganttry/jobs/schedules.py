@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -76,12 +77,18 @@ def build_activity_table(schedule: Schedule, output: str, rule: str = "parent")
 
 
 def convert_exports(
-    spark: SparkSession, source: FileSource, output: str, lang: str = "en", rule: str = "parent"
+    spark: SparkSession,
+    source: FileSource,
+    output: str,
+    lang: str = "en",
+    rule: str = "parent",
+    folder_per: Sequence[str] = (),
 ) -> Release:
     """Turn every XER and JSON export into activities.
 
     The release has the `activities` table, the same rows as `csv` under their report headers, and
-    the unusable files with their verdicts in `quarantine`.
+    the unusable files with their verdicts in `quarantine`. `folder_per` splits the CSV by such
+    headers as 'Project'.
     """
     inbox = Inbox(read_files(spark, source, lang=lang))
     activities = checkpoint(inbox.activities(rule))
@@ -89,7 +96,7 @@ def convert_exports(
     report = select_rename(activities, {header: name for name, header in headers.items()})
     parts = {
         "activities": activities,
-        "csv": partial(write_csv, report, bom=True),
+        "csv": partial(write_csv, report, bom=True, folder_per=folder_per),
         "quarantine": inbox.unusable_files(),
     }
     return publish(spark, output, parts)

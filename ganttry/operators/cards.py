@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ganttry.functions import json
 from ganttry.functions.coercion import coerce_flag, coerce_number
-from ganttry.functions.core import once
 from ganttry.operators.ranking import latest_per_key
 from ganttry.workspace import checkpoint
 
@@ -23,7 +22,7 @@ def _board(document: Column | str) -> Column:
 
 
 def _parsed(cards: DataFrame) -> DataFrame:
-    return cards.select("*", once(F.try_parse_json("card_json")).alias("document"))
+    return cards.withColumn("document", F.try_parse_json("card_json"))
 
 
 def current_cards(saves: DataFrame, board_id: str | None = None) -> DataFrame:

@@ -20,16 +20,17 @@ FILE_ROW = (*FILE_COLUMNS, "row_no")
 
 
 class Inbox:
-    """Views of a table of files that share one reading of each export."""
+    """Views of a table of files that share one reading of each export.
+
+    Only exports whose verdict is 'ok' give activities.
+    """
 
     def __init__(self, files: DataFrame):
         self.files = files
 
     @cached_property
     def _xer_blocks(self) -> DataFrame:
-        """All XER tables, but only those of a schedule with their lines."""
-        needed = F.when(F.col("table_name").isin(*SCHEDULE_TABLES), F.col("lines"))
-        return checkpoint(xer_blocks(xer_tables(self.files).withColumn("lines", needed)))
+        return checkpoint(xer_blocks(xer_tables(self.files, needed=list(SCHEDULE_TABLES))))
 
     @cached_property
     def _plan_blocks(self) -> DataFrame:
@@ -60,10 +61,9 @@ class Inbox:
         The verdict is the first that fits of 'skipped' (not an export), 'unreadable',
         'missing_table', 'no_tasks' and 'ok'. Only the last two come with a count of task rows.
         """
-        complete = f"count_if(first_row = 0 AND lines IS NOT NULL) = {len(SCHEDULE_TABLES)}"
-        task_lines = "sum(array_size(lines)) FILTER (WHERE table_name = 'TASK')"
         xer_findings = self._xer_blocks.groupBy("file_id").agg(
-            F.expr("true AS readable"), F.expr(f"if({complete}, {task_lines}, NULL) AS task_rows")
+            F.expr("true AS readable"),
+            F.expr("sum(array_size(lines)) FILTER (WHERE table_name = 'TASK') AS task_rows"),
         )
         plan_findings = self._plan_blocks.groupBy("file_id").agg(
             F.expr("any(readable) AS readable"), F.expr("sum(array_size(tasks)) AS task_rows")

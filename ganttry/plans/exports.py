@@ -37,7 +37,7 @@ def xer_table_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def xer_typed_tasks(spark: SparkSession, folder: str) -> DataFrame:
     """The TASK table of all XER exports, with ids, numbers and dates as such."""
-    blocks = xer.xer_blocks(xer.xer_tables(_files(spark, folder)))
+    blocks = xer.xer_blocks(xer.xer_tables(_files(spark, folder), needed=["TASK"]))
     return xer.typed_table(blocks, "TASK", TASK_FIELDS).drop("modified_at")
 
 

@@ -71,14 +71,22 @@ def table_or_csv(spark: SparkSession, source: DataFrame | str, id_col: str) -> D
     return read_csv(spark, source, row_number=id_col)
 
 
-def write_csv(frame: DataFrame, path: str, bom: bool = False, index_col: str | None = None) -> None:
+def write_csv(
+    frame: DataFrame,
+    path: str,
+    bom: bool = False,
+    index_col: str | None = None,
+    folder_per: Sequence[str] = (),
+) -> None:
     """Write UTF-8 CSV parts to the new folder `path`, led by `index_col` if one is named.
 
-    Spreadsheets need `bom` to recognise non-Latin text. Cells keep their outer spaces.
+    Spreadsheets need `bom` to recognise non-Latin text. Cells keep their outer spaces. Each value
+    of the `folder_per` columns gets a folder of its own.
     """
-    names = sorted(frame.columns, key=lambda name: name != index_col)
+    names = sorted(frame.columns, key=lambda name: (name in folder_per, name != index_col))
     headers = [(BYTE_ORDER_MARK if bom else "") + names[0], *names[1:]]
-    frame.select(*map(column, names)).toDF(*headers).write.csv(
+    writer = frame.select(*map(column, names)).toDF(*headers).write.partitionBy(*folder_per)
+    writer.csv(
         path,
         header=True,
         escape='"',

@@ -92,12 +92,15 @@ def unpack_files(files: DataFrame, folder: str) -> None:
 
 
 def write_files(files: DataFrame, folder: str, listing: str = LISTING) -> None:
-    """Write each row's binary `content` to `folder/<name>`, and its other columns as `listing`.
+    """Write each row's binary `content` as `name` in the new `folder`, the rest as `listing`.
 
     Spark's own writers cannot name their files, so tasks write them. A file appears only when it
     is whole, and a task that runs again replaces its files with the same content.
     """
-    folder = Location(files.sparkSession, folder).qualified()
+    location = Location(files.sparkSession, folder)
+    if location.exists():
+        raise FileExistsError(folder)
+    folder = location.qualified()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = task_file_system(folder)

@@ -42,7 +42,8 @@ class KeyedStore:
         live = self._live_releases()
         if not live:
             return rows.limit(0)
-        return self.newest(read_tables(live, "rows").join(rows, list(self.key), "left_semi"))
+        keys = rows.select(*self.key).distinct()
+        return self.newest(read_tables(live, "rows").join(keys, list(self.key), "left_semi"))
 
     def merge(self, rows: DataFrame) -> Release:
         """Store those of `rows` that are newer than what is held. Repeating it changes nothing."""

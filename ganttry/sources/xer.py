@@ -5,6 +5,8 @@ only at the start of a line, and nothing is quoted. Only decoding runs in Python
 neither read CP949 nor skip bad bytes.
 """
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,26 +41,31 @@ def is_xer(path: str = "file_path") -> Column:
     return F.endswith(path, F.lit(".xer"))
 
 
-def xer_tables(files: DataFrame) -> DataFrame:
+def xer_tables(files: DataFrame, needed: Sequence[str] = ()) -> DataFrame:
     """One row per XER file and table: the `FILE_COLUMNS`, korean, table_name, fields and lines.
 
-    `lines` holds the '%R' lines as written. Of a file's tables with one name, the last counts.
+    `lines` holds the '%R' lines as written. Of a file's tables with one name, the last counts. If
+    some tables are `needed`, only those are read, and only from files that have all of them; every
+    other table is listed with null lines.
     """
     text = F.arrow_udf(_decode, StringType())("file_bytes", "korean")
     exports = with_project(files.where(is_xer())).selectExpr("*", "lower(lang) <=> 'ko' AS korean")
-    file_columns = [*FILE_COLUMNS, "korean"]
-    field_lists = f"transform({_marked_lines('%F')}, line -> {_cells('line')})"
-    return (
+    file_columns, names = [*FILE_COLUMNS, "korean"], F.lit(list(needed)).cast("array<string>")
+    sections = (
         exports.withColumn("text", text)
         .selectExpr(*file_columns, f"{_SECTIONS} AS sections")
-        .selectExpr(*file_columns, f"inline({_LAST_SECTION_OF_EACH_NAME})")
-        .selectExpr(*file_columns, "table_name", r"split(section, '\n') AS all_lines")
-        .selectExpr(
-            *file_columns,
-            "table_name",
-            f"coalesce(try_element_at({field_lists}, -1), array()) AS fields",
-            f"{_marked_lines('%R')} AS lines",
-        )
+        .withColumn("has_all", F.size(F.array_except(names, "sections.table_name")) == 0)
+        .selectExpr(*file_columns, "has_all", f"inline({_LAST_SECTION_OF_EACH_NAME})")
+    )
+    all_lines = F.split("section", "\n")
+    if needed:
+        all_lines = F.when(F.col("has_all") & F.col("table_name").isin(*needed), all_lines)
+    field_lists = f"transform({_marked_lines('%F')}, line -> {_cells('line')})"
+    return sections.withColumn("all_lines", all_lines).selectExpr(
+        *file_columns,
+        "table_name",
+        f"coalesce(try_element_at({field_lists}, -1), array()) AS fields",
+        f"{_marked_lines('%R')} AS lines",
     )
 
 

@@ -217,7 +217,9 @@ def xer_files_to_activities(tables):
     }
     for file, key in files_ending(tables, ".xer"):
         found = parse_xer(file)
-        typed = [list(typed_rows(found.get(name), types)) for name, types in layouts.items()]
+        if not found.keys() >= layouts.keys():
+            continue
+        typed = [list(typed_rows(found[name], types)) for name, types in layouts.items()]
         for task, activity in activities_of(*typed):
             yield {**key, "row_no": task["row_no"], **activity}
 

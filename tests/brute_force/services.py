@@ -27,6 +27,11 @@ def header_of(records):
     return list(dict.fromkeys(key for record in records or [] for key in record))
 
 
+def is_whole(value):
+    """Whether a JSON value is a whole number of 64 bits. 1.0 is the same JSON value as 1."""
+    return type(value) in (int, float) and value % 1 == 0 and -(2**63) <= value < 2**63
+
+
 def tagged(value):
     """A JSON value in a form in which true differs from 1, and 1 equals 1.0."""
     if isinstance(value, dict):
@@ -87,7 +92,7 @@ def service_pull_changes(tables):
         if not path or len(pulls) < 2:
             continue
         old, new = (
-            {row["Id"]: tagged(row) for row in reversed(pull) if type(row.get("Id")) is int}
+            {row["Id"]: tagged(row) for row in reversed(pull) if is_whole(row.get("Id"))}
             for pull in list(pulls.values())[-2:]
         )
         for number in old.keys() | new.keys():

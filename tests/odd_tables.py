@@ -128,6 +128,7 @@ def schedule_files():
         ("in/v5/site.rev1.xer", "en", 20, xer(*base, *tasks, "%T|TASK", fields)),
         ("in/v0/site.rev1.json", "ko", 0, plan),
         ("in/odd 1공구.xer", "fr", 1, xer("%R|early", "%T", "%R|lost", "%T|BARE", "%R|x", "%T|task")),
+        ("in/no tree.xer", "en", 1, xer(*base[len(tree) :], *tasks)),
         ("in/cut.xer", "en", 1, xer(*base, *tasks)[:230]),
         ("in/empty.xer", "en", 1, ""),
         ("in/header.xer", "en", 1, xer()),

@@ -28,6 +28,13 @@ def test_csv_survives_writing_and_reading(spark, output):
     assert rows(csv.read_csv(spark, output, "n long, `x.y` string")) == [c[::-1] for c in cells]
 
 
+def test_csv_can_be_split_into_folders(spark, output):
+    table = frame(spark, "Project string, n long", [("a/b", 1), ("c", 2)])
+    csv.write_csv(table, output, bom=True, folder_per=["Project"])
+    written = {part.parent.name: part.read_text("utf-8") for part in Path(output).glob("*/*.csv")}
+    assert written == {"Project=a%2Fb": "\ufeffn\n1\n", "Project=c": "\ufeffn\n2\n"}
+
+
 def test_sheet_records_are_numbered_across_files(spark, tmp_path):
     texts = {"b.txt": "id\ttext\n3\tN/A\n", "a.txt": 'id\ttext\n1\t"두\n줄"\n2\t \n'}
     folder = write_files(tmp_path, {name: text.encode("utf-16") for name, text in texts.items()})
