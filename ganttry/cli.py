@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ganttry.common.storage import Location
 from ganttry.jobs import (
     boards,
     document_types,
@@ -35,7 +36,6 @@ from ganttry.sources.files import arrivals, watch_files
 from ganttry.sources.releases import Release, publish
 from ganttry.sources.service import HttpService
 from ganttry.sources.sql import SqlDatabase
-from ganttry.sources.storage import Location
 from ganttry.sources.tables import SCHEMAS
 from ganttry.streaming.requests import answer_requests
 from ganttry.streaming.schedules import convert_arrivals

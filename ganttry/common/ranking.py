@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ganttry.workspace import checkpoint
+from ganttry.common.workspace import checkpoint
 
 # `monotonically_increasing_id` keeps a row's place in its partition in this many low bits.
 PLACE_BITS = 33

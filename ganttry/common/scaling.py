@@ -10,14 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, TimestampNTZType, TimestampType
 
+from ganttry.common.workspace import stage_and_count
 from ganttry.functions.core import column
-from ganttry.workspace import stage_and_count
 
 SPLIT_BYTES = 128 << 20
 SPREAD_BYTES = 64 << 10
-TYPICAL_ROW_BYTES = 128
+MIN_SALTED_BYTES = 256 << 10
+MIN_ROWS_PER_SALT = 1000
 MAX_HOT_KEYS = 10_000
 
+# Typical sizes of a row, in a Parquet file and in a shuffle.
+STORED_ROW_BYTES = 32
+SHUFFLED_ROW_BYTES = 128
+
 _HASHED_TYPES = (NumericType, StringType, TimestampNTZType, TimestampType)
 
 
@@ -58,15 +63,18 @@ def skew_join(
 ) -> DataFrame:
     """Join `facts`, where a few keys may hold most rows, to a `lookup` with few rows per key.
 
-    Salting is skipped where it cannot help: if the lookup is under the session's limit for
-    broadcasts, or all facts together are under its advised size for one task.
+    A key is split when it exceeds a fair share of the shuffle or the session's advised size for one
+    task. That is skipped if the lookup is under the session's limit for broadcasts, or if the facts
+    are too few to matter.
     """
     spark = facts.sparkSession
-    task_bytes = byte_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    broadcast_bytes = byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
-    if estimated_bytes(lookup) <= broadcast_bytes or estimated_bytes(facts) <= task_bytes:
-        return facts.join(lookup, list(keys), how)
-    return salted_join(facts, lookup, keys, how, max(task_bytes // TYPICAL_ROW_BYTES, 1))
+    if estimated_bytes(lookup) > byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold"):
+        task_bytes = byte_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        if (size := estimated_bytes(facts)) > min(task_bytes, MIN_SALTED_BYTES):
+            fair_share = size // int(spark.conf.get("spark.sql.shuffle.partitions"))
+            rows_per_salt = min(task_bytes // SHUFFLED_ROW_BYTES, fair_share // STORED_ROW_BYTES)
+            return salted_join(facts, lookup, keys, how, max(rows_per_salt, MIN_ROWS_PER_SALT))
+    return facts.join(lookup, list(keys), how)
 
 
 def salted_join(

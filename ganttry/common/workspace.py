@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ganttry.sources.storage import Location
+from ganttry.common.storage import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

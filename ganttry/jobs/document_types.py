@@ -8,6 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ganttry.common.scaling import collect_if_small, spread
+from ganttry.common.workspace import checkpoint
 from ganttry.functions.text import clean_file_name
 from ganttry.models.features import (
     MAX_LISTED_LABELS,
@@ -21,12 +23,10 @@ from ganttry.models.training import TrainingSet
 from ganttry.operators.cleaning import require_columns
 from ganttry.operators.embedding import TextEncoder
 from ganttry.operators.metrics import classification_report
-from ganttry.operators.scaling import collect_if_small, spread
 from ganttry.operators.splitting import TEST_SHARE, random_order, train_test_split
 from ganttry.session import side_by_side
 from ganttry.sources.csv import table_or_csv, write_csv
 from ganttry.sources.releases import Release, publish
-from ganttry.workspace import checkpoint
 
 # Headers of Korean document lists: file name, document type and predicted document type.
 KOREAN_HEADERS = {"file_name": "파일명", "doc_type": "문서유형", "predicted_type": "예측 문서유형"}

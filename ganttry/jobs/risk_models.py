@@ -10,6 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ganttry.common.scaling import spread
+from ganttry.common.storage import Location
+from ganttry.common.workspace import checkpoint, stage
 from ganttry.functions.core import column
 from ganttry.models.features import FeatureColumns, FeatureEncoder
 from ganttry.models.grouped import fit_ridge_per_group
@@ -19,14 +22,11 @@ from ganttry.operators import cleaning
 from ganttry.operators.cards import card_columns
 from ganttry.operators.embedding import TextEncoder
 from ganttry.operators.metrics import rmse
-from ganttry.operators.scaling import spread
 from ganttry.operators.splitting import TEST_SHARE, hold_out, random_order
 from ganttry.session import side_by_side
 from ganttry.sources.collection import CollectionSource, read_collection
 from ganttry.sources.csv import table_or_csv
 from ganttry.sources.releases import Release, publish
-from ganttry.sources.storage import Location
-from ganttry.workspace import checkpoint, stage
 
 RISK_FEATURES = FeatureColumns(
     categories=("regions", "risk_category", "stakeholder", "risk_type"),

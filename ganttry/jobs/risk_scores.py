@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ganttry.common.scaling import spread
+from ganttry.common.workspace import checkpoint
 from ganttry.functions.core import ColumnLike, column
 from ganttry.models.model import Model
 from ganttry.operators.cleaning import require_columns, with_numbers
 from ganttry.operators.embedding import TextEncoder
 from ganttry.operators.metrics import rmse
-from ganttry.operators.scaling import spread
 from ganttry.sources.csv import table_or_csv
 from ganttry.sources.releases import Release, publish
-from ganttry.workspace import checkpoint
 
 SCORE_MARGIN = 1
 

@@ -8,10 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ganttry.common.scaling import spread
 from ganttry.functions.core import column
 from ganttry.operators.cleaning import require_columns
 from ganttry.operators.embedding import LexiconEncoder, TextEncoder, stack_texts
-from ganttry.operators.scaling import spread
 from ganttry.operators.similarity import SentenceSearch
 from ganttry.operators.vector_index import PROBES, VectorIndex
 from ganttry.operators.words import split_sentences

@@ -9,6 +9,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ganttry.common.workspace import checkpoint, stage
 from ganttry.operators.activities import ACTIVITY_HEADERS, Schedule
 from ganttry.operators.cleaning import select_rename
 from ganttry.operators.inbox import Inbox
@@ -17,7 +18,6 @@ from ganttry.sources.csv import ROWS_PER_FILE, safe_name, write_csv, write_grids
 from ganttry.sources.files import FileSource, read_files
 from ganttry.sources.releases import Release, publish
 from ganttry.sources.store import KeyedStore
-from ganttry.workspace import checkpoint, stage
 
 
 def export_xer_tables(

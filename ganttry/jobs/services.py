@@ -6,12 +6,12 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
+from ganttry.common.workspace import checkpoint
 from ganttry.operators.service_tables import fetch_tables, record_tables
 from ganttry.sources.csv import ROWS_PER_FILE, safe_name, write_grids
 from ganttry.sources.records import as_grids, grid_rows, record_blocks
 from ganttry.sources.releases import Release, publish
 from ganttry.sources.service import Service
-from ganttry.workspace import checkpoint
 
 
 def extract_service(service: Service, output: str, rows_per_file: int = ROWS_PER_FILE) -> Release:

@@ -7,16 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ganttry.common.scaling import spread
+from ganttry.common.workspace import checkpoint
 from ganttry.functions.core import column
 from ganttry.operators import word_graph, words
 from ganttry.operators.cleaning import ALL_AREAS, filter_area
-from ganttry.operators.scaling import spread
 from ganttry.operators.word_graph import MIN_DEGREE, Graph
 from ganttry.operators.words import DEFAULT_RULES, StopWords, WordRules
 from ganttry.sources import sheets
 from ganttry.sources.files import FileSource, read_files
 from ganttry.sources.releases import Release, publish
-from ganttry.workspace import checkpoint
 
 
 def build_word_graph(

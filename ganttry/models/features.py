@@ -9,12 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ganttry.common.ranking import number_rows
+from ganttry.common.scaling import collect_if_small, skew_join
 from ganttry.functions.core import column
 from ganttry.operators.cleaning import is_missing, require_columns
 from ganttry.operators.embedding import TextEncoder
 from ganttry.operators.profiling import category_counts
-from ganttry.operators.ranking import number_rows
-from ganttry.operators.scaling import collect_if_small, skew_join
 
 MAX_CATEGORY_SLOTS = 4096
 MAX_LISTED_LABELS = 1000

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from ganttry.common.scaling import skew_join
 from ganttry.functions.vectors import dot, to_matrix
 from ganttry.operators.embedding import TextEncoder
-from ganttry.operators.scaling import skew_join
 
-SLICE_ROWS = 50_000
+SLICE_ROWS = 5000
 
 _SUMS = pa.schema(
     {

@@ -33,6 +33,8 @@ Violation = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class KernelModel(ArrayModel):
+    """A weighted sum of Gaussian kernels around `landmarks`, for one output or for each class."""
+
     landmarks: np.ndarray
     gamma: float
     weights: np.ndarray
@@ -70,6 +72,69 @@ def fit_svc(data: TrainingSet, cost: float = 1.0, **solver) -> KernelModel:
     return _fit(data, inside_margin, cost, **solver)
 
 
+@dataclass(frozen=True)
+class _Basis:
+    """The kernel to each landmark, and a constant for the bias."""
+
+    landmarks: np.ndarray
+    gamma: float
+    is_classifier: bool
+
+    @classmethod
+    def draw(cls, data: TrainingSet, count: int) -> _Basis:
+        """Gamma is one over the feature count times the variance of all feature values."""
+        variance = data.summary.feature_variance.mean() + data.summary.feature_mean.var()
+        drawn = data.rows.orderBy("draw").limit(count).select("features").toArrow()
+        landmarks = np.unique(to_matrix(drawn["features"]), axis=0)
+        return cls(landmarks, 1 / (data.width * variance or 1), data.classes > 0)
+
+    def expand(self, blocks: Blocks) -> Blocks:
+        """The blocks with basis values for features, and signs for class indicators."""
+        for x, y in blocks:
+            values = gaussian_kernel(x, self.landmarks, self.gamma)
+            yield np.column_stack([values, np.ones(len(x))]), 2 * y - 1 if self.is_classifier else y
+
+    def whitening(self) -> np.ndarray:
+        """Maps weights whose plain length is the kernel norm to weights of the basis."""
+        kernel = gaussian_kernel(self.landmarks, self.landmarks, self.gamma)
+        values, vectors = np.linalg.eigh(kernel)
+        kept = values > 1e-8 * values[-1]
+        whitening = np.pad(vectors[:, kept] / np.sqrt(values[kept]), (0, 1))
+        whitening[-1, -1] = 1
+        return whitening
+
+
+class _Objective:
+    """Half the squared whitened weights, without the bias, plus `cost` times the summed loss."""
+
+    def __init__(self, data: TrainingSet, basis: _Basis, violation: Violation, cost: float):
+        self.data, self.basis, self.violation, self.cost = data, basis, violation, cost
+        self.whitening = basis.whitening()
+        self.penalty = np.diag([1.0] * (self.whitening.shape[1] - 1) + [0.0])
+        self.shape = (len(self.whitening), len(data.summary.target_mean))
+
+    def least_squares(self) -> tuple[np.ndarray, np.ndarray]:
+        """The minimum if the loss were half the squared error, and the inverse curvature there."""
+        size, outputs = self.shape
+        sums = self.data.total(partial(_normal_equations, self.basis), size * (size + outputs))
+        equations = self.cost * self.whitening.T @ sums.reshape(size, -1)
+        inverse_curvature = np.linalg.inv(equations[:, :size] @ self.whitening + self.penalty)
+        return inverse_curvature @ equations[:, size:], inverse_curvature
+
+    def __call__(self, candidates: list[np.ndarray]) -> list[tuple[float, np.ndarray]]:
+        """The value and gradient at each candidate, all from one pass."""
+        plain = [self.whitening @ weights for weights in candidates]
+        measure = partial(_losses, self.basis, self.violation, plain)
+        totals = self.cost * self.data.total(measure, len(plain) * plain[0].size)
+        return [
+            (
+                total[0] + np.vdot(weights, self.penalty @ weights) / 2,
+                self.whitening.T @ total[1:].reshape(self.shape) + self.penalty @ weights,
+            )
+            for weights, total in zip(candidates, totals.reshape(len(candidates), -1))
+        ]
+
+
 def _fit(
     data: TrainingSet,
     violation: Violation,
@@ -78,78 +143,36 @@ def _fit(
     max_passes: int = MAX_PASSES,
     tolerance: float = TOLERANCE,
 ) -> KernelModel:
-    """Gamma is one over the feature count times the variance of all feature values."""
-    is_classifier = data.classes > 0
     with data.cached():
-        summary = data.summary
-        variance = summary.feature_variance.mean() + summary.feature_mean.var()
-        gamma = 1 / (data.width * variance) if variance > 0 else 1.0
-        drawn = data.rows.orderBy("draw").limit(landmarks).select("features").toArrow()
-        anchors = np.unique(to_matrix(drawn["features"]), axis=0)
-        whitening = _whitening(gaussian_kernel(anchors, anchors, gamma))
-        penalty = np.diag([1.0] * (whitening.shape[1] - 1) + [0.0])
-        size, outputs = len(whitening), len(summary.target_mean)
-
-        def expanded(blocks: Blocks) -> Blocks:
-            for x, y in blocks:
-                basis = np.column_stack([gaussian_kernel(x, anchors, gamma), np.ones(len(x))])
-                yield basis, 2 * y - 1 if is_classifier else y
-
-        def normal_equations(blocks: Blocks) -> np.ndarray:
-            return sum(np.hstack([basis.T @ basis, basis.T @ y]) for basis, y in expanded(blocks))
-
-        def losses(candidates: list[np.ndarray], blocks: Blocks) -> np.ndarray:
-            return sum(
-                np.stack([_loss_and_gradient(basis, y, each, violation) for each in candidates])
-                for basis, y in expanded(blocks)
-            )
-
-        def objective(candidates: list[np.ndarray]) -> list[tuple[float, np.ndarray]]:
-            measure = partial(losses, [whitening @ weights for weights in candidates])
-            totals = cost * data.total(measure, len(candidates) * size * outputs)
-            return [
-                (
-                    total[0] + np.vdot(weights, penalty @ weights) / 2,
-                    whitening.T @ total[1:].reshape(size, outputs) + penalty @ weights,
-                )
-                for weights, total in zip(candidates, totals.reshape(len(candidates), -1))
-            ]
-
-        equations = data.total(normal_equations, size * (size + outputs)).reshape(size, -1)
-        equations = cost * whitening.T @ equations
-        inverse_curvature = np.linalg.inv(equations[:, :size] @ whitening + penalty)
-        start = inverse_curvature @ equations[:, size:]
-        weights = whitening @ _minimise(objective, start, inverse_curvature, max_passes, tolerance)
+        basis = _Basis.draw(data, landmarks)
+        objective = _Objective(data, basis, violation, cost)
+        weights = objective.whitening @ _minimise(objective, max_passes, tolerance)
     bias = exclude_absent_classes(weights[-1], data)
-    return KernelModel(anchors, gamma, weights[:-1], bias, is_classifier)
+    return KernelModel(basis.landmarks, basis.gamma, weights[:-1], bias, basis.is_classifier)
 
 
-def _whitening(kernel: np.ndarray) -> np.ndarray:
-    """Maps weights whose plain length is the kernel norm to landmark weights; the bias is last."""
-    values, vectors = np.linalg.eigh(kernel)
-    kept = values > 1e-8 * values[-1]
-    whitening = np.pad(vectors[:, kept] / np.sqrt(values[kept]), (0, 1))
-    whitening[-1, -1] = 1
-    return whitening
+def _normal_equations(basis: _Basis, blocks: Blocks) -> np.ndarray:
+    return sum(np.hstack([x.T @ x, x.T @ y]) for x, y in basis.expand(blocks))
 
 
-def _loss_and_gradient(
-    basis: np.ndarray, targets: np.ndarray, weights: np.ndarray, violation: Violation
+def _losses(
+    basis: _Basis, violation: Violation, candidates: list[np.ndarray], blocks: Blocks
 ) -> np.ndarray:
-    excess, direction = violation(basis @ weights, targets)
-    slope = np.clip(excess / SMOOTHING, 0, 1)
-    loss = slope * (excess - slope * SMOOTHING / 2)
-    return np.append(loss.sum(), basis.T @ (slope * direction))
+    """For each candidate, the summed loss followed by its gradient."""
 
+    def measure(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        excess, direction = violation(x @ weights, y)
+        slope = np.clip(excess / SMOOTHING, 0, 1)
+        loss = slope * (excess - slope * SMOOTHING / 2)
+        return np.append(loss.sum(), x.T @ (slope * direction))
 
-def _minimise(
-    objective: Callable[[list[np.ndarray]], list[tuple[float, np.ndarray]]],
-    weights: np.ndarray,
-    inverse_curvature: np.ndarray,
-    max_passes: int,
-    tolerance: float,
-) -> np.ndarray:
+    expanded = basis.expand(blocks)
+    return sum(np.stack([measure(x, y, weights) for weights in candidates]) for x, y in expanded)
+
+
+def _minimise(objective: _Objective, max_passes: int, tolerance: float) -> np.ndarray:
     """L-BFGS, until a step lowers the objective by less than the share `tolerance`."""
+    weights, inverse_curvature = objective.least_squares()
     [(value, gradient)] = objective([weights])
     history: list[tuple[np.ndarray, np.ndarray]] = []
     for _ in range(max_passes):

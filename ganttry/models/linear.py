@@ -14,6 +14,8 @@ NEGLIGIBLE = 1e-11
 
 @dataclass(frozen=True)
 class LinearModel(ArrayModel):
+    """A weighted sum of the unscaled features."""
+
     weights: np.ndarray
     intercept: float
 

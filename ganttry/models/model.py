@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ganttry.common.storage import Location
 from ganttry.models.features import FeatureColumns, FeatureEncoder
 from ganttry.models.forest import Forest, LevelwiseForest, fit_forest
 from ganttry.models.kernel import KernelModel, fit_svc, fit_svr
@@ -23,7 +24,6 @@ from ganttry.models.neural import Network, fit_network
 from ganttry.models.training import ArrayModel, TrainingSet
 from ganttry.operators.embedding import TextEncoder, load_encoder
 from ganttry.sources.releases import latest_release, publish
-from ganttry.sources.storage import Location
 
 Predictor = ArrayModel | LevelwiseForest
 Method = Callable[[TrainingSet], Predictor]

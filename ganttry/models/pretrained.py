@@ -7,8 +7,8 @@ from collections.abc import Callable
 import numpy as np
 from pyspark.sql import SparkSession
 
+from ganttry.common.storage import Location, task_file_system
 from ganttry.operators.embedding import BatchModel
-from ganttry.sources.storage import Location, task_file_system
 
 # Public sentence-transformers models for English and Korean text.
 SENTENCE_MODELS = {"en": "all-mpnet-base-v2", "ko": "jhgan/ko-sroberta-multitask"}

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ganttry.common.storage import Location
 from ganttry.functions.vectors import to_matrix
-from ganttry.sources.storage import Location
 
 MAX_MERGED_BYTES = 64 << 20
 PREDICTION_BLOCK_ROWS = 256
@@ -28,6 +28,8 @@ Blocks = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 class Summary(NamedTuple):
+    """The row count, and the mean and population variance of every feature and target."""
+
     rows: int
     feature_mean: np.ndarray
     feature_variance: np.ndarray
@@ -90,7 +92,7 @@ class TrainingSet:
 
     @cached_property
     def summary(self) -> Summary:
-        """The row count, and the mean and population variance of every feature and target."""
+        """Means and variances, from one pass."""
 
         def moments(blocks: Blocks) -> np.ndarray:
             joined = (np.column_stack([np.ones(len(x)), x, y]) for x, y in blocks)
@@ -147,7 +149,7 @@ class ArrayModel:
 
     def predict(self, frame: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the prediction for each row's `features`; null where they are null."""
-        kind, shared = type(self), frame.sparkSession.sparkContext.broadcast(self.values())
+        kind, shared = type(self), frame.sparkSession.sparkContext.broadcast(self._values())
 
         def predictions(features: pa.Array) -> pa.Array:
             present = features.is_valid().to_numpy(zero_copy_only=False)
@@ -158,16 +160,18 @@ class ArrayModel:
 
         return frame.withColumn(output, F.arrow_udf(predictions, "double")("features"))
 
-    def values(self) -> dict[str, np.ndarray]:
+    def _values(self) -> dict[str, np.ndarray]:
         return {field.name: getattr(self, field.name) for field in fields(self)}
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Write the fields to `<path>.npz`."""
         buffer = io.BytesIO()
-        np.savez(buffer, **self.values())
+        np.savez(buffer, **self._values())
         Location(spark, f"{path}.npz").write(buffer.getvalue())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ArrayModel":
+        """The model that was saved at `path`."""
         arrays = np.load(io.BytesIO(Location(spark, f"{path}.npz").read()), allow_pickle=False)
         return cls(**{name: array[()] for name, array in arrays.items()})
 

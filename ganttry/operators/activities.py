@@ -9,11 +9,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ganttry.common.scaling import skew_join
+from ganttry.common.workspace import stage
 from ganttry.functions.durations import float_days, hours_to_workdays, seconds_to_workdays
 from ganttry.operators.cleaning import require_columns
 from ganttry.operators.hierarchy import wbs_paths
-from ganttry.operators.scaling import skew_join
-from ganttry.workspace import stage
 
 # The activity table's columns in order, with their headers in CSV reports.
 ACTIVITY_HEADERS = {
@@ -96,11 +96,11 @@ class Schedule:
         of the task's calendar. See `placements` for dropped tasks and `classify_paths` for `rule`.
         """
         typed = classify_paths(self.placements(), self.scope, rule)
-        return self.attach(self._with_node_names(typed)).selectExpr(*keep, *ACTIVITY_HEADERS)
+        return self._activity_rows(typed).selectExpr(*keep, *ACTIVITY_HEADERS)
 
     def untyped_activities(self) -> DataFrame:
         """The rows of `activities` without `row_type`, which takes a join of its own."""
-        return self.attach(self._with_node_names(self.placements()))
+        return self._activity_rows(self.placements())
 
     def row_types(self, rule: str = "parent") -> DataFrame:
         """(order, scope, wbs, row_type), once for each task in the activity table."""
@@ -121,12 +121,6 @@ class Schedule:
         """The tasks under activity names, joined to `placements` or to a table made from them."""
         # Without the true size of `placements`, Spark would take the tasks for the smaller side.
         placed = skew_join(self._keyed_tasks, stage(placements), [self.scope, "wbs_id", *_CALENDAR])
-        if "day_hr_cnt" in placements.columns:
-            workdays = {
-                "original_duration": hours_to_workdays("target_drtn_hr_cnt", "day_hr_cnt"),
-                "float_days": hours_to_workdays("total_float_hr_cnt", "day_hr_cnt"),
-            }
-            placed = placed.withColumns(workdays)
         return placed.drop(*_CALENDAR).withColumnsRenamed(XER_FIELD_NAMES)
 
     def looped_tasks(self) -> DataFrame:
@@ -150,9 +144,14 @@ class Schedule:
         found = matched.selectExpr(*task, f"explode(array({faults})) AS fault")
         return found.where("fault IS NOT NULL")
 
-    def _with_node_names(self, placements: DataFrame) -> DataFrame:
+    def _activity_rows(self, placements: DataFrame) -> DataFrame:
         names = self.wbs.select(self.scope, "wbs_id", "wbs_name")
-        return placements.join(names, [self.scope, "wbs_id"], "left")
+        workdays = {
+            "original_duration": hours_to_workdays("target_drtn_hr_cnt", "day_hr_cnt"),
+            "float_days": hours_to_workdays("total_float_hr_cnt", "day_hr_cnt"),
+        }
+        named = placements.join(names, [self.scope, "wbs_id"], "left")
+        return self.attach(named).withColumns(workdays)
 
     @cached_property
     def _used_pairs(self) -> DataFrame:

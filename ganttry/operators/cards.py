@@ -4,39 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ganttry.common.workspace import checkpoint
 from ganttry.functions import json
 from ganttry.functions.coercion import coerce_flag, coerce_number
-from ganttry.operators.ranking import latest_per_key
-from ganttry.workspace import checkpoint
+from ganttry.sources.collection import board_of
 
-BOARD_KEY = "boardId"
 FLAG_KEY = "field1"
 AMOUNT_KEY = "field2"
 
 
-def _board(document: Column | str) -> Column:
-    return json.as_string(json.field(document, BOARD_KEY))
-
-
-def _parsed(cards: DataFrame) -> DataFrame:
-    return cards.withColumn("document", F.try_parse_json("card_json"))
-
-
-def current_cards(saves: DataFrame, board_id: str | None = None) -> DataFrame:
-    """(card_id, save_id, card_json) of every live card, or of those now on one board.
-
-    A save on another board is as good as a deletion, so its text is dropped before the shuffle.
-    """
-    text = F.col("card_json")
-    if board_id is not None:
-        text = F.when(_board(F.try_parse_json(text)) == board_id, text)
-    versions = saves.select("card_id", "save_id", text.alias("card_json"))
-    return latest_per_key(versions, ["card_id"], ["save_id"]).where("card_json IS NOT NULL")
-
-
 def clean_cards(
     cards: DataFrame, flag_key: str = FLAG_KEY, amount_key: str = AMOUNT_KEY
 ) -> DataFrame:
@@ -50,7 +29,7 @@ def clean_cards(
         "card_id",
         "save_id",
         is_live.alias("is_live"),
-        _board("document").alias("board_id"),
+        board_of("document").alias("board_id"),
         F.when(is_live, coerce_flag(json.field("document", flag_key))).alias("field1"),
         F.when(is_live, coerce_number(json.field("document", amount_key))).alias("field2"),
         "card_json",
@@ -117,3 +96,7 @@ def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
             "field2",
         )
     )
+
+
+def _parsed(cards: DataFrame) -> DataFrame:
+    return cards.withColumn("document", F.try_parse_json("card_json"))

@@ -10,11 +10,11 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ganttry.common.scaling import collect_if_small, skew_join
+from ganttry.common.workspace import stage
 from ganttry.functions.core import ColumnLike, column, quoted
 from ganttry.functions.parsing import parse_number
 from ganttry.functions.text import SQL_NAME_REPLACEMENTS
-from ganttry.operators.scaling import collect_if_small, skew_join
-from ganttry.workspace import stage
 
 ALL_AREAS = "total"
 MIN_CATEGORY_ROWS = 5

@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StructType
 
+from ganttry.common.scaling import collect_if_small, skew_join
+from ganttry.common.storage import Location
 from ganttry.functions.core import ColumnLike, column
 from ganttry.functions.text import tokens
 from ganttry.functions.vectors import from_matrix, to_matrix
-from ganttry.operators.scaling import collect_if_small, skew_join
-from ganttry.sources.storage import Location
 
 # Together these keep the vectors of a broadcast lexicon under 128 MB.
 MAX_BROADCAST_WORDS = 100_000
@@ -29,6 +29,8 @@ BatchModel = Callable[[list[str]], np.ndarray]
 
 
 class TextEncoder(Protocol):
+    """Gives every text a vector of the same length."""
+
     def encode(self, frame: DataFrame, text: ColumnLike, output: str) -> DataFrame:
         """Add the `array<double>` column `output`, which is null where `text` is."""
 

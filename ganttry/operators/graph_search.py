@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ganttry.operators.scaling import skew_join
+from ganttry.common.scaling import skew_join
+from ganttry.common.workspace import stage, stage_and_count
 from ganttry.operators.word_graph import MIN_DEGREE, edges_among, node_degrees
-from ganttry.workspace import stage, stage_and_count
 
 MAX_TASK_EDGES = 50_000
 LEVELS_PER_TRIM = 8

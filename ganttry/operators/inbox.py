@@ -7,13 +7,13 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ganttry.common.workspace import checkpoint
 from ganttry.operators.activities import Schedule, outline_activities
 from ganttry.session import side_by_side
 from ganttry.sources.files import FILE_COLUMNS
 from ganttry.sources.plan_json import is_plan, plan_tasks, task_blocks
 from ganttry.sources.tables import CALENDAR_FIELDS, TASK_FIELDS, WBS_FIELDS
 from ganttry.sources.xer import is_xer, typed_table, xer_blocks, xer_tables
-from ganttry.workspace import checkpoint
 
 SCHEDULE_TABLES = {"TASK": TASK_FIELDS, "PROJWBS": WBS_FIELDS, "CALENDAR": CALENDAR_FIELDS}
 FILE_ROW = (*FILE_COLUMNS, "row_no")

@@ -46,12 +46,20 @@ def classification_report(
         "nvl(try_divide(hits, support), 0) AS recall_score",
         "2 * hits / (guesses + support) AS f1_score",
     )
+    totals = classes.groupBy(*by).agg(F.array(*_summary_rows()).alias("rows"))
+    return classes.selectExpr(*by, "'class' AS row_kind", "label", *SCORES, "support").unionByName(
+        totals.selectExpr(*by, "inline(rows)")
+    )
+
+
+def _summary_rows() -> list[Column]:
+    """Aggregates over the class rows, one struct for each summary row."""
     summaries = {
         "accuracy": "try_divide(sum(hits), sum(support))",
         "macro avg": "avg({score})",
         "weighted avg": "try_divide(sum({score} * support), sum(support))",
     }
-    summary_rows = [
+    return [
         F.struct(
             F.lit(kind).alias("row_kind"),
             F.lit("").alias("label"),
@@ -60,7 +68,3 @@ def classification_report(
         )
         for kind, formula in summaries.items()
     ]
-    totals = classes.groupBy(*by).agg(F.array(*summary_rows).alias("rows"))
-    return classes.selectExpr(*by, "'class' AS row_kind", "label", *SCORES, "support").unionByName(
-        totals.selectExpr(*by, "inline(rows)")
-    )

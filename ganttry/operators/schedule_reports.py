@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ganttry.common.ranking import top_per_group
+from ganttry.common.scaling import skew_join
+from ganttry.common.workspace import stage
 from ganttry.functions.durations import float_days, hours_to_workdays
 from ganttry.operators.activities import Schedule
-from ganttry.operators.ranking import top_per_group
-from ganttry.operators.scaling import skew_join
 from ganttry.sources.files import FILE_COLUMNS
-from ganttry.workspace import stage
 
 
 def lowest_float(schedule: Schedule, count: int = 10) -> DataFrame:

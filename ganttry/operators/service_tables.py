@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ganttry.common.ranking import top_per_group
 from ganttry.functions import json
 from ganttry.functions.core import once
-from ganttry.operators.ranking import top_per_group
 from ganttry.sources.blocks import in_blocks, numbered_items
 from ganttry.sources.service import REQUEST_KEY, Service
 

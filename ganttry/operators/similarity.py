@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ganttry.common.ranking import number_rows, top_per_group
+from ganttry.common.scaling import collect_if_small
+from ganttry.common.workspace import checkpoint
 from ganttry.functions.text import piece_count
 from ganttry.functions.vectors import from_matrix, is_nonzero, to_matrix, unit_rows
 from ganttry.operators.embedding import TextEncoder
-from ganttry.operators.ranking import number_rows, top_per_group
-from ganttry.operators.scaling import collect_if_small
-from ganttry.workspace import checkpoint
 
 QUERIES_PER_BLOCK = 512
 SCORE_DECIMALS = 9

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ganttry.common.workspace import checkpoint
 from ganttry.operators.words import without_direction
-from ganttry.workspace import checkpoint
 
 
 def estimate_degrees(pairs: DataFrame, precision_bits: int = 12) -> DataFrame:

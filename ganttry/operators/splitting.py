@@ -42,6 +42,8 @@ def hold_out(
     """
     if not 0 <= test_share <= 1:
         raise ValueError("test_share must lie between 0 and 1")
+    if test_share == 0:
+        return F.lit(False)
     draw = random_order(key, seed)
     candidates = frame.select(draw.alias("draw"), column(key).alias("key"))
     rank = None

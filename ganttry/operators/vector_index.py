@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ganttry.common.ranking import top_per_group
+from ganttry.common.scaling import collect_if_small, skew_join
+from ganttry.common.storage import Location
+from ganttry.common.workspace import checkpoint, stage, stage_and_count
 from ganttry.functions.core import once
 from ganttry.functions.vectors import from_matrix, is_nonzero, to_matrix, unit_rows
-from ganttry.operators.ranking import top_per_group
-from ganttry.operators.scaling import collect_if_small, skew_join
 from ganttry.operators.similarity import best_columns, cosine_distances, value_codes
 from ganttry.sources.releases import latest_release, publish
-from ganttry.sources.storage import Location
-from ganttry.workspace import checkpoint, stage, stage_and_count
 
 CELL_VECTORS = 512
 FANOUT = 512

@@ -11,10 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ganttry.operators.ranking import number_rows
-from ganttry.operators.scaling import skew_join
+from ganttry.common.ranking import number_rows
+from ganttry.common.scaling import skew_join
+from ganttry.common.workspace import stage
 from ganttry.operators.words import without_direction
-from ganttry.workspace import stage
 
 MIN_DEGREE = 10
 NODE_SIZE_PER_DEGREE = 10
@@ -22,6 +22,8 @@ EDGE_WIDTH_PER_WEIGHT = 2
 
 
 class Graph(NamedTuple):
+    """Nodes named by `word`, and edges between `src` and `dst`."""
+
     nodes: DataFrame
     edges: DataFrame
 

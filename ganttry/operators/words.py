@@ -9,9 +9,9 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ganttry.common.scaling import collect_if_small, skew_join
 from ganttry.functions import text
 from ganttry.functions.core import column, once
-from ganttry.operators.scaling import collect_if_small, skew_join
 
 MAX_INLINED_STOP_WORDS = 5000
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ganttry.common.workspace import scratch_path
 from ganttry.jobs.boards import back_up_board, merge_saves
 from ganttry.operators import cards
 from ganttry.plans.inputs import MAIN_BOARD, as_stream
+from ganttry.sources.collection import current_cards
 from ganttry.sources.tables import load
 from ganttry.streaming.boards import board_totals, track_board_totals
-from ganttry.workspace import scratch_path
 
 MID_YEAR = "TIMESTAMP_NTZ '2024-07-01 00:00'"
 
@@ -37,4 +38,4 @@ def board_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def board_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The fields of the current cards, and the JSON types that each one takes."""
-    return cards.field_profile(cards.current_cards(load(spark, folder, "board_cards")))
+    return cards.field_profile(current_cards(load(spark, folder, "board_cards")))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ganttry.common.workspace import scratch_path
 from ganttry.jobs import document_types as jobs
 from ganttry.operators.embedding import TextEncoder
 from ganttry.operators.metrics import classification_report
 from ganttry.plans.inputs import lexicon_encoder
 from ganttry.sources.tables import load
-from ganttry.workspace import scratch_path
 
 
 def _job_arguments(spark: SparkSession, folder: str) -> tuple[DataFrame, TextEncoder, str]:

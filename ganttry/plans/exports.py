@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ganttry.common.workspace import scratch_path
 from ganttry.jobs import schedules as jobs
 from ganttry.operators import schedule_reports
 from ganttry.operators.inbox import Inbox
@@ -11,7 +12,6 @@ from ganttry.plans.inputs import as_folder, as_stream
 from ganttry.sources import xer
 from ganttry.sources.tables import TASK_FIELDS, load
 from ganttry.streaming.schedules import conversion_summary, convert_arrivals
-from ganttry.workspace import scratch_path
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ganttry.common.workspace import scratch_path
 from ganttry.jobs.risk_models import DEFAULT_PLAN
 from ganttry.operators.embedding import LexiconEncoder
 from ganttry.sources.files import unpack_files
 from ganttry.sources.tables import SCHEMAS, load
 from ganttry.streaming.runner import replay
-from ganttry.workspace import scratch_path
 
 MAIN_BOARD = "bdVelorTakHux"
 

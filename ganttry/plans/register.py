@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ganttry.common.workspace import checkpoint, scratch_path
 from ganttry.jobs.risk_models import DEFAULT_PLAN, RISK_FEATURES, store_features
 from ganttry.operators import profiling
 from ganttry.operators.splitting import train_test_split
 from ganttry.plans.inputs import cleaned_risks, lexicon_encoder
 from ganttry.sources.tables import load, load_as_stored
-from ganttry.workspace import checkpoint, scratch_path
 
 
 def risk_null_profile(spark: SparkSession, folder: str) -> DataFrame:

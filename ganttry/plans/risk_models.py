@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ganttry.common.scaling import spread
+from ganttry.common.workspace import scratch_path
 from ganttry.jobs import risk_models as jobs
 from ganttry.jobs.risk_scores import error_by_group, score_risks
 from ganttry.models.grouped import score_per_group
 from ganttry.operators.cleaning import is_missing, select_rename
-from ganttry.operators.scaling import spread
 from ganttry.plans.inputs import MAIN_BOARD, as_stream, cleaned_risks, lexicon_encoder
 from ganttry.sources.tables import load
 from ganttry.streaming import requests
-from ganttry.workspace import scratch_path
 
 CARD_FIELDS = {"category": "risk_category", "summary": "risk_description", "rating": "risk_rating"}
 

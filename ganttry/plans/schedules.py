@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ganttry.common.workspace import scratch_path
 from ganttry.jobs.schedules import build_activity_table
 from ganttry.operators import hierarchy, schedule_reports
 from ganttry.operators.activities import Schedule
 from ganttry.sources.tables import load, load_as_stored
-from ganttry.workspace import scratch_path
 
 _TABLES = ("xer_task", "xer_wbs", "xer_calendar")
 

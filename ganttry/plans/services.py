@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ganttry.common.workspace import scratch_path
 from ganttry.jobs.services import extract_service
 from ganttry.operators import service_tables
 from ganttry.operators.similarity import SentenceSearch
@@ -12,7 +13,6 @@ from ganttry.plans.inputs import lexicon_encoder
 from ganttry.sources.records import column_profile
 from ganttry.sources.service import RecordedService
 from ganttry.sources.tables import load
-from ganttry.workspace import scratch_path
 
 
 def _service(spark: SparkSession, folder: str) -> RecordedService:

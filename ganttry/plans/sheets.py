@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ganttry.common.workspace import is_single_process, scratch_path
 from ganttry.jobs import sheets as jobs
 from ganttry.jobs.word_graphs import build_sheet_word_graphs
 from ganttry.operators import sheet_columns
@@ -13,7 +14,6 @@ from ganttry.plans.inputs import as_folder, stop_words
 from ganttry.sources.sheets import ALL_SHEETS, CSV_SHEETS, UTF16_SHEETS, read_sheets
 from ganttry.sources.sql import SqlDatabase
 from ganttry.sources.tables import load
-from ganttry.workspace import is_single_process, scratch_path
 
 DATABASE_SETTING = "spark.ganttry.jdbc.url"
 
@@ -31,13 +31,15 @@ REGISTER_COLUMNS = (
 def sheet_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all sheets, each under its own file's header."""
     sheets = as_folder(spark, folder, "sheet_files", *ALL_SHEETS)
-    return jobs.import_sheets(spark, sheets, scratch_path(spark, "records")).table("records")
+    imported = jobs.import_sheets(spark, sheets, scratch_path(spark, "records"))
+    return imported.table("records").drop("file_path")
 
 
 def sheet_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The missing values in every column of every UTF-16 sheet."""
     sheets = as_folder(spark, folder, "sheet_files", *UTF16_SHEETS)
-    return jobs.report_missing_values(spark, sheets, scratch_path(spark, "missing")).table("report")
+    counted = jobs.report_missing_values(spark, sheets, scratch_path(spark, "missing"))
+    return counted.table("report").drop("file_path")
 
 
 def sql_header_names(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ganttry.common.scaling import spread
+from ganttry.common.workspace import scratch_path
 from ganttry.jobs import risk_search
 from ganttry.jobs.risk_models import RISK_FEATURES
-from ganttry.operators.scaling import spread
 from ganttry.operators.similarity import SentenceSearch
 from ganttry.operators.vector_index import nearest_neighbours
 from ganttry.plans.inputs import as_stream, lexicon_encoder
 from ganttry.sources.tables import load
 from ganttry.streaming.risks import best_matches, track_best_matches
-from ganttry.workspace import scratch_path
 
 TEXT = "risk_description"
 

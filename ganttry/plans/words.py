@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ganttry.common.ranking import top_per_group
+from ganttry.common.scaling import spread
+from ganttry.common.workspace import scratch_path
 from ganttry.jobs.risk_search import register_sentences
 from ganttry.jobs.word_graphs import build_word_graph
 from ganttry.operators import graph_search, sketches, word_graph, words
 from ganttry.operators.cleaning import ALL_AREAS
-from ganttry.operators.ranking import top_per_group
-from ganttry.operators.scaling import spread
 from ganttry.plans.inputs import as_stream, stop_words
 from ganttry.sources.releases import Release
 from ganttry.sources.tables import load
 from ganttry.streaming.risks import track_word_pairs, word_pair_totals
-from ganttry.workspace import scratch_path
 
 TEXT = "risk_description"
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ganttry.operators.scaling import spread
+from ganttry.common.scaling import spread
 
 BLOCK_ROWS = 2000
 

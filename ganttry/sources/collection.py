@@ -10,12 +10,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ganttry.common.ranking import latest_per_key
+from ganttry.common.scaling import collect_if_small
+from ganttry.common.workspace import checkpoint
 from ganttry.functions import json
-from ganttry.operators.cards import BOARD_KEY, current_cards
-from ganttry.operators.scaling import collect_if_small
+from ganttry.functions.core import ColumnLike
 from ganttry.sources.releases import publish, releases
-from ganttry.workspace import checkpoint
 
+BOARD_KEY = "boardId"
 MAX_FIELDS = 2000
 
 
@@ -78,6 +80,23 @@ def read_collection(
     return _single_saves(fields, F.col("_id").cast("string"), F.to_json(F.struct("*")))
 
 
+def current_cards(saves: DataFrame, board_id: str | None = None) -> DataFrame:
+    """(card_id, save_id, card_json) of every live card, or of those now on one board.
+
+    A save on another board is as good as a deletion, so its text is dropped before the shuffle.
+    """
+    text = F.col("card_json")
+    if board_id is not None:
+        text = F.when(board_of(F.try_parse_json(text)) == board_id, text)
+    versions = saves.select("card_id", "save_id", text.alias("card_json"))
+    return latest_per_key(versions, ["card_id"], ["save_id"]).where("card_json IS NOT NULL")
+
+
+def board_of(document: ColumnLike) -> Column:
+    """The board that a parsed card names with a string; null if it names none."""
+    return json.as_string(json.field(document, BOARD_KEY))
+
+
 def replace_collection(cards: DataFrame, target: CollectionTarget) -> DataFrame:
     """Make `cards` the whole content of a backup, and return the backup as read back.
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ganttry.common.ranking import number_rows
 from ganttry.functions.core import column
-from ganttry.operators.ranking import number_rows
 from ganttry.sources.files import write_files
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -39,8 +40,11 @@ def read_csv(
     `row_number` names an added column that counts records from 0, by file path and then by place
     in the file. Pass `multiLine="false"` to let Spark split files whose cells hold no line breaks.
     """
-    settings = {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false"}
-    frame = spark.read.options(**{**settings, **options}).csv(path, schema=schema)
+    settings = {"header": "true", "multiLine": "true", "escape": '"', **options}
+    frame = spark.read.options(**settings).csv(path, schema)
+    # A file with other columns is an error, but Spark cannot check a header with a blank name.
+    if not any(re.fullmatch(r"_c\d+", name) for name in frame.columns):
+        frame = spark.read.options(**settings).csv(path, frame.schema, enforceSchema=False)
     texts = [name for name, kind in frame.dtypes if kind == "string"]
     cleaned = {name: null_if_missing(column(name), missing_marks) for name in texts}
     cells = [cleaned.get(name, column(name)).alias(name) for name in frame.columns]
@@ -85,8 +89,8 @@ def write_csv(
     """
     names = sorted(frame.columns, key=lambda name: (name in folder_per, name != index_col))
     headers = [(BYTE_ORDER_MARK if bom else "") + names[0], *names[1:]]
-    writer = frame.select(*map(column, names)).toDF(*headers).write.partitionBy(*folder_per)
-    writer.csv(
+    texts = frame.select(*(column(name).cast("string") for name in names)).toDF(*headers)
+    texts.write.partitionBy(*folder_per).csv(
         path,
         header=True,
         escape='"',

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from ganttry.common.storage import Location, task_file_system
 from ganttry.functions.text import project_name
-from ganttry.sources.storage import Location, task_file_system
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 FILES_PER_BATCH = 10_000

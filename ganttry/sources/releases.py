@@ -17,8 +17,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ganttry.common.storage import Location
 from ganttry.session import side_by_side
-from ganttry.sources.storage import Location
 
 MANIFEST = "_MANIFEST.json"
 RELEASE_NAME = re.compile(r"release-(\d+)-[0-9a-f]+")
@@ -39,9 +39,11 @@ class Release:
     schemas: Mapping[str, dict]
 
     def part_path(self, name: str) -> str:
+        """Where the table, file or folder `name` lies."""
         return f"{self.path}/{name}"
 
     def table(self, name: str) -> DataFrame:
+        """The stored table `name`."""
         return read_tables([self], name)
 
 

@@ -13,8 +13,8 @@ from typing import Protocol
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from ganttry.operators.ranking import latest_per_key
-from ganttry.workspace import checkpoint
+from ganttry.common.ranking import latest_per_key
+from ganttry.common.workspace import checkpoint
 
 REQUEST_KEY = ["site", "url_path"]
 TIMEOUT_SECONDS = 120

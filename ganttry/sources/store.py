@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ganttry.operators.ranking import latest_per_key
-from ganttry.operators.scaling import skew_join
+from ganttry.common.ranking import latest_per_key
+from ganttry.common.scaling import skew_join
 from ganttry.sources.releases import Part, Release, publish, read_tables, releases
 
 

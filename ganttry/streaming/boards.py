@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ganttry.common.workspace import checkpoint
 from ganttry.operators.cards import clean_cards
 from ganttry.sources.releases import latest_release, releases
 from ganttry.sources.store import KeyedStore
 from ganttry.streaming.runner import start_stream
-from ganttry.workspace import checkpoint
 
 # Amounts are summed as decimals within bands of nine orders of magnitude. Taking an amount back
 # then cancels it exactly, so even a huge one leaves no trace in its board's total.

@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ganttry.common.scaling import skew_join
+from ganttry.common.workspace import checkpoint, stage
 from ganttry.functions import json
 from ganttry.functions.core import once
 from ganttry.models.model import Model
 from ganttry.operators.embedding import TextEncoder
-from ganttry.operators.scaling import skew_join
 from ganttry.sources.releases import latest_release, publish, releases
 from ganttry.streaming.runner import appended_rows, start_stream
-from ganttry.workspace import checkpoint, stage
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:

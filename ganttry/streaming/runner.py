@@ -8,10 +8,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ganttry.operators.scaling import SPLIT_BYTES, SPREAD_BYTES, estimated_bytes
+from ganttry.common.scaling import SPLIT_BYTES, SPREAD_BYTES, estimated_bytes
+from ganttry.common.workspace import scratch_path
 from ganttry.sources.files import arrivals
 from ganttry.sources.releases import read_tables, releases
-from ganttry.workspace import scratch_path
 
 
 def start_stream(

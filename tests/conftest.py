@@ -8,12 +8,17 @@ from ganttry.sources.tables import load
 
 pytest.register_assert_rewrite("tests.brute_force", "tests.support")
 
+# Thousands of tiny jobs spend more on the optimising compiler than it saves them.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", settings)

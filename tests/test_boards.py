@@ -8,10 +8,10 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from ganttry.common.workspace import stage
 from ganttry.jobs.boards import back_up_board, merge_saves
 from ganttry.sources.collection import MongoCollection, read_collection
 from ganttry.sources.tables import load
-from ganttry.workspace import stage
 from tests.support import frame, plan_of, rows, write_files
 
 

@@ -47,7 +47,7 @@ def of_json(function):
         ),
         (of_json(json.json_type), {'"1"': "string", "1.5": "number", "null": "null"}),
         (of_json(json.json_type), {"{}": "object", "[1]": "array", "true": "boolean"}),
-        (of_json(json.as_whole_number), {"5": 5, "5.0": 5, "5e0": 5, "5.5": None, '"5"': None}),
+        (of_json(json.as_whole_number), {"5": 5, "50.0": 50, "5e0": 5, "5.5": None, '"5"': None}),
         (of_json(json.canonical), {'{ "b":1e3, "a":"\\u0041" }': '{"a":"A","b":1000}'}),
         (of_json(coercion.coerce_flag), {"true": True, "1.00": True, "2": False, '"true"': False}),
         (of_json(coercion.coerce_number), {'" 1e3"': 1000, "true": 1, '"true"': 0, "{}": 0}),

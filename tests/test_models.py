@@ -3,17 +3,18 @@ from functools import partial
 import numpy as np
 import pytest
 
+from ganttry.common.workspace import stage
 from ganttry.jobs import document_types, risk_models, risk_scores
 from ganttry.models import features, grouped, training
 from ganttry.models.features import FeatureColumns, FeatureEncoder
 from ganttry.models.forest import LevelwiseForest, fit_forest
+from ganttry.models.kernel import fit_svr, gaussian_kernel
 from ganttry.models.model import CLASSIFIERS, REGRESSORS
 from ganttry.models.neural import Network
 from ganttry.models.training import TrainingSet
 from ganttry.operators.embedding import HashingEncoder
 from ganttry.operators.metrics import classification_report, rmse
 from ganttry.sources.csv import read_csv
-from ganttry.workspace import stage
 from tests.support import assert_same_rows, dicts, frame, rows, write_files
 
 
@@ -58,6 +59,23 @@ def test_one_training_row_is_enough(spark, method):
     assert abs(seen - 4) < 0.5 and np.isfinite(unseen)
 
 
+def test_support_vector_fit_reaches_the_exact_optimum(spark, points):
+    x, y = points[:60], np.sin(3 * points[:60, 0]) + points[60:120, 1] / 2
+    kernel = gaussian_kernel(x, x, 1 / (2 * x.var()))
+
+    # Coordinate ascent on the dual problem gives a lower bound for the bias that was found.
+    fitted = fit_svr(training_set(spark, x, y), cost=5, tolerance=1e-4)
+    duals, targets = np.zeros(60), y - fitted.bias
+    for row in np.tile(np.arange(60), 500):
+        free = targets[row] - kernel[row] @ duals + duals[row]
+        duals[row] = np.clip(np.sign(free) * max(abs(free) - 0.1, 0), -5, 5)
+    bound = targets @ duals - duals @ kernel @ duals / 2 - 0.1 * np.abs(duals).sum()
+
+    norm = fitted.weights[:, 0] @ (fitted.evaluate(fitted.landmarks) - fitted.bias)
+    reached = norm / 2 + 5 * np.maximum(np.abs(fitted.evaluate(x) - y) - 0.1, 0).sum()
+    assert bound <= reached < 1.01 * bound
+
+
 def test_least_squares_copes_with_collinear_and_surplus_features(spark):
     x = np.random.default_rng(0).normal(size=(5, 6))
     x, y = np.column_stack([x, x[:, 0], np.full(5, 0.1)]), np.arange(5.0)

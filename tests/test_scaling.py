@@ -1,9 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ganttry.operators import ranking, scaling
+from ganttry.common import ranking, scaling
+from ganttry.common.workspace import scratch_path, stage, stage_and_count
 from ganttry.operators.splitting import hold_out, train_test_split
-from ganttry.workspace import scratch_path, stage, stage_and_count
 from tests.support import frame, plan_of, rows
 
 
@@ -34,7 +34,7 @@ def test_only_inputs_with_too_few_splits_are_spread(spark):
 
 def test_intermediate_tables_go_to_the_shared_folder(spark, lopsided):
     shared = spark.conf.get("spark.checkpoint.dir")
-    assert scratch_path(spark, "any").startswith(shared)
+    assert scratch_path(spark, "any").startswith(f"file:{shared}/")
     assert all(shared in path for path in lopsided.inputFiles())
 
 

@@ -28,6 +28,14 @@ def test_csv_survives_writing_and_reading(spark, output):
     assert rows(csv.read_csv(spark, output, "n long, `x.y` string")) == [c[::-1] for c in cells]
 
 
+def test_headers_may_have_a_blank_name_but_must_agree(spark, tmp_path):
+    indexed = write_files(tmp_path / "indexed", {"a.csv": ",a\n0,x\n"})
+    assert rows(csv.read_csv(spark, indexed)) == [("0", "x")]
+    mixed = write_files(tmp_path / "mixed", {"1.csv": "a,b\n1,2\n", "2.csv": "b,a\n2,1\n"})
+    with pytest.raises(Exception, match="header does not conform"):
+        rows(csv.read_csv(spark, mixed))
+
+
 def test_csv_can_be_split_into_folders(spark, output):
     table = frame(spark, "Project string, n long", [("a/b", 1), ("c", 2)])
     csv.write_csv(table, output, bom=True, folder_per=["Project"])
@@ -52,7 +60,8 @@ def test_sheets_in_a_folder_keep_their_own_headers(spark, tmp_path, output):
     ]
     assert rows(release.table("quarantine"), "row_no", "cells") == [(1, ["1", "2", "3"])]
     report = jobs.report_missing_values(spark, folder, output).part_path("csv")
-    assert rows(csv.read_csv(spark, report), "column_name", "num_null") == [("c", "1")]
+    lines = rows(csv.read_csv(spark, report), "file_path", "column_name", "num_null")
+    assert lines == [(f"file:{folder}/b.txt", "c", "1")]
 
 
 def test_csv_loads_into_a_new_all_text_table(spark, tmp_path, table):
@@ -77,7 +86,7 @@ def test_rows_inserted_twice_by_a_rerun_task_are_repaired(spark, table, monkeypa
             save(writer, mode="append")
 
     monkeypatch.setattr(DataFrameWriter, "save", save_and_repeat)
-    write_sql_table(frame(spark, "x long", [(1,), (1,)]), DATABASE, table)
+    write_sql_table(frame(spark, "x string", [("1",), ("1",)]), DATABASE, table)
     assert rows(read_sql_table(spark, DATABASE, table, ["x"])) == [("1",), ("1",)]
 
 
