@@ -6,19 +6,24 @@ import re
 from collections.abc import Sequence
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, TimestampNTZType, TimestampType
 
+from ganttry.common.storage import Location
 from ganttry.common.workspace import stage_and_count
 from ganttry.functions.core import column
 
 SPLIT_BYTES = 128 << 20
 SPREAD_BYTES = 64 << 10
 MIN_SALTED_BYTES = 256 << 10
-MIN_ROWS_PER_SALT = 1000
+MIN_HOT_ROWS = 1000
 MAX_HOT_KEYS = 10_000
 
+# Salts are hashed to partitions, so it takes several for each to fill them evenly.
+SALTS_PER_TASK = 8
+
 # Typical sizes of a row, in a Parquet file and in a shuffle.
 STORED_ROW_BYTES = 32
 SHUFFLED_ROW_BYTES = 128
@@ -33,10 +38,9 @@ def byte_setting(spark: SparkSession, name: str) -> int:
 
 
 def estimated_bytes(frame: DataFrame) -> int:
-    """Spark's estimate of the data that `frame` reads, from file sizes. It runs no job."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
-    return sum(int(str(size)) for size in sizes)
+    """The size of the files and checkpoints that `frame` reads. It runs no job."""
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_input_bytes(frame.sparkSession, inputs.apply(n)) for n in range(inputs.size()))
 
 
 def spread(frame: DataFrame, *key: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
@@ -46,10 +50,14 @@ def spread(frame: DataFrame, *key: str, split_bytes: int = SPLIT_BYTES) -> DataF
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(frame)
-    parts = min(cores, size // SPREAD_BYTES)
-    if parts < 2 or size >= cores * split_bytes:
+    if size < 2 * SPREAD_BYTES or size >= cores * split_bytes:
         return frame
-    return frame.repartition(parts, *map(column, key))
+    return frame.repartition(task_count(size, cores), *map(column, key))
+
+
+def task_count(size: int, cores: int) -> int:
+    """How many tasks suit `size` bytes: one per core, unless they would be tiny or huge."""
+    return max(1, min(cores, size // SPREAD_BYTES), size // SPLIT_BYTES)
 
 
 def collect_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:
@@ -72,26 +80,29 @@ def skew_join(
         task_bytes = byte_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
         if (size := estimated_bytes(facts)) > min(task_bytes, MIN_SALTED_BYTES):
             fair_share = size // int(spark.conf.get("spark.sql.shuffle.partitions"))
-            rows_per_salt = min(task_bytes // SHUFFLED_ROW_BYTES, fair_share // STORED_ROW_BYTES)
-            return salted_join(facts, lookup, keys, how, max(rows_per_salt, MIN_ROWS_PER_SALT))
+            hot_rows = min(task_bytes // SHUFFLED_ROW_BYTES, fair_share // STORED_ROW_BYTES)
+            return salted_join(facts, lookup, keys, how, max(hot_rows, MIN_HOT_ROWS))
     return facts.join(lookup, list(keys), how)
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, rows_per_salt: int
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot_rows: int
 ) -> DataFrame:
-    """An inner, left, semi or anti join that splits each hot key of `facts` over several tasks.
+    """An inner, left, semi or anti join that splits each key with over `hot_rows` facts.
 
     A pass over the key columns finds the heaviest keys, at most `MAX_HOT_KEYS`, which bounds the
     broadcast. Only their lookup rows are copied; all other keys join as usual.
     """
     keys = list(keys)
+    partitions = facts.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    tasks = F.expr(f"int(least(ceil(_rows / {hot_rows}), {partitions}))")
     heaviest = (
         facts.groupBy(*keys)
-        .agg(F.expr(f"int(ceil(count(*) / {rows_per_salt})) AS _salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
+        .agg(F.expr("count(*) AS _rows"))
+        .where(f"_rows > {hot_rows}")
+        .orderBy(F.desc("_rows"))
         .limit(MAX_HOT_KEYS)
+        .withColumn("_salts", tasks * SALTS_PER_TASK)
     )
     # Keys are compared as one struct, so that the rows of a null key are split too.
     hot, found = stage_and_count(heaviest.select(F.struct(*keys).alias("_hot"), "_salts"))
@@ -109,3 +120,10 @@ def salted_join(
     split = with_salts(facts).withColumn("_salt", own_salt).drop("_hot", "_salts")
     copied = with_salts(lookup).withColumn("_salt", every_salt).drop("_hot", "_salts")
     return split.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _input_bytes(spark: SparkSession, leaf: JavaObject) -> int:
+    # A checkpoint inherits the estimate of the plan that made it, which is far off after a join.
+    if leaf.nodeName() == "LogicalRDD" and (saved := leaf.rdd().getCheckpointFile()).isDefined():
+        return Location(spark, saved.get()).size()
+    return int(str(leaf.stats().sizeInBytes()))

@@ -31,6 +31,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def children(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():

@@ -70,7 +70,7 @@ def build_activity_table(schedule: Schedule, output: str, rule: str = "parent")
     large project still spans many. A folder per project would mean millions of tiny files.
     """
     parts = {
-        "activities": schedule.activities(rule).orderBy("project", "row_id"),
+        "activities": schedule.activities(rule).orderBy(schedule.scope, schedule.order),
         "quarantine": schedule.looped_tasks(),
     }
     return publish(schedule.tasks.sparkSession, output, parts)

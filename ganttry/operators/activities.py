@@ -87,16 +87,15 @@ class Schedule:
         require_columns(self.wbs, [*node, "wbs_name", "parent_wbs_id"], "work breakdown")
         require_columns(self.calendars, [self.scope, "clndr_id", "day_hr_cnt"], "calendar")
 
-    def activities(
-        self, rule: str = "parent", keep: Sequence[str] = ("row_id", "project")
-    ) -> DataFrame:
-        """The activity table, led by the task columns in `keep`.
+    def activities(self, rule: str = "parent", keep: Sequence[str] = ()) -> DataFrame:
+        """The activity table, led by the task columns in `keep`, or else by order and scope.
 
         Repeated node and calendar rows multiply a task. Durations and float are in working days
         of the task's calendar. See `placements` for dropped tasks and `classify_paths` for `rule`.
         """
         typed = classify_paths(self.placements(), self.scope, rule)
-        return self._activity_rows(typed).selectExpr(*keep, *ACTIVITY_HEADERS)
+        leading = keep or (self.order, self.scope)
+        return self._activity_rows(typed).selectExpr(*leading, *ACTIVITY_HEADERS)
 
     def untyped_activities(self) -> DataFrame:
         """The rows of `activities` without `row_type`, which takes a join of its own."""

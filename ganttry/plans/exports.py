@@ -57,9 +57,8 @@ def plan_files_to_activities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schedule_activity_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The activities of a folder of exports in both formats, after writing them as a CSV report."""
-    inbox = as_folder(spark, folder, "schedule_files", ".xer", ".json")
-    report = jobs.convert_exports(spark, inbox, scratch_path(spark, "report"))
+    """The activities of the exports in both formats, after writing them as a CSV report."""
+    report = jobs.convert_exports(spark, _files(spark, folder), scratch_path(spark, "report"))
     return report.table("activities").drop("modified_at")
 
 

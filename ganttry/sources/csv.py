@@ -66,7 +66,10 @@ def read_sheet(spark: SparkSession, path: str, **arguments) -> DataFrame:
 
 
 def table_or_csv(spark: SparkSession, source: DataFrame | str, id_col: str) -> DataFrame:
-    """A table as it is, or the CSV at a path, with row numbers as `id_col` if it has none."""
+    """A table as it is, or the CSV at a path.
+
+    A CSV's `id_col` must hold whole numbers. Without that column, its rows are numbered.
+    """
     if isinstance(source, DataFrame):
         return source
     frame = read_csv(spark, source)

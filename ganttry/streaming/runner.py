@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ganttry.common.scaling import SPLIT_BYTES, SPREAD_BYTES, estimated_bytes
+from ganttry.common.scaling import estimated_bytes, task_count
 from ganttry.common.workspace import scratch_path
 from ganttry.sources.files import arrivals
 from ganttry.sources.releases import read_tables, releases
@@ -60,7 +60,7 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> Dat
     files = len(table.inputFiles())
     if files < batches:
         size, cores = estimated_bytes(table) // batches, spark.sparkContext.defaultParallelism
-        files = batches * max(1, min(cores, size // (2 * SPREAD_BYTES)), size // SPLIT_BYTES)
+        files = batches * task_count(size, cores)
         path = scratch_path(spark, "replay")
         table.repartition(files).write.parquet(path)
     return arrivals(spark, schema, math.ceil(files / batches)).parquet(path)

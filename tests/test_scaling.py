@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ganttry.common import ranking, scaling
-from ganttry.common.workspace import scratch_path, stage, stage_and_count
+from ganttry.common.workspace import checkpoint, scratch_path, stage, stage_and_count
 from ganttry.operators.splitting import hold_out, train_test_split
 from tests.support import frame, plan_of, rows
 
@@ -17,7 +17,7 @@ def lopsided(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, lopsided, how):
     lookup = frame(spark, "key long, name string", [(0, "a"), (0, "b"), (2, "c"), (None, "d")])
-    salted = scaling.salted_join(lopsided, lookup, ["key"], how, rows_per_salt=10)
+    salted = scaling.salted_join(lopsided, lookup, ["key"], how, hot_rows=10)
     assert "_salt" in plan_of(salted)
     assert rows(salted) == rows(lopsided.join(lookup, "key", how))
 
@@ -32,6 +32,25 @@ def test_only_inputs_with_too_few_splits_are_spread(spark):
     assert "Exchange" not in plan_of(scaling.spread(spark.range(10**12), "id"))
 
 
+def test_a_checkpoint_is_measured_rather_than_estimated(lopsided):
+    joined = checkpoint(lopsided.join(lopsided.select("id"), "id"))
+    assert 0 < scaling.estimated_bytes(joined) < 20_000
+
+
+def test_hot_keys_are_split_when_the_lookup_cannot_be_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    facts = session.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    lookup = session.range(90_000).toDF("key")
+
+    def largest_task(joined):
+        return max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect())
+
+    assert largest_task(facts.join(lookup, "key")) > 30_000
+    assert largest_task(scaling.skew_join(facts, lookup, ["key"])) < 20_000
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark, lopsided):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert scratch_path(spark, "any").startswith(f"file:{shared}/")
