@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -61,3 +63,13 @@ def stage_and_count(frame: DataFrame, counted: str = "*") -> tuple[DataFrame, in
     observation = Observation()
     staged = stage(frame.observe(observation, F.expr(f"count({counted}) AS counted")))
     return staged, observation.get["counted"]
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[None]:
+    """Keep `frame` on the executors for several passes. Lost blocks are computed again."""
+    frame.persist()
+    try:
+        yield
+    finally:
+        frame.unpersist()

@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 
+from ganttry.common.workspace import cached
 from ganttry.functions.vectors import to_matrix
 from ganttry.models.training import ArrayModel, Blocks, TrainingSet, decide, exclude_absent_classes
 
@@ -143,7 +144,7 @@ def _fit(
     max_passes: int = MAX_PASSES,
     tolerance: float = TOLERANCE,
 ) -> KernelModel:
-    with data.cached():
+    with cached(data.rows):
         basis = _Basis.draw(data, landmarks)
         objective = _Objective(data, basis, violation, cost)
         weights = objective.whitening @ _minimise(objective, max_passes, tolerance)

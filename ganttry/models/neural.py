@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
 
+from ganttry.common.workspace import cached
 from ganttry.models.training import ArrayModel, Blocks, TrainingSet, decide, exclude_absent_classes
 
 BATCH_ROWS = 100
@@ -83,42 +84,59 @@ def fit_network(
     It goes over the rows at most `max_epochs` times, in at most `max_passes` Spark jobs. Small
     shards take several epochs per pass.
     """
-    summary, is_classifier = data.summary, data.classes > 0
-    centre, spread = summary.feature_mean, np.sqrt(np.maximum(summary.feature_variance, 1))
-    offset = 0.0 if is_classifier else summary.target_mean[0]
-    unit = 1.0 if is_classifier else math.sqrt(summary.target_variance[0])
-    shards = data.shard_count()
+    summary, shards, scaling = data.summary, data.shard_count(), _Scaling.of(data)
     steps_per_epoch = math.ceil(summary.rows / shards / BATCH_ROWS)
     epochs = min(math.ceil(STEPS_PER_PASS / steps_per_epoch), max_epochs)
     hold_back = summary.rows >= MIN_ROWS_TO_HOLD_BACK
-
-    def improve(network: Network, epochs: int, blocks: Blocks) -> np.ndarray | int:
-        scaled = (((x - centre) / spread, (y - offset) / (unit or 1)) for x, y in blocks)
-        return _train_shard(network, scaled, epochs, hold_back)
-
-    network = _initial([data.width, *hidden, len(summary.target_mean)], is_classifier, seed)
-    best, lowest = network, math.inf
-    with data.shuffled(shards).cached() as rows:
+    network = _initial([data.width, *hidden, len(summary.target_mean)], data.classes > 0, seed)
+    best, lowest, shuffled = network, math.inf, data.shuffled(shards)
+    with cached(shuffled.rows):
         # A pass judges the weights that it starts from, so the last one has nothing to train.
         for budget in [epochs] * min(max_epochs // epochs, max_passes) + [0]:
-            total = rows.total(partial(improve, network, budget), len(network.parameters))
+            train = partial(_train_shard, network, scaling, budget, hold_back)
+            total = shuffled.total(train, len(network.parameters))
             loss, trained_rows = total[:2]
             has_stalled = loss >= lowest * (1 - TOLERANCE)
             if loss < lowest:
                 best, lowest = network, loss
             if has_stalled:
                 break
-            network = Network(network.sizes, total[2:] / trained_rows, is_classifier)
-
-    # The scaling of inputs and outputs is folded into the outer layers.
-    first, last = best.layers[0], best.layers[-1]
-    first[:-1] /= spread[:, None]
-    first[-1] -= centre @ first[:-1]
-    last *= unit
-    last[-1] = exclude_absent_classes(last[-1] + offset, data)
+            network = replace(network, parameters=total[2:] / trained_rows)
+    scaling.fold_into(best)
+    best.layers[-1][-1] = exclude_absent_classes(best.layers[-1][-1], data)
     return best
 
 
+@dataclass(frozen=True)
+class _Scaling:
+    """Centres the features, shrinks those that vary widely, and standardises a numeric label."""
+
+    centre: np.ndarray
+    spread: np.ndarray
+    offset: float = 0.0
+    unit: float = 1.0
+
+    @classmethod
+    def of(cls, data: TrainingSet) -> _Scaling:
+        summary = data.summary
+        features = summary.feature_mean, np.sqrt(np.maximum(summary.feature_variance, 1))
+        if data.classes:
+            return cls(*features)
+        return cls(*features, summary.target_mean[0], math.sqrt(summary.target_variance[0]))
+
+    def apply(self, blocks: Blocks) -> Blocks:
+        for x, y in blocks:
+            yield (x - self.centre) / self.spread, (y - self.offset) / (self.unit or 1)
+
+    def fold_into(self, network: Network) -> None:
+        """Change the outer layers so that `network` takes and gives unscaled values."""
+        first, last = network.layers[0], network.layers[-1]
+        first[:-1] /= self.spread[:, None]
+        first[-1] -= self.centre @ first[:-1]
+        last *= self.unit
+        last[-1] += self.offset
+
+
 def _initial(sizes: list[int], is_classifier: bool, seed: int) -> Network:
     """Glorot weights. Narrow layers get a large bias, since they cannot afford a dead unit."""
     random, parts = np.random.default_rng(seed), []
@@ -130,13 +148,15 @@ def _initial(sizes: list[int], is_classifier: bool, seed: int) -> Network:
     return network
 
 
-def _train_shard(start: Network, blocks: Blocks, epochs: int, hold_back: bool) -> np.ndarray | int:
+def _train_shard(
+    start: Network, scaling: _Scaling, epochs: int, hold_back: bool, blocks: Blocks
+) -> np.ndarray | int:
     """The loss of `start` on the judging rows, the training row count n, and n times the result."""
     parameters = start.parameters.astype(np.float32)
-    network = Network(start.sizes, parameters, start.is_classifier)
+    network = replace(start, parameters=parameters)
     momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)
     random, loss, rows, step = np.random.default_rng(0), 0.0, 0, 0
-    for x, y in blocks:
+    for x, y in scaling.apply(blocks):
         judging = np.arange(len(x)) % (JUDGE_EVERY if hold_back else 1) == 0
         loss += start.loss(start.activations(x[judging])[-1], y[judging])[0]
         training = np.flatnonzero(~judging if hold_back else judging)

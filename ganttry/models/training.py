@@ -7,7 +7,6 @@ those are added in a tree, so only arrays of the model's size ever leave the exe
 import io
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, fields, replace
 from functools import cached_property
 from typing import NamedTuple
@@ -124,15 +123,6 @@ class TrainingSet:
         dealt = self.rows.repartition(shards, "draw").sortWithinPartitions("draw")
         return replace(self, rows=dealt)
 
-    @contextmanager
-    def cached(self) -> Iterator["TrainingSet"]:
-        """Keep the rows on the executors for several passes. Lost blocks are computed again."""
-        self.rows.persist()
-        try:
-            yield self
-        finally:
-            self.rows.unpersist()
-
 
 def _packed(total: np.ndarray | int) -> Iterator[pa.RecordBatch]:
     if isinstance(total, np.ndarray):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ganttry.common.workspace import cached
 from ganttry.functions.text import project_name
 from ganttry.operators.inbox import Inbox
 from ganttry.sources.releases import publish
@@ -20,12 +21,13 @@ def convert_arrivals(files: DataFrame, output: str, interval: str | None = None)
     """
 
     def publish_batch(batch: DataFrame, number: int) -> None:
-        inbox = Inbox(batch)
-        parts = {
-            "activities": inbox.activities(),
-            "files": inbox.verdicts().where("verdict != 'skipped'"),
-        }
-        publish(batch.sparkSession, output, parts, number)
+        with cached(batch):
+            inbox = Inbox(batch)
+            parts = {
+                "activities": inbox.activities(),
+                "files": inbox.verdicts().where("verdict != 'skipped'"),
+            }
+            publish(batch.sparkSession, output, parts, number)
 
     return start_stream(files, output, publish_batch, interval)
 

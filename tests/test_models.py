@@ -59,6 +59,13 @@ def test_one_training_row_is_enough(spark, method):
     assert abs(seen - 4) < 0.5 and np.isfinite(unseen)
 
 
+def test_only_ridge_is_defined_without_rows(spark):
+    nothing = training_set(spark, [], [])
+    assert REGRESSORS["KR"](nothing).evaluate(np.ones((2, 3))).tolist() == [0, 0]
+    with pytest.raises(ValueError, match="no rows"):
+        REGRESSORS["SVR"](nothing)
+
+
 def test_support_vector_fit_reaches_the_exact_optimum(spark, points):
     x, y = points[:60], np.sin(3 * points[:60, 0]) + points[60:120, 1] / 2
     kernel = gaussian_kernel(x, x, 1 / (2 * x.var()))
