@@ -29,7 +29,7 @@ Neighbours = dict[str | None, set[str]]
 
 
 def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """(word, component, component_size). A component is named after its first word.
+    """(word, component, component_size). A component is named after its first word or number.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever
     of itself and its neighbours hashes lowest. That shrinks any graph by a constant factor on
@@ -46,7 +46,8 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
         edges, left = stage_and_count(ordered.distinct())
         if left <= max_task_edges:
             break
-    leaders = _in_one_task(_arcs(edges), _local_leaders, "word string, leader string")
+    node_type = edges.schema["src"].dataType.simpleString()
+    leaders = _in_one_task(_arcs(edges), _local_leaders, f"word {node_type}, leader {node_type}")
     for merge in reversed(merges):
         leaders = stage(_follow(merge, "leader", leaders))
     names = leaders.groupBy("leader").agg(
