@@ -75,9 +75,10 @@ class Templates:
 
     Tokens are numbers, runs of letters and single ideographs; case and punctuation are ignored.
     An item of under `window` tokens is one window, and one of under `min_tokens` is never matched.
-    A window with under `min_literals` ordinary words must match as it stands. A stretch whose slots
-    are less than `min_consistency` consistent counts only where it is unchanged. An item is held
-    when `min_matched` of its tokens are matched, or `min_coverage` of them.
+    A window with under `min_literals` ordinary words must match as it stands. A stretch counts only
+    where it is unchanged, unless its names correspond one to one and at least `min_consistency` of
+    its slots agree. An item is held when `min_matched` of its tokens match, or `min_coverage` of
+    them.
     """
 
     window: int = 8
@@ -144,7 +145,9 @@ def find_leaks(
         .toDF("item", "item_tokens", "item_place", "width", "window", "item_slots")
     )
     widths = [row.width for row in sought.select("width").distinct().collect()]
-    texts = docs.select(document_key(id_col, text_col).alias("key"), whole_text(text_col).alias("text"))
+    texts = docs.select(
+        document_key(id_col, text_col).alias("key"), whole_text(text_col).alias("text")
+    )
     found = stage(_windows(texts, templates, widths, Shared(docs.sparkSession, _sieve(sought))))
     return _judge(skew_join(found, sought, ["window", "width"]), templates)
 
@@ -250,8 +253,9 @@ def _judge(matches: DataFrame, templates: Templates) -> DataFrame:
     def gathered(values: Column | str) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(values)))
 
-    def distinct(slots: str, fields: str) -> str:
-        return f"size(array_distinct(transform({slots}, slot -> struct({fields}))))"
+    def distinct(slots: str, *fields: str) -> Column:
+        parts = F.transform(F.expr(slots), lambda slot: F.array(*(slot[name] for name in fields)))
+        return F.size(F.array_distinct(parts))
 
     covered = F.expr("sequence(item_place, item_place + width - 1)")
     bindings = F.expr("""zip_with(item_slots, slots, (old, new) ->
@@ -261,12 +265,15 @@ def _judge(matches: DataFrame, templates: Templates) -> DataFrame:
         gathered(F.when(F.size("slots") == 0, covered)).alias("unchanged"),
         gathered(bindings).alias("slots"),
     )
-    # A conflict is one value with two replacements, or two names with the same replacement.
+    # Names must correspond one to one. Equal numbers or units may have been equal by chance.
     names = f"filter(slots, slot -> slot.type = {NAME})"
-    conflicts = F.expr(f"""
-        {distinct("slots", "slot.old, slot.new")} - {distinct("slots", "slot.old")}
-        + {distinct(names, "slot.old, slot.new")} - {distinct(names, "slot.new")}""")
-    consistent = conflicts <= (1 - templates.min_consistency) * F.size("slots")
+    renamings = distinct(names, "old", "new")
+    conflicts = distinct("slots", "old", "new") - distinct("slots", "old")
+    consistent = (
+        (renamings == distinct(names, "old"))
+        & (renamings == distinct(names, "new"))
+        & (conflicts <= (1 - templates.min_consistency) * F.size("slots"))
+    )
     counted = F.when(consistent, F.col("covered")).otherwise(F.col("unchanged"))
     changed = F.when(consistent, F.expr("filter(slots, slot -> slot.old != slot.new).place"))
     matched, coverage = F.col("matched_tokens"), F.col("matched_tokens") / F.col("item_tokens")
@@ -277,5 +284,11 @@ def _judge(matches: DataFrame, templates: Templates) -> DataFrame:
             F.size(gathered(changed)).alias("changed_slots"),
         )
         .where((matched >= templates.min_matched) | (coverage >= templates.min_coverage))
-        .select("key", F.col("item.id").alias("item_id"), matched, coverage.alias("coverage"), "changed_slots")
+        .select(
+            "key",
+            F.col("item.id").alias("item_id"),
+            matched,
+            coverage.alias("coverage"),
+            "changed_slots",
+        )
     )
