@@ -125,14 +125,18 @@ class _Mixer:
         shape = predictors, lanes, len(self.gates), 8
         self.weights = np.broadcast_to(prior[:, None, :, None], shape).astype(np.float32, order="C")
         self.gains = np.ones((lanes, _MAP_LEVELS), np.float32)
-        self._weight_squares, self._gain_squares = np.ones_like(self.weights), np.ones_like(self.gains)
+        self._weight_squares, self._gain_squares = np.ones_like(
+            self.weights
+        ), np.ones_like(self.gains)
 
     def code(self, evidence: np.ndarray, gates: np.ndarray, inside: np.ndarray) -> np.ndarray:
         """The cost of one step of each lane, from which the lane then learns."""
         lanes = len(gates)
         lane = np.arange(lanes)[:, None]
         inputs = evidence * np.float32(1 / _STEPS_PER_NAT)
-        chosen = self.weights.reshape(len(inputs), -1, 8).take(lane * len(self.gates) + gates, axis=1)
+        chosen = self.weights.reshape(len(inputs), -1, 8).take(
+            lane * len(self.gates) + gates, axis=1
+        )
         chosen *= inputs
         mixed = chosen.sum(0)
         levels = np.minimum(np.abs(mixed), _MAP_LEVELS - 1).astype(np.intp)
@@ -146,10 +150,14 @@ class _Mixer:
 
         inputs *= errors
         by_gate = (gates[:, None, :] == self.gates[:, None]).astype(np.float32)
-        _adagrad(self.weights[:, :lanes], self._weight_squares[:, :lanes], by_gate @ inputs, _MIXER_RATE)
+        _adagrad(
+            self.weights[:, :lanes], self._weight_squares[:, :lanes], by_gate @ inputs, _MIXER_RATE
+        )
         slopes = np.zeros(lanes * _MAP_LEVELS, np.float32)
         np.add.at(slopes, levels.ravel(), (errors * mixed).ravel())
-        _adagrad(self.gains[:lanes], self._gain_squares[:lanes], slopes.reshape(lanes, -1), _MAP_RATE)
+        _adagrad(
+            self.gains[:lanes], self._gain_squares[:lanes], slopes.reshape(lanes, -1), _MAP_RATE
+        )
         return np.log(odds).reshape(lanes, -1).sum(1)
 
 
@@ -166,7 +174,9 @@ def train_context_model(
         raise ValueError("Contexts have 1 to 8 bytes.")
     layout = Layout(*zip(*sorted(predictors.items())))
     texts = docs.select(whole_text(text_col).alias("text"))
-    partial = map_partitions(texts, lambda batches: _count(batches, layout), "block int, cells binary, counts binary")
+    partial = map_partitions(
+        texts, lambda batches: _count(batches, layout), "block int, cells binary, counts binary"
+    )
     gathered = partial.repartition("block").sortWithinPartitions("block")
     blocks = map_partitions(gathered, _add_up, "block int, evidence binary, known binary").toArrow()
     evidence = np.zeros((layout.cell_count() // _BLOCK_CELLS, _BLOCK_CELLS), np.int32)
@@ -186,7 +196,9 @@ def score_by_mixing(docs: DataFrame, model: ContextModel, text_col: str = "text"
 
     def measure(strings: pa.Array) -> Columns:
         bits = shared.get().bits(strings)
-        return {"score": -bits * np.log10(2), "bits_per_byte": bits / np.diff(Texts(strings).bounds)}
+        return {
+            "score": -bits * np.log10(2), "bits_per_byte": bits / np.diff(Texts(strings).bounds)
+        }
 
     # Large chunks hold many texts of similar size, which keeps the lanes full.
     return with_measures(docs, text_col, measure, "score double, bits_per_byte double", 16 << 20)
@@ -228,12 +240,16 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Turn the partial counts of each block, which arrive together, into evidence."""
     current, totals = None, np.zeros(_BLOCK_CELLS, np.int64)
     for batch in batches:
-        for block, cells, counts in zip(batch["block"].to_pylist(), batch["cells"], batch["counts"]):
+        for block, cells, counts in zip(
+            batch["block"].to_pylist(), batch["cells"], batch["counts"]
+        ):
             if current not in (None, block):
                 yield _evidence(current, totals)
                 totals[:] = 0
             current = block
-            totals[np.frombuffer(cells.as_buffer(), np.uint16)] += np.frombuffer(counts.as_buffer(), np.uint32)
+            totals[np.frombuffer(cells.as_buffer(), np.uint16)] += np.frombuffer(
+                counts.as_buffer(), np.uint32
+            )
     if current is not None:
         yield _evidence(current, totals)
 
@@ -248,4 +264,6 @@ def _evidence(block: int, totals: np.ndarray) -> Columns:
         sides = np.log(used.reshape(len(used), 1 << bit, 2, 8 >> bit).sum(3) + _PRIOR_COUNT)
         steps = np.rint((sides - sides[..., ::-1]) * _STEPS_PER_NAT).clip(-127, 127)
         odds[seen > 0, :, bit] = steps.reshape(len(used), 2 << bit).repeat(8 >> bit, axis=1)
-    return {"block": [block], "evidence": [odds.tobytes()], "known": [(seen >= _KNOWN_COUNT).tobytes()]}
+    return {
+        "block": [block], "evidence": [odds.tobytes()], "known": [(seen >= _KNOWN_COUNT).tobytes()]
+    }

@@ -38,7 +38,7 @@ def stage_lookup(frame: DataFrame, extra_bytes: Column | None = None) -> DataFra
 
 
 def with_decisions(docs: DataFrame, key: Column, decisions: DataFrame) -> tuple[DataFrame, str]:
-    """`docs` with one more column, and its name: the row of `decisions` with that `key`, or null."""
+    """`docs` with a column for the row of `decisions` that has its `key`, and its name."""
     key_name, name = unused_name(), unused_name()
     values = F.struct(*(other for other in decisions.columns if other != "key"))
     lookup = decisions.select(F.col("key").alias(key_name), values.alias(name))

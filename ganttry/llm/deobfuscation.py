@@ -119,7 +119,9 @@ class CharacterModel:
         probabilities = np.full(SYMBOLS, 1 / SYMBOLS, np.float32)
         for order in range(1, ORDER + 1):
             seen = counts.reshape(-1, *[SYMBOLS] * order).sum(0, dtype=np.float32)
-            probabilities = (seen + _SMOOTHING * probabilities) / (seen.sum(-1, keepdims=True) + _SMOOTHING)
+            probabilities = (seen + _SMOOTHING * probabilities) / (
+                seen.sum(-1, keepdims=True) + _SMOOTHING
+            )
         costs = -np.log(np.maximum(probabilities.ravel(), 1e-12))
         # Boundaries that follow each other count as one.
         costs[BOUNDARY] = 0
@@ -131,9 +133,13 @@ class CharacterModel:
         lattice = self.lattice(characters)
         codes = characters.codes.copy()
         codes[lattice.places] = lattice.codes[self.best_arcs(lattice)]
-        bounds = characters.bounds - np.searchsorted(np.flatnonzero(codes == _NOTHING), characters.bounds)
+        bounds = characters.bounds - np.searchsorted(
+            np.flatnonzero(codes == _NOTHING), characters.bounds
+        )
         restored = str(codes[codes != _NOTHING], "utf-32-le")
-        return pa.array([restored[start : end - 1] for start, end in zip(bounds, bounds[1:])], pa.string())
+        return pa.array(
+            [restored[start : end - 1] for start, end in zip(bounds, bounds[1:])], pa.string()
+        )
 
     def lattice(self, characters: Characters) -> Lattice:
         """Every reading of the stretches in which a character can be read in more than one way."""
@@ -153,7 +159,9 @@ class CharacterModel:
         order = np.argsort(every_place, kind="stable")
         bounds = np.append(np.flatnonzero(run_starts(every_place[order])), len(order))
         read_symbols = np.where(readings == _NOTHING, _NOTHING, _ASCII_SYMBOLS[readings])
-        arcs = (codes[covered], readings), (symbols[covered], read_symbols), (np.zeros(len(covered)), costs)
+        arcs = (codes[covered], readings), (symbols[covered], read_symbols), (
+            np.zeros(len(covered)), costs
+        )
         return Lattice(covered, lengths, bounds, *(np.concatenate(parts)[order] for parts in arcs))
 
     def best_arcs(self, lattice: Lattice) -> np.ndarray:
@@ -164,7 +172,9 @@ class CharacterModel:
         trail = []
         while len(alive):
             node = firsts[stretch[alive]] + len(trail)
-            arc, parent = ranges(lattice.bounds[node], arc_counts[node]), np.repeat(alive, arc_counts[node])
+            arc, parent = ranges(lattice.bounds[node], arc_counts[node]), np.repeat(
+                alive, arc_counts[node]
+            )
             stretch, before, symbol = stretch[parent], context[parent], lattice.symbols[arc]
             gram, written = before * SYMBOLS + symbol, symbol != _NOTHING
             cost = cost[parent] + lattice.costs[arc] + self.costs[gram] * written
@@ -203,7 +213,9 @@ class CharacterModel:
 
         doubled = np.flatnonzero(letter & repeat & ~stretched)
         grams = characters.grams()
-        doubled = doubled[self.costs[grams[doubled]] + self.costs[grams[doubled + 1]] > 1.5 * DOUBLING_COST]
+        doubled = doubled[
+            self.costs[grams[doubled]] + self.costs[grams[doubled + 1]] > 1.5 * DOUBLING_COST
+        ]
         found = [
             (np.flatnonzero(spaced & lettered), _NOTHING, SPACING_COST),
             (np.flatnonzero(split & lettered), _NOTHING, SPLIT_WORD_COST),
@@ -230,7 +242,9 @@ def train_character_model(docs: DataFrame, text_col: str = "text") -> CharacterM
         seen = np.flatnonzero(counts)
         yield {"gram": seen, "count": counts[seen]}
 
-    partial = map_partitions(docs.select(whole_text(text_col).alias("text")), count, "gram int, count long")
+    partial = map_partitions(
+        docs.select(whole_text(text_col).alias("text")), count, "gram int, count long"
+    )
     totals = partial.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(SYMBOLS**ORDER, np.float32)
     counts[totals["gram"].to_numpy()] = totals["count"].to_numpy()
@@ -240,7 +254,9 @@ def train_character_model(docs: DataFrame, text_col: str = "text") -> CharacterM
 def restore_texts(docs: DataFrame, model: CharacterModel, text_col: str = "text") -> DataFrame:
     """Add each row's `restored` text, in lower case. That of a null text is empty."""
     shared = Shared(docs.sparkSession, model)
-    return with_measures(docs, text_col, lambda texts: {"restored": shared.get().restore(texts)}, "restored string")
+    return with_measures(
+        docs, text_col, lambda texts: {"restored": shared.get().restore(texts)}, "restored string"
+    )
 
 
 def _among(codes: np.ndarray, characters: str) -> np.ndarray:

@@ -110,8 +110,12 @@ def judge_fertility(
     base_failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
-    measured = stage(measure_fertility(rows, vocabularies).drop("text").withColumn("base_failed", base_failed))
-    bands = stage_lookup(_bands(measured.where("NOT base_failed"), rules), ROW_BYTES * F.size("bands"))
+    measured = stage(
+        measure_fertility(rows, vocabularies).drop("text").withColumn("base_failed", base_failed)
+    )
+    bands = stage_lookup(
+        _bands(measured.where("NOT base_failed"), rules), ROW_BYTES * F.size("bands")
+    )
     judged, of_language = with_decisions(measured, _group("lang"), bands)
     judged, of_script = with_decisions(judged, _group("script"), bands)
     accepted = F.coalesce(F.col(of_language)["bands"], F.col(of_script)["bands"])
@@ -159,9 +163,14 @@ def _bands(measured: DataFrame, rules: Rules) -> DataFrame:
     histogram = (
         measured.select("lang", "script", "word_chars", "fertility")
         .distinct()
-        .select(F.explode(F.array_compact(F.array(_group("lang"), _group("script")))).alias("key"), "fertility")
+        .select(
+            F.explode(F.array_compact(F.array(_group("lang"), _group("script")))).alias("key"),
+            "fertility",
+        )
         .select("key", F.inline(_readings(rules)))
-        .groupBy("key", "name", "below", "above", (F.rint(F.col("value") * 1000) / 1000).alias("value"))
+        .groupBy(
+            "key", "name", "below", "above", (F.rint(F.col("value") * 1000) / 1000).alias("value")
+        )
         .count()
     )
     lower, median, upper = (F.col("quartiles")[place] for place in range(3))
@@ -182,13 +191,17 @@ def _bands(measured: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _fertility(strings: pa.Array, characters: np.ndarray, vocabularies: Sequence[Vocabulary]) -> pa.Array:
+def _fertility(
+    strings: pa.Array, characters: np.ndarray, vocabularies: Sequence[Vocabulary]
+) -> pa.Array:
     words = Words.cut(strings)
     measures = np.zeros((3, len(strings), len(vocabularies)))
     for place, vocabulary in enumerate(vocabularies):
         ids, bounds = vocabulary.encode(strings, words)
         tokens, fallbacks = np.diff(bounds), sums(vocabulary.is_fallback[ids], bounds)
-        measures[:, :, place] = share(characters, tokens), share(fallbacks, tokens), _entropy(ids, bounds)
+        measures[:, :, place] = share(
+            characters, tokens
+        ), share(fallbacks, tokens), _entropy(ids, bounds)
     names = pa.array([vocabulary.name for vocabulary in vocabularies] * len(strings), pa.string())
     fields = ["vocabulary", "chars_per_token", "fallback_share", "entropy"]
     entries = pa.StructArray.from_arrays([names, *measures.reshape(3, -1)], fields)
@@ -202,7 +215,9 @@ def _entropy(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     owner = owners_of(counts)
     sizes = np.minimum(tokens, ENTROPY_TOKENS)[owner]
     offsets = (np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]) * ENTROPY_TOKENS
-    every_stretch = np.lib.stride_tricks.sliding_window_view(np.pad(ids, (0, ENTROPY_TOKENS)), ENTROPY_TOKENS)
+    every_stretch = np.lib.stride_tricks.sliding_window_view(
+        np.pad(ids, (0, ENTROPY_TOKENS)), ENTROPY_TOKENS
+    )
     stretches = every_stretch[bounds[owner] + np.minimum(offsets, tokens[owner] - sizes)]
     # A short text is filled up with values that occur once, which add nothing to the sum below.
     places, short = np.arange(ENTROPY_TOKENS), np.flatnonzero(sizes < ENTROPY_TOKENS)

@@ -79,25 +79,40 @@ def drop_near_duplicates(
 
     If that row is repeated, one of its copies stays. Every row without words stays.
     """
-    grouped = stage(_group(docs, Partitioning(percent), shingle_words, id_col, text_col, TILE_WEIGHT))
+    grouped = stage(
+        _group(docs, Partitioning(percent), shingle_words, id_col, text_col, TILE_WEIGHT)
+    )
     copies = grouped.where("members > 1").groupBy("key", "first").count()
     key, name = document_key(id_col, text_col), unused_name()
-    single = filter_by_keys(docs, key, stage_lookup(copies.where("key != first OR count > 1")), keep=False)
+    single = filter_by_keys(
+        docs, key, stage_lookup(copies.where("key != first OR count > 1")), keep=False
+    )
     repeated = stage_lookup(copies.where("key = first AND count > 1"))
     if repeated.isEmpty():
         return single
-    once = filter_by_keys(docs, key, repeated, keep=True).withColumn(name, key).dropDuplicates([name])
+    once = filter_by_keys(
+        docs, key, repeated, keep=True
+    ).withColumn(name, key).dropDuplicates([name])
     return single.union(once.drop(name))
 
 
 def _group(
-    docs: DataFrame, partitioning: Partitioning, width: int, id_col: str, text_col: str, tile_weight: int
+    docs: DataFrame,
+    partitioning: Partitioning,
+    width: int,
+    id_col: str,
+    text_col: str,
+    tile_weight: int,
 ) -> DataFrame:
     """Each row's `doc_id`, `key` and `size`, and the `first` key and `members` of its group."""
 
     def describe(chunk: pa.RecordBatch) -> Columns:
         sets = ShingleSets.of(chunk["text"], width)
-        described = {"set": sets.digests(), "size": sets.sizes(), "shingles": to_lists(sets.shingles.view(np.int64), sets.bounds)}
+        described = {
+            "set": sets.digests(),
+            "size": sets.sizes(),
+            "shingles": to_lists(sets.shingles.view(np.int64), sets.bounds),
+        }
         return {"doc_id": chunk["doc_id"], "key": chunk["key"], **described}
 
     texts = docs.select(
@@ -106,27 +121,43 @@ def _group(
         whole_text(text_col).alias("text"),
     )
     with prompt_shuffle_cleanup(docs.sparkSession):
-        rows = stage(map_chunks(texts, describe, "doc_id long, key struct<id: long, digest: long>, set long, size long"))
+        rows = stage(
+            map_chunks(
+                texts,
+                describe,
+                "doc_id long, key struct<id: long, digest: long>, set long, size long",
+            )
+        )
         crowded = stage(_crowded(texts, rows, partitioning, width))
         chosen = filter_by_keys(texts, F.col("key"), stage_lookup(crowded.select("key")), keep=True)
-        shingled = map_chunks(chosen, describe, "set long, shingles array<long>").dropDuplicates(["set"])
+        shingled = map_chunks(
+            chosen, describe, "set long, shingles array<long>"
+        ).dropDuplicates(["set"])
         sets = stage(shingled.join(crowded.drop("key"), "set"))
         plans = stage(_plan_lookups(_entries(sets, partitioning), sets, partitioning))
         links = stage(_links(sets, plans, partitioning, tile_weight))
     components = connected_components(links).selectExpr("word AS set", "component")
-    labelled = rows.where("size > 0").join(components, "set", "left").withColumn("set", F.coalesce("component", "set"))
+    labelled = rows.where("size > 0").join(components, "set", "left").withColumn(
+        "set", F.coalesce("component", "set")
+    )
     groups = labelled.groupBy("set").agg(F.min("key").alias("first"), F.count("*").alias("members"))
-    wordless = rows.where("size = 0").selectExpr("doc_id", "key", "size", "key AS first", "1L AS members")
+    wordless = rows.where("size = 0").selectExpr(
+        "doc_id", "key", "size", "key AS first", "1L AS members"
+    )
     return labelled.join(stage(groups), "set").select(*wordless.columns).union(wordless)
 
 
-def _seats(sizes: np.ndarray, partitioning: Partitioning) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _seats(
+    sizes: np.ndarray, partitioning: Partitioning
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row and band of every set in every band that it takes part in, and if it is a guest."""
     rows, guest = np.column_stack([sizes > 0, partitioning.visits_next_band(sizes)]).nonzero()
     return rows, partitioning.bands(sizes[rows]) + guest, guest
 
 
-def _crowded(texts: DataFrame, rows: DataFrame, partitioning: Partitioning, width: int) -> DataFrame:
+def _crowded(
+    texts: DataFrame, rows: DataFrame, partitioning: Partitioning, width: int
+) -> DataFrame:
     """The sets that have too few subsets of their own to rule out every other set.
 
     Each comes with its `size`, the `key` of a document, and whether it is crowded `at_home` and
@@ -138,7 +169,9 @@ def _crowded(texts: DataFrame, rows: DataFrame, partitioning: Partitioning, widt
         seated, bands, guest = _seats(sets.sizes(), partitioning)
         subsets = partitioning.cut(sets, seated, bands)
         filled = subsets.segment_of[run_starts(subsets.segment_of)]
-        seats = (sets.digests()[seated] + guest).repeat(np.diff(np.searchsorted(filled, subsets.bounds)))
+        seats = (sets.digests()[seated] + guest).repeat(
+            np.diff(np.searchsorted(filled, subsets.bounds))
+        )
         return {"signature": subsets.signatures[filled], "seat": seats}
 
     def demands(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -162,7 +195,11 @@ def _crowded(texts: DataFrame, rows: DataFrame, partitioning: Partitioning, widt
     )
     distinct = rows.groupBy("set", "size").agg(F.min("key").alias("key"))
     return (
-        map_partitions(distinct, demands, "seat long, key struct<id: long, digest: long>, size long, differences long")
+        map_partitions(
+            distinct,
+            demands,
+            "seat long, key struct<id: long, digest: long>, size long, differences long",
+        )
         .join(unshared, "seat", "left")
         .where("coalesce(unshared, 0) <= differences")
         .groupBy(F.expr("seat & ~1 AS set"), "key", "size")
@@ -181,11 +218,15 @@ def _entries(sets: DataFrame, partitioning: Partitioning) -> DataFrame:
             held = _sets_of(part)
             flags = [part[name].to_numpy(zero_copy_only=False) for name in ("at_home", "as_guest")]
             seated, guest = np.column_stack(flags).nonzero()
-            subsets = partitioning.cut(held, seated, partitioning.bands(held.sizes()[seated]) + guest)
+            subsets = partitioning.cut(
+                held, seated, partitioning.bands(held.sizes()[seated]) + guest
+            )
             counts, deleted = np.diff(subsets.bounds), subsets.segment_of
             places, owners = 4 * ranges(0, counts) + guest.repeat(counts), seated.repeat(counts)
             yield {
-                "signature": np.concatenate([subsets.signatures, subsets.signatures[deleted] - subsets.shingles]),
+                "signature": np.concatenate(
+                    [subsets.signatures, subsets.signatures[deleted] - subsets.shingles]
+                ),
                 "set": part["set"].to_numpy()[np.concatenate([owners, owners[deleted]])],
                 "place": np.concatenate([places, places[deleted] + 2]),
             }
@@ -213,14 +254,18 @@ def _plan_lookups(entries: DataFrame, sets: DataFrame, partitioning: Partitionin
     )
     priced = entries.join(stage(lists), "signature")
     gathered = priced.groupBy("set").agg(
-        F.collect_list(F.struct("signature", "place", "wholes", "deletions", "first")).alias("entries")
+        F.collect_list(
+            F.struct("signature", "place", "wholes", "deletions", "first")
+        ).alias("entries")
     )
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in _by_size(batches):
             names, sizes = part["set"].to_numpy(), part["size"].to_numpy()
             owners = owners_of(part["entries"].value_lengths().to_numpy())
-            signature, place, wholes, deletions, first = (field.to_numpy() for field in part["entries"].flatten().flatten())
+            signature, place, wholes, deletions, first = (
+                field.to_numpy() for field in part["entries"].flatten().flatten()
+            )
             guest, whole = place & 1, place & 2 == 0
             bands = (partitioning.bands(sizes)[:, None] + np.arange(2)).ravel()
             needed = partitioning.differences(sizes.repeat(2), bands) + 1
@@ -229,12 +274,19 @@ def _plan_lookups(entries: DataFrame, sets: DataFrame, partitioning: Partitionin
 
             first_finds = whole * (wholes - 1 + guest)
             second_finds = np.where(whole, deletions, wholes)
-            costs = [np.bincount(segment, finds, bounds[-1]) for finds in (first_finds, second_finds)]
+            costs = [
+                np.bincount(segment, finds, bounds[-1]) for finds in (first_finds, second_finds)
+            ]
             proved = np.zeros(bounds[-1], np.int64)
             for seat in np.unique(seats):
                 own = slice(bounds[seat], bounds[seat + 1])
                 proved[own] = allocate(costs[0][own], costs[1][own], needed[seat])
-            used = np.column_stack([(proved[segment] > 0) & (first_finds > 0), (proved[segment] > 1) & (second_finds > 0)])
+            used = np.column_stack(
+                [
+                    (proved[segment] > 0) & (first_finds > 0),
+                    (proved[segment] > 1) & (second_finds > 0),
+                ]
+            )
             lookups, is_second = used.nonzero()
             homes, posted = names.copy(), np.flatnonzero(guest == 0)
             np.minimum.at(homes, owners[lookups], first[lookups])
@@ -254,7 +306,9 @@ def _plan_lookups(entries: DataFrame, sets: DataFrame, partitioning: Partitionin
     return map_partitions(gathered.join(sets.select("set", "size"), "set"), plan, schema)
 
 
-def _links(sets: DataFrame, plans: DataFrame, partitioning: Partitioning, tile_weight: int) -> DataFrame:
+def _links(
+    sets: DataFrame, plans: DataFrame, partitioning: Partitioning, tile_weight: int
+) -> DataFrame:
     """Verified links `src`, `dst` that connect all that the similar pairs connect."""
     homes = sets.selectExpr("set AS home", "size AS home_size", "shingles AS home_shingles")
     shared = F.size(F.array_intersect("shingles", "home_shingles")).cast("long")
@@ -263,13 +317,22 @@ def _links(sets: DataFrame, plans: DataFrame, partitioning: Partitioning, tile_w
         .select("set", "home")
         .join(sets, "set")
         .join(homes, "home")
-        .select("set", "home", "size", partitioning.similar(shared, F.col("size"), F.col("home_size")).alias("core"))
+        .select(
+            "set",
+            "home",
+            "size",
+            partitioning.similar(shared, F.col("size"), F.col("home_size")).alias("core"),
+        )
     )
     own_home = plans.where("set = home").join(sets, "set").selectExpr("set", "home", "size", "true")
-    placed = stage(verified.union(own_home).select("set", "size", F.struct("home", "core").alias("group")))
+    placed = stage(
+        verified.union(own_home).select("set", "size", F.struct("home", "core").alias("group"))
+    )
 
     def listed(name: str) -> DataFrame:
-        return plans.join(placed, "set").select("set", "size", "group", F.explode(name).alias("list"))
+        return plans.join(placed, "set").select(
+            "set", "size", "group", F.explode(name).alias("list")
+        )
 
     found = stage(listed("posted").selectExpr("list", "group AS found").distinct())
     visits = stage(
@@ -279,12 +342,18 @@ def _links(sets: DataFrame, plans: DataFrame, partitioning: Partitioning, tile_w
         .selectExpr("set", "size", "found AS group")
         .distinct()
     )
-    stars = placed.where("group.core AND set != group.home").selectExpr("set AS src", "group.home AS dst")
+    stars = placed.where("group.core AND set != group.home").selectExpr(
+        "set AS src", "group.home AS dst"
+    )
     return stars.union(_verify_visits(sets, placed, visits, partitioning, tile_weight))
 
 
 def _verify_visits(
-    sets: DataFrame, placed: DataFrame, visits: DataFrame, partitioning: Partitioning, tile_weight: int
+    sets: DataFrame,
+    placed: DataFrame,
+    visits: DataFrame,
+    partitioning: Partitioning,
+    tile_weight: int,
 ) -> DataFrame:
     """Compare each visitor of a group with its members. A large group is cut into many tiles."""
 
@@ -300,12 +369,16 @@ def _verify_visits(
 
     def verify(tile):
         visitors, members = (
-            tile.filter(pa.array(tile["visiting"].to_numpy() == side)).combine_chunks().to_batches() for side in (True, False)
+            tile.filter(
+                pa.array(tile["visiting"].to_numpy() == side)
+            ).combine_chunks().to_batches() for side in (True, False)
         )
         pairs = np.zeros((0, 2), np.int64)
         if visitors and members:
             left, right = _sets_of(visitors[0]), _sets_of(members[0])
-            linked = partitioning.similar(intersection_sizes(left, right), left.sizes()[:, None], right.sizes())
+            linked = partitioning.similar(
+                intersection_sizes(left, right), left.sizes()[:, None], right.sizes()
+            )
             pairs = np.array(spanning_links(linked), np.int64).reshape(-1, 2)
             for side, batch in enumerate((visitors[0], members[0])):
                 pairs[:, side] = batch["set"].to_numpy()[pairs[:, side]]
@@ -313,8 +386,12 @@ def _verify_visits(
 
     shapes = stage(slices(visits, "rows").join(slices(placed, "columns"), "group"))
     fields = "set", "group", "row", "column", "visiting"
-    visitors = visits.join(shapes, "group").select("set", "group", own("rows"), every("columns"), F.lit(True))
-    members = placed.join(shapes, "group").select("set", "group", every("rows"), own("columns"), F.lit(False))
+    visitors = visits.join(shapes, "group").select(
+        "set", "group", own("rows"), every("columns"), F.lit(True)
+    )
+    members = placed.join(shapes, "group").select(
+        "set", "group", every("rows"), own("columns"), F.lit(False)
+    )
     return (
         visitors.toDF(*fields)
         .union(members.toDF(*fields))
@@ -328,7 +405,9 @@ def _verify_visits(
 def _by_size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of sets with a bounded total `size`."""
     for batch in batches:
-        starts = np.flatnonzero(run_starts(np.cumsum(batch["size"].to_numpy()) // _SETS_AT_ONCE)).tolist()
+        starts = np.flatnonzero(
+            run_starts(np.cumsum(batch["size"].to_numpy()) // _SETS_AT_ONCE)
+        ).tolist()
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
 

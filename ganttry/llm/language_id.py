@@ -47,7 +47,9 @@ class ByteConvNet:
 
         filters = tuple(noise(width, 256, count) for width in widths)
         features, classes = len(widths) * count, len(languages)
-        return cls(tuple(languages), filters, noise(features), noise(features, classes), noise(classes))
+        return cls(
+            tuple(languages), filters, noise(features), noise(features, classes), noise(classes)
+        )
 
     def parameters(self) -> list[np.ndarray]:
         return [*self.filters, self.filter_bias, self.weights, self.bias]
@@ -123,9 +125,13 @@ def train_language_model(
         owner = owners_of(taken)
         places = (2 * ranges(0, taken) + 1) * counts[owner] // (2 * taken[owner])
         chosen = windows[bounds_of(counts)[owner] + places].ravel()
-        return {"label": chunk["label"], "windows": split_bytes(chosen, bounds_of(taken * WINDOW_BYTES))}
+        return {
+            "label": chunk["label"], "windows": split_bytes(chosen, bounds_of(taken * WINDOW_BYTES))
+        }
 
-    rows = docs.select(column(lang_col).cast("string").alias("label"), whole_text(text_col).alias("text"))
+    rows = docs.select(
+        column(lang_col).cast("string").alias("label"), whole_text(text_col).alias("text")
+    )
     drawn = draw_per_label(rows, F.xxhash64("text"), max_documents, balanced=True)
     cut = map_chunks(drawn, spread_windows, "label string, windows binary")
     sample = at_most(cut.where("length(windows) > 0"), max_documents).toArrow()
@@ -161,7 +167,9 @@ def keep_identified(
     """
     if not network.languages:
         return docs
-    packed = docs.select(F.struct(*map(column, docs.columns)).alias("row"), column(text_col).alias("text"))
+    packed = docs.select(
+        F.struct(*map(column, docs.columns)).alias("row"), column(text_col).alias("text")
+    )
     wanted = F.col("lang_pred").isin(list(network.languages if languages is None else languages))
     identified = identify_language(packed, network)
     return identified.where(wanted & (F.col("score") >= min_score)).select("row.*")
@@ -197,7 +205,11 @@ def _convolve(bank: np.ndarray, by_place: np.ndarray) -> np.ndarray:
 
 
 def _train(
-    network: ByteConvNet, windows: np.ndarray, labels: np.ndarray, steps: int, rng: np.random.Generator
+    network: ByteConvNet,
+    windows: np.ndarray,
+    labels: np.ndarray,
+    steps: int,
+    rng: np.random.Generator,
 ) -> None:
     """Adam (Kingma and Ba, 2015) on random batches, at a rate that falls to zero."""
     parameters = network.parameters()

@@ -180,6 +180,10 @@ def _without(text_col: str, deleted: Column) -> Column:
     """A text without the lines at these places, in time linear in its length."""
     lines = F.split(whole_text(text_col), "\n")
     gaps = F.zip_with(deleted, F.array_prepend(deleted, -1), lambda place, last: place - last - 1)
-    steps = F.transform(F.array_compact(gaps), lambda gap: F.array_append(F.array_repeat(F.lit(False), gap), True))
-    kept = F.zip_with(lines, F.flatten(steps), lambda line, gone: F.when(gone, None).otherwise(line))
+    steps = F.transform(
+        F.array_compact(gaps), lambda gap: F.array_append(F.array_repeat(F.lit(False), gap), True)
+    )
+    kept = F.zip_with(
+        lines, F.flatten(steps), lambda line, gone: F.when(gone, None).otherwise(line)
+    )
     return F.array_join(kept, "\n")

@@ -1,4 +1,4 @@
-"""All the ways in which a SentencePiece vocabulary can spell some texts, with their probabilities."""
+"""All ways in which a SentencePiece vocabulary can spell some texts, with their probabilities."""
 
 from __future__ import annotations
 
@@ -93,9 +93,9 @@ class Lattice:
 
     Texts are cut into `units`, usually words, wherever no piece can cross. Equal units share their
     nodes, starting at `entries`. Nodes are numbered by their distance from the end of their unit,
-    and those below `first_inner` are ends. The edges of node `n` are `edge_bounds[n:n + 2]`, longest
-    first. An edge's `log_probability` is conditional on reaching its node, which makes it the
-    exact heuristic of an A* search.
+    and those below `first_inner` are ends. The edges of node `n` are `edge_bounds[n:n + 2]`,
+    longest first. An edge's `log_probability` is conditional on reaching its node, which makes it
+    the exact heuristic of an A* search.
     """
 
     def __init__(self, pieces: Pieces, texts: Texts, alpha: float):
@@ -112,7 +112,9 @@ class Lattice:
 
         left = owners_of(level_sizes)
         unit = np.arange(len(left)) - levels[left]
-        self._find_edges(pieces, Spans(texts, (distinct.starts + distinct.lengths)[unit] - left, left))
+        self._find_edges(
+            pieces, Spans(texts, (distinct.starts + distinct.lengths)[unit] - left, left)
+        )
         self.source = owners_of(np.diff(self.edge_bounds))
         self.target = levels[left[self.source] - self.length] + unit[self.source]
         self._weigh(alpha * pieces.log_weights[self.piece], levels)
@@ -149,7 +151,9 @@ class Lattice:
         walking = np.arange(self.first_inner, len(rests))
         state, needs_byte = np.zeros(len(walking), np.int64), rests.lengths > 0
         while len(walking):
-            state = pieces.steps.get_indexer(state * 256 + data[rests.starts[walking] + len(found)]) + 1
+            state = pieces.steps.get_indexer(
+                state * 256 + data[rests.starts[walking] + len(found)]
+            ) + 1
             alive = np.flatnonzero(state)
             walking, state = walking[alive], state[alive]
             piece = pieces.piece_at[state]
@@ -161,7 +165,9 @@ class Lattice:
             walking, state = walking[longer], state[longer]
         nodes = np.flatnonzero(needs_byte)
         found = [*found[::-1], (nodes, pieces.byte_ids[data[rests.starts[nodes]]], 1)]
-        self.edge_bounds = bounds_of(np.bincount(np.concatenate([each[0] for each in found]), minlength=len(rests)))
+        self.edge_bounds = bounds_of(
+            np.bincount(np.concatenate([each[0] for each in found]), minlength=len(rests))
+        )
         self.piece, self.length = np.empty((2, self.edge_bounds[-1]), np.int32)
         free = self.edge_bounds[:-1].copy()
         for nodes, piece, length in found:
@@ -183,5 +189,7 @@ class Lattice:
             self.log_probability[edges] = paths - rest.repeat(counts[first:end])
         # Whole numbers add up exactly, so a limit does not depend on the rest of the batch.
         running = bounds_of((np.exp(self.log_probability) * (2**_DRAW_BITS - 1)).astype(np.int64))
-        self._limit = (running[1:] - running[self.edge_bounds[:-1]].repeat(counts)).astype(np.uint32)
+        self._limit = (
+            running[1:] - running[self.edge_bounds[:-1]].repeat(counts)
+        ).astype(np.uint32)
         self._limit[self.edge_bounds[self.first_inner + 1 :] - 1] = 2**_DRAW_BITS - 1

@@ -79,18 +79,25 @@ def decode_pieces(frame: DataFrame, pieces: Pieces, ids_col: str = "ids") -> Dat
 
     def decode(lists: pa.Array) -> pa.Array:
         spelled = shared.get().spell(*from_lists(lists)).to_pylist()
-        return pa.array([text.removeprefix(b" ").decode(errors="replace") for text in spelled], pa.string())
+        return pa.array(
+            [text.removeprefix(b" ").decode(errors="replace") for text in spelled], pa.string()
+        )
 
     function = F.arrow_udf(decode, "string")
     return frame.withColumn("text", function(F.array_compact(column(ids_col))))
 
 
-def sample_batch(pieces: Pieces, strings: pa.Array, seeds: np.ndarray, samples: int, alpha: float) -> Columns:
+def sample_batch(
+    pieces: Pieces, strings: pa.Array, seeds: np.ndarray, samples: int, alpha: float
+) -> Columns:
     """The samples of some texts, each with the `row` of its text."""
     strings = pc.if_else(pc.equal(strings, ""), strings, pc.utf8_replace_slice(strings, 0, 0, " "))
     lattice = Lattice(pieces, Texts(strings, after=b""), alpha)
     unit_bounds = lattice.units.bounds().tolist()
-    searches = [_Search(lattice, *span, seed) for *span, seed in zip(unit_bounds, unit_bounds[1:], seeds.tolist())]
+    searches = [
+        _Search(lattice, *span, seed)
+        for *span, seed in zip(unit_bounds, unit_bounds[1:], seeds.tolist())
+    ]
     rows, numbers, paths = [], [], []
     for number in range(1, samples + 1):
         drawn = lattice.draw(mix(seeds + np.uint64(number)))
@@ -110,7 +117,9 @@ def sample_batch(pieces: Pieces, strings: pa.Array, seeds: np.ndarray, samples:
         "log_probability": log_probabilities,
         "perturbed_score": [path.score for path in paths],
         "log_inclusion": _log_exceeding(log_probabilities - thresholds[rows]),
-        "round_trip": pc.equal(pieces.spell(ids, bounds), strings.take(rows).cast(pa.large_binary())),
+        "round_trip": pc.equal(
+            pieces.spell(ids, bounds), strings.take(rows).cast(pa.large_binary())
+        ),
     }
 
 
@@ -156,7 +165,9 @@ class _Search:
                 continue
             # The best member of an untouched set is simply a random path through it.
             beginning, unit = self._finish_unit(branch)
-            edges = np.concatenate([*beginning, drawn[drawn_bounds[unit] : drawn_bounds[self._end_unit]]])
+            edges = np.concatenate(
+                [*beginning, drawn[drawn_bounds[unit] : drawn_bounds[self._end_unit]]]
+            )
             rests = np.zeros(len(edges) + 1)
             np.cumsum(self._lattice.log_probability[edges[::-1]], out=rests[-2::-1])
             path = _Path(edges, rests, -negated)
@@ -190,7 +201,7 @@ class _Search:
             self._push(score if part is best else self._below(score, part[0]), part[1])
 
     def _others(self, path: _Path, branch: _Branch) -> tuple[float, _Branch] | None:
-        """The log probability and the set of a branch's members other than `path`, if it has any."""
+        """The log probability and the set of a branch's members other than `path`, if any."""
         depth, unit = branch.depth, branch.unit
         if branch.edge is not None:
             depth += 1

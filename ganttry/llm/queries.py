@@ -46,7 +46,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds an item of `benchmark`, as it stands or re-parameterised."""
     docs = load_documents(spark, folder)
     marked = mark_leaks(docs, find_leaks(docs, load_as_stored(spark, folder, "benchmark")))
-    return marked.select("doc_id", "contaminated", "n_items", "item_id", "coverage", "reparameterised")
+    return marked.select(
+        "doc_id", "contaminated", "n_items", "item_id", "coverage", "reparameterised"
+    )
 
 
 def context_mixing_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,15 +57,21 @@ def context_mixing_scores(spark: SparkSession, folder: str) -> DataFrame:
     training = docs.where("NOT held_out")
     baseline = stage_lookup(unigram_scores(docs, count_words(training)))
     keyed = docs.withColumn("key", F.xxhash64(whole_text("text")))
-    scored = score_by_mixing(keyed, train_context_model(training)).drop("text").join(baseline, "key")
-    return scored.select("doc_id", "held_out", *baseline.drop("key").columns, "score", "bits_per_byte")
+    scored = score_by_mixing(
+        keyed, train_context_model(training)
+    ).drop("text").join(baseline, "key")
+    return scored.select(
+        "doc_id", "held_out", *baseline.drop("key").columns, "score", "bits_per_byte"
+    )
 
 
 def packed_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as bit-packed ids, and read each document's place and checksum back."""
     target = scratch_path(spark, "token-ids")
     vocabulary = Vocabulary(tokenizer_file(PACKING_VOCABULARY))
-    write_token_files(load_as_stored(spark, folder, "documents"), target, vocabulary, PACKING_END_ID)
+    write_token_files(
+        load_as_stored(spark, folder, "documents"), target, vocabulary, PACKING_END_ID
+    )
     stored = read_token_files(spark, target, as_bytes=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -99,12 +107,16 @@ def fertility_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     vocabularies = [Vocabulary(tokenizer_file(name)) for name in FERTILITY_VOCABULARIES]
     verdicts = judge_fertility(load_documents(spark, folder), vocabularies)
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return verdicts.select("doc_id", *counts, "base_failed", "kept", "script", "outliers", "fertility")
+    return verdicts.select(
+        "doc_id", *counts, "base_failed", "kept", "script", "outliers", "fertility"
+    )
 
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Three distinct SentencePiece segmentations of each document, with inclusion scores."""
-    return sample_segmentations(load_documents(spark, folder), Pieces.load(tokenizer_file(PIECE_MODEL)))
+    return sample_segmentations(
+        load_documents(spark, folder), Pieces.load(tokenizer_file(PIECE_MODEL))
+    )
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

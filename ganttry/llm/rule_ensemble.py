@@ -22,7 +22,12 @@ from pyspark.sql import functions as F
 
 from ganttry.common.workspace import stage_and_count
 from ganttry.llm.arrays import run_starts, share, sums
-from ganttry.llm.statistics import distinct_counts, hashes_by_text, line_counts, repeated_word_counts
+from ganttry.llm.statistics import (
+    distinct_counts,
+    hashes_by_text,
+    line_counts,
+    repeated_word_counts,
+)
 from ganttry.llm.tasks import Columns, with_measures
 from ganttry.llm.texts import DIGIT, LOWER, PUNCTUATION, SYMBOL, UPPER, Texts
 from ganttry.llm.training import at_most, fit_lasso, labelled_texts
@@ -76,13 +81,17 @@ class RuleEnsemble:
 
     def probability(self) -> Column:
         """The ensemble as an expression over the columns of `with_statistics`."""
-        terms = [F.when(_holds(rule), weight).otherwise(0.0) for rule, weight in self.weights.items()]
+        terms = [
+            F.when(_holds(rule), weight).otherwise(0.0) for rule, weight in self.weights.items()
+        ]
         return 1 / (1 + F.exp(-_balanced_sum([F.lit(self.intercept), *terms])))
 
 
 def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add the `STATISTICS` of each whole text. All are 0 for a text without words."""
-    return with_measures(docs, text_col, _statistics, ", ".join(f"{name} double" for name in STATISTICS))
+    return with_measures(
+        docs, text_col, _statistics, ", ".join(f"{name} double" for name in STATISTICS)
+    )
 
 
 def train_rule_ensemble(
@@ -117,8 +126,12 @@ def train_rule_ensemble(
     positives, totals = patterns["positives"].to_numpy(), patterns["total"].to_numpy()
     # Scaling makes a longer rule cost a little more, so of two that agree the simpler one stays.
     scale = np.array([1 / (1 + len(rule) / 10 + place / 1e4) for place, rule in enumerate(rules)])
-    weights, intercept = fit_lasso((rows, columns, scale[columns]), len(rules), positives, totals, penalty)
-    return RuleEnsemble(intercept, {rule: w for rule, w in zip(rules, (weights * scale).tolist()) if w})
+    weights, intercept = fit_lasso(
+        (rows, columns, scale[columns]), len(rules), positives, totals, penalty
+    )
+    return RuleEnsemble(
+        intercept, {rule: w for rule, w in zip(rules, (weights * scale).tolist()) if w}
+    )
 
 
 def score_quality(docs: DataFrame, ensemble: RuleEnsemble, text_col: str = "text") -> DataFrame:
@@ -156,7 +169,9 @@ def _statistics(strings: pa.Array) -> Columns:
 
 def _candidate_rules(sample: DataFrame, trees: int, depth: int, seed: int) -> list[Rule]:
     vectors = VectorAssembler(inputCols=list(STATISTICS), outputCol="features").transform(sample)
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, seed=seed).fit(vectors)
+    forest = RandomForestClassifier(
+        numTrees=trees, maxDepth=depth, maxBins=128, seed=seed
+    ).fit(vectors)
     paths = {rule for tree in forest.trees for rule in _paths(tree._java_obj.rootNode(), ())}
     return sorted(paths, key=lambda rule: (len(rule), rule))
 

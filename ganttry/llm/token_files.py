@@ -78,7 +78,9 @@ def write_token_files(
         .repartitionByRange(shards or _shard_count(docs), *order)
         .sortWithinPartitions(*order)
     )
-    written = map_partitions(ordered, write_shard, "shard int, file string, n_docs long, n_tokens long")
+    written = map_partitions(
+        ordered, write_shard, "shard int, file string, n_docs long, n_tokens long"
+    )
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     stage(written).withColumn("start", start).write.parquet(f"{folder}/manifest")
 
@@ -140,7 +142,9 @@ def _one_per_task(shards: DataFrame) -> DataFrame:
     return shards.repartition(max(shards.count(), 1))
 
 
-def _open_shards(source: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[ShardReader, int]]:
+def _open_shards(
+    source: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[ShardReader, int]]:
     files, path = task_file_system(source)
     for row in chain.from_iterable(batch.to_pylist() for batch in batches):
         with files.open_input_file(f"{path}/{row['file']}") as opened:

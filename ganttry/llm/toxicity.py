@@ -16,7 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ganttry.common.workspace import stage
-from ganttry.llm.arrays import GOLDEN, bounds_of, from_lists, mix, number_distinct, owners_of, to_lists
+from ganttry.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    from_lists,
+    mix,
+    number_distinct,
+    owners_of,
+    to_lists,
+)
 from ganttry.llm.deobfuscation import CharacterModel, train_character_model
 from ganttry.llm.tasks import Columns, Shared, map_chunks, with_measures
 from ganttry.llm.texts import DIGIT, Texts
@@ -78,11 +86,15 @@ def train_toxicity_model(
     schema = "label int, digest long, cues array<int>, values array<double>"
     described = map_chunks(sample.withColumn("digest", F.xxhash64("text")), describe, schema)
     rows = at_most(described, max_documents).toArrow()
-    (found, bounds), (values, _) = (from_lists(rows[name].combine_chunks()) for name in ("cues", "values"))
+    (found, bounds), (values, _) = (
+        from_lists(rows[name].combine_chunks()) for name in ("cues", "values")
+    )
     # Scaling by the log lift makes strong cues cheap for the lasso (Wang and Manning, 2012).
     cells = owners_of(np.diff(bounds)), found, values * strengths[found]
     weights, intercept = fit_lasso(
-        cells, len(cues), rows["label"].to_numpy(), np.ones(len(rows)), penalty, ridge=penalty, signed=False
+        cells, len(cues), rows["label"].to_numpy(), np.ones(
+            len(rows)
+        ), penalty, ridge=penalty, signed=False
     )
     used = weights > 0
     return ToxicityModel(characters, cues[used], (weights * strengths)[used], intercept)
@@ -94,7 +106,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     A null or empty text gets the lowest score, that of a text without any cue.
     """
     shared = Shared(docs.sparkSession, model)
-    return with_measures(docs, text_col, lambda strings: shared.get().predict(strings), "score double")
+    return with_measures(
+        docs, text_col, lambda strings: shared.get().predict(strings), "score double"
+    )
 
 
 def _features(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +140,9 @@ def _select_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarr
         owners, hashes = _features(chunk["text"])
         _, once = number_distinct(hashes.view(np.uint64) + owners.view(np.uint64) * GOLDEN)
         codes, firsts = number_distinct(hashes[once])
-        toxic = np.bincount(codes[chunk["label"].to_numpy()[owners[once]] == 1], minlength=len(firsts))
+        toxic = np.bincount(
+            codes[chunk["label"].to_numpy()[owners[once]] == 1], minlength=len(firsts)
+        )
         return {"cue": hashes[once][firsts], "toxic": toxic, "other": np.bincount(codes) - toxic}
 
     sizes = dict(sample.groupBy("label").count().collect())

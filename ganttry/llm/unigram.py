@@ -37,7 +37,9 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
         if held:
             yield _tally(held)
 
-    partial = map_partitions(docs.select(whole_text(text_col).alias("text")), count, "word long, count long")
+    partial = map_partitions(
+        docs.select(whole_text(text_col).alias("text")), count, "word long, count long"
+    )
     return stage(partial.groupBy("word").agg(F.sum("count").alias("count")))
 
 
@@ -55,7 +57,10 @@ def unigram_scores(
     """
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     common = _commonest(counts, broadcast_words)
-    shared = Shared(docs.sparkSession, (pd.Index(common["word"].to_numpy()), np.log10(common["count"].to_numpy() + 1)))
+    shared = Shared(
+        docs.sparkSession,
+        (pd.Index(common["word"].to_numpy()), np.log10(common["count"].to_numpy() + 1)),
+    )
 
     def look_up(chunk: pa.RecordBatch) -> Columns:
         index, logs = shared.get()
@@ -66,7 +71,9 @@ def unigram_scores(
             "key": chunk["key"],
             "n_tokens": np.diff(bounds),
             "n_known": sums(found >= 0, bounds),
-            "logs": np.bincount(owners_of(np.diff(bounds))[hits], logs[found[hits]], len(chunk)).astype(float),
+            "logs": np.bincount(
+                owners_of(np.diff(bounds))[hits], logs[found[hits]], len(chunk)
+            ).astype(float),
             "rest": to_lists(words[rest], np.searchsorted(rest, bounds)),
         }
 

@@ -104,7 +104,7 @@ class Partitioning:
         return sizes * 100 // self.percent > 1 << self.bands(sizes)
 
     def differences(self, sizes: np.ndarray, bands: np.ndarray) -> np.ndarray:
-        """The most shingles in which a set can differ from a similar one that meets it in a band."""
+        """The most shingles in which a set can differ from a similar one in that band."""
         largest = np.minimum(sizes * 100 // self.percent, 1 << bands)
         return (sizes + largest) * (100 - self.percent) // (100 + self.percent)
 
@@ -139,7 +139,9 @@ def intersection_sizes(left: ShingleSets, right: ShingleSets) -> np.ndarray:
 
     Widespread shingles are counted by matrix products, and the others pair by pair.
     """
-    distinct, codes = np.unique(np.concatenate([left.shingles, right.shingles]), return_inverse=True)
+    distinct, codes = np.unique(
+        np.concatenate([left.shingles, right.shingles]), return_inverse=True
+    )
     sides = [
         (owners_of(left.sizes()), codes[: len(left.shingles)]),
         (owners_of(right.sizes()), codes[len(left.shingles) :]),
@@ -161,7 +163,9 @@ def intersection_sizes(left: ShingleSets, right: ShingleSets) -> np.ndarray:
     cuts = np.flatnonzero(run_starts(np.cumsum(partners) // _PAIRS_AT_ONCE))
     for part in map(slice, cuts, [*cuts[1:], None]):
         others = holders[ranges(holder_bounds[left_codes[part]], partners[part])]
-        np.add.at(shared.ravel(), left_owners[part].repeat(partners[part]) * shared.shape[1] + others, 1)
+        np.add.at(
+            shared.ravel(), left_owners[part].repeat(partners[part]) * shared.shape[1] + others, 1
+        )
     return shared
 
 

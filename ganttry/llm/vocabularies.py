@@ -92,7 +92,9 @@ class Vocabulary:
         """Whether each id stands for raw bytes because no token spells the whole character."""
         return self._loaded().is_fallback
 
-    def encode(self, strings: pa.Array, words: Words | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def encode(
+        self, strings: pa.Array, words: Words | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and each text's bounds in them. Vocabularies can share `words`."""
         if words is None or not self.splits_at_words:
             words = Words.cut(strings, whole=not self.splits_at_words)
@@ -179,7 +181,9 @@ def _load_ranks(content: bytes) -> _Library:
 
     lines = (line.split() for line in content.splitlines() if line)
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     is_fallback = np.zeros(encoding.n_vocab, bool)
     for token, rank in ranks.items():
         is_fallback[rank] = _BROKEN in token.decode(errors="replace")
@@ -189,7 +193,7 @@ def _load_ranks(content: bytes) -> _Library:
 def _load_pieces(content: bytes) -> _Library:
     import sentencepiece
 
-    # A later field of a protocol buffer wins: this one is `normalizer_spec.add_dummy_prefix = false`.
+    # In a protocol buffer the last value wins. This is `normalizer_spec.add_dummy_prefix = false`.
     without_leading_space = b"\x1a\x02\x18\x00"
     model = sentencepiece.SentencePieceProcessor(model_proto=content + without_leading_space)
     is_fallback = np.array([model.is_byte(n) or model.is_unknown(n) for n in range(len(model))])
