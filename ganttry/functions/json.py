@@ -1,7 +1,14 @@
-"""Strict JSON parsing, and typed readings of variant values."""
+"""Strict JSON parsing that changes no value, and typed readings of variant values.
+
+Spark's parsers pass numbers through a double or a 38-digit decimal. Where text is only taken apart
+or copied, a number that this could change travels as a marked string instead.
+"""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,27 +17,77 @@ from ganttry.functions.parsing import parse_id, parse_number
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Drawn anew in every process and never stored, so that no input can contain it.
+_MARK = f"m{uuid.uuid4().hex}"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
+_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})(?!\s*+:)'
+
+# A double holds any number of up to 15 digits with an exponent of up to two.
+_FRAGILE_NUMBER = r"\d(?:[\d.]{15}|[eE][-+]?\d{3})"
+
 
 def parse_object(text: ColumnLike, schema: str) -> Column:
     """`text` read as the map or struct `schema`; null unless it is exactly one valid JSON object.
 
     Spark stops reading after the first value and keeps what it got of a cut-off one. So the text
-    is parsed as the head of an array with a known tail, which arrives intact only if the text
-    ended where its object did.
+    is parsed as the first of two elements of an array. The second cannot be guessed, and is found
+    in its place only if the text ended where its object did.
     """
-    framed = F.concat(F.lit("["), column(text), F.lit(",null,{},null]"))
-    return let(
-        F.from_json(framed, f"array<{schema}>", STRICT),
-        lambda items: F.when(
-            (F.size(items) == 4) & F.isnull(F.coalesce(F.get(items, 1), F.get(items, 3))),
-            F.get(items, 0),
-        ),
-    )
+    is_struct = schema.startswith("struct<")
+    element = schema.replace("<", f"<{_MARK}:string,", 1) if is_struct else schema
+    framed = F.concat(F.lit("["), column(text), F.lit(f',{{"{_MARK}":"end"}}]'))
+
+    def first(items: Column) -> Column:
+        is_whole = (F.size(items) == 2) & F.get(items, 1)[_MARK].isNotNull()
+        return F.when(is_whole, F.get(items, 0).dropFields(_MARK) if is_struct else F.get(items, 0))
+
+    return let(F.from_json(framed, f"array<{element}>", STRICT), first)
+
+
+def members(text: ColumnLike) -> Column:
+    """`record_cells` of text from outside; null unless it is exactly one valid JSON object."""
+    return _exactly(text, lambda safe: parse_object(safe, "map<string,string>"), _unmark_values)
 
 
 def record_cells(record: ColumnLike) -> Column:
     """A JSON object as a map in written order: strings unescaped, other values as JSON text."""
-    return F.from_json(column(record), "map<string,string>", STRICT)
+    return _exactly(
+        record, lambda safe: F.from_json(safe, "map<string,string>", STRICT), _unmark_values
+    )
+
+
+def elements(text: ColumnLike, key: str | None = None) -> Column:
+    """The texts of a JSON array's elements, or of those under `key` in exactly one valid object."""
+
+    def parse(safe: Column) -> Column:
+        if key is None:
+            return F.from_json(safe, "array<string>")
+        return parse_object(safe, f"struct<{key}:array<string>>")[key]
+
+    return _exactly(text, parse, lambda texts: F.transform(texts, _unmark))
+
+
+def member_texts(document: ColumnLike) -> Column:
+    """A JSON object as a map from each key to the JSON text of its value."""
+
+    def parse(safe: Column) -> Column:
+        return F.transform_values(_variants(safe), lambda _, value: F.to_json(value))
+
+    return _exactly(document, parse, _unmark_values)
+
+
+def with_members(document: ColumnLike, replacements: Mapping[str, ColumnLike]) -> Column:
+    """The text of a JSON object with some members set. All others keep their values."""
+    values = (column(value).cast("variant") for value in replacements.values())
+    added = F.map_from_arrays(F.lit(list(replacements)), F.array(*values))
+
+    def rewrite(safe: Column) -> Column:
+        others = F.map_filter(_variants(safe), lambda key, _: ~key.isin(*replacements))
+        return F.to_json(F.map_concat(others, added))
+
+    return _exactly(document, rewrite, _unmark)
 
 
 def field(document: ColumnLike, key: str) -> Column:
@@ -65,9 +122,46 @@ def as_whole_number(value: ColumnLike) -> Column:
     return parse_id(F.regexp_replace(F.to_json(column(value)), r"\.0\z", ""))
 
 
-def canonical(value: ColumnLike) -> Column:
-    """One spelling for equal JSON values, whatever their key order, spacing and escapes.
+def canonical(text: ColumnLike) -> Column:
+    """One spelling for equal JSON values, whatever their key order, spacing, escapes and digits."""
+    parts = F.split(F.to_json(F.try_parse_json(_mark(column(text)))), f'"{_MARK}|{_MARK}"')
+    spelled = F.transform(
+        parts, lambda part, place: F.when(place % 2 == 0, part).otherwise(_normal_number(part))
+    )
+    return F.array_join(spelled, "")
 
-    The second reading makes numbers agree: 1e3 is first written as 1000.0, and that as 1000.
-    """
-    return F.to_json(F.try_parse_json(F.to_json(column(value))))
+
+def _normal_number(number: Column) -> Column:
+    """A number's significant digits and its exponent: 1000, 1e3 and 10.0e2 all become 1e3."""
+    mantissa = F.regexp_extract(number, r"[\d.]+", 0)
+    digits = F.regexp_replace(mantissa, r"\.", "")
+    trimmed, written = F.rtrim(digits, F.lit("0")), F.regexp_extract(number, r"[eE](.+)", 1)
+    shift = F.length(F.substring_index(mantissa, ".", 1)) - F.length(trimmed)
+    exponent = F.when(written == "", shift).otherwise(written.try_cast("decimal(36)") + shift)
+    sign = F.when(number.startswith("-"), "-").otherwise("")
+    spelled = F.concat(sign, F.ltrim(trimmed, F.lit("0")), F.lit("e"), exponent.cast("string"))
+    return F.when(trimmed == "", "0").otherwise(F.coalesce(spelled, number))
+
+
+def _exactly(
+    text: ColumnLike, parse: Callable[[Column], Column], unmark: Callable[[Column], Column]
+) -> Column:
+    """`parse(text)`, with the numbers hidden from the parser if it could change one of them."""
+    text = column(text)
+    return F.when(text.rlike(_FRAGILE_NUMBER), unmark(parse(_mark(text)))).otherwise(parse(text))
+
+
+def _mark(text: Column) -> Column:
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+
+
+def _unmark(text: Column) -> Column:
+    return F.regexp_replace(text, f'"?{_MARK}([^m]++){_MARK}"?', "$1")
+
+
+def _unmark_values(texts: Column) -> Column:
+    return F.transform_values(texts, lambda _, text: _unmark(text))
+
+
+def _variants(document: Column) -> Column:
+    return F.from_json(document, "map<string,variant>")

@@ -34,14 +34,8 @@ def clean_cards(
         F.when(is_live, coerce_number(json.field("document", amount_key))).alias("field2"),
         "card_json",
     )
-    others = F.map_filter(
-        F.from_json("card_json", "map<string,variant>"),
-        lambda key, _: ~key.isin(flag_key, amount_key),
-    )
-    replaced = F.map_from_arrays(
-        F.lit([flag_key, amount_key]), F.expr("array(field1::variant, field2::variant)")
-    )
-    return cleaned.withColumn("card_json", F.to_json(F.map_concat(others, replaced)))
+    replacements = {flag_key: "field1", amount_key: "field2"}
+    return cleaned.withColumn("card_json", json.with_members("card_json", replacements))
 
 
 def card_columns(

@@ -17,7 +17,7 @@ TABLE_NAME_PATTERN = '"name":"([a-zA-Z0-9_]*)"'
 
 def _record_texts(payload: str = "payload") -> Column:
     """The JSON text of each record in a table's body; null if the body is not usable."""
-    return json.parse_object(payload, "struct<value:array<string>>")["value"]
+    return json.elements(payload, "value")
 
 
 def discover_tables(catalogues: DataFrame, body_col: str = "payload") -> DataFrame:
@@ -33,9 +33,11 @@ def fetch_tables(service: Service, only: str | None = None) -> DataFrame:
     'no_answer', 'bad_body' or 'ok', and `records` holds each record's JSON text.
     """
     names = discover_tables(service.catalogues())
+    requests = names.selectExpr("site", "table_name || '/' AS url_path").distinct()
     if only is not None:
-        names = names.where(F.col("table_name") == only)
-    answers = service.answer(names.selectExpr("site", "table_name || '/' AS url_path").distinct())
+        # As a condition on the join key, this also reaches the scan of recorded answers.
+        requests = requests.where(F.col("url_path") == f"{only}/")
+    answers = service.answer(requests)
     parsed = answers.select(*REQUEST_KEY, "response_id", once(_record_texts()).alias("records"))
     return parsed.selectExpr(
         "site",
@@ -88,7 +90,7 @@ def pull_changes(responses: DataFrame, id_key: str = "Id") -> DataFrame:
     digests = records.withColumn("record", once(F.try_parse_json("text"))).withColumns(
         {
             "record_id": json.as_whole_number(json.field("record", id_key)),
-            "digest": F.unhex(F.sha2(json.canonical("record"), 256)),
+            "digest": F.unhex(F.sha2(json.canonical("text"), 256)),
         }
     )
     compared = (

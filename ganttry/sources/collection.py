@@ -11,14 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ganttry.common.ranking import latest_per_key
-from ganttry.common.scaling import collect_if_small
 from ganttry.common.workspace import checkpoint
 from ganttry.functions import json
 from ganttry.functions.core import ColumnLike
 from ganttry.sources.releases import publish, releases
 
 BOARD_KEY = "boardId"
-MAX_FIELDS = 2000
 
 
 @dataclass(frozen=True)
@@ -37,16 +35,11 @@ class MongoCollection:
         """Drop the collection and insert the documents of `cards`.
 
         Fields are sent as JSON text that the connector parses, so one field may hold many types.
+        The connector needs a column for every field name, so the names are collected.
         """
-        documents = cards.select(F.from_json("card_json", "map<string,variant>").alias("fields"))
-        names = documents.selectExpr("explode(map_keys(fields)) AS name").distinct()
-        listed = collect_if_small(names, MAX_FIELDS)
-        if listed is None:
-            raise ValueError(f"The cards have over {MAX_FIELDS} fields; back them up to a folder")
-        values = [
-            F.to_json(documents["fields"][name]).alias(name)
-            for name in sorted(listed["name"].to_pylist())
-        ]
+        documents = checkpoint(cards.select(json.member_texts("card_json").alias("fields")))
+        names = documents.selectExpr("explode(map_keys(fields)) AS name").distinct().toArrow()
+        values = [F.col("fields")[name].alias(name) for name in sorted(names["name"].to_pylist())]
         writer = documents.select(*values).write.format("mongodb").mode("overwrite")
         writer.save(**self._options, convertJson="any", ignoreNullValues=True)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +24,7 @@ def is_plan(path: str = "file_path") -> Column:
 
 def plan_documents(files: DataFrame) -> DataFrame:
     """One row per export. `document` maps keys to JSON text, or is null for an invalid file."""
-    return _documents(files, "map<string,string>")
+    return _documents(files, json.members)
 
 
 def plan_tables(documents: DataFrame) -> DataFrame:
@@ -31,7 +34,7 @@ def plan_tables(documents: DataFrame) -> DataFrame:
     """
     bodies = documents.selectExpr("file_id", "project", "explode(document) AS (table_name, body)")
     listed = F.expr("if(startswith(body, '{'), '[' || body || ']', body)")
-    records = F.from_json(listed, "array<string>")
+    records = json.elements(listed)
     return (
         bodies.where("left(body, 1) IN ('[', '{')")
         .select("file_id", "project", "table_name", once(records).alias("records"))
@@ -41,7 +44,8 @@ def plan_tables(documents: DataFrame) -> DataFrame:
 
 def task_blocks(files: DataFrame) -> DataFrame:
     """Whether each export is `readable`, and its `tasks` in blocks; null without that array."""
-    lists = _documents(files, "struct<tasks:array<string>>").selectExpr(
+    parse = partial(json.parse_object, schema="struct<tasks:array<string>>")
+    lists = _documents(files, parse).selectExpr(
         *FILE_COLUMNS, "document IS NOT NULL AS readable", "document.tasks"
     )
     return in_blocks(lists, "tasks", ["file_id"])
@@ -62,7 +66,7 @@ def plan_tasks(blocks: DataFrame) -> DataFrame:
     return tasks.select(*FILE_COLUMNS, "row_no", *values)
 
 
-def _documents(files: DataFrame, schema: str) -> DataFrame:
-    document = json.parse_object(F.expr("try_validate_utf8(string(file_bytes))"), schema)
+def _documents(files: DataFrame, parse: Callable[[Column], Column]) -> DataFrame:
+    document = parse(F.expr("try_validate_utf8(string(file_bytes))"))
     exports = with_project(files.where(is_plan()))
     return exports.select(*FILE_COLUMNS, "file_path", once(document).alias("document"))

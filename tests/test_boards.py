@@ -1,6 +1,8 @@
 import json
+from decimal import Decimal
 from pathlib import Path
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
@@ -32,6 +34,26 @@ def test_backup_cleans_two_fields_and_keeps_the_others(spark, tmp_path, output):
     ]
 
 
+def test_backup_keeps_numbers_that_no_double_can_hold(spark, output):
+    card = f'{{"boardId":"b","long":{"123" * 15},"deep":[1e400,12345678901234567.89],"field2":"7"}}'
+    backup = back_up_board(spark, frame(spark, "board_cards", [(1, "1", None, card)]), output, "b")
+    before, after = (
+        json.loads(text, parse_float=Decimal) for text in (card, backup.first().card_json)
+    )
+    assert after == {**before, "field1": False, "field2": 7}
+
+
+def test_a_database_takes_cards_with_thousands_of_fields(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(
+        DataFrameWriter, "save", lambda writer, **_: sent.extend(writer._df.collect())
+    )
+    cards = frame(spark, "card_json string", [[json.dumps({f"f{n}": n for n in range(2001)})]])
+    # The address is made up for the test.
+    MongoCollection("mongodb://database.invalid", "projects", "backup").replace(cards)
+    assert sent[0].asDict() == {f"f{n}": str(n) for n in range(2001)}
+
+
 def test_backup_is_replaced_whole_but_never_by_nothing(spark, tmp_path, output):
     first = export(tmp_path, "first", {"_id": "1", "boardId": "b"})
     second = export(tmp_path, "second", {"_id": "2", "boardId": "b"})

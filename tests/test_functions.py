@@ -48,7 +48,9 @@ def of_json(function):
         (of_json(json.json_type), {'"1"': "string", "1.5": "number", "null": "null"}),
         (of_json(json.json_type), {"{}": "object", "[1]": "array", "true": "boolean"}),
         (of_json(json.as_whole_number), {"5": 5, "50.0": 50, "5e0": 5, "5.5": None, '"5"': None}),
-        (of_json(json.canonical), {'{ "b":1e3, "a":"\\u0041" }': '{"a":"A","b":1000}'}),
+        (json.canonical, {'{ "b":1000, "a":"\\u0041 10" }': '{"a":"A 10","b":1e3}'}),
+        (json.canonical, {"[1e3,10.0E+2,1000.00000000000000000]": "[1e3,1e3,1e3]"}),
+        (json.canonical, {"[-0.0,0e9,-0.0250,1e400]": "[0,0,-25e-3,1e400]"}),
         (of_json(coercion.coerce_flag), {"true": True, "1.00": True, "2": False, '"true"': False}),
         (of_json(coercion.coerce_number), {'" 1e3"': 1000, "true": 1, '"true"': 0, "{}": 0}),
         (coercion.coerce_number, {"3.5": 3.5, "1d": 0, "NaN": 0, None: 0}),
@@ -72,6 +74,24 @@ def test_only_one_whole_json_object_parses(spark):
     assert parsed == [{"a": "1"}] + [None] * len(broken)
 
 
+@pytest.mark.parametrize("schema", ["map<string,string>", "struct<data:variant>"])
+def test_a_text_cannot_forge_the_end_of_the_frame(spark, schema):
+    # These texts are crafted on purpose.
+    tails = [",null,null,null] junk", ",null,{},null]", ",{}]", ',{"data":"end"}] junk', ',{"x":']
+    forged = ['{"data":"a"}' + tail for tail in tails]
+    assert applied(spark, lambda name: json.parse_object(name, schema), forged) == [None] * 5
+
+
+@pytest.mark.parametrize("number", ["12345678901234567.89", "1e400", "-1.5E-400", "9" * 43])
+def test_taking_json_apart_changes_no_number(spark, number):
+    record = f'{{"n":{number},"s":"\\"{number}\\\\","deep":[{{"m":{number}}},0.50]}}'
+    cells = {"n": number, "s": f'"{number}\\', "deep": f'[{{"m":{number}}},0.50]'}
+    broken = [f"{{{number}:1}}", f'{{"n":0{number}}}', f'{{"n":{number}}} x']
+    assert applied(spark, json.members, [record, *broken]) == [cells, None, None, None]
+    assert applied(spark, json.record_cells, [record]) == [cells]
+    assert applied(spark, json.elements, [f"[{record}, {number}]"]) == [[record, number]]
+
+
 def test_json_fields_may_have_any_name(spark):
     for key in ["a.b", "위험 설명", "it's", 'say "hi"', "Closed?", "x[0]"]:
         document = F.parse_json(F.to_json(F.create_map(F.lit(key), F.lit("found"))))

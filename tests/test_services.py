@@ -1,10 +1,14 @@
 import base64
 import time
+from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 from ganttry.jobs.services import extract_service
-from ganttry.sources.service import HttpService, http_get
-from tests.support import local, rows
+from ganttry.operators.service_tables import fetch_tables, pull_changes
+from ganttry.sources.service import HttpService, RecordedService, http_get
+from ganttry.sources.tables import load
+from tests.support import frame, local, plan_of, rows
 
 # The address and the credentials are made up for the test.
 BASE_URL, USER, PASSWORD = "https://service.invalid/api", "made-up-user", "made-up-password"
@@ -44,3 +48,22 @@ def test_live_service_is_copied_with_one_paced_request_per_table(spark, tmp_path
 def test_default_transport_decodes_the_body(tmp_path):
     (tmp_path / "body").write_text("위험", encoding="utf-8")
     assert http_get((tmp_path / "body").as_uri(), {}) == "위험"
+
+
+def test_long_numbers_are_copied_and_compared_exactly(spark, output):
+    def pull(number, first, second):
+        body = f'{{"value":[{{"Id":1,"n":{first}}},{{"Id":2,"n":{second}}}]}}'
+        return number, "north", "T/", datetime(2024, 1, number), 200, body
+
+    catalogue = 0, "north", "", datetime(2024, 1, 1), 200, '"name":"T"'
+    pulls = pull(1, "12345678901234567.88", "10e399"), pull(2, "12345678901234567.89", "1e400")
+    responses = frame(spark, "service_responses", [catalogue, *pulls])
+    assert rows(pull_changes(responses), "record_id", "change_kind") == [(1, "changed")]
+    copied = rows(extract_service(RecordedService(responses), output).table("rows"), "cells")
+    assert [Decimal(cells[1]) for (cells,) in copied] == [Decimal("12345678901234567.89"), 10**400]
+
+
+def test_asking_for_one_table_scans_only_its_answers(spark, odd_folder):
+    fetched = fetch_tables(RecordedService(load(spark, odd_folder, "service_responses")), "Risks")
+    filters = [line for line in plan_of(fetched).splitlines() if "Filter" in line]
+    assert any("http_status" in line and "= Risks/" in line for line in filters)
