@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The folders that `stage` has made in this run.
+_STAGED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
@@ -57,7 +61,15 @@ def stage(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_path(spark, "stage")
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    staged = spark.read.schema(frame.schema).parquet(path)
+    _STAGED[staged] = path
+    return staged
+
+
+def discard(*staged: DataFrame) -> None:
+    """Delete results of `stage` that nothing will read again. Any other frame is an error."""
+    for frame in staged:
+        Location(frame.sparkSession, _STAGED.pop(frame)).discard()
 
 
 def stage_and_count(frame: DataFrame, counted: str = "*") -> tuple[DataFrame, int]:

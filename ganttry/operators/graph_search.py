@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ganttry.common.scaling import skew_join
-from ganttry.common.workspace import stage, stage_and_count
+from ganttry.common.workspace import discard, stage, stage_and_count
 from ganttry.operators.word_graph import MIN_DEGREE, edges_among, node_degrees
 
 MAX_TASK_EDGES = 50_000
@@ -43,7 +43,8 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
         merges.append(stage(choices.groupBy("word").agg(leader)))
         moved = _follow(_follow(edges, "src", merges[-1]), "dst", merges[-1]).where("src != dst")
         ordered = moved.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-        edges, left = stage_and_count(ordered.distinct())
+        earlier, (edges, left) = edges, stage_and_count(ordered.distinct())
+        discard(earlier)
         if left <= max_task_edges:
             break
     node_type = edges.schema["src"].dataType.simpleString()
@@ -64,7 +65,8 @@ def degree_core(
     while True:
         before = left
         strong = node_degrees(edges).where(f"degree >= {int(min_degree)}")
-        edges, left = stage_and_count(edges_among(edges, strong))
+        earlier, (edges, left) = edges, stage_and_count(edges_among(edges, strong))
+        discard(earlier)
         if left == before:
             return node_degrees(edges).toDF("word", "core_degree")
         if left <= max_task_edges:

@@ -1,10 +1,12 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from ganttry.common import ranking, scaling
-from ganttry.common.workspace import checkpoint, scratch_path, stage, stage_and_count
+from ganttry.common.workspace import checkpoint, discard, scratch_path, stage, stage_and_count
 from ganttry.operators.splitting import hold_out, train_test_split
-from tests.support import frame, plan_of, rows
+from tests.support import frame, local, plan_of, rows
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +65,16 @@ def test_staging_counts_rows_and_values(lopsided):
     assert (rows(empty), count) == ([], 0)
 
 
+def test_only_staged_tables_can_be_discarded(spark):
+    staged = stage(spark.range(1))
+    path = staged.inputFiles()[0]
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(path))
+    assert os.path.exists(local(path))
+    discard(staged)
+    assert not os.path.exists(local(path))
+
+
 def test_rows_are_numbered_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
