@@ -1,12 +1,12 @@
 """Exact search of a register's sentences for a table of queries.
 
-Queries go to the tasks in blocks of bounded size. A task scores a batch of sentences against a
-block with one matrix product and keeps only the batch's best matches, so what is shuffled grows
-with the number of batches, not with sentences times queries.
+A task scores a batch of sentences against a block of queries with one matrix product and keeps only
+the batch's matches, so its output does not grow with sentences times queries. A single block goes
+to the tasks with their code. More queries than that meet the sentences in tiles.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property, reduce
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -14,14 +14,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from ganttry.common.ranking import number_rows, top_per_group
+from ganttry.common.ranking import top_per_group
 from ganttry.common.scaling import collect_if_small
 from ganttry.common.workspace import checkpoint
 from ganttry.functions.text import piece_count
 from ganttry.functions.vectors import from_matrix, is_nonzero, to_matrix, unit_rows
 from ganttry.operators.embedding import TextEncoder
+from ganttry.operators.tiles import per_cell
 
 QUERIES_PER_BLOCK = 512
 SCORE_DECIMALS = 9
@@ -31,6 +32,9 @@ SCORE_DECIMALS = 9
 OVERLONG_PIECES = 77
 OVERLONG_SCORE = -999.0
 
+# From a batch of encoded sentences and a block of queries to the columns of a result, if any.
+Comparison = Callable[[pa.Table, pa.Table], list | None]
+
 
 def best_columns(
     costs: np.ndarray, count: int, owners: np.ndarray | None = None
@@ -107,90 +111,101 @@ class SentenceSearch:
         self, sentences: DataFrame, id_col: str, count: int = 1, by: Sequence[str] = ()
     ) -> DataFrame:
         """The `best` matches of each batch, with the number of sentences `compared` in it."""
-        by_cosine, measure = self.by_cosine, self.measure
-        schema = StructType([*sentences.schema, self.queries.schema["query_id"]])
-        schema = schema.add(measure, "double").add("compared", "long")
+        by_cosine = self.by_cosine
 
-        def per_batch(encoded: DataFrame, block: pa.Table) -> DataFrame:
-            def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for batch in batches:
-                    batch = batch.filter(batch["vector"].is_valid())
-                    if batch.num_rows and block.num_rows:
-                        columns = _best_in_batch(batch, block, by_cosine, id_col, count, by)
-                        yield pa.record_batch(columns, names=schema.names)
+        def choose(batch: pa.Table, block: pa.Table) -> list | None:
+            batch = batch.filter(batch["vector"].is_valid())
+            return _best_in_batch(batch, block, by_cosine, id_col, count, by) if batch else None
 
-            return encoded.select(*sentences.columns, "vector").mapInArrow(choose, schema)
+        return self._compare(sentences, choose, self._matches(sentences).add("compared", "long"))
 
-        return self._per_block(sentences, per_batch)
+    def scores(self, sentences: DataFrame, limit: float | None = None) -> DataFrame:
+        """One row per sentence and query, with query_id and the measure added.
 
-    def scores(self, sentences: DataFrame) -> DataFrame:
-        """One row per sentence and query, with query_id and the measure added."""
+        With a `limit`, only distances up to it or scores from it on ever leave the tasks.
+        """
+        by_cosine = self.by_cosine
 
-        def per_query(encoded: DataFrame, block: pa.Table) -> DataFrame:
-            return self._each_query(self._with_scores(encoded, block), block).selectExpr(
-                "query_id", *sentences.columns, f"scores[query_no] AS {self.measure}"
-            )
+        def listed(batch: pa.Table, block: pa.Table) -> list:
+            scores = _all_scores(batch, block, by_cosine)
+            if limit is None:
+                rows, columns = np.indices(scores.shape).reshape(2, -1)
+            else:
+                rows, columns = np.nonzero(scores <= limit if by_cosine else scores >= limit)
+            chosen = batch.drop_columns("vector").take(rows)
+            values = pa.array(scores[rows, columns], from_pandas=True)
+            return [*chosen.columns, block["query_id"].take(columns), values]
 
-        return self._per_block(sentences, per_query)
+        compared = self._compare(sentences, listed, self._matches(sentences))
+        return compared.select("query_id", *sentences.columns, self.measure)
 
     def score_lists(self, sentences: DataFrame, id_col: str) -> DataFrame:
         """One row per text and query, with its sentences' `distances` or `scores` in order."""
-
-        def per_text(encoded: DataFrame, block: pa.Table) -> DataFrame:
-            in_order = F.expr("sort_array(collect_list(struct(sent_no, scores))).scores AS scores")
-            texts = self._with_scores(encoded, block).groupBy(id_col).agg(in_order)
-            return self._each_query(texts, block).selectExpr(
+        by_cosine = self.by_cosine
+
+        def per_sentence(batch: pa.Table, block: pa.Table) -> list:
+            asked = pa.ListArray.from_arrays([0, len(block)], block["query_id"].combine_chunks())
+            scores = from_matrix(_all_scores(batch, block, by_cosine))
+            return [batch[id_col], batch["sent_no"], asked.take(np.zeros(len(batch), int)), scores]
+
+        schema = StructType([*sentences.select(id_col, "sent_no").schema])
+        schema.add("query_ids", ArrayType(self.queries.schema["query_id"].dataType))
+        schema.add("scores", ArrayType(DoubleType()))
+        return (
+            self._compare(sentences, per_sentence, schema)
+            .groupBy(id_col, "query_ids")
+            .agg(F.expr("sort_array(collect_list(struct(sent_no, scores))).scores AS scores"))
+            .selectExpr("*", "posexplode(query_ids) AS (query_no, query_id)")
+            .selectExpr(
                 "query_id", id_col, f"transform(scores, one -> one[query_no]) AS {self.measure}s"
             )
-
-        return self._per_block(sentences, per_text)
+        )
 
     @cached_property
     def _only_block(self) -> pa.Table | None:
         return collect_if_small(self.queries, self.queries_per_block)
 
-    def _per_block(
-        self, sentences: DataFrame, compare: Callable[[DataFrame, pa.Table], DataFrame]
-    ) -> DataFrame:
-        text = F.col("sentence")
+    def _matches(self, sentences: DataFrame) -> StructType:
+        schema = StructType([*sentences.schema, self.queries.schema["query_id"]])
+        return schema.add(self.measure, "double")
+
+    def _compare(self, sentences: DataFrame, compare: Comparison, schema: StructType) -> DataFrame:
+        """Apply `compare` so that every sentence meets every query once."""
+        text, names = F.col("sentence"), [*sentences.columns, "vector"]
         if not self.by_cosine:
             text = F.when(piece_count(text) < OVERLONG_PIECES, text)
-        encoded = self.encoder.encode(sentences, text, "vector")
-        if self._only_block is not None:
-            return compare(encoded, self._only_block)
-        encoded, size = checkpoint(encoded), self.queries_per_block
-        numbered = number_rows(self.queries, ["query_id"], "number", start=0)
-        blocks = (
-            numbered.where(f"number BETWEEN {first} AND {first + size - 1}").toArrow()
-            for first in range(0, numbered.count(), size)
-        )
-        return reduce(DataFrame.union, (checkpoint(compare(encoded, block)) for block in blocks))
+        encoded = self.encoder.encode(sentences, text, "vector").select(*names)
+
+        def per_tile(block: pa.Table, batch: pa.Table) -> pa.Table | None:
+            columns = compare(batch.select(names), block) if batch and block else None
+            return columns and pa.table(columns, names=schema.names)
+
+        if (only_block := self._only_block) is None:
+            sides = (
+                checkpoint(side.withColumn("cell", F.lit(0))) for side in (self.queries, encoded)
+            )
+            return per_cell(*sides, per_tile, schema, True, self.queries_per_block)
 
-    def _with_scores(self, encoded: DataFrame, block: pa.Table) -> DataFrame:
-        """Replace `vector` by `scores`, with one element per query of `block`."""
-        queries, by_cosine = to_matrix(block["vector"]), self.by_cosine
+        def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if result := per_tile(only_block, pa.table(batch)):
+                    yield from result.to_batches()
 
-        def score(vectors: pa.Array) -> pa.Array:
-            scores = np.full((len(vectors), len(queries)), OVERLONG_SCORE)
-            present = vectors.is_valid().to_numpy(zero_copy_only=False)
-            if present.any() and len(queries):
-                matrix = to_matrix(vectors.drop_null())
-                scores[present] = (
-                    cosine_distances(matrix, queries) if by_cosine else matrix @ queries.T
-                )
-            return from_matrix(scores)
+        return encoded.mapInArrow(per_batch, schema)
 
-        scores = F.arrow_udf(score, "array<double>")("vector")
-        return encoded.withColumn("scores", scores).drop("vector")
 
-    def _each_query(self, frame: DataFrame, block: pa.Table) -> DataFrame:
-        id_type = self.queries.schema["query_id"].dataType.simpleString()
-        query_ids = F.lit(block["query_id"].to_pylist()).cast(f"array<{id_type}>")
-        return frame.select("*", F.posexplode(query_ids).alias("query_no", "query_id"))
+def _all_scores(batch: pa.Table, block: pa.Table, by_cosine: bool) -> np.ndarray:
+    """The measure of each sentence for each query."""
+    scores = np.full((len(batch), len(block)), OVERLONG_SCORE)
+    present = batch["vector"].is_valid().to_numpy()
+    if present.any():
+        matrix, queries = to_matrix(batch["vector"].drop_null()), to_matrix(block["vector"])
+        scores[present] = cosine_distances(matrix, queries) if by_cosine else matrix @ queries.T
+    return scores
 
 
 def _best_in_batch(
-    batch: pa.RecordBatch,
+    batch: pa.Table,
     block: pa.Table,
     by_cosine: bool,
     id_col: str,

@@ -8,16 +8,15 @@ so searching n vectors for n queries takes about n log n work. Only the root's c
 
 import json
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ganttry.common.ranking import top_per_group
@@ -27,6 +26,7 @@ from ganttry.common.workspace import checkpoint, stage, stage_and_count
 from ganttry.functions.core import once
 from ganttry.functions.vectors import from_matrix, is_nonzero, to_matrix, unit_rows
 from ganttry.operators.similarity import best_columns, cosine_distances, value_codes
+from ganttry.operators.tiles import per_cell
 from ganttry.sources.releases import latest_release, publish
 
 CELL_VECTORS = 512
@@ -36,7 +36,6 @@ WIDENING = 8
 CROWDING = 8
 SAMPLES_PER_CENTROID = 32
 KMEANS_STEPS = 8
-TILE_ROWS = 2048
 MAX_LISTED_CELLS = 1000
 
 
@@ -137,7 +136,7 @@ class VectorIndex:
                 members = members.where(F.col("cell").isin(reached["cell"].to_pylist()))
         fields = [routes.schema["query_id"], members.schema["item"], members.schema["part"]]
         schema = StructType(fields).add("distance", "double")
-        matches = _per_cell(routes, members, partial(_compare, count), schema, split_right=True)
+        matches = per_cell(routes, members, partial(_compare, count), schema, split_right=True)
         order = ["distance", "item", "part"]
         per_item = top_per_group(matches.repartition("query_id"), ["query_id", "item"], order, 1)
         return top_per_group(per_item.drop("place"), ["query_id"], order, count)
@@ -227,7 +226,7 @@ def _descend(rows: DataFrame, level: DataFrame, probes: int) -> DataFrame:
             return part
         return _route(part, to_matrix(centroids.sort_by("child")["vector"]), probes)
 
-    return _per_cell(rows, level, route, rows.schema, split_right=False)
+    return per_cell(rows, level, route, rows.schema, split_right=False)
 
 
 def _compare(count: int, queries: pa.Table, members: pa.Table) -> pa.Table | None:
@@ -241,44 +240,3 @@ def _compare(count: int, queries: pa.Table, members: pa.Table) -> pa.Table | Non
         [queries["query_id"].take(rows), *chosen.columns, found],
         names=["query_id", "item", "part", "distance"],
     )
-
-
-def _per_cell(
-    left: DataFrame,
-    right: DataFrame,
-    combine: Callable[[pa.Table, pa.Table], pa.Table | None],
-    schema: StructType,
-    split_right: bool,
-) -> DataFrame:
-    """Apply `combine` to the rows that the two sides have in each cell of `left`.
-
-    The left side of a cell is cut into slices of about `TILE_ROWS`, and so is the right side if
-    `split_right`. Every slice meets every slice of the other side, in a group of its own.
-    """
-    arrow_schema = to_arrow_schema(schema.toNullable())
-    sides = left.selectExpr("cell", "true AS is_left")
-    if split_right:
-        sides = sides.union(right.selectExpr("cell", "false"))
-    tiling = sides.groupBy("cell").agg(
-        F.expr(f"int(ceil(count_if(is_left) / {TILE_ROWS})) AS left_slices"),
-        F.expr(f"greatest(1, int(ceil(count_if(NOT is_left) / {TILE_ROWS}))) AS right_slices"),
-    )
-    tiling = stage(tiling.where("left_slices > 0"))
-
-    def tiles(side: DataFrame, own: str, other: str) -> GroupedData:
-        identity = ", ".join(name for name in side.columns if name != "vector")
-        sliced = skew_join(side, tiling, ["cell"]).selectExpr(
-            *side.columns,
-            f"pmod(hash({identity}), {own}_slices) AS {own}_slice",
-            f"explode(sequence(0, {other}_slices - 1)) AS {other}_slice",
-        )
-        return sliced.groupBy("cell", "left_slice", "right_slice")
-
-    def per_tile(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
-        result = combine(left_rows, right_rows) if left_rows.num_rows else None
-        if result is None:
-            return arrow_schema.empty_table()
-        return result.select(arrow_schema.names).cast(arrow_schema)
-
-    paired = tiles(left, "left", "right").cogroup(tiles(right, "right", "left"))
-    return paired.applyInArrow(per_tile, schema.toNullable())

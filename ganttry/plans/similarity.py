@@ -73,8 +73,7 @@ def sentence_dot_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def related_risk_sentences(spark: SparkSession, folder: str) -> DataFrame:
     """All sentences within a cosine distance of 0.15 of each query, however many there are."""
-    scored = _comparison(spark, folder, "cosine").scores(_sentences(spark, folder))
-    return scored.where("distance <= 0.15")
+    return _comparison(spark, folder, "cosine").scores(_sentences(spark, folder), limit=0.15)
 
 
 def similar_risks_indexed(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,6 +49,17 @@ def test_dot_scores_mark_overlong_sentences_and_need_to_be_positive(spark, compa
     assert rows(search.best(sentences, "id")) == []
 
 
+def test_a_limit_is_applied_in_the_tasks_after_one_embedding(spark, compass):
+    sentences = frame(
+        spark, "id long, sent_no int, sentence string", [(1, 0, "far"), (2, 0, "west")]
+    )
+    close = SentenceSearch(
+        frame(spark, "risk_queries", [(5, "east")]), compass
+    ).scores(sentences, 0.15)
+    assert plan_of(close).count("ArrowEvalPython") == 1 and "Filter" not in plan_of(close)
+    assert rows(close) == [(5, 1, 0, "far", 0)]
+
+
 def test_no_usable_query_gives_no_rows(spark, compass):
     sentences = frame(spark, "id long, sent_no int, sentence string", [(1, 0, "east")])
     search = SentenceSearch(frame(spark, "risk_queries", [(1, None), (2, "unknown")]), compass)
