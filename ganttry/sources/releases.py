@@ -13,6 +13,8 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,7 +28,15 @@ RELEASE_NAME = re.compile(r"release-(\d+)-[0-9a-f]+")
 # File systems that rename a folder in one step. Object stores would copy it instead.
 RENAMING_SCHEMES = ("file:", "hdfs:", "viewfs:", "abfs:", "abfss:")
 
-Part = DataFrame | Callable[[str], object]
+
+class Bucketed(NamedTuple):
+    """A table that is stored in one subfolder for each value of `column`, without that column."""
+
+    rows: DataFrame
+    column: str
+
+
+Part = DataFrame | Bucketed | Callable[[str], object]
 
 
 @dataclass(frozen=True)
@@ -44,13 +54,12 @@ class Release:
 
     def table(self, name: str) -> DataFrame:
         """The stored table `name`."""
-        return read_tables([self], name)
-
+        return self.read_like(name, [self.part_path(name)])
 
-def read_tables(chosen: Sequence[Release], name: str) -> DataFrame:
-    """The rows of the table `name` in all the `chosen` releases, as one scan."""
-    schema = StructType.fromJson(chosen[0].schemas[name])
-    return chosen[0].spark.read.schema(schema).parquet(*(one.part_path(name) for one in chosen))
+    def read_like(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """One scan of `folders` that hold rows like those of the table `name`."""
+        schema = StructType.fromJson(self.schemas[name])
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
 
 def releases(spark: SparkSession, folder: str) -> Iterator[Release]:
@@ -69,12 +78,28 @@ def latest_release(spark: SparkSession, folder: str) -> Release:
     raise FileNotFoundError(f"{folder} holds no complete release")
 
 
+def appended_rows(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table `name` of a stream that appends: the rows of all its releases so far.
+
+    A stream starts a release only when the one before is complete. So apart from the latest, a
+    manifest is looked for only where a stopped run has left two folders with the same number.
+    """
+    latest, paths = latest_release(spark, folder), []
+    matches = filter(None, map(RELEASE_NAME.fullmatch, sorted(Location(spark, folder).children())))
+    for number, attempts in groupby(matches, lambda match: int(match[1])):
+        attempts = [f"{folder}/{match[0]}" for match in attempts if number <= latest.number]
+        if len(attempts) > 1:
+            attempts = [path for path in attempts if Location(spark, f"{path}/{MANIFEST}").exists()]
+        paths += [f"{path}/{name}" for path in attempts]
+    return latest.read_like(name, paths)
+
+
 def publish(
     spark: SparkSession, folder: str, parts: Mapping[str, Part], number: int | None = None
 ) -> Release:
     """Add a release to `folder`, numbered after the latest one unless `number` is given.
 
-    A part is a DataFrame, stored as Parquet, or a function that writes to the path it is given.
+    A part is a table, stored as Parquet, or a function that writes to the path it is given.
     """
     if number is None:
         number = next((release.number + 1 for release in releases(spark, folder)), 0)
@@ -82,8 +107,14 @@ def publish(
     name = f"release-{number:010d}-{uuid.uuid4().hex[:12]}"
     path = f"{folder}/{name}"
     draft = Location(spark, f"{folder}/_{name}" if folder.startswith(RENAMING_SCHEMES) else path)
-    tables = {key: part for key, part in parts.items() if isinstance(part, DataFrame)}
-    writers = {**parts, **{key: table.write.parquet for key, table in tables.items()}}
+    tables, writers = {}, dict(parts)
+    for key, part in parts.items():
+        if isinstance(part, Bucketed):
+            gathered = part.rows.hint("rebalance", part.column)
+            tables[key] = part.rows.drop(part.column)
+            writers[key] = gathered.write.partitionBy(part.column).parquet
+        elif isinstance(part, DataFrame):
+            tables[key], writers[key] = part, part.write.parquet
     writes = [partial(write, f"{draft.path}/{key}") for key, write in writers.items()]
     try:
         side_by_side(spark, writes)

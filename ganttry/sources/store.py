@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ganttry.common.ranking import latest_per_key
 from ganttry.common.scaling import skew_join
-from ganttry.sources.releases import Part, Release, publish, read_tables, releases
+from ganttry.common.storage import Location
+from ganttry.sources.releases import Bucketed, Part, Release, publish, releases
+
+BUCKETS = 8
 
 
 @dataclass(frozen=True)
@@ -19,7 +23,11 @@ class KeyedStore:
 
     Each update is a release that holds only the changed rows. Every `compact_every` releases, one
     holds all current rows instead, so a read never opens more than that many. With `many_rows`, a
-    version of a key is a set of rows that is replaced as a whole. One writer at a time.
+    version of a key is a set of rows that is replaced as a whole.
+
+    Keys are hashed into `buckets`, and an update reads only those that it touches, so choose many
+    more than a usual update has keys. The number may change from one run to the next. There is one
+    writer at a time, which lists the folder once and then remembers what it adds.
     """
 
     spark: SparkSession
@@ -28,29 +36,27 @@ class KeyedStore:
     version: Sequence[str]
     many_rows: bool = False
     compact_every: int = 16
+    buckets: int = BUCKETS
 
     def read(self) -> DataFrame:
         """The current rows."""
-        live = self._live_releases()
+        live = self._list_live()
         if not live:
             raise FileNotFoundError(f"{self.folder} holds no complete release")
-        stored = read_tables(live, "rows")
-        return stored if len(live) == 1 else self.newest(stored)
+        return _all_rows(live) if len(live) == 1 else self.newest(_all_rows(live))
 
     def lookup(self, rows: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in `rows`, which has the store's columns."""
-        live = self._live_releases()
-        if not live:
+        if not self._live:
             return rows.limit(0)
         keys = rows.select(*self.key).distinct()
-        return self.newest(read_tables(live, "rows").join(keys, list(self.key), "left_semi"))
+        return self.newest(self._buckets_of(rows).join(keys, list(self.key), "left_semi"))
 
     def merge(self, rows: DataFrame) -> Release:
         """Store those of `rows` that are newer than what is held. Repeating it changes nothing."""
-        live = self._live_releases()
-        if not live:
+        if not self._live:
             return self.append(self.newest(rows))
-        held = self._versions(read_tables(live, "rows")).withColumnRenamed("_version", "_held")
+        held = self._versions(self._buckets_of(rows)).withColumnRenamed("_version", "_held")
         compared = self._versions(rows).join(held, list(self.key), "left")
         newer = compared.where("_held IS NULL OR _version > _held").drop("_held")
         return self.append(self._rows_at(rows if self.many_rows else self.newest(rows), newer))
@@ -59,12 +65,16 @@ class KeyedStore:
         self, changes: DataFrame, number: int | None = None, also: Mapping[str, Part] | None = None
     ) -> Release:
         """Store `changes`, which must all be newer than what is held, with the parts in `also`."""
-        live = self._live_releases()
+        live = self._live
         if number is None:
             number = live[0].number + 1 if live else 0
-        if live and self._generation(number) != self._generation(live[0].number):
-            changes = self.newest(read_tables(live, "rows").unionByName(changes))
-        return publish(self.spark, self.folder, {"rows": changes, **(also or {})}, number)
+        compacts = live and self._generation(number) != self._generation(live[0].number)
+        if compacts:
+            changes = self.newest(changes.unionByName(_all_rows(live)))
+        rows = Bucketed(changes.withColumn(self._bucket_name, self._bucket()), self._bucket_name)
+        release = publish(changes.sparkSession, self.folder, {"rows": rows, **(also or {})}, number)
+        live[:] = [release] if compacts else [release, *live]
+        return release
 
     def newest(self, rows: DataFrame) -> DataFrame:
         """Of `rows`, those with their key's greatest version."""
@@ -82,10 +92,37 @@ class KeyedStore:
     def _generation(self, number: int) -> int:
         return number // self.compact_every
 
-    def _live_releases(self) -> list[Release]:
+    @property
+    def _bucket_name(self) -> str:
+        return f"bucket_of_{self.buckets}"
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets))
+
+    def _buckets_of(self, rows: DataFrame) -> DataFrame:
+        """All stored versions in the buckets that the keys of `rows` fall into."""
+        touched = {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
+        skipped = {f"{self._bucket_name}={n}" for n in range(self.buckets) if n not in touched}
+        folders = [
+            f"{release.part_path('rows')}/{name}"
+            for release in self._live
+            for name in Location(self.spark, release.part_path("rows")).children()
+            if name not in skipped and not name.startswith(("_", "."))
+        ]
+        return self._live[0].read_like("rows", folders)
+
+    @cached_property
+    def _live(self) -> list[Release]:
+        return self._list_live()
+
+    def _list_live(self) -> list[Release]:
         live: list[Release] = []
         for release in releases(self.spark, self.folder):
             if live and self._generation(release.number) != self._generation(live[0].number):
                 break
             live.append(release)
         return live
+
+
+def _all_rows(live: Sequence[Release]) -> DataFrame:
+    return live[0].read_like("rows", [release.part_path("rows") for release in live])

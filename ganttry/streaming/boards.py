@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ganttry.common.workspace import checkpoint
 from ganttry.operators.cards import clean_cards
-from ganttry.sources.releases import latest_release, releases
-from ganttry.sources.store import KeyedStore
+from ganttry.sources.releases import Release, latest_release
+from ganttry.sources.store import BUCKETS, KeyedStore
 from ganttry.streaming.runner import start_stream
 
 # Amounts are summed as decimals within bands of nine orders of magnitude. Taking an amount back
@@ -20,28 +20,29 @@ _SUMS = ("card_count", "flagged_count", "units", "infinities")
 
 
 def track_board_totals(
-    saves: DataFrame, output: str, interval: str | None = None
+    saves: DataFrame, output: str, interval: str | None = None, buckets: int = BUCKETS
 ) -> StreamingQuery:
     """Keep each board's totals current; read them with `board_totals`.
 
     A batch takes back what its cards contributed before and adds what they contribute now, so no
-    board is ever summed again in full. Repeated and late older saves change nothing.
+    board is ever summed again in full. Repeated and late older saves change nothing. The cards are
+    kept in a `KeyedStore` with so many `buckets`.
     """
+    store = KeyedStore(saves.sparkSession, output, ["card_id"], ["save_id"], buckets=buckets)
 
-    def publish_batch(batch: DataFrame, number: int) -> None:
-        store = KeyedStore(batch.sparkSession, output, ["card_id"], ["save_id"])
-        arrived = clean_cards(batch).drop("card_json", "is_live")
+    def publish_batch(batch: DataFrame, number: int, previous: Release | None) -> Release:
+        arrived = checkpoint(store.newest(clean_cards(batch).drop("card_json", "is_live")))
         held = store.lookup(arrived).selectExpr("card_id", "struct(*) AS old")
-        compared = store.newest(arrived).selectExpr("card_id", "struct(*) AS new")
+        compared = arrived.selectExpr("card_id", "struct(*) AS new")
         changes = checkpoint(
             compared.join(held, "card_id", "left").where("old IS NULL OR new.save_id > old.save_id")
         )
         ledger = _contributions(changes, "new", 1).union(_contributions(changes, "old", -1))
-        if previous := next(releases(batch.sparkSession, output), None):
+        if previous:
             ledger = ledger.unionByName(previous.table("totals"))
         sums = [F.sum(name).alias(name) for name in _SUMS]
         totals = ledger.groupBy("board_id", "band").agg(*sums).where("card_count > 0")
-        store.append(changes.select("new.*"), number, {"totals": totals})
+        return store.append(changes.select("new.*"), number, {"totals": totals})
 
     return start_stream(saves, output, publish_batch, interval)
 

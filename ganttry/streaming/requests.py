@@ -19,8 +19,8 @@ from ganttry.functions import json
 from ganttry.functions.core import once
 from ganttry.models.model import Model
 from ganttry.operators.embedding import TextEncoder
-from ganttry.sources.releases import latest_release, publish, releases
-from ganttry.streaming.runner import appended_rows, start_stream
+from ganttry.sources.releases import Release, appended_rows, latest_release, publish
+from ganttry.streaming.runner import start_stream
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def answer_requests(
     if (len(inputs.categories), len(inputs.texts), len(inputs.numbers)) != (1, 1, 0):
         raise ValueError(f"A request has one category and one text; the model needs {inputs.names}")
 
-    def publish_batch(batch: DataFrame, number: int) -> None:
+    def publish_batch(batch: DataFrame, number: int, previous: Release | None) -> Release:
         kept = ["request_id", "sent_at", "is_valid", "payload"]
         parsed = parse_requests(batch).select(*kept, "category", "text").toDF(*kept, *inputs.names)
         scored = checkpoint(model.transform(parsed, "score").select(*kept, "score"))
@@ -72,7 +72,7 @@ def answer_requests(
             "answers": scored.drop("payload"),
             "quarantine": scored.where("NOT is_valid").drop("is_valid", "score"),
         }
-        publish(batch.sparkSession, output, parts, number)
+        return publish(batch.sparkSession, output, parts, number)
 
     return start_stream(first_deliveries(requests), output, publish_batch, interval)
 
@@ -93,7 +93,7 @@ def monitor_requests(
     known = stage(categories.toDF("category").distinct().withColumn("is_known", F.lit(True)))
     counts = ("request_count", "invalid_count", "unseen_count")
 
-    def publish_batch(batch: DataFrame, number: int) -> None:
+    def publish_batch(batch: DataFrame, number: int, previous: Release | None) -> Release:
         parsed = parse_requests(batch).select("sent_at", "is_valid", "category")
         days = skew_join(parsed, known, ["category"], "left").selectExpr(
             "date(sent_at) AS sent_date",
@@ -101,10 +101,10 @@ def monitor_requests(
             "bigint(NOT is_valid) AS invalid_count",
             "bigint(is_valid AND is_known IS NULL) AS unseen_count",
         )
-        if previous := next(releases(batch.sparkSession, output), None):
+        if previous:
             days = days.unionByName(previous.table("days"))
         totals = days.groupBy("sent_date").agg(*(F.sum(name).alias(name) for name in counts))
-        publish(batch.sparkSession, output, {"days": totals}, number)
+        return publish(batch.sparkSession, output, {"days": totals}, number)
 
     return start_stream(first_deliveries(requests), output, publish_batch, interval)
 

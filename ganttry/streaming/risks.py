@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ganttry.common.workspace import checkpoint
 from ganttry.operators import words
 from ganttry.operators.embedding import TextEncoder
 from ganttry.operators.similarity import SentenceSearch
 from ganttry.operators.words import DEFAULT_RULES, StopWords, WordRules
-from ganttry.sources.releases import latest_release, publish, releases
-from ganttry.sources.store import KeyedStore
+from ganttry.sources.releases import Release, latest_release, publish
+from ganttry.sources.store import BUCKETS, KeyedStore
 from ganttry.streaming.runner import start_stream
 
 
@@ -22,22 +23,27 @@ def track_word_pairs(
     rules: WordRules = DEFAULT_RULES,
     text_col: str = "risk_description",
     interval: str | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Keep the count of every undirected word pair current; read them with `word_pair_totals`.
 
-    Counts live in Spark's state store, and a batch writes only the pairs that it changed. There is
+    Pairs are formed inside each batch, so the stop list may have any size. Counts are kept in a
+    `KeyedStore` with so many `buckets`, and a batch writes only the pairs that it changed. There is
     no watermark, so no risk is ever too late to count.
     """
-    counts = (
-        words.without_direction(words.text_pairs(risks, text_col, ["risk_id"], stop_words, rules))
-        .groupBy("src", "dst")
-        .agg(F.expr("count(*) AS weight"), F.expr("max(risk_id) AS last_risk_id"))
-    )
+    store = _pair_store(risks.sparkSession, output, buckets)
+    totals = F.expr("sum(weight) AS weight"), F.expr("max(last_risk_id) AS last_risk_id")
 
-    def publish_batch(changed: DataFrame, number: int) -> None:
-        _pair_store(changed.sparkSession, output).append(changed, number)
+    def publish_batch(batch: DataFrame, number: int, previous: Release | None) -> Release:
+        pairs = words.without_direction(
+            words.text_pairs(batch, text_col, ["risk_id"], stop_words, rules)
+        )
+        weighted = pairs.selectExpr("src", "dst", "1L AS weight", "risk_id AS last_risk_id")
+        added = checkpoint(weighted.groupBy("src", "dst").agg(*totals))
+        changed = added.unionByName(store.lookup(added)).groupBy("src", "dst").agg(*totals)
+        return store.append(changed, number)
 
-    return start_stream(counts, output, publish_batch, interval, mode="update")
+    return start_stream(risks.select("risk_id", text_col), output, publish_batch, interval)
 
 
 def word_pair_totals(spark: SparkSession, output: str) -> DataFrame:
@@ -45,9 +51,9 @@ def word_pair_totals(spark: SparkSession, output: str) -> DataFrame:
     return _pair_store(spark, output).read()
 
 
-def _pair_store(spark: SparkSession, output: str) -> KeyedStore:
+def _pair_store(spark: SparkSession, output: str, buckets: int = BUCKETS) -> KeyedStore:
     # A count only grows, so it is its own version.
-    return KeyedStore(spark, output, ["src", "dst"], ["weight"])
+    return KeyedStore(spark, output, ["src", "dst"], ["weight"], buckets=buckets)
 
 
 def track_best_matches(
@@ -64,16 +70,16 @@ def track_best_matches(
     """
     search = SentenceSearch(queries, encoder)
 
-    def publish_batch(batch: DataFrame, number: int) -> None:
+    def publish_batch(batch: DataFrame, number: int, previous: Release | None) -> Release:
         matches = search.shortlist(words.split_sentences(batch, text_col, ["risk_id"]), "risk_id")
-        if previous := next(releases(batch.sparkSession, output), None):
+        if previous:
             matches = matches.unionByName(previous.table("matches"))
         merged = matches.groupBy("query_id").agg(
             F.expr("min(struct(distance, risk_id, sent_no, sentence)) AS best"),
             F.expr("sum(compared) AS compared"),
         )
         current = merged.select("query_id", "best.*", "compared")
-        publish(batch.sparkSession, output, {"matches": current}, number)
+        return publish(batch.sparkSession, output, {"matches": current}, number)
 
     return start_stream(risks.select("risk_id", text_col), output, publish_batch, interval)
 

@@ -11,27 +11,29 @@ from pyspark.sql.streaming import StreamingQuery
 from ganttry.common.scaling import estimated_bytes, task_count
 from ganttry.common.workspace import scratch_path
 from ganttry.sources.files import arrivals
-from ganttry.sources.releases import read_tables, releases
+from ganttry.sources.releases import Release, releases
 
 
 def start_stream(
     stream: DataFrame,
     output: str,
-    publish_batch: Callable[[DataFrame, int], object],
+    publish_batch: Callable[[DataFrame, int, Release | None], Release],
     interval: str | None = None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Call `publish_batch(rows, number)`, which adds release `number` to `output`, per micro-batch.
+    """Call `publish_batch(rows, number, previous)` for each micro-batch.
 
-    After a stop, Spark offers its last batch again; if that release exists, it is not written a
-    second time. The stream runs every `interval`, such as '1 minute', or without one until it has
-    caught up with its source.
+    It adds release `number` to `output` and returns it, and gets that back as `previous` with the
+    next batch, so `output` is listed only once. After a stop, Spark offers its last batch again; if
+    that release exists, it is not written a second time. The stream runs every `interval`, such as
+    '1 minute', or without one until it has caught up with its source.
     """
+    latest = next(releases(stream.sparkSession, output), None)
 
     def handle(batch: DataFrame, number: int) -> None:
-        latest = next(releases(batch.sparkSession, output), None)
+        nonlocal latest
         if latest is None or latest.number < number:
-            publish_batch(batch, number)
+            latest = publish_batch(batch, number, latest)
         elif latest.number == number:
             # Stateful operators commit their state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
@@ -43,14 +45,6 @@ def start_stream(
     return writer.start(checkpointLocation=f"{output}/_progress")
 
 
-def appended_rows(spark: SparkSession, output: str, name: str) -> DataFrame:
-    """The table `name` of a stream that appends: the rows of all its batches so far."""
-    batches = list(releases(spark, output))
-    if not batches:
-        raise FileNotFoundError(f"No batch has been written to {output}")
-    return read_tables(batches, name)
-
-
 def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
     """A stored Parquet table as a stream of about `batches` batches, to backfill a stream's output.
 

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ganttry.common.workspace import cached
 from ganttry.functions.text import project_name
 from ganttry.operators.inbox import Inbox
-from ganttry.sources.releases import publish
-from ganttry.streaming.runner import appended_rows, start_stream
+from ganttry.sources.releases import Release, appended_rows, publish
+from ganttry.streaming.runner import start_stream
 
 
 def convert_arrivals(files: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -20,14 +20,14 @@ def convert_arrivals(files: DataFrame, output: str, interval: str | None = None)
     does not stop the stream; see `quarantined_files`.
     """
 
-    def publish_batch(batch: DataFrame, number: int) -> None:
+    def publish_batch(batch: DataFrame, number: int, previous: Release | None) -> Release:
         with cached(batch):
             inbox = Inbox(batch)
             parts = {
                 "activities": inbox.activities(),
                 "files": inbox.verdicts().where("verdict != 'skipped'"),
             }
-            publish(batch.sparkSession, output, parts, number)
+            return publish(batch.sparkSession, output, parts, number)
 
     return start_stream(files, output, publish_batch, interval)
 

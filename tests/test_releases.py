@@ -2,9 +2,11 @@ import os
 
 import pytest
 
-from ganttry.sources.releases import latest_release, publish, releases
+from ganttry.common.storage import Location
+from ganttry.sources.releases import appended_rows, latest_release, publish, releases
 from ganttry.sources.store import KeyedStore
-from tests.support import frame, rows
+from ganttry.streaming.runner import start_stream
+from tests.support import frame, rows, write_files
 
 
 def test_a_rerun_replaces_the_output_for_readers(spark, output):
@@ -54,3 +56,39 @@ def test_store_replaces_sets_of_rows_as_a_whole(spark, output):
     for batch in (first, [("a", 2, "w"), ("b", 2, "late")], first):
         store.merge(frame(spark, "key string, version long, value string", batch))
     assert rows(store.read()) == [("a", 2, "w"), ("b", 3, "z"), ("b", 3, "z")]
+
+
+def test_a_lookup_reads_only_the_buckets_that_it_touches(spark, output):
+    store = KeyedStore(spark, output, ["key"], ["version"], buckets=16)
+    store.merge(spark.range(200).selectExpr("id AS key", "1 AS version"))
+    changed = spark.range(7, 8).selectExpr("id AS key", "2 AS version")
+    store.merge(changed)
+    found = store.lookup(changed)
+    assert rows(found) == [(7, 2)]
+    assert (len(found.inputFiles()), len(store.read().inputFiles())) == (2, 17)
+    assert rows(
+        KeyedStore(spark, output, ["key"], ["version"], buckets=5).lookup(changed)
+    ) == [(7, 2)]
+
+
+def test_a_stream_neither_lists_nor_opens_its_history(spark, tmp_path, output, monkeypatch):
+    calls = []
+
+    def counted(method):
+        return lambda location: calls.append(method.__name__) or method(location)
+
+    def publish_batch(batch, number, previous):
+        assert number == (previous.number + 1 if previous else 0)
+        return publish(spark, output, {"lines": batch}, number)
+
+    monkeypatch.setattr(Location, "children", counted(Location.children))
+    monkeypatch.setattr(Location, "read", counted(Location.read))
+    inbox = write_files(tmp_path / "in", {f"{number}.txt": "line" for number in range(12)})
+    stream = spark.readStream.option("maxFilesPerTrigger", 1).text(inbox)
+    start_stream(stream, output, publish_batch).awaitTermination()
+    assert calls == ["children"]
+    # These are the leftovers of attempts that stopped before their manifest.
+    for number in (3, 12):
+        frame(spark, "value string", ["x"]).write.parquet(f"{output}/release-{number:010d}-a/lines")
+    assert rows(appended_rows(spark, output, "lines")) == [("line",)] * 12
+    assert calls.count("read") == 1
