@@ -8,16 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ganttry.common.scaling import collect_if_small, spread
+from ganttry.common.scaling import spread
 from ganttry.common.workspace import checkpoint
 from ganttry.functions.text import clean_file_name
-from ganttry.models.features import (
-    MAX_LISTED_LABELS,
-    FeatureColumns,
-    FeatureEncoder,
-    encode_labels,
-    label_codes,
-)
+from ganttry.models.features import FeatureColumns, FeatureEncoder, encode_labels, label_codes
 from ganttry.models.model import CLASSIFIERS, Method, Model, choose
 from ganttry.models.training import TrainingSet
 from ganttry.operators.cleaning import require_columns
@@ -25,7 +19,7 @@ from ganttry.operators.embedding import TextEncoder
 from ganttry.operators.metrics import classification_report
 from ganttry.operators.splitting import TEST_SHARE, random_order, train_test_split
 from ganttry.session import side_by_side
-from ganttry.sources.csv import table_or_csv, write_csv
+from ganttry.sources.csv import read_csv, table_or_csv, write_csv
 from ganttry.sources.releases import Release, publish
 
 # Headers of Korean document lists: file name, document type and predicted document type.
@@ -57,15 +51,16 @@ def classify_documents(
     method: str = "RF",
     test_share: float = TEST_SHARE,
     seed: int = 0,
+    **settings,
 ) -> Release:
     """Train a classifier on most of the labelled documents and evaluate it on the rest.
 
     The prepared table goes to `output/prepared` and the model to `output/model`. The returned
     release, in `output/evaluation`, has `predictions` for all rows, the held-out `report` per type,
-    and the held-out rows as `csv` under Korean headers. With no rows left to train on, there are no
-    predictions and no model is saved.
+    and the held-out rows as `csv`, led by `doc_no` and then under Korean headers. With no rows left
+    to train on, there are no predictions and no model is saved. `settings` go to the method.
     """
-    fit = choose(CLASSIFIERS, method)
+    fit = choose(CLASSIFIERS, method, **settings)
     prepared = prepare_documents(spark, documents, encoder, f"{output}/prepared")
     examples = _Examples.split(prepared, encoder, test_share, seed)
     if examples.data.width:
@@ -76,15 +71,23 @@ def classify_documents(
         no_rows = examples.rows.limit(0).drop("features")
         predictions = no_rows.withColumn("predicted_type", F.col("doc_type"))
     held_out = predictions.where("is_test")
-    sheet = held_out.select("clean_name", "doc_type", "predicted_type")
+    sheet = held_out.select("doc_no", "clean_name", "doc_type", "predicted_type")
     parts = {
         "predictions": predictions,
         "report": classification_report(held_out, "doc_type", "predicted_type"),
-        "csv": partial(write_csv, sheet.toDF(*KOREAN_HEADERS.values())),
+        "csv": partial(write_csv, sheet.toDF("doc_no", *KOREAN_HEADERS.values())),
     }
     return publish(spark, f"{output}/evaluation", parts)
 
 
+def read_results(evaluation: Release) -> DataFrame:
+    """The CSV of `classify_documents` as (doc_no, clean_name, doc_type, predicted_type)."""
+    headers = ", ".join(f"`{header}` string" for header in KOREAN_HEADERS.values())
+    path, schema = evaluation.part_path("csv"), f"doc_no bigint, {headers}"
+    lines = read_csv(evaluation.spark, path, schema, missing_marks=[""])
+    return lines.toDF("doc_no", "clean_name", "doc_type", "predicted_type").fillna("")
+
+
 def compare_classifiers(
     spark: SparkSession,
     documents: DataFrame | str,
@@ -171,10 +174,7 @@ class _Examples:
     def split(
         cls, prepared: Release, encoder: TextEncoder, test_share: float, seed: int
     ) -> _Examples:
-        codes = collect_if_small(prepared.table("type_codes"), MAX_LISTED_LABELS)
-        if codes is None:
-            raise ValueError(f"A classifier can tell at most {MAX_LISTED_LABELS} types apart")
-        labels = codes.sort_by("code")["label"].to_pylist()
+        labels = prepared.table("type_codes").toArrow().sort_by("code")["label"].to_pylist()
         stored = prepared.table("documents").withColumnRenamed("name_vector", "features")
         rows = train_test_split(stored, "doc_no", test_share, seed)
         training = rows.where("NOT is_test").select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from ganttry.common.scaling import spread
 from ganttry.common.storage import Location
 from ganttry.common.workspace import checkpoint, stage
 from ganttry.functions.core import column
-from ganttry.models.features import FeatureColumns, FeatureEncoder
+from ganttry.models.features import FeatureColumns, FeatureEncoder, dense_features
 from ganttry.models.grouped import fit_ridge_per_group
 from ganttry.models.model import REGRESSORS, Model, choose
 from ganttry.models.training import TrainingSet
@@ -60,7 +60,7 @@ class TrainingPlan:
     test_share: float = TEST_SHARE
     seed: int = 0
 
-    def stages(self, register: DataFrame) -> list[tuple[str, DataFrame]]:
+    def stages(self, register: DataFrame) -> list[cleaning.Stage]:
         """The rows left after each step of cleaning."""
         required = [*self.features.names, self.label]
         cleaning.require_columns(register, [self.key, *required], "register")
@@ -71,12 +71,13 @@ class TrainingPlan:
 
     def clean(self, register: DataFrame) -> DataFrame:
         """The complete rows without rare categories."""
-        return self.stages(register)[-1][1]
+        return self.stages(register)[-1].rows
 
-    def training_set(self, encoded: DataFrame) -> TrainingSet:
-        """Rows that have `features`, in the form that the methods take."""
+    def training_set(self, encoded: DataFrame, encoder: FeatureEncoder) -> TrainingSet:
+        """Rows that have the `features` of `encoder`, in the form that the methods take."""
         draw = random_order(self.key, self.seed + 1).alias("draw")
-        return TrainingSet(encoded.select(draw, "features", column(self.label).alias("label")))
+        rows = encoded.select(draw, "features", column(self.label).alias("label"))
+        return TrainingSet(rows, slot_counts=encoder.slot_counts)
 
 
 DEFAULT_PLAN = TrainingPlan()
@@ -89,16 +90,18 @@ def train_risk_model(
     output: str,
     method: str = "SVR",
     plan: TrainingPlan = DEFAULT_PLAN,
+    **settings,
 ) -> Release:
     """Clean a table or CSV, hold out a share of it, and train and evaluate one method.
 
     The model is saved in `output/model`. The returned release, in `output/evaluation`, has the
     reloaded model's `predictions` for all cleaned rows and a `report` of row counts and held-out
     error. With no rows left to train on, there are no predictions and no model is saved.
+    `settings` go to the method, such as `landmarks` and `tolerance` for 'SVR'.
     """
-    fit = choose(REGRESSORS, method)
+    fit = choose(REGRESSORS, method, **settings)
     features, encoded = _prepare(table_or_csv(spark, register, plan.key), encoder, plan)
-    data = plan.training_set(encoded.where("NOT is_test"))
+    data = plan.training_set(encoded.where("NOT is_test"), features)
     if data.width:
         Model(features, fit(data)).save(spark, f"{output}/model")
         model = Model.load(spark, f"{output}/model", encoder)
@@ -143,13 +146,13 @@ def compare_risk_models(
     The returned release has all held-out `predictions` and a `report` that ranks the methods.
     """
     features, encoded = _prepare(table_or_csv(spark, register, plan.key), encoder, plan)
-    data = plan.training_set(encoded.where("NOT is_test"))
+    data = plan.training_set(encoded.where("NOT is_test"), features)
     # These two passes are shared by the methods, so they are made before those start.
     side_by_side(spark, [lambda: data.summary, lambda: data.cross_products])
     trainings = [partial(fit, data) for fit in REGRESSORS.values()]
     fitted = dict(zip(REGRESSORS, side_by_side(spark, trainings)))
     for method, predictor in fitted.items():
-        encoded = predictor.predict(encoded, method)
+        encoded = predictor.predict(encoded, method, features.slot_counts)
     predictions = checkpoint(encoded.drop("features")).unpivot(
         [column(plan.key), "is_test", column(plan.label)], list(fitted), "method", "prediction"
     )
@@ -172,8 +175,8 @@ def fit_on_all_rows(
     """A model for use rather than evaluation, fitted on all of the cleaned `rows`."""
     fit = choose(REGRESSORS, method)
     features = FeatureEncoder.fit(rows, plan.features, encoder)
-    data = plan.training_set(features.transform(spread(rows, plan.key)))
-    return Model(features, fit(TrainingSet(checkpoint(data.rows))))
+    data = plan.training_set(features.transform(spread(rows, plan.key)), features)
+    return Model(features, fit(replace(data, rows=checkpoint(data.rows))))
 
 
 def store_features(
@@ -185,8 +188,9 @@ def store_features(
     complete = cleaning.drop_missing(register, subset=plan.features.names)
     encoded = fitted.transform(spread(complete, plan.key))
     slots = json.dumps(fitted.slots, ensure_ascii=False).encode()
+    vectors = dense_features(fitted.slot_counts).alias("features")
     parts = {
-        "features": encoded.select(column(plan.key), "features", "unseen_count"),
+        "features": encoded.select(column(plan.key), vectors, "unseen_count"),
         "categories.json": lambda path: Location(spark, path).write(slots),
     }
     return publish(spark, output, parts)

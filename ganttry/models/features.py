@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ganttry.common.ranking import number_rows
@@ -16,8 +17,9 @@ from ganttry.operators.cleaning import is_missing, require_columns
 from ganttry.operators.embedding import TextEncoder
 from ganttry.operators.profiling import category_counts
 
-MAX_CATEGORY_SLOTS = 4096
+# A list of up to so many values becomes part of an expression. A longer one is joined.
 MAX_LISTED_LABELS = 1000
+NO_SLOT = -1
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,11 @@ class FeatureColumns:
 
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """One 0/1 slot per known category value, then text vectors, then unscaled numbers."""
+    """One 0/1 slot per known category value, then text vectors, then unscaled numbers.
+
+    In a table, each category's block is held as the number of its one slot that is set, so rows
+    stay short however many values there are. See `dense_features` and `expand_slots`.
+    """
 
     columns: FeatureColumns
     slots: Mapping[str, Sequence[str]]
@@ -49,16 +55,14 @@ class FeatureEncoder:
         slots: dict[str, list[str]] = {name: [] for name in columns.categories}
         if slots:
             values = category_counts(rows, columns.categories).select("column_name", "category")
-            listed = collect_if_small(values, MAX_CATEGORY_SLOTS)
-            if listed is None:
-                raise ValueError(
-                    f"The category columns have over {MAX_CATEGORY_SLOTS} values. Raise the "
-                    "minimum rows per category, or treat the widest column as text."
-                )
-            for entry in listed.sort_by("category").to_pylist():
+            for entry in values.toArrow().sort_by("category").to_pylist():
                 slots[entry["column_name"]].append(entry["category"])
         return cls(columns, slots, text_encoder)
 
+    @property
+    def slot_counts(self) -> tuple[int, ...]:
+        return tuple(map(len, self.slots.values()))
+
     def transform(self, frame: DataFrame, unknown: str = "ignore") -> DataFrame:
         """Add `features`, null if an input is missing, and `unseen_count`.
 
@@ -69,15 +73,16 @@ class FeatureEncoder:
             raise ValueError(f"unknown must be 'ignore' or 'error', not {unknown!r}")
         require_columns(frame, self.columns.names)
         blocks, unseen_count = [], F.lit(0)
-        for name, values in self.slots.items():
-            value, known = column(name).cast("string"), F.lit(list(values)).cast("array<string>")
-            slot = F.array_position(known, value).cast("int")
-            block, is_unseen = _one_hot(slot, len(values)), slot == 0
+        slot_names = {name: f"_slot_{index}" for index, name in enumerate(self.slots)}
+        for name, slot_name in slot_names.items():
+            value, slot = column(name).cast("string"), F.col(slot_name)
+            frame = _with_slot(frame, value, self.slots[name], slot_name)
+            block = F.when(value.isNotNull(), F.array(slot.cast("double")))
             if unknown == "error":
                 complaint = F.raise_error(F.concat(F.lit(f"Unknown {name}: "), value))
-                block = F.when(is_unseen, complaint).otherwise(block)
+                block = F.when(slot == NO_SLOT, complaint).otherwise(block)
             blocks.append(block)
-            unseen_count += is_unseen.cast("int")
+            unseen_count += (slot == NO_SLOT).cast("int")
         vectors = {name: f"_vector_{index}" for index, name in enumerate(self.columns.texts)}
         for name, vector in vectors.items():
             frame = self.text_encoder.encode(frame, name, vector)
@@ -85,7 +90,32 @@ class FeatureEncoder:
         for name in self.columns.numbers:
             blocks.append(F.when(~is_missing(frame, name), F.array(column(name).cast("double"))))
         encoded = frame.withColumns({"features": F.concat(*blocks), "unseen_count": unseen_count})
-        return encoded.drop(*vectors.values())
+        return encoded.drop(*slot_names.values(), *vectors.values())
+
+
+def dense_features(slot_counts: Sequence[int]) -> Column:
+    """The `features` column with each category's slot number replaced by its 0/1 block."""
+    features = F.col("features")
+    slots = (features[place].cast("int") + 1 for place in range(len(slot_counts)))
+    others = F.slice(features, len(slot_counts) + 1, F.size(features))
+    return F.concat(*map(_one_hot, slots, slot_counts), others)
+
+
+def expand_slots(features: np.ndarray, slot_counts: Sequence[int]) -> np.ndarray:
+    """`dense_features` for a matrix."""
+    blocks = [features[:, [place]] == np.arange(count) for place, count in enumerate(slot_counts)]
+    return np.hstack([*blocks, features[:, len(slot_counts) :]])
+
+
+def _with_slot(frame: DataFrame, value: Column, known: Sequence[str], output: str) -> DataFrame:
+    """Add the place of `value` among the `known` ones: `NO_SLOT` if unknown, and null if null."""
+    if len(known) <= MAX_LISTED_LABELS:
+        listed = F.lit(list(known)).cast("array<string>")
+        return frame.withColumn(output, F.array_position(listed, value) - 1)
+    codes = code_table(frame.sparkSession, pa.array(known))
+    joined = encode_labels(frame.withColumn("_value", value), codes, "_value", output)
+    slot = F.when(value.isNotNull(), F.coalesce(output, F.lit(NO_SLOT)))
+    return joined.withColumn(output, slot).drop("_value")
 
 
 def _one_hot(slot: Column, width: int) -> Column:
@@ -100,8 +130,13 @@ def label_codes(frame: DataFrame, label: str) -> DataFrame:
     if listed is None:
         numbered = number_rows(labels, ["label"], "code", start=0)
         return numbered.selectExpr("label", "int(code) AS code")
-    codes = pa.array(range(listed.num_rows), pa.int32())
-    return frame.sparkSession.createDataFrame(listed.sort_by("label").append_column("code", codes))
+    return code_table(frame.sparkSession, listed["label"].sort())
+
+
+def code_table(spark: SparkSession, labels: pa.Array | pa.ChunkedArray) -> DataFrame:
+    """(label, code) for labels that are listed in the order of their codes."""
+    codes = np.arange(len(labels), dtype=np.int32)
+    return spark.createDataFrame(pa.table({"label": labels, "code": codes}))
 
 
 def encode_labels(frame: DataFrame, codes: DataFrame, label: str, output: str) -> DataFrame:

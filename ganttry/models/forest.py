@@ -1,208 +1,129 @@
-"""Random forests.
+"""Random forests, grown by MLlib level by level. Every tree draws its bootstrap from all rows.
 
-Rows are dealt into random shards, and each shard grows its share of the trees on bootstrap samples
-of its own rows (Basilico et al., 2011). That takes one shuffle, whatever the trees' depth. When
-even one shard per tree would be too large for a task, MLlib grows the trees level by level over
-all rows instead, which needs a pass per level but no task ever holds a shard.
+MLlib shuffles one histogram for each open node and each partition. So the trees are grown as a few
+groves side by side, which keeps the cluster busy without cutting the rows into many partitions.
 """
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
+from operator import add
 
 import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ganttry.models.training import ArrayModel, TrainingSet, as_blocks
+from ganttry.common.storage import Location
+from ganttry.common.workspace import cached
+from ganttry.models.features import dense_features
+from ganttry.models.training import TrainingSet
+from ganttry.session import side_by_side
 
-BINS = 32
+# The greatest depth that MLlib supports.
 MAX_DEPTH = 30
-MAX_SHARD_VALUES = 20_000_000
-TREES_PER_WALK = 64
-LEVELS_PER_STRIDE = 5
+GROVES = 5
+HISTOGRAM_MEGABYTES = 64
+PARTITION_VALUES = 2_000_000
 
-# A leaf holds at least this share of its tree's sample, which bounds the size of the model.
-MIN_LEAF_SHARE = 1 / 2048
+Grove = RandomForestClassificationModel | RandomForestRegressionModel
+
+_KINDS = {"classifier": RandomForestClassificationModel, "regressor": RandomForestRegressionModel}
 
 
 @dataclass(frozen=True)
-class Forest(ArrayModel):
-    """Trees as flat arrays of nodes, starting at `roots`.
+class Forest:
+    """The trees of all groves, each with one vote.
 
-    A row goes from a node to its `left` child, or to the node after that if its `feature` exceeds
-    `threshold`. A leaf leads to itself. Its `value` is a mean or, with `classes`, a class code.
+    Regression trees predict the distance from the mean label `offset`. So a tree whose bootstrap of
+    a tiny table came out empty predicts that mean, and not zero.
     """
 
-    roots: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    value: np.ndarray
-    classes: int
-
-    def evaluate(self, features: np.ndarray) -> np.ndarray:
-        groves = np.array_split(self.roots, math.ceil(len(self.roots) / TREES_PER_WALK))
-        values = self.value[np.concatenate([self._leaves(features, roots) for roots in groves])]
-        if not self.classes:
-            return values.mean(axis=0)
-        ballots = values.astype(int) + self.classes * np.arange(len(features))
-        votes = np.bincount(ballots.ravel(), minlength=self.classes * len(features))
-        return votes.reshape(len(features), -1).argmax(axis=1)
-
-    def _leaves(self, features: np.ndarray, roots: np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches in each tree, found by walking all of them at once."""
-        count, width = features.shape
-        nodes, row_starts = np.repeat(roots, count), np.tile(np.arange(count) * width, len(roots))
-        walking = np.arange(len(nodes))
-        while len(walking):
-            at, starts = nodes[walking], row_starts[walking]
-            for _ in range(LEVELS_PER_STRIDE):
-                goes_right = features.take(starts + self.feature.take(at)) > self.threshold.take(at)
-                at = self.left.take(at) + goes_right
-            nodes[walking] = at
-            walking = walking[self.left.take(at) != at]
-        return nodes.reshape(len(roots), count)
-
-
-@dataclass(frozen=True)
-class LevelwiseForest:
-    """A forest grown by MLlib."""
+    groves: Sequence[Grove]
+    offset: float
 
-    pipeline: PipelineModel
-
-    def predict(self, frame: DataFrame, output: str = "prediction") -> DataFrame:
+    def predict(
+        self, frame: DataFrame, output: str = "prediction", slot_counts: Sequence[int] = ()
+    ) -> DataFrame:
         """Add the prediction for each row's `features`; null where they are null."""
-        zeros = F.array_repeat(F.lit(0.0), self.pipeline.stages[0].numFeatures)
-        filled = frame.withColumn("_vector", array_to_vector(F.coalesce("features", zeros)))
-        prediction = F.expr("if(features IS NULL, NULL, _prediction)")
-        predicted = self.pipeline.transform(filled).withColumn(output, prediction)
-        return predicted.drop("_vector", "_prediction")
+        zeros = F.array_repeat(F.lit(0.0), self.groves[0].numFeatures)
+        vector = array_to_vector(F.coalesce(dense_features(slot_counts), zeros))
+        voted = PipelineModel(list(self.groves)).transform(frame.withColumn("_vector", vector))
+        ballots = [_ballot(number) for number in range(len(self.groves))]
+        prediction = F.when(F.isnotnull("features"), self._outcome(list(map(F.col, ballots))))
+        return voted.withColumn(output, prediction).drop("_vector", *ballots)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.pipeline.write().session(spark).save(path)
+        """Write each grove in MLlib's format, into a folder of its own in `path`."""
+        kind = "classifier" if self._is_classifier else "regressor"
+        writes = [
+            partial(grove.write().session(spark).save, f"{path}/grove-{number}")
+            for number, grove in enumerate(self.groves)
+        ]
+        side_by_side(spark, writes)
+        description = {"kind": kind, "groves": len(self.groves), "offset": self.offset}
+        Location(spark, f"{path}/forest.json").write(json.dumps(description).encode())
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> LevelwiseForest:
-        return cls(PipelineModel.read().session(spark).load(path))
-
-
-def fit_forest(
-    data: TrainingSet,
-    trees: int,
-    max_depth: int = MAX_DEPTH,
-    seed: int = 0,
-    max_shard_values: int = MAX_SHARD_VALUES,
-) -> Forest | LevelwiseForest:
-    """A regressor tries all n features at each split, and a classifier a random sqrt(n) of them."""
-    values = data.summary.rows * data.width
-    shards = max(min(data.shard_count(), trees), math.ceil(values / max_shard_values))
-    if shards > trees:
-        return _fit_levelwise(data, trees, max_depth, seed)
-    classes = data.classes
-
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features, labels = map(np.concatenate, zip(*as_blocks(batches, classes=0)))
-        grower = _TreeGrower(features, labels[:, 0], classes, max_depth)
-        for number in range(TaskContext.get().partitionId(), trees, shards):
-            tree = grower.grow(np.random.default_rng([seed, number]))
-            yield pa.record_batch({"nodes": [tree.tobytes()]})
-
-    grown = data.shuffled(shards).rows.mapInArrow(grow, "nodes binary").collect()
-    tables = [np.frombuffer(tree.nodes).reshape(-1, 4) for tree in grown]
-    feature, threshold, hop, value = np.concatenate(tables).T.copy()
-    roots = np.cumsum([0, *map(len, tables[:-1])])
-    left = np.arange(len(hop)) + hop.astype(int)
-    return Forest(roots, feature.astype(int), threshold, left, value, classes)
-
-
-def _fit_levelwise(data: TrainingSet, trees: int, max_depth: int, seed: int) -> LevelwiseForest:
-    if data.classes:
-        forest = RandomForestClassifier(
-            featureSubsetStrategy="sqrt", probabilityCol="", rawPredictionCol=""
-        )
-    else:
-        forest = RandomForestRegressor(featureSubsetStrategy="all")
-    forest.setParams(
-        featuresCol="_vector",
-        predictionCol="_prediction",
-        numTrees=trees,
-        maxDepth=max_depth,
-        maxBins=BINS,
-        minWeightFractionPerNode=MIN_LEAF_SHARE,
-        seed=seed,
-    )
-    rows = data.rows.select(array_to_vector(F.col("features")).alias("_vector"), "label")
-    return LevelwiseForest(Pipeline(stages=[forest]).fit(rows))
-
-
-class _TreeGrower:
-    """Grows trees on one shard, all nodes of a level at once, from histograms of quantile bins.
-
-    Gini impurity is the variance of 0/1 class indicators, so one criterion serves both kinds of
-    tree: each row adds an `amount` to one `channel`, its label to the only one or 1 to its class's.
-    """
+    def load(cls, spark: SparkSession, path: str) -> Forest:
+        """The forest that was saved at `path`."""
+        description = json.loads(Location(spark, f"{path}/forest.json").read())
+        reader = _KINDS[description["kind"]].read().session(spark)
+        reads = [partial(reader.load, f"{path}/grove-{n}") for n in range(description["groves"])]
+        return cls(side_by_side(spark, reads), description["offset"])
 
-    def __init__(self, features: np.ndarray, labels: np.ndarray, classes: int, max_depth: int):
-        self.cuts = np.quantile(features, np.linspace(0, 1, BINS), axis=0).T
-        self.bins = np.column_stack([*map(np.searchsorted, self.cuts, features.T)]).astype(np.uint8)
-        self.classes, self.channels, self.max_depth = classes, max(classes, 1), max_depth
-        self.channel = labels.astype(int) if classes else np.zeros(len(labels), int)
-        self.amount = np.ones(len(labels)) if classes else labels
-        self.tried = math.isqrt(len(self.cuts)) if classes else len(self.cuts)
-        self.min_leaf = max(1, MIN_LEAF_SHARE * len(labels))
-
-    def grow(self, random: np.random.Generator) -> np.ndarray:
-        """One tree in level order: rows of (feature, threshold, hop to the left child, value)."""
-        draws = np.bincount(random.integers(len(self.bins), size=len(self.bins)))
-        rows = np.flatnonzero(draws)
-        node, count, levels = np.zeros(len(rows), int), 1, []
-        while count:
-            may_split = len(levels) < self.max_depth
-            shuffled = random.random((count, len(self.cuts))).argsort(axis=1)
-            offered = shuffled[:, : self.tried if may_split else 1]
-            gain, feature, last_bin, value = self._best_splits(rows, draws[rows], node, offered)
-            splits = (gain > 1e-9) & may_split
-            first_child = 2 * (np.cumsum(splits) - 1)
-            hop = np.where(splits, count - np.arange(count) + first_child, 0)
-            threshold = np.where(splits, self.cuts[feature, last_bin], np.inf)
-            levels.append(np.column_stack([feature, threshold, hop, value]))
-            rows, node = rows[splits[node]], node[splits[node]]
-            node = first_child[node] + (self.bins[rows, feature[node]] > last_bin[node])
-            count = 2 * splits.sum()
-        return np.concatenate(levels)
-
-    def _best_splits(
-        self, rows: np.ndarray, weights: np.ndarray, node: np.ndarray, offered: np.ndarray
-    ) -> tuple[np.ndarray, ...]:
-        """Per node: its best split's gain, feature and last left bin, and its value as a leaf."""
-        (count, tried), size = offered.shape, offered.size * BINS
-        slots = (node[:, None] * tried + np.arange(tried)) * BINS
-        slots += self.bins[rows[:, None], offered[node]]
-
-        def up_to_each_bin(slots: np.ndarray, amounts: np.ndarray, channels: int) -> np.ndarray:
-            sums = np.bincount(slots.ravel(), np.repeat(amounts, tried), channels * size)
-            return sums.reshape(channels, count, tried, BINS).cumsum(axis=-1)
-
-        left_weight = up_to_each_bin(slots, weights, 1)[0]
-        by_channel = slots + (self.channel[rows] * size)[:, None]
-        left = up_to_each_bin(by_channel, weights * self.amount[rows], self.channels)
-        right_weight, right = left_weight[..., -1:] - left_weight, left[..., -1:] - left
-        purity = sum(
-            np.einsum("c...,c...->...", side, side) / np.maximum(weight, 1)
-            for side, weight in ((left, left_weight), (right, right_weight))
-        )
-        allowed = np.minimum(left_weight, right_weight) >= self.min_leaf
-        gains = np.where(allowed, purity - purity[..., -1:], 0).reshape(count, -1)
-        choice, last_bin = np.divmod(gains.argmax(axis=1), BINS)
-        totals = left[:, :, 0, -1]
-        value = totals.argmax(axis=0) if self.classes else totals[0] / left_weight[:, 0, -1]
-        return gains.max(axis=1), offered[np.arange(count), choice], last_bin, value
+    @property
+    def _is_classifier(self) -> bool:
+        return isinstance(self.groves[0], RandomForestClassificationModel)
+
+    def _outcome(self, ballots: Sequence[Column]) -> Column:
+        if self._is_classifier:
+            votes = reduce(partial(F.zip_with, f=add), map(vector_to_array, ballots))
+            return (F.array_position(votes, F.array_max(votes)) - 1).cast("double")
+        sizes = [grove.getNumTrees for grove in self.groves]
+        return self.offset + sum(size * mean for size, mean in zip(sizes, ballots)) / sum(sizes)
+
+
+def fit_forest(data: TrainingSet, trees: int, max_depth: int = MAX_DEPTH, seed: int = 0) -> Forest:
+    """A regressor tries all n features at each split, and a classifier a random sqrt(n) of them.
+
+    Rows are dealt out by their `draw`, so the forest does not depend on how they were laid out.
+    """
+    dealt = data.shuffled(math.ceil(data.summary.rows * data.width / PARTITION_VALUES)).rows
+    # Single precision hides the order in which the mean was summed.
+    offset = 0.0 if data.classes else float(np.float32(data.summary.target_mean[0]))
+    vector = array_to_vector(dense_features(data.slot_counts))
+    rows = dealt.select(vector, F.col("label") - offset).toDF("_vector", "label")
+    if data.classes:
+        codes = {"ml_attr": {"type": "nominal", "num_vals": max(data.classes, 2)}}
+        rows = rows.withMetadata("label", codes)
+
+    def grow(number: int) -> Grove:
+        if data.classes:
+            outputs = {
+                "rawPredictionCol": _ballot(number), "probabilityCol": "", "predictionCol": ""
+            }
+            grove = RandomForestClassifier(featureSubsetStrategy="sqrt", **outputs)
+        else:
+            grove = RandomForestRegressor(
+                featureSubsetStrategy="all", predictionCol=_ballot(number)
+            )
+        # MLlib adds a partition's number to the seed, so the seeds of groves must lie far apart.
+        own_seed, size = (seed * GROVES + number) << 32, len(range(number, trees, GROVES))
+        grove.setParams(featuresCol="_vector", numTrees=size, maxDepth=max_depth, seed=own_seed)
+        return grove.setParams(maxMemoryInMB=HISTOGRAM_MEGABYTES).fit(rows)
+
+    with cached(rows):
+        growing = [partial(grow, number) for number in range(min(GROVES, trees))]
+        return Forest(side_by_side(rows.sparkSession, growing), offset)
+
+
+def _ballot(grove: int) -> str:
+    return f"_ballot_{grove}"

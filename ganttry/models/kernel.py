@@ -3,7 +3,7 @@
 An exact kernel machine needs all pairs of rows. Here the function is built on a fixed number of
 landmark rows instead (the Nyström method; Williams and Seeger, 2001), while the loss still covers
 every row. Training starts from the least-squares fit and then takes L-BFGS steps, preconditioned
-with that fit's curvature, so that a handful of passes is enough.
+with that fit's curvature. Each row's kernel values are computed once and cached.
 """
 
 from __future__ import annotations
@@ -16,11 +16,19 @@ import numpy as np
 
 from ganttry.common.workspace import cached
 from ganttry.functions.vectors import to_matrix
-from ganttry.models.training import ArrayModel, Blocks, TrainingSet, decide, exclude_absent_classes
+from ganttry.models.features import expand_slots
+from ganttry.models.training import (
+    ArrayModel,
+    Blocks,
+    TrainingSet,
+    decide,
+    exclude_absent_classes,
+    warn_unless_converged,
+)
 
 LANDMARKS = 512
-MAX_PASSES = 50
-TOLERANCE = 5e-3
+MAX_PASSES = 1000
+TOLERANCE = 5e-4
 
 # The hinge's corner is smoothed over this width, so that the loss has a gradient everywhere.
 SMOOTHING = 0.1
@@ -34,13 +42,18 @@ Violation = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class KernelModel(ArrayModel):
-    """A weighted sum of Gaussian kernels around `landmarks`, for one output or for each class."""
+    """A weighted sum of Gaussian kernels around `landmarks`, for one output or for each class.
+
+    The fit took so many `passes` over the rows, and `converged` if it met its tolerance.
+    """
 
     landmarks: np.ndarray
     gamma: float
     weights: np.ndarray
     bias: np.ndarray
     is_classifier: bool
+    passes: int
+    converged: bool
 
     def evaluate(self, features: np.ndarray) -> np.ndarray:
         outputs = gaussian_kernel(features, self.landmarks, self.gamma) @ self.weights
@@ -86,7 +99,7 @@ class _Basis:
         """Gamma is one over the feature count times the variance of all feature values."""
         variance = data.summary.feature_variance.mean() + data.summary.feature_mean.var()
         drawn = data.rows.orderBy("draw").limit(count).select("features").toArrow()
-        landmarks = np.unique(to_matrix(drawn["features"]), axis=0)
+        landmarks = expand_slots(np.unique(to_matrix(drawn["features"]), axis=0), data.slot_counts)
         return cls(landmarks, 1 / (data.width * variance or 1), data.classes > 0)
 
     def expand(self, blocks: Blocks) -> Blocks:
@@ -109,7 +122,7 @@ class _Objective:
     """Half the squared whitened weights, without the bias, plus `cost` times the summed loss."""
 
     def __init__(self, data: TrainingSet, basis: _Basis, violation: Violation, cost: float):
-        self.data, self.basis, self.violation, self.cost = data, basis, violation, cost
+        self.data, self.violation, self.cost = data.mapped(basis.expand), violation, cost
         self.whitening = basis.whitening()
         self.penalty = np.diag([1.0] * (self.whitening.shape[1] - 1) + [0.0])
         self.shape = (len(self.whitening), len(data.summary.target_mean))
@@ -117,7 +130,7 @@ class _Objective:
     def least_squares(self) -> tuple[np.ndarray, np.ndarray]:
         """The minimum if the loss were half the squared error, and the inverse curvature there."""
         size, outputs = self.shape
-        sums = self.data.total(partial(_normal_equations, self.basis), size * (size + outputs))
+        sums = self.data.total(_normal_equations, size * (size + outputs))
         equations = self.cost * self.whitening.T @ sums.reshape(size, -1)
         inverse_curvature = np.linalg.inv(equations[:, :size] @ self.whitening + self.penalty)
         return inverse_curvature @ equations[:, size:], inverse_curvature
@@ -125,7 +138,7 @@ class _Objective:
     def __call__(self, candidates: list[np.ndarray]) -> list[tuple[float, np.ndarray]]:
         """The value and gradient at each candidate, all from one pass."""
         plain = [self.whitening @ weights for weights in candidates]
-        measure = partial(_losses, self.basis, self.violation, plain)
+        measure = partial(_losses, self.violation, plain)
         totals = self.cost * self.data.total(measure, len(plain) * plain[0].size)
         return [
             (
@@ -144,21 +157,21 @@ def _fit(
     max_passes: int = MAX_PASSES,
     tolerance: float = TOLERANCE,
 ) -> KernelModel:
-    with cached(data.rows):
-        basis = _Basis.draw(data, landmarks)
-        objective = _Objective(data, basis, violation, cost)
-        weights = objective.whitening @ _minimise(objective, max_passes, tolerance)
-    bias = exclude_absent_classes(weights[-1], data)
-    return KernelModel(basis.landmarks, basis.gamma, weights[:-1], bias, basis.is_classifier)
+    basis = _Basis.draw(data, landmarks)
+    objective = _Objective(data, basis, violation, cost)
+    with cached(objective.data.rows):
+        whitened, passes, converged = _minimise(objective, max_passes, tolerance)
+    warn_unless_converged(converged, f"{passes} passes")
+    weights = objective.whitening @ whitened
+    fitted = weights[:-1], exclude_absent_classes(weights[-1], data), basis.is_classifier
+    return KernelModel(basis.landmarks, basis.gamma, *fitted, passes, converged)
 
 
-def _normal_equations(basis: _Basis, blocks: Blocks) -> np.ndarray:
-    return sum(np.hstack([x.T @ x, x.T @ y]) for x, y in basis.expand(blocks))
+def _normal_equations(blocks: Blocks) -> np.ndarray:
+    return sum(np.hstack([x.T @ x, x.T @ y]) for x, y in blocks)
 
 
-def _losses(
-    basis: _Basis, violation: Violation, candidates: list[np.ndarray], blocks: Blocks
-) -> np.ndarray:
+def _losses(violation: Violation, candidates: list[np.ndarray], blocks: Blocks) -> np.ndarray:
     """For each candidate, the summed loss followed by its gradient."""
 
     def measure(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -167,26 +180,30 @@ def _losses(
         loss = slope * (excess - slope * SMOOTHING / 2)
         return np.append(loss.sum(), x.T @ (slope * direction))
 
-    expanded = basis.expand(blocks)
-    return sum(np.stack([measure(x, y, weights) for weights in candidates]) for x, y in expanded)
+    return sum(np.stack([measure(x, y, weights) for weights in candidates]) for x, y in blocks)
+
 
+def _minimise(
+    objective: _Objective, max_passes: int, tolerance: float
+) -> tuple[np.ndarray, int, bool]:
+    """L-BFGS, until a step lowers the objective by less than the share `tolerance`.
 
-def _minimise(objective: _Objective, max_passes: int, tolerance: float) -> np.ndarray:
-    """L-BFGS, until a step lowers the objective by less than the share `tolerance`."""
+    Returns the weights, the passes made, and whether that happened within `max_passes`.
+    """
     weights, inverse_curvature = objective.least_squares()
     [(value, gradient)] = objective([weights])
     history: list[tuple[np.ndarray, np.ndarray]] = []
-    for _ in range(max_passes):
+    for passes in range(1, max_passes + 1):
         direction = _newton_direction(gradient, history, inverse_curvature)
         candidates = [weights - length * direction for length in STEP_LENGTHS]
         tried = zip(objective(candidates), candidates)
         (new_value, new_gradient), new_weights = min(tried, key=lambda trial: trial[0][0])
         if new_value >= value * (1 - tolerance):
-            return new_weights if new_value < value else weights
+            return new_weights if new_value < value else weights, passes, True
         if np.vdot(new_weights - weights, new_gradient - gradient) > 0:
             history.append((new_weights - weights, new_gradient - gradient))
         weights, value, gradient = new_weights, new_value, new_gradient
-    return weights
+    return weights, max_passes, False
 
 
 def _newton_direction(

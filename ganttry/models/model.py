@@ -7,12 +7,19 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ganttry.common.storage import Location
-from ganttry.models.features import FeatureColumns, FeatureEncoder
-from ganttry.models.forest import Forest, LevelwiseForest, fit_forest
+from ganttry.models.features import (
+    MAX_LISTED_LABELS,
+    FeatureColumns,
+    FeatureEncoder,
+    code_table,
+    decode_labels,
+)
+from ganttry.models.forest import Forest, fit_forest
 from ganttry.models.kernel import KernelModel, fit_svc, fit_svr
 from ganttry.models.linear import (
     LinearModel,
@@ -25,7 +32,7 @@ from ganttry.models.training import ArrayModel, TrainingSet
 from ganttry.operators.embedding import TextEncoder, load_encoder
 from ganttry.sources.releases import latest_release, publish
 
-Predictor = ArrayModel | LevelwiseForest
+Predictor = ArrayModel | Forest
 Method = Callable[[TrainingSet], Predictor]
 
 REGRESSORS: Mapping[str, Method] = {
@@ -42,16 +49,18 @@ CLASSIFIERS: Mapping[str, Method] = {
     "MLP": partial(fit_network, hidden=(100,), max_epochs=200),
 }
 
-_PREDICTORS = {
-    kind.__name__: kind for kind in (LinearModel, KernelModel, Network, Forest, LevelwiseForest)
-}
+_PREDICTORS = {kind.__name__: kind for kind in (LinearModel, KernelModel, Network, Forest)}
+
 
+def choose(methods: Mapping[str, Method], name: str, **settings) -> Method:
+    """The method called `name`. An unknown name is an error.
 
-def choose(methods: Mapping[str, Method], name: str) -> Method:
-    """The method called `name`. An unknown name is an error."""
+    `settings` override its own, such as a kernel's `landmarks`, a fit's `tolerance` or a forest's
+    `max_depth`.
+    """
     if name not in methods:
         raise ValueError(f"Unknown method {name!r}; use one of {list(methods)}")
-    return methods[name]
+    return partial(methods[name], **settings)
 
 
 @dataclass(frozen=True)
@@ -68,11 +77,15 @@ class Model:
 
     def predict(self, encoded: DataFrame, output: str) -> DataFrame:
         """Add the prediction to rows that already have `features`."""
-        predicted = self.predictor.predict(encoded, output)
+        predicted = self.predictor.predict(encoded, output, self.features.slot_counts)
         if not self.labels:
             return predicted
-        label = F.get(F.lit(list(self.labels)), F.col(output).cast("int"))
-        return predicted.withColumn(output, label)
+        code = F.col(output).cast("int")
+        if len(self.labels) <= MAX_LISTED_LABELS:
+            return predicted.withColumn(output, F.get(F.lit(list(self.labels)), code))
+        codes = code_table(encoded.sparkSession, pa.array(self.labels))
+        coded = predicted.withColumn("_code", code).drop(output)
+        return decode_labels(coded, codes, "_code", output).drop("_code")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Publish the model and its encoders as one release of plain JSON, Parquet and arrays."""

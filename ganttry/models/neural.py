@@ -1,8 +1,8 @@
 """Networks of rectified linear units, trained by model averaging (McDonald et al., 2010).
 
 In each pass, every random shard of the rows improves the current weights with Adam (Kingma and Ba,
-2015), and the results are averaged. That costs one Spark job per few hundred gradient steps. A
-tenth of the rows only judge the averaged weights, and training stops when these stop improving.
+2015), and the results are averaged. That costs one Spark job per few hundred gradient steps.
+Every row trains in every epoch, and training stops when the loss on all of them stops falling.
 """
 
 from __future__ import annotations
@@ -16,24 +16,35 @@ from itertools import pairwise
 import numpy as np
 
 from ganttry.common.workspace import cached
-from ganttry.models.training import ArrayModel, Blocks, TrainingSet, decide, exclude_absent_classes
+from ganttry.models.training import (
+    ArrayModel,
+    Blocks,
+    TrainingSet,
+    decide,
+    exclude_absent_classes,
+    warn_unless_converged,
+)
 
 BATCH_ROWS = 100
 STEPS_PER_PASS = 150
-MAX_PASSES = 12
 LEARNING_RATE = 1e-3
-JUDGE_EVERY = 10
-MIN_ROWS_TO_HOLD_BACK = 200
+WEIGHT_DECAY = 1e-3
 TOLERANCE = 0.01
 
 
 @dataclass(frozen=True)
 class Network(ArrayModel):
-    """Layers of the given `sizes`, with their weights and biases in a row in `parameters`."""
+    """Layers of the given `sizes`, with their weights and biases in a row in `parameters`.
+
+    Training went `epochs` times over `trained_rows` rows, and `converged` if it met its tolerance.
+    """
 
     sizes: np.ndarray
     parameters: np.ndarray
     is_classifier: bool
+    trained_rows: int = 0
+    epochs: int = 0
+    converged: bool = False
 
     def evaluate(self, features: np.ndarray) -> np.ndarray:
         return decide(self.activations(features)[-1], self.is_classifier)
@@ -76,32 +87,32 @@ def fit_network(
     data: TrainingSet,
     hidden: Sequence[int],
     max_epochs: int,
-    max_passes: int = MAX_PASSES,
+    tolerance: float = TOLERANCE,
     seed: int = 0,
 ) -> Network:
-    """Train a network with `hidden` layer sizes.
+    """Train a network with `hidden` layer sizes, going over the rows at most `max_epochs` times.
 
-    It goes over the rows at most `max_epochs` times, in at most `max_passes` Spark jobs. Small
-    shards take several epochs per pass.
+    It stops earlier when a pass lowers the training loss by less than the share `tolerance`.
     """
-    summary, shards, scaling = data.summary, data.shard_count(), _Scaling.of(data)
-    steps_per_epoch = math.ceil(summary.rows / shards / BATCH_ROWS)
-    epochs = min(math.ceil(STEPS_PER_PASS / steps_per_epoch), max_epochs)
-    hold_back = summary.rows >= MIN_ROWS_TO_HOLD_BACK
+    summary, scaling = data.summary, _Scaling.of(data)
+    shards = math.ceil(math.sqrt(summary.rows) / 16)
+    epochs_per_pass = math.ceil(STEPS_PER_PASS / math.ceil(summary.rows / shards / BATCH_ROWS))
     network = _initial([data.width, *hidden, len(summary.target_mean)], data.classes > 0, seed)
-    best, lowest, shuffled = network, math.inf, data.shuffled(shards)
-    with cached(shuffled.rows):
-        # A pass judges the weights that it starts from, so the last one has nothing to train.
-        for budget in [epochs] * min(max_epochs // epochs, max_passes) + [0]:
-            train = partial(_train_shard, network, scaling, budget, hold_back)
-            total = shuffled.total(train, len(network.parameters))
-            loss, trained_rows = total[:2]
-            has_stalled = loss >= lowest * (1 - TOLERANCE)
+    best, lowest, scaled = network, math.inf, data.shuffled(shards).mapped(scaling.apply)
+    with cached(scaled.rows):
+        while True:
+            # A pass measures the weights that it starts from, so the last has nothing to train.
+            epochs = min(epochs_per_pass, max_epochs - network.epochs)
+            total = scaled.total(partial(_train_shard, network, epochs), len(network.parameters))
+            loss, rows = total[0], int(total[1])
+            converged = loss >= lowest * (1 - tolerance)
             if loss < lowest:
                 best, lowest = network, loss
-            if has_stalled:
+            if converged or not epochs:
                 break
-            network = replace(network, parameters=total[2:] / trained_rows)
+            network = replace(network, parameters=total[2:] / rows, epochs=network.epochs + epochs)
+    warn_unless_converged(converged, f"{network.epochs} epochs")
+    best = replace(best, trained_rows=rows, converged=converged)
     scaling.fold_into(best)
     best.layers[-1][-1] = exclude_absent_classes(best.layers[-1][-1], data)
     return best
@@ -148,25 +159,22 @@ def _initial(sizes: list[int], is_classifier: bool, seed: int) -> Network:
     return network
 
 
-def _train_shard(
-    start: Network, scaling: _Scaling, epochs: int, hold_back: bool, blocks: Blocks
-) -> np.ndarray | int:
-    """The loss of `start` on the judging rows, the training row count n, and n times the result."""
+def _train_shard(start: Network, epochs: int, blocks: Blocks) -> np.ndarray | int:
+    """The loss of `start` on a shard, the shard's row count n, and n times the trained weights."""
     parameters = start.parameters.astype(np.float32)
     network = replace(start, parameters=parameters)
     momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)
-    random, loss, rows, step = np.random.default_rng(0), 0.0, 0, 0
-    for x, y in scaling.apply(blocks):
-        judging = np.arange(len(x)) % (JUDGE_EVERY if hold_back else 1) == 0
-        loss += start.loss(start.activations(x[judging])[-1], y[judging])[0]
-        training = np.flatnonzero(~judging if hold_back else judging)
-        x, y, rows = x.astype(np.float32), y.astype(np.float32), rows + len(training)
+    random, loss, rows, step = np.random.default_rng(start.epochs), 0.0, 0, 0
+    for x, y in blocks:
+        loss += start.loss(start.activations(x)[-1], y)[0]
+        x, y, rows = x.astype(np.float32), y.astype(np.float32), rows + len(x)
         for _ in range(epochs):
-            order = random.permutation(training)
+            order = random.permutation(len(x))
             for first in range(0, len(order), BATCH_ROWS):
                 chosen, step = order[first : first + BATCH_ROWS], step + 1
                 # The offset keeps idle weights' averages out of the slow subnormal range.
                 gradient = network.gradient(x[chosen], y[chosen]) + 1e-15
+                gradient += WEIGHT_DECAY * parameters
                 momentum += 0.1 * (gradient - momentum)
                 energy += 0.001 * (gradient**2 - energy)
                 rate = LEARNING_RATE * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)

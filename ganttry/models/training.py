@@ -6,7 +6,8 @@ those are added in a tree, so only arrays of the model's size ever leave the exe
 
 import io
 import math
-from collections.abc import Callable, Iterator
+import warnings
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, fields, replace
 from functools import cached_property
 from typing import NamedTuple
@@ -18,11 +19,13 @@ from pyspark.sql import functions as F
 
 from ganttry.common.storage import Location
 from ganttry.functions.vectors import to_matrix
+from ganttry.models.features import expand_slots
 
 MAX_MERGED_BYTES = 64 << 20
+BLOCK_VALUES = 1 << 22
 PREDICTION_BLOCK_ROWS = 256
 
-# Feature and target matrices, one pair per Arrow batch.
+# Feature and target matrices, in pairs of at most about `BLOCK_VALUES` values.
 Blocks = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
@@ -36,34 +39,38 @@ class Summary(NamedTuple):
     target_variance: np.ndarray
 
 
-def as_blocks(batches: Iterator[pa.RecordBatch], classes: int) -> Blocks:
-    """Features and targets of each batch. Targets are the label, or one 0/1 column per class."""
-    for batch in batches:
-        if batch.num_rows:
-            labels = batch["label"].to_numpy()[:, None]
-            targets = labels == np.arange(classes) if classes else labels
-            yield to_matrix(batch["features"]), targets.astype(np.float64)
-
-
 @dataclass(frozen=True)
 class TrainingSet:
     """Rows of (draw, features, label), where `draw` is a repeatable random number.
 
-    With `classes` above zero, labels are class codes from 0.
+    With `classes` above zero, labels are class codes from 0. The first features are the slot
+    numbers of categories with these `slot_counts`; tasks expand them a block of rows at a time.
     """
 
     rows: DataFrame
     classes: int = 0
+    slot_counts: Sequence[int] = ()
+
+    def mapped(self, change: Callable[[Blocks], Blocks]) -> "TrainingSet":
+        """The blocks that `change` gives, packed in single precision for repeated `total`s."""
+        as_blocks = self._reader()
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for x, y in change(as_blocks(batches)):
+                cells = len(x), x.astype(np.float32).tobytes(), y.astype(np.float64).tobytes()
+                yield pa.record_batch([[cell] for cell in cells], ["height", "x", "y"])
+
+        return _PackedBlocks(self.rows.mapInArrow(pack, "height long, x binary, y binary"))
 
     def total(self, per_partition: Callable[[Blocks], np.ndarray | int], values: int) -> np.ndarray:
         """The sum over all partitions of an array of about `values` elements, flattened.
 
         `per_partition` returns 0 for a partition without rows, as the built-in `sum` does.
         """
-        classes = self.classes
+        as_blocks = self._reader()
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _packed(per_partition(as_blocks(batches, classes)))
+            return _packed(per_partition(as_blocks(batches)))
 
         def merged_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = (part.as_py() for batch in batches for part in batch["part"])
@@ -79,6 +86,22 @@ class TrainingSet:
             raise ValueError("There are no rows to train on")
         return sum(collected)
 
+    def _reader(self) -> Callable[[Iterator[pa.RecordBatch]], Blocks]:
+        """How tasks read rows. Targets are the label, or one 0/1 column per class."""
+        classes, slot_counts = self.classes, self.slot_counts
+        height = math.ceil(BLOCK_VALUES / (1 + classes + sum(slot_counts)))
+
+        def as_blocks(batches: Iterator[pa.RecordBatch]) -> Blocks:
+            for batch in batches:
+                for start in range(0, batch.num_rows, height):
+                    part = batch.slice(start, height)
+                    labels = part["label"].to_numpy()[:, None]
+                    targets = labels == np.arange(classes) if classes else labels
+                    features = expand_slots(to_matrix(part["features"]), slot_counts)
+                    yield features, targets.astype(np.float64)
+
+        return as_blocks
+
     @cached_property
     def _partitions(self) -> int:
         return self.rows.rdd.getNumPartitions()
@@ -87,7 +110,7 @@ class TrainingSet:
     def width(self) -> int:
         """The number of features, or 0 if there are no rows."""
         first = self.rows.selectExpr("size(features)").first()
-        return first[0] if first else 0
+        return first[0] + sum(self.slot_counts) - len(self.slot_counts) if first else 0
 
     @cached_property
     def summary(self) -> Summary:
@@ -114,16 +137,29 @@ class TrainingSet:
 
         return self.total(products, size * size).reshape(size, size)
 
-    def shard_count(self) -> int:
-        """How many random shards to train on. Their number and size both grow with the rows."""
-        return math.ceil(math.sqrt(self.summary.rows) / 16)
-
     def shuffled(self, shards: int) -> "TrainingSet":
         """The rows in random shards and random order, the same however the input was laid out."""
         dealt = self.rows.repartition(shards, "draw").sortWithinPartitions("draw")
         return replace(self, rows=dealt)
 
 
+class _PackedBlocks(TrainingSet):
+    def _reader(self) -> Callable[[Iterator[pa.RecordBatch]], Blocks]:
+        return _unpack_blocks
+
+
+def _unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Blocks:
+    for height, x, y in (row for batch in batches for row in zip(*batch.columns)):
+        features = np.frombuffer(x.as_buffer(), np.float32).reshape(height.as_py(), -1)
+        yield features.astype(np.float64), np.frombuffer(y.as_buffer()).reshape(len(features), -1)
+
+
+def warn_unless_converged(converged: bool, effort: str) -> None:
+    """Tell the caller if a fit was ended by its budget instead of by its tolerance."""
+    if not converged:
+        warnings.warn(f"The fit was still improving after {effort}.", RuntimeWarning, stacklevel=3)
+
+
 def _packed(total: np.ndarray | int) -> Iterator[pa.RecordBatch]:
     if isinstance(total, np.ndarray):
         yield pa.record_batch({"part": [total.astype(np.float64).tobytes()]})
@@ -137,7 +173,9 @@ class ArrayModel:
         """The predicted value or class code of each row."""
         raise NotImplementedError
 
-    def predict(self, frame: DataFrame, output: str = "prediction") -> DataFrame:
+    def predict(
+        self, frame: DataFrame, output: str = "prediction", slot_counts: Sequence[int] = ()
+    ) -> DataFrame:
         """Add the prediction for each row's `features`; null where they are null."""
         kind, shared = type(self), frame.sparkSession.sparkContext.broadcast(self._values())
 
@@ -145,7 +183,8 @@ class ArrayModel:
             present = features.is_valid().to_numpy(zero_copy_only=False)
             result = np.zeros(len(features))
             if present.any():
-                result[present] = _in_blocks(kind(**shared.value), to_matrix(features.drop_null()))
+                matrix = to_matrix(features.drop_null())
+                result[present] = _in_blocks(kind(**shared.value), matrix, slot_counts)
             return pa.array(result, mask=~present)
 
         return frame.withColumn(output, F.arrow_udf(predictions, "double")("features"))
@@ -166,12 +205,13 @@ class ArrayModel:
         return cls(**{name: array[()] for name, array in arrays.items()})
 
 
-def _in_blocks(model: ArrayModel, features: np.ndarray) -> np.ndarray:
+def _in_blocks(model: ArrayModel, features: np.ndarray, slot_counts: Sequence[int]) -> np.ndarray:
     # Matrix products differ in their last bits between shapes. Blocks of one shape give equal rows
     # equal predictions, and they bound memory.
     padded = np.pad(features, [(0, -len(features) % PREDICTION_BLOCK_ROWS), (0, 0)])
     blocks = np.split(padded, len(padded) // PREDICTION_BLOCK_ROWS)
-    return np.concatenate([model.evaluate(block) for block in blocks])[: len(features)]
+    predictions = [model.evaluate(expand_slots(block, slot_counts)) for block in blocks]
+    return np.concatenate(predictions)[: len(features)]
 
 
 def decide(outputs: np.ndarray, is_classifier: bool) -> np.ndarray:

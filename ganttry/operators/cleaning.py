@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ganttry.common.scaling import collect_if_small, skew_join
-from ganttry.common.workspace import stage
+from ganttry.common.workspace import checkpoint, stage
 from ganttry.functions.core import ColumnLike, column, quoted
 from ganttry.functions.parsing import parse_number
 from ganttry.functions.text import SQL_NAME_REPLACEMENTS
@@ -93,20 +94,17 @@ def sanitize_headers(frame: DataFrame) -> DataFrame:
     return frame.toDF(*names)
 
 
-def drop_rare_values(frame: DataFrame, name: str, min_rows: int = MIN_CATEGORY_ROWS) -> DataFrame:
-    """Remove the rows whose non-null value of `name` occurs fewer than `min_rows` times.
+class Stage(NamedTuple):
+    """The `rows` left after a step of cleaning. The `_rows` of its small `tally` add up to them."""
 
-    A short list of common values becomes a filter on the scan. A long one is joined.
-    """
-    value = column(name).cast("string")
-    counts = frame.where(value.isNotNull()).groupBy(value.alias("_value")).count()
-    common = counts.where(f"count >= {int(min_rows)}").select("_value")
-    listed = collect_if_small(common, MAX_LISTED_CATEGORIES)
-    if listed is not None:
-        return frame.where(value.isNull() | value.isin(sorted(listed["_value"].to_pylist())))
-    marked = stage(common.withColumn("_common", F.lit(True)))
-    joined = skew_join(frame.withColumn("_value", value), marked, ["_value"], "left")
-    return joined.where("_value IS NULL OR _common").drop("_value", "_common")
+    name: str
+    rows: DataFrame
+    tally: DataFrame
+
+
+def drop_rare_values(frame: DataFrame, name: str, min_rows: int = MIN_CATEGORY_ROWS) -> DataFrame:
+    """Remove the rows whose non-null value of `name` occurs fewer than `min_rows` times."""
+    return cleaning_stages(frame, [name], [name], min_rows)[1].rows
 
 
 def cleaning_stages(
@@ -114,15 +112,40 @@ def cleaning_stages(
     categories: Sequence[str],
     required: Sequence[str],
     min_rows: int = MIN_CATEGORY_ROWS,
-) -> list[tuple[str, DataFrame]]:
+) -> list[Stage]:
     """The rows left after each named step of cleaning a table for training.
 
     Rare values go first, one category column after the other, each counted among the rows still
-    left. Incomplete rows go last, so a category may end with fewer than `min_rows` rows.
+    left. Incomplete rows go last, so a category may end with fewer than `min_rows` rows. One scan
+    counts every combination of categories, and all steps are worked out on those counts.
     """
     require_columns(frame, [*categories, *required], "training")
-    stages = [("loaded", frame)]
+    incomplete = reduce(or_, [is_missing(frame, name) for name in required])
+    combinations = frame.groupBy(*map(column, categories), incomplete.alias("_incomplete"))
+    tally = checkpoint(combinations.agg(F.count("*").alias("_rows")))
+    stages = [Stage("loaded", frame, tally)]
     for name in categories:
-        frame = drop_rare_values(frame, name, min_rows)
-        stages.append((name, frame))
-    return [*stages, ("complete", drop_missing(frame, subset=required))]
+        keep_common = _common_value_filter(tally, name, min_rows)
+        frame, tally = keep_common(frame), keep_common(tally)
+        stages.append(Stage(name, frame, tally))
+    return [*stages, Stage("complete", frame.where(~incomplete), tally.where("NOT _incomplete"))]
+
+
+def _common_value_filter(
+    tally: DataFrame, name: str, min_rows: int
+) -> Callable[[DataFrame], DataFrame]:
+    """A short list of common values becomes a filter on the scan. A long one is joined."""
+    value = column(name).cast("string")
+    counts = tally.where(value.isNotNull()).groupBy(value.alias("_value")).agg(F.sum("_rows"))
+    common = counts.toDF("_value", "rows").where(f"rows >= {int(min_rows)}").select("_value")
+    listed = collect_if_small(common, MAX_LISTED_CATEGORIES)
+    if listed is not None:
+        is_common = value.isNull() | value.isin(sorted(listed["_value"].to_pylist()))
+        return lambda frame: frame.where(is_common)
+    marked = stage(common.withColumn("_common", F.lit(True)))
+
+    def joined(frame: DataFrame) -> DataFrame:
+        matched = skew_join(frame.withColumn("_value", value), marked, ["_value"], "left")
+        return matched.where("_value IS NULL OR _common").drop("_value", "_common")
+
+    return joined

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ganttry.functions.core import column
-from ganttry.operators.cleaning import MIN_CATEGORY_ROWS, is_missing, require_columns
+from ganttry.operators.cleaning import MIN_CATEGORY_ROWS, Stage, is_missing, require_columns
 from ganttry.operators.splitting import TEST_SHARE
 
 
@@ -36,14 +36,12 @@ def category_counts(
     )
 
 
-def stage_counts(
-    stages: Sequence[tuple[str, DataFrame]], test_share: float = TEST_SHARE
-) -> DataFrame:
+def stage_counts(stages: Sequence[Stage], test_share: float = TEST_SHARE) -> DataFrame:
     """(stage_no, stage, row_count) for named stages, then for the last one's 'train' and 'test'."""
     rows = F.col("rows")
     test_rows = F.expr(f"bigint(ceil(rows * {test_share}BD))")
     reports = []
-    for number, (name, frame) in enumerate(stages):
+    for number, (name, _, tally) in enumerate(stages):
         lines = [(name, rows)]
         if number == len(stages) - 1:
             lines += [("train", rows - test_rows), ("test", test_rows)]
@@ -51,5 +49,6 @@ def stage_counts(
             F.struct(F.lit(place), F.lit(stage), count.alias("row_count"))
             for place, (stage, count) in enumerate(lines, number)
         ]
-        reports.append(frame.selectExpr("count(*) AS rows").select(F.inline(F.array(*entries))))
+        counted = tally.selectExpr("coalesce(sum(_rows), 0) AS rows")
+        reports.append(counted.select(F.inline(F.array(*entries))))
     return reduce(DataFrame.union, reports).toDF("stage_no", "stage", "row_count")

@@ -6,10 +6,9 @@ import pytest
 from ganttry.common.workspace import stage
 from ganttry.jobs import document_types, risk_models, risk_scores
 from ganttry.models import features, grouped, training
-from ganttry.models.features import FeatureColumns, FeatureEncoder
-from ganttry.models.forest import LevelwiseForest, fit_forest
+from ganttry.models.features import FeatureColumns, FeatureEncoder, dense_features
 from ganttry.models.kernel import fit_svr, gaussian_kernel
-from ganttry.models.model import CLASSIFIERS, REGRESSORS
+from ganttry.models.model import CLASSIFIERS, REGRESSORS, Model
 from ganttry.models.neural import Network
 from ganttry.models.training import TrainingSet
 from ganttry.operators.embedding import HashingEncoder
@@ -29,6 +28,10 @@ def predicted(spark, predictor, x):
     return np.array([value for _, value in rows(predictor.predict(table), "id", "prediction")])
 
 
+def trees_of(forest):
+    return [tree for grove in forest.groves for tree in grove._java_obj.trees()]
+
+
 @pytest.fixture(scope="module")
 def points():
     return np.random.default_rng(0).uniform(-2, 2, size=(1200, 2))
@@ -41,22 +44,22 @@ def test_regressors_learn_a_curve_and_survive_saving(spark, points, output, meth
     fitted.save(spark, output)
     guesses = predicted(spark, type(fitted).load(spark, output), points[:200])
     assert np.sqrt(np.mean((guesses - y[:200]) ** 2)) < 0.3 * y.std()
-    assert guesses == pytest.approx(fitted.evaluate(points[:200]), abs=1e-6)
+    assert guesses == pytest.approx(predicted(spark, fitted, points[:200]), abs=1e-6)
 
 
 @pytest.mark.parametrize("method", CLASSIFIERS)
 def test_classifiers_learn_rings_and_never_guess_an_absent_class(spark, points, method):
     y = np.where(np.linalg.norm(points, axis=1) < 1.5, 1.0, 3.0)
     fitted = CLASSIFIERS[method](training_set(spark, points[200:], y[200:], classes=4))
-    assert np.mean(fitted.evaluate(points[:200]) == y[:200]) >= 0.9
-    assert set(fitted.evaluate(points * 100)) <= {1, 3}
+    assert np.mean(predicted(spark, fitted, points[:200]) == y[:200]) >= 0.9
+    assert set(predicted(spark, fitted, points * 100)) <= {1, 3}
 
 
 @pytest.mark.parametrize("method", REGRESSORS)
 def test_one_training_row_is_enough(spark, method):
     fitted = REGRESSORS[method](training_set(spark, [[1.0, 0.0, 3.0]], [4.0]))
-    seen, unseen = fitted.evaluate(np.array([[1.0, 0, 3], [0, 1, 0]]))
-    assert abs(seen - 4) < 0.5 and np.isfinite(unseen)
+    seen, unseen, missing = predicted(spark, fitted, [[1.0, 0, 3], [0, 1, 0], None])
+    assert abs(seen - 4) < 0.5 and np.isfinite(unseen) and missing is None
 
 
 def test_only_ridge_is_defined_without_rows(spark):
@@ -116,17 +119,50 @@ def test_forest_has_its_size_and_depth_however_the_rows_are_laid_out(spark, poin
         REGRESSORS["RF"](training_set(spark, points, points.sum(axis=1), partitions=partitions))
         for partitions in (1, 3)
     )
-    assert len(first.roots) == 100 and np.diff(first.roots).max() == 2**6 - 1
-    assert np.array_equal(first.evaluate(points), second.evaluate(points))
-
-
-@pytest.mark.parametrize("classes", [0, 2])
-def test_rows_too_many_for_shards_grow_a_forest_level_by_level(spark, points, output, classes):
-    y = (points[:, 0] > 0).astype(float)
-    data = training_set(spark, points, y, classes)
-    fit_forest(data, trees=5, max_depth=4, max_shard_values=10).save(spark, output)
-    *guesses, missing = predicted(spark, LevelwiseForest.load(spark, output), [*points[:99], None])
-    assert np.mean(np.round(guesses) == y[:99]) >= 0.9 and missing is None
+    trees = trees_of(first)
+    assert len(trees) == 100 and {tree.depth() for tree in trees} == {5}
+    assert len({tree.toDebugString().partition("\n")[2] for tree in trees}) == 100
+    bootstraps = [tree.rootNode().impurityStats().count() for tree in trees]
+    assert bootstraps == pytest.approx([len(points)] * 100, rel=0.15)
+    assert np.array_equal(predicted(spark, first, points), predicted(spark, second, points))
+
+
+def test_a_kernel_fit_says_whether_it_converged(spark, points):
+    data = training_set(spark, points, np.abs(points[:, 0]))
+    with pytest.warns(RuntimeWarning, match="still improving"):
+        stopped = fit_svr(data, landmarks=20, max_passes=1, tolerance=0)
+    assert (len(stopped.landmarks), stopped.passes, stopped.converged) == (20, 1, False)
+    assert fit_svr(data, landmarks=20).converged
+
+
+def test_a_network_trains_on_every_row_and_on_over_a_thousand_types(spark, output):
+    names = "translate(string(id), '0123456789', 'abcdefghij') AS file_name"
+    documents = spark.range(1001).selectExpr("id AS doc_no", names, "'type ' || id AS doc_type")
+    saved = document_types.train_classifier(spark, documents, HashingEncoder(64), output, "MLP")
+    model = Model.load(spark, saved)
+    assert model.predictor.trained_rows == len(model.labels) == 1001
+    blank = documents.selectExpr("doc_no", "file_name", "string(NULL) AS doc_type")
+    filled = document_types.fill_missing_types(
+        spark, saved, blank, f"{output}/types"
+    ).table("types")
+    assert filled.where("predicted_type LIKE 'type %'").count() == 1001
+    assert filled.where("predicted_type = 'type ' || doc_no").count() >= 60
+
+
+def test_five_thousand_category_values_get_a_slot_each(spark):
+    register = spark.range(5000).selectExpr("id", "string(id) AS kind", "double(id % 7) AS rating")
+    plan = risk_models.TrainingPlan(FeatureColumns(["kind"]), "rating", "id", min_category_rows=1)
+    model = risk_models.fit_on_all_rows(
+        plan.clean(register).coalesce(1), HashingEncoder(), "KR", plan
+    )
+    asked = frame(spark, "kind string", [["4999"], ["12"], ["new"], [None]])
+    assert {len(row.features or [0]) for row in model.features.transform(asked).collect()} == {1}
+    assert rows(model.transform(asked, "score"), "kind", "unseen_count", "score") == [
+        (None, None, None),
+        ("12", 0, 12 % 7 / 2),
+        ("4999", 0, 4999 % 7 / 2),
+        ("new", 1, 0),
+    ]
 
 
 def test_group_models_do_not_depend_on_slicing(spark, odd_folder, encoder):
@@ -147,7 +183,8 @@ def test_unknown_categories_give_zeros_or_an_error(spark):
     columns = FeatureColumns(categories=["a.b"])
     fitted = FeatureEncoder.fit(frame(spark, "`a.b` string", "bab"), columns, HashingEncoder())
     asked = frame(spark, "`a.b` string", [*"abz", [None]])
-    assert rows(fitted.transform(asked)) == [
+    dense = fitted.transform(asked).withColumn("features", dense_features(fitted.slot_counts))
+    assert rows(dense) == [
         (None, None, None),
         ("a", [1, 0], 0),
         ("b", [0, 1], 0),
@@ -210,8 +247,10 @@ def test_a_korean_document_list_is_classified_from_csv(spark, tmp_path, encoder,
     folder = write_files(tmp_path / "in", {"list.csv": "\n".join(["파일명,문서유형", *lines, "x,"])})
     release = document_types.classify_documents(spark, folder, encoder, output)
     held_out = read_csv(spark, release.part_path("csv"))
-    assert held_out.columns == ["파일명", "문서유형", "예측 문서유형"]
+    assert held_out.columns == ["doc_no", "파일명", "문서유형", "예측 문서유형"]
     assert held_out.count() == 4
-    assert all(name == f"{kind} pdf" and guess == kind for name, kind, guess in rows(held_out))
+    for number, name, kind, guess in rows(held_out):
+        assert lines[int(number)].endswith(kind) and (name, guess) == (f"{kind} pdf", kind)
+    assert len(trees_of(Model.load(spark, f"{output}/model").predictor)) == 500
     accuracy = release.table("report").where("row_kind = 'accuracy'")
     assert rows(accuracy, "f1_score", "support") == [(1, 4)]
