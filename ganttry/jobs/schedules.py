@@ -19,6 +19,8 @@ from ganttry.sources.files import FileSource, read_files
 from ganttry.sources.releases import Release, publish
 from ganttry.sources.store import KeyedStore
 
+SLICE_ROWS = 1_000_000
+
 
 def export_xer_tables(
     spark: SparkSession,
@@ -66,11 +68,14 @@ def export_plan_tables(
 def build_activity_table(schedule: Schedule, output: str, rule: str = "parent") -> Release:
     """Write the `activities` of XER tables, and the tasks cut off by a parent loop to `quarantine`.
 
-    The table is sorted by project, so a reader's filter on one skips all other files, while a
-    large project still spans many. A folder per project would mean millions of tiny files.
+    Each file is sorted by project, so a reader's filter on one skips most of it, while a large
+    project is cut into slices that span many files. A folder per project would mean millions of
+    tiny files.
     """
+    scope, order = schedule.scope, schedule.order
+    sliced = schedule.activities(rule).repartition(scope, F.expr(f"{order} div {SLICE_ROWS}"))
     parts = {
-        "activities": schedule.activities(rule).orderBy(schedule.scope, schedule.order),
+        "activities": sliced.sortWithinPartitions(scope, order),
         "quarantine": schedule.looped_tasks(),
     }
     return publish(schedule.tasks.sparkSession, output, parts)
@@ -87,16 +92,17 @@ def convert_exports(
     """Turn every XER and JSON export into activities.
 
     The release has the `activities` table, the same rows as `csv` under their report headers, and
-    the unusable files with their verdicts in `quarantine`. `folder_per` splits the CSV by such
-    headers as 'Project'.
+    the unusable files with their verdicts in `quarantine`. The CSV is in schedule order: by
+    project, file and row. `folder_per` splits it by such headers as 'Project'.
     """
     inbox = Inbox(read_files(spark, source, lang=lang))
     activities = checkpoint(inbox.activities(rule))
     headers = {"row_no": "Row", "project": "Project", "file_id": "File", **ACTIVITY_HEADERS}
     report = select_rename(activities, {header: name for name, header in headers.items()})
+    order = ["Project", "File", "Row"]
     parts = {
         "activities": activities,
-        "csv": partial(write_csv, report, bom=True, folder_per=folder_per),
+        "csv": partial(write_csv, report, bom=True, folder_per=folder_per, order=order),
         "quarantine": inbox.unusable_files(),
     }
     return publish(spark, output, parts)

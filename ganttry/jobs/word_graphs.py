@@ -15,7 +15,7 @@ from ganttry.operators.cleaning import ALL_AREAS, filter_area
 from ganttry.operators.word_graph import MIN_DEGREE, Graph
 from ganttry.operators.words import DEFAULT_RULES, StopWords, WordRules
 from ganttry.sources import sheets
-from ganttry.sources.files import FileSource, read_files
+from ganttry.sources.files import FileSource, file_order, read_files
 from ganttry.sources.releases import Release, publish
 
 
@@ -57,12 +57,13 @@ def build_sheet_word_graphs(
 ) -> Release:
     """As `build_word_graph`, for several `areas` at once and across a folder of UTF-16 sheets.
 
-    Both tables gain an `area` column. Overlong records go to `quarantine`.
+    Both tables gain an `area` column. Overlong records go to `quarantine`. The sheets of a plain
+    folder count in the order of their paths.
     """
     parsed = sheets.read_sheets(read_files(spark, source, "*.txt"), sheets.UTF16_SHEETS)
     blocks = checkpoint(sheets.sheet_blocks(parsed))
     own_areas = F.array(F.lit(ALL_AREAS), sheets.cell_under(area_col))
-    order = ["file_id", "row_no"]
+    order = [file_order(spark, source), "row_no"]
     texts = sheets.sheet_rows(blocks).select(
         *order,
         sheets.cell_under(text_col).alias("text"),

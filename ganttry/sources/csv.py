@@ -84,12 +84,17 @@ def write_csv(
     bom: bool = False,
     index_col: str | None = None,
     folder_per: Sequence[str] = (),
+    order: Sequence[str] = (),
 ) -> None:
     """Write UTF-8 CSV parts to the new folder `path`, led by `index_col` if one is named.
 
     Spreadsheets need `bom` to recognise non-Latin text. Cells keep their outer spaces. Each value
-    of the `folder_per` columns gets a folder of its own.
+    of the `folder_per` columns gets a folder of its own. With an `order`, the parts of a folder
+    continue each other in the order of their names.
     """
+    if order:
+        frame = frame.withColumns({name: column(name).cast("string") for name in folder_per})
+        frame = frame.orderBy(*map(column, dict.fromkeys([*folder_per, *order])))
     names = sorted(frame.columns, key=lambda name: (name in folder_per, name != index_col))
     headers = [(BYTE_ORDER_MARK if bom else "") + names[0], *names[1:]]
     texts = frame.select(*(column(name).cast("string") for name in names)).toDF(*headers)

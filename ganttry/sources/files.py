@@ -21,10 +21,17 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, cont
 FILES_PER_BATCH = 10_000
 
 LISTING = "_files"
-ORIGINS = "_origins"
-ORIGINS_SCHEMA = """
-    name string, is_empty boolean, file_id bigint, file_path string, lang string,
-    modified_at timestamp_ntz"""
+UNPACKED = "_unpacked"
+
+# An unpacked file's name spells out where it came from, in segments that file systems accept.
+_ORIGIN = {
+    "file_id": "bigint",
+    "file_path": "string",
+    "lang": "string",
+    "modified_at": "timestamp_ntz",
+}
+_SEGMENT_CHARACTERS = 200
+_MAX_NAME_CHARACTERS = 700
 
 # What every row that comes from a schedule export knows about its file.
 FILE_COLUMNS = ("file_id", "project", "modified_at")
@@ -39,18 +46,26 @@ def read_files(
 
     `lang` is the language of files that do not state one. A folder written by `unpack_files` keeps
     its files' ids, paths, languages and times. In any other, a file's id comes from its path and
-    time, so it is the same in every run, and Spark passes over files of zero length.
+    time, so it is the same in every run, and an empty file has no time.
     """
     if isinstance(source, DataFrame):
         files = source
     else:
         reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
         found = reader.load(source, pathGlobFilter=pattern)
-        is_unpacked = Location(spark, f"{source}/{ORIGINS}").exists()
-        files = _with_origins(found, source) if is_unpacked else _as_file_rows(found)
+        if _is_unpacked(spark, source):
+            files = _with_origins(found, source)
+        else:
+            files = _as_file_rows(found.unionByName(_empty_files(found), allowMissingColumns=True))
     return _with_default(files, "lang", F.lit(lang).cast("string"))
 
 
+def file_order(spark: SparkSession, source: FileSource) -> str:
+    """The column of `read_files` that orders the files: given ids, or else paths."""
+    has_ids = isinstance(source, DataFrame) or _is_unpacked(spark, source)
+    return "file_id" if has_ids else "file_path"
+
+
 def watch_files(spark: SparkSession, folder: str, lang: str | None = None) -> DataFrame:
     """The rows of `read_files` as a stream: every file once, as it arrives in `folder`."""
     reader = arrivals(spark, BINARY_FILE_SCHEMA).format("binaryFile")
@@ -77,22 +92,31 @@ def with_project(files: DataFrame) -> DataFrame:
 def unpack_files(files: DataFrame, folder: str) -> None:
     """Restore a table of files into the new `folder`, for tools and jobs that want real files.
 
-    Paths in the data may repeat or be unsafe, so a file is named by its id and extension, and
-    where it came from is recorded in a table in the same folder.
+    Paths in the data may repeat or be unsafe, so a file's name is its id, path, language and time
+    in Base64, and its extension. Reading it back therefore needs no join. Each task fills a
+    subfolder. Files that are empty or too long to name stay in a table in the same folder.
     """
     files = _with_default(files, "lang", F.expr("string(NULL)"))
     files = _with_default(files, "modified_at", F.expr("cast(NULL AS timestamp_ntz)"))
+    origin = ", ".join(f"string({name})" for name in _ORIGIN)
+    coded = rf"translate(base64(binary(to_json(array({origin})))), '+/\r\n=', '-,')"
+    segments = rf"regexp_replace({coded}, '(.{{{_SEGMENT_CHARACTERS}}})(?=.)', '$1/')"
+    extension = r"regexp_extract(file_path, r'\.\w{1,16}\z', 0)"
+    is_written = f"octet_length(file_bytes) > 0 AND length(name) <= {_MAX_NAME_CHARACTERS}"
     named = files.selectExpr(
-        r"file_id || regexp_extract(file_path, r'\.\w{1,16}\z', 0) AS name",
-        "file_bytes AS content",
-        "octet_length(file_bytes) = 0 AS is_empty",
-        "* EXCEPT (file_bytes)",
+        "*", f"'+' || spark_partition_id() || '/' || {segments} || {extension} AS name"
     )
-    write_files(named, folder, f"{ORIGINS}/files")
+    divided = named.selectExpr(
+        *_ORIGIN,
+        "name",
+        f"if({is_written}, file_bytes, NULL) AS content",
+        f"if({is_written}, NULL, file_bytes) AS file_bytes",
+    )
+    write_files(divided, folder, f"{UNPACKED}/files")
 
 
 def write_files(files: DataFrame, folder: str, listing: str = LISTING) -> None:
-    """Write each row's binary `content` as `name` in the new `folder`, the rest as `listing`.
+    """Write each non-null binary `content` as `name` in the new `folder`, the rest as `listing`.
 
     Spark's own writers cannot name their files, so tasks write them. A file appears only when it
     is whole, and a task that runs again replaces its files with the same content.
@@ -105,7 +129,8 @@ def write_files(files: DataFrame, folder: str, listing: str = LISTING) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = task_file_system(folder)
         for batch in batches:
-            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+            present = batch.filter(batch["content"].is_valid())
+            for name, content in zip(present["name"].to_pylist(), present["content"]):
                 parent = f"{root}/{name}".rpartition("/")[0]
                 draft = f"{parent}/.{uuid.uuid4().hex}"
                 storage.create_dir(parent)
@@ -127,14 +152,30 @@ def _as_file_rows(binary_files: DataFrame) -> DataFrame:
     )
 
 
+def _empty_files(found: DataFrame) -> DataFrame:
+    """The files in the listing of `found` that its scan passes over for having no bytes."""
+    paths = pa.table({"value": pa.array(found.inputFiles(), pa.string())})
+    listed = found.sparkSession.createDataFrame(paths)
+    plain = r"regexp_replace(url_decode(replace(value, '+', '%2B')), r'\A(\w+):///', '$1:/')"
+    missed = listed.selectExpr(f"{plain} AS path").join(found.select("path"), "path", "left_anti")
+    return missed.withColumn("content", F.lit(b""))
+
+
+def _is_unpacked(spark: SparkSession, folder: str) -> bool:
+    return Location(spark, f"{folder}/{UNPACKED}").exists()
+
+
 def _with_origins(binary_files: DataFrame, folder: str) -> DataFrame:
-    reader = binary_files.sparkSession.read.schema(ORIGINS_SCHEMA)
-    origins = reader.parquet(f"{folder}/{ORIGINS}/files")
-    contents = binary_files.selectExpr(
-        "substring_index(path, '/', -1) AS name", "content AS file_bytes"
+    coded = r"regexp_extract(path, r'.*/\+\d+/([^.]+)')"
+    origin = f"from_json(string(unbase64(translate({coded}, '-,/', '+/'))), 'array<string>')"
+    values = [f"origin[{n}]::{kind} AS {name}" for n, (name, kind) in enumerate(_ORIGIN.items())]
+    written = binary_files.selectExpr(f"{origin} AS origin", "content").selectExpr(
+        *values, "content AS file_bytes"
+    )
+    listing = binary_files.sparkSession.read.schema(written.schema).parquet(
+        f"{folder}/{UNPACKED}/files"
     )
-    empty = origins.where("is_empty").withColumn("file_bytes", F.lit(b""))
-    return contents.join(origins, "name").unionByName(empty).drop("name", "is_empty")
+    return written.union(listing.where("file_bytes IS NOT NULL"))
 
 
 def _with_default(frame: DataFrame, name: str, default: Column) -> DataFrame:

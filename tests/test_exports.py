@@ -11,7 +11,7 @@ from ganttry.sources import xer as xer_source
 from ganttry.sources.csv import read_csv
 from ganttry.sources.files import read_files, unpack_files
 from tests.odd_tables import xer
-from tests.support import files, local, rows, write_files
+from tests.support import files, local, plan_of, rows, write_files
 
 BOM = "\ufeff"
 
@@ -59,9 +59,31 @@ def test_names_from_the_data_cannot_leave_the_output_folder(spark, output):
 
 
 def test_unpacked_files_are_read_back_unchanged(spark, output):
-    inbox = files(spark, {"../a:b.xer": b"\xff", "_hidden/.json": "{}", "empty": ""}, lang="ko")
+    names = ["../a:b.xer", "_hidden/.json", "부산 ?~>/" * 25 + "+1/a.xer", "x" * 5000, ""]
+    inbox = files(spark, {**dict.fromkeys(names, b"\xff"), "empty": ""}, lang="ko")
     unpack_files(inbox, output)
-    assert rows(read_files(spark, output, lang="en"), *inbox.columns) == rows(inbox)
+    restored = read_files(spark, output, lang="en")
+    assert rows(restored, *inbox.columns) == rows(inbox)
+    assert "Join" not in plan_of(restored) and "Exchange" not in plan_of(restored)
+
+
+def test_an_empty_file_in_a_plain_folder_is_quarantined(spark, tmp_path, output):
+    contents = {"week 1/a+b 100%.json": "{}", "week 1/빈 + 파일.json": "", "empty.log": ""}
+    inbox = write_files(tmp_path / "in", contents)
+    quarantine = jobs.export_plan_tables(spark, inbox, output).table("quarantine")
+    assert rows(quarantine, "file_path") == [(f"file:{inbox}/week 1/빈 + 파일.json",)]
+
+
+@pytest.mark.parametrize("folder_per", [(), ("Project",)])
+def test_the_report_is_in_schedule_order(spark, output, folder_per):
+    codes = {name: [f"{name}{-number}" for number in range(30)] for name in "cab"}
+    inbox = files(spark, {f"{name}.xer": export(*listed) for name, listed in codes.items()})
+    release = jobs.convert_exports(spark, inbox, output, folder_per=folder_per)
+    parts = sorted(Path(local(release.part_path("csv"))).rglob("*.csv"))
+    lines = [
+        line for part in parts for line in csv.DictReader(part.read_text("utf-8").splitlines())
+    ]
+    assert [line["Activity ID"] for line in lines] == codes["a"] + codes["b"] + codes["c"]
 
 
 def test_any_table_can_be_read_under_any_schema(spark):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ganttry.jobs import sheets as jobs
+from ganttry.jobs.word_graphs import build_sheet_word_graphs
 from ganttry.operators import cleaning, profiling
 from ganttry.sources import csv
 from ganttry.sources.sql import SqlDatabase, read_sql_table, write_sql_table
@@ -68,7 +69,7 @@ def test_csv_loads_into_a_new_all_text_table(spark, tmp_path, table):
     long_text = "가" * 40_000
     folder = write_files(tmp_path, {"a.csv": f"Risk No.,Y/N,junk\n0001,,x\n{long_text},y,x\n"})
     assert jobs.csv_to_sql(spark, folder, DATABASE, table, ["junk"]) == 2
-    stored = read_sql_table(spark, DATABASE, table, ["Risk_No", "YN"])
+    stored = read_sql_table(spark, DATABASE, table)
     assert rows(stored, "Risk_No", "YN") == [("0001", "None"), (long_text, "y")]
     with pytest.raises(Exception, match="cannot accept a NULL"):
         nulls = frame(spark, "Risk_No string, YN string", [("1", None)])
@@ -87,7 +88,8 @@ def test_rows_inserted_twice_by_a_rerun_task_are_repaired(spark, table, monkeypa
 
     monkeypatch.setattr(DataFrameWriter, "save", save_and_repeat)
     write_sql_table(frame(spark, "x string", [("1",), ("1",)]), DATABASE, table)
-    assert rows(read_sql_table(spark, DATABASE, table, ["x"])) == [("1",), ("1",)]
+    halves = read_sql_table(spark, DATABASE, table, ['LENGTH("x") < 2', 'LENGTH("x") >= 2'])
+    assert halves.rdd.getNumPartitions() == 2 and rows(halves) == [("1",), ("1",)]
 
 
 def test_sheets_that_do_not_fit_are_rejected_with_a_reason(spark, table, output):
@@ -132,3 +134,26 @@ def test_rare_values_are_removed_in_column_order(spark, monkeypatch, max_listed)
 
     assert kept(["a", "b"]) == ["p", "p", "r"]
     assert kept(["b", "a"]) == ["p", "p", "q", "r"]
+
+
+def test_all_stage_counts_come_from_one_scan(spark):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    table = frame(spark, "a string, b string", ["xp", "xp", "xq", "yq", (None, "p")])
+    stages = cleaning.cleaning_stages(table.mapInArrow(counting, table.schema), "ab", "ab", 2)
+    assert [count for *_, count in rows(profiling.stage_counts(stages))] == [5, 4, 3, 2, 1, 1]
+    assert scanned.value == 5
+
+
+def test_file_times_change_no_edge_weight(spark, tmp_path, output):
+    texts = {"a.txt": "Text\nCrane delay.\nCrane delay.\n", "b.txt": "Text\nDelay crane.\n"}
+    contents = {name: text.encode("utf-16") for name, text in texts.items()}
+    for modified in range(1000, 1004):
+        folder = write_files(tmp_path / "in", contents, modified)
+        graph = build_sheet_word_graphs(spark, folder, "Text", output, min_degree=1)
+        assert rows(graph.table("edges"), "weight") == [(1,)]
