@@ -101,6 +101,10 @@ class Schedule:
         """The rows of `activities` without `row_type`, which takes a join of its own."""
         return self._activity_rows(self.placements())
 
+    def placed_tasks(self) -> DataFrame:
+        """The tasks of the activity table, each once however often its node or calendar repeats."""
+        return self.attach(self.placements().drop("day_hr_cnt").distinct())
+
     def row_types(self, rule: str = "parent") -> DataFrame:
         """(order, scope, wbs, row_type), once for each task in the activity table."""
         paths = self.placements().drop("day_hr_cnt").distinct()

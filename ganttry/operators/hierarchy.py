@@ -1,34 +1,33 @@
 """Work breakdown trees given by parent pointers: paths, loops and roll-ups.
 
-Trees are told apart by a `scope` column, such as the project. Nearly all are small, and those are
-walked in memory, many per task, after one shuffle. A tree with more than `max_walked_nodes` rows
-is resolved by pointer doubling instead, in a number of joins that is logarithmic in its depth.
+Trees are told apart by a `scope` column, such as the project. All are resolved by pointer doubling,
+in a number of steps that is logarithmic in their depth. Nearly all are small, and those are doubled
+in arrays, many per task, after one shuffle. For a tree with more than `max_walked_nodes` rows, each
+step is a join.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ganttry.common.scaling import skew_join
-from ganttry.common.workspace import stage, stage_and_count
+from ganttry.common.workspace import discard, stage, stage_and_count
 
 MAX_WALKED_NODES = 50_000
-NODES_PER_BATCH = 1024
+ANCESTORS_PER_BATCH = 1 << 20
 
-_PATH_FIELDS = "wbs_id bigint, parent_wbs_id bigint, path string"
+_ANCESTOR_FIELDS = "wbs_id bigint, parent_wbs_id bigint, ancestors array<bigint>"
 _LOOP_FIELDS = "wbs_id bigint, loop_id bigint, loop_size int, steps_to_loop int"
 
-Parents = dict[int, int | None]
-
 
 def wbs_parents(wbs: DataFrame, scope: str = "project", order: str = "row_id") -> DataFrame:
     """One parent per node. Of rows that repeat an id, the first by `order` counts, even if null."""
@@ -39,25 +38,40 @@ def wbs_parents(wbs: DataFrame, scope: str = "project", order: str = "row_id") -
     )
 
 
-def wbs_paths(
+def wbs_ancestors(
     wbs: DataFrame,
     scope: str = "project",
     order: str = "row_id",
     max_walked_nodes: int = MAX_WALKED_NODES,
 ) -> DataFrame:
-    """(scope, wbs_id, parent_wbs_id, path, depth) for every node.
+    """(scope, wbs_id, parent_wbs_id, ancestors) for every node.
 
-    `path` joins the ids of the node's ancestors with dots, topmost first. It leaves out the node
-    and includes a top parent that has no row. It is null on and below a loop.
+    `ancestors` lists ids, topmost first. It leaves out the node and includes a top parent that has
+    no row. It is null on and below a loop.
     """
     small, large = _split_by_size(wbs, scope, order, max_walked_nodes)
-    paths = _walk_trees(small, _walk_paths, _PATH_FIELDS)
-    if large is not None:
-        start = large.selectExpr("*", "parent_wbs_id AS above", "string(parent_wbs_id) AS trail")
-        climbed = _climb(start, scope, "concat_ws('.', upper_trail, trail)")
-        path = "if(above IS NULL, coalesce(trail, ''), NULL) AS path"
-        paths = paths.unionByName(climbed.selectExpr(scope, "wbs_id", "parent_wbs_id", path))
-    return paths.selectExpr("*", r"if(path = '', 0, regexp_count(path, r'\.') + 1) AS depth")
+    nodes = _walk_trees(small, _list_ancestors, _ANCESTOR_FIELDS)
+    if large is None:
+        return nodes
+    trail = "array_compact(array(parent_wbs_id)) AS trail"
+    start = large.selectExpr("*", "parent_wbs_id AS above", trail)
+    climbed = _climb(start, scope, "coalesce(upper_trail || trail, trail)")
+    ancestors = "if(above IS NULL, trail, NULL) AS ancestors"
+    return nodes.unionByName(climbed.selectExpr(scope, "wbs_id", "parent_wbs_id", ancestors))
+
+
+def wbs_paths(
+    wbs: DataFrame,
+    scope: str = "project",
+    order: str = "row_id",
+    max_walked_nodes: int = MAX_WALKED_NODES,
+) -> DataFrame:
+    """`wbs_ancestors`, with the ancestors joined by dots as `path` and counted as `depth`."""
+    return wbs_ancestors(wbs, scope, order, max_walked_nodes).selectExpr(
+        "* EXCEPT (ancestors)",
+        "array_join(cast(ancestors AS array<string>), '.') AS path",
+        "array_size(ancestors) AS depth",
+    )
 
 
 def wbs_cycles(
@@ -71,11 +85,11 @@ def wbs_cycles(
     A loop is named after its smallest id. Nodes on it are 0 steps away.
     """
     small, large = _split_by_size(wbs, scope, order, max_walked_nodes)
-    cycles = _walk_trees(small, _walk_loops, _LOOP_FIELDS)
+    cycles = _walk_trees(small, _list_loops, _LOOP_FIELDS)
     return cycles if large is None else cycles.unionByName(_cycles_by_doubling(large, scope))
 
 
-def wbs_rollup(tasks: DataFrame, paths: DataFrame, scope: str = "project") -> DataFrame:
+def wbs_rollup(tasks: DataFrame, wbs: DataFrame, scope: str = "project") -> DataFrame:
     """Task count, hours, dates, float and progress of each node with everything below it.
 
     Tasks are summed per node first, so only one row per node climbs to its ancestors. Progress is
@@ -90,12 +104,12 @@ def wbs_rollup(tasks: DataFrame, paths: DataFrame, scope: str = "project") -> Da
         F.expr("sum(phys_complete_pct * target_drtn_hr_cnt) AS earned"),
         F.expr("sum(target_drtn_hr_cnt) FILTER (WHERE phys_complete_pct IS NOT NULL) AS weight"),
     )
-    nodes = paths.where("path IS NOT NULL").join(own, [scope, "wbs_id"], "left")
-    ancestors = r"cast(array_remove(split(path, r'\.'), '') AS array<bigint>)"
+    rooted = wbs_ancestors(wbs, scope).where("ancestors IS NOT NULL")
+    nodes = rooted.join(own, [scope, "wbs_id"], "left")
     shares = nodes.selectExpr(
         scope,
         *own.columns[2:],
-        f"posexplode(array(wbs_id) || if(task_count IS NULL, array(), {ancestors}))"
+        "posexplode(array(wbs_id) || if(task_count IS NULL, array(), ancestors))"
         " AS (position, wbs_id)",
     )
     totals = shares.groupBy(scope, "wbs_id").agg(
@@ -127,57 +141,85 @@ def _split_by_size(
 
 
 def _walk_trees(
-    parents: DataFrame, walk: Callable[[Parents], Iterator[tuple]], fields: str
+    parents: DataFrame, walk: Callable[[pa.RecordBatch], Iterator[list]], fields: str
 ) -> DataFrame:
+    """Apply `walk` to batches of whole trees."""
     schema = StructType([parents.schema[0], *StructType.fromDDL(fields)])
     arrow_schema = to_arrow_schema(schema)
 
+    def whole_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in filter(len, batches):
+            nodes = pa.concat_batches([*unfinished, batch])
+            last_tree = _tree_numbers(nodes).argmax()
+            yield nodes[:last_tree]
+            unfinished = [nodes[last_tree:]]
+        yield from unfinished
+
     def walk_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = (link for batch in batches for link in zip(*batch.to_pydict().values()))
-        nodes = (
-            (name, *node)
-            for name, tree in groupby(links, itemgetter(0))
-            for node in walk({child: parent for _, child, parent in tree})
-        )
-        while chunk := list(islice(nodes, NODES_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+        for nodes in filter(len, whole_trees(batches)):
+            for columns in walk(nodes):
+                yield pa.record_batch(columns, schema=arrow_schema)
 
     return parents.mapInArrow(walk_each, schema)
 
 
-def _walk_paths(parents: Parents) -> Iterator[tuple]:
-    """Descend from the top nodes. Whatever is never reached lies on or below a loop."""
-    children = defaultdict(list)
-    for node, parent in parents.items():
-        children[parent].append(node)
-    pending = [(top, "" if top is None else str(top)) for top in children.keys() - parents.keys()]
-    while pending:
-        parent, path = pending.pop()
-        for node in children.pop(parent):
-            yield node, parent, path
-            if node in children:
-                pending.append((node, f"{path}.{node}" if path else str(node)))
-    yield from ((node, parent, None) for parent, nodes in children.items() for node in nodes)
-
-
-def _walk_loops(parents: Parents) -> Iterator[tuple]:
-    """Climb from every node until the chain ends or meets a node that was seen before."""
-    seen: set[int] = set()
-    loops: dict[int, tuple[int, int, int]] = {}
-    for node in parents:
-        trail = []
-        while node in parents and node not in seen:
-            seen.add(node)
-            trail.append(node)
-            node = parents[node]
-        if node in trail:
-            trail, loop = trail[: trail.index(node)], trail[trail.index(node) :]
-            loops.update(dict.fromkeys(loop, (min(loop), len(loop), 0)))
-        if node in loops:
-            loop_id, loop_size, steps = loops[node]
-            for distance, below in enumerate(reversed(trail), steps + 1):
-                loops[below] = (loop_id, loop_size, distance)
-    return ((node, *loop) for node, loop in loops.items())
+def _tree_numbers(nodes: pa.RecordBatch) -> np.ndarray:
+    return nodes[0].dictionary_encode("encode").indices.to_numpy()
+
+
+def _parent_rows(nodes: pa.RecordBatch) -> np.ndarray:
+    """The row of each node's parent. A node whose parent has no row points at itself."""
+    trees, parents = _tree_numbers(nodes), nodes["parent_wbs_id"]
+    known = pd.MultiIndex.from_arrays([trees, nodes["wbs_id"].to_numpy()])
+    found = known.get_indexer(pd.MultiIndex.from_arrays([trees, parents.fill_null(0).to_numpy()]))
+    return np.where((found >= 0) & np.asarray(parents.is_valid()), found, np.arange(len(nodes)))
+
+
+def _double(above: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Where 1, 2, 4, ... steps lead from each row, and how many it takes to reach a top."""
+    jumps, steps = [above], (above != np.arange(len(above))).astype(np.int64)
+    while len(jumps) <= len(above).bit_length() and steps[above].any():
+        steps, above = steps + steps[above], above[above]
+        jumps.append(above)
+    return jumps, steps
+
+
+def _reaches_top(nodes: pa.RecordBatch, jumps: list[np.ndarray]) -> np.ndarray:
+    is_own_parent = np.asarray(pc.equal(nodes["wbs_id"], nodes["parent_wbs_id"]).fill_null(False))
+    return ((jumps[0] == np.arange(len(nodes))) & ~is_own_parent)[jumps[-1]]
+
+
+def _list_ancestors(nodes: pa.RecordBatch) -> Iterator[list]:
+    jumps, steps = _double(_parent_rows(nodes))
+    parents, rooted = nodes["parent_wbs_id"], _reaches_top(nodes, jumps)
+    depths = (steps + np.asarray(parents.is_valid())[jumps[-1]]) * rooted
+    cuts = np.flatnonzero(np.diff(depths.cumsum() // ANCESTORS_PER_BATCH)) + 1
+    for rows in np.split(np.arange(len(nodes)), cuts):
+        ends = depths[rows].cumsum()
+        # Each ancestor is the parent of the row that lies so many steps above the node.
+        climbs, reached = ends.repeat(
+            depths[rows]
+        ) - np.arange(ends[-1]) - 1, rows.repeat(depths[rows])
+        for bit, jump in enumerate(jumps[: int(depths[rows].max()).bit_length()]):
+            reached = np.where(climbs >> bit & 1, jump[reached], reached)
+        offsets, looped = pa.array(np.append(0, ends), pa.int32()), pa.array(~rooted[rows])
+        ancestors = pa.ListArray.from_arrays(offsets, parents.take(reached), mask=looped)
+        yield [*nodes.take(rows).columns, ancestors]
+
+
+def _list_loops(nodes: pa.RecordBatch) -> Iterator[list]:
+    above, ids = _parent_rows(nodes), nodes["wbs_id"].to_numpy()
+    jumps, _ = _double(above)
+    endless = np.flatnonzero(~_reaches_top(nodes, jumps))
+    # The longest jump lands on a loop, and every node of a loop is landed on.
+    landings, smallest = jumps[-1][endless], np.arange(len(nodes))
+    for jump in jumps:
+        smallest = np.where(ids[smallest[jump]] < ids[smallest], smallest[jump], smallest)
+    on_loop, loops = np.unique(landings), smallest[landings]
+    above[on_loop] = on_loop
+    sizes, steps = np.bincount(smallest[on_loop])[loops], _double(above)[1][endless]
+    yield [*nodes.take(endless).columns[:2], ids[loops], sizes, steps]
 
 
 def _jump(nodes: DataFrame, scope: str, joined_trail: str) -> DataFrame:
@@ -196,13 +238,12 @@ def _climb(nodes: DataFrame, scope: str, joined_trail: str) -> DataFrame:
     While any finite chain is unfinished, each jump finishes at least its topmost unfinished node,
     so a jump that finishes none leaves only nodes on and below loops.
     """
-    before = None
-    while True:
-        nodes, unfinished = stage_and_count(nodes, "above")
-        if unfinished in (0, before):
-            return nodes
-        before = unfinished
-        nodes = _jump(nodes, scope, joined_trail)
+    before, (nodes, unfinished) = None, stage_and_count(nodes, "above")
+    while unfinished not in (0, before):
+        earlier, before = nodes, unfinished
+        nodes, unfinished = stage_and_count(_jump(earlier, scope, joined_trail), "above")
+        discard(earlier)
+    return nodes
 
 
 def _cycles_by_doubling(parents: DataFrame, scope: str) -> DataFrame:

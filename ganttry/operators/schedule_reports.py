@@ -52,7 +52,8 @@ def baseline_slippage(activities: DataFrame) -> DataFrame:
 
     An activity's finish is its actual one, or else its early finish. Only activities with both
     that and a baseline count. `project_slip_days` compares the latest finish with the latest
-    baseline finish. Negative slips are ahead of the baseline.
+    baseline finish. Negative slips are ahead of the baseline. Every row counts, so pass each task
+    once, as `Schedule.placed_tasks` gives them.
     """
     dated = activities.selectExpr(
         "project", "coalesce(finish, early_finish) AS expected", "baseline_finish"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ganttry.common.workspace import scratch_path
 from ganttry.jobs import schedules as jobs
 from ganttry.operators import schedule_reports
+from ganttry.operators.critical_path import critical_path
 from ganttry.operators.inbox import Inbox
 from ganttry.plans.inputs import as_folder, as_stream
 from ganttry.sources import xer
@@ -62,6 +63,11 @@ def schedule_activity_report(spark: SparkSession, folder: str) -> DataFrame:
     return report.table("activities").drop("modified_at")
 
 
+def schedule_critical_path(spark: SparkSession, folder: str) -> DataFrame:
+    """Every XER task's earliest start, finish and float, from its file's predecessor links."""
+    return critical_path(_files(spark, folder))
+
+
 def portfolio_schedule_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Size, dates and critical work of each project's latest schedule, in either format."""
     return schedule_reports.portfolio_summary(Inbox(_files(spark, folder)).activities())

@@ -45,7 +45,7 @@ def float_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def baseline_slippage(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each project's activities run behind the baseline, and by how many days."""
-    return schedule_reports.baseline_slippage(_schedule(spark, folder).untyped_activities())
+    return schedule_reports.baseline_slippage(_schedule(spark, folder).placed_tasks())
 
 
 def wbs_paths(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,4 +60,4 @@ def wbs_cycles(spark: SparkSession, folder: str) -> DataFrame:
 
 def wbs_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Hours, dates, float and progress at every level of the work breakdown."""
-    return hierarchy.wbs_rollup(load(spark, folder, "xer_task"), wbs_paths(spark, folder))
+    return hierarchy.wbs_rollup(load(spark, folder, "xer_task"), load(spark, folder, "xer_wbs"))

@@ -85,7 +85,7 @@ WITH RECURSIVE {_ACTIVITIES},
 slips AS (
     SELECT project, epoch(coalesce(finish, early_finish)) AS expected,
         epoch(baseline_finish) AS planned, floor((expected - planned) / 86400)::BIGINT AS days
-    FROM activities)
+    FROM (SELECT DISTINCT ON (row_id) * FROM activities))
 SELECT project, count(*) AS activity_count, count(*) FILTER (WHERE days > 0) AS late_count,
     avg(days) AS mean_slip_days, max(days) AS worst_slip_days,
     floor((max(expected) - max(planned)) / 86400)::BIGINT AS project_slip_days

@@ -441,7 +441,8 @@ def schedule_activity_report(tables):
 
 @exact
 def baseline_slippage(tables):
-    for project, rows in grouped(xer_activities(tables), "project").items():
+    tasks = {row["row_id"]: row for row in xer_activities(tables)}
+    for project, rows in grouped(tasks.values(), "project").items():
         pairs = [(row["finish"] or row["early_finish"], row["baseline_finish"]) for row in rows]
         if pairs := [pair for pair in pairs if None not in pair]:
             slips = [(finish - planned).days for finish, planned in pairs]
@@ -454,3 +455,51 @@ def baseline_slippage(tables):
                 "worst_slip_days": max(slips),
                 "project_slip_days": (last_finish - last_planned).days,
             }
+
+
+def network_times(hours, links):
+    """(start, finish, float) by task, from applying all links until nothing moves."""
+    waiting = links
+    while waiting:
+        blocked = {link["task_id"] for link in waiting}
+        earlier, waiting = waiting, [link for link in waiting if link["pred_task_id"] in blocked]
+        if len(waiting) == len(earlier):
+            return dict.fromkeys(hours, (None, None, None))
+    gaps = []
+    for link in links:
+        before, after, (
+            source, target
+        ) = link["pred_task_id"], link["task_id"], link["pred_type"][3:]
+        spans = (source == "F") * hours[before] - (target == "F") * hours[after]
+        gaps.append((before, after, spans + (link["lag_hr_cnt"] or 0)))
+    early, settled = dict.fromkeys(hours, 0.0), None
+    while early != settled:
+        settled = dict(early)
+        for before, after, gap in gaps:
+            early[after] = max(early[after], early[before] + gap)
+    end = max((early[task] + hours[task] for task in hours), default=0)
+    late, settled = {task: end - hours[task] for task in hours}, None
+    while late != settled:
+        settled = dict(late)
+        for before, after, gap in reversed(gaps):
+            late[before] = min(late[before], late[after] - gap)
+    return {task: (start, start + hours[task], late[task] - start) for task, start in early.items()}
+
+
+@exact
+def schedule_critical_path(tables):
+    link_types = {"task_id": whole, "pred_task_id": whole, "pred_type": str, "lag_hr_cnt": decimal}
+    for file, origin in files_ending(tables, ".xer"):
+        parsed = parse_xer(file)
+        tasks = grouped(typed_rows(parsed.get("TASK"), {"task_id": whole, **TASK_TYPES}), "task_id")
+        tasks.pop(None, None)
+        links = [
+            link
+            for link in typed_rows(parsed.get("TASKPRED"), link_types)
+            if link["pred_type"] in ("PR_FS", "PR_SS", "PR_FF", "PR_SF")
+            if link["task_id"] in tasks and link["pred_task_id"] in tasks
+        ]
+        hours = {task: rows[0]["target_drtn_hr_cnt"] or 0 for task, rows in tasks.items()}
+        for task, times in network_times(hours, links).items():
+            named = dict(zip(("start_hour", "finish_hour", "float_hours"), times))
+            yield {**origin, **pick(tasks[task][0], "task_id task_code"), **named}

@@ -120,7 +120,32 @@ def schedule_files():
     outline[2] |= {"start": "NA", "duration": "8", "Name": 'a "b",\nc'}
     outline[2] |= {"x.y": {"b": [1], "a": None}}
     plan = json.dumps({"tasks": [*outline, {}], "empty": [], "a/../b": {"on": True, "n": 1.5}})
+    network = [
+        "%T|TASK",
+        "%F|task_id|task_code|target_drtn_hr_cnt",
+        *(
+            "%R|1|dig|8",
+            "%R|2|pour|16",
+            "%R|3|cure|4.5",
+            "%R|4|fence|5d",
+            "%R|1|again|99",
+            "%R||x|9",
+        ),
+        "%T|TASKPRED",
+        "%F|pred_task_id|task_id|pred_type|lag_hr_cnt",
+        *(
+            "%R|2|3|PR_FF|1",
+            "%R|1|2|PR_FS",
+            "%R|1|2|PR_SS|10",
+            "%R|1|4|PR_SF|-3",
+            "%R|9|1|PR_FS|50",
+        ),
+        *("%R|3|1|PR_XX|0", "%R|3|1", "%R||1|PR_FS|7"),
+    ]
     contents = [
+        ("in/network.xer", None, 1, xer(*network)),
+        ("in/circular.xer", None, 1, xer(*network, "%R|3|1|PR_SS|-99")),
+        ("in/links only.xer", None, 1, xer(*network[8:])),
         ("in/v1/site.rev1.xer", "KO", 1, xer(*base, *tasks, ending="\r\n").encode("cp949")),
         ("in/v2/site.rev1.xer", "en", 9, xer(*base, *moved)),
         ("in/v3/site.rev1.xer", None, 5, xer(*base, *tasks).encode().replace(b"A2", b"A\xff2")),
