@@ -125,6 +125,20 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "text", "n_removed_lines")
 
 
+ALL = (
+    benchmark_leaks,
+    context_mixing_scores,
+    packed_token_ids,
+    document_languages,
+    quality_scores,
+    near_duplicates,
+    toxicity_scores,
+    fertility_verdicts,
+    sampled_segmentations,
+    deduplicated_lines,
+)
+
+
 def _held_out(folds: int, fold: int) -> Column:
     """Whether a document is in this fold. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
