@@ -31,9 +31,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Delete the blocks that earlier documents hold, and the documents that this leaves blank."""
     removed = unused_name()
     changed = F.col(removed) > 0
-    cleaned = remove_aligned_blocks(docs, count_col=removed).where(~changed | F.col("text").rlike(r"\S"))
+    cleaned = remove_aligned_blocks(docs, count_col=removed).where(
+        ~changed | F.col("text").rlike(r"\S")
+    )
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
+        cleaned = cleaned.withColumn(
+            "n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
+        )
     return cleaned.drop(removed)
 
 

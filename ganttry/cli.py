@@ -23,6 +23,7 @@ from ganttry.jobs import (
 )
 from ganttry.models.features import FeatureColumns
 from ganttry.models.pretrained import SENTENCE_MODELS, onnx_model, sentence_transformer
+from ganttry.operators.critical_path import critical_path
 from ganttry.operators.embedding import (
     HashingEncoder,
     LexiconEncoder,
@@ -32,7 +33,8 @@ from ganttry.operators.embedding import (
 from ganttry.operators.words import DEFAULT_RULES, WordRules
 from ganttry.plans.catalog import QUERIES
 from ganttry.session import build_session
-from ganttry.sources.files import arrivals, watch_files
+from ganttry.sources.csv import table_or_csv
+from ganttry.sources.files import arrivals, read_files, watch_files
 from ganttry.sources.releases import Release, publish
 from ganttry.sources.service import HttpService
 from ganttry.sources.sql import SqlDatabase
@@ -78,6 +80,14 @@ def watch_inbox(spark, source, output, lang="en", interval=None):
     convert_arrivals(watch_files(spark, source, lang), output, interval).awaitTermination()
 
 
+@command
+def critical_paths(spark, source, output, lang="en"):
+    """Time every task of a folder's XER exports by its links, and give its float."""
+    return publish(
+        spark, output, {"tasks": critical_path(read_files(spark, source, "*.xer", lang))}
+    )
+
+
 @command
 def missing_values(spark, source, output):
     """Count the missing values in every column of a folder's UTF-16 sheets."""
@@ -166,6 +176,35 @@ def score(spark, model, risks, output, encoder=None):
     return risk_scores.score_risks(spark, model, source, output, encoder=text_encoder)
 
 
+@command
+def score_registers(
+    spark,
+    source,
+    label,
+    output,
+    categories=(),
+    texts=(),
+    numbers=(),
+    method="SVR",
+    encoder="hashing",
+):
+    """Train on the rated records of a folder of CSV registers, and score the unrated ones."""
+    features, text_encoder = FeatureColumns(categories, texts, numbers), _encoder(spark, encoder)
+    return risk_scores.score_csv_registers(
+        spark, source, features, label, text_encoder, output, method
+    )
+
+
+@command
+def embed(
+    spark, register, output, english="en", korean="ko", texts=risk_models.RISK_FEATURES.texts
+):
+    """Store the vectors of a register's texts, each from the pretrained encoder of its language."""
+    risks = table_or_csv(spark, _table_or_path(spark, register), "risk_id")
+    encoders = {"en": _encoder(spark, english), "ko": _encoder(spark, korean)}
+    return risk_search.store_vectors_by_language(risks, "risk_id", texts, encoders, output)
+
+
 @command
 def answer(spark, model, requests, output, encoder=None, interval=None):
     """Answer the scoring requests that arrive in a folder as JSON lines."""

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ganttry.common.scaling import spread
-from ganttry.common.workspace import checkpoint
+from ganttry.common.workspace import checkpoint, stage
 from ganttry.functions.core import ColumnLike, column
+from ganttry.functions.parsing import parse_number
+from ganttry.jobs.risk_models import TrainingPlan, train_risk_model
+from ganttry.models.features import FeatureColumns
 from ganttry.models.model import Model
-from ganttry.operators.cleaning import require_columns, with_numbers
+from ganttry.operators.cleaning import drop_missing, require_columns, with_numbers
 from ganttry.operators.embedding import TextEncoder
 from ganttry.operators.metrics import rmse
-from ganttry.sources.csv import table_or_csv
+from ganttry.sources import sheets
+from ganttry.sources.csv import table_or_csv, write_csv
+from ganttry.sources.files import FileSource, read_files
 from ganttry.sources.releases import Release, publish
 
 SCORE_MARGIN = 1
@@ -56,6 +63,59 @@ def score_risks(
     return publish(spark, output, parts)
 
 
+def score_csv_registers(
+    spark: SparkSession,
+    source: FileSource,
+    features: FeatureColumns,
+    label: str,
+    encoder: TextEncoder,
+    output: str,
+    method: str = "SVR",
+) -> Release:
+    """Train on the rated records of a CSV register or a folder of them, and score the unrated.
+
+    Every file is read under its own header, and an absent column counts as missing. The model and
+    its evaluation are written as by `train_risk_model`. The returned release, in `output/scores`,
+    has `scores` and the same as `csv`: each record's file, row, `rating`, `prediction` and
+    `outcome`, which is 'train', 'test', 'scored' or 'skipped'. With no rows to train on, all
+    predictions are null.
+    """
+    register = stage(_pooled_records(spark, source, features, label))
+    plan = TrainingPlan(features, label, key="record")
+    fitted = train_risk_model(spark, register, encoder, output, method, plan).table("predictions")
+    unrated = drop_missing(register.where(column(label).isNull()), subset=features.names)
+    if fitted.isEmpty():
+        unknown = F.lit(None).cast("double").alias("prediction")
+        fitted = plan.clean(register).select("record", F.lit(True).alias("is_test"), unknown)
+        scored = unrated.select("record", unknown)
+    else:
+        scored = Model.load(spark, f"{output}/model", encoder).transform(unrated, "prediction")
+    outcomes = fitted.selectExpr("record", "if(is_test, 'test', 'train') AS outcome", "prediction")
+    outcomes = outcomes.union(scored.selectExpr("record", "'scored'", "prediction"))
+    places = register.select(
+        "record", "file_id", "file_path", "row_no", column(label).alias("rating")
+    )
+    scores = checkpoint(
+        places.join(outcomes, "record", "left").fillna("skipped", "outcome").drop("record")
+    )
+    parts = {"scores": scores, "csv": partial(write_csv, scores, bom=True)}
+    return publish(spark, f"{output}/scores", parts)
+
+
+def _pooled_records(
+    spark: SparkSession, source: FileSource, features: FeatureColumns, label: str
+) -> DataFrame:
+    parsed = sheets.read_sheets(read_files(spark, source, "*.csv"), sheets.CSV_SHEETS)
+    return sheets.sheet_rows(sheets.sheet_blocks(parsed)).select(
+        F.expr("file_id || ':' || row_no AS record"),
+        "file_id",
+        "file_path",
+        "row_no",
+        *(sheets.cell_under(name).alias(name) for name in [*features.categories, *features.texts]),
+        *(parse_number(sheets.cell_under(name)).alias(name) for name in [*features.numbers, label]),
+    )
+
+
 def error_by_group(model: Model, rows: DataFrame, group: str, label: str) -> DataFrame:
     """How well `model` fits each group: means, error, and the share of labels in the range."""
     in_range = column(label).between(*score_range("score"))

@@ -9,6 +9,7 @@ from ganttry.jobs import document_types as jobs
 from ganttry.operators.embedding import TextEncoder
 from ganttry.operators.metrics import classification_report
 from ganttry.plans.inputs import lexicon_encoder
+from ganttry.sources.csv import write_csv
 from ganttry.sources.tables import load
 
 
@@ -32,6 +33,14 @@ def doc_type_forest(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(spark, folder, "RF")
 
 
+def doc_list_results_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The default classifier from CSV to CSV: the held-out lines, each with its document number."""
+    documents, encoder, output = _job_arguments(spark, folder)
+    listed = documents.select("doc_no", "file_name", "doc_type")
+    write_csv(listed.withColumnsRenamed(jobs.KOREAN_HEADERS), f"{output}/list")
+    return jobs.read_results(jobs.classify_documents(spark, f"{output}/list", encoder, output))
+
+
 def doc_type_svm(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted types from a support-vector classifier."""
     return _predictions(spark, folder, "SVM")

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ganttry.common.workspace import is_single_process, scratch_path
 from ganttry.jobs import sheets as jobs
+from ganttry.jobs.risk_scores import score_csv_registers
 from ganttry.jobs.word_graphs import build_sheet_word_graphs
+from ganttry.models.features import FeatureColumns
 from ganttry.operators import sheet_columns
-from ganttry.plans.inputs import as_folder, stop_words
+from ganttry.plans.inputs import as_folder, lexicon_encoder, stop_words
 from ganttry.sources.sheets import ALL_SHEETS, CSV_SHEETS, UTF16_SHEETS, read_sheets
 from ganttry.sources.sql import SqlDatabase
 from ganttry.sources.tables import load
@@ -68,6 +70,19 @@ def csv_to_sql_table(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def csv_register_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every CSV record with its part in training the default model, or its score by that model."""
+    scored = score_csv_registers(
+        spark,
+        as_folder(spark, folder, "sheet_files", *CSV_SHEETS),
+        FeatureColumns(categories=("regions",), texts=("Risk Description",)),
+        "Risk Rating (Pre.)",
+        lexicon_encoder(spark, folder),
+        scratch_path(spark, "register-scores"),
+    )
+    return scored.table("scores").drop("file_path").withColumnRenamed("rating", "risk_rating")
+
+
 def sheet_word_graph(spark: SparkSession, folder: str) -> DataFrame:
     """The pruned word graphs of the UTF-16 sheets' descriptions, in total and for the North."""
     graphs = build_sheet_word_graphs(

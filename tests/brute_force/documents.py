@@ -4,6 +4,7 @@ import numpy as np
 
 from tests.brute_force import exact, grouped, judged, present
 from tests.brute_force.risk_models import ENOUGH_ROWS, check_split
+from tests.brute_force.sheets import MISSING
 from tests.brute_force.similarity import vector_of
 
 SEPARATORS = """-=+%^,#&_/?:.@*"※~ㆍ!』‘|()[]`'…》”“’·0123456789"""
@@ -112,3 +113,18 @@ def doc_type_report(tables, result):
     hits = sum(line["recall_score"] * line["support"] for line in classes)
     assert math.isclose(accuracy["f1_score"], hits / accuracy["support"])
     assert rows < ENOUGH_ROWS or accuracy["f1_score"] >= 0.75
+
+
+@judged
+def doc_list_results_csv(tables, result):
+    usable = {
+        row["doc_no"]: (clean(row["file_name"]), row["doc_type"])
+        for row in tables["doc_register"]
+        if not {row["file_name"], row["doc_type"]} & {None, *MISSING}
+    }
+    held_out = {row["doc_no"]: (row["clean_name"], row["doc_type"]) for row in result}
+    assert len(result) == len(held_out) == math.ceil(len(usable) / 5)
+    assert held_out.items() <= usable.items()
+    check_predicted_types(result, {usable[number][1] for number in usable.keys() - held_out.keys()})
+    if len(usable) >= ENOUGH_ROWS:
+        assert np.mean([row["predicted_type"] == row["doc_type"] for row in result]) >= 0.75

@@ -1,50 +1,23 @@
-"""Runs the pretrained-encoder job with a stand-in model, since no real one is available offline.
+"""A made-up sentence encoder for the tests, since no real one is available offline.
 
-The stand-in is a real ONNX file with a real tokenizer: one Gather node that looks token ids up in
-the lexicon's vectors. The library loads and runs it exactly as it would a transformer.
+It is a real ONNX file with a real tokenizer: one Gather node that looks token ids up in a lexicon's
+vectors. The library loads and runs it exactly as it would a transformer.
 """
 
-from __future__ import annotations
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
-from ganttry.common.scaling import collect_if_small
 from ganttry.common.storage import Location
-from ganttry.common.workspace import scratch_path
 from ganttry.functions.text import WORD_CHARACTER
 from ganttry.functions.vectors import to_matrix
-from ganttry.jobs.risk_models import RISK_FEATURES
-from ganttry.jobs.risk_search import store_vectors_by_language
-from ganttry.models.pretrained import onnx_model
-from ganttry.operators.embedding import MAX_BROADCAST_WORDS, PretrainedEncoder
-from ganttry.sources.tables import load
 
 FLOAT, INT64 = 1, 7
 
 
-def pretrained_text_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The three texts of every risk, embedded by the model of their language."""
-    folder = scratch_path(spark, "stand-in-encoder")
-    write_stand_in_model(spark, load(spark, sf_dir, "lexicon"), f"{folder}/model")
-    encoder = PretrainedEncoder(onnx_model(spark, f"{folder}/model"))
-    stored = store_vectors_by_language(
-        load(spark, sf_dir, "risks"),
-        "risk_id",
-        RISK_FEATURES.texts,
-        {"en": encoder, "ko": encoder},
-        f"{folder}/vectors",
-    )
-    return stored.table("vectors")
-
-
 def write_stand_in_model(spark: SparkSession, lexicon: DataFrame, folder: str) -> None:
     """Write `model.onnx` and `tokenizer.json`. Unknown words share id 0 and a zero vector."""
-    from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
-
-    table = collect_if_small(lexicon, MAX_BROADCAST_WORDS)
-    if table is None:
-        raise ValueError("The lexicon is too large for a stand-in model")
+    table = lexicon.toArrow()
     words = ["[UNK]", *table["word"].to_pylist()]
     tokenizer = Tokenizer(models.WordLevel({word: n for n, word in enumerate(words)}, "[UNK]"))
     tokenizer.normalizer = normalizers.Lowercase()

@@ -1,17 +1,25 @@
 import numpy as np
 import pytest
 
-from _checks.plans.pretrained import pretrained_text_vectors
+from ganttry.jobs.risk_search import store_vectors_by_language
+from ganttry.models.pretrained import onnx_model
+from ganttry.operators.embedding import PretrainedEncoder
+from ganttry.sources.tables import load
 from tests.brute_force import Tables
 from tests.brute_force.similarity import TEXTS, known_vectors
 from tests.brute_force.words import tokens_of
+from tests.stand_in_encoder import write_stand_in_model
 from tests.support import rows
 
 
-def test_onnx_vectors_are_the_mean_over_all_tokens_of_each_text(spark, sample_folder):
+def test_onnx_vectors_are_the_mean_over_all_tokens_of_each_text(spark, sample_folder, output):
+    write_stand_in_model(spark, load(spark, sample_folder, "lexicon"), f"{output}/model")
+    encoders = dict.fromkeys(["en", "ko"], PretrainedEncoder(onnx_model(spark, f"{output}/model")))
+    risks = load(spark, sample_folder, "risks")
+    stored = store_vectors_by_language(risks, "risk_id", TEXTS, encoders, f"{output}/vectors")
     tables = Tables(sample_folder)
     texts = {(risk["risk_id"], name): risk[name] for risk in tables["risks"] for name in TEXTS}
-    result = rows(pretrained_text_vectors(spark, sample_folder))
+    result = rows(stored.table("vectors"))
     assert [row[:2] for row in result] == sorted(key for key in texts if texts[key] is not None)
     assert {row[2] for row in result} == {"en", "ko"}
     assert max(len(tokens_of(text or "")) for text in texts.values()) > 128
