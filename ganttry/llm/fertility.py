@@ -54,7 +54,7 @@ class Rules:
     min_documents: int = 20
     chars_per_token_tolerance: float = 0.35
     fallback_share_tolerance: float = 0.05
-    entropy_tolerance: float = 0.6
+    entropy_tolerance: float = 0.5
 
 
 def measure_fertility(

@@ -36,6 +36,9 @@ STEM_BYTES = (4, 6)
 MIN_TOXIC_TEXTS = 2
 MIN_LIFT = 4.0
 
+# A little L2 penalty shares weight between a word and its stems, so that its variants count too.
+_RIDGE = 0.2
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -60,12 +63,14 @@ def train_toxicity_model(
     text_col: str = "text",
     max_documents: int = 20_000,
     max_cues: int = 2000,
-    penalty: float = 1.0,
+    toxic_weight: float = 4.0,
+    penalty: float = 8.0,
 ) -> ToxicityModel:
     """Learn spelling from all of `docs`, and toxicity from up to `max_documents` labelled ones.
 
-    See `labelled_texts` for odd labels; copies of a text count once. With one class or no labels,
-    the model has no cues and gives every text the same score.
+    See `labelled_texts` for odd labels; copies of a text count once. Toxic texts are rare, so each
+    counts `toxic_weight` times, and a higher `penalty` leaves fewer cues. With one class or no
+    labels, the model has no cues and gives every text the same score.
     """
     characters = train_character_model(docs, text_col)
     shared = Shared(docs.sparkSession, characters)
@@ -91,10 +96,10 @@ def train_toxicity_model(
     )
     # Scaling by the log lift makes strong cues cheap for the lasso (Wang and Manning, 2012).
     cells = owners_of(np.diff(bounds)), found, values * strengths[found]
+    is_toxic = rows["label"].to_numpy()
+    totals = np.where(is_toxic, toxic_weight, 1.0)
     weights, intercept = fit_lasso(
-        cells, len(cues), rows["label"].to_numpy(), np.ones(
-            len(rows)
-        ), penalty, ridge=penalty, signed=False
+        cells, len(cues), is_toxic * totals, totals, penalty, ridge=_RIDGE, signed=False
     )
     used = weights > 0
     return ToxicityModel(characters, cues[used], (weights * strengths)[used], intercept)
