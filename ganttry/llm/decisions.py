@@ -11,6 +11,7 @@ from ganttry.llm.tasks import unused_name, whole_text
 
 MAX_BROADCAST_BYTES = 32 << 20
 LAST_ID = 2**63 - 1
+KEY_FIELD = "key struct<id: long, digest: long>"
 
 # The size of a row with a key and a few numbers in a broadcast table.
 ROW_BYTES = 128

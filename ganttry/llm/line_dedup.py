@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ganttry.common.scaling import skew_join
 from ganttry.common.workspace import stage
 from ganttry.functions.core import column
-from ganttry.llm.decisions import document_key, stage_lookup, with_decisions
+from ganttry.llm.decisions import KEY_FIELD, document_key, stage_lookup, with_decisions
 from ganttry.llm.tasks import Columns, map_partitions, whole_text
 
 
@@ -60,7 +60,7 @@ def remove_aligned_blocks(
             lines = [repeated_lines(*pair, min_block_chars) for pair in lists]
             yield {"key": batch["key"], "lines": lines}
 
-    aligned = map_partitions(both, align, "key struct<id: long, digest: long>, lines array<int>")
+    aligned = map_partitions(both, align, f"{KEY_FIELD}, lines array<int>")
     deleted = (
         aligned.select("key", F.explode("lines").alias("line"))
         .groupBy("key")
@@ -178,12 +178,11 @@ def _overlapping_pairs(
 
 def _without(text_col: str, deleted: Column) -> Column:
     """A text without the lines at these places, in time linear in its length."""
-    lines = F.split(whole_text(text_col), "\n")
+    kept, gone = F.lit(False), F.lit(True)
     gaps = F.zip_with(deleted, F.array_prepend(deleted, -1), lambda place, last: place - last - 1)
     steps = F.transform(
-        F.array_compact(gaps), lambda gap: F.array_append(F.array_repeat(F.lit(False), gap), True)
+        F.array_compact(gaps), lambda n: F.array_append(F.array_repeat(kept, n), gone)
     )
-    kept = F.zip_with(
-        lines, F.flatten(steps), lambda line, gone: F.when(gone, None).otherwise(line)
-    )
-    return F.array_join(kept, "\n")
+    lines, marks = F.split(whole_text(text_col), "\n"), F.flatten(steps)
+    left = F.zip_with(lines, marks, lambda line, is_gone: F.when(is_gone, None).otherwise(line))
+    return F.array_join(left, "\n")

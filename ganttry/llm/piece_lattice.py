@@ -151,9 +151,8 @@ class Lattice:
         walking = np.arange(self.first_inner, len(rests))
         state, needs_byte = np.zeros(len(walking), np.int64), rests.lengths > 0
         while len(walking):
-            state = pieces.steps.get_indexer(
-                state * 256 + data[rests.starts[walking] + len(found)]
-            ) + 1
+            following = data[rests.starts[walking] + len(found)]
+            state = pieces.steps.get_indexer(state * 256 + following) + 1
             alive = np.flatnonzero(state)
             walking, state = walking[alive], state[alive]
             piece = pieces.piece_at[state]
@@ -189,7 +188,6 @@ class Lattice:
             self.log_probability[edges] = paths - rest.repeat(counts[first:end])
         # Whole numbers add up exactly, so a limit does not depend on the rest of the batch.
         running = bounds_of((np.exp(self.log_probability) * (2**_DRAW_BITS - 1)).astype(np.int64))
-        self._limit = (
-            running[1:] - running[self.edge_bounds[:-1]].repeat(counts)
-        ).astype(np.uint32)
+        before = running[self.edge_bounds[:-1]].repeat(counts)
+        self._limit = (running[1:] - before).astype(np.uint32)
         self._limit[self.edge_bounds[self.first_inner + 1 :] - 1] = 2**_DRAW_BITS - 1

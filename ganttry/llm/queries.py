@@ -57,12 +57,9 @@ def context_mixing_scores(spark: SparkSession, folder: str) -> DataFrame:
     training = docs.where("NOT held_out")
     baseline = stage_lookup(unigram_scores(docs, count_words(training)))
     keyed = docs.withColumn("key", F.xxhash64(whole_text("text")))
-    scored = score_by_mixing(
-        keyed, train_context_model(training)
-    ).drop("text").join(baseline, "key")
-    return scored.select(
-        "doc_id", "held_out", *baseline.drop("key").columns, "score", "bits_per_byte"
-    )
+    scored = score_by_mixing(keyed, train_context_model(training)).drop("text")
+    measures = *baseline.drop("key").columns, "score", "bits_per_byte"
+    return scored.join(baseline, "key").select("doc_id", "held_out", *measures)
 
 
 def packed_token_ids(spark: SparkSession, folder: str) -> DataFrame:

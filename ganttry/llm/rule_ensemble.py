@@ -169,9 +169,8 @@ def _statistics(strings: pa.Array) -> Columns:
 
 def _candidate_rules(sample: DataFrame, trees: int, depth: int, seed: int) -> list[Rule]:
     vectors = VectorAssembler(inputCols=list(STATISTICS), outputCol="features").transform(sample)
-    forest = RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, maxBins=128, seed=seed
-    ).fit(vectors)
+    grower = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, seed=seed)
+    forest = grower.fit(vectors)
     paths = {rule for tree in forest.trees for rule in _paths(tree._java_obj.rootNode(), ())}
     return sorted(paths, key=lambda rule: (len(rule), rule))
 

@@ -52,13 +52,17 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def slices(batch: pa.RecordBatch, weights: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
+    """Runs of rows that weigh less than `limit` without their last row."""
+    before = np.cumsum(weights, dtype=np.int64) - weights
+    starts = np.flatnonzero(run_starts(before // limit)).tolist()
+    return (batch[start:end] for start, end in zip(starts, [*starts[1:], len(batch)]))
+
+
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Rows in runs that hold about `size` bytes of `text`. A text is never cut."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES
-        starts = np.flatnonzero(run_starts((np.cumsum(sizes) - sizes) // size)).tolist()
-        for start, end in zip(starts, [*starts[1:], len(batch)]):
-            yield batch.slice(start, end - start)
+        yield from slices(batch, pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES, size)
 
 
 def map_partitions(

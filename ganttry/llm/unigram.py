@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ganttry.common.workspace import stage
-from ganttry.llm.arrays import owners_of, run_starts, sums, to_lists
+from ganttry.llm.arrays import run_starts, sums, to_lists
 from ganttry.llm.tasks import Columns, Shared, chunks, map_chunks, map_partitions, whole_text
 from ganttry.llm.texts import Texts
 
@@ -71,9 +71,7 @@ def unigram_scores(
             "key": chunk["key"],
             "n_tokens": np.diff(bounds),
             "n_known": sums(found >= 0, bounds),
-            "logs": np.bincount(
-                owners_of(np.diff(bounds))[hits], logs[found[hits]], len(chunk)
-            ).astype(float),
+            "logs": sums(logs[found[hits]], hits.searchsorted(bounds), np.float64),
             "rest": to_lists(words[rest], np.searchsorted(rest, bounds)),
         }
 

@@ -76,10 +76,8 @@ def test_odd_rows_of_both_tables(spark, odd_docs):
     last_line = prose(4499, 40)
     odd_items = [(None, prose("no id")), (1, None), (2, ""), (4, last_line), (3, last_line)]
     leaks = stage(find_leaks(odd_docs, items(spark, odd_items + [(5, prose("repeated"))] * 2)))
-    marked = mark_leaks(odd_docs, leaks)
-    assert rows(
-        marked.where("contaminated"), "doc_id", "n_items", "item_id", "coverage", "key"
-    ) == [
+    marked = mark_leaks(odd_docs, leaks).where("contaminated")
+    assert rows(marked, "doc_id", "n_items", "item_id", "coverage", "key") == [
         (None, 1, None, 1.0, "key"),
         (7, 1, 5, 1.0, "key"),
         (7, 1, 5, 1.0, "key"),
