@@ -198,9 +198,8 @@ def _list_ancestors(nodes: pa.RecordBatch) -> Iterator[list]:
     for rows in np.split(np.arange(len(nodes)), cuts):
         ends = depths[rows].cumsum()
         # Each ancestor is the parent of the row that lies so many steps above the node.
-        climbs, reached = ends.repeat(
-            depths[rows]
-        ) - np.arange(ends[-1]) - 1, rows.repeat(depths[rows])
+        climbs = ends.repeat(depths[rows]) - np.arange(ends[-1]) - 1
+        reached = rows.repeat(depths[rows])
         for bit, jump in enumerate(jumps[: int(depths[rows].max()).bit_length()]):
             reached = np.where(climbs >> bit & 1, jump[reached], reached)
         offsets, looped = pa.array(np.append(0, ends), pa.int32()), pa.array(~rooted[rows])

@@ -467,9 +467,8 @@ def network_times(hours, links):
             return dict.fromkeys(hours, (None, None, None))
     gaps = []
     for link in links:
-        before, after, (
-            source, target
-        ) = link["pred_task_id"], link["task_id"], link["pred_type"][3:]
+        before, after = link["pred_task_id"], link["task_id"]
+        source, target = link["pred_type"].removeprefix("PR_")
         spans = (source == "F") * hours[before] - (target == "F") * hours[after]
         gaps.append((before, after, spans + (link["lag_hr_cnt"] or 0)))
     early, settled = dict.fromkeys(hours, 0.0), None

@@ -142,9 +142,8 @@ def test_a_network_trains_on_every_row_and_on_over_a_thousand_types(spark, outpu
     model = Model.load(spark, saved)
     assert model.predictor.trained_rows == len(model.labels) == 1001
     blank = documents.selectExpr("doc_no", "file_name", "string(NULL) AS doc_type")
-    filled = document_types.fill_missing_types(
-        spark, saved, blank, f"{output}/types"
-    ).table("types")
+    release = document_types.fill_missing_types(spark, saved, blank, f"{output}/types")
+    filled = release.table("types")
     assert filled.where("predicted_type LIKE 'type %'").count() == 1001
     assert filled.where("predicted_type = 'type ' || doc_no").count() >= 60
 

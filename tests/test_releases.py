@@ -66,9 +66,8 @@ def test_a_lookup_reads_only_the_buckets_that_it_touches(spark, output):
     found = store.lookup(changed)
     assert rows(found) == [(7, 2)]
     assert (len(found.inputFiles()), len(store.read().inputFiles())) == (2, 17)
-    assert rows(
-        KeyedStore(spark, output, ["key"], ["version"], buckets=5).lookup(changed)
-    ) == [(7, 2)]
+    regrouped = KeyedStore(spark, output, ["key"], ["version"], buckets=5)
+    assert rows(regrouped.lookup(changed)) == [(7, 2)]
 
 
 def test_a_stream_neither_lists_nor_opens_its_history(spark, tmp_path, output, monkeypatch):

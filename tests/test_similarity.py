@@ -53,9 +53,8 @@ def test_a_limit_is_applied_in_the_tasks_after_one_embedding(spark, compass):
     sentences = frame(
         spark, "id long, sent_no int, sentence string", [(1, 0, "far"), (2, 0, "west")]
     )
-    close = SentenceSearch(
-        frame(spark, "risk_queries", [(5, "east")]), compass
-    ).scores(sentences, 0.15)
+    search = SentenceSearch(frame(spark, "risk_queries", [(5, "east")]), compass)
+    close = search.scores(sentences, limit=0.15)
     assert plan_of(close).count("ArrowEvalPython") == 1 and "Filter" not in plan_of(close)
     assert rows(close) == [(5, 1, 0, "far", 0)]
 
