@@ -30,7 +30,13 @@ from ganttry.llm.arrays import (
     to_lists,
     window_hashes,
 )
-from ganttry.llm.decisions import document_key, filter_by_keys, stage_lookup, with_decisions
+from ganttry.llm.decisions import (
+    KEY_FIELD,
+    document_key,
+    filter_by_keys,
+    stage_lookup,
+    with_decisions,
+)
 from ganttry.llm.tasks import Columns, Shared, chunks, map_partitions, whole_text
 from ganttry.llm.texts import DIGIT, IDEOGRAPH, MARK, UPPER, Texts
 
@@ -64,8 +70,8 @@ OPENERS = tuple(
 SIEVE_BITS = 26
 
 _PLACEHOLDERS = mix(np.arange(4, dtype=np.uint64))
-_WINDOWS = """
-    key struct<id: long, digest: long>, tokens int, place int, width int, window long,
+_WINDOWS = f"""
+    {KEY_FIELD}, tokens int, place int, width int, window long,
     slots array<struct<place: int, type: int, value: long>>"""
 
 
@@ -148,7 +154,12 @@ def find_leaks(
     texts = docs.select(
         document_key(id_col, text_col).alias("key"), whole_text(text_col).alias("text")
     )
-    found = stage(_windows(texts, templates, widths, Shared(docs.sparkSession, _sieve(sought))))
+    # A window that a document repeats with the same values adds nothing, so it is joined once.
+    found = stage(
+        _windows(texts, templates, widths, Shared(docs.sparkSession, _sieve(sought)))
+        .groupBy("key", "window", "width", F.col("slots.value").alias("values"))
+        .agg(F.min("place").alias("place"))
+    )
     return _judge(skew_join(found, sought, ["window", "width"]), templates)
 
 
@@ -250,20 +261,20 @@ def _sieve(sought: DataFrame) -> np.ndarray:
 def _judge(matches: DataFrame, templates: Templates) -> DataFrame:
     """Check the slots of each aligned stretch, then add up what the stretches cover."""
 
-    def gathered(values: Column | str) -> Column:
+    def gathered(values: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(values)))
 
     def distinct(slots: str, *fields: str) -> Column:
-        parts = F.transform(F.expr(slots), lambda slot: F.array(*(slot[name] for name in fields)))
-        return F.size(F.array_distinct(parts))
+        hashes = F.transform(F.expr(slots), lambda slot: F.xxhash64(*map(slot.getField, fields)))
+        return F.size(F.array_distinct(hashes))
 
     covered = F.expr("sequence(item_place, item_place + width - 1)")
-    bindings = F.expr("""zip_with(item_slots, slots, (old, new) ->
-        named_struct('place', old.place, 'type', old.type, 'old', old.value, 'new', new.value))""")
+    bindings = F.expr("""zip_with(item_slots, values, (old, new) ->
+        named_struct('place', old.place, 'type', old.type, 'old', old.value, 'new', new))""")
     stretches = matches.groupBy("key", "item", "item_tokens", F.expr("place - item_place")).agg(
         gathered(covered).alias("covered"),
-        gathered(F.when(F.size("slots") == 0, covered)).alias("unchanged"),
-        gathered(bindings).alias("slots"),
+        gathered(F.when(F.size("values") == 0, covered)).alias("unchanged"),
+        F.flatten(F.collect_list(bindings)).alias("slots"),
     )
     # Names must correspond one to one. Equal numbers or units may have been equal by chance.
     names = f"filter(slots, slot -> slot.type = {NAME})"
@@ -272,7 +283,7 @@ def _judge(matches: DataFrame, templates: Templates) -> DataFrame:
     consistent = (
         (renamings == distinct(names, "old"))
         & (renamings == distinct(names, "new"))
-        & (conflicts <= (1 - templates.min_consistency) * F.size("slots"))
+        & (conflicts <= (1 - templates.min_consistency) * distinct("slots", "place"))
     )
     counted = F.when(consistent, F.col("covered")).otherwise(F.col("unchanged"))
     changed = F.when(consistent, F.expr("filter(slots, slot -> slot.old != slot.new).place"))

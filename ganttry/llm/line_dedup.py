@@ -156,9 +156,10 @@ def _overlapping_pairs(
     whole = f"named_struct('hashes', ~key.digest, 'sizes', {int(passage_chars)})"
     lines = (
         outlines.where("array_max(sizes) > 0")
-        .selectExpr("key", f"inline(array_union(arrays_zip(hashes, sizes), array({whole})))")
+        .selectExpr("key", f"inline(array_append(arrays_zip(hashes, sizes), {whole}))")
         .toDF("key", "line", "chars")
         .where("chars > 0")
+        .distinct()
     )
     holders = (
         lines.groupBy("line")

@@ -21,6 +21,9 @@ CACHED_WORDS = 1_500_000
 # How byte-level rank files split a text before they merge its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The pattern matcher of `tiktoken` overflows its stack on a million spaces, so those are halved.
+_LONGEST_RANKED_WORD = 500_000
+
 _WORDS_PER_CALL = 2000
 _BROKEN = "\N{REPLACEMENT CHARACTER}"
 _PROBE = "It's one of the  U.S. ports, e.g. New York.\n  Été, 3.5 km (ok)... 東京, ΟΔΟΣ. "
@@ -187,7 +190,13 @@ def _load_ranks(content: bytes) -> _Library:
     is_fallback = np.zeros(encoding.n_vocab, bool)
     for token, rank in ranks.items():
         is_fallback[rank] = _BROKEN in token.decode(errors="replace")
-    return _Library(lambda texts: list(map(encoding.encode_ordinary, texts)), is_fallback)
+
+    def encode(word: str) -> list[int]:
+        if len(word) <= _LONGEST_RANKED_WORD:
+            return encoding.encode_ordinary(word)
+        return encode(word[: len(word) // 2]) + encode(word[len(word) // 2 :])
+
+    return _Library(lambda words: list(map(encode, words)), is_fallback)
 
 
 def _load_pieces(content: bytes) -> _Library:

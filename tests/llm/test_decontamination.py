@@ -87,6 +87,12 @@ def test_odd_rows_of_both_tables(spark, odd_docs):
     assert kept.columns == odd_docs.columns and kept.count() == len(ODD_ROWS) - 4
 
 
+def test_long_repetitive_texts_do_not_multiply(spark):
+    chant = "Tom ran 5 km and then he ran some more " * 3000
+    leaks = find_leaks(documents(spark, [chant]), items(spark, [(1, chant)]))
+    assert rows(leaks, "matched_tokens", "coverage") == [(30_000, 1.0)]
+
+
 def test_empty_tables(spark, no_docs):
     assert rows(mark_leaks(no_docs, find_leaks(no_docs, items(spark, ITEMS)))) == []
     assert rows(find_leaks(documents(spark, [ORIGINAL]), items(spark, []))) == []

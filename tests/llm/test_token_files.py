@@ -90,6 +90,12 @@ def test_rank_files_and_piece_models_agree_with_their_libraries():
     assert encoded(vocabulary("piece_bpe_32k.model"), spaced) == model.encode(texts)
 
 
+def test_a_rank_file_survives_a_huge_run_of_spaces():
+    assert len(
+        encoded(vocabulary("byte_bpe_50k.tiktoken"), [" " * 1_200_000 + "a"])[0]
+    ) == 1_200_000
+
+
 def test_a_tokenizer_that_merges_across_words_gets_whole_texts(tmp_path):
     Tokenizer(models.BPE({"s": 0, " ": 1, "s ": 2}, [("s", " ")])).save(str(tmp_path / "own.json"))
     assert encoded(Vocabulary(str(tmp_path / "own.json")), ["s s", ""]) == [[2, 0], []]
