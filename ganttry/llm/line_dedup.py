@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ganttry.common.scaling import skew_join
-from ganttry.common.workspace import stage
+from ganttry.common.workspace import discard, stage
 from ganttry.functions.core import column
 from ganttry.llm.decisions import KEY_FIELD, document_key, stage_lookup, with_decisions
 from ganttry.llm.tasks import Columns, map_partitions, whole_text
@@ -49,9 +49,9 @@ def remove_aligned_blocks(
     """
     key = document_key(id_col, text_col)
     outlines = stage(_outlines(docs.select(key.alias("key"), whole_text(text_col).alias("text"))))
-    pairs = _overlapping_pairs(outlines, min_block_chars, rare_documents, passage_chars)
+    pairs = stage(_overlapping_pairs(outlines, min_block_chars, rare_documents, passage_chars))
     earlier = outlines.selectExpr("key AS earlier", "hashes AS earlier_hashes")
-    both = skew_join(stage(pairs), earlier, ["earlier"]).join(outlines, "key")
+    both = skew_join(pairs, earlier, ["earlier"]).join(outlines, "key")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -67,6 +67,7 @@ def remove_aligned_blocks(
         .agg(F.sort_array(F.collect_set("line")).alias("lines"))
     )
     decided, name = with_decisions(docs, key, stage_lookup(deleted, 4 * F.size("lines")))
+    discard(outlines, pairs)
     lines = F.col(name)["lines"]
     changes = {
         text_col: F.when(lines.isNull(), column(text_col)).otherwise(_without(text_col, lines)),

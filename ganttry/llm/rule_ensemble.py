@@ -20,7 +20,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ganttry.common.workspace import stage_and_count
+from ganttry.common.workspace import discard, stage_and_count
 from ganttry.llm.arrays import run_starts, share, sums
 from ganttry.llm.statistics import (
     distinct_counts,
@@ -121,6 +121,7 @@ def train_rule_ensemble(
         .orderBy("pattern")
         .toArrow()
     )
+    discard(sample)
     holding = np.array(patterns["pattern"].to_pylist(), bool).reshape(len(patterns), len(rules))
     rows, columns = holding.nonzero()
     positives, totals = patterns["positives"].to_numpy(), patterns["total"].to_numpy()

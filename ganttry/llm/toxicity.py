@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ganttry.common.workspace import stage
+from ganttry.common.workspace import discard, stage
 from ganttry.llm.arrays import (
     GOLDEN,
     bounds_of,
@@ -91,6 +91,7 @@ def train_toxicity_model(
     schema = "label int, digest long, cues array<int>, values array<double>"
     described = map_chunks(sample.withColumn("digest", F.xxhash64("text")), describe, schema)
     rows = at_most(described, max_documents).toArrow()
+    discard(sample)
     (found, bounds), (values, _) = (
         from_lists(rows[name].combine_chunks()) for name in ("cues", "values")
     )
