@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ganttry.common.workspace import stage
+from ganttry.common.workspace import discard, stage
 from ganttry.llm.decontamination import drop_leaks, find_leaks
 from ganttry.llm.jaccard_join import drop_near_duplicates
 from ganttry.llm.language_id import keep_identified, train_language_model
@@ -67,7 +67,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written to the shared folder and reread."""
-    docs = load_documents(spark, sf_dir)
+    docs, written = load_documents(spark, sf_dir), []
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
+        discard(*written)
+        written = [docs]
     return docs
