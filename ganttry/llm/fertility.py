@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ganttry.common.workspace import stage
 from ganttry.functions.core import column
-from ganttry.llm.arrays import owners_of, run_starts, share, sums, to_lists
+from ganttry.llm.arrays import owners_of, ranges, run_starts, share, sums, to_lists
 from ganttry.llm.decisions import ROW_BYTES, stage_lookup, with_decisions
 from ganttry.llm.statistics import hashes_by_text, line_counts, repeated_word_counts
 from ganttry.llm.tasks import Columns, Shared, with_measures
@@ -199,9 +199,8 @@ def _fertility(
     for place, vocabulary in enumerate(vocabularies):
         ids, bounds = vocabulary.encode(strings, words)
         tokens, fallbacks = np.diff(bounds), sums(vocabulary.is_fallback[ids], bounds)
-        measures[:, :, place] = share(
-            characters, tokens
-        ), share(fallbacks, tokens), _entropy(ids, bounds)
+        ratios = share(characters, tokens), share(fallbacks, tokens)
+        measures[:, :, place] = *ratios, _entropy(ids, bounds)
     names = pa.array([vocabulary.name for vocabulary in vocabularies] * len(strings), pa.string())
     fields = ["vocabulary", "chars_per_token", "fallback_share", "entropy"]
     entries = pa.StructArray.from_arrays([names, *measures.reshape(3, -1)], fields)
@@ -214,7 +213,7 @@ def _entropy(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     counts = -(-tokens // ENTROPY_TOKENS)
     owner = owners_of(counts)
     sizes = np.minimum(tokens, ENTROPY_TOKENS)[owner]
-    offsets = (np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]) * ENTROPY_TOKENS
+    offsets = ranges(0, counts) * ENTROPY_TOKENS
     every_stretch = np.lib.stride_tricks.sliding_window_view(
         np.pad(ids, (0, ENTROPY_TOKENS)), ENTROPY_TOKENS
     )
