@@ -29,7 +29,7 @@ from ganttry.session import side_by_side
 
 # The greatest depth that MLlib supports.
 MAX_DEPTH = 30
-GROVES = 5
+GROVES = 8
 HISTOGRAM_MEGABYTES = 64
 PARTITION_VALUES = 2_000_000
 
@@ -94,6 +94,7 @@ class Forest:
 def fit_forest(data: TrainingSet, trees: int, max_depth: int = MAX_DEPTH, seed: int = 0) -> Forest:
     """A regressor tries all n features at each split, and a classifier a random sqrt(n) of them.
 
+    Classes are split by entropy, whose balanced trees reach pure leaves in few passes.
     Rows are dealt out by their `draw`, so the forest does not depend on how they were laid out.
     """
     dealt = data.shuffled(math.ceil(data.summary.rows * data.width / PARTITION_VALUES)).rows
@@ -107,10 +108,8 @@ def fit_forest(data: TrainingSet, trees: int, max_depth: int = MAX_DEPTH, seed:
 
     def grow(number: int) -> Grove:
         if data.classes:
-            outputs = {
-                "rawPredictionCol": _ballot(number), "probabilityCol": "", "predictionCol": ""
-            }
-            grove = RandomForestClassifier(featureSubsetStrategy="sqrt", **outputs)
+            grove = RandomForestClassifier(featureSubsetStrategy="sqrt", impurity="entropy")
+            grove.setParams(rawPredictionCol=_ballot(number), probabilityCol="", predictionCol="")
         else:
             grove = RandomForestRegressor(
                 featureSubsetStrategy="all", predictionCol=_ballot(number)
