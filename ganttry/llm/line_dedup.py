@@ -8,7 +8,7 @@ diff, and the later document loses the common blocks. Only line hashes are shuff
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 
@@ -94,7 +94,8 @@ def patience_matches(left: Sequence[int], right: Sequence[int]) -> list[tuple[in
     """The pairs of places that patience diff aligns, in order.
 
     Equal beginnings and ends match. In between, the longest common sequence of the lines that
-    occur once on each side matches, and the gaps that it leaves are aligned in the same way.
+    occur once on each side matches, and the gaps that it leaves are aligned in the same way. A gap
+    without such lines pairs the first occurrence of a line with the first, and so on.
     """
     matches, gaps = [], [(0, len(left), 0, len(right))]
     while gaps:
@@ -105,9 +106,7 @@ def patience_matches(left: Sequence[int], right: Sequence[int]) -> list[tuple[in
         while i < i_end and j < j_end and left[i_end - 1] == right[j_end - 1]:
             i_end, j_end = i_end - 1, j_end - 1
             matches.append((i_end, j_end))
-        on_left, on_right = _single_lines(left, i, i_end), _single_lines(right, j, j_end)
-        common = [(place, on_right[line]) for line, place in on_left.items() if line in on_right]
-        if anchors := _longest_ascent(common):
+        if anchors := _longest_ascent(_candidates(left, range(i, i_end), right, range(j, j_end))):
             matches += anchors
             for next_i, next_j in [*anchors, (i_end, j_end)]:
                 if i < next_i and j < next_j:
@@ -116,9 +115,16 @@ def patience_matches(left: Sequence[int], right: Sequence[int]) -> list[tuple[in
     return sorted(matches)
 
 
-def _single_lines(lines: Sequence[int], start: int, end: int) -> dict[int, int]:
-    counts = Counter(lines[start:end])
-    return {lines[place]: place for place in range(start, end) if counts[lines[place]] == 1}
+def _candidates(
+    left: Sequence[int], left_gap: range, right: Sequence[int], right_gap: range
+) -> list[tuple[int, int]]:
+    """The pairs of places that may anchor the alignment of two gaps, in the order of `left`."""
+    places = defaultdict(lambda: ([], []))
+    for side, (lines, gap) in enumerate([(left, left_gap), (right, right_gap)]):
+        for place in gap:
+            places[lines[place]][side].append(place)
+    single = [sides for sides in places.values() if len(sides[0]) == len(sides[1]) == 1]
+    return sorted(pair for sides in single or places.values() for pair in zip(*sides))
 
 
 def _longest_ascent(pairs: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:

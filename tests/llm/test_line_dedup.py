@@ -25,7 +25,8 @@ def cleaned(spark, outlines, **options):
 def test_patience_diff_anchors_on_unique_lines():
     assert patience_matches("x}a}b}y", "z}b}w") == [(3, 1), (4, 2), (5, 3)]
     assert patience_matches("abcde", "deabc") == [(0, 2), (1, 3), (2, 4)]
-    assert patience_matches("xaay", "zaaw") == []
+    assert patience_matches("xaay", "zaaw") == [(1, 1), (2, 2)]
+    assert patience_matches("aaab", "baaa") == [(3, 0)]
 
 
 @given(st.lists(st.integers(0, 9)), st.lists(st.integers(0, 9)))
