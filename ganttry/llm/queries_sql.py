@@ -10,10 +10,9 @@ words AS (
 NEAR_DUPLICATES = f"""
 WITH RECURSIVE {_WORDS},
 shingles AS (
-    SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 3, 2)), place -> array_to_string(words[place:place + 4], ' ')
-    )) AS shingle
-    FROM words WHERE len(words) > 0),
+    SELECT DISTINCT doc_id, array_to_string(words[place:place + 4], ' ') AS shingle
+    FROM (SELECT *, unnest(range(1, greatest(len(words) - 3, 2))) AS place FROM words)
+    WHERE len(words) > 0),
 sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles
     FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
