@@ -6,9 +6,9 @@ The join follows `universe_partition`, in steps that each keep the next one smal
    and is settled at no cost. Only the other, crowded sets are ever shuffled.
 2. Crowded sets index their subsets and one-deletion neighbourhoods, learn how long each list is,
    and choose their cheapest lookups.
-3. Each set is verified against the first set that it finds, its home. Sets similar to their home
-   form its core, and need no comparison with each other however many they are.
-4. All other finds are verified in tiles of bounded size, which emit only spanning links.
+3. Each set is verified against the set that heads most of its lists, its home. Sets similar to
+   their home form its core, and need no comparison with each other however many they are.
+4. All other finds are verified home by home, in tiles of bounded size that emit spanning links.
 """
 
 from __future__ import annotations
@@ -41,6 +41,10 @@ TILE_WEIGHT = 500_000
 _SET_WEIGHT = 400
 _SETS_AT_ONCE = 1 << 18
 
+# Sets that share shingles mostly share a home too, and are verified many at a time. Those that
+# only share an empty subset are strangers with homes of their own, which costs far more.
+_STRANGER_PRICE = 1_000_000
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -274,8 +278,11 @@ def _plan_lookups(entries: DataFrame, sets: DataFrame, partitioning: Partitionin
 
             first_finds = whole * (wholes - 1 + guest)
             second_finds = np.where(whole, deletions, wholes)
+            is_empty = signature == partitioning.empty_signatures(bands).view(np.int64)[segment]
+            price = np.where(is_empty, _STRANGER_PRICE, 1)
             costs = [
-                np.bincount(segment, finds, bounds[-1]) for finds in (first_finds, second_finds)
+                np.bincount(segment, finds * price, bounds[-1])
+                for finds in (first_finds, second_finds)
             ]
             proved = np.zeros(bounds[-1], np.int64)
             for seat in np.unique(seats):
@@ -288,8 +295,7 @@ def _plan_lookups(entries: DataFrame, sets: DataFrame, partitioning: Partitionin
                 ]
             )
             lookups, is_second = used.nonzero()
-            homes, posted = names.copy(), np.flatnonzero(guest == 0)
-            np.minimum.at(homes, owners[lookups], first[lookups])
+            posted = np.flatnonzero(guest == 0)
 
             def by_set(chosen: np.ndarray, complemented: np.ndarray) -> pa.Array:
                 named = np.where(complemented, ~signature[chosen], signature[chosen])
@@ -297,7 +303,7 @@ def _plan_lookups(entries: DataFrame, sets: DataFrame, partitioning: Partitionin
 
             yield {
                 "set": names,
-                "home": homes,
+                "home": _commonest(first[whole], owners[whole], names),
                 "posted": by_set(posted, ~whole[posted]),
                 "looks_up": by_set(lookups, whole[lookups] & (is_second == 1)),
             }
@@ -306,6 +312,17 @@ def _plan_lookups(entries: DataFrame, sets: DataFrame, partitioning: Partitionin
     return map_partitions(gathered.join(sets.select("set", "size"), "set"), plan, schema)
 
 
+def _commonest(values: np.ndarray, owners: np.ndarray, defaults: np.ndarray) -> np.ndarray:
+    """The most frequent value of each owner, and the smallest of them on a tie."""
+    order = np.lexsort((values, owners))
+    starts = np.flatnonzero(run_starts(values[order]) | run_starts(owners[order]))
+    distinct, counts = order[starts], np.diff(starts, append=len(order))
+    ranked = distinct[np.lexsort((-counts, owners[distinct]))]
+    best, commonest = ranked[run_starts(owners[ranked])], defaults.copy()
+    commonest[owners[best]] = values[best]
+    return commonest
+
+
 def _links(
     sets: DataFrame, plans: DataFrame, partitioning: Partitioning, tile_weight: int
 ) -> DataFrame:

@@ -111,13 +111,17 @@ class Partitioning:
     def segments(self, bands: np.ndarray) -> np.ndarray:
         return np.ceil(SPARE_SEGMENTS * (self.differences(1 << bands, bands) + 1)).astype(np.int64)
 
+    def empty_signatures(self, bands: np.ndarray) -> np.ndarray:
+        """The signature of the empty subset in every segment of these bands."""
+        return mix(ranges(bands << 40, self.segments(bands)).view(np.uint64) + GOLDEN)
+
     def cut(self, sets: ShingleSets, rows: np.ndarray, bands: np.ndarray) -> Subsets:
         """The subsets of `sets[rows]` in these bands, empty ones included."""
         sizes, counts = sets.sizes()[rows], self.segments(bands)
         shingles, bounds = sets.shingles[ranges(sets.bounds[rows], sizes)], bounds_of(counts)
         segment_of = (shingles >> 32).view(np.int64) * counts.repeat(sizes) >> 32
         segment_of += bounds[:-1].repeat(sizes)
-        signatures = mix(ranges(bands << 40, counts).view(np.uint64) + GOLDEN)
+        signatures = self.empty_signatures(bands)
         np.add.at(signatures, segment_of, shingles)
         return Subsets(signatures, bounds, shingles, segment_of)
 
