@@ -6,45 +6,31 @@ The join follows `universe_partition`, in steps that each keep the next one smal
    and is settled at no cost. Only the other, crowded sets are ever shuffled.
 2. Crowded sets index their subsets and one-deletion neighbourhoods, learn how long each list is,
    and choose their cheapest lookups.
-3. Each set is verified against the set that heads most of its lists, its home. Sets similar to
-   their home form its core, and need no comparison with each other however many they are.
-4. All other finds are verified home by home, in tiles of bounded size that emit spanning links.
+3. What the lookups find is verified exactly, and only links that connect something are kept.
+
+Every count is reduced before its shuffle. A frequent subset or a huge group is a hot key only in
+joins, which adaptive execution splits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ganttry.common.workspace import prompt_shuffle_cleanup, stage
+from ganttry.common.workspace import discard, prompt_shuffle_cleanup, stage
 from ganttry.functions.core import column
-from ganttry.llm.arrays import bounds_of, from_lists, owners_of, ranges, run_starts, to_lists
-from ganttry.llm.decisions import LAST_ID, document_key, filter_by_keys, stage_lookup
-from ganttry.llm.tasks import Columns, map_chunks, map_partitions, unused_name, whole_text
-from ganttry.llm.universe_partition import (
-    Partitioning,
-    ShingleSets,
-    allocate,
-    intersection_sizes,
-    spanning_links,
-)
+from ganttry.llm.arrays import to_lists
+from ganttry.llm.decisions import KEY_FIELD, LAST_ID, document_key, filter_by_keys, stage_lookup
+from ganttry.llm.link_verification import TILE_WEIGHT, verified_links
+from ganttry.llm.partition_index import crowded_sets, plan_lookups
+from ganttry.llm.tasks import Columns, map_chunks, unused_name, whole_text
+from ganttry.llm.universe_partition import Partitioning, ShingleSets
 from ganttry.operators.graph_search import connected_components
 
 SHINGLE_WORDS = 5
 
-# The weight of either side of a tile. A set weighs its shingles and `_SET_WEIGHT` more.
-TILE_WEIGHT = 500_000
-_SET_WEIGHT = 400
-_SETS_AT_ONCE = 1 << 18
-
-# Sets that share shingles mostly share a home too, and are verified many at a time. Those that
-# only share an empty subset are strangers with homes of their own, which costs far more.
-_STRANGER_PRICE = 1_000_000
-
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -83,21 +69,16 @@ def drop_near_duplicates(
 
     If that row is repeated, one of its copies stays. Every row without words stays.
     """
-    grouped = stage(
-        _group(docs, Partitioning(percent), shingle_words, id_col, text_col, TILE_WEIGHT)
-    )
-    copies = grouped.where("members > 1").groupBy("key", "first").count()
+    grouped = _group(docs, Partitioning(percent), shingle_words, id_col, text_col, TILE_WEIGHT)
+    copies = stage(grouped.where("members > 1").groupBy("key", "first").count())
     key, name = document_key(id_col, text_col), unused_name()
-    single = filter_by_keys(
-        docs, key, stage_lookup(copies.where("key != first OR count > 1")), keep=False
-    )
-    repeated = stage_lookup(copies.where("key = first AND count > 1"))
+    surplus = stage_lookup(copies.where("key != first OR count > 1"))
+    single = filter_by_keys(docs, key, surplus, keep=False)
+    repeated = copies.where("key = first AND count > 1")
     if repeated.isEmpty():
         return single
-    once = filter_by_keys(
-        docs, key, repeated, keep=True
-    ).withColumn(name, key).dropDuplicates([name])
-    return single.union(once.drop(name))
+    several = filter_by_keys(docs, key, stage_lookup(repeated), keep=True)
+    return single.union(several.withColumn(name, key).dropDuplicates([name]).drop(name))
 
 
 def _group(
@@ -112,323 +93,35 @@ def _group(
 
     def describe(chunk: pa.RecordBatch) -> Columns:
         sets = ShingleSets.of(chunk["text"], width)
-        described = {
+        return {
+            "doc_id": chunk["doc_id"],
+            "key": chunk["key"],
             "set": sets.digests(),
             "size": sets.sizes(),
             "shingles": to_lists(sets.shingles.view(np.int64), sets.bounds),
         }
-        return {"doc_id": chunk["doc_id"], "key": chunk["key"], **described}
 
     texts = docs.select(
         column(id_col).cast("long").alias("doc_id"),
         document_key(id_col, text_col).alias("key"),
         whole_text(text_col).alias("text"),
     )
+    first = F.min("key")
     with prompt_shuffle_cleanup(docs.sparkSession):
-        rows = stage(
-            map_chunks(
-                texts,
-                describe,
-                "doc_id long, key struct<id: long, digest: long>, set long, size long",
-            )
-        )
-        crowded = stage(_crowded(texts, rows, partitioning, width))
+        rows = stage(map_chunks(texts, describe, f"doc_id long, {KEY_FIELD}, set long, size long"))
+        distinct = rows.groupBy("set", "size").agg(first.alias("key"))
+        crowded = stage(crowded_sets(texts, distinct, partitioning, width))
         chosen = filter_by_keys(texts, F.col("key"), stage_lookup(crowded.select("key")), keep=True)
-        shingled = map_chunks(
-            chosen, describe, "set long, shingles array<long>"
-        ).dropDuplicates(["set"])
-        sets = stage(shingled.join(crowded.drop("key"), "set"))
-        plans = stage(_plan_lookups(_entries(sets, partitioning), sets, partitioning))
-        links = stage(_links(sets, plans, partitioning, tile_weight))
-    components = connected_components(links).selectExpr("word AS set", "component")
-    labelled = rows.where("size > 0").join(components, "set", "left").withColumn(
-        "set", F.coalesce("component", "set")
-    )
-    groups = labelled.groupBy("set").agg(F.min("key").alias("first"), F.count("*").alias("members"))
-    wordless = rows.where("size = 0").selectExpr(
-        "doc_id", "key", "size", "key AS first", "1L AS members"
-    )
-    return labelled.join(stage(groups), "set").select(*wordless.columns).union(wordless)
-
-
-def _seats(
-    sizes: np.ndarray, partitioning: Partitioning
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row and band of every set in every band that it takes part in, and if it is a guest."""
-    rows, guest = np.column_stack([sizes > 0, partitioning.visits_next_band(sizes)]).nonzero()
-    return rows, partitioning.bands(sizes[rows]) + guest, guest
-
-
-def _crowded(
-    texts: DataFrame, rows: DataFrame, partitioning: Partitioning, width: int
-) -> DataFrame:
-    """The sets that have too few subsets of their own to rule out every other set.
-
-    Each comes with its `size`, the `key` of a document, and whether it is crowded `at_home` and
-    `as_guest`. A seat is a set in one band: its digest, plus one for a guest.
-    """
-
-    def filled_subsets(chunk: pa.RecordBatch) -> Columns:
-        sets = ShingleSets.of(chunk["text"], width)
-        seated, bands, guest = _seats(sets.sizes(), partitioning)
-        subsets = partitioning.cut(sets, seated, bands)
-        filled = subsets.segment_of[run_starts(subsets.segment_of)]
-        seats = (sets.digests()[seated] + guest).repeat(
-            np.diff(np.searchsorted(filled, subsets.bounds))
-        )
-        return {"signature": subsets.signatures[filled], "seat": seats}
-
-    def demands(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            seated, bands, guest = _seats(batch["size"].to_numpy(), partitioning)
-            seats = batch.take(seated)
-            yield {
-                "seat": seats["set"].to_numpy() + guest,
-                "key": seats["key"],
-                "size": seats["size"],
-                "differences": partitioning.differences(seats["size"].to_numpy(), bands),
-            }
-
-    unshared = (
-        map_chunks(texts.select("text"), filled_subsets, "signature long, seat long")
-        .groupBy("signature")
-        .agg(F.min("seat").alias("seat"), F.max("seat").alias("last"))
-        .where("seat = last")
-        .groupBy("seat")
-        .agg(F.count("*").alias("unshared"))
-    )
-    distinct = rows.groupBy("set", "size").agg(F.min("key").alias("key"))
-    return (
-        map_partitions(
-            distinct,
-            demands,
-            "seat long, key struct<id: long, digest: long>, size long, differences long",
-        )
-        .join(unshared, "seat", "left")
-        .where("coalesce(unshared, 0) <= differences")
-        .groupBy(F.expr("seat & ~1 AS set"), "key", "size")
-        .agg(F.expr("any(seat & 1 = 0) AS at_home"), F.expr("any(seat & 1 = 1) AS as_guest"))
-    )
-
-
-def _entries(sets: DataFrame, partitioning: Partitioning) -> DataFrame:
-    """The `signature` of every subset and of every deletion from it, for each crowded seat.
-
-    `place` is four times the segment, plus two for a deletion, plus one for a guest.
-    """
-
-    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in _by_size(batches):
-            held = _sets_of(part)
-            flags = [part[name].to_numpy(zero_copy_only=False) for name in ("at_home", "as_guest")]
-            seated, guest = np.column_stack(flags).nonzero()
-            subsets = partitioning.cut(
-                held, seated, partitioning.bands(held.sizes()[seated]) + guest
-            )
-            counts, deleted = np.diff(subsets.bounds), subsets.segment_of
-            places, owners = 4 * ranges(0, counts) + guest.repeat(counts), seated.repeat(counts)
-            yield {
-                "signature": np.concatenate(
-                    [subsets.signatures, subsets.signatures[deleted] - subsets.shingles]
-                ),
-                "set": part["set"].to_numpy()[np.concatenate([owners, owners[deleted]])],
-                "place": np.concatenate([places, places[deleted] + 2]),
-            }
-
-    return map_partitions(sets, list_entries, "signature long, set long, place int")
-
-
-def _plan_lookups(entries: DataFrame, sets: DataFrame, partitioning: Partitioning) -> DataFrame:
-    """For each set, the lists that it is `posted` in, those that it `looks_up`, and its `home`.
-
-    The list of the sets that have a subset is named by its signature, and the list of those that
-    have it after a deletion by the signature's complement.
-    """
-    lists = (
-        entries.groupBy("signature")
-        .agg(
-            F.expr("count_if(place & 3 = 0) AS wholes"),
-            F.expr("count_if(place & 3 = 2) AS deletions"),
-            F.expr("bit_or(shiftleft(1, place & 3)) AS roles"),
-            F.expr("min(IF(place & 1 = 0, set, NULL)) AS first"),
-        )
-        # A list matters if some lookup can find another set in it.
-        .where("wholes > 1 OR (wholes = 1 AND roles != 1) OR (deletions > 0 AND roles & 2 != 0)")
-        .drop("roles")
-    )
-    priced = entries.join(stage(lists), "signature")
-    gathered = priced.groupBy("set").agg(
-        F.collect_list(
-            F.struct("signature", "place", "wholes", "deletions", "first")
-        ).alias("entries")
-    )
-
-    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in _by_size(batches):
-            names, sizes = part["set"].to_numpy(), part["size"].to_numpy()
-            owners = owners_of(part["entries"].value_lengths().to_numpy())
-            signature, place, wholes, deletions, first = (
-                field.to_numpy() for field in part["entries"].flatten().flatten()
-            )
-            guest, whole = place & 1, place & 2 == 0
-            bands = (partitioning.bands(sizes)[:, None] + np.arange(2)).ravel()
-            needed = partitioning.differences(sizes.repeat(2), bands) + 1
-            bounds, seats = bounds_of(partitioning.segments(bands)), 2 * owners + guest
-            segment = bounds[seats] + (place >> 2)
-
-            first_finds = whole * (wholes - 1 + guest)
-            second_finds = np.where(whole, deletions, wholes)
-            is_empty = signature == partitioning.empty_signatures(bands).view(np.int64)[segment]
-            price = np.where(is_empty, _STRANGER_PRICE, 1)
-            costs = [
-                np.bincount(segment, finds * price, bounds[-1])
-                for finds in (first_finds, second_finds)
-            ]
-            proved = np.zeros(bounds[-1], np.int64)
-            for seat in np.unique(seats):
-                own = slice(bounds[seat], bounds[seat + 1])
-                proved[own] = allocate(costs[0][own], costs[1][own], needed[seat])
-            used = np.column_stack(
-                [
-                    (proved[segment] > 0) & (first_finds > 0),
-                    (proved[segment] > 1) & (second_finds > 0),
-                ]
-            )
-            lookups, is_second = used.nonzero()
-            posted = np.flatnonzero(guest == 0)
-
-            def by_set(chosen: np.ndarray, complemented: np.ndarray) -> pa.Array:
-                named = np.where(complemented, ~signature[chosen], signature[chosen])
-                return to_lists(named, np.searchsorted(owners[chosen], np.arange(len(part) + 1)))
-
-            yield {
-                "set": names,
-                "home": _commonest(first[whole], owners[whole], names),
-                "posted": by_set(posted, ~whole[posted]),
-                "looks_up": by_set(lookups, whole[lookups] & (is_second == 1)),
-            }
-
-    schema = "set long, home long, posted array<long>, looks_up array<long>"
-    return map_partitions(gathered.join(sets.select("set", "size"), "set"), plan, schema)
-
-
-def _commonest(values: np.ndarray, owners: np.ndarray, defaults: np.ndarray) -> np.ndarray:
-    """The most frequent value of each owner, and the smallest of them on a tie."""
-    order = np.lexsort((values, owners))
-    starts = np.flatnonzero(run_starts(values[order]) | run_starts(owners[order]))
-    distinct, counts = order[starts], np.diff(starts, append=len(order))
-    ranked = distinct[np.lexsort((-counts, owners[distinct]))]
-    best, commonest = ranked[run_starts(owners[ranked])], defaults.copy()
-    commonest[owners[best]] = values[best]
-    return commonest
-
-
-def _links(
-    sets: DataFrame, plans: DataFrame, partitioning: Partitioning, tile_weight: int
-) -> DataFrame:
-    """Verified links `src`, `dst` that connect all that the similar pairs connect."""
-    homes = sets.selectExpr("set AS home", "size AS home_size", "shingles AS home_shingles")
-    shared = F.size(F.array_intersect("shingles", "home_shingles")).cast("long")
-    verified = (
-        plans.where("set != home")
-        .select("set", "home")
-        .join(sets, "set")
-        .join(homes, "home")
-        .select(
-            "set",
-            "home",
-            "size",
-            partitioning.similar(shared, F.col("size"), F.col("home_size")).alias("core"),
-        )
-    )
-    own_home = plans.where("set = home").join(sets, "set").selectExpr("set", "home", "size", "true")
-    placed = stage(
-        verified.union(own_home).select("set", "size", F.struct("home", "core").alias("group"))
-    )
-
-    def listed(name: str) -> DataFrame:
-        return plans.join(placed, "set").select(
-            "set", "size", "group", F.explode(name).alias("list")
-        )
-
-    found = stage(listed("posted").selectExpr("list", "group AS found").distinct())
-    visits = stage(
-        listed("looks_up")
-        .join(found, "list")
-        .where("found != group OR NOT group.core")
-        .selectExpr("set", "size", "found AS group")
-        .distinct()
-    )
-    stars = placed.where("group.core AND set != group.home").selectExpr(
-        "set AS src", "group.home AS dst"
-    )
-    return stars.union(_verify_visits(sets, placed, visits, partitioning, tile_weight))
-
-
-def _verify_visits(
-    sets: DataFrame,
-    placed: DataFrame,
-    visits: DataFrame,
-    partitioning: Partitioning,
-    tile_weight: int,
-) -> DataFrame:
-    """Compare each visitor of a group with its members. A large group is cut into many tiles."""
-
-    def slices(side: DataFrame, name: str) -> DataFrame:
-        needed = F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / tile_weight)
-        return side.groupBy("group").agg(F.least(needed, F.count("*")).alias(name))
-
-    def own(count: str) -> Column:
-        return F.pmod(F.xxhash64("set"), F.col(count))
-
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    def verify(tile):
-        visitors, members = (
-            tile.filter(
-                pa.array(tile["visiting"].to_numpy() == side)
-            ).combine_chunks().to_batches() for side in (True, False)
-        )
-        pairs = np.zeros((0, 2), np.int64)
-        if visitors and members:
-            left, right = _sets_of(visitors[0]), _sets_of(members[0])
-            linked = partitioning.similar(
-                intersection_sizes(left, right), left.sizes()[:, None], right.sizes()
-            )
-            pairs = np.array(spanning_links(linked), np.int64).reshape(-1, 2)
-            for side, batch in enumerate((visitors[0], members[0])):
-                pairs[:, side] = batch["set"].to_numpy()[pairs[:, side]]
-        return pa.table({"src": pairs[:, 0], "dst": pairs[:, 1]})
-
-    shapes = stage(slices(visits, "rows").join(slices(placed, "columns"), "group"))
-    fields = "set", "group", "row", "column", "visiting"
-    visitors = visits.join(shapes, "group").select(
-        "set", "group", own("rows"), every("columns"), F.lit(True)
-    )
-    members = placed.join(shapes, "group").select(
-        "set", "group", every("rows"), own("columns"), F.lit(False)
-    )
-    return (
-        visitors.toDF(*fields)
-        .union(members.toDF(*fields))
-        .join(sets.select("set", "shingles"), "set")
-        .groupBy("group", "row", "column")
-        .applyInArrow(verify, "src long, dst long")
-        .where("src != dst")
-    )
-
-
-def _by_size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of sets with a bounded total `size`."""
-    for batch in batches:
-        starts = np.flatnonzero(
-            run_starts(np.cumsum(batch["size"].to_numpy()) // _SETS_AT_ONCE)
-        ).tolist()
-        for start, end in zip(starts, [*starts[1:], len(batch)]):
-            yield batch.slice(start, end - start)
-
-
-def _sets_of(batch: pa.RecordBatch) -> ShingleSets:
-    shingles, bounds = from_lists(batch["shingles"])
-    return ShingleSets(shingles.view(np.uint64), bounds)
+        shingled = map_chunks(chosen, describe, "set long, shingles array<long>")
+        sets = stage(shingled.dropDuplicates(["set"]).join(crowded.drop("key"), "set"))
+        plans = stage(plan_lookups(sets, partitioning))
+        components = connected_components(verified_links(sets, plans, partitioning, tile_weight))
+    discard(crowded, sets, plans)
+    labelled = (
+        rows.where("size > 0")
+        .join(components.selectExpr("word AS set", "component"), "set", "left")
+        .withColumn("set", F.coalesce("component", "set"))
+    )
+    groups = labelled.groupBy("set").agg(first.alias("first"), F.count("*").alias("members"))
+    alone = rows.where("size = 0").selectExpr("* EXCEPT (set)", "key AS first", "1L AS members")
+    return labelled.join(stage(groups), "set").select(*alone.columns).union(alone)

@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from ganttry.llm.arrays import (
     GOLDEN,
     bounds_of,
+    from_lists,
     mix,
-    owners_of,
     ranges,
     run_starts,
     sums,
@@ -31,9 +31,6 @@ from ganttry.llm.texts import Texts
 # A band has this many times the segments that it needs, so that costly ones can be left out.
 SPARE_SEGMENTS = 1.25
 
-_DENSE_COLUMNS = 1024
-_PAIRS_AT_ONCE = 1 << 20
-
 
 class ShingleSets(NamedTuple):
     """Sets of hashed shingles, each in ascending order."""
@@ -58,6 +55,11 @@ class ShingleSets(NamedTuple):
         is_new[bounds[:-1][counts > 0]] = True
         return cls(shingles[is_new], bounds_of(sums(is_new, bounds)))
 
+    @classmethod
+    def from_lists(cls, lists: pa.ListArray) -> ShingleSets:
+        shingles, bounds = from_lists(lists)
+        return cls(shingles.view(np.uint64), bounds)
+
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
@@ -103,6 +105,11 @@ class Partitioning:
     def visits_next_band(self, sizes: np.ndarray) -> np.ndarray:
         return sizes * 100 // self.percent > 1 << self.bands(sizes)
 
+    def seats(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every band that a set takes part in: the set's row, the band, and 1 for a guest."""
+        rows, guest = np.column_stack([sizes > 0, self.visits_next_band(sizes)]).nonzero()
+        return rows, self.bands(sizes[rows]) + guest, guest
+
     def differences(self, sizes: np.ndarray, bands: np.ndarray) -> np.ndarray:
         """The most shingles in which a set can differ from a similar one in that band."""
         largest = np.minimum(sizes * 100 // self.percent, 1 << bands)
@@ -136,54 +143,3 @@ def allocate(first_costs: np.ndarray, second_costs: np.ndarray, needed: int) ->
     prices = np.concatenate([np.minimum(first_costs, mean), np.maximum(second_costs, mean)])
     segments = np.tile(np.arange(len(mean)), 2)
     return np.bincount(segments[np.lexsort((segments, prices))[:needed]], minlength=len(mean))
-
-
-def intersection_sizes(left: ShingleSets, right: ShingleSets) -> np.ndarray:
-    """The exact number of shingles that each left set shares with each right set.
-
-    Widespread shingles are counted by matrix products, and the others pair by pair.
-    """
-    distinct, codes = np.unique(
-        np.concatenate([left.shingles, right.shingles]), return_inverse=True
-    )
-    sides = [
-        (owners_of(left.sizes()), codes[: len(left.shingles)]),
-        (owners_of(right.sizes()), codes[len(left.shingles) :]),
-    ]
-    left_counts, right_counts = (np.bincount(found, minlength=len(distinct)) for _, found in sides)
-    shared = np.zeros((len(left.sizes()), len(right.sizes())), np.int64)
-    is_widespread = left_counts * right_counts > shared.size // 512
-    columns = np.where(is_widespread, np.cumsum(is_widespread) - 1, -1)
-    for first in range(0, np.count_nonzero(is_widespread), _DENSE_COLUMNS):
-        factors = [np.zeros((height, _DENSE_COLUMNS), np.float32) for height in shared.shape]
-        for factor, (owners, found) in zip(factors, sides):
-            held = np.flatnonzero(columns[found] // _DENSE_COLUMNS == first // _DENSE_COLUMNS)
-            factor[owners[held], columns[found[held]] - first] = 1
-        shared += (factors[0] @ factors[1].T).astype(np.int64)
-
-    (left_owners, left_codes), (right_owners, right_codes) = sides
-    holders, holder_bounds = right_owners[np.argsort(right_codes)], bounds_of(right_counts)
-    partners = (right_counts * ~is_widespread)[left_codes]
-    cuts = np.flatnonzero(run_starts(np.cumsum(partners) // _PAIRS_AT_ONCE))
-    for part in map(slice, cuts, [*cuts[1:], None]):
-        others = holders[ranges(holder_bounds[left_codes[part]], partners[part])]
-        np.add.at(
-            shared.ravel(), left_owners[part].repeat(partners[part]) * shared.shape[1] + others, 1
-        )
-    return shared
-
-
-def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
-    """Just enough cells of a boolean matrix to connect the rows and columns that it connects."""
-    unseen = [linked.any(1), linked.any(0)]
-    links = []
-    for root in np.flatnonzero(unseen[0]):
-        waiting = [(0, root)] if unseen[0][root] else []
-        unseen[0][root] = False
-        while waiting:
-            side, node = waiting.pop()
-            reached = np.flatnonzero((linked[:, node] if side else linked[node]) & unseen[1 - side])
-            unseen[1 - side][reached] = False
-            waiting += [(1 - side, other) for other in reached]
-            links += [(other, node) if side else (node, other) for other in reached]
-    return links

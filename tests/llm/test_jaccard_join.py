@@ -6,13 +6,8 @@ import pyarrow as pa
 import pytest
 
 from ganttry.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
-from ganttry.llm.universe_partition import (
-    Partitioning,
-    ShingleSets,
-    allocate,
-    intersection_sizes,
-    spanning_links,
-)
+from ganttry.llm.link_verification import intersection_sizes, spanning_links
+from ganttry.llm.universe_partition import Partitioning, ShingleSets, allocate
 from tests.llm.corpus import ODD_ROWS, documents, lower_ascii, prose, words_of
 from tests.support import rows
 
