@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ganttry.common.workspace import discard, prompt_shuffle_cleanup, stage
+from ganttry.common.workspace import discard, prompt_shuffle_cleanup, stage, temporary_setting
 from ganttry.functions.core import column
 from ganttry.llm.arrays import to_lists
 from ganttry.llm.decisions import KEY_FIELD, LAST_ID, document_key, filter_by_keys, stage_lookup
@@ -31,6 +31,9 @@ from ganttry.operators.graph_search import connected_components
 
 SHINGLE_WORDS = 5
 
+# The join fills the executors' heaps, so its Arrow buffers, which lie outside them, stay small.
+_SMALL_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -106,8 +109,8 @@ def _group(
         document_key(id_col, text_col).alias("key"),
         whole_text(text_col).alias("text"),
     )
-    first = F.min("key")
-    with prompt_shuffle_cleanup(docs.sparkSession):
+    spark, first = docs.sparkSession, F.min("key")
+    with prompt_shuffle_cleanup(spark), temporary_setting(spark, *_SMALL_BATCHES):
         rows = stage(map_chunks(texts, describe, f"doc_id long, {KEY_FIELD}, set long, size long"))
         distinct = rows.groupBy("set", "size").agg(first.alias("key"))
         crowded = stage(crowded_sets(texts, distinct, partitioning, width))

@@ -72,7 +72,8 @@ def map_partitions(
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_record_batch(columns, layout) for columns in work(batches))
+        yield from (_record_batch(columns, layout) for columns in work(batches))
+        _release_memory()
 
     return frame.mapInArrow(run, schema)
 
@@ -100,6 +101,7 @@ def with_measures(
     def measure_texts(strings: pa.Array) -> pa.Array:
         parts = chunks([pa.record_batch({"text": strings})], size)
         measured = [_record_batch(measure(part["text"]), layout) for part in parts]
+        _release_memory()
         return pa.concat_batches(measured).to_struct_array()
 
     # Marked as nondeterministic so that a later filter does not compute it a second time.
@@ -112,6 +114,12 @@ def with_measures(
     )
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system, so that an idle worker does not keep its peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _record_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     def convert(values: Any, kind: pa.DataType) -> pa.Array:
         if isinstance(values, pa.Array):
