@@ -103,7 +103,8 @@ def fit_forest(data: TrainingSet, trees: int, max_depth: int = MAX_DEPTH, seed:
     vector = array_to_vector(dense_features(data.slot_counts))
     rows = dealt.select(vector, F.col("label") - offset).toDF("_vector", "label")
     if data.classes:
-        codes = {"ml_attr": {"type": "nominal", "num_vals": max(data.classes, 2)}}
+        # A two-class model's training summary holds the session, which cannot be sent to tasks.
+        codes = {"ml_attr": {"type": "nominal", "num_vals": max(data.classes, 3)}}
         rows = rows.withMetadata("label", codes)
 
     def grow(number: int) -> Grove:

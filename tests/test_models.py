@@ -3,7 +3,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from ganttry.common.workspace import stage
+from ganttry.common.workspace import stage, stage_and_count
 from ganttry.jobs import document_types, risk_models, risk_scores
 from ganttry.models import features, grouped, training
 from ganttry.models.features import FeatureColumns, FeatureEncoder, dense_features
@@ -127,6 +127,14 @@ def test_forest_has_its_size_and_depth_however_the_rows_are_laid_out(spark, poin
     assert np.array_equal(predicted(spark, first, points), predicted(spark, second, points))
 
 
+def test_a_forest_of_two_classes_predicts_in_a_session_that_has_observed_rows(spark, points):
+    stage_and_count(spark.range(1))
+    y = (points[:, 0] > 0).astype(float)
+    forest = CLASSIFIERS["RF"](training_set(spark, points, y, classes=2), trees=5, max_depth=4)
+    *guesses, missing = predicted(spark, forest, [*points[:99], None])
+    assert np.mean(guesses == y[:99]) >= 0.9 and missing is None
+
+
 def test_a_kernel_fit_says_whether_it_converged(spark, points):
     data = training_set(spark, points, np.abs(points[:, 0]))
     with pytest.warns(RuntimeWarning, match="still improving"):
