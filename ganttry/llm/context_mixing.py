@@ -15,6 +15,7 @@ from types import MappingProxyType
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ganttry.llm.arrays import bounds_of, ranges
@@ -22,7 +23,7 @@ from ganttry.llm.tasks import Columns, Shared, chunks, map_partitions, whole_tex
 from ganttry.llm.texts import Texts
 
 # For each predictor, the bytes of its context and the bits of their hash.
-PREDICTORS = MappingProxyType({1: 14, 2: 17, 3: 18, 5: 19})
+PREDICTORS = MappingProxyType({2: 17, 3: 18, 5: 19})
 
 # No UTF-8 text has this byte. It pads the first contexts, and is predicted as a text's end.
 END = b"\xff"
@@ -32,13 +33,15 @@ END = b"\xff"
 _SLOT = 16
 _BLOCK_CELLS = 1 << 16
 _STEPS_PER_NAT = 10
-_PRIOR_COUNT = 0.4
-_KNOWN_COUNT = 4
+_PRIOR_COUNT = 0.1
+_KNOWN_COUNT = 64
 
 _LANES = 24
 _FIRST_STEP, _LONGEST_STEP = 32, 256
-_MIXER_RATE, _MAP_RATE = 0.05, 0.05
-_MAP_LEVELS = 12
+_MIXER_RATE, _MAP_RATE = 0.06, 0.03
+
+# The confidence map is linear between these log odds, and level beyond the last.
+_MAP_KNOTS = np.array([1, 4, 20], np.float32)
 
 
 @dataclass(frozen=True)
@@ -80,32 +83,35 @@ class ContextModel:
         """The code length of each text with its end."""
         texts = Texts(strings, END * 8, END)
         sizes, total = np.diff(texts.bounds) - 8, np.zeros(len(texts))
-        by_size = np.argsort(-sizes, kind="stable")
+        padded, by_size = np.pad(texts.data, (0, _LONGEST_STEP)), np.argsort(-sizes, kind="stable")
+        ahead = np.lib.stride_tricks.sliding_window_view(padded, 8 + _LONGEST_STEP)
         for first in range(0, len(texts), _LANES):
             lanes = by_size[first : first + _LANES]
-            total[lanes] = self._read(texts, texts.bounds[lanes], sizes[lanes])
+            total[lanes] = self._read(ahead, texts.bounds[lanes], sizes[lanes])
         return total / np.log(2)
 
-    def _read(self, texts: Texts, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def _read(self, ahead: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Read texts of falling sizes side by side, and return their costs in nats.
 
-        Weights are updated after each step of bytes: often at first, when they have most to learn.
+        `ahead` has the bytes from each place on. Weights are updated after each step of bytes:
+        often at first, when they have most to learn.
         """
         mixer, nats, done = _Mixer(len(self.layout.orders), len(sizes)), np.zeros(len(sizes)), 0
         while lanes := np.count_nonzero(sizes > done):
-            offsets = done + np.arange(min(max(done, _FIRST_STEP), _LONGEST_STEP))
-            places = starts[:lanes, None] + np.minimum(offsets, sizes[:lanes, None] - 1)
-            following = texts.data[places + 8].astype(np.int64)
-            high, inside = following >> 4, offsets < sizes[:lanes, None]
-            packed = np.empty((len(self.layout.orders), *places.shape, 2), np.int32)
-            gates = np.zeros(places.shape, np.uint8)
-            for found, slots in zip(packed, self.layout.slots(texts.octets[places])):
+            step = min(max(done, _FIRST_STEP), _LONGEST_STEP)
+            window = ahead[starts[:lanes] + done, : 8 + step]
+            histories = np.ndarray((lanes, step), "<u8", window, strides=(8 + step, 1)).copy()
+            following = window[:, 8:].astype(np.int64)
+            high, inside = following >> 4, np.arange(done, done + step) < sizes[:lanes, None]
+            packed = np.empty((len(self.layout.orders), lanes, step, 2), np.int32)
+            gates = np.zeros((lanes, step), np.uint8)
+            for found, slots in zip(packed, self.layout.slots(histories)):
                 gates += self.known.take(slots)
                 slots *= _SLOT
                 found[..., 0] = self.evidence.take(slots + high)
                 found[..., 1] = self.evidence[_SLOT:].take(slots + following)
             nats[:lanes] += mixer.code(packed.view(np.int8), gates, inside)
-            done += len(offsets)
+            done += step
         return nats
 
 
@@ -118,46 +124,39 @@ class _Mixer:
 
     def __init__(self, predictors: int, lanes: int):
         self.gates = np.arange(predictors + 1, dtype=np.uint8)
-        # Each gate starts by trusting its longest known context, and the shorter ones ever less.
+        # Each gate starts by trusting its two longest known contexts most.
         distance = np.maximum(self.gates.astype(int), 1) - 1 - np.arange(predictors)[:, None]
-        prior = np.where(distance >= 0, 0.3 ** np.abs(distance), 0.2)
-        prior /= prior.sum(0, where=distance >= 0)
+        prior = np.select([distance == 0, distance == 1], [0.7, 0.45], 0.15)
+        prior /= prior.sum(0)
         shape = predictors, lanes, len(self.gates), 8
         self.weights = np.broadcast_to(prior[:, None, :, None], shape).astype(np.float32, order="C")
-        self.gains = np.ones((lanes, _MAP_LEVELS), np.float32)
-        self._weight_squares, self._gain_squares = np.ones_like(
-            self.weights
-        ), np.ones_like(self.gains)
+        self.gains = np.zeros((lanes, 1, len(_MAP_KNOTS)), np.float32)
+        self.gains[..., -1] = 1
+        self._weight_squares = np.ones_like(self.weights)
+        self._gain_squares = np.ones_like(self.gains)
 
     def code(self, evidence: np.ndarray, gates: np.ndarray, inside: np.ndarray) -> np.ndarray:
         """The cost of one step of each lane, from which the lane then learns."""
         lanes = len(gates)
-        lane = np.arange(lanes)[:, None]
-        inputs = evidence * np.float32(1 / _STEPS_PER_NAT)
-        chosen = self.weights.reshape(len(inputs), -1, 8).take(
-            lane * len(self.gates) + gates, axis=1
-        )
-        chosen *= inputs
-        mixed = chosen.sum(0)
-        levels = np.minimum(np.abs(mixed), _MAP_LEVELS - 1).astype(np.intp)
-        levels += lane[..., None] * _MAP_LEVELS
-        against = self.gains.take(levels)
-        against *= mixed
-        against = np.exp(-against.clip(-30, 30, out=against), out=against)
+        weights, gains = self.weights[:, :lanes], self.gains[:lanes]
+        inputs = evidence.astype(np.float32)
+        by_gate = (gates[:, None, :] == self.gates[:, None]).astype(np.float32)
+        weighted = by_gate.mT @ (weights / _STEPS_PER_NAT)
+        weighted *= inputs
+        mixed = weighted.sum(0).reshape(lanes, -1)
+        ramps = np.empty((lanes, len(_MAP_KNOTS), mixed.shape[1]), np.float32)
+        for place, knot in enumerate(_MAP_KNOTS):
+            mixed.clip(-knot, knot, out=ramps[:, place])
+        against = np.exp(np.minimum(-gains @ ramps, 80)).reshape(lanes, -1, 8)
         against[~inside] = 0
         odds = against + 1
         errors = against / odds
 
         inputs *= errors
-        by_gate = (gates[:, None, :] == self.gates[:, None]).astype(np.float32)
-        _adagrad(
-            self.weights[:, :lanes], self._weight_squares[:, :lanes], by_gate @ inputs, _MIXER_RATE
-        )
-        slopes = np.zeros(lanes * _MAP_LEVELS, np.float32)
-        np.add.at(slopes, levels.ravel(), (errors * mixed).ravel())
-        _adagrad(
-            self.gains[:lanes], self._gain_squares[:lanes], slopes.reshape(lanes, -1), _MAP_RATE
-        )
+        slopes = by_gate @ inputs / _STEPS_PER_NAT
+        _adagrad(weights, self._weight_squares[:, :lanes], slopes, _MIXER_RATE)
+        slopes = errors.reshape(lanes, 1, -1) @ ramps.mT
+        _adagrad(gains, self._gain_squares[:lanes], slopes, _MAP_RATE)
         return np.log(odds).reshape(lanes, -1).sum(1)
 
 
@@ -195,10 +194,8 @@ def score_by_mixing(docs: DataFrame, model: ContextModel, text_col: str = "text"
     shared = Shared(docs.sparkSession, model)
 
     def measure(strings: pa.Array) -> Columns:
-        bits = shared.get().bits(strings)
-        return {
-            "score": -bits * np.log10(2), "bits_per_byte": bits / np.diff(Texts(strings).bounds)
-        }
+        bits, sizes = shared.get().bits(strings), pc.binary_length(strings).to_numpy() + 1
+        return {"score": -bits * np.log10(2), "bits_per_byte": bits / sizes}
 
     # Large chunks hold many texts of similar size, which keeps the lanes full.
     return with_measures(docs, text_col, measure, "score double, bits_per_byte double", 16 << 20)
