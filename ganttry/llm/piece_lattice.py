@@ -100,7 +100,7 @@ class Lattice:
 
     def __init__(self, pieces: Pieces, texts: Texts, alpha: float):
         pairs = shifted(texts.data, 1).astype(np.uint16) << 8 | texts.data
-        self.units = texts.cut_before(~pieces.joins[pairs])
+        self.units = texts.cut_before(~pieces.joins.take(pairs))
         codes, firsts = number_distinct(self.units.hashes())
         order = np.argsort(-self.units.lengths[firsts], kind="stable")
         distinct = self.units[firsts[order]]
@@ -131,15 +131,17 @@ class Lattice:
         node, place = self.entries, self.units.starts
         while len(node):
             draws = (mix(stream + place.view(np.uint64) * GOLDEN) >> _DRAW_BITS).astype(np.uint32)
-            edge = self.edge_bounds[node]
-            beyond = np.flatnonzero(draws > self._limit[edge])
+            edge = self.edge_bounds.take(node)
+            beyond = np.flatnonzero(draws > self._limit.take(edge))
             while len(beyond):
                 edge[beyond] += 1
                 beyond = beyond[draws[beyond] > self._limit[edge[beyond]]]
             chosen[place] = edge
-            node = self.target[edge]
+            node = self.target.take(edge)
             going = np.flatnonzero(node >= self.first_inner)
-            node, place, stream = node[going], (place + self.length[edge])[going], stream[going]
+            node, place, stream = node[going], place[going] + self.length[
+                edge[going]
+            ], stream[going]
         taken = np.flatnonzero(chosen >= 0)
         is_first = np.zeros(len(chosen), bool)
         is_first[self.units.starts] = True

@@ -11,7 +11,6 @@ from __future__ import annotations
 import heapq
 import math
 import random
-from collections.abc import Iterator
 from itertools import count
 from typing import NamedTuple
 
@@ -106,7 +105,7 @@ def sample_batch(
                 rows.append(row)
                 numbers.append(number)
                 paths.append(path)
-    ids = lattice.piece[np.concatenate([path.edges for path in paths])]
+    ids = lattice.piece.take(np.concatenate([path.edges for path in paths]))
     bounds = bounds_of(np.array([len(path.edges) for path in paths]))
     log_probabilities = np.array([path.rests[0] for path in paths])
     thresholds = np.array([search.best_remaining() for search in searches])
@@ -132,15 +131,15 @@ class _Path(NamedTuple):
 
 
 class _Branch(NamedTuple):
-    """The segmentations that follow `path` for `depth` edges, up to somewhere in `unit`.
+    """The segmentations other than `path` that follow it for `depth` edges, into `unit`.
 
-    With an `edge`, those that take it next. Without, all of them except `path` itself.
+    If some edges are `taken` there, only those that go on with another one.
     """
 
     path: _Path | None
     depth: int
     unit: int
-    edge: int | None
+    taken: tuple[int, ...] = ()
 
 
 class _Search:
@@ -150,7 +149,7 @@ class _Search:
         self._lattice, self._end_unit = lattice, end_unit
         self._random, self._order = random.Random(seed), count()
         self._frontier = []
-        self._push(self._gumbel(), _Branch(None, 0, first_unit, None))
+        self._push(self._gumbel(), _Branch(None, 0, first_unit))
 
     def best_remaining(self) -> float:
         """The perturbed score of the next segmentation."""
@@ -158,61 +157,69 @@ class _Search:
 
     def next_path(self, drawn: np.ndarray, drawn_bounds: np.ndarray) -> _Path | None:
         """The next segmentation, if any is left. `drawn` must be a fresh `Lattice.draw`."""
-        while self._frontier:
-            negated, _, branch = heapq.heappop(self._frontier)
-            if branch.path and branch.edge is None:
-                self._split(-negated, branch)
-                continue
-            # The best member of an untouched set is simply a random path through it.
-            beginning, unit = self._finish_unit(branch)
-            edges = np.concatenate(
-                [*beginning, drawn[drawn_bounds[unit] : drawn_bounds[self._end_unit]]]
-            )
-            rests = np.zeros(len(edges) + 1)
-            np.cumsum(self._lattice.log_probability[edges[::-1]], out=rests[-2::-1])
-            path = _Path(edges, rests, -negated)
-            if others := self._others(path, branch):
-                self._push(self._below(path.score, others[0]), others[1])
-            return path
-        return None
-
-    def _finish_unit(self, branch: _Branch) -> tuple[list[np.ndarray], int]:
-        """The edges of a branch and random ones to the end of its unit, and the next unit."""
-        if branch.path is None:
-            return [], branch.unit
-        lattice, edges = self._lattice, [branch.edge]
-        while (node := lattice.target[edges[-1]]) >= lattice.first_inner:
-            edges.append(max(self._edges(node), key=lambda edge: edge[1] + self._gumbel())[0])
-        return [branch.path.edges[: branch.depth], np.array(edges, np.int32)], branch.unit + 1
-
-    def _split(self, score: float, branch: _Branch) -> None:
-        """Split a set by its next edge. One part inherits its score, and the others stay below."""
-        path, depth, unit, _ = branch
-        own, reached = int(path.edges[depth]), path.rests[0] - path.rests[depth]
-        parts = [
-            (reached + log_probability, _Branch(path, depth, unit, edge))
-            for edge, log_probability in self._edges(self._lattice.source[own])
-            if edge != own
-        ]
-        if others := self._others(path, _Branch(path, depth, unit, own)):
-            parts.append(others)
-        best = max(parts, key=lambda part: part[0] + self._gumbel())
-        for part in parts:
-            self._push(score if part is best else self._below(score, part[0]), part[1])
-
-    def _others(self, path: _Path, branch: _Branch) -> tuple[float, _Branch] | None:
-        """The log probability and the set of a branch's members other than `path`, if any."""
-        depth, unit = branch.depth, branch.unit
-        if branch.edge is not None:
-            depth += 1
-            unit += int(self._lattice.target[branch.edge] < self._lattice.first_inner)
-        if (rest := float(path.rests[depth])) >= 0:
+        if not self._frontier:
             return None
-        return path.rests[0] - rest + math.log(-math.expm1(rest)), _Branch(path, depth, unit, None)
-
-    def _edges(self, node: int) -> Iterator[tuple[int, float]]:
+        negated, _, branch = heapq.heappop(self._frontier)
+        score, parts, depth = -negated, [], 0
+        unit = next_unit = branch.unit
+        if branch.path:
+            fork = branch if branch.taken else self._descend(score, branch)
+            turn = self._turn_off(score, fork)
+            parts, depth = [fork.path.edges[: fork.depth], np.array(turn, np.int32)], fork.depth + 1
+            unit, next_unit = fork.unit + (len(turn) == 1), fork.unit + 1
+        # The best member of an untouched set is simply a random path through it.
+        parts.append(drawn[drawn_bounds[next_unit] : drawn_bounds[self._end_unit]])
+        edges = np.concatenate(parts)
+        rests = np.zeros(len(edges) + 1)
+        self._lattice.log_probability.take(edges)[::-1].cumsum(out=rests[-2::-1])
+        path = _Path(edges, rests, score)
+        self._push_below(score, _Branch(path, depth, unit), -math.expm1(rests[depth]))
+        return path
+
+    def _descend(self, score: float, branch: _Branch) -> _Branch:
+        """Follow a path to where the best member of the set leaves it.
+
+        At each edge the set splits into those that leave and those that stay. One part inherits the
+        score, in proportion to its probability, and the other goes to the frontier.
+        """
+        lattice, (path, depth, unit, _) = self._lattice, branch
+        while True:
+            edge = path.edges.item(depth)
+            leaving = -math.expm1(lattice.log_probability.item(edge))
+            straying = -math.expm1(path.rests.item(depth + 1))
+            fork = _Branch(path, depth, unit, (edge,))
+            depth, unit = depth + 1, unit + (lattice.target.item(edge) < lattice.first_inner)
+            if self._random.random() * (leaving + (1 - leaving) * straying) < leaving:
+                self._push_below(score, _Branch(path, depth, unit), straying)
+                return fork
+            self._push_below(score, fork, leaving)
+
+    def _turn_off(self, score: float, fork: _Branch) -> list[int]:
+        """Draw one of the edges that a fork has left, and then more to the end of its unit."""
+        lattice = self._lattice
+        choices = self._edges(lattice.source[fork.taken[0]])
+        for edge in fork.taken:
+            del choices[edge]
+        turn = [self._choose(choices)]
+        left = sum(math.exp(choices[edge]) for edge in choices if edge not in turn)
+        self._push_below(score, fork._replace(taken=(*fork.taken, *turn)), left)
+        while (node := lattice.target[turn[-1]]) >= lattice.first_inner:
+            turn.append(self._choose(self._edges(node)))
+        return turn
+
+    def _edges(self, node: int) -> dict[int, float]:
         first, end = self._lattice.edge_bounds[node : node + 2].tolist()
-        return enumerate(self._lattice.log_probability[first:end].tolist(), first)
+        return dict(enumerate(self._lattice.log_probability[first:end].tolist(), first))
+
+    def _choose(self, log_probabilities: dict[int, float]) -> int:
+        return max(log_probabilities, key=lambda edge: log_probabilities[edge] + self._gumbel())
+
+    def _push_below(self, ceiling: float, branch: _Branch, chance: float) -> None:
+        """Perturb a set that has this `chance` once it is reached, given that it scores lower."""
+        if chance > 0:
+            reached = branch.path.rests.item(0) - branch.path.rests.item(branch.depth)
+            free = reached + math.log(chance) + self._gumbel()
+            self._push(min(ceiling, free) - math.log1p(math.exp(-abs(ceiling - free))), branch)
 
     def _push(self, score: float, branch: _Branch) -> None:
         heapq.heappush(self._frontier, (-score, next(self._order), branch))
@@ -220,11 +227,6 @@ class _Search:
     def _gumbel(self) -> float:
         return -math.log(-math.log(self._random.random() or 0.5))
 
-    def _below(self, ceiling: float, location: float) -> float:
-        """A Gumbel variable around `location`, given that it is under `ceiling`."""
-        free = float(location) + self._gumbel()
-        return min(ceiling, free) - math.log1p(math.exp(-abs(ceiling - free)))
-
 
 def _log_exceeding(margins: np.ndarray) -> np.ndarray:
     """The log probability that a Gumbel variable exceeds a threshold so far below its location."""
