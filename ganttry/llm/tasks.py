@@ -79,9 +79,10 @@ def map_partitions(
 
 
 def map_chunks(
-    frame: DataFrame, work: Callable[
-        [pa.RecordBatch], Columns
-    ], schema: str, size: int = CHUNK_BYTES
+    frame: DataFrame,
+    work: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    size: int = CHUNK_BYTES,
 ) -> DataFrame:
     """The rows that `work` makes of each chunk of a frame with a `text` column."""
     return map_partitions(frame, lambda batches: map(work, chunks(batches, size)), schema)
