@@ -42,6 +42,8 @@ def remove_aligned_blocks(
 
     Aligned blocks under `min_block_chars` stay, unless they are the whole text. So short lines that
     coincide and lone lines of boilerplate stay, and so does the first occurrence of every line.
+    A diff keeps the order of lines, so it leaves out blocks that were moved or repeated. Those go
+    too if they have `passage_chars`.
 
     Returns all rows with the new text, which is empty for a copy, and the deleted lines' count.
     "Earlier" follows `document_key`: rows that agree in id and text get the same result. Null and
@@ -57,7 +59,7 @@ def remove_aligned_blocks(
         for batch in batches:
             sides = zip(batch["earlier_hashes"], batch["hashes"], batch["sizes"])
             lists = ([side.values.to_numpy().tolist() for side in pair] for pair in sides)
-            lines = [repeated_lines(*pair, min_block_chars) for pair in lists]
+            lines = [repeated_lines(*pair, min_block_chars, passage_chars) for pair in lists]
             yield {"key": batch["key"], "lines": lines}
 
     aligned = map_partitions(both, align, f"{KEY_FIELD}, lines array<int>")
@@ -77,17 +79,17 @@ def remove_aligned_blocks(
 
 
 def repeated_lines(
-    earlier: Sequence[int], later: Sequence[int], sizes: Sequence[int], min_block_chars: int
+    earlier: Sequence[int],
+    later: Sequence[int],
+    sizes: Sequence[int],
+    min_block_chars: int,
+    passage_chars: int,
 ) -> list[int]:
-    """The places in `later` of the aligned blocks that are long enough to delete."""
+    """The places in `later` of the aligned blocks and moved passages that are long enough to go."""
     needed = min(min_block_chars, sum(sizes))
-    matches = enumerate(patience_matches(earlier, later))
-    places = []
-    for _, run in groupby(matches, lambda item: (item[1][0] - item[0], item[1][1] - item[0])):
-        block = [place for _, (_, place) in run]
-        if sum(sizes[place] for place in block) >= needed:
-            places += block
-    return places
+    aligned = _in_long_blocks(patience_matches(earlier, later), sizes, needed)
+    moved = _moved_matches(earlier, later, set(aligned))
+    return aligned + _in_long_blocks(moved, sizes, passage_chars)
 
 
 def patience_matches(left: Sequence[int], right: Sequence[int]) -> list[tuple[int, int]]:
@@ -115,6 +117,39 @@ def patience_matches(left: Sequence[int], right: Sequence[int]) -> list[tuple[in
     return sorted(matches)
 
 
+def _moved_matches(
+    left: Sequence[int], right: Sequence[int], taken: set[int]
+) -> list[tuple[int, int]]:
+    """Match the other lines of `right`, in any order.
+
+    A line continues the block before it if it can, and else opens one at its first place in `left`.
+    """
+    firsts = {line: place for place, line in reversed(list(enumerate(left)))}
+    matches, i = [], None
+    for j, line in enumerate(right):
+        if j in taken:
+            i = None
+        elif i is not None and i + 1 < len(left) and left[i + 1] == line:
+            i += 1
+        else:
+            i = firsts.get(line)
+        if i is not None:
+            matches.append((i, j))
+    return matches
+
+
+def _in_long_blocks(
+    matches: Sequence[tuple[int, int]], sizes: Sequence[int], needed: int
+) -> list[int]:
+    """The second places of the unbroken runs of matches that have `needed` characters."""
+    places, numbered = [], enumerate(matches)
+    for _, run in groupby(numbered, lambda item: (item[1][0] - item[0], item[1][1] - item[0])):
+        block = [place for _, (_, place) in run]
+        if sum(sizes[place] for place in block) >= needed:
+            places += block
+    return places
+
+
 def _candidates(
     left: Sequence[int], left_gap: range, right: Sequence[int], right_gap: range
 ) -> list[tuple[int, int]]:

@@ -3,7 +3,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from ganttry.llm import decisions
-from ganttry.llm.line_dedup import patience_matches, remove_aligned_blocks
+from ganttry.llm.line_dedup import patience_matches, remove_aligned_blocks, repeated_lines
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import rows
 
@@ -67,6 +67,21 @@ def test_a_common_line_stays_but_a_common_passage_goes(spark):
     assert cleaned(spark, before, rare_documents=3) == [text_of(outline) for outline in after]
 
 
+def test_a_moved_or_repeated_passage_goes_but_a_moved_line_stays(spark):
+    before = ["abcde", "cdefab", "abgab", "cdeha"]
+    after = ["abcde", "f", "g", "ha"]
+    assert cleaned(spark, before) == [text_of(outline) for outline in after]
+
+
+@given(st.lists(st.integers(0, 9)), st.lists(st.integers(0, 9)))
+def test_only_shared_lines_go_and_no_shared_passage_stays(earlier, later):
+    sizes = [20 * line for line in later]
+    deleted = repeated_lines(earlier, later, sizes, min_block_chars=40, passage_chars=100)
+    shared = {place for place, line in enumerate(later) if line in earlier}
+    assert len(deleted) == len(set(deleted))
+    assert {place for place in shared if sizes[place] >= 100} <= set(deleted) <= shared
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     ending = odd_docs.where("doc_id = 10").selectExpr("12L AS doc_id", "'new' || text AS text")
     result = remove_aligned_blocks(odd_docs.unionByName(ending, allowMissingColumns=True))
