@@ -89,6 +89,15 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(windows)
 
 
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each `hashes[start:end]`, in time that does not depend on the spans' lengths."""
+    powers = np.full(len(hashes), GOLDEN).cumprod()
+    inverses = np.full(len(hashes), pow(int(GOLDEN), -1, 1 << 64), np.uint64).cumprod()
+    totals = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers, out=totals[1:])
+    return mix((totals[ends] - totals[starts]) * inverses[starts])
+
+
 def window_starts(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the windows start that lie within one sequence, and how many each sequence has."""
     counts = np.maximum(np.diff(bounds) - width + 1, 0)

@@ -1,8 +1,9 @@
 """Deleting blocks of lines that an earlier document already holds, by pairwise alignment.
 
-Every shared line points a document to the first one that holds it, so there are never more pairs
-than lines, however large a group of copies is. Pairs with enough evidence are aligned by patience
-diff, and the later document loses the common blocks. Only line hashes are shuffled.
+Every shared line, and every short run of lines, points a document to the first one that holds it.
+So pairs grow only with the lines, however large a group of copies is. Pairs with enough evidence
+are aligned by patience diff, and the later document loses the common blocks. Only hashes are
+shuffled.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from ganttry.common.scaling import skew_join
 from ganttry.common.workspace import discard, stage
 from ganttry.functions.core import column
+from ganttry.llm.arrays import bounds_of, from_lists, owners_of, span_hashes
 from ganttry.llm.decisions import KEY_FIELD, document_key, stage_lookup, with_decisions
 from ganttry.llm.tasks import Columns, map_partitions, whole_text
 
@@ -38,12 +41,13 @@ def remove_aligned_blocks(
     aligned with an earlier one if it is a copy of it, or if that one is the first holder of
 
     - rare lines, found in at most `rare_documents` documents, of `min_block_chars` in total, or
-    - any lines of `passage_chars` in total, so that a passage goes however often it is copied.
+    - any lines of `passage_chars` in total, or
+    - a passage, that is consecutive lines of `passage_chars`, wherever each of them first occurs.
 
     Aligned blocks under `min_block_chars` stay, unless they are the whole text. So short lines that
     coincide and lone lines of boilerplate stay, and so does the first occurrence of every line.
     A diff keeps the order of lines, so it leaves out blocks that were moved or repeated. Those go
-    too if they have `passage_chars`.
+    too if they have `passage_chars`: no passage stays that any earlier document holds.
 
     Returns all rows with the new text, which is empty for a copy, and the deleted lines' count.
     "Earlier" follows `document_key`: rows that agree in id and text get the same result. Null and
@@ -63,8 +67,10 @@ def remove_aligned_blocks(
             yield {"key": batch["key"], "lines": lines}
 
     aligned = map_partitions(both, align, f"{KEY_FIELD}, lines array<int>")
+    passages = pairs.selectExpr("key", "inline(passages)")
     deleted = (
-        aligned.select("key", F.explode("lines").alias("line"))
+        aligned.unionByName(passages.selectExpr("key", "sequence(first, last) AS lines"))
+        .select("key", F.explode("lines").alias("line"))
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("line")).alias("lines"))
     )
@@ -190,10 +196,44 @@ def _outlines(texts: DataFrame) -> DataFrame:
     )
 
 
+def _runs(outlines: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """The shortest runs of lines that reach each of `lengths`, from every line and up to it.
+
+    Together they cover any block of that length without leaving it. A run has its hash as `line`,
+    its `chars`, and the places of its `first` and `last` line. Runs of one line are left out.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            (hashes, bounds), (sizes, _) = from_lists(batch["hashes"]), from_lists(batch["sizes"])
+            owners, chars = owners_of(np.diff(bounds)), bounds_of(sizes)
+            filled, spans = np.flatnonzero(sizes), []
+            for length in lengths:
+                lasts = np.searchsorted(chars, chars[filled] + length) - 1
+                ahead = (filled < lasts) & (lasts < bounds[owners[filled] + 1])
+                firsts = np.searchsorted(chars, chars[filled + 1] - length, "right") - 1
+                behind = (bounds[owners[filled]] <= firsts) & (firsts < filled)
+                spans.append((filled * len(chars) + lasts)[ahead])
+                spans.append((firsts * len(chars) + filled)[behind])
+            firsts, lasts = np.divmod(np.unique(np.concatenate(spans)), len(chars))
+            yield {
+                "key": batch["key"].take(owners[firsts]),
+                "line": span_hashes(hashes.view(np.uint64), firsts, lasts + 1),
+                "chars": chars[lasts + 1] - chars[firsts],
+                "first": firsts - bounds[owners[firsts]],
+                "last": lasts - bounds[owners[firsts]],
+            }
+
+    return map_partitions(outlines, cut, f"{KEY_FIELD}, line long, chars int, first int, last int")
+
+
 def _overlapping_pairs(
     outlines: DataFrame, min_block_chars: int, rare_documents: int, passage_chars: int
 ) -> DataFrame:
-    """The `key` of each document with that of every `earlier` one to align it with."""
+    """The `key` of each document with that of every `earlier` one to align it with.
+
+    `passages` are the document's runs of `passage_chars` that this earlier one holds first.
+    """
     # The whole text counts as one more line, as weighty as a passage, so copies always pair up.
     whole = f"named_struct('hashes', ~key.digest, 'sizes', {int(passage_chars)})"
     lines = (
@@ -202,6 +242,7 @@ def _overlapping_pairs(
         .toDF("key", "line", "chars")
         .where("chars > 0")
         .distinct()
+        .unionByName(_runs(outlines, [passage_chars]), allowMissingColumns=True)
     )
     holders = (
         lines.groupBy("line")
@@ -209,11 +250,14 @@ def _overlapping_pairs(
         .where("documents > 1")
     )
     rare_chars = F.sum(F.when(F.col("documents") <= rare_documents, F.col("chars")))
+    enough = (rare_chars >= min_block_chars) | (F.sum("chars") >= passage_chars)
+    is_passage = F.col("first").isNotNull() & (F.col("chars") >= passage_chars)
+    passages = F.collect_list(F.when(is_passage, F.struct("first", "last")))
     return (
         skew_join(lines, holders, ["line"])
         .where("key != earlier")
         .groupBy("key", "earlier")
-        .agg(((rare_chars >= min_block_chars) | (F.sum("chars") >= passage_chars)).alias("enough"))
+        .agg(enough.alias("enough"), passages.alias("passages"))
         .where("enough")
         .drop("enough")
     )

@@ -1,3 +1,6 @@
+import random
+from itertools import combinations
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -73,6 +76,32 @@ def test_a_moved_or_repeated_passage_goes_but_a_moved_line_stays(spark):
     assert cleaned(spark, before) == [text_of(outline) for outline in after]
 
 
+def test_a_passage_goes_whose_lines_first_occur_in_different_documents(spark):
+    before = ["ax", "by", "cxyd", "exyf", "xyg"]
+    after = ["ax", "by", "cxyd", "ef", "g"]
+    assert cleaned(spark, before, rare_documents=1) == [text_of(outline) for outline in after]
+
+
+def test_a_moved_passage_goes_whose_first_line_also_stands_elsewhere(spark):
+    before = ["xaxybcde", "bcdefxyg", "hbcdeixy", "bcdejkxyl"]
+    after = ["xaxybcde", "fg", "hi", "jkl"]
+    assert cleaned(spark, before) == [text_of(outline) for outline in after]
+
+
+def test_no_passage_stays_that_any_earlier_document_holds(spark):
+    rng = random.Random(0)
+    pool = [sign * size for sign, size in zip("abcdefgh", [5, 10, 20, 30, 35, 60, 90, 120])]
+    texts = [rng.sample(pool, rng.randint(1, 6)) for _ in range(150)]
+    result = remove_aligned_blocks(documents(spark, ["\n".join(lines) for lines in texts]))
+    held = set()
+    for lines, (_, text) in zip(texts, rows(result, "doc_id", "text"), strict=True):
+        blocks = {tuple(lines[i:j]) for i, j in combinations(range(len(lines) + 1), 2)}
+        copied = {line for block in blocks & held if len("".join(block)) >= 100 for line in block}
+        new = {line for line in lines if (line,) not in held}
+        assert new <= set(text.split()) <= set(lines) - copied
+        held |= blocks
+
+
 @given(st.lists(st.integers(0, 9)), st.lists(st.integers(0, 9)))
 def test_only_shared_lines_go_and_no_shared_passage_stays(earlier, later):
     sizes = [20 * line for line in later]
