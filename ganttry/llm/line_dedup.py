@@ -31,7 +31,7 @@ def remove_aligned_blocks(
     id_col: str = "doc_id",
     text_col: str = "text",
     min_block_chars: int = 40,
-    rare_documents: int = 16,
+    rare_documents: int | None = None,
     passage_chars: int = 100,
     count_col: str = "n_removed_lines",
 ) -> DataFrame:
@@ -40,12 +40,14 @@ def remove_aligned_blocks(
     Lines end at line feeds and are compared without the white space around them. A document is
     aligned with an earlier one if it is a copy of it, or if that one is the first holder of
 
-    - rare lines, found in at most `rare_documents` documents, of `min_block_chars` in total, or
-    - any lines of `passage_chars` in total, or
-    - a passage, that is consecutive lines of `passage_chars`, wherever each of them first occurs.
+    - lines of `min_block_chars` in total, however many documents hold them, or
+    - consecutive lines of `min_block_chars` or of `passage_chars`, wherever each first occurs.
+
+    To keep lone lines of boilerplate, set `rare_documents`. Then `min_block_chars` suffice only for
+    lines found in at most so many documents, and all other evidence needs `passage_chars`.
 
     Aligned blocks under `min_block_chars` stay, unless they are the whole text. So short lines that
-    coincide and lone lines of boilerplate stay, and so does the first occurrence of every line.
+    coincide stay, and so does the first occurrence of every line.
     A diff keeps the order of lines, so it leaves out blocks that were moved or repeated. Those go
     too if they have `passage_chars`: no passage stays that any earlier document holds.
 
@@ -228,7 +230,7 @@ def _runs(outlines: DataFrame, lengths: Sequence[int]) -> DataFrame:
 
 
 def _overlapping_pairs(
-    outlines: DataFrame, min_block_chars: int, rare_documents: int, passage_chars: int
+    outlines: DataFrame, min_block_chars: int, rare_documents: int | None, passage_chars: int
 ) -> DataFrame:
     """The `key` of each document with that of every `earlier` one to align it with.
 
@@ -236,20 +238,22 @@ def _overlapping_pairs(
     """
     # The whole text counts as one more line, as weighty as a passage, so copies always pair up.
     whole = f"named_struct('hashes', ~key.digest, 'sizes', {int(passage_chars)})"
+    lengths = [min_block_chars, passage_chars] if rare_documents is None else [passage_chars]
     lines = (
         outlines.where("array_max(sizes) > 0")
         .selectExpr("key", f"inline(array_append(arrays_zip(hashes, sizes), {whole}))")
         .toDF("key", "line", "chars")
         .where("chars > 0")
         .distinct()
-        .unionByName(_runs(outlines, [passage_chars]), allowMissingColumns=True)
+        .unionByName(_runs(outlines, lengths), allowMissingColumns=True)
     )
     holders = (
         lines.groupBy("line")
         .agg(F.min("key").alias("earlier"), F.count("*").alias("documents"))
         .where("documents > 1")
     )
-    rare_chars = F.sum(F.when(F.col("documents") <= rare_documents, F.col("chars")))
+    is_rare = F.lit(True) if rare_documents is None else F.col("documents") <= rare_documents
+    rare_chars = F.sum(F.when(is_rare, F.col("chars")))
     enough = (rare_chars >= min_block_chars) | (F.sum("chars") >= passage_chars)
     is_passage = F.col("first").isNotNull() & (F.col("chars") >= passage_chars)
     passages = F.collect_list(F.when(is_passage, F.struct("first", "last")))

@@ -70,6 +70,14 @@ def test_a_common_line_stays_but_a_common_passage_goes(spark):
     assert cleaned(spark, before, rare_documents=3) == [text_of(outline) for outline in after]
 
 
+def test_a_line_or_short_block_goes_however_many_documents_hold_it(spark):
+    line, halves = "x" * 70, ["y" * 25, "z" * 25]
+    own = [f"text {number}" for number in range(40)]
+    texts = [f"{text}\n{shared}" for text, shared in zip(own, [line, "\n".join(halves)] * 20)]
+    result = remove_aligned_blocks(documents(spark, halves + texts))
+    assert [text for _, text in rows(result, "doc_id", "text")] == halves + texts[:2] + own[2:]
+
+
 def test_a_moved_or_repeated_passage_goes_but_a_moved_line_stays(spark):
     before = ["abcde", "cdefab", "abgab", "cdeha"]
     after = ["abcde", "f", "g", "ha"]
