@@ -27,6 +27,7 @@ from ganttry.llm.arrays import (
     ranges,
     run_starts,
     shifted,
+    span_hashes,
     to_lists,
     window_hashes,
 )
@@ -81,10 +82,10 @@ class Templates:
 
     Tokens are numbers, runs of letters and single ideographs; case and punctuation are ignored.
     An item of under `window` tokens is one window, and one of under `min_tokens` is never matched.
-    A window with under `min_literals` ordinary words must match as it stands. A stretch counts only
-    where it is unchanged, unless its names correspond one to one and at least `min_consistency` of
-    its slots agree. An item is held when `min_matched` of its tokens match, or `min_coverage` of
-    them.
+    A window with under `min_literals` ordinary words must match as it stands, or lie in a matching
+    stretch that has so many. A stretch counts only where it is unchanged, unless its names
+    correspond one to one and at least `min_consistency` of its slots agree. An item is held when
+    `min_matched` of its tokens match, or `min_coverage` of them.
     """
 
     window: int = 8
@@ -204,7 +205,8 @@ def _windows(
     """The windows of `texts` that pass the sieve.
 
     A window with slots appears twice: as a template, and as it stands with no slots. The second
-    form still matches when a change of case has made other words look like names.
+    form still matches when a change of case has made other words look like names. A template with
+    too few ordinary words appears once for each way of `_widened` to make them up.
     """
 
     def passing(windows: np.ndarray) -> np.ndarray:
@@ -219,15 +221,22 @@ def _windows(
             owners, slots = owners_of(np.diff(bounds)), np.flatnonzero(types)
             template = values.copy()
             template[slots] = _PLACEHOLDERS[types[slots]]
+            words = bounds_of(types == LITERAL)
             for width in widths:
                 for view, open_slots in ((values, slots[:0]), (template, slots)):
                     windows = window_hashes(view, width)
                     starts = passing(windows)
-                    first, end = np.searchsorted(open_slots, [starts, starts + width])
-                    usable = starts + width <= bounds[owners[starts] + 1]
+                    starts = starts[starts + width <= bounds[owners[starts] + 1]]
+                    windows = windows[starts]
                     if view is template:
-                        usable &= (end > first) & (width - (end - first) >= templates.min_literals)
-                    starts, first, counts = starts[usable], first[usable], (end - first)[usable]
+                        literals = words[starts + width] - words[starts]
+                        plain = (literals < width) & (literals >= templates.min_literals)
+                        dense, wide = _widened(view, words, bounds, width, templates.min_literals)
+                        passed = passing(wide)
+                        starts = np.concatenate([starts[plain], dense[passed]])
+                        windows = np.concatenate([windows[plain], wide[passed]])
+                    first, end = np.searchsorted(open_slots, [starts, starts + width])
+                    counts = end - first
                     held = open_slots[ranges(first, counts)]
                     filled = pa.StructArray.from_arrays(
                         [held - bounds[owners[held]], types[held], values[held].view(np.int64)],
@@ -238,13 +247,35 @@ def _windows(
                         "tokens": np.diff(bounds)[owners[starts]],
                         "place": starts - bounds[owners[starts]],
                         "width": np.full(len(starts), width),
-                        "window": windows[starts],
+                        "window": windows,
                         "slots": to_lists(filled, bounds_of(counts)),
                     }
 
     return map_partitions(texts, cut, _WINDOWS)
 
 
+def _widened(
+    template: np.ndarray, words: np.ndarray, bounds: np.ndarray, width: int, min_literals: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and hashes of the windows with slots and under `min_literals` ordinary words.
+
+    Each is hashed with its surroundings up to the words that it lacks, for every division of those
+    between its two sides. So it is as selective as any other window, and rows of numbers do not
+    all meet in the join. `words` counts the ordinary words before each place.
+    """
+    dense = np.flatnonzero(words[width:] - words[:-width] < min(min_literals, width))
+    owners = np.searchsorted(bounds, dense, "right") - 1
+    inside = dense + width <= bounds[owners + 1]
+    lowest = np.maximum(words[dense + width] - min_literals, words[bounds[owners]])
+    highest = np.minimum(words[dense], words[bounds[owners + 1]] - min_literals)
+    ways = np.maximum(highest - lowest + 1, 0) * inside
+    starts, first_words = dense.repeat(ways), ranges(lowest, ways)
+    places = np.flatnonzero(np.diff(words))
+    lefts = np.minimum(starts, places[first_words])
+    rights = np.maximum(starts + width, places[first_words + min_literals - 1] + 1)
+    return starts, mix(span_hashes(template, lefts, rights) + (starts - lefts).view(np.uint64))
+
+
 def _sieve(sought: DataFrame) -> np.ndarray:
     """A bitmap of the benchmark's windows, which keeps nearly all others out of the shuffle."""
     marks = (

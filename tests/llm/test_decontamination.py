@@ -64,6 +64,29 @@ def test_leaks_are_told_from_look_alikes(verdicts, case):
     assert verdicts[case][1:] == (item is not None, item, changed)
 
 
+def test_questions_dense_in_slots_are_found_with_new_values(spark):
+    # These questions are made up too. No window of the second has four ordinary words.
+    questions = [
+        (1, "Tom has 3 kg, Mia has 5 kg and Ana has 7 kg. How much in all?"),
+        (2, "Tom owes Mia 3 euros, Mia owes Ana 5 euros, Ana owes Tom 7 euros net"),
+    ]
+    texts = [
+        "Raj has 4 lb, Zoe has 6 lb and Kim has 9 lb. How much in all?",
+        "Raj owes Zoe 4 yen, Zoe owes Kim 6 yen, Kim owes Raj 9 yen net",
+        "Raj has 4 lb, Raj has 6 km and Raj has 9 hours. How much in all?",
+        "Raj has 4 lb, Zoe has 6 lb",
+        "Raj owes Zoe 4 yen, Bo owes Kim 6 yen, Cy owes Di 9 yen net",
+    ]
+    docs = documents(spark, [f"{prose(1)} {text} {prose(2)}" for text in texts] + texts)
+    leaks = find_leaks(docs.coalesce(1), items(spark, questions))
+    assert rows(leaks, "key.id", "item_id", "matched_tokens", "coverage") == [
+        (0, 1, 17, 1.0),
+        (1, 2, 16, 1.0),
+        (5, 1, 17, 1.0),
+        (6, 2, 16, 1.0),
+    ]
+
+
 def test_tokens_get_their_types():
     texts = pa.array(["The USA paid Zoë $1,200.50 for two kg, 5km; a mile 7", "km 東京"])
     _, types, bounds = Templates().tokens(texts)
