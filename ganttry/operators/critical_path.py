@@ -8,7 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ganttry.common.workspace import checkpoint
+from ganttry.common.scaling import skew_join
+from ganttry.common.workspace import checkpoint, discard, stage, stage_and_count
 from ganttry.sources import xer
 
 TASK_FIELDS = "task_id bigint, task_code string, target_drtn_hr_cnt double"
@@ -17,13 +18,17 @@ LINK_FIELDS = "task_id bigint, pred_task_id bigint, pred_type string, lag_hr_cnt
 # A link ties the start or finish of its predecessor to the start or finish of its task.
 LINK_TYPES = ("PR_FS", "PR_SS", "PR_FF", "PR_SF")
 
+MAX_TIMED_ROWS = 500_000
+
+_TASK = ["file_id", "task_id"]
+_PART_SCHEMA = "file_id bigint, part bigint, task_id bigint, least double, length double"
 _TIMES = ("start_hour", "finish_hour", "float_hours")
 _SCHEMA = """
     file_id bigint, project string, task_id bigint, task_code string,
     start_hour double, finish_hour double, float_hours double"""
 
 
-def critical_path(files: DataFrame) -> DataFrame:
+def critical_path(files: DataFrame, max_timed_rows: int = MAX_TIMED_ROWS) -> DataFrame:
     """Each task's earliest start and finish and its float, in working hours from the file's start.
 
     Float is how much later a task could start without delaying the file's last finish, so the
@@ -31,25 +36,18 @@ def critical_path(files: DataFrame) -> DataFrame:
     durations and lags are 0, and links of unknown type or with an unknown end are ignored. A loop
     of links leaves all times of its file null.
 
-    Links never leave their file, so each network is timed in a task, like the file was read in one.
+    Links never leave their file, so a network of up to `max_timed_rows` tasks and links is timed in
+    one Spark task. A larger one is cut into parts, which hand their times on through joins.
     """
     blocks = checkpoint(
         xer.xer_blocks(xer.xer_tables(files).where("table_name IN ('TASK', 'TASKPRED')"))
     )
-    first_row = F.expr("min_by(struct(task_code, nvl(target_drtn_hr_cnt, 0) AS hours), row_no)")
-    tasks = (
-        xer.typed_table(blocks, "TASK", TASK_FIELDS)
-        .where("task_id IS NOT NULL")
-        .repartition("file_id")
-        .groupBy("file_id", "project", "task_id")
-        .agg(first_row.alias("first"))
-        .select("file_id", "project", "task_id", "first.*")
-    )
+    tasks = xer.typed_table(blocks, "TASK", TASK_FIELDS).where("task_id IS NOT NULL")
     links = (
         xer.typed_table(blocks, "TASKPRED", LINK_FIELDS)
         .where(F.col("pred_type").isin(*LINK_TYPES))
         .selectExpr(
-            "file_id AS link_file_id",
+            "file_id",
             "pred_task_id AS before",
             "task_id AS after",
             "int(pred_type IN ('PR_FS', 'PR_FF')) AS from_finish",
@@ -57,10 +55,109 @@ def critical_path(files: DataFrame) -> DataFrame:
             "nvl(lag_hr_cnt, 0) AS lag",
         )
     )
+    large, found = stage_and_count(
+        tasks.select("file_id", "task_id")
+        .unionByName(links.select("file_id"), allowMissingColumns=True)
+        .groupBy("file_id")
+        .agg(F.count("*").alias("size"), F.count("task_id").alias("tasks"))
+        .where(F.col("size") > max_timed_rows)
+        .selectExpr("file_id", f"greatest(tasks * {max_timed_rows} div size, 1) AS part_tasks")
+    )
+    if not found:
+        discard(large)
+        return _time_whole(tasks, links)
+    small = (skew_join(rows, large, ["file_id"], "left_anti") for rows in (tasks, links))
+    parted = (skew_join(rows, large, ["file_id"]) for rows in (tasks, links))
+    return _time_whole(*small).unionByName(_time_in_parts(*parted))
+
+
+def _first_rows(tasks: DataFrame, *more: str) -> DataFrame:
+    fields = F.struct(*map(F.expr, ["task_code", "nvl(target_drtn_hr_cnt, 0) AS hours", *more]))
+    return (
+        tasks.groupBy("file_id", "project", "task_id")
+        .agg(F.min_by(fields, "row_no").alias("first"))
+        .select("file_id", "project", "task_id", "first.*")
+    )
+
+
+def _time_whole(tasks: DataFrame, links: DataFrame) -> DataFrame:
+    tasks = _first_rows(tasks.repartition("file_id"))
+    links = links.withColumnRenamed("file_id", "link_file_id")
     networks = tasks.groupBy("file_id").cogroup(links.groupBy("link_file_id"))
     return networks.applyInArrow(_time_network, _SCHEMA)
 
 
+def _time_in_parts(tasks: DataFrame, links: DataFrame) -> DataFrame:
+    """Time networks in parts of `part_tasks` consecutive rows, which tend to hold whole chains."""
+    tasks, count = stage_and_count(_first_rows(tasks, "row_no div part_tasks AS part"))
+    for end in ("before", "after"):
+        named = f"task_id AS {end}", f"hours AS {end}_hours", f"part AS {end}_part"
+        links = skew_join(links, tasks.selectExpr("file_id", *named), ["file_id", end])
+    gap = "lag + if(from_finish = 1, before_hours, 0) - if(to_finish = 1, after_hours, 0)"
+    within = F.expr("if(before_part = after_part, before_part, NULL) AS link_part")
+    ends = F.col("before").alias("source"), F.col("after").alias("target")
+    gaps = stage(links.groupBy("file_id", *ends, within).agg(F.expr(f"max({gap}) AS gap")))
+    backwards = gaps.toDF("file_id", "target", "source", "link_part", "gap")
+    starts = _longest_by_parts(tasks.withColumn("least", F.lit(0.0)), gaps, count)
+    tails = _longest_by_parts(tasks.withColumn("least", F.col("hours")), backwards, count)
+    timed = stage(
+        tasks.join(starts.selectExpr(*_TASK, "length AS start"), _TASK).join(
+            tails.selectExpr(*_TASK, "length AS tail"), _TASK
+        )
+    )
+    discard(tasks, gaps, starts, tails)
+    last = F.expr("if(count(start) = count(*), max(start + hours), NULL) AS last_finish")
+    return skew_join(timed, stage(timed.groupBy("file_id").agg(last)), ["file_id"]).selectExpr(
+        "file_id",
+        "project",
+        "task_id",
+        "task_code",
+        "nvl2(last_finish, start, NULL) AS start_hour",
+        "nvl2(last_finish, start + hours, NULL) AS finish_hour",
+        "abs(bround(last_finish - start - tail, 9)) AS float_hours",
+    )
+
+
+def _longest_by_parts(tasks: DataFrame, gaps: DataFrame, count: int) -> DataFrame:
+    """The `length` of the longest path to each of `count` tasks. It is null on and after a loop.
+
+    A pass settles every task that waits for no unsettled task of another part. So it takes one pass
+    for each time that a path changes parts, and a pass that settles nothing has met a loop.
+    """
+    outer = gaps.where("link_part IS NULL")
+    inner = gaps.where("link_part IS NOT NULL").withColumnRenamed("file_id", "link_file_id")
+    nodes = stage(tasks.selectExpr("file_id", "part", "task_id", "least", "double(NULL) AS length"))
+    before, settled = None, 0
+    while settled not in (count, before):
+        sources = nodes.selectExpr("file_id", "task_id AS source", "length")
+        offers = (
+            skew_join(outer, sources, ["file_id", "source"])
+            .groupBy("file_id", F.col("target").alias("task_id"))
+            .agg(F.expr("max(nvl(length + gap, double('inf'))) AS offer"))
+        )
+        parts = nodes.join(offers, _TASK, "left").groupBy("file_id", "part")
+        linked = parts.cogroup(inner.groupBy("link_file_id", "link_part"))
+        earlier, before = nodes, settled
+        nodes, settled = stage_and_count(linked.applyInArrow(_settle, _PART_SCHEMA), "length")
+        discard(earlier)
+    return nodes
+
+
+def _settle(nodes: pa.Table, links: pa.Table) -> pa.Table:
+    """The lengths of one part. An infinite offer is a wait, which spreads to all that follows."""
+    ids = nodes["task_id"].combine_chunks()
+    sources, targets = (pc.index_in(links[end], ids).to_numpy() for end in ("source", "target"))
+    least = pc.max_element_wise(nodes["least"], nodes["offer"]).to_numpy()
+    try:
+        order = _link_order(len(ids), sources, targets)
+    except CycleError:
+        lengths = np.full(len(ids), np.inf)
+    else:
+        lengths = _longest(least, sources[order], targets[order], links["gap"].to_numpy()[order])
+    known = pa.array(lengths, mask=lengths == np.inf)
+    return nodes.select(["file_id", "part", "task_id", "least"]).append_column("length", known)
+
+
 def _time_network(tasks: pa.Table, links: pa.Table) -> pa.Table:
     ids, hours = tasks["task_id"].combine_chunks(), tasks["hours"].to_numpy()
     links = links.filter(pc.and_(pc.is_in(links["before"], ids), pc.is_in(links["after"], ids)))
@@ -68,11 +165,8 @@ def _time_network(tasks: pa.Table, links: pa.Table) -> pa.Table:
     # Every kind of link is a least gap between the two starts.
     gaps = links["lag"].to_numpy() + np.where(links["from_finish"], hours[before], 0)
     gaps -= np.where(links["to_finish"], hours[after], 0)
-    sorter = TopologicalSorter(dict.fromkeys(range(len(ids)), ()))
-    for earlier, later in zip(before.tolist(), after.tolist()):
-        sorter.add(later, earlier)
     try:
-        order = np.argsort(np.argsort(list(sorter.static_order()))[before])
+        order = _link_order(len(ids), before, after)
     except CycleError:
         times = [pa.nulls(len(ids), pa.float64())] * len(_TIMES)
     else:
@@ -84,6 +178,14 @@ def _time_network(tasks: pa.Table, links: pa.Table) -> pa.Table:
     return pa.table([*named.columns, *times], [*named.column_names, *_TIMES])
 
 
+def _link_order(nodes: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """An order in which a link comes after all links into its source. A loop is a `CycleError`."""
+    sorter = TopologicalSorter(dict.fromkeys(range(nodes), ()))
+    for source, target in zip(sources.tolist(), targets.tolist()):
+        sorter.add(target, source)
+    return np.argsort(np.argsort(list(sorter.static_order()))[sources])
+
+
 def _longest(
     least: np.ndarray, sources: np.ndarray, targets: np.ndarray, gaps: np.ndarray
 ) -> np.ndarray:
