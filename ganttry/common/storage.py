@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -41,6 +42,21 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def matches(self) -> Iterator[Location]:
+        """The files and folders that this path names, if need be with wildcards."""
+        for status in self._files.globStatus(self._path) or ():
+            yield Location(self.spark, status.getPath().toString())
+
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """The path, size and time in milliseconds of this file, or of all files in this folder."""
+        statuses = self._files.listStatusIterator(self._path)
+        while statuses.hasNext():
+            status = statuses.next()
+            if status.isDirectory():
+                yield from Location(self.spark, status.getPath().toString()).files()
+            else:
+                yield status.getPath().toString(), status.getLen(), status.getModificationTime()
+
     def read(self) -> bytes:
         stream = self._files.open(self._path)
         try:
@@ -56,6 +72,10 @@ class Location:
         finally:
             stream.close()
 
+    def make_folder(self) -> bool:
+        """Create this folder if it is absent, and say whether it is there now."""
+        return self._files.mkdirs(self._path)
+
     def rename(self, target: str) -> None:
         if not self._files.rename(self._path, Location(self.spark, target)._path):
             raise OSError(f"Could not rename {self.path} to {target}")

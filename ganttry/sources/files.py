@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from ganttry.common.storage import Location, task_file_system
 from ganttry.functions.text import project_name
+from ganttry.sources.listing import list_files
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 FILES_PER_BATCH = 10_000
@@ -56,7 +57,8 @@ def read_files(
         if _is_unpacked(spark, source):
             files = _with_origins(found, source)
         else:
-            files = _as_file_rows(found.unionByName(_empty_files(found), allowMissingColumns=True))
+            empty = _empty_files(spark, source, pattern)
+            files = _as_file_rows(found.unionByName(empty, allowMissingColumns=True))
     return _with_default(files, "lang", F.lit(lang).cast("string"))
 
 
@@ -152,13 +154,10 @@ def _as_file_rows(binary_files: DataFrame) -> DataFrame:
     )
 
 
-def _empty_files(found: DataFrame) -> DataFrame:
-    """The files in the listing of `found` that its scan passes over for having no bytes."""
-    paths = pa.table({"value": pa.array(found.inputFiles(), pa.string())})
-    listed = found.sparkSession.createDataFrame(paths)
-    plain = r"regexp_replace(url_decode(replace(value, '+', '%2B')), r'\A(\w+):///', '$1:/')"
-    missed = listed.selectExpr(f"{plain} AS path").join(found.select("path"), "path", "left_anti")
-    return missed.withColumn("content", F.lit(b""))
+def _empty_files(spark: SparkSession, source: str, pattern: str) -> DataFrame:
+    """The files that Spark's scan passes over for having no bytes."""
+    empty = list_files(spark, source, pattern).where("size = 0")
+    return empty.select(F.col("file_path").alias("path"), F.lit(b"").alias("content"))
 
 
 def _is_unpacked(spark: SparkSession, folder: str) -> bool:

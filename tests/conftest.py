@@ -51,3 +51,21 @@ def encoder(spark, odd_folder):
 def output(tmp_path):
     """A folder that does not exist yet."""
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def fetched_rows(spark, monkeypatch):
+    """The number of rows of every result that the test's code brings to Spark's driver."""
+    sizes, kind = [], type(spark.range(0))
+
+    def counting(fetch):
+        def fetch_and_count(frame):
+            result = fetch(frame)
+            sizes.append(len(result))
+            return result
+
+        return fetch_and_count
+
+    for name in ("collect", "toArrow", "toPandas", "inputFiles"):
+        monkeypatch.setattr(kind, name, counting(getattr(kind, name)))
+    return sizes
