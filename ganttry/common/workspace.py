@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
@@ -28,7 +27,10 @@ def is_single_process(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's own folder inside the shared one. Only a local session may name none."""
+    """This application's own folder inside the shared one.
+
+    Only a local session may name none. It then works in a folder of its warehouse.
+    """
     context = spark.sparkContext
     configured, in_use = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
     if configured and not (in_use or "").startswith(Location(spark, configured).qualified()):
@@ -36,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     elif not in_use:
         if not is_single_process(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ganttry-"))
+        context.setCheckpointDir(_default_folder(spark))
     return context.getCheckpointDir()
 
 
@@ -106,3 +108,11 @@ def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
     A series of staged steps then needs the disk space of its largest step rather than of all.
     """
     return temporary_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true")
+
+
+def _default_folder(spark: SparkSession) -> str:
+    """A folder in the warehouse, or if that is read-only, in Hadoop's working folder."""
+    folder = Location(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/ganttry-scratch")
+    if folder.make_folder():
+        return folder.path
+    return spark.sparkContext._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
