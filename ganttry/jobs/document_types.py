@@ -11,9 +11,16 @@ from pyspark.sql import functions as F
 from ganttry.common.scaling import spread
 from ganttry.common.workspace import checkpoint
 from ganttry.functions.text import clean_file_name
-from ganttry.models.features import FeatureColumns, FeatureEncoder, encode_labels, label_codes
-from ganttry.models.model import CLASSIFIERS, Method, Model, choose
-from ganttry.models.training import TrainingSet
+from ganttry.models.features import (
+    FeatureColumns,
+    FeatureEncoder,
+    decode_labels,
+    encode_labels,
+    label_codes,
+)
+from ganttry.models.groves import GroveForest
+from ganttry.models.model import CLASSIFIERS, Method, Model, choose, fit_or_abstain
+from ganttry.models.training import TrainingSet, Untrained
 from ganttry.operators.cleaning import require_columns
 from ganttry.operators.embedding import TextEncoder
 from ganttry.operators.metrics import classification_report
@@ -43,6 +50,13 @@ def prepare_documents(
     return publish(spark, output, {"documents": prepared, "type_codes": codes})
 
 
+def count_types(prepared: Release) -> DataFrame:
+    """(type_code, doc_type, row_count) for the release of `prepare_documents`."""
+    counts = prepared.table("documents").groupBy("type_code").agg(F.expr("count(*) AS row_count"))
+    decoded = decode_labels(counts, prepared.table("type_codes"), "type_code", "doc_type")
+    return decoded.select("type_code", "doc_type", "row_count")
+
+
 def classify_documents(
     spark: SparkSession,
     documents: DataFrame | str,
@@ -96,29 +110,35 @@ def compare_classifiers(
     test_share: float = TEST_SHARE,
     seed: int = 0,
 ) -> Release:
-    """Evaluate every method on one hold-out. The release has its `predictions` and a `report`."""
+    """Evaluate every method on one hold-out. The release has its `predictions` and a `report`.
+
+    The report always has a row for each method. Its measures are null without rows to train or to
+    test on.
+    """
     prepared = prepare_documents(spark, documents, encoder, f"{output}/prepared")
     examples = _Examples.split(prepared, encoder, test_share, seed)
-    train_rows = examples.data.summary.rows
+    train_rows = examples.data.summary.rows if examples.data.width else 0
     models = side_by_side(spark, [partial(examples.fit, fit) for fit in CLASSIFIERS.values()])
     held_out = examples.rows.where("is_test")
+    test_rows = held_out.count()
     for method, model in zip(CLASSIFIERS, models):
         held_out = model.predict(held_out, method)
     predictions = checkpoint(held_out.drop("features")).unpivot(
         ["doc_no", "clean_name", "doc_type"], list(CLASSIFIERS), "method", "predicted_type"
     )
-    report = (
+    measures = (
         classification_report(predictions, "doc_type", "predicted_type", by=["method"])
         .where("row_kind != 'class'")
         .groupBy("method")
         .agg(
-            F.expr(f"{train_rows}L AS train_rows"),
-            F.expr("max(support) AS test_rows"),
             F.expr("max(f1_score) FILTER (WHERE row_kind = 'accuracy') AS accuracy"),
             F.expr("max(f1_score) FILTER (WHERE row_kind = 'macro avg') AS macro_f1"),
             F.expr("max(f1_score) FILTER (WHERE row_kind = 'weighted avg') AS weighted_f1"),
         )
     )
+    sizes = [(method, train_rows, test_rows) for method in CLASSIFIERS]
+    methods = spark.createDataFrame(sizes, "method string, train_rows long, test_rows long")
+    report = methods.join(measures, "method", "left")
     return publish(spark, f"{output}/evaluation", {"predictions": predictions, "report": report})
 
 
@@ -128,9 +148,13 @@ def train_classifier(
     encoder: TextEncoder,
     output: str,
     method: str = "RF",
+    **settings,
 ) -> str:
-    """Train on all labelled documents, and return the folder of the saved classifier."""
-    fit = choose(CLASSIFIERS, method)
+    """Train on all labelled documents, and return the folder of the saved classifier.
+
+    Without any, the classifier knows no type and predicts null. `settings` go to the method.
+    """
+    fit = choose(CLASSIFIERS, method, **settings)
     prepared = prepare_documents(spark, documents, encoder, f"{output}/prepared")
     _Examples.split(prepared, encoder, test_share=0, seed=0).fit(fit).save(spark, f"{output}/model")
     return f"{output}/model"
@@ -150,6 +174,50 @@ def fill_missing_types(
     return publish(spark, output, {"types": typed.select("doc_no", "clean_name", "predicted_type")})
 
 
+def poll_forest(
+    spark: SparkSession,
+    model_folder: str,
+    documents: DataFrame | str,
+    output: str,
+    encoder: TextEncoder | None = None,
+) -> Release:
+    """Write `votes`: how the trees of a saved forest divide on each document without a type.
+
+    Its columns are (doc_no, clean_name, voted_type, votes), with a row for each type that got a
+    vote, so that close calls can be checked by hand. An untrained classifier gives no rows.
+    """
+    model = Model.load(spark, model_folder, encoder)
+    unlabelled = _with_clean_names(_named_documents(spark, documents).where("doc_type IS NULL"))
+    if forest := _forest_of(model):
+        coded = forest.votes(model.features.transform(unlabelled))
+    else:
+        coded = unlabelled.limit(0).selectExpr("*", "0 AS code", "0L AS votes")
+    typed = decode_labels(coded, model.labels, "code", "voted_type")
+    votes = typed.select("doc_no", "clean_name", "voted_type", "votes")
+    return publish(spark, output, {"votes": votes})
+
+
+def describe_forest(
+    spark: SparkSession, model_folder: str, encoder: TextEncoder | None = None
+) -> DataFrame:
+    """(tree, node_count, leaf_count, depth) for a saved forest; no rows if it is untrained."""
+    forest = _forest_of(Model.load(spark, model_folder, encoder))
+    nodes = forest.nodes() if forest else spark.createDataFrame([], "tree int, depth int, cut int")
+    return nodes.groupBy("tree").agg(
+        F.expr("count(*) AS node_count"),
+        F.expr("count_if(cut IS NULL) AS leaf_count"),
+        F.expr("max(depth) AS depth"),
+    )
+
+
+def _forest_of(model: Model) -> GroveForest | None:
+    if isinstance(model.predictor, Untrained):
+        return None
+    if not isinstance(model.predictor, GroveForest):
+        raise ValueError("This classifier is not a forest; train it with the method 'RF'")
+    return model.predictor
+
+
 def _named_documents(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     english = {header: name for name, header in KOREAN_HEADERS.items()}
     documents = table_or_csv(spark, source, "doc_no").withColumnsRenamed(english)
@@ -168,13 +236,13 @@ class _Examples:
     rows: DataFrame
     data: TrainingSet
     features: FeatureEncoder
-    labels: list[str]
+    labels: DataFrame
 
     @classmethod
     def split(
         cls, prepared: Release, encoder: TextEncoder, test_share: float, seed: int
     ) -> _Examples:
-        labels = prepared.table("type_codes").toArrow().sort_by("code")["label"].to_pylist()
+        labels = prepared.table("type_codes")
         stored = prepared.table("documents").withColumnRenamed("name_vector", "features")
         rows = train_test_split(stored, "doc_no", test_share, seed)
         training = rows.where("NOT is_test").select(
@@ -182,8 +250,8 @@ class _Examples:
             "features",
             F.expr("double(type_code) AS label"),
         )
-        features = FeatureEncoder(FeatureColumns(texts=("clean_name",)), {}, encoder)
-        return cls(rows.drop("type_code"), TrainingSet(training, len(labels)), features, labels)
+        features = FeatureEncoder(FeatureColumns(texts=("clean_name",)), None, encoder)
+        return cls(rows.drop("type_code"), TrainingSet(training, labels.count()), features, labels)
 
     def fit(self, method: Method) -> Model:
-        return Model(self.features, method(self.data), self.labels)
+        return Model(self.features, fit_or_abstain(method, self.data), self.labels)

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ganttry.common.scaling import spread
-from ganttry.common.storage import Location
 from ganttry.common.workspace import checkpoint, stage
 from ganttry.functions.core import column
-from ganttry.models.features import FeatureColumns, FeatureEncoder, dense_features
+from ganttry.models.features import FeatureColumns, FeatureEncoder, dense_features, sparse_features
 from ganttry.models.grouped import fit_ridge_per_group
-from ganttry.models.model import REGRESSORS, Model, choose
+from ganttry.models.model import REGRESSORS, Model, choose, fit_or_abstain
 from ganttry.models.training import TrainingSet
 from ganttry.operators import cleaning
 from ganttry.operators.cards import card_columns
@@ -82,6 +82,11 @@ class TrainingPlan:
 
 DEFAULT_PLAN = TrainingPlan()
 
+# Boards grow in number with the register, so this plan's slots do too.
+PLAN_WITH_BOARDS = TrainingPlan(
+    replace(RISK_FEATURES, categories=(*RISK_FEATURES.categories, "board_id"))
+)
+
 
 def train_risk_model(
     spark: SparkSession,
@@ -144,20 +149,26 @@ def compare_risk_models(
     """Train every method on the same split and save the best in `output/model`.
 
     The returned release has all held-out `predictions` and a `report` that ranks the methods.
+    With no rows left to train on, predictions and errors are null, and so are the saved model's.
     """
     features, encoded = _prepare(table_or_csv(spark, register, plan.key), encoder, plan)
     data = plan.training_set(encoded.where("NOT is_test"), features)
-    # These two passes are shared by the methods, so they are made before those start.
-    side_by_side(spark, [lambda: data.summary, lambda: data.cross_products])
-    trainings = [partial(fit, data) for fit in REGRESSORS.values()]
-    fitted = dict(zip(REGRESSORS, side_by_side(spark, trainings)))
-    for method, predictor in fitted.items():
-        encoded = predictor.predict(encoded, method, features.slot_counts)
+    # The methods share the summary, so its pass is made before they start.
+    train_rows = data.summary.rows if data.width else 0
+    trainings = [partial(fit_or_abstain, fit, data) for fit in REGRESSORS.values()]
+    models = (Model(features, predictor) for predictor in side_by_side(spark, trainings))
+    fitted = dict(zip(REGRESSORS, models))
+    for method, model in fitted.items():
+        encoded = model.predict(encoded, method)
     predictions = checkpoint(encoded.drop("features")).unpivot(
         [column(plan.key), "is_test", column(plan.label)], list(fitted), "method", "prediction"
     )
+    reported = predictions
+    if not train_rows:
+        blank_rows = spark.createDataFrame([[method] for method in fitted], "method string")
+        reported = predictions.unionByName(blank_rows, allowMissingColumns=True)
     ranked = (
-        _held_out_report(predictions, plan.label)
+        _held_out_report(reported, plan.label)
         .agg(F.expr("sort_array(collect_list(struct(rmse, struct(*) AS line))) AS lines"))
         .selectExpr("posexplode(lines.line) AS (position, line)")
         .selectExpr("line.*", "position + 1 AS place")
@@ -165,35 +176,53 @@ def compare_risk_models(
     parts = {"predictions": predictions.where("is_test"), "report": ranked}
     release = publish(spark, f"{output}/evaluation", parts)
     best = release.table("report").where("place = 1").first()
-    Model(features, fitted[best.method]).save(spark, f"{output}/model")
+    fitted[best.method].save(spark, f"{output}/model")
     return release
 
 
 def fit_on_all_rows(
     rows: DataFrame, encoder: TextEncoder, method: str = "SVR", plan: TrainingPlan = DEFAULT_PLAN
 ) -> Model:
-    """A model for use rather than evaluation, fitted on all of the cleaned `rows`."""
+    """A model for use rather than evaluation, fitted on all of the cleaned `rows`.
+
+    Without rows, ridge predicts 0, which minimises its penalty, and every other method null.
+    """
     fit = choose(REGRESSORS, method)
+    if method != "KR":
+        fit = partial(fit_or_abstain, fit)
     features = FeatureEncoder.fit(rows, plan.features, encoder)
     data = plan.training_set(features.transform(spread(rows, plan.key)), features)
     return Model(features, fit(replace(data, rows=checkpoint(data.rows))))
 
 
 def store_features(
-    register: DataFrame, encoder: TextEncoder, output: str, plan: TrainingPlan = DEFAULT_PLAN
+    register: DataFrame,
+    encoder: TextEncoder,
+    output: str,
+    plan: TrainingPlan = DEFAULT_PLAN,
+    sparse: bool = False,
 ) -> Release:
-    """Write the `features` of every complete row, rated or not, and `categories.json`."""
-    spark = register.sparkSession
+    """Write the `features` of every complete row, rated or not, and the dictionary of `slots`.
+
+    With `sparse`, which suits categories of many values, features are (size, indices, values).
+    """
     fitted = FeatureEncoder.fit(plan.clean(register), plan.features, encoder)
     complete = cleaning.drop_missing(register, subset=plan.features.names)
     encoded = fitted.transform(spread(complete, plan.key))
-    slots = json.dumps(fitted.slots, ensure_ascii=False).encode()
-    vectors = dense_features(fitted.slot_counts).alias("features")
-    parts = {
-        "features": encoded.select(column(plan.key), vectors, "unseen_count"),
-        "categories.json": lambda path: Location(spark, path).write(slots),
-    }
-    return publish(spark, output, parts)
+    vectors = (sparse_features if sparse else dense_features)(fitted.slot_counts).alias("features")
+    parts = {"features": encoded.select(column(plan.key), vectors, "unseen_count")}
+    if fitted.slots:
+        parts["slots"] = fitted.slot_positions()
+    return publish(register.sparkSession, output, parts)
+
+
+def category_effects(model: Model) -> DataFrame:
+    """(column_name, category, effect): what each value adds to the score of a linear model."""
+    slots = model.features.slot_positions()
+    effects = model.predictor.weights[: sum(model.features.slot_counts)]
+    listed = pa.table({"position": np.arange(len(effects)), "effect": effects})
+    joined = slots.join(slots.sparkSession.createDataFrame(listed), "position")
+    return joined.select("column_name", "category", "effect")
 
 
 def train_models_per_board(rows: DataFrame, encoder: TextEncoder, output: str) -> Release:

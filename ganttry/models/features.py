@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ganttry.common.ranking import number_rows
 from ganttry.common.scaling import collect_if_small, skew_join
 from ganttry.functions.core import column
+from ganttry.models.slots import SlotDictionary
+from ganttry.models.sparse import NO_SLOT
 from ganttry.operators.cleaning import is_missing, require_columns
 from ganttry.operators.embedding import TextEncoder
-from ganttry.operators.profiling import category_counts
 
-# A list of up to so many values becomes part of an expression. A longer one is joined.
+# Up to so many labels are numbered without a distributed sort.
 MAX_LISTED_LABELS = 1000
-NO_SLOT = -1
 
 
 @dataclass(frozen=True)
@@ -40,11 +41,12 @@ class FeatureEncoder:
     """One 0/1 slot per known category value, then text vectors, then unscaled numbers.
 
     In a table, each category's block is held as the number of its one slot that is set, so rows
-    stay short however many values there are. See `dense_features` and `expand_slots`.
+    stay short however many values there are. Tasks read them as `SparseRows`; for other tools,
+    see `dense_features` and `sparse_features`. Without categories there are no `slots`.
     """
 
     columns: FeatureColumns
-    slots: Mapping[str, Sequence[str]]
+    slots: SlotDictionary | None
     text_encoder: TextEncoder
 
     @classmethod
@@ -52,16 +54,12 @@ class FeatureEncoder:
         cls, rows: DataFrame, columns: FeatureColumns, text_encoder: TextEncoder
     ) -> FeatureEncoder:
         """Give each category value in `rows` a slot, in code-point order."""
-        slots: dict[str, list[str]] = {name: [] for name in columns.categories}
-        if slots:
-            values = category_counts(rows, columns.categories).select("column_name", "category")
-            for entry in values.toArrow().sort_by("category").to_pylist():
-                slots[entry["column_name"]].append(entry["category"])
+        slots = SlotDictionary.fit(rows, columns.categories) if columns.categories else None
         return cls(columns, slots, text_encoder)
 
     @property
     def slot_counts(self) -> tuple[int, ...]:
-        return tuple(map(len, self.slots.values()))
+        return tuple(self.slots.sizes[name] for name in self.columns.categories)
 
     def transform(self, frame: DataFrame, unknown: str = "ignore") -> DataFrame:
         """Add `features`, null if an input is missing, and `unseen_count`.
@@ -73,10 +71,10 @@ class FeatureEncoder:
             raise ValueError(f"unknown must be 'ignore' or 'error', not {unknown!r}")
         require_columns(frame, self.columns.names)
         blocks, unseen_count = [], F.lit(0)
-        slot_names = {name: f"_slot_{index}" for index, name in enumerate(self.slots)}
+        slot_names = {name: f"_slot_{index}" for index, name in enumerate(self.columns.categories)}
         for name, slot_name in slot_names.items():
             value, slot = column(name).cast("string"), F.col(slot_name)
-            frame = _with_slot(frame, value, self.slots[name], slot_name)
+            frame = self.slots.with_slot(frame, name, slot_name)
             block = F.when(value.isNotNull(), F.array(slot.cast("double")))
             if unknown == "error":
                 complaint = F.raise_error(F.concat(F.lit(f"Unknown {name}: "), value))
@@ -92,30 +90,41 @@ class FeatureEncoder:
         encoded = frame.withColumns({"features": F.concat(*blocks), "unseen_count": unseen_count})
         return encoded.drop(*slot_names.values(), *vectors.values())
 
+    def slot_positions(self) -> DataFrame:
+        """The slot dictionary with each slot's `position` in the whole vector, from 0."""
+        firsts = list(accumulate(self.slot_counts[:-1], initial=0))
+        first = F.map_from_arrays(F.lit(list(self.columns.categories)), F.lit(firsts))
+        return self.slots.table.withColumn("position", first[F.col("column_name")] + F.col("slot"))
+
 
 def dense_features(slot_counts: Sequence[int]) -> Column:
     """The `features` column with each category's slot number replaced by its 0/1 block."""
-    features = F.col("features")
-    slots = (features[place].cast("int") + 1 for place in range(len(slot_counts)))
-    others = F.slice(features, len(slot_counts) + 1, F.size(features))
-    return F.concat(*map(_one_hot, slots, slot_counts), others)
+    slots = (F.col("features")[place].cast("int") + 1 for place in range(len(slot_counts)))
+    return F.concat(*map(_one_hot, slots, slot_counts), features_after_slots(slot_counts))
+
+
+def sparse_features(slot_counts: Sequence[int]) -> Column:
+    """`dense_features` as its `size` and the `indices` and `values` of the cells other than 0."""
+    *firsts, slots = accumulate(slot_counts, initial=0)
+    others = features_after_slots(slot_counts)
 
+    def cell(index: Column, value: Column) -> Column:
+        return F.struct(index.cast("int").alias("index"), value.cast("double").alias("value"))
 
-def expand_slots(features: np.ndarray, slot_counts: Sequence[int]) -> np.ndarray:
-    """`dense_features` for a matrix."""
-    blocks = [features[:, [place]] == np.arange(count) for place, count in enumerate(slot_counts)]
-    return np.hstack([*blocks, features[:, len(slot_counts) :]])
+    numbers = (F.col("features")[place] for place in range(len(slot_counts)))
+    ones = (F.array(cell(first + slot, slot != NO_SLOT)) for first, slot in zip(firsts, numbers))
+    cells = F.concat(*ones, F.transform(others, lambda value, place: cell(slots + place, value)))
+    filled = F.filter(cells, lambda each: each["value"] != 0)
+    return F.struct(
+        (slots + F.size(others)).alias("size"),
+        filled["index"].alias("indices"),
+        filled["value"].alias("values"),
+    )
 
 
-def _with_slot(frame: DataFrame, value: Column, known: Sequence[str], output: str) -> DataFrame:
-    """Add the place of `value` among the `known` ones: `NO_SLOT` if unknown, and null if null."""
-    if len(known) <= MAX_LISTED_LABELS:
-        listed = F.lit(list(known)).cast("array<string>")
-        return frame.withColumn(output, F.array_position(listed, value) - 1)
-    codes = code_table(frame.sparkSession, pa.array(known))
-    joined = encode_labels(frame.withColumn("_value", value), codes, "_value", output)
-    slot = F.when(value.isNotNull(), F.coalesce(output, F.lit(NO_SLOT)))
-    return joined.withColumn(output, slot).drop("_value")
+def features_after_slots(slot_counts: Sequence[int]) -> Column:
+    """The text vectors and numbers of the `features` column."""
+    return F.slice("features", len(slot_counts) + 1, F.size("features"))
 
 
 def _one_hot(slot: Column, width: int) -> Column:
@@ -130,13 +139,8 @@ def label_codes(frame: DataFrame, label: str) -> DataFrame:
     if listed is None:
         numbered = number_rows(labels, ["label"], "code", start=0)
         return numbered.selectExpr("label", "int(code) AS code")
-    return code_table(frame.sparkSession, listed["label"].sort())
-
-
-def code_table(spark: SparkSession, labels: pa.Array | pa.ChunkedArray) -> DataFrame:
-    """(label, code) for labels that are listed in the order of their codes."""
-    codes = np.arange(len(labels), dtype=np.int32)
-    return spark.createDataFrame(pa.table({"label": labels, "code": codes}))
+    codes = {"label": listed["label"].sort(), "code": np.arange(len(listed), dtype=np.int32)}
+    return frame.sparkSession.createDataFrame(pa.table(codes))
 
 
 def encode_labels(frame: DataFrame, codes: DataFrame, label: str, output: str) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Random forests, grown by MLlib level by level. Every tree draws its bootstrap from all rows.
+"""Regression forests of bounded depth, grown by MLlib level by level on bootstraps of all rows.
 
 MLlib shuffles one histogram for each open node and each partition. So the trees are grown as a few
 groves side by side, which keeps the cluster busy without cutting the rows into many partitions.
+Classification trees have no bound on their size; they are in `ganttry.models.groves`.
 """
 
 from __future__ import annotations
@@ -10,15 +11,13 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from operator import add
+from functools import partial
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ganttry.common.storage import Location
@@ -27,26 +26,20 @@ from ganttry.models.features import dense_features
 from ganttry.models.training import TrainingSet
 from ganttry.session import side_by_side
 
-# The greatest depth that MLlib supports.
-MAX_DEPTH = 30
 GROVES = 8
 HISTOGRAM_MEGABYTES = 64
 PARTITION_VALUES = 2_000_000
 
-Grove = RandomForestClassificationModel | RandomForestRegressionModel
-
-_KINDS = {"classifier": RandomForestClassificationModel, "regressor": RandomForestRegressionModel}
-
 
 @dataclass(frozen=True)
 class Forest:
-    """The trees of all groves, each with one vote.
+    """The mean of the trees of all groves.
 
-    Regression trees predict the distance from the mean label `offset`. So a tree whose bootstrap of
-    a tiny table came out empty predicts that mean, and not zero.
+    Trees predict the distance from the mean label `offset`. So a tree whose bootstrap of a tiny
+    table came out empty predicts that mean, and not zero.
     """
 
-    groves: Sequence[Grove]
+    groves: Sequence[RandomForestRegressionModel]
     offset: float
 
     def predict(
@@ -56,65 +49,44 @@ class Forest:
         zeros = F.array_repeat(F.lit(0.0), self.groves[0].numFeatures)
         vector = array_to_vector(F.coalesce(dense_features(slot_counts), zeros))
         voted = PipelineModel(list(self.groves)).transform(frame.withColumn("_vector", vector))
-        ballots = [_ballot(number) for number in range(len(self.groves))]
-        prediction = F.when(F.isnotnull("features"), self._outcome(list(map(F.col, ballots))))
-        return voted.withColumn(output, prediction).drop("_vector", *ballots)
+        sizes = {_ballot(number): grove.getNumTrees for number, grove in enumerate(self.groves)}
+        mean = sum(size * F.col(ballot) for ballot, size in sizes.items()) / sum(sizes.values())
+        prediction = F.when(F.isnotnull("features"), self.offset + mean)
+        return voted.withColumn(output, prediction).drop("_vector", *sizes)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write each grove in MLlib's format, into a folder of its own in `path`."""
-        kind = "classifier" if self._is_classifier else "regressor"
         writes = [
             partial(grove.write().session(spark).save, f"{path}/grove-{number}")
             for number, grove in enumerate(self.groves)
         ]
         side_by_side(spark, writes)
-        description = {"kind": kind, "groves": len(self.groves), "offset": self.offset}
+        description = {"groves": len(self.groves), "offset": self.offset}
         Location(spark, f"{path}/forest.json").write(json.dumps(description).encode())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Forest:
         """The forest that was saved at `path`."""
         description = json.loads(Location(spark, f"{path}/forest.json").read())
-        reader = _KINDS[description["kind"]].read().session(spark)
+        reader = RandomForestRegressionModel.read().session(spark)
         reads = [partial(reader.load, f"{path}/grove-{n}") for n in range(description["groves"])]
         return cls(side_by_side(spark, reads), description["offset"])
 
-    @property
-    def _is_classifier(self) -> bool:
-        return isinstance(self.groves[0], RandomForestClassificationModel)
-
-    def _outcome(self, ballots: Sequence[Column]) -> Column:
-        if self._is_classifier:
-            votes = reduce(partial(F.zip_with, f=add), map(vector_to_array, ballots))
-            return (F.array_position(votes, F.array_max(votes)) - 1).cast("double")
-        sizes = [grove.getNumTrees for grove in self.groves]
-        return self.offset + sum(size * mean for size, mean in zip(sizes, ballots)) / sum(sizes)
 
+def fit_forest(data: TrainingSet, trees: int, max_depth: int, seed: int = 0) -> Forest:
+    """Grow `trees` that try all features at each split. Each has under 2 ** (max_depth + 1) nodes.
 
-def fit_forest(data: TrainingSet, trees: int, max_depth: int = MAX_DEPTH, seed: int = 0) -> Forest:
-    """A regressor tries all n features at each split, and a classifier a random sqrt(n) of them.
-
-    Classes are split by entropy, whose balanced trees reach pure leaves in few passes.
     Rows are dealt out by their `draw`, so the forest does not depend on how they were laid out.
+    MLlib gives every slot a column, so this method suits categories of up to some thousand values.
     """
     dealt = data.shuffled(math.ceil(data.summary.rows * data.width / PARTITION_VALUES)).rows
     # Single precision hides the order in which the mean was summed.
-    offset = 0.0 if data.classes else float(np.float32(data.summary.target_mean[0]))
+    offset = float(np.float32(data.summary.target_mean[0]))
     vector = array_to_vector(dense_features(data.slot_counts))
     rows = dealt.select(vector, F.col("label") - offset).toDF("_vector", "label")
-    if data.classes:
-        # A two-class model's training summary holds the session, which cannot be sent to tasks.
-        codes = {"ml_attr": {"type": "nominal", "num_vals": max(data.classes, 3)}}
-        rows = rows.withMetadata("label", codes)
-
-    def grow(number: int) -> Grove:
-        if data.classes:
-            grove = RandomForestClassifier(featureSubsetStrategy="sqrt", impurity="entropy")
-            grove.setParams(rawPredictionCol=_ballot(number), probabilityCol="", predictionCol="")
-        else:
-            grove = RandomForestRegressor(
-                featureSubsetStrategy="all", predictionCol=_ballot(number)
-            )
+
+    def grow(number: int) -> RandomForestRegressionModel:
+        grove = RandomForestRegressor(featureSubsetStrategy="all", predictionCol=_ballot(number))
         # MLlib adds a partition's number to the seed, so the seeds of groves must lie far apart.
         own_seed, size = (seed * GROVES + number) << 32, len(range(number, trees, GROVES))
         grove.setParams(featuresCol="_vector", numTrees=size, maxDepth=max_depth, seed=own_seed)

@@ -15,8 +15,7 @@ from functools import partial
 import numpy as np
 
 from ganttry.common.workspace import cached
-from ganttry.functions.vectors import to_matrix
-from ganttry.models.features import expand_slots
+from ganttry.models.sparse import SparseRows
 from ganttry.models.training import (
     ArrayModel,
     Blocks,
@@ -44,9 +43,11 @@ Violation = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 class KernelModel(ArrayModel):
     """A weighted sum of Gaussian kernels around `landmarks`, for one output or for each class.
 
-    The fit took so many `passes` over the rows, and `converged` if it met its tolerance.
+    The landmarks are `SparseRows` with the indices `landmark_slots`. The fit took so many `passes`
+    over the rows, and `converged` if it met its tolerance.
     """
 
+    landmark_slots: np.ndarray
     landmarks: np.ndarray
     gamma: float
     weights: np.ndarray
@@ -55,16 +56,21 @@ class KernelModel(ArrayModel):
     passes: int
     converged: bool
 
-    def evaluate(self, features: np.ndarray) -> np.ndarray:
-        outputs = gaussian_kernel(features, self.landmarks, self.gamma) @ self.weights
+    def evaluate(self, features: SparseRows | np.ndarray) -> np.ndarray:
+        landmarks = SparseRows(self.landmark_slots, self.landmarks)
+        outputs = gaussian_kernel(features, landmarks, self.gamma) @ self.weights
         return decide(outputs + self.bias, self.is_classifier)
 
 
-def gaussian_kernel(left: np.ndarray, right: np.ndarray, gamma: float) -> np.ndarray:
+def gaussian_kernel(
+    left: SparseRows | np.ndarray, right: SparseRows | np.ndarray, gamma: float
+) -> np.ndarray:
     """exp(-gamma * squared distance) for all pairs of rows."""
-    exponent = left @ (2 * gamma * right.T)
-    exponent -= gamma * (left**2).sum(axis=1)[:, None]
-    exponent -= gamma * (right**2).sum(axis=1)
+    left, right = SparseRows.of(left), SparseRows.of(right)
+    exponent = left.inner_products(right)
+    exponent *= 2 * gamma
+    exponent -= gamma * left.squared_lengths()[:, None]
+    exponent -= gamma * right.squared_lengths()
     return np.exp(exponent, out=exponent)
 
 
@@ -90,7 +96,7 @@ def fit_svc(data: TrainingSet, cost: float = 1.0, **solver) -> KernelModel:
 class _Basis:
     """The kernel to each landmark, and a constant for the bias."""
 
-    landmarks: np.ndarray
+    landmarks: SparseRows
     gamma: float
     is_classifier: bool
 
@@ -98,15 +104,14 @@ class _Basis:
     def draw(cls, data: TrainingSet, count: int) -> _Basis:
         """Gamma is one over the feature count times the variance of all feature values."""
         variance = data.summary.feature_variance.mean() + data.summary.feature_mean.var()
-        drawn = data.rows.orderBy("draw").limit(count).select("features").toArrow()
-        landmarks = expand_slots(np.unique(to_matrix(drawn["features"]), axis=0), data.slot_counts)
-        return cls(landmarks, 1 / (data.width * variance or 1), data.classes > 0)
+        return cls(data.sample(count), 1 / (data.width * variance or 1), data.classes > 0)
 
     def expand(self, blocks: Blocks) -> Blocks:
         """The blocks with basis values for features, and signs for class indicators."""
         for x, y in blocks:
-            values = gaussian_kernel(x, self.landmarks, self.gamma)
-            yield np.column_stack([values, np.ones(len(x))]), 2 * y - 1 if self.is_classifier else y
+            kernels = gaussian_kernel(x, self.landmarks, self.gamma)
+            values = np.column_stack([kernels, np.ones(len(x))])
+            yield SparseRows.of(values), 2 * y - 1 if self.is_classifier else y
 
     def whitening(self) -> np.ndarray:
         """Maps weights whose plain length is the kernel norm to weights of the basis."""
@@ -164,11 +169,12 @@ def _fit(
     warn_unless_converged(converged, f"{passes} passes")
     weights = objective.whitening @ whitened
     fitted = weights[:-1], exclude_absent_classes(weights[-1], data), basis.is_classifier
-    return KernelModel(basis.landmarks, basis.gamma, *fitted, passes, converged)
+    centres = basis.landmarks.indices, basis.landmarks.values
+    return KernelModel(*centres, basis.gamma, *fitted, passes, converged)
 
 
 def _normal_equations(blocks: Blocks) -> np.ndarray:
-    return sum(np.hstack([x.T @ x, x.T @ y]) for x, y in blocks)
+    return sum(np.hstack([x.values.T @ x.values, x.values.T @ y]) for x, y in blocks)
 
 
 def _losses(violation: Violation, candidates: list[np.ndarray], blocks: Blocks) -> np.ndarray:
@@ -180,7 +186,7 @@ def _losses(violation: Violation, candidates: list[np.ndarray], blocks: Blocks)
         loss = slope * (excess - slope * SMOOTHING / 2)
         return np.append(loss.sum(), x.T @ (slope * direction))
 
-    return sum(np.stack([measure(x, y, weights) for weights in candidates]) for x, y in blocks)
+    return sum(np.stack([measure(x.values, y, each) for each in candidates]) for x, y in blocks)
 
 
 def _minimise(

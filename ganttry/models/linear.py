@@ -1,76 +1,287 @@
-"""Linear regressors, solved exactly from one pass that sums cross-products."""
+"""Linear regressors for any number of category slots, fitted by Krylov methods.
+
+All three need only products of the data with a vector, each of which is one pass over the cached
+sparse rows. No state is kept per row, so a lost executor costs only the repetition of its tasks.
+
+To need few passes, ridge and least squares are preconditioned with the exact cross-products of a
+`head` of bounded size: the text vectors and numbers, and the slots too if there are at most
+`MAX_HEAD_SLOTS`. That changes how fast a fit is reached, not which fit it is.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 
-from ganttry.models.training import ArrayModel, TrainingSet
+from ganttry.common.workspace import cached
+from ganttry.models.sparse import SparseRows
+from ganttry.models.training import ArrayModel, Blocks, TrainingSet, warn_unless_converged
+
+MAX_HEAD_SLOTS = 512
+MAX_PASSES = 2000
+TOLERANCE = 1e-10
 
 # Below this share of the largest, a variance is taken to be floating-point noise.
 NEGLIGIBLE = 1e-11
 
+LinearMap = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class LinearModel(ArrayModel):
-    """A weighted sum of the unscaled features."""
+    """A weighted sum of the unscaled features.
+
+    Its solver took so many `passes` over the rows, and `converged` if it met its tolerance.
+    """
 
     weights: np.ndarray
     intercept: float
+    passes: int = 0
+    converged: bool = True
 
-    def evaluate(self, features: np.ndarray) -> np.ndarray:
-        return (features * self.weights).sum(axis=1) + self.intercept
+    def evaluate(self, features: SparseRows | np.ndarray) -> np.ndarray:
+        rows = SparseRows.of(features)
+        of_slots = rows.with_values(rows.values[:, :0]) @ self.weights[: rows.slots]
+        # Unlike a matrix product, this sums in an order that does not depend on a row's place.
+        return of_slots + (rows.values * self.weights[rows.slots :]).sum(axis=1) + self.intercept
 
+    def slot_weights(self, slots: int) -> np.ndarray:
+        return self.weights[:slots, None]
 
-def fit_ridge(data: TrainingSet, alpha: float = 1.0) -> LinearModel:
+    def on_slot_sums(self, slots: int) -> LinearModel:
+        return replace(self, weights=np.append(1.0, self.weights[slots:]))
+
+
+def fit_ridge(
+    data: TrainingSet,
+    alpha: float = 1.0,
+    tolerance: float = TOLERANCE,
+    max_passes: int = MAX_PASSES,
+) -> LinearModel:
     """Minimise the summed squared error plus `alpha` times the squared weights; no intercept.
 
-    This is kernel ridge regression with a linear kernel, without its matrix of all row pairs.
-    Without rows only the penalty is left, so all weights are zero.
+    This is kernel ridge regression with a linear kernel, without its matrix of all row pairs,
+    solved by conjugate gradients. Without rows only the penalty is left, so all weights are zero.
     """
+    if alpha <= 0:
+        raise ValueError("alpha must be positive; use least squares for a fit without a penalty")
     if not data.width:
         return LinearModel(np.zeros(1), 0.0)
-    products = data.cross_products
-    penalised = products[1:-1, 1:-1] + alpha * np.eye(len(products) - 2)
-    return LinearModel(np.linalg.solve(penalised, products[1:-1, -1]), 0.0)
+    design = _Design(data)
+
+    def penalised_product(weights: np.ndarray) -> np.ndarray:
+        return design.product(np.append(weights, [0, 0]))[0][:-2] + alpha * weights
 
+    with cached(design.blocks.rows):
+        head = design.head_products()[:-2, :-2]
+        head += alpha * np.eye(len(head))
+        scale = np.diag(head) ** -0.5
+        root = scale[:, None] * _whitening(head * np.outer(scale, scale), np.finfo(float).eps)
+        diagonal = design.tail_counts() + alpha
 
-def fit_least_squares(data: TrainingSet) -> LinearModel:
-    """Least squares with an intercept. Of equal fits, it takes the smallest scaled weights."""
-    mean, scale, covariance = _standardised(data.cross_products)
-    inverse = np.linalg.pinv(covariance[:-1, :-1], rcond=NEGLIGIBLE, hermitian=True)
-    return _on_original_scale(inverse @ covariance[:-1, -1], mean, scale)
+        def precondition(residual: np.ndarray) -> np.ndarray:
+            of_tail, of_head = np.split(residual, [design.tail])
+            return np.append(of_tail / diagonal, root @ (of_head @ root))
+
+        target = design.product(np.append(np.zeros(data.width), [1, 0]))[0][:-2]
+        weights, passes, converged = _conjugate_gradients(
+            penalised_product, precondition, target, tolerance, max_passes
+        )
+    warn_unless_converged(converged, f"{passes} passes")
+    return LinearModel(weights, 0.0, passes, converged)
+
+
+def fit_least_squares(
+    data: TrainingSet, tolerance: float = TOLERANCE, max_passes: int = MAX_PASSES
+) -> LinearModel:
+    """Least squares with an intercept, by LSQR. Features may be collinear or outnumber the rows.
+
+    Of equally good fits it takes the one of minimum norm, with the weights measured on slots of
+    unit variance and on the whitened other features.
+    """
+    design = _Standardised(data)
+    with cached(design.blocks.rows):
+        basis = design.head_basis()
+
+        def expand(vector: np.ndarray) -> np.ndarray:
+            return np.append(vector[: design.tail], basis @ vector[design.tail :])
+
+        def product(vector: np.ndarray, of_label: float) -> tuple[np.ndarray, float]:
+            back, length = design.covariances(expand(vector), of_label)
+            return np.append(back[: design.tail], back[design.tail :] @ basis), length
+
+        size = design.tail + basis.shape[1]
+        solution, passes, converged = _lsqr(product, size, tolerance, max_passes)
+    warn_unless_converged(converged, f"{passes} passes")
+    return LinearModel(*design.unscaled(expand(solution)), passes, converged)
 
 
 def fit_partial_least_squares(data: TrainingSet, components: int = 2) -> LinearModel:
     """Partial least squares on features and label of unit variance.
 
     With one label, this is least squares within the span of X'y, (X'X)X'y and so on, one direction
-    per component (Helland, 1988).
+    per component (Helland, 1988). Each direction takes one pass, and X'X is never formed.
+    """
+    design = _Standardised(data)
+    basis = images = np.zeros((0, data.width))
+    with cached(design.blocks.rows):
+        direction = with_label = design.covariances(np.zeros(data.width), 1.0)[0]
+        for _ in range(components):
+            # The second time removes what rounding left of the earlier directions.
+            for _ in range(2):
+                direction = direction - (basis @ direction) @ basis
+            if (length := np.linalg.norm(direction)) <= NEGLIGIBLE:
+                break
+            basis = np.vstack([basis, direction / length])
+            direction = design.covariances(basis[-1], 0.0)[0]
+            images = np.vstack([images, direction])
+    shares = np.linalg.lstsq(basis @ images.T, basis @ with_label, rcond=NEGLIGIBLE)[0]
+    return LinearModel(*design.unscaled(shares @ basis), passes=len(basis))
+
+
+class _Design:
+    """Passes over Z = [features, label, 1]. Its first `tail` columns lie outside the head."""
+
+    def __init__(self, data: TrainingSet):
+        self.blocks, self.size = data.mapped(_with_label_and_constant, np.float64), data.width + 2
+        self.slots, self.tail = data.slots, data.slots if data.slots > MAX_HEAD_SLOTS else 0
+
+    def product(self, vector: np.ndarray) -> tuple[np.ndarray, float]:
+        """Z'u and u'u for u = Z times `vector`."""
+        total = self.blocks.total(partial(_product, vector), self.size)
+        return total[:-1], total[-1]
+
+    def head_products(self) -> np.ndarray:
+        """The cross-products of the head, the label and the constant."""
+        size, with_slots = self.size - self.tail, not self.tail
+
+        def products(blocks: Blocks) -> np.ndarray:
+            heads = (z if with_slots else SparseRows.of(z.values) for z, _ in blocks)
+            return sum(head.cross_products() for head in heads)
+
+        return self.blocks.total(products, size * size).reshape(size, size)
+
+    def tail_counts(self) -> np.ndarray:
+        """How many rows set each slot outside the head."""
+        if not self.tail:
+            return np.zeros(0)
+        return self.product(np.append(np.zeros(self.size - 1), 1))[0][: self.tail]
+
+
+class _Standardised(_Design):
+    """The design as if features and label had mean 0 and variance 1, which keeps it sparse.
+
+    Constant columns are only centred.
+    """
+
+    def __init__(self, data: TrainingSet):
+        super().__init__(data)
+        summary = data.summary
+        self.rows, self.mean = summary.rows, np.append(summary.feature_mean, summary.target_mean)
+        variance = np.append(summary.feature_variance, summary.target_variance)
+        varies = variance > NEGLIGIBLE * (variance + self.mean**2)
+        self.factor = varies / np.sqrt(np.where(varies, variance, 1))
+
+    def covariances(self, weights: np.ndarray, of_label: float) -> tuple[np.ndarray, float]:
+        """The covariance of each feature with a sum of the columns, and that sum's deviation."""
+        vector = np.append(weights, of_label) * self.factor
+        sums, squared_length = self.product(np.append(vector, -self.mean @ vector))
+        centred = (sums[:-1] - self.mean * sums[-1]) * self.factor
+        return centred[:-1] / self.rows, math.sqrt(squared_length / self.rows)
+
+    def head_basis(self) -> np.ndarray:
+        """Weights for uncorrelated combinations of the head, each of minimum norm."""
+        mean, factor = self.mean[self.tail : -1], self.factor[self.tail : -1]
+        covariance = self.head_products()[:-2, :-2] / self.rows - np.outer(mean, mean)
+        correlation, slots = covariance * np.outer(factor, factor), self.slots - self.tail
+        basis = np.pad(_whitening(correlation[slots:, slots:]), (slots, 0))
+        basis[:slots, :slots] = np.eye(slots)
+        return basis @ _whitening(basis.T @ correlation @ basis)
+
+    def unscaled(self, weights: np.ndarray) -> tuple[np.ndarray, float]:
+        """The weights and intercept for the features and label as they are."""
+        weights = weights * self.factor[:-1] / (self.factor[-1] or 1)
+        return weights, self.mean[-1] - self.mean[:-1] @ weights
+
+
+def _with_label_and_constant(blocks: Blocks) -> Blocks:
+    for x, y in blocks:
+        yield x.with_values(np.column_stack([x.values, y, np.ones(len(x))])), y[:, :0]
+
+
+def _product(vector: np.ndarray, blocks: Blocks) -> np.ndarray:
+    total = np.zeros(len(vector) + 1)
+    for z, _ in blocks:
+        combined = z @ vector
+        z.add_transposed(total[:-1], combined)
+        total[-1] += combined @ combined
+    return total
+
+
+def _whitening(products: np.ndarray, negligible: float = NEGLIGIBLE) -> np.ndarray:
+    """Columns W for which W' `products` W is the identity, without its null space."""
+    values, vectors = np.linalg.eigh(products)
+    kept = values > negligible * values.max(initial=0)
+    return vectors[:, kept] / np.sqrt(values[kept])
+
+
+def _conjugate_gradients(
+    multiply: LinearMap,
+    precondition: LinearMap,
+    target: np.ndarray,
+    tolerance: float,
+    max_passes: int,
+) -> tuple[np.ndarray, int, bool]:
+    """Solve multiply(x) = target. Returns x, the passes made, and whether they were enough."""
+    solution, residual = np.zeros_like(target), target
+    direction = precondition(residual)
+    remaining = residual @ direction
+    enough, passes = tolerance**2 * remaining, 0
+    while remaining > enough and passes < max_passes:
+        image, passes = multiply(direction), passes + 1
+        step = remaining / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        improved = precondition(residual)
+        before, remaining = remaining, residual @ improved
+        direction = improved + remaining / before * direction
+    return solution, passes, remaining <= enough
+
+
+def _lsqr(
+    product: Callable[[np.ndarray, float], tuple[np.ndarray, float]],
+    size: int,
+    tolerance: float,
+    max_passes: int,
+) -> tuple[np.ndarray, int, bool]:
+    """The shortest x that minimises |Ax - y| (Paige and Saunders, 1982), as above.
+
+    The method's vectors u have an entry per row. Each is a combination As + ty, so only (s, t) is
+    kept, and `product` gives A'u and |u| from it. Names are those of the paper.
     """
-    mean, scale, covariance = _standardised(data.cross_products)
-    xx, xy = covariance[:-1, :-1], covariance[:-1, -1]
-    basis, direction = np.zeros((len(xy), 0)), xy
-    for _ in range(components):
-        fresh = direction - basis @ (basis.T @ direction)
-        if np.linalg.norm(fresh) <= NEGLIGIBLE:
-            break
-        basis = np.column_stack([basis, fresh / np.linalg.norm(fresh)])
-        direction = xx @ basis[:, -1]
-    weights = basis @ np.linalg.lstsq(basis.T @ xx @ basis, basis.T @ xy, rcond=NEGLIGIBLE)[0]
-    return _on_original_scale(weights, mean, scale)
-
-
-def _standardised(products: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Means, scales and correlations of [features, label]. Constant columns are only centred."""
-    mean, mean_products = products[0, 1:] / products[0, 0], products[1:, 1:] / products[0, 0]
-    covariance = mean_products - np.outer(mean, mean)
-    varies = np.diag(covariance) > NEGLIGIBLE * np.diag(mean_products)
-    scale = np.sqrt(np.where(varies, np.diag(covariance), 1))
-    return mean, scale, covariance * np.outer(varies / scale, varies / scale)
-
-
-def _on_original_scale(weights: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> LinearModel:
-    weights = weights * scale[-1] / scale[:-1]
-    return LinearModel(weights, mean[-1] - mean[:-1] @ weights)
+    solution, s, t = np.zeros(size), np.zeros(size), 1.0
+    v, beta = product(s, t)
+    if np.linalg.norm(v) <= tolerance:
+        return solution, 0, True
+    t, alpha = t / beta, np.linalg.norm(v) / beta
+    v = w = v / (alpha * beta)
+    phi_bar, rho_bar = beta, alpha
+    for passes in range(1, max_passes + 1):
+        s, t = v - alpha * s, -alpha * t
+        back, beta = product(s, t)
+        rho = math.hypot(rho_bar, beta)
+        cosine, sine = rho_bar / rho, beta / rho
+        solution += cosine * phi_bar / rho * w
+        phi_bar *= sine
+        if phi_bar <= tolerance:
+            return solution, passes, True
+        s, t, v = s / beta, t / beta, back / beta - beta * v
+        alpha = np.linalg.norm(v)
+        if phi_bar * alpha * abs(cosine) <= tolerance:
+            return solution, passes, True
+        v, rho_bar = v / alpha, -cosine * alpha
+        w = v - sine * alpha / rho * w
+    return solution, max_passes, False

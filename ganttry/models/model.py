@@ -6,20 +6,27 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import accumulate
+from operator import add
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ganttry.common.scaling import skew_join
 from ganttry.common.storage import Location
+from ganttry.common.workspace import stage
+from ganttry.functions.core import column
+from ganttry.functions.vectors import from_matrix
 from ganttry.models.features import (
-    MAX_LISTED_LABELS,
     FeatureColumns,
     FeatureEncoder,
-    code_table,
     decode_labels,
+    features_after_slots,
 )
 from ganttry.models.forest import Forest, fit_forest
+from ganttry.models.groves import GroveForest, grow_groves
 from ganttry.models.kernel import KernelModel, fit_svc, fit_svr
 from ganttry.models.linear import (
     LinearModel,
@@ -28,11 +35,15 @@ from ganttry.models.linear import (
     fit_ridge,
 )
 from ganttry.models.neural import Network, fit_network
-from ganttry.models.training import ArrayModel, TrainingSet
+from ganttry.models.slots import SlotDictionary
+from ganttry.models.sparse import NO_SLOT
+from ganttry.models.training import ArrayModel, TrainingSet, Untrained
 from ganttry.operators.embedding import TextEncoder, load_encoder
 from ganttry.sources.releases import latest_release, publish
 
-Predictor = ArrayModel | Forest
+MAX_BROADCAST_SLOT_BYTES = 64 << 20
+
+Predictor = ArrayModel | Forest | GroveForest
 Method = Callable[[TrainingSet], Predictor]
 
 REGRESSORS: Mapping[str, Method] = {
@@ -44,12 +55,15 @@ REGRESSORS: Mapping[str, Method] = {
     "KR": partial(fit_ridge, alpha=1.0),
 }
 CLASSIFIERS: Mapping[str, Method] = {
-    "RF": partial(fit_forest, trees=500),
+    "RF": partial(grow_groves, trees=500),
     "SVM": partial(fit_svc, cost=1.0),
     "MLP": partial(fit_network, hidden=(100,), max_epochs=200),
 }
 
-_PREDICTORS = {kind.__name__: kind for kind in (LinearModel, KernelModel, Network, Forest)}
+_PREDICTORS = {
+    kind.__name__: kind
+    for kind in (LinearModel, KernelModel, Network, Forest, GroveForest, Untrained)
+}
 
 
 def choose(methods: Mapping[str, Method], name: str, **settings) -> Method:
@@ -63,36 +77,51 @@ def choose(methods: Mapping[str, Method], name: str, **settings) -> Method:
     return partial(methods[name], **settings)
 
 
+def fit_or_abstain(method: Method, data: TrainingSet) -> Predictor:
+    """What `method` fits, or a predictor of nulls if there are no rows."""
+    return method(data) if data.width else Untrained()
+
+
 @dataclass(frozen=True)
 class Model:
-    """A predictor with the encoder of its features and, for a classifier, its labels by code."""
+    """A predictor with the encoder of its features and, for a classifier, a table of its codes.
+
+    `labels` has the columns (label, code). It is joined, so there may be any number of classes.
+    """
 
     features: FeatureEncoder
     predictor: Predictor
-    labels: Sequence[str] = ()
+    labels: DataFrame | None = None
 
     def transform(self, frame: DataFrame, output: str, unknown: str = "ignore") -> DataFrame:
         """Add the prediction as `output`, null where an input is missing, and `unseen_count`."""
         return self.predict(self.features.transform(frame, unknown), output).drop("features")
 
     def predict(self, encoded: DataFrame, output: str) -> DataFrame:
-        """Add the prediction to rows that already have `features`."""
-        predicted = self.predictor.predict(encoded, output, self.features.slot_counts)
-        if not self.labels:
+        """Add the prediction to rows that already have `features`.
+
+        The weights of slots grow with the data. Up to `MAX_BROADCAST_SLOT_BYTES` they are
+        broadcast with the rest of the predictor, and beyond that they are joined to the rows.
+        """
+        predictor, counts = self.predictor, self.features.slot_counts
+        has_weights = isinstance(predictor, ArrayModel)
+        if has_weights and predictor.slot_weights(sum(counts)).nbytes > MAX_BROADCAST_SLOT_BYTES:
+            predicted = _predict_by_join(predictor, encoded, output, counts)
+        else:
+            predicted = predictor.predict(encoded, output, counts)
+        if self.labels is None:
             return predicted
-        code = F.col(output).cast("int")
-        if len(self.labels) <= MAX_LISTED_LABELS:
-            return predicted.withColumn(output, F.get(F.lit(list(self.labels)), code))
-        codes = code_table(encoded.sparkSession, pa.array(self.labels))
-        coded = predicted.withColumn("_code", code).drop(output)
-        return decode_labels(coded, codes, "_code", output).drop("_code")
+        coded = predicted.withColumn("_code", column(output).cast("int")).drop(output)
+        return decode_labels(coded, self.labels, "_code", output).drop("_code")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Publish the model and its encoders as one release of plain JSON, Parquet and arrays."""
+        """Publish the model and its encoders as one release of plain JSON, Parquet and arrays.
+
+        Category values and class labels are its tables `slots` and `labels`.
+        """
         description = {
             "columns": asdict(self.features.columns),
-            "slots": self.features.slots,
-            "labels": list(self.labels),
+            "slot_counts": self.features.slot_counts,
             "predictor": type(self.predictor).__name__,
         }
         text = json.dumps(description).encode()
@@ -101,6 +130,10 @@ class Model:
             "predictor": partial(self.predictor.save, spark),
             "text_encoder": partial(self.features.text_encoder.save, spark),
         }
+        if self.features.slots:
+            parts["slots"] = self.features.slots.table
+        if self.labels is not None:
+            parts["labels"] = self.labels
         publish(spark, folder, parts)
 
     @classmethod
@@ -108,11 +141,34 @@ class Model:
         """The latest model in `folder`. A pretrained `encoder` must be supplied again."""
         release = latest_release(spark, folder)
         description = json.loads(Location(spark, release.part_path("model.json")).read())
+        columns = FeatureColumns(**description["columns"])
+        sizes = dict(zip(columns.categories, description["slot_counts"]))
         features = FeatureEncoder(
-            FeatureColumns(**description["columns"]),
-            description["slots"],
+            columns,
+            SlotDictionary(release.table("slots"), sizes) if sizes else None,
             encoder or load_encoder(spark, release.part_path("text_encoder")),
         )
         kind = _PREDICTORS[description["predictor"]]
-        predictor = kind.load(spark, release.part_path("predictor"))
-        return cls(features, predictor, description["labels"])
+        labels = release.table("labels") if "labels" in release.schemas else None
+        return cls(features, kind.load(spark, release.part_path("predictor")), labels)
+
+
+def _predict_by_join(
+    predictor: ArrayModel, frame: DataFrame, output: str, slot_counts: Sequence[int]
+) -> DataFrame:
+    """Join each row to the weights of its slots, and give their sum to the rest of the predictor."""
+    *firsts, slots = accumulate(slot_counts, initial=0)
+    weights = predictor.slot_weights(slots)
+    listed = pa.table({"_position": np.arange(slots), "_weights": from_matrix(weights)})
+    table = stage(frame.sparkSession.createDataFrame(listed))
+    zeros = F.array_repeat(F.lit(0.0), weights.shape[1])
+    frame = frame.withColumns({"_sum": zeros, "_features": F.col("features")})
+    for place, first in enumerate(firsts):
+        slot = F.col("features")[place].cast("long")
+        placed = frame.withColumn("_position", F.when(slot != NO_SLOT, first + slot))
+        joined = skew_join(placed, table, ["_position"], "left")
+        total = F.zip_with("_sum", F.coalesce("_weights", zeros), add)
+        frame = joined.withColumn("_sum", total).drop("_position", "_weights")
+    summed = frame.withColumn("features", F.concat("_sum", features_after_slots(slot_counts)))
+    predicted = predictor.on_slot_sums(slots).predict(summed, output)
+    return predicted.withColumn("features", F.col("_features")).drop("_sum", "_features")

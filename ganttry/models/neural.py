@@ -3,6 +3,7 @@
 In each pass, every random shard of the rows improves the current weights with Adam (Kingma and Ba,
 2015), and the results are averaged. That costs one Spark job per few hundred gradient steps.
 Every row trains in every epoch, and training stops when the loss on all of them stops falling.
+A step touches only the weights of the category slots that its rows set.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from itertools import pairwise
 import numpy as np
 
 from ganttry.common.workspace import cached
+from ganttry.models.sparse import SparseRows
 from ganttry.models.training import (
     ArrayModel,
     Blocks,
@@ -46,9 +48,18 @@ class Network(ArrayModel):
     epochs: int = 0
     converged: bool = False
 
-    def evaluate(self, features: np.ndarray) -> np.ndarray:
+    def evaluate(self, features: SparseRows | np.ndarray) -> np.ndarray:
         return decide(self.activations(features)[-1], self.is_classifier)
 
+    def slot_weights(self, slots: int) -> np.ndarray:
+        return self.layers[0][:slots]
+
+    def on_slot_sums(self, slots: int) -> Network:
+        inputs, units, *later = self.sizes
+        parameters = np.append(np.eye(units), self.parameters[slots * units :])
+        sizes = np.array([inputs - slots + units, units, *later])
+        return replace(self, sizes=sizes, parameters=parameters)
+
     @cached_property
     def layers(self) -> list[np.ndarray]:
         """Views of `parameters`: one matrix per layer, with its bias as the last row."""
@@ -56,7 +67,7 @@ class Network(ArrayModel):
         parts = np.split(self.parameters, np.cumsum([math.prod(shape) for shape in shapes])[:-1])
         return [part.reshape(shape) for part, shape in zip(parts, shapes)]
 
-    def activations(self, features: np.ndarray) -> list[np.ndarray]:
+    def activations(self, features: SparseRows | np.ndarray) -> list[np.ndarray]:
         """The input of every layer, and then the network's linear outputs."""
         *hidden, last = self.layers
         values = [features]
@@ -72,15 +83,26 @@ class Network(ArrayModel):
         log_chances = shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
         return -(targets * log_chances).sum(), np.exp(log_chances) - targets
 
-    def gradient(self, features: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def gradient(self, features: SparseRows | np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The derivative of the mean loss by `parameters`."""
-        *inputs, outputs = self.activations(features)
+        features = SparseRows.of(features)
+        used, of_used, of_others = self.sparse_gradient(features, targets)
+        of_slots = np.zeros((features.slots, self.sizes[1]))
+        of_slots[used] = of_used
+        return np.append(of_slots, of_others)
+
+    def sparse_gradient(
+        self, features: SparseRows, targets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The slots in use, the `gradient` for their rows, and that for all later parameters."""
+        _, *inputs, outputs = self.activations(features)
         error, parts = self.loss(outputs, targets)[1] / len(features), []
         for layer, values in zip(reversed(self.layers), reversed(inputs)):
             parts = [(values.T @ error).ravel(), error.sum(axis=0), *parts]
-            if values is not features:
-                error = (error @ layer[:-1].T) * (values > 0)
-        return np.concatenate(parts)
+            error = (error @ layer[:-1].T) * (values > 0)
+        used, columns = features.used_slots()
+        parts = [(features.values.T @ error).ravel(), error.sum(axis=0), *parts]
+        return used, columns.T @ error, np.concatenate(parts)
 
 
 def fit_network(
@@ -120,7 +142,10 @@ def fit_network(
 
 @dataclass(frozen=True)
 class _Scaling:
-    """Centres the features, shrinks those that vary widely, and standardises a numeric label."""
+    """Centres the features, shrinks those that vary widely, and standardises a numeric label.
+
+    Slots are left as they are, so that they stay sparse.
+    """
 
     centre: np.ndarray
     spread: np.ndarray
@@ -130,18 +155,20 @@ class _Scaling:
     @classmethod
     def of(cls, data: TrainingSet) -> _Scaling:
         summary = data.summary
-        features = summary.feature_mean, np.sqrt(np.maximum(summary.feature_variance, 1))
+        spread = np.sqrt(np.maximum(summary.feature_variance, 1))
+        features = summary.feature_mean[data.slots :], spread[data.slots :]
         if data.classes:
             return cls(*features)
         return cls(*features, summary.target_mean[0], math.sqrt(summary.target_variance[0]))
 
     def apply(self, blocks: Blocks) -> Blocks:
         for x, y in blocks:
-            yield (x - self.centre) / self.spread, (y - self.offset) / (self.unit or 1)
+            scaled = x.with_values((x.values - self.centre) / self.spread)
+            yield scaled, (y - self.offset) / (self.unit or 1)
 
     def fold_into(self, network: Network) -> None:
         """Change the outer layers so that `network` takes and gives unscaled values."""
-        first, last = network.layers[0], network.layers[-1]
+        first, last = network.layers[0][-len(self.centre) - 1 :], network.layers[-1]
         first[:-1] /= self.spread[:, None]
         first[-1] -= self.centre @ first[:-1]
         last *= self.unit
@@ -161,22 +188,33 @@ def _initial(sizes: list[int], is_classifier: bool, seed: int) -> Network:
 
 def _train_shard(start: Network, epochs: int, blocks: Blocks) -> np.ndarray | int:
     """The loss of `start` on a shard, the shard's row count n, and n times the trained weights."""
-    parameters = start.parameters.astype(np.float32)
-    network = replace(start, parameters=parameters)
-    momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)
+    state = np.zeros((3, len(start.parameters)), np.float32)
+    state[0] = start.parameters
+    network, units = replace(start, parameters=state[0]), start.sizes[1]
     random, loss, rows, step = np.random.default_rng(start.epochs), 0.0, 0, 0
     for x, y in blocks:
         loss += start.loss(start.activations(x)[-1], y)[0]
-        x, y, rows = x.astype(np.float32), y.astype(np.float32), rows + len(x)
+        x, y, rows = x.with_values(x.values.astype(np.float32)), y.astype(np.float32), rows + len(x)
+        slot_state, other_state = np.split(state, [x.slots * units], axis=1)
+        slot_state = slot_state.reshape(3, x.slots, units)
         for _ in range(epochs):
             order = random.permutation(len(x))
             for first in range(0, len(order), BATCH_ROWS):
                 chosen, step = order[first : first + BATCH_ROWS], step + 1
-                # The offset keeps idle weights' averages out of the slow subnormal range.
-                gradient = network.gradient(x[chosen], y[chosen]) + 1e-15
-                gradient += WEIGHT_DECAY * parameters
-                momentum += 0.1 * (gradient - momentum)
-                energy += 0.001 * (gradient**2 - energy)
-                rate = LEARNING_RATE * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-                parameters -= rate * momentum / (np.sqrt(energy) + 1e-8)
-    return np.concatenate([[loss, rows], rows * parameters.astype(np.float64)]) if rows else 0
+                used, of_used, of_others = network.sparse_gradient(x[chosen], y[chosen])
+                _adam_step(other_state, of_others, step)
+                slot_state[:, used] = _adam_step(slot_state[:, used], of_used, step)
+    return np.concatenate([[loss, rows], rows * state[0].astype(np.float64)]) if rows else 0
+
+
+def _adam_step(state: np.ndarray, gradient: np.ndarray, step: int) -> np.ndarray:
+    """Update and return `state`: parameters, and the averages of their gradients and squares."""
+    parameters, momentum, energy = state
+    # The offset keeps idle weights' averages out of the slow subnormal range.
+    gradient = gradient + 1e-15
+    gradient += WEIGHT_DECAY * parameters
+    momentum += 0.1 * (gradient - momentum)
+    energy += 0.001 * (gradient**2 - energy)
+    rate = LEARNING_RATE * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+    parameters -= rate * momentum / (np.sqrt(energy) + 1e-8)
+    return state

@@ -7,7 +7,7 @@ those are added in a tree, so only arrays of the model's size ever leave the exe
 import io
 import math
 import warnings
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 from functools import cached_property
 from typing import NamedTuple
@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from ganttry.common.storage import Location
 from ganttry.functions.vectors import to_matrix
-from ganttry.models.features import expand_slots
+from ganttry.models.sparse import SparseRows
 
 MAX_MERGED_BYTES = 64 << 20
 BLOCK_VALUES = 1 << 22
 PREDICTION_BLOCK_ROWS = 256
 
-# Feature and target matrices, in pairs of at most about `BLOCK_VALUES` values.
-Blocks = Iterator[tuple[np.ndarray, np.ndarray]]
+# Features and a matrix of their targets, which has at most about `BLOCK_VALUES` values.
+Blocks = Iterator[tuple[SparseRows, np.ndarray]]
 
 
 class Summary(NamedTuple):
@@ -44,28 +44,32 @@ class TrainingSet:
     """Rows of (draw, features, label), where `draw` is a repeatable random number.
 
     With `classes` above zero, labels are class codes from 0. The first features are the slot
-    numbers of categories with these `slot_counts`; tasks expand them a block of rows at a time.
+    numbers of categories with these `slot_counts`; no task expands them into their 0/1 blocks.
     """
 
     rows: DataFrame
     classes: int = 0
     slot_counts: Sequence[int] = ()
 
-    def mapped(self, change: Callable[[Blocks], Blocks]) -> "TrainingSet":
-        """The blocks that `change` gives, packed in single precision for repeated `total`s."""
+    def mapped(
+        self, change: Callable[[Blocks], Blocks], precision: type = np.float32
+    ) -> "TrainingSet":
+        """The blocks that `change` gives, packed in this `precision` for repeated `total`s."""
         as_blocks = self._reader()
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for x, y in change(as_blocks(batches)):
-                cells = len(x), x.astype(np.float32).tobytes(), y.astype(np.float64).tobytes()
-                yield pa.record_batch([[cell] for cell in cells], ["height", "x", "y"])
+                arrays = x.indices, x.values.astype(precision), y.astype(np.float64)
+                cells = len(x), x.slots, *(array.tobytes() for array in arrays)
+                yield pa.record_batch([[cell] for cell in cells], _PACKED_COLUMNS)
 
-        return _PackedBlocks(self.rows.mapInArrow(pack, "height long, x binary, y binary"))
+        schema = "height long, slots long, indices binary, values binary, targets binary"
+        return _PackedBlocks(self.rows.mapInArrow(pack, schema), precision=precision)
 
     def total(self, per_partition: Callable[[Blocks], np.ndarray | int], values: int) -> np.ndarray:
         """The sum over all partitions of an array of about `values` elements, flattened.
 
-        `per_partition` returns 0 for a partition without rows, as the built-in `sum` does.
+        `per_partition` may return 0 for a partition without rows, as the built-in `sum` does.
         """
         as_blocks = self._reader()
 
@@ -82,14 +86,13 @@ class TrainingSet:
             parts = math.ceil(parts / fan_in)
             sums = sums.repartition(parts).mapInArrow(merged_sums, "part binary")
         collected = [np.frombuffer(row.part) for row in sums.collect()]
-        if not collected:
-            raise ValueError("There are no rows to train on")
+        require_rows(len(collected))
         return sum(collected)
 
     def _reader(self) -> Callable[[Iterator[pa.RecordBatch]], Blocks]:
         """How tasks read rows. Targets are the label, or one 0/1 column per class."""
         classes, slot_counts = self.classes, self.slot_counts
-        height = math.ceil(BLOCK_VALUES / (1 + classes + sum(slot_counts)))
+        height = math.ceil(BLOCK_VALUES / (1 + classes))
 
         def as_blocks(batches: Iterator[pa.RecordBatch]) -> Blocks:
             for batch in batches:
@@ -97,7 +100,7 @@ class TrainingSet:
                     part = batch.slice(start, height)
                     labels = part["label"].to_numpy()[:, None]
                     targets = labels == np.arange(classes) if classes else labels
-                    features = expand_slots(to_matrix(part["features"]), slot_counts)
+                    features = SparseRows.of(to_matrix(part["features"]), slot_counts)
                     yield features, targets.astype(np.float64)
 
         return as_blocks
@@ -106,36 +109,42 @@ class TrainingSet:
     def _partitions(self) -> int:
         return self.rows.rdd.getNumPartitions()
 
+    @property
+    def slots(self) -> int:
+        return sum(self.slot_counts)
+
     @cached_property
     def width(self) -> int:
         """The number of features, or 0 if there are no rows."""
         first = self.rows.selectExpr("size(features)").first()
-        return first[0] + sum(self.slot_counts) - len(self.slot_counts) if first else 0
+        return first[0] + self.slots - len(self.slot_counts) if first else 0
 
     @cached_property
     def summary(self) -> Summary:
         """Means and variances, from one pass."""
+        require_rows(self.width)
+        slots, size = self.slots, self.width + max(self.classes, 1) + 1
 
         def moments(blocks: Blocks) -> np.ndarray:
-            joined = (np.column_stack([np.ones(len(x)), x, y]) for x, y in blocks)
-            return sum(np.stack([block.sum(axis=0), (block**2).sum(axis=0)]) for block in joined)
-
-        sums = self.total(moments, 2 * (self.width + self.classes + 2)).reshape(2, -1)
-        rows = int(sums[0, 0])
-        mean, mean_square = sums[:, 1:] / rows
+            sums, squares = totals = np.zeros((2, size))
+            for x, y in blocks:
+                joined = x.with_values(np.column_stack([x.values, y, np.ones(len(x))]))
+                joined.add_transposed(sums, np.ones(len(x)))
+                squares[slots:] += (joined.values**2).sum(axis=0)
+            squares[:slots] = sums[:slots]
+            return totals
+
+        sums = self.total(moments, 2 * size).reshape(2, -1)
+        rows = int(sums[0, -1])
+        mean, mean_square = sums[:, :-1] / rows
         variance, cut = np.maximum(mean_square - mean**2, 0), self.width
         return Summary(rows, mean[:cut], variance[:cut], mean[cut:], variance[cut:])
 
-    @cached_property
-    def cross_products(self) -> np.ndarray:
-        """Z'Z for Z = [1, features, label], from which every linear model can be solved."""
-        size = self.width + 2
-
-        def products(blocks: Blocks) -> np.ndarray:
-            joined = (np.column_stack([np.ones(len(x)), x, y]) for x, y in blocks)
-            return sum(block.T @ block for block in joined)
-
-        return self.total(products, size * size).reshape(size, size)
+    def sample(self, count: int) -> SparseRows:
+        """The distinct features of `count` random rows, the same however the rows are laid out."""
+        drawn = self.rows.orderBy("draw").limit(count).select("features").toArrow()
+        require_rows(len(drawn))
+        return SparseRows.of(np.unique(to_matrix(drawn["features"]), axis=0), self.slot_counts)
 
     def shuffled(self, shards: int) -> "TrainingSet":
         """The rows in random shards and random order, the same however the input was laid out."""
@@ -143,15 +152,30 @@ class TrainingSet:
         return replace(self, rows=dealt)
 
 
+_PACKED_COLUMNS = ["height", "slots", "indices", "values", "targets"]
+
+
+@dataclass(frozen=True)
 class _PackedBlocks(TrainingSet):
+    precision: type = np.float32
+
     def _reader(self) -> Callable[[Iterator[pa.RecordBatch]], Blocks]:
-        return _unpack_blocks
+        kinds = np.int64, self.precision, np.float64
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Blocks:
+            for height, slots, *cells in (row for batch in batches for row in zip(*batch.columns)):
+                indices, values, targets = (
+                    np.frombuffer(cell.as_buffer(), kind).reshape(height.as_py(), -1)
+                    for cell, kind in zip(cells, kinds)
+                )
+                yield SparseRows(indices, values.astype(np.float64), slots.as_py()), targets
 
+        return unpack
 
-def _unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Blocks:
-    for height, x, y in (row for batch in batches for row in zip(*batch.columns)):
-        features = np.frombuffer(x.as_buffer(), np.float32).reshape(height.as_py(), -1)
-        yield features.astype(np.float64), np.frombuffer(y.as_buffer()).reshape(len(features), -1)
+
+def require_rows(count: int) -> None:
+    if not count:
+        raise ValueError("There are no rows to train on")
 
 
 def warn_unless_converged(converged: bool, effort: str) -> None:
@@ -169,14 +193,25 @@ def _packed(total: np.ndarray | int) -> Iterator[pa.RecordBatch]:
 class ArrayModel:
     """A fitted model whose fields are NumPy arrays and plain numbers."""
 
-    def evaluate(self, features: np.ndarray) -> np.ndarray:
+    def evaluate(self, features: SparseRows | np.ndarray) -> np.ndarray:
         """The predicted value or class code of each row."""
         raise NotImplementedError
 
+    def slot_weights(self, slots: int) -> np.ndarray:
+        """A row for each slot. A model sees its slots only through the sum of their rows."""
+        return np.zeros((slots, 0))
+
+    def on_slot_sums(self, slots: int) -> "ArrayModel":
+        """The same model for features that have that sum in place of the slots."""
+        raise NotImplementedError
+
     def predict(
         self, frame: DataFrame, output: str = "prediction", slot_counts: Sequence[int] = ()
     ) -> DataFrame:
-        """Add the prediction for each row's `features`; null where they are null."""
+        """Add the prediction for each row's `features`; null where they are null.
+
+        This broadcasts the model. `Model.predict` first checks the part that grows with the data.
+        """
         kind, shared = type(self), frame.sparkSession.sparkContext.broadcast(self._values())
 
         def predictions(features: pa.Array) -> pa.Array:
@@ -189,28 +224,47 @@ class ArrayModel:
 
         return frame.withColumn(output, F.arrow_udf(predictions, "double")("features"))
 
-    def _values(self) -> dict[str, np.ndarray]:
-        return {field.name: getattr(self, field.name) for field in fields(self)}
-
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the fields to `<path>.npz`."""
-        buffer = io.BytesIO()
-        np.savez(buffer, **self._values())
-        Location(spark, f"{path}.npz").write(buffer.getvalue())
+        save_arrays(spark, f"{path}.npz", self._values())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ArrayModel":
         """The model that was saved at `path`."""
-        arrays = np.load(io.BytesIO(Location(spark, f"{path}.npz").read()), allow_pickle=False)
-        return cls(**{name: array[()] for name, array in arrays.items()})
+        return cls(**load_arrays(spark, f"{path}.npz"))
+
+    def _values(self) -> dict[str, np.ndarray]:
+        return {field.name: getattr(self, field.name) for field in fields(self)}
+
+
+class Untrained(ArrayModel):
+    """What stands in for a model when there was nothing to learn from. It predicts null."""
+
+    def predict(
+        self, frame: DataFrame, output: str = "prediction", slot_counts: Sequence[int] = ()
+    ) -> DataFrame:
+        return frame.withColumn(output, F.lit(None).cast("double"))
+
+
+def save_arrays(spark: SparkSession, path: str, arrays: Mapping[str, np.ndarray]) -> None:
+    """Write arrays and plain numbers as one `.npz` file."""
+    buffer = io.BytesIO()
+    np.savez(buffer, **arrays)
+    Location(spark, path).write(buffer.getvalue())
+
+
+def load_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
+    """What `save_arrays` wrote."""
+    arrays = np.load(io.BytesIO(Location(spark, path).read()), allow_pickle=False)
+    return {name: array[()] for name, array in arrays.items()}
 
 
 def _in_blocks(model: ArrayModel, features: np.ndarray, slot_counts: Sequence[int]) -> np.ndarray:
     # Matrix products differ in their last bits between shapes. Blocks of one shape give equal rows
     # equal predictions, and they bound memory.
-    padded = np.pad(features, [(0, -len(features) % PREDICTION_BLOCK_ROWS), (0, 0)])
+    padded = np.pad(features, [(0, -len(features) % PREDICTION_BLOCK_ROWS), (0, 0)], "edge")
     blocks = np.split(padded, len(padded) // PREDICTION_BLOCK_ROWS)
-    predictions = [model.evaluate(expand_slots(block, slot_counts)) for block in blocks]
+    predictions = [model.evaluate(SparseRows.of(block, slot_counts)) for block in blocks]
     return np.concatenate(predictions)[: len(features)]
 
 

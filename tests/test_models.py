@@ -17,15 +17,16 @@ from ganttry.sources.csv import read_csv
 from tests.support import assert_same_rows, dicts, frame, rows, write_files
 
 
-def training_set(spark, x, y, classes=0, partitions=2):
+def training_set(spark, x, y, classes=0, partitions=2, slot_counts=()):
     table = frame(spark, "id long, features array<double>, label double", zip(range(len(x)), x, y))
     drawn = table.selectExpr("xxhash64(id) AS draw", "features", "label")
-    return TrainingSet(stage(drawn.repartition(partitions)), classes)
+    return TrainingSet(stage(drawn.repartition(partitions)), classes, slot_counts)
 
 
-def predicted(spark, predictor, x):
+def predicted(spark, predictor, x, slot_counts=()):
     table = frame(spark, "id long, features array<double>", enumerate(x))
-    return np.array([value for _, value in rows(predictor.predict(table), "id", "prediction")])
+    guesses = rows(predictor.predict(table, slot_counts=slot_counts), "id", "prediction")
+    return np.array([value for _, value in guesses])
 
 
 def trees_of(forest):
@@ -95,8 +96,10 @@ def test_least_squares_copes_with_collinear_and_surplus_features(spark):
 def test_partial_sums_add_up_through_a_tree(spark, points, monkeypatch):
     monkeypatch.setattr(training, "MAX_MERGED_BYTES", 1)
     data = training_set(spark, points, points[:, 0], partitions=5)
-    joined = np.column_stack([np.ones(len(points)), points, points[:, 0]])
-    assert data.cross_products == pytest.approx(joined.T @ joined)
+    products = data.total(lambda blocks: sum(x.cross_products() for x, _ in blocks), 4)
+    assert products == pytest.approx((points.T @ points).ravel())
+    assert data.summary.rows == len(points)
+    assert data.summary.target_variance == pytest.approx([points[:, 0].var()])
 
 
 @pytest.mark.parametrize("is_classifier", [False, True])
@@ -148,7 +151,7 @@ def test_a_network_trains_on_every_row_and_on_over_a_thousand_types(spark, outpu
     documents = spark.range(1001).selectExpr("id AS doc_no", names, "'type ' || id AS doc_type")
     saved = document_types.train_classifier(spark, documents, HashingEncoder(64), output, "MLP")
     model = Model.load(spark, saved)
-    assert model.predictor.trained_rows == len(model.labels) == 1001
+    assert model.predictor.trained_rows == model.labels.count() == 1001
     blank = documents.selectExpr("doc_no", "file_name", "string(NULL) AS doc_type")
     release = document_types.fill_missing_types(spark, saved, blank, f"{output}/types")
     filled = release.table("types")
@@ -258,6 +261,31 @@ def test_a_korean_document_list_is_classified_from_csv(spark, tmp_path, encoder,
     assert held_out.count() == 4
     for number, name, kind, guess in rows(held_out):
         assert lines[int(number)].endswith(kind) and (name, guess) == (f"{kind} pdf", kind)
-    assert len(trees_of(Model.load(spark, f"{output}/model").predictor)) == 500
+    assert document_types.describe_forest(spark, f"{output}/model").count() == 500
     accuracy = release.table("report").where("row_kind = 'accuracy'")
     assert rows(accuracy, "f1_score", "support") == [(1, 4)]
+
+
+@pytest.mark.parametrize("labelled", [[], [(1, "도면.pdf", "도면")]])
+def test_document_jobs_are_defined_without_rows_to_train_on(spark, encoder, output, labelled):
+    listed = frame(spark, "doc_register", [*labelled, (2, "보고서.pdf"), (3, None, "도면")])
+    compared = document_types.compare_classifiers(spark, listed, encoder, output).table("report")
+    assert rows(compared) == [(m, 0, len(labelled), None, None, None) for m in sorted(CLASSIFIERS)]
+    evaluation = document_types.classify_documents(spark, listed, encoder, output)
+    assert rows(evaluation.table("predictions")) == []
+    assert rows(document_types.read_results(evaluation)) == []
+
+
+def test_a_classifier_without_types_predicts_null(spark, encoder, output):
+    listed = frame(spark, "doc_register", [(2, "보고서.pdf")])
+    saved = document_types.train_classifier(spark, listed, encoder, output)
+    filled = document_types.fill_missing_types(spark, saved, listed, f"{output}/types")
+    assert rows(filled.table("types")) == [(2, "보고서 pdf", None)]
+    polled = document_types.poll_forest(spark, saved, listed, f"{output}/votes").table("votes")
+    assert rows(polled) == rows(document_types.describe_forest(spark, saved)) == []
+
+
+def test_risk_methods_are_compared_without_rows(spark, encoder, output):
+    compared = risk_models.compare_risk_models(spark, frame(spark, "risks", []), encoder, output)
+    expected = [(name, 0, 0, None, None, place) for place, name in enumerate(sorted(REGRESSORS), 1)]
+    assert rows(compared.table("report")) == expected
