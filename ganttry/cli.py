@@ -35,6 +35,7 @@ from ganttry.plans.catalog import QUERIES
 from ganttry.session import build_session
 from ganttry.sources.csv import table_or_csv
 from ganttry.sources.files import arrivals, read_files, watch_files
+from ganttry.sources.listing import list_files
 from ganttry.sources.releases import Release, publish
 from ganttry.sources.service import HttpService
 from ganttry.sources.sql import SqlDatabase
@@ -68,6 +69,12 @@ def convert(spark, source, output, lang="en", rule="parent", folder_per=()):
     return schedules.convert_exports(spark, source, output, lang, rule, folder_per)
 
 
+@command
+def list_inbox(spark, source, output, pattern="*"):
+    """List the files of a folder with their sizes and times, empty ones included."""
+    return publish(spark, output, {"files": list_files(spark, source, pattern)})
+
+
 @command
 def update_store(spark, source, store, lang="en"):
     """Merge a folder of exports into the store of each project's newest activities."""
@@ -226,6 +233,13 @@ def fill_types(spark, model, documents, output, encoder=None):
     return document_types.fill_missing_types(spark, model, source, output, text_encoder)
 
 
+@command
+def poll_forest(spark, model, documents, output, encoder=None):
+    """Store how the trees of a saved forest vote on every unlabelled document in a list."""
+    source, text_encoder = _table_or_path(spark, documents), _encoder(spark, encoder)
+    return document_types.poll_forest(spark, model, source, output, text_encoder)
+
+
 @command
 def query(spark, name, folder, output=None):
     """Run a ready-made query over a folder of the standard tables, and show or store its result."""

@@ -28,6 +28,11 @@ def doc_name_features(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.prepare_documents(spark, *_job_arguments(spark, folder)).table("documents")
 
 
+def doc_type_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table of type codes, with the documents whose code decodes to each type."""
+    return jobs.count_types(jobs.prepare_documents(spark, *_job_arguments(spark, folder)))
+
+
 def doc_type_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted types from a random forest of 500 trees, the default method."""
     return _predictions(spark, folder, "RF")
@@ -68,6 +73,18 @@ def doc_type_fill_missing(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.fill_missing_types(spark, model_folder, documents, f"{output}/types").table("types")
 
 
+def doc_type_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """How the 500 trees of a saved forest divide on every unlabelled document."""
+    documents, encoder, output = _job_arguments(spark, folder)
+    model_folder = jobs.train_classifier(spark, documents, encoder, output)
+    return jobs.poll_forest(spark, model_folder, documents, f"{output}/votes").table("votes")
+
+
+def doc_forest_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """The size and depth of every tree of the forest that learns from all labelled documents."""
+    return jobs.describe_forest(spark, jobs.train_classifier(spark, *_job_arguments(spark, folder)))
+
+
 def doc_filing_report(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall and F1 of the uploaders' chosen types against the checked ones."""
     return classification_report(load(spark, folder, "doc_register"), "doc_type", "filed_type")

@@ -1,4 +1,9 @@
-"""The filing report stated in DuckDB SQL, which the tests compare it with."""
+"""The document queries that DuckDB SQL can state, which the tests compare them with."""
+
+DOC_TYPE_CODES = """
+SELECT (row_number() OVER (ORDER BY doc_type) - 1)::INTEGER AS type_code, doc_type,
+    count(*) AS row_count
+FROM doc_register WHERE file_name IS NOT NULL AND doc_type IS NOT NULL GROUP BY doc_type"""
 
 DOC_FILING_REPORT = """
 WITH used AS (SELECT * FROM doc_register WHERE doc_type IS NOT NULL AND filed_type IS NOT NULL),

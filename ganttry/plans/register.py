@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ganttry.common.workspace import checkpoint, scratch_path
-from ganttry.jobs.risk_models import DEFAULT_PLAN, RISK_FEATURES, store_features
+from ganttry.jobs.risk_models import DEFAULT_PLAN, PLAN_WITH_BOARDS, RISK_FEATURES, store_features
 from ganttry.operators import profiling
 from ganttry.operators.splitting import train_test_split
 from ganttry.plans.inputs import cleaned_risks, lexicon_encoder
+from ganttry.sources.releases import Release
 from ganttry.sources.tables import load, load_as_stored
 
 
@@ -43,3 +44,20 @@ def risk_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The model features of every complete risk: category slots, text vectors and cost share."""
     risks, output = load(spark, folder, "risks"), scratch_path(spark, "features")
     return store_features(risks, lexicon_encoder(spark, folder), output).table("features")
+
+
+def risk_sparse_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The same features with a slot for each board too, as the indices and values other than 0."""
+    stored = _features_with_boards(spark, folder).table("features")
+    return stored.select("risk_id", "features.*", "unseen_count")
+
+
+def risk_category_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored dictionary that says which category value each of those indices stands for."""
+    return _features_with_boards(spark, folder).table("slots")
+
+
+def _features_with_boards(spark: SparkSession, folder: str) -> Release:
+    risks, encoder = load(spark, folder, "risks"), lexicon_encoder(spark, folder)
+    output = scratch_path(spark, "features")
+    return store_features(risks, encoder, output, PLAN_WITH_BOARDS, sparse=True)

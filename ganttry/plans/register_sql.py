@@ -38,6 +38,24 @@ GROUP BY column_name, category"""
 
 RISK_TRAINING_ROWS = f"WITH {_STAGES} SELECT * FROM complete"
 
+RISK_CATEGORY_SLOTS = f"""
+WITH {_STAGES},
+by_board AS (
+    SELECT risk_id, board_id FROM by_type QUALIFY count(*) OVER (PARTITION BY board_id) >= 5),
+known AS (
+    SELECT DISTINCT column_name, category,
+        list_position(
+            ['regions', 'risk_category', 'stakeholder', 'risk_type', 'board_id'], column_name
+        ) AS block
+    FROM (
+        UNPIVOT (FROM complete JOIN by_board USING (risk_id) WHERE board_id IS NOT NULL)
+        ON regions, risk_category, stakeholder, risk_type, board_id
+        INTO NAME column_name VALUE category))
+SELECT column_name, category,
+    (row_number() OVER (PARTITION BY block ORDER BY category) - 1)::INTEGER AS slot,
+    (row_number() OVER (ORDER BY block, category) - 1)::INTEGER AS position
+FROM known"""
+
 RISK_STAGE_COUNTS = f"""
 WITH {_STAGES}
 SELECT 0 AS stage_no, 'loaded' AS stage, count(*) AS row_count FROM risks

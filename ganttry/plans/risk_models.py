@@ -8,8 +8,10 @@ from ganttry.common.scaling import spread
 from ganttry.common.workspace import scratch_path
 from ganttry.jobs import risk_models as jobs
 from ganttry.jobs.risk_scores import error_by_group, score_risks
+from ganttry.models.features import FeatureColumns
 from ganttry.models.grouped import score_per_group
 from ganttry.operators.cleaning import is_missing, select_rename
+from ganttry.operators.embedding import HashingEncoder
 from ganttry.plans.inputs import MAIN_BOARD, as_stream, cleaned_risks, lexicon_encoder
 from ganttry.sources.tables import load
 from ganttry.streaming import requests
@@ -92,6 +94,29 @@ def score_risks_by_board(spark: SparkSession, folder: str) -> DataFrame:
     return scored.selectExpr("key AS risk_id", "`group` AS board_id", "score")
 
 
+def risk_rating_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each board and category value adds to a rating, all else being equal.
+
+    It shows, for one, which boards rate the same kind of risk higher than others do.
+    """
+    plan, encoder = jobs.PLAN_WITH_BOARDS, lexicon_encoder(spark, folder)
+    rows = plan.clean(load(spark, folder, "risks"))
+    return jobs.category_effects(jobs.fit_on_all_rows(rows, encoder, "KR", plan))
+
+
+def task_hours_norms(spark: SparkSession, folder: str) -> DataFrame:
+    """Each task's planned hours beside what least squares expects of its code and its project.
+
+    Both categories grow with the portfolio, so this model has thousands of collinear slots.
+    """
+    features = FeatureColumns(categories=("project", "task_code"))
+    plan = jobs.TrainingPlan(features, "target_drtn_hr_cnt", "row_id", min_category_rows=1)
+    tasks = load(spark, folder, "xer_task").select(plan.key, *features.names, plan.label)
+    rows = plan.clean(tasks.where(f"abs({plan.label}) < double('inf')"))
+    model = jobs.fit_on_all_rows(rows, HashingEncoder(), "LR", plan)
+    return model.transform(rows, "expected_hours").drop("unseen_count")
+
+
 def risk_error_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """How well the ridge model fits the recorded ratings of each region."""
     rows = cleaned_risks(spark, folder)

@@ -42,6 +42,12 @@ def doc_name_features(tables):
         }
 
 
+@exact
+def doc_type_codes(tables):
+    for (code, kind), rows in grouped(doc_name_features(tables), "type_code", "doc_type").items():
+        yield {"type_code": code, "doc_type": kind, "row_count": len(rows)}
+
+
 @exact
 def doc_filing_report(tables):
     pairs = [(row["doc_type"], row["filed_type"]) for row in tables["doc_register"]]
@@ -105,6 +111,26 @@ def doc_type_fill_missing(tables, result):
         assert np.mean([chosen == guess for chosen, guess in filed if chosen is not None]) >= 0.5
 
 
+@judged
+def doc_type_votes(tables, result):
+    winners = []
+    for ballots in grouped(result, "doc_no").values():
+        assert sum(present(ballots, "votes")) == 500
+        assert len(grouped(ballots, "voted_type")) == len(ballots)
+        winner = min(ballots, key=lambda ballot: (-ballot["votes"], ballot["voted_type"]))
+        winners.append({**winner, "predicted_type": winner["voted_type"]})
+    doc_type_fill_missing(tables, winners)
+
+
+@judged
+def doc_forest_trees(tables, result):
+    names = len(grouped(doc_name_features(tables), "clean_name"))
+    assert sorted(present(result, "tree")) == list(range(500))
+    for tree in result:
+        assert tree["node_count"] == 2 * tree["leaf_count"] - 1
+        assert tree["depth"] < tree["leaf_count"] <= min(names, 2 ** tree["depth"])
+
+
 @judged
 def doc_type_report(tables, result):
     lines, rows = grouped(result, "row_kind"), len(doc_name_features(tables))

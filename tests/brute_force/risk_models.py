@@ -42,7 +42,7 @@ def stages(tables):
 class Features:
     def __init__(self, tables, rows, names=INPUTS):
         self.tables, self.names = tables, names
-        categories = [name for name in names if name in CATEGORIES]
+        categories = [name for name in names if name in (*CATEGORIES, "board_id")]
         self.slots = {name: sorted(set(present(rows, name))) for name in categories}
 
     def __call__(self, row):
@@ -168,6 +168,57 @@ def risk_feature_vectors(tables):
             yield {"risk_id": risk["risk_id"], **encoded}
 
 
+@cache
+def features_with_boards(tables):
+    names = (*CATEGORIES, "board_id", *TEXTS, "cost_share")
+    common = without_rare(stages(tables)[-2], "board_id")
+    rows = [row for row in common if is_complete(row, [*names, "risk_rating"])]
+    return rows, Features(tables, rows, names)
+
+
+@exact
+def risk_sparse_features(tables):
+    _, features = features_with_boards(tables)
+    for risk in tables["risks"]:
+        if is_complete(risk, features.names):
+            vector = features(risk)
+            yield {
+                "risk_id": risk["risk_id"],
+                "size": len(vector),
+                "indices": np.flatnonzero(vector).tolist(),
+                "values": vector[vector != 0].tolist(),
+                "unseen_count": features.unseen(risk),
+            }
+
+
+@exact
+def risk_category_slots(tables):
+    slots = features_with_boards(tables)[1].slots
+    entries = [(name, value, slot) for name in slots for slot, value in enumerate(slots[name])]
+    for position, (name, value, slot) in enumerate(entries):
+        yield {"column_name": name, "category": value, "slot": slot, "position": position}
+
+
+@exact
+def risk_rating_effects(tables):
+    rows, features = features_with_boards(tables)
+    weights = ridge(features.matrix(rows), ratings(rows))
+    for slot in risk_category_slots(tables):
+        yield {**pick(slot, "column_name category"), "effect": weights[slot["position"]]}
+
+
+@judged
+def task_hours_norms(tables, result):
+    names = "row_id project task_code target_drtn_hr_cnt"
+    tasks = [pick(row, names) for row in tables["xer_task"] if is_complete(row, names.split())]
+    tasks = [task for task in tasks if math.isfinite(task["target_drtn_hr_cnt"])]
+    assert grouped(tasks, "row_id") == grouped([pick(row, names) for row in result], "row_id")
+    blocks = (np.array(present(result, name)) for name in ("project", "task_code"))
+    x = np.hstack([values[:, None] == np.unique(values) for values in blocks]).astype(float)
+    weights = np.linalg.pinv(x.T @ x, 1e-10, True) @ x.T @ present(result, "target_drtn_hr_cnt")
+    assert np.abs(x @ weights - present(result, "expected_hours")).max() < 1e-4
+
+
 @judged
 def risk_model_linear(tables, result):
     def least_squares(x, y, new_x):
