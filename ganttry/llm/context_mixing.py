@@ -18,8 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from ganttry.common.sharing import Shared
 from ganttry.llm.arrays import bounds_of, ranges
-from ganttry.llm.tasks import Columns, Shared, chunks, map_partitions, whole_text, with_measures
+from ganttry.llm.tasks import Columns, chunks, map_partitions, whole_text, with_measures
 from ganttry.llm.texts import Texts
 
 # For each predictor, the bytes of its context and the bits of their hash.

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ganttry.common.scaling import skew_join
+from ganttry.common.sharing import Shared
 from ganttry.common.workspace import stage
 from ganttry.functions.core import column
 from ganttry.llm.arrays import (
@@ -38,7 +39,7 @@ from ganttry.llm.decisions import (
     stage_lookup,
     with_decisions,
 )
-from ganttry.llm.tasks import Columns, Shared, chunks, map_partitions, whole_text
+from ganttry.llm.tasks import Columns, chunks, map_partitions, whole_text
 from ganttry.llm.texts import DIGIT, IDEOGRAPH, MARK, UPPER, Texts
 
 LITERAL, NUMBER, NAME, UNIT = range(4)

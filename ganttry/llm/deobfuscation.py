@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ganttry.common.sharing import Shared
 from ganttry.llm.arrays import bounds_of, owners_of, ranges, run_starts, shifted
-from ganttry.llm.tasks import Columns, Shared, chunks, map_partitions, whole_text, with_measures
+from ganttry.llm.tasks import Columns, chunks, map_partitions, whole_text, with_measures
 from ganttry.llm.texts import MARK, Texts, kind_of
 
 # Characters and the letters that they are written for.

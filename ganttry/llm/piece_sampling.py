@@ -20,10 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ganttry.common.sharing import Shared
 from ganttry.functions.core import column
 from ganttry.llm.arrays import bounds_of, from_lists, mix, to_lists
 from ganttry.llm.piece_lattice import Lattice, Pieces
-from ganttry.llm.tasks import Columns, Shared, map_chunks, whole_text
+from ganttry.llm.tasks import Columns, map_chunks, whole_text
 from ganttry.llm.texts import Texts
 
 _SAMPLES = """

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-import pickle
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from typing import Any, Generic, TypeVar
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ganttry.functions.core import ColumnLike, column
+from ganttry.functions.core import ColumnLike, column, once
 from ganttry.llm.arrays import run_starts
 
 CHUNK_BYTES = 1 << 20
@@ -25,21 +23,6 @@ CHUNK_BYTES = 1 << 20
 _ROW_BYTES = 64
 
 Columns = Mapping[str, Any]
-Value = TypeVar("Value")
-
-
-class Shared(Generic[Value]):
-    """A value of bounded size that each Python worker unpacks once and keeps between tasks."""
-
-    def __init__(self, spark: SparkSession, value: Value):
-        self._broadcast = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
-
-    def get(self) -> Value:
-        held = self._broadcast.value
-        if "value" not in held:
-            held["value"] = pickle.loads(held["pickled"])
-            del held["pickled"]
-        return held["value"]
 
 
 def whole_text(text: ColumnLike) -> Column:
@@ -94,8 +77,12 @@ def with_measures(
     measure: Callable[[pa.Array], Columns],
     schema: str,
     size: int = CHUNK_BYTES,
+    prefix: str = "",
 ) -> DataFrame:
-    """`docs` with the columns that `measure` gives for each text. Only texts go to Python."""
+    """`docs` with the columns that `measure` gives for each text, their names after `prefix`.
+
+    Only the texts go to Python.
+    """
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
@@ -105,12 +92,10 @@ def with_measures(
         _release_memory()
         return pa.concat_batches(measured).to_struct_array()
 
-    # Marked as nondeterministic so that a later filter does not compute it a second time.
-    function = F.arrow_udf(measure_texts, fields).asNondeterministic()
-    held = unused_name()
+    function, held = F.arrow_udf(measure_texts, fields), unused_name()
     return (
-        docs.withColumn(held, function(whole_text(text_col)))
-        .withColumns({name: F.col(held)[name] for name in fields.names})
+        docs.withColumn(held, once(function(whole_text(text_col))))
+        .withColumns({prefix + name: F.col(held)[name] for name in fields.names})
         .drop(held)
     )
 

@@ -87,7 +87,7 @@ class Texts:
     def wide_characters(self) -> tuple[np.ndarray, np.ndarray, list[str]]:
         """The characters beyond ASCII: their places, and their numbers in a list of them."""
         places = np.flatnonzero(self.data >= 0xC0)
-        spellings = self.octets[places] & _LOW_BYTES[self._widths(places)]
+        spellings = self.octets[places] & _LOW_BYTES[self.widths(places)]
         codes, firsts = number_distinct(spellings)
         characters = spellings[firsts].tobytes().replace(b"\0", b"").decode()
         return places, codes, list(characters)
@@ -96,7 +96,7 @@ class Texts:
         """For each byte, the kind of the character that it belongs to."""
         kinds = np.frombuffer(bytearray(self.data).translate(_ASCII_KINDS), np.uint8)
         places, codes, characters = self.wide_characters()
-        widths = self._widths(places)
+        widths = self.widths(places)
         wide_kinds = np.array([kind_of(character) for character in characters], np.uint8)
         kinds[ranges(places, widths)] = np.repeat(wide_kinds[codes], widths)
         return kinds
@@ -120,7 +120,8 @@ class Texts:
         """The lines that are not empty."""
         return self.runs(self.data != 0x0A)
 
-    def _widths(self, places: np.ndarray) -> np.ndarray:
+    def widths(self, places: np.ndarray) -> np.ndarray:
+        """The bytes of the characters beyond ASCII that start at these places."""
         first = self.data[places]
         return 2 + (first >= 0xE0) + (first >= 0xF0)
 

@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ganttry.common.scaling import estimated_bytes, task_count
+from ganttry.common.sharing import Shared
 from ganttry.common.storage import Location, task_file_system
 from ganttry.common.workspace import stage
 from ganttry.functions.core import column
 from ganttry.llm.arrays import run_starts, to_lists
 from ganttry.llm.bit_packing import BLOCK_IDS, ShardReader, ShardWriter, bits_for
-from ganttry.llm.tasks import Columns, Shared, chunks, map_partitions, whole_text
+from ganttry.llm.tasks import Columns, chunks, map_partitions, whole_text
 from ganttry.llm.texts import split_bytes
 from ganttry.llm.vocabularies import Vocabulary
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ganttry.common.sharing import Shared
 from ganttry.common.workspace import discard, stage
 from ganttry.llm.arrays import (
     GOLDEN,
@@ -26,7 +27,7 @@ from ganttry.llm.arrays import (
     to_lists,
 )
 from ganttry.llm.deobfuscation import CharacterModel, train_character_model
-from ganttry.llm.tasks import Columns, Shared, map_chunks, with_measures
+from ganttry.llm.tasks import Columns, map_chunks, with_measures
 from ganttry.llm.texts import DIGIT, Texts
 from ganttry.llm.training import at_most, fit_lasso, labelled_texts, sigmoid
 

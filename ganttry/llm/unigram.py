@@ -14,9 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ganttry.common.sharing import Shared
 from ganttry.common.workspace import stage
 from ganttry.llm.arrays import run_starts, sums, to_lists
-from ganttry.llm.tasks import Columns, Shared, chunks, map_chunks, map_partitions, whole_text
+from ganttry.llm.tasks import Columns, chunks, map_chunks, map_partitions, whole_text
 from ganttry.llm.texts import Texts
 
 # As a word, this byte is the end token: no UTF-8 text has it.
