@@ -4,13 +4,15 @@ Queries that learn hold out a fixed share of the documents, so that their scores
 Vocabulary files come from the folder that `TOKENIZER_DIR` names.
 """
 
-from __future__ import annotations
-
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ganttry.common.scaling import spread
 from ganttry.common.workspace import scratch_path
+from ganttry.llm.arrays import from_lists
+from ganttry.llm.byte_bpe import decode_ids, encode_texts
+from ganttry.llm.byte_ranks import ByteRanks
 from ganttry.llm.context_mixing import score_by_mixing, train_context_model
 from ganttry.llm.decisions import stage_lookup
 from ganttry.llm.decontamination import find_leaks, mark_leaks
@@ -18,20 +20,24 @@ from ganttry.llm.fertility import judge_fertility
 from ganttry.llm.jaccard_join import near_duplicate_groups
 from ganttry.llm.language_id import identify_language, train_language_model
 from ganttry.llm.line_dedup import remove_aligned_blocks
+from ganttry.llm.periodic_runs import collapse_runs
 from ganttry.llm.piece_lattice import Pieces
 from ganttry.llm.piece_sampling import sample_segmentations
 from ganttry.llm.rule_ensemble import score_quality, train_rule_ensemble
 from ganttry.llm.tasks import whole_text
+from ganttry.llm.texts import split_bytes
 from ganttry.llm.token_files import read_token_files, write_token_files
 from ganttry.llm.toxicity import score_toxicity, train_toxicity_model
 from ganttry.llm.unigram import count_words, unigram_scores
 from ganttry.llm.vocabularies import Vocabulary, tokenizer_file
+from ganttry.llm.whitening import fit_whitening, measure_moments, whiten
 from ganttry.sources.tables import load_as_stored
 
-PIECE_MODEL = "piece_bpe_32k.model"
+PIECE_MODEL, BYTE_RANKS = "piece_bpe_32k.model", "byte_bpe_50k.tiktoken"
 PACKING_VOCABULARY, PACKING_END_ID = "word_bpe_49k.json", 1
 FERTILITY_VOCABULARIES = (PIECE_MODEL, "byte_bpe_multi_50k.tiktoken")
 MIN_QUALITY, MIN_TOXICITY = 0.7, 0.5
+COMPONENTS = 32
 
 # Spark reads files in splits of at least this size.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -122,6 +128,25 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "text", "n_removed_lines")
 
 
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's byte-level BPE ids and the bytes that they decode to, as checksums."""
+    ranks = ByteRanks.load(tokenizer_file(BYTE_RANKS))
+
+    def little_endian(lists: pa.Array) -> pa.Array:
+        ids, bounds = from_lists(lists)
+        return split_bytes(ids.astype("<u4"), 4 * bounds).cast(pa.binary())
+
+    def checksums(encoded: DataFrame) -> DataFrame:
+        return decode_ids(encoded, ranks).select(
+            "doc_id",
+            F.size("ids").cast("long").alias("n_tokens"),
+            F.sha2(F.arrow_udf(little_endian, "binary")("ids"), 256).alias("ids_sha256"),
+            F.sha2("decoded", 256).alias("decoded_sha256"),
+        )
+
+    return encode_texts(load_documents(spark, folder), ranks, then=checksums)
+
+
 ALL = (
     benchmark_leaks,
     context_mixing_scores,
@@ -133,9 +158,61 @@ ALL = (
     fertility_verdicts,
     sampled_segmentations,
     deduplicated_lines,
+    byte_bpe_round_trip,
 )
 
 
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the one that repeats most often, and checksums.
+
+    Those are of all runs as lines of `start,length,period`, and of the collapsed text.
+    """
+    steepest = """reduce(runs, get(runs, 0), (best, run) ->
+        if(run.length * best.period > best.length * run.period, run, best)) AS best"""
+    lines = r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))"
+    return (
+        collapse_runs(docs.select("doc_id", "text"))
+        .selectExpr("*", steepest)
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "best.*",
+            "1000 * best.length div best.period AS exponent_milli",
+            f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+        )
+    )
+
+
+def whitening_report(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
+    """Whiten a table of `vec_id` and whole-number `embedding`, with a row for each component.
+
+    Beside the `whitened` value stand the component's `explained` share of the variance and the
+    `identity_error` measured on the result. `deviation` is a vector's squared distance from the
+    mean, times the square of the number `n` of vectors; it is exact, or null if it overflows.
+    """
+    whitening = fit_whitening(vectors, components=components)
+    count = whitening.moments.count
+    cells = vectors.where(F.size("embedding") == len(whitening.moments.mean))
+    sums = cells.select(F.posexplode("embedding")).groupBy("pos").agg(F.sum("col")).collect()
+    gaps = F.zip_with(
+        "embedding", F.lit([total for _, total in sorted(sums)]), lambda x, total: count * x - total
+    )
+    deviation = F.reduce(
+        gaps, F.lit(0).cast("long"), lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap))
+    )
+    white = whiten(vectors.select("vec_id", "embedding", deviation.alias("deviation")), whitening)
+    return white.select("*", F.posexplode("embedding")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(whitening.explained).cast("array<double>"), "pos").alias("explained"),
+        F.lit(measure_moments(white).identity_error).alias("identity_error"),
+    )
+
+
 def _held_out(folds: int, fold: int) -> Column:
     """Whether a document is in this fold. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
