@@ -5,7 +5,7 @@ Tokens are the words of a text with A to Z in lower case, and one end token.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ganttry.common.sharing import Shared
 from ganttry.common.workspace import stage
+from ganttry.functions.core import column
 from ganttry.llm.arrays import run_starts, sums, to_lists
 from ganttry.llm.tasks import Columns, chunks, map_chunks, map_partitions, whole_text
 from ganttry.llm.texts import Texts
@@ -45,10 +46,17 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def unigram_scores(
-    docs: DataFrame, counts: DataFrame, text_col: str = "text", broadcast_words: int = 1_000_000
+    docs: DataFrame,
+    counts: DataFrame,
+    text_col: str = "text",
+    broadcast_words: int = 1_000_000,
+    apart: Sequence[str] = (),
 ) -> DataFrame:
     """One row per distinct text, whose `key` is the `xxhash64` of its `whole_text`.
 
+    Rows that differ in the columns `apart`, which are hashed after the text, are kept apart. That
+    spares a later join the hot key of a text with very many copies.
+
     `base_score` is the sum over its `n_tokens` of log10((c + 1) / (N + V + 1)), where c is a
     token's count, N is `train_tokens` and V the number of distinct ones. `n_known` tokens have a
     count. A null or empty text is just the end token.
@@ -76,7 +84,8 @@ def unigram_scores(
             "rest": to_lists(words[rest], np.searchsorted(rest, bounds)),
         }
 
-    texts = docs.select(whole_text(text_col).alias("text")).withColumn("key", F.xxhash64("text"))
+    text = whole_text(text_col)
+    texts = docs.select(text.alias("text"), F.xxhash64(text, *map(column, apart)).alias("key"))
     schema = "key long, n_tokens long, n_known long, logs double, rest array<long>"
     partial = stage(map_chunks(texts, look_up, schema).distinct())
     joined = (
