@@ -6,8 +6,8 @@ position. Decoding joins ids to the table of token bytes.
 
 Three things keep the shuffles small and even:
 
-- Positions are gathered per *section*, a few megabytes of texts, so a word takes one row for each
-  section that it occurs in, and not one for each occurrence.
+- A word takes one row for each few megabytes of texts that it occurs in, and not one for each
+  occurrence; see `sections`.
 - The commonest words are joined by a broadcast of bounded size. Each of the others is rarer than
   all of those, so no key of the shuffled join is hot.
 - Documents are encoded in *waves*, and each wave's working files are deleted before the next.
@@ -18,11 +18,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,26 +30,29 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from ganttry.common.sharing import Shared
 from ganttry.common.workspace import discard, prompt_shuffle_cleanup, stage
 from ganttry.functions.core import column
-from ganttry.llm.arrays import bounds_of, from_lists, owners_of, ranges, run_starts, to_lists
+from ganttry.llm.arrays import bounds_of, to_lists
 from ganttry.llm.byte_ranks import ByteRanks, PreTokeniser
-from ganttry.llm.tasks import Columns, chunks, map_partitions, unused_name, whole_text
+from ganttry.llm.sections import explode, reassemble, section_schema
+from ganttry.llm.tasks import Columns, chunks, map_partitions, slices, whole_text
 from ganttry.llm.texts import joined_bytes, split_bytes
 
 SECTION_BYTES = 4 << 20
-WAVES = 4
+WAVES = 5
 
 # With four bytes for an id, these two keep the broadcast words under 20 MB.
 COMMON_WORDS = 1 << 16
 LONGEST_COMMON_WORD = 48
 
 _COUNTED_WORDS = 1 << 20
-_OCCURRENCES = """
-    section long, word binary, gaps binary, texts array<struct<doc_id: long, words: int>>"""
+_DECODED_IDS = 1 << 19
 
 
 @dataclass(frozen=True)
 class WordIds:
-    """Two staged tables of (word, ids): all distinct pre-tokens of a corpus, and the commonest."""
+    """Two staged tables of (word, count, ids): all distinct pre-tokens, and the commonest.
+
+    The ids are packed as little-endian 32-bit integers.
+    """
 
     words: DataFrame
     common: DataFrame
@@ -64,13 +66,15 @@ def encode_words(
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            ids = list(map(shared.get().encode, batch["word"].to_numpy(zero_copy_only=False)))
-            yield {"word": batch["word"], "count": batch["count"], "ids": ids}
+            lists = list(map(shared.get().encode, batch["word"].to_numpy(zero_copy_only=False)))
+            ids = np.fromiter(chain.from_iterable(lists), "<i4")
+            packed = split_bytes(ids, 4 * bounds_of(list(map(len, lists))))
+            yield {"word": batch["word"], "count": batch["count"], "ids": packed}
 
     texts = docs.select(whole_text(text_col).alias("text"))
     counted = map_partitions(texts, _count_words, "word binary, count long")
     distinct = counted.repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
-    words = stage(map_partitions(distinct, merge, "word binary, count long, ids array<int>"))
+    words = stage(map_partitions(distinct, merge, "word binary, count long, ids binary"))
     short = words.where(F.length("word") <= LONGEST_COMMON_WORD)
     return WordIds(words, stage(short.orderBy(F.desc("count"), "word").limit(common_words)))
 
@@ -118,46 +122,52 @@ def token_table(spark: SparkSession, ranks: ByteRanks) -> DataFrame:
 def decode_ids(
     encoded: DataFrame, ranks: ByteRanks, ids_col: str = "ids", output_col: str = "decoded"
 ) -> DataFrame:
-    """Add the bytes that each row's ids spell. They may end within a character if the ids do.
+    """Replace each row's ids by the bytes that they spell, which may end within a character.
 
     The ids are exploded and joined to the broadcast `token_table`, so a row's tokens never leave
     their task. Null ids give null, as does a list with a null or unknown id; no ids give no bytes.
     Every row is kept, and `output_col` replaces a column of that name.
     """
-    kept = [field for field in encoded.schema if field.name != output_col]
-    place, token = unused_name(), unused_name()
-    # A row travels with the first of its tokens. Its last is an empty one that closes it.
-    is_first = F.col(place) == 0
-    row = F.struct(F.isnull(column(ids_col)).alias(token), *(column(each.name) for each in kept))
-    closed = F.concat(F.coalesce(column(ids_col), F.array()), F.array(F.lit(None)))
-    tokens = encoded.select("*", F.posexplode(closed).alias(place, token)).select(
-        F.when(is_first, row).alias("row"), F.col(token).alias("id")
-    )
-    spelled = tokens.join(F.broadcast(token_table(encoded.sparkSession, ranks)), "id", "left")
+    kept = [field for field in encoded.schema if field.name not in (ids_col, output_col)]
+    unknown = F.array(F.lit(None))
+    ids = F.coalesce(column(ids_col).try_cast("array<int>"), unknown).alias(ids_col)
+
+    def explode_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        sizes = ((batch, batch[ids_col].value_lengths().to_numpy()) for batch in batches)
+        parts = chain.from_iterable(slices(*sized, _DECODED_IDS) for sized in sizes)
+        for section, part in enumerate(parts):
+            lists, rows = part[ids_col], part.drop_columns(ids_col)
+            yield from explode(section, lists.flatten(), lists.value_lengths(), rows)
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns, spelled in reassemble(batches):
+            yield pa.record_batch([*columns, spelled.cast(pa.binary())], schema.names)
+
     schema = StructType([*kept, StructField(output_col, BinaryType())])
-    return spelled.select("row", "bytes").mapInArrow(
-        lambda batches: (_spell(part, output_col) for part in _whole_rows(batches)), schema
-    )
+    rows = encoded.select(*(column(field.name) for field in kept), ids)
+    spellings = F.broadcast(token_table(encoded.sparkSession, ranks).toDF("item", "value"))
+    tokens = map_partitions(rows, explode_ids, section_schema("int"))
+    return tokens.join(spellings, "item", "left").drop("item").mapInArrow(spell, schema)
 
 
-def _pre_tokens(splitter: PreTokeniser, strings: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _pre_tokens(splitter: PreTokeniser, strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The pre-tokens of some texts in order, and how many each text has."""
     spans = splitter.split(strings)
     words = split_bytes(spans.texts.data, np.append(spans.starts, len(spans.texts.data)))
-    return words.dictionary_encode(), np.diff(spans.bounds())
+    return words, np.diff(spans.bounds())
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     def totals(parts: list[pa.Table]) -> Iterator[Columns]:
         if parts:
-            groups = pa.concat_tables(parts).group_by("word", use_threads=False)
-            for batch in groups.aggregate([("count", "sum")]).to_batches():
-                yield {"word": batch["word"], "count": batch["count_sum"]}
+            groups = pa.concat_tables(parts).group_by("values", use_threads=False)
+            for batch in groups.aggregate([("counts", "sum")]).to_batches():
+                yield {"word": batch["values"], "count": batch["counts_sum"]}
 
     splitter, held = PreTokeniser(), []
     for chunk in chunks(batches):
         words, _ = _pre_tokens(splitter, chunk["text"])
-        held.append(pa.table({"word": words.dictionary, "count": np.bincount(words.indices)}))
+        held.append(pa.Table.from_struct_array(words.cast(pa.binary()).value_counts()))
         if sum(map(len, held)) > _COUNTED_WORDS:
             yield from totals(held)
             held = []
@@ -165,81 +175,32 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _explode(texts: DataFrame, section_bytes: int) -> DataFrame:
-    """For each section, a row per word with the `gaps` between its positions, and one of `texts`."""
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def explode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         splitter, first = PreTokeniser(), TaskContext.get().partitionId() << 32
         for section, chunk in enumerate(chunks(batches, section_bytes), first):
             words, lengths = _pre_tokens(splitter, chunk["text"])
-            codes, count = words.indices.to_numpy().astype(np.int64), len(words.dictionary)
-            positions = np.sort(codes << 32 | np.arange(len(codes))).astype(np.int32)
-            gaps, bounds = np.diff(positions, prepend=np.int32(0)), bounds_of(np.bincount(codes))
-            gaps[bounds[:-1]] = positions[bounds[:-1]]
-            listed = pa.record_batch({"doc_id": chunk["doc_id"], "words": lengths})
-            yield {
-                "section": np.full(count, section),
-                "word": words.dictionary,
-                "gaps": split_bytes(gaps, 4 * bounds),
-                "texts": pa.nulls(count),
-            }
-            outline = to_lists(listed.to_struct_array(), np.array([0, len(chunk)]))
-            yield {"section": [section], "word": [None], "gaps": [None], "texts": outline}
-
-    return map_partitions(texts, explode, _OCCURRENCES)
+            yield from explode(section, words, lengths, chunk.drop_columns("text"))
+
+    return map_partitions(texts, explode_words, section_schema("binary"))
 
 
 def _with_ids(occurrences: DataFrame, known: WordIds) -> DataFrame:
-    """The rows of `_explode` with ids in place of words."""
-    common, words = F.broadcast(known.common), occurrences.where("word IS NOT NULL")
-    rare = words.join(common, "word", "left_anti").join(known.words.hint("merge"), "word")
-    joined = words.join(common, "word").unionByName(rare).select("section", "gaps", "ids")
-    outlines = occurrences.where("word IS NULL").select("section", "texts")
+    """The rows of sections with the ids of each word as its value."""
+    every, common = (
+        table.selectExpr("word AS item", "ids AS value") for table in (known.words, known.common)
+    )
+    common, words = F.broadcast(common), occurrences.where("outline IS NULL").drop("outline")
+    rare = words.join(common, "item", "left_anti").join(every.hint("merge"), "item")
+    joined = words.join(common, "item").unionByName(rare).drop("item")
+    outlines = occurrences.select("section", "outline").dropna()
     return joined.unionByName(outlines, allowMissingColumns=True)
 
 
 def _reassemble(parts: DataFrame) -> DataFrame:
-    def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for _, pieces in groupby(_by_section(batches), lambda piece: piece["section"][0]):
-            section = pa.concat_batches(list(pieces))
-            texts = section["texts"].flatten()
-            packed, bounds = joined_bytes(section["gaps"].drop_null())
-            ids, id_bounds = from_lists(section["ids"].drop_null())
-            reached, owners = bounds_of(packed.view(np.int32)), owners_of(np.diff(bounds) // 4)
-            word_at = np.empty_like(owners)
-            word_at[reached[1:] - reached[bounds // 4][owners]] = owners
-            counts = np.diff(id_bounds)[word_at]
-            ends = bounds_of(counts)[bounds_of(texts.field("words").to_numpy())]
-            in_order = ids[ranges(id_bounds[word_at], counts)]
-            yield {"doc_id": texts.field("doc_id"), "ids": to_lists(in_order, ends)}
+    def as_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for [doc_ids], packed in reassemble(batches):
+            data, bounds = joined_bytes(packed)
+            yield {"doc_id": doc_ids, "ids": to_lists(data.view("<i4"), bounds // 4)}
 
     gathered = parts.repartition("section").sortWithinPartitions("section")
-    return map_partitions(gathered, reassemble, "doc_id long, ids array<int>")
-
-
-def _by_section(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        starts = np.flatnonzero(run_starts(batch["section"].to_numpy())).tolist()
-        yield from (batch[start:end] for start, end in zip(starts, [*starts[1:], len(batch)]))
-
-
-def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same tokens in batches that each end with the last token of a row."""
-    held = []
-    for batch in batches:
-        firsts = pc.indices_nonzero(batch["row"].is_valid())
-        if len(firsts) and ((cut := firsts[-1].as_py()) or held):
-            yield pa.concat_batches([*held, batch[:cut]])
-            held, batch = [], batch[cut:]
-        held.append(batch)
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _spell(tokens: pa.RecordBatch, name: str) -> pa.RecordBatch:
-    firsts = np.flatnonzero(tokens["row"].is_valid())
-    rows = pa.RecordBatch.from_struct_array(tokens["row"].take(firsts))
-    data, bounds = joined_bytes(tokens["bytes"].fill_null(b""))
-    spelled = split_bytes(data, bounds[np.append(firsts, len(tokens))]).cast(pa.binary())
-    unspelled = np.add.reduceat(np.asarray(tokens["bytes"].is_null()), firsts, dtype=np.int64)
-    is_void = pc.or_(rows.column(0), pa.array(unspelled > 1))
-    return rows.remove_column(0).append_column(name, pc.if_else(is_void, None, spelled))
+    return map_partitions(gathered, as_ids, "doc_id long, ids array<int>")

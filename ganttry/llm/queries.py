@@ -61,8 +61,8 @@ def context_mixing_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under context mixing, beside an add-one word model's."""
     docs = load_documents(spark, folder).select("doc_id", _held_out(7, 2), "text")
     training = docs.where("NOT held_out")
-    baseline = stage_lookup(unigram_scores(docs, count_words(training)))
-    keyed = docs.withColumn("key", F.xxhash64(whole_text("text")))
+    baseline = stage_lookup(unigram_scores(docs, count_words(training), apart=["doc_id"]))
+    keyed = docs.withColumn("key", F.xxhash64(whole_text("text"), "doc_id"))
     scored = score_by_mixing(keyed, train_context_model(training)).drop("text")
     measures = *baseline.drop("key").columns, "score", "bits_per_byte"
     return scored.join(baseline, "key").select("doc_id", "held_out", *measures)
@@ -137,12 +137,13 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         return split_bytes(ids.astype("<u4"), 4 * bounds).cast(pa.binary())
 
     def checksums(encoded: DataFrame) -> DataFrame:
-        return decode_ids(encoded, ranks).select(
-            "doc_id",
+        summed = encoded.select(
+            "*",
             F.size("ids").cast("long").alias("n_tokens"),
             F.sha2(F.arrow_udf(little_endian, "binary")("ids"), 256).alias("ids_sha256"),
-            F.sha2("decoded", 256).alias("decoded_sha256"),
         )
+        decoded = decode_ids(summed, ranks)
+        return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
     return encode_texts(load_documents(spark, folder), ranks, then=checksums)
 

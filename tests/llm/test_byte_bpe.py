@@ -66,7 +66,8 @@ def test_each_distinct_word_is_encoded_once(spark):
     docs = documents(spark, ["to be or not to be", " to be", None] * 50).repartition(4)
     known = encode_words(docs, ranks(), common_words=2)
     counts = {b" be": 150, b" not": 50, b" or": 50, b" to": 100, b"to": 50}
-    assert rows(known.words) == [(word, n, [ranks().ranks[word]]) for word, n in counts.items()]
+    ids = [ranks().ranks[word].to_bytes(4, "little") for word in counts]
+    assert rows(known.words) == list(zip(counts, counts.values(), ids))
     assert rows(known.common, "word") == [(b" be",), (b" to",)]
 
 
@@ -76,7 +77,8 @@ def test_each_distinct_word_is_encoded_once(spark):
 def test_odd_rows_round_trip_with_the_ids_of_the_library(spark, odd_docs, plan):
     more = [(20, "It's <|endoftext|>,  isn't it?\n\n"), (21, "ab" * 30_000), (22, " the" * 50_000)]
     docs = odd_docs.union(with_clashing_columns(documents(spark, more)))
-    found = rows(decode_ids(encode_texts(docs, ranks(), **plan), ranks()))
+    encoded = encode_texts(docs, ranks(), **plan)
+    found = rows(decode_ids(encoded.selectExpr("*", "ids AS copy"), ranks()))
     texts = [(key, text or "") for key, text, *_ in ODD_ROWS + more]
     expected = [(key, library().encode_ordinary(text), text.encode()) for key, text in texts]
     assert sorted(found, key=repr) == sorted(expected, key=repr)

@@ -1,5 +1,6 @@
 """The ready-made corpus queries on the sample tables."""
 
+import hashlib
 import math
 import zlib
 from collections import Counter
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 from ganttry.llm import queries, queries_sql
 from ganttry.llm.vocabularies import tokenizer_file
 from tests.llm.corpus import lower_ascii, words_of
+from tests.llm.test_byte_bpe import library
 from tests.llm.test_quality import base_counts
 
 
@@ -115,3 +117,11 @@ def test_line_dedup_empties_copies_but_loses_no_line_altogether(result_of):
     assert set(found.text[found.original.duplicated()]) == {""}
     passages = after.map(set).explode().loc[lambda lines: lines.str.count(" ") >= 50]
     assert not passages.duplicated().any()
+
+
+def test_byte_level_ids_are_those_of_the_library_and_decode(result_of):
+    found = result_of(queries.byte_bpe_round_trip)
+    ids = [np.array(library().encode_ordinary(text), "<u4") for text in found.original]
+    assert found.n_tokens.tolist() == list(map(len, ids))
+    for name, values in {"ids": ids, "decoded": found.original.str.encode("utf-8")}.items():
+        assert found[f"{name}_sha256"].tolist() == [hashlib.sha256(v).hexdigest() for v in values]
