@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from ganttry.common.sharing import Shared
-from ganttry.common.workspace import discard, prompt_shuffle_cleanup, stage
+from ganttry.common.workspace import discard, prompt_shuffle_cleanup, stage, temporary_setting
 from ganttry.functions.core import column
 from ganttry.llm.arrays import bounds_of, to_lists
 from ganttry.llm.byte_ranks import ByteRanks, PreTokeniser
@@ -46,6 +46,9 @@ LONGEST_COMMON_WORD = 48
 _COUNTED_WORDS = 1 << 20
 _DECODED_IDS = 1 << 19
 
+# The joins fill the executors' heaps, so Arrow's buffers, which lie outside them, stay small.
+_SMALL_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 @dataclass(frozen=True)
 class WordIds:
@@ -84,16 +87,18 @@ def encode_texts(
     ranks: ByteRanks,
     id_col: str = "doc_id",
     text_col: str = "text",
-    then: Callable[[DataFrame], DataFrame] = lambda encoded: encoded,
+    as_bytes: bool = False,
+    then: Callable[[DataFrame], DataFrame] | None = None,
     waves: int = WAVES,
     common_words: int = COMMON_WORDS,
     section_bytes: int = SECTION_BYTES,
 ) -> DataFrame:
     """One row of (doc_id, ids) for every row of `docs`, as `tiktoken` gives them.
 
-    Strings of special tokens are ordinary text. `then` is applied to each wave's rows before they
-    are stored, so a caller that needs less than the ids never stores them. More `waves` need less
-    disk space, but each reads `docs` and the table of words again.
+    The ids are an array, or with `as_bytes` little-endian 32-bit integers. Strings of special
+    tokens are ordinary text. `then` replaces each wave's rows by what it makes of them, so a caller
+    that needs less than the ids never holds them all. More `waves` need less disk space, but each
+    reads `docs` and the table of words again.
 
     A null or empty text has no ids, and texts and words of any length are encoded whole. Null and
     repeated ids and repeated rows are kept as they are. No other column is read or returned, and
@@ -102,13 +107,15 @@ def encode_texts(
     texts = docs.select(
         column(id_col).cast("long").alias("doc_id"), whole_text(text_col).alias("text")
     )
-    with prompt_shuffle_cleanup(docs.sparkSession):
+    spark = docs.sparkSession
+    with prompt_shuffle_cleanup(spark), temporary_setting(spark, *_SMALL_BATCHES):
         known, results = encode_words(texts, ranks, common_words=common_words), []
         for wave in range(waves):
             own = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
             occurrences = stage(_explode(own, section_bytes))
-            results.append(stage(then(_reassemble(_with_ids(occurrences, known)))))
-            discard(occurrences)
+            encoded = stage(_reassemble(_with_ids(occurrences, known), as_bytes))
+            results.append(stage(then(encoded)) if then else encoded)
+            discard(occurrences, *([encoded] if then else []))
     discard(known.words, known.common)
     return reduce(DataFrame.union, results)
 
@@ -124,15 +131,21 @@ def decode_ids(
 ) -> DataFrame:
     """Replace each row's ids by the bytes that they spell, which may end within a character.
 
-    The ids are exploded and joined to the broadcast `token_table`, so a row's tokens never leave
-    their task. Null ids give null, as does a list with a null or unknown id; no ids give no bytes.
+    The ids, in either form of `encode_texts`, are exploded and joined to the broadcast
+    `token_table`, so a row's tokens never leave their task.
+
+    Null ids give null, as does a list with a null or unknown id; no ids give no bytes.
     Every row is kept, and `output_col` replaces a column of that name.
     """
     kept = [field for field in encoded.schema if field.name not in (ids_col, output_col)]
-    unknown = F.array(F.lit(None))
-    ids = F.coalesce(column(ids_col).try_cast("array<int>"), unknown).alias(ids_col)
+    ids, unknown = column(ids_col).try_cast("array<int>"), F.lit([-1])
+    if is_packed := encoded.schema[ids_col].dataType == BinaryType():
+        ids = F.when(F.length(column(ids_col)) % 4 == 0, column(ids_col))
+        unknown = F.lit(b"\xff" * 4)
 
     def explode_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        if is_packed:
+            batches = (each.set_column(0, ids_col, _unpacked(each[ids_col])) for each in batches)
         sizes = ((batch, batch[ids_col].value_lengths().to_numpy()) for batch in batches)
         parts = chain.from_iterable(slices(*sized, _DECODED_IDS) for sized in sizes)
         for section, part in enumerate(parts):
@@ -144,7 +157,8 @@ def decode_ids(
             yield pa.record_batch([*columns, spelled.cast(pa.binary())], schema.names)
 
     schema = StructType([*kept, StructField(output_col, BinaryType())])
-    rows = encoded.select(*(column(field.name) for field in kept), ids)
+    others = (column(field.name) for field in kept)
+    rows = encoded.select(F.coalesce(ids, unknown).alias(ids_col), *others)
     spellings = F.broadcast(token_table(encoded.sparkSession, ranks).toDF("item", "value"))
     tokens = map_partitions(rows, explode_ids, section_schema("int"))
     return tokens.join(spellings, "item", "left").drop("item").mapInArrow(spell, schema)
@@ -196,11 +210,16 @@ def _with_ids(occurrences: DataFrame, known: WordIds) -> DataFrame:
     return joined.unionByName(outlines, allowMissingColumns=True)
 
 
-def _reassemble(parts: DataFrame) -> DataFrame:
-    def as_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _reassemble(parts: DataFrame, as_bytes: bool) -> DataFrame:
+    def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for [doc_ids], packed in reassemble(batches):
-            data, bounds = joined_bytes(packed)
-            yield {"doc_id": doc_ids, "ids": to_lists(data.view("<i4"), bounds // 4)}
+            yield {"doc_id": doc_ids, "ids": packed if as_bytes else _unpacked(packed)}
 
     gathered = parts.repartition("section").sortWithinPartitions("section")
-    return map_partitions(gathered, as_ids, "doc_id long, ids array<int>")
+    schema = f"doc_id long, ids {'binary' if as_bytes else 'array<int>'}"
+    return map_partitions(gathered, by_document, schema)
+
+
+def _unpacked(packed: pa.Array) -> pa.ListArray:
+    data, bounds = joined_bytes(packed)
+    return to_lists(data.view("<i4"), bounds // 4)

@@ -4,13 +4,13 @@ Queries that learn hold out a fixed share of the documents, so that their scores
 Vocabulary files come from the folder that `TOKENIZER_DIR` names.
 """
 
-import pyarrow as pa
+from __future__ import annotations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ganttry.common.scaling import spread
 from ganttry.common.workspace import scratch_path
-from ganttry.llm.arrays import from_lists
 from ganttry.llm.byte_bpe import decode_ids, encode_texts
 from ganttry.llm.byte_ranks import ByteRanks
 from ganttry.llm.context_mixing import score_by_mixing, train_context_model
@@ -25,7 +25,6 @@ from ganttry.llm.piece_lattice import Pieces
 from ganttry.llm.piece_sampling import sample_segmentations
 from ganttry.llm.rule_ensemble import score_quality, train_rule_ensemble
 from ganttry.llm.tasks import whole_text
-from ganttry.llm.texts import split_bytes
 from ganttry.llm.token_files import read_token_files, write_token_files
 from ganttry.llm.toxicity import score_toxicity, train_toxicity_model
 from ganttry.llm.unigram import count_words, unigram_scores
@@ -132,20 +131,12 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's byte-level BPE ids and the bytes that they decode to, as checksums."""
     ranks = ByteRanks.load(tokenizer_file(BYTE_RANKS))
 
-    def little_endian(lists: pa.Array) -> pa.Array:
-        ids, bounds = from_lists(lists)
-        return split_bytes(ids.astype("<u4"), 4 * bounds).cast(pa.binary())
-
     def checksums(encoded: DataFrame) -> DataFrame:
-        summed = encoded.select(
-            "*",
-            F.size("ids").cast("long").alias("n_tokens"),
-            F.sha2(F.arrow_udf(little_endian, "binary")("ids"), 256).alias("ids_sha256"),
-        )
-        decoded = decode_ids(summed, ranks)
-        return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+        sums = "length(ids) div 4 AS n_tokens", "sha2(ids, 256) AS ids_sha256"
+        decoded = decode_ids(encoded.selectExpr("*", *sums), ranks)
+        return decoded.selectExpr("* EXCEPT (decoded)", "sha2(decoded, 256) AS decoded_sha256")
 
-    return encode_texts(load_documents(spark, folder), ranks, then=checksums)
+    return encode_texts(load_documents(spark, folder), ranks, as_bytes=True, then=checksums)
 
 
 ALL = (
