@@ -21,6 +21,9 @@ MIN_SALTED_BYTES = 256 << 10
 MIN_HOT_ROWS = 1000
 MAX_HOT_KEYS = 10_000
 
+# What Spark estimates for an input of unknown size.
+UNKNOWN_BYTES = 2**63 - 1
+
 # Salts are hashed to partitions, so it takes several for each to fill them evenly.
 SALTS_PER_TASK = 8
 
@@ -67,13 +70,17 @@ def collect_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:
 
 
 def skew_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join `facts`, where a few keys may hold most rows, to a `lookup` with few rows per key.
 
     A key is split when it exceeds a fair share of the shuffle or the session's advised size for one
     task. That is skipped if the lookup is under the session's limit for broadcasts, or if the facts
-    are too few to matter.
+    are too few to matter. A table of the keys and their `key_counts` saves counting the facts.
     """
     spark = facts.sparkSession
     if estimated_bytes(lookup) > byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold"):
@@ -81,12 +88,17 @@ def skew_join(
         if (size := estimated_bytes(facts)) > min(task_bytes, MIN_SALTED_BYTES):
             fair_share = size // int(spark.conf.get("spark.sql.shuffle.partitions"))
             hot_rows = min(task_bytes // SHUFFLED_ROW_BYTES, fair_share // STORED_ROW_BYTES)
-            return salted_join(facts, lookup, keys, how, max(hot_rows, MIN_HOT_ROWS))
+            return salted_join(facts, lookup, keys, how, max(hot_rows, MIN_HOT_ROWS), key_counts)
     return facts.join(lookup, list(keys), how)
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot_rows: int
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot_rows: int,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that splits each key with over `hot_rows` facts.
 
@@ -96,9 +108,9 @@ def salted_join(
     keys = list(keys)
     partitions = facts.sparkSession.conf.get("spark.sql.shuffle.partitions")
     tasks = F.expr(f"int(least(ceil(_rows / {hot_rows}), {partitions}))")
+    counted = facts.groupBy(*keys).count() if key_counts is None else key_counts
     heaviest = (
-        facts.groupBy(*keys)
-        .agg(F.expr("count(*) AS _rows"))
+        counted.toDF(*keys, "_rows")
         .where(f"_rows > {hot_rows}")
         .orderBy(F.desc("_rows"))
         .limit(MAX_HOT_KEYS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -10,11 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ganttry.common.ranking import latest_per_key
-from ganttry.common.scaling import skew_join
+from ganttry.common.scaling import UNKNOWN_BYTES, estimated_bytes, skew_join
 from ganttry.common.storage import Location
 from ganttry.sources.releases import Bucketed, Part, Release, publish, releases
 
-BUCKETS = 8
+BUCKETS, MAX_BUCKETS = 8, 1 << 16
+BUCKET_BYTES = 16 << 20
+
+_BUCKET_FOLDER = re.compile(r"bucket_of_(\d+)=(\d+)")
 
 
 @dataclass(frozen=True)
@@ -25,9 +29,10 @@ class KeyedStore:
     holds all current rows instead, so a read never opens more than that many. With `many_rows`, a
     version of a key is a set of rows that is replaced as a whole.
 
-    Keys are hashed into `buckets`, and an update reads only those that it touches, so choose many
-    more than a usual update has keys. The number may change from one run to the next. There is one
-    writer at a time, which lists the folder once and then remembers what it adds.
+    Keys are hashed into at least `buckets`, and an update reads only those that it touches. A
+    release of all rows gets one for every `bucket_bytes`, so a lookup reads about that much per
+    key however large the store grows. There is one writer at a time, which lists the folder once
+    and then remembers what it adds.
     """
 
     spark: SparkSession
@@ -37,6 +42,7 @@ class KeyedStore:
     many_rows: bool = False
     compact_every: int = 16
     buckets: int = BUCKETS
+    bucket_bytes: int = BUCKET_BYTES
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -69,9 +75,14 @@ class KeyedStore:
         if number is None:
             number = live[0].number + 1 if live else 0
         compacts = live and self._generation(number) != self._generation(live[0].number)
+        size = 0 if live else estimated_bytes(changes)
         if compacts:
-            changes = self.newest(changes.unionByName(_all_rows(live)))
-        rows = Bucketed(changes.withColumn(self._bucket_name, self._bucket()), self._bucket_name)
+            held = _all_rows(live)
+            changes, size = self.newest(changes.unionByName(held)), estimated_bytes(held)
+        needed = min(size // self.bucket_bytes, MAX_BUCKETS) if size < UNKNOWN_BYTES else 0
+        count = max(self.buckets, needed)
+        name = f"bucket_of_{count}"
+        rows = Bucketed(changes.withColumn(name, self._bucket(count)), name)
         release = publish(changes.sparkSession, self.folder, {"rows": rows, **(also or {})}, number)
         live[:] = [release] if compacts else [release, *live]
         return release
@@ -92,24 +103,21 @@ class KeyedStore:
     def _generation(self, number: int) -> int:
         return number // self.compact_every
 
-    @property
-    def _bucket_name(self) -> str:
-        return f"bucket_of_{self.buckets}"
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets))
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(count))
 
     def _buckets_of(self, rows: DataFrame) -> DataFrame:
         """All stored versions in the buckets that the keys of `rows` fall into."""
-        touched = {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
-        skipped = {f"{self._bucket_name}={n}" for n in range(self.buckets) if n not in touched}
-        folders = [
-            f"{release.part_path('rows')}/{name}"
+        stored = {
+            f"{release.part_path('rows')}/{name}": tuple(map(int, match.groups()))
             for release in self._live
             for name in Location(self.spark, release.part_path("rows")).children()
-            if name not in skipped and not name.startswith(("_", "."))
-        ]
-        return self._live[0].read_like("rows", folders)
+            if (match := _BUCKET_FOLDER.fullmatch(name))
+        }
+        counts = {self.buckets, *(count for count, _ in stored.values())}
+        own = F.inline(F.array(*(F.struct(F.lit(count), self._bucket(count)) for count in counts)))
+        touched = set(rows.select(own).distinct().collect())
+        return self._live[0].read_like("rows", [path for path in stored if stored[path] in touched])
 
     @cached_property
     def _live(self) -> list[Release]:

@@ -91,3 +91,13 @@ def test_a_stream_neither_lists_nor_opens_its_history(spark, tmp_path, output, m
         frame(spark, "value string", ["x"]).write.parquet(f"{output}/release-{number:010d}-a/lines")
     assert rows(appended_rows(spark, output, "lines")) == [("line",)] * 12
     assert calls.count("read") == 1
+
+
+def test_a_store_gets_more_buckets_as_it_grows(spark, output):
+    store = KeyedStore(spark, output, ["key"], ["version"], compact_every=2, bucket_bytes=20_000)
+    for version, keys in enumerate([10, 50_000, 3]):
+        values = "id AS key", f"{version} AS version", "md5(string(id)) AS text"
+        store.merge(spark.range(keys).selectExpr(*values))
+    found = store.lookup(spark.range(5).toDF("key"))
+    assert len(found.inputFiles()) <= 5 and len(store.read().inputFiles()) > 50
+    assert rows(found, "key", "version") == [(0, 2), (1, 2), (2, 2), (3, 1), (4, 1)]
