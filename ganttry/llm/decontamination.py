@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from ganttry.common.scaling import skew_join
 from ganttry.common.sharing import Shared
 from ganttry.common.workspace import stage
-from ganttry.functions.core import column
+from ganttry.functions.core import column, once
 from ganttry.llm.arrays import (
     bounds_of,
     mix,
@@ -60,11 +61,11 @@ UNITS = tuple(
     cent dollar euro yen rupee usd eur gbp
     percent degree mph kph watt volt joule calorie acre hectare kb mb gb""".split()
 )
-# Words that often open an English sentence, and so are not names although capitalised.
+# Words that often open an English sentence, and are no names there although capitalised.
 OPENERS = tuple(
     """the an this that these those there it he she they we you his her their each every all some
     if when while after before then so but and or in on at of for from to with by as
-    what which who why where how is are was were do does did can will
+    what which who why where how is are was were do does did can
     find compute calculate solve suppose let given""".split()
 )
 
@@ -73,20 +74,41 @@ SIEVE_BITS = 26
 
 _PLACEHOLDERS = mix(np.arange(4, dtype=np.uint64))
 _WINDOWS = f"""
-    {KEY_FIELD}, tokens int, place int, width int, window long,
+    {KEY_FIELD}, first int, last int, place int, width int, window long, lasts boolean,
     slots array<struct<place: int, type: int, value: long>>"""
 
 
+class View(NamedTuple):
+    """Texts as units, each one or more tokens from `edges[i]` up to `edges[i + 1]`.
+
+    `symbols` are what must agree in a match, `values` are the caseless hashes of the units as they
+    stand, and `bounds` are those of the texts among the units.
+    """
+
+    symbols: np.ndarray
+    values: np.ndarray
+    types: np.ndarray
+    edges: np.ndarray
+    bounds: np.ndarray
+
+
 @dataclass(frozen=True)
 class Templates:
     """How texts become templates, and when a document counts as holding an item.
 
     Tokens are numbers, runs of letters and single ideographs; case and punctuation are ignored.
-    An item of under `window` tokens is one window, and one of under `min_tokens` is never matched.
-    A window with under `min_literals` ordinary words must match as it stands, or lie in a matching
-    stretch that has so many. A stretch counts only where it is unchanged, unless its names
-    correspond one to one and at least `min_consistency` of its slots agree. An item is held when
-    `min_matched` of its tokens match, or `min_coverage` of them.
+    A name or number of several words, such as "Mary Ann" or "twenty-five", is one slot.
+    An item of under `window` tokens is one window, which must match as it stands if it has under
+    `min_tokens`. So must a window with under `min_literals` ordinary words, unless it lies in a
+    matching stretch that has so many.
+
+    Changed slots count only if names correspond one to one and `min_consistency` of the slots
+    agree, within each stretch and across all stretches of the document. Where the stretches
+    disagree, as two different copies do, the longest counts if it reaches `min_coverage` alone.
+
+    An item is held when `min_matched` of its tokens match, or `min_coverage` of them. Text that
+    over `max_sharing` items have in common, such as an instruction, is no evidence of any one
+    of them. It is neither joined nor counted, unless an item has nothing more particular.
     """
 
     window: int = 8
@@ -95,12 +117,13 @@ class Templates:
     min_consistency: float = 0.85
     min_matched: int = 13
     min_coverage: float = 0.8
+    max_sharing: int = 8
     number_words: Sequence[str] = NUMBER_WORDS
     units: Sequence[str] = UNITS
     openers: Sequence[str] = OPENERS
 
-    def tokens(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The caseless hash and the slot type of every token, and each text's bounds in them."""
+    def views(self, strings: pa.Array) -> tuple[View, View]:
+        """The texts token by token as they stand, and as templates."""
         texts = Texts(strings)
         kinds = texts.kinds()
         digits = kinds == DIGIT
@@ -116,15 +139,33 @@ class Templates:
         folded = pc.replace_substring(pc.utf8_lower(pc.utf8_upper(spelled)), "ß", "ss")
         titled = np.asarray(pc.utf8_is_title(spelled)) & ~np.asarray(pc.utf8_is_upper(spelled))
         types = np.zeros(len(distinct), np.uint8)
-        types[titled & (kinds[distinct.starts] == UPPER) & ~_listed(folded, self.openers)] = NAME
+        types[titled & (kinds[distinct.starts] == UPPER)] = NAME
         types[digits[distinct.starts] | _listed(folded, self.number_words)] = NUMBER
         measures = _listed(folded, [unit + ending for unit in self.units for ending in ("", "s")])
 
-        types, bounds = types[codes], spans.bounds()
+        # A line feed stands before each text, so neither of these reaches into the one before.
+        gaps = spans.starts - shifted(spans.starts + spans.lengths, 1)
+        before, bounds = texts.data[spans.starts - 1], spans.bounds()
+        adjoins = (gaps == 1) & ((before == ord(" ")) | (before == ord("-")))
+        after_comma = (before == ord(" ")) & (texts.data[spans.starts - 2] == ord(","))
+        adjoins[:1] = False
+
+        types, opens = types[codes], _listed(folded, self.openers)[codes]
+        types[opens & ~adjoins & ~after_comma] = LITERAL
         after_number = shifted(types == NUMBER, 1)
         after_number[bounds[bounds < len(spans)]] = False
         types[measures[codes] & after_number] = UNIT
-        return Texts(folded).lines().hashes()[codes], types, bounds
+        continues = adjoins & (types != LITERAL) & (types == shifted(types, 1))
+        continues &= ~shifted(opens, 1) & ~digits[spans.starts]
+
+        values = Texts(folded).lines().hashes()[codes]
+        edges = np.flatnonzero(np.append(~continues, True))
+        merged, slot_types = span_hashes(values, edges[:-1], edges[1:]), types[edges[:-1]]
+        symbols = np.where(slot_types == LITERAL, merged, _PLACEHOLDERS[slot_types])
+        return (
+            View(values, values, types, np.arange(len(values) + 1), bounds),
+            View(symbols, merged, slot_types, edges, np.searchsorted(edges, bounds)),
+        )
 
 
 def find_leaks(
@@ -139,19 +180,16 @@ def find_leaks(
     """One row for each document and each benchmark item that it holds.
 
     Its columns are the document's `key` (see `document_key`), `item_id`, `matched_tokens`, their
-    share `coverage` of the item, and `changed_slots`. Repeated rows of either table count once,
-    null ids are matched like any other, and null texts match nothing.
+    share `coverage` of the item, and `changed_slots`. Texts of any length are searched whole.
+    Repeated rows of either table count once, null ids are matched like any other, and texts that
+    are null or have no token match nothing. No other column is read, and if either table is empty,
+    so is the result.
     """
     item_key = F.struct(
         column(item_col).cast("long").alias("id"), F.xxhash64(column(item_text_col)).alias("digest")
     )
     items = benchmark.select(item_key.alias("key"), whole_text(item_text_col).alias("text"))
-    possible_widths = range(min(templates.min_tokens, templates.window), templates.window + 1)
-    sought = stage(
-        _windows(items.distinct(), templates, possible_widths)
-        .where(F.col("width") == F.least("tokens", F.lit(templates.window)))
-        .toDF("item", "item_tokens", "item_place", "width", "window", "item_slots")
-    )
+    sought = stage(_sought(items, templates))
     widths = [row.width for row in sought.select("width").distinct().collect()]
     texts = docs.select(
         document_key(id_col, text_col).alias("key"), whole_text(text_col).alias("text")
@@ -166,13 +204,18 @@ def find_leaks(
 
 
 def mark_leaks(
-    docs: DataFrame, leaks: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    leaks: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    prefix: str = "",
 ) -> DataFrame:
     """Add to every row what `find_leaks` found in it.
 
     `contaminated` says whether it holds any item and `n_items` how many. `item_id` and `coverage`
     describe the best covered one (the smallest id on a tie), and `reparameterised` says whether a
-    slot of that was changed. A clean row gets false, 0, null, 0 and false.
+    slot of that was changed. A clean row gets false, 0, null, 0 and false. These columns replace
+    any of the same name; a `prefix` for their names avoids that.
     """
     best = F.min(F.struct((-F.col("coverage")).alias("lack"), "item_id", "changed_slots"))
     verdicts = leaks.groupBy("key").agg(F.count("*").alias("n_items"), best.alias("best"))
@@ -185,7 +228,7 @@ def mark_leaks(
         "coverage": F.coalesce(-verdict["best"]["lack"], F.lit(0.0)),
         "reparameterised": F.coalesce(verdict["best"]["changed_slots"] > 0, F.lit(False)),
     }
-    return marked.withColumns(findings).drop(name)
+    return marked.withColumns({prefix + own: value for own, value in findings.items()}).drop(name)
 
 
 def drop_leaks(
@@ -200,14 +243,35 @@ def _listed(words: pa.Array, listed: Sequence[str]) -> np.ndarray:
     return np.asarray(pc.is_in(words, pa.array(listed, words.type)))
 
 
+def _sought(items: DataFrame, templates: Templates) -> DataFrame:
+    """The windows that are particular to each item, and how many of its `tokens` they cover."""
+    renamed = {"key": "item", "place": "item_place", "slots": "item_slots"}
+    windows = _windows(items.distinct(), templates, range(1, templates.window + 1))
+    windows = stage(windows.withColumnsRenamed(renamed))
+    holders = windows.groupBy("window").agg(F.count_distinct("item.digest").alias("sharing"))
+    fields = "sharing, first, last, item_place, width, window, item_slots"
+    by_item = skew_join(windows, holders, ["window"]).groupBy("item").agg(
+        F.expr("coalesce(min(sharing) FILTER (WHERE lasts), min(sharing)) AS rarest"),
+        F.expr(f"collect_list(struct({fields})) AS windows"),
+    )
+    own = f"filter(windows, each -> each.sharing <= greatest(rarest, {templates.max_sharing:d}))"
+    covered = "array_distinct(flatten(transform(windows, each -> sequence(each.first, each.last))))"
+    return (
+        by_item.selectExpr("item", f"{own} AS windows")
+        .withColumn("tokens", once(F.size(F.expr(covered))))
+        .selectExpr("item", "tokens", "inline(windows)")
+    )
+
+
 def _windows(
     texts: DataFrame, templates: Templates, widths: Sequence[int], sieve: Shared | None = None
 ) -> DataFrame:
-    """The windows of `texts` that pass the sieve.
+    """The windows of documents that pass a sieve, or without one, those of items.
 
     A window with slots appears twice: as a template, and as it stands with no slots. The second
-    form still matches when a change of case has made other words look like names. A template with
-    too few ordinary words appears once for each way of `_widened` to make them up.
+    form still matches when a change of case has made other words look like names, and only it
+    never `lasts` through new values. A template with too few ordinary words appears once for each
+    way of `_widened` to make them up. A window covers the tokens from `first` to `last`.
     """
 
     def passing(windows: np.ndarray) -> np.ndarray:
@@ -216,41 +280,48 @@ def _windows(
         bits = (windows >> (64 - SIEVE_BITS)).view(np.int64)
         return np.flatnonzero(sieve.get()[bits >> 3] >> (bits.astype(np.uint8) & 7) & 1)
 
+    def cut_view(keys: pa.Array, view: View, is_template: bool) -> Iterator[Columns]:
+        symbols, values, types, edges, bounds = view
+        sizes, words = np.diff(bounds), bounds_of(types == LITERAL)
+        owners, slots = owners_of(sizes), np.flatnonzero(types * is_template)
+        for width in widths:
+            if is_template and width < min(templates.min_tokens, templates.window):
+                continue
+            windows = window_hashes(symbols, width)
+            starts = passing(windows)
+            starts = starts[starts + width <= bounds[owners[starts] + 1]]
+            windows = windows[starts]
+            if is_template:
+                literals = words[starts + width] - words[starts]
+                plain = (literals < width) & (literals >= templates.min_literals)
+                dense, wide = _widened(symbols, words, bounds, width, templates.min_literals)
+                passed = passing(wide)
+                starts = np.concatenate([starts[plain], dense[passed]])
+                windows = np.concatenate([windows[plain], wide[passed]])
+            if sieve is None:
+                fits = np.minimum(sizes, templates.window)[owners[starts]] == width
+                starts, windows = starts[fits], windows[fits]
+            (low, high), own = np.searchsorted(slots, [starts, starts + width]), owners[starts]
+            held = slots[ranges(low, high - low)]
+            filled = pa.StructArray.from_arrays(
+                [held - bounds[owners[held]], types[held], values[held].view(np.int64)],
+                ["place", "type", "value"],
+            )
+            yield {
+                "key": keys.take(own),
+                "first": edges[starts] - edges[bounds[own]],
+                "last": edges[starts + width] - edges[bounds[own]] - 1,
+                "place": starts - bounds[own],
+                "width": np.full(len(starts), width),
+                "window": windows,
+                "lasts": is_template | (words[starts + width] - words[starts] == width),
+                "slots": to_lists(filled, bounds_of(high - low)),
+            }
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks(batches):
-            values, types, bounds = templates.tokens(chunk["text"])
-            owners, slots = owners_of(np.diff(bounds)), np.flatnonzero(types)
-            template = values.copy()
-            template[slots] = _PLACEHOLDERS[types[slots]]
-            words = bounds_of(types == LITERAL)
-            for width in widths:
-                for view, open_slots in ((values, slots[:0]), (template, slots)):
-                    windows = window_hashes(view, width)
-                    starts = passing(windows)
-                    starts = starts[starts + width <= bounds[owners[starts] + 1]]
-                    windows = windows[starts]
-                    if view is template:
-                        literals = words[starts + width] - words[starts]
-                        plain = (literals < width) & (literals >= templates.min_literals)
-                        dense, wide = _widened(view, words, bounds, width, templates.min_literals)
-                        passed = passing(wide)
-                        starts = np.concatenate([starts[plain], dense[passed]])
-                        windows = np.concatenate([windows[plain], wide[passed]])
-                    first, end = np.searchsorted(open_slots, [starts, starts + width])
-                    counts = end - first
-                    held = open_slots[ranges(first, counts)]
-                    filled = pa.StructArray.from_arrays(
-                        [held - bounds[owners[held]], types[held], values[held].view(np.int64)],
-                        ["place", "type", "value"],
-                    )
-                    yield {
-                        "key": chunk["key"].take(owners[starts]),
-                        "tokens": np.diff(bounds)[owners[starts]],
-                        "place": starts - bounds[owners[starts]],
-                        "width": np.full(len(starts), width),
-                        "window": windows,
-                        "slots": to_lists(filled, bounds_of(counts)),
-                    }
+            for view, is_template in zip(templates.views(chunk["text"]), (False, True)):
+                yield from cut_view(chunk["key"], view, is_template)
 
     return map_partitions(texts, cut, _WINDOWS)
 
@@ -291,7 +362,7 @@ def _sieve(sought: DataFrame) -> np.ndarray:
 
 
 def _judge(matches: DataFrame, templates: Templates) -> DataFrame:
-    """Check the slots of each aligned stretch, then add up what the stretches cover."""
+    """Check the slots of each aligned stretch and of all together, then add up what they cover."""
 
     def gathered(values: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(values)))
@@ -300,14 +371,6 @@ def _judge(matches: DataFrame, templates: Templates) -> DataFrame:
         hashes = F.transform(F.expr(slots), lambda slot: F.xxhash64(*map(slot.getField, fields)))
         return F.size(F.array_distinct(hashes))
 
-    covered = F.expr("sequence(item_place, item_place + width - 1)")
-    bindings = F.expr("""zip_with(item_slots, values, (old, new) ->
-        named_struct('place', old.place, 'type', old.type, 'old', old.value, 'new', new))""")
-    stretches = matches.groupBy("key", "item", "item_tokens", F.expr("place - item_place")).agg(
-        gathered(covered).alias("covered"),
-        gathered(F.when(F.size("values") == 0, covered)).alias("unchanged"),
-        F.flatten(F.collect_list(bindings)).alias("slots"),
-    )
     # Names must correspond one to one. Equal numbers or units may have been equal by chance.
     names = f"filter(slots, slot -> slot.type = {NAME})"
     renamings = distinct(names, "old", "new")
@@ -317,15 +380,37 @@ def _judge(matches: DataFrame, templates: Templates) -> DataFrame:
         & (renamings == distinct(names, "new"))
         & (conflicts <= (1 - templates.min_consistency) * distinct("slots", "place"))
     )
-    counted = F.when(consistent, F.col("covered")).otherwise(F.col("unchanged"))
-    changed = F.when(consistent, F.expr("filter(slots, slot -> slot.old != slot.new).place"))
-    matched, coverage = F.col("matched_tokens"), F.col("matched_tokens") / F.col("item_tokens")
+    bindings = F.expr("""zip_with(item_slots, values, (old, new) ->
+        named_struct('place', old.place, 'type', old.type, 'old', old.value, 'new', new))""")
+    # All windows that match as they stand form one stretch, which has no offset.
+    offset = F.expr("if(size(values) > 0, place - item_place, NULL) AS offset")
+    stretches = matches.groupBy("key", "item", "tokens", offset).agg(
+        gathered(F.sequence("first", "last")).alias("covered"),
+        F.flatten(F.collect_list(bindings)).alias("slots"),
+    )
+    longest = """max_by(struct(covered, slots), struct(size(covered), -offset))
+        FILTER (WHERE offset IS NOT NULL) AS longest"""
+    together = stretches.where(consistent).groupBy("key", "item", "tokens").agg(
+        gathered(F.col("covered")).alias("covered"),
+        F.flatten(F.collect_list("slots")).alias("slots"),
+        gathered(F.when(F.isnull("offset"), F.col("covered"))).alias("unchanged"),
+        F.expr(longest),
+    )
+
+    def outcome(covered: Column, slots: str) -> Column:
+        changed = distinct(f"filter({slots}, slot -> slot.old != slot.new)", "place")
+        return F.struct(F.size(covered).alias("matched_tokens"), changed.alias("changed_slots"))
+
+    alone = F.array_union("unchanged", "longest.covered")
+    is_complete = F.size(alone) / F.col("tokens") >= templates.min_coverage
+    counted = (
+        F.when(consistent, outcome(F.col("covered"), "slots"))
+        .when(is_complete, outcome(alone, "longest.slots"))
+        .otherwise(outcome(F.col("unchanged"), "slice(slots, 1, 0)"))
+    )
+    matched, coverage = F.col("matched_tokens"), F.col("matched_tokens") / F.col("tokens")
     return (
-        stretches.groupBy("key", "item", "item_tokens")
-        .agg(
-            F.size(gathered(counted)).alias("matched_tokens"),
-            F.size(gathered(changed)).alias("changed_slots"),
-        )
+        together.select("key", "item", "tokens", F.inline(F.array(counted)))
         .where((matched >= templates.min_matched) | (coverage >= templates.min_coverage))
         .select(
             "key",

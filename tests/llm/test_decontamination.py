@@ -1,3 +1,7 @@
+import random
+import re
+from itertools import groupby, product
+
 import pyarrow as pa
 import pytest
 
@@ -6,7 +10,10 @@ from ganttry.llm.decontamination import (
     LITERAL,
     NAME,
     NUMBER,
+    NUMBER_WORDS,
+    OPENERS,
     UNIT,
+    UNITS,
     Templates,
     drop_leaks,
     find_leaks,
@@ -23,7 +30,11 @@ QUESTION = (
 ORIGINAL = QUESTION.format(a="Tom", b="Mia", x=3, y=2, z=5, u="miles")
 SHORT = "Why is the sky so blue?"
 NUMERIC = "17 4 96 23 8 41 5 62 70 13 28 35 next"
-ITEMS = [(1, ORIGINAL), (2, SHORT), (3, NUMERIC), (4, prose("item", 60, "bb")), (5, "Too short")]
+FRUIT = "{} bought {} apples and {} bought {} pears. How many fruits do they have?"
+ITEMS = [(1, ORIGINAL), (2, SHORT), (3, NUMERIC), (4, prose("item", 60, "bb"))]
+ITEMS += [(5, "Who painted Mona Lisa?"), (6, FRUIT.format("Tom", 3, "Mia", 5))]
+OF_ANN = QUESTION.format(a="Ann", b="Bob", x=7, y=8, z=9, u="km")
+OF_DI = QUESTION.format(a="Di", b="Ed", x=7, y=8, z=9, u="km")
 
 CASES = {
     "verbatim": (ORIGINAL, 1, False),
@@ -43,7 +54,16 @@ CASES = {
     "other numbers": ("1 2 3 4 5 6 7 8 9 10 11 12 next", None, False),
     "long excerpt": (" ".join(ITEMS[3][1].upper().split()[20:36]), 4, False),
     "short excerpt": (" ".join(ITEMS[3][1].split()[20:30]), None, False),
-    "tiny item": ("Too short", None, False),
+    "tiny item": ("who painted MONA LISA", 5, False),
+    "tiny item with another name": ("Who painted Blue Boy?", None, False),
+    "other people after an inserted word": (
+        f"{OF_ANN.split('. ')[0]}. well, {OF_DI.split('. ')[1]}", None, False
+    ),
+    "the same people after an inserted word": (OF_ANN.replace(". ", ". well. "), 1, True),
+    "two different copies": (f"{OF_ANN} {OF_DI}", 1, True),
+    "numbers of several words": (FRUIT.format("Al", "twenty-five", "Jo", "2 million"), 6, True),
+    "names of several words": (FRUIT.format("Mary Ann", 4, "Jean-Luc Roy", 6), 6, True),
+    "names that are also words": (FRUIT.format("Will", 4, "An", 6), 6, True),
 }
 
 
@@ -89,7 +109,7 @@ def test_questions_dense_in_slots_are_found_with_new_values(spark):
 
 def test_tokens_get_their_types():
     texts = pa.array(["The USA paid Zoë $1,200.50 for two kg, 5km; a mile 7", "km 東京"])
-    _, types, bounds = Templates().tokens(texts)
+    (_, _, types, _, bounds), _ = Templates().views(texts)
     assert bounds.tolist() == [0, 13, 16]
     slots = {place: kind for place, kind in enumerate(types) if kind != LITERAL}
     assert slots == {3: NAME, 4: NUMBER, 6: NUMBER, 7: UNIT, 8: NUMBER, 9: UNIT, 12: NUMBER}
@@ -119,3 +139,97 @@ def test_long_repetitive_texts_do_not_multiply(spark):
 def test_empty_tables(spark, no_docs):
     assert rows(mark_leaks(no_docs, find_leaks(no_docs, items(spark, ITEMS)))) == []
     assert rows(find_leaks(documents(spark, [ORIGINAL]), items(spark, []))) == []
+
+
+def test_an_instruction_that_items_share_is_no_leak_by_itself(spark):
+    listed = [(n, f"Answer {prose('instruction', 30)} {prose(n, 6, 'bb')}") for n in range(300)]
+    texts = [f"Answer {prose('instruction', 30)} {prose(n, 40, 'cc')}" for n in range(300)]
+    leaks = find_leaks(documents(spark, [*texts, listed[7][1]]), items(spark, listed))
+    assert rows(leaks, "key.id", "item_id", "coverage") == [(300, 7, 1.0)]
+
+
+def test_a_template_that_many_items_fill_is_still_found(spark):
+    listed = [(n, FRUIT.format("Tom", n, "Mia", 100 + n)) for n in range(20)]
+    leaks = find_leaks(documents(spark, [FRUIT.format("Al", 77, "Jo", 78)]), items(spark, listed))
+    assert rows(leaks, "item_id", "coverage") == [(n, 1.0) for n in range(20)]
+
+
+def units_of(text):
+    """(symbol, value, token numbers) for each ordinary word and each slot of an ASCII text."""
+    units = []
+    for number, (gap, word) in enumerate(re.findall(r"(\W*)(\d+|[A-Za-z]+)", text)):
+        last, value, adjoins = units[-1] if units else [None], word.lower(), gap in (" ", "-")
+        symbol = value
+        if word.isdigit() or value in NUMBER_WORDS:
+            symbol = NUMBER
+        elif last[0] == NUMBER and value.removesuffix("s") in UNITS:
+            symbol = UNIT
+        elif word.istitle() and not word.isupper() and (value not in OPENERS or gap in (" ", ", ")):
+            symbol = NAME
+        merges = adjoins and symbol == last[0] != value and not word.isdigit()
+        if merges and last[1].split()[-1] not in OPENERS:
+            units[-1] = symbol, f"{last[1]} {value}", [*last[2], number]
+        else:
+            units.append((symbol, value, [number]))
+    return units
+
+
+def stretches_of(item, text):
+    """The longest runs of aligned units with equal symbols that have the length of a window."""
+    for offset in range(-len(item), len(text)):
+        aligned = [(a, text[n + offset]) for n, a in enumerate(item) if 0 <= n + offset < len(text)]
+        for agree, run in groupby(aligned, lambda pair: pair[0][0] == pair[1][0]):
+            if agree and len(run := list(run)) >= min(8, len(item)):
+                yield run
+
+
+def matched_tokens(item, text):
+    def covered(pairs):
+        return {number for old, _ in pairs for number in old[2]}
+
+    def agree(pairs):
+        slots = {(old[0], old[1], new[1], old[2][0]) for old, new in pairs if old[0] != old[1]}
+        names = {slot[1:3] for slot in slots if slot[0] == NAME}
+        conflicts = len({slot[1:3] for slot in slots}) - len({slot[1] for slot in slots})
+        one_to_one = all(len(set(side)) == len(names) for side in zip(*names))
+        return one_to_one and conflicts <= 0.15 * len({slot[3] for slot in slots})
+
+    words = [re.findall(r"\d+|[a-z]+", each.lower()) for each in (item, text)]
+    plain = ([(word, word, [n]) for n, word in enumerate(each)] for each in words)
+    unchanged = covered(sum(stretches_of(*plain), []))
+    runs = stretches_of(units_of(item), units_of(text))
+    runs = [run for run in runs if sum(a[0] == a[1] for a, _ in run) >= 4 and agree(run)]
+    matched = unchanged | covered(sum(runs, []))
+    if not agree(sum(runs, [])):
+        alone = unchanged | max(map(covered, runs), key=len)
+        matched = alone if len(alone) >= 0.8 * len(words[0]) else unchanged
+    return len(matched) if len(matched) >= min(13, 0.8 * len(words[0])) else 0
+
+
+def test_leaks_equal_those_of_a_plain_template_matcher(spark):
+    dice = random.Random(0)
+    names, numbers = ["Tom", "Mia", "Mary Ann", "Ravi", "Jo"], ["3", "40", "nine", "thirty-two"]
+    parts = ["{a}", "{b}", "{x} {u}", "{y}", "end. If", *prose("parts", 9).split()]
+    forms = [
+        " ".join(f"{dice.choice(parts)} w{own}{letter}" for letter in "abcdefghijklmnop"[:size])
+        for own, size in zip("qrstuvwxyz", [3, 4, 5, 6, 8, 10, 12, 14, 16, 16])
+    ]
+
+    def filled(form):
+        (a, b), (x, y) = dice.choices(names, k=2), dice.choices(numbers, k=2)
+        return form.format(a=a, b=b, x=x, y=y, u=dice.choice(["km", "hours"]))
+
+    def copied(form):
+        words = form.split(" ")
+        cut = dice.randrange(len(words))
+        halves, gap = (" ".join(words[:cut]), " ".join(words[cut:])), dice.choice([" ", " um "])
+        return dice.choice([filled(gap.join(halves)), gap.join(map(filled, halves))])
+
+    listed = list(enumerate(map(filled, forms)))
+    texts = [f"{prose(n, 5)}. {copied(forms[n % 10])} {prose(-n, 5)}" for n in range(200)]
+    pairs = product(enumerate(texts), listed)
+    expected = [(doc, item, matched_tokens(own, text)) for (doc, text), (item, own) in pairs]
+    expected = [row for row in expected if row[2]]
+    leaks = find_leaks(documents(spark, texts), items(spark, listed))
+    assert rows(leaks, "key.id", "item_id", "matched_tokens") == expected
+    assert 50 < len(expected) < 180
