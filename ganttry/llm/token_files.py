@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ganttry.common.scaling import estimated_bytes, task_count
+from ganttry.common.scaling import UNKNOWN_BYTES, estimated_bytes, task_count
 from ganttry.common.sharing import Shared
 from ganttry.common.storage import Location, task_file_system
 from ganttry.common.workspace import stage
@@ -32,7 +32,6 @@ SHARD_INPUT_BYTES = 16 << 20
 
 _ENCODED_BYTES = 4 << 20
 _READ_IDS = 1 << 18
-_UNKNOWN_SIZE = 2**63 - 1
 
 
 def write_token_files(
@@ -49,6 +48,7 @@ def write_token_files(
 
     A null or empty text gives just the end id. Every row is written, repeated ones too; equal ids
     are ordered by a hash of the text, and null ids come last. `folder` must not hold a corpus yet.
+    Texts are encoded whole, no other column is read, and an empty table gives an empty corpus.
     By default there is one shard for every `SHARD_INPUT_BYTES` of stored input.
     """
     spark = docs.sparkSession
@@ -130,7 +130,7 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
 
 def _shard_count(docs: DataFrame) -> int:
     size, cores = estimated_bytes(docs), docs.sparkSession.sparkContext.defaultParallelism
-    if size >= _UNKNOWN_SIZE:
+    if size >= UNKNOWN_BYTES:
         return int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(task_count(size, cores), size // SHARD_INPUT_BYTES)
 

@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
-import base64
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 
 from ganttry.llm.arrays import bounds_of, number_distinct, ranges, shifted
-from ganttry.llm.texts import LOWER, SPACE, Spans, Texts
+from ganttry.llm.byte_ranks import SPLIT_PATTERN, ByteRanks, PreTokeniser
+from ganttry.llm.texts import SPACE, Spans, Texts
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 CACHED_WORDS = 1_500_000
 
-# How byte-level rank files split a text before they merge its bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# The pattern matcher of `tiktoken` overflows its stack on a million spaces, so those are halved.
-_LONGEST_RANKED_WORD = 500_000
+# The pattern matcher of `tiktoken` overflows its stack on a million spaces. Longer words than this
+# get the same ids from `byte_ranks`.
+_LONGEST_LIBRARY_WORD = 100_000
 
 _WORDS_PER_CALL = 2000
+_LETTERS = ascii_letters.encode()
 _BROKEN = "\N{REPLACEMENT CHARACTER}"
 _PROBE = "It's one of the  U.S. ports, e.g. New York.\n  Été, 3.5 km (ok)... 東京, ΟΔΟΣ. "
 
@@ -45,11 +45,14 @@ class Words:
 
     @classmethod
     def cut(cls, strings: pa.Array, whole: bool = False) -> Words:
-        """Cut before each run of spaces and before a full stop or comma that follows a letter."""
+        """Cut before each run of spaces, and before a full stop or comma after A to Z.
+
+        Other letters may end in a mark once they are normalised, which would join the punctuation.
+        """
         texts = Texts(strings, after=b"")
         previous, data = shifted(texts.kinds(), 1), texts.data
         cuts = (data == ord(" ")) & (previous != SPACE)
-        cuts |= ((data == ord(".")) | (data == ord(","))) & (previous >= LOWER)
+        cuts |= ((data == ord(".")) | (data == ord(","))) & shifted(texts.among(_LETTERS), 1)
         spans = texts.cut_before(cuts & (not whole))
         hashes = spans.hashes()
         codes, firsts = number_distinct(hashes)
@@ -182,8 +185,8 @@ def _load_json(content: bytes) -> _Library:
 def _load_ranks(content: bytes) -> _Library:
     import tiktoken
 
-    lines = (line.split() for line in content.splitlines() if line)
-    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    merger, splitter = ByteRanks.parse(content), PreTokeniser()
+    ranks = merger.ranks
     encoding = tiktoken.Encoding(
         "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
@@ -192,9 +195,10 @@ def _load_ranks(content: bytes) -> _Library:
         is_fallback[rank] = _BROKEN in token.decode(errors="replace")
 
     def encode(word: str) -> list[int]:
-        if len(word) <= _LONGEST_RANKED_WORD:
+        if len(word) <= _LONGEST_LIBRARY_WORD:
             return encoding.encode_ordinary(word)
-        return encode(word[: len(word) // 2]) + encode(word[len(word) // 2 :])
+        parts = splitter.split(pa.array([word])).strings().to_pylist()
+        return [token for part in parts for token in merger.encode(part.encode())]
 
     return _Library(lambda words: list(map(encode, words)), is_fallback)
 

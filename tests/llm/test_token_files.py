@@ -1,4 +1,6 @@
 import io
+import sys
+import unicodedata
 from functools import cache
 
 import numpy as np
@@ -90,6 +92,25 @@ def test_rank_files_and_piece_models_agree_with_their_libraries():
     assert encoded(vocabulary("piece_bpe_32k.model"), spaced) == model.encode(texts)
 
 
+@pytest.mark.parametrize("name", [WORD_BPE, "byte_bpe_50k.json"])
+def test_no_character_joins_across_a_cut(name):
+    # Ideographs and Hangul syllables are each of one kind, so a few of them stand for all.
+    named = ((chr(code), unicodedata.name(chr(code), "")) for code in range(sys.maxunicode + 1))
+    characters = [each for each, own in named if own and not own.startswith(("CJK U", "HANGUL SY"))]
+    texts = [f"{each}.{each},{each} a" for each in [*map(chr, range(160)), *characters, *"東한"]]
+    texts = ["".join(texts[first : first + 100]) for first in range(0, len(texts), 100)]
+    texts.append("SANAYİ, TİCARET")
+    whole = library(name).encode_batch_fast(texts, add_special_tokens=False)
+    assert encoded(vocabulary(name), texts) == [each.ids for each in whole]
+
+
+def test_a_huge_word_gets_the_ids_of_the_library():
+    text = "thequickbrownfox-1" * 33_334
+    assert encoded(vocabulary("byte_bpe_50k.tiktoken"), [text]) == [
+        library("byte_bpe_50k.json").encode(text).ids
+    ]
+
+
 def test_a_rank_file_survives_a_huge_run_of_spaces():
     assert len(
         encoded(vocabulary("byte_bpe_50k.tiktoken"), [" " * 1_200_000 + "a"])[0]
