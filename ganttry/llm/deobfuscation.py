@@ -3,7 +3,7 @@
 Each character of a suspicious stretch may stand for itself, for a letter, or for nothing, at some
 cost. The Viterbi algorithm finds the reading that a character language model and those costs
 together find likeliest. The model forgets everything between words, so stretches are independent
-and all those of a batch are decoded side by side.
+and all those of a batch are decoded side by side, each whole, however long it is.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ganttry.common.sharing import Shared
-from ganttry.llm.arrays import bounds_of, owners_of, ranges, run_starts, shifted
+from ganttry.llm.arrays import bounds_of, ranges, run_starts, shifted
 from ganttry.llm.tasks import Columns, chunks, map_partitions, whole_text, with_measures
 from ganttry.llm.texts import MARK, Texts, kind_of
 
@@ -56,9 +56,6 @@ DOUBLING_COST = 5.0
 BOUNDARY, DIGIT_SYMBOL, SYMBOLS = 0, 27, 40
 ORDER = 4
 
-# A stretch longer than any phrase is decoded in sections of this many characters.
-SECTION = 256
-
 _CONTEXTS = SYMBOLS ** (ORDER - 1)
 _NOTHING = -1
 _SMOOTHING = 5.0
@@ -151,10 +148,8 @@ class CharacterModel:
         edges = np.flatnonzero(inside != shifted(inside, 1))
         chosen = np.unique(np.searchsorted(edges, places, "right"))
         # A stretch includes the boundary after it, so that readings pay for how they end.
-        starts, sizes = edges[chosen - 1], edges[chosen] - edges[chosen - 1] + 1
-        sections = -(-sizes // SECTION)
-        lengths = np.minimum(sizes[owners_of(sections)] - ranges(0, sections) * SECTION, SECTION)
-        covered = ranges(starts, sizes)
+        starts, lengths = edges[chosen - 1], edges[chosen] - edges[chosen - 1] + 1
+        covered = ranges(starts, lengths)
 
         every_place = np.concatenate([covered, places])
         order = np.argsort(every_place, kind="stable")
@@ -185,14 +180,15 @@ class CharacterModel:
             order = np.lexsort((cost, state))
             best = order[run_starts(state[order])]
             stretch, context, cost, ends = stretch[best], context[best], cost[best], ends[best]
-            trail.append((arc[best], parent[best], np.flatnonzero(ends)))
+            trail.append(np.array([arc[best], parent[best], ends], np.int32).tobytes())
             alive = np.flatnonzero(~ends)
-        chosen, current = [alive], alive
-        for arc, parent, ended in reversed(trail):
-            current = np.concatenate([current, ended])
-            chosen.append(arc[current])
+        is_chosen, current = np.zeros(len(lattice.codes), bool), alive
+        for step in reversed(trail):
+            arc, parent, ends = np.frombuffer(step, np.int32).reshape(3, -1)
+            current = np.concatenate([current, np.flatnonzero(ends)])
+            is_chosen[arc[current]] = True
             current = parent[current]
-        return np.sort(np.concatenate(chosen))
+        return np.flatnonzero(is_chosen)
 
     def _alternatives(self, characters: Characters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The place, code point and cost of every reading but the plain one."""
@@ -252,12 +248,16 @@ def train_character_model(docs: DataFrame, text_col: str = "text") -> CharacterM
     return CharacterModel.from_counts(counts)
 
 
-def restore_texts(docs: DataFrame, model: CharacterModel, text_col: str = "text") -> DataFrame:
-    """Add each row's `restored` text, in lower case. That of a null text is empty."""
+def restore_texts(
+    docs: DataFrame, model: CharacterModel, text_col: str = "text", prefix: str = ""
+) -> DataFrame:
+    """Add each row's text in lower case as `restored`, after `prefix`. A null text gives ''."""
     shared = Shared(docs.sparkSession, model)
-    return with_measures(
-        docs, text_col, lambda texts: {"restored": shared.get().restore(texts)}, "restored string"
-    )
+
+    def restore(strings: pa.Array) -> Columns:
+        return {"restored": shared.get().restore(strings)}
+
+    return with_measures(docs, text_col, restore, "restored string", prefix=prefix)
 
 
 def _among(codes: np.ndarray, characters: str) -> np.ndarray:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ganttry.common.sharing import Shared
@@ -63,7 +63,6 @@ def train_toxicity_model(
     id_col: str = "doc_id",
     text_col: str = "text",
     max_documents: int = 20_000,
-    max_cues: int = 2000,
     toxic_weight: float = 4.0,
     penalty: float = 8.0,
 ) -> ToxicityModel:
@@ -81,7 +80,7 @@ def train_toxicity_model(
 
     labelled = labelled_texts(docs, labels, label_col, max_documents, id_col, text_col).distinct()
     sample = stage(map_chunks(labelled, restore, "label int, text string"))
-    cues, strengths = _select_cues(sample, max_cues)
+    cues, strengths = _select_cues(sample)
 
     def describe(chunk: pa.RecordBatch) -> Columns:
         owners, found, values = _cue_values(chunk["text"], cues)
@@ -107,14 +106,18 @@ def train_toxicity_model(
     return ToxicityModel(characters, cues[used], (weights * strengths)[used], intercept)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """Add `score`, the probability of being toxic, to every row.
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, text_col: str = "text", prefix: str = ""
+) -> DataFrame:
+    """Add `score`, the probability that its whole text is toxic, to every row.
 
-    A null or empty text gets the lowest score, that of a text without any cue.
+    A null or empty text gets the lowest score, that of a text without any cue. Repeated rows get
+    equal scores, and an empty table stays empty. The column replaces one of the same name; a
+    `prefix` for its name avoids that.
     """
     shared = Shared(docs.sparkSession, model)
     return with_measures(
-        docs, text_col, lambda strings: shared.get().predict(strings), "score double"
+        docs, text_col, lambda strings: shared.get().predict(strings), "score double", prefix=prefix
     )
 
 
@@ -140,8 +143,8 @@ def _cue_values(strings: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.nda
     return cells // width, cells % width, np.log2(1 + counts)
 
 
-def _select_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features most significantly tied to label 1, by the G-test, and their log lifts."""
+def _select_cues(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All features that qualify as cues, and their log lifts. The sample bounds their number."""
 
     def count(chunk: pa.RecordBatch) -> Columns:
         owners, hashes = _features(chunk["text"])
@@ -157,19 +160,14 @@ def _select_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarr
         return np.zeros(0, np.int64), np.zeros(0)
     prior = sizes[1] / sum(sizes.values())
     toxic, other = F.col("toxic"), F.col("other")
-
-    def surprise(seen: Column, expected_share: float) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / (toxic + other) / expected_share)).otherwise(0)
-
     lift = (toxic + prior) / sizes[1] / ((other + 1 - prior) / sizes[0])
     best = (
         map_chunks(sample, count, "cue long, toxic long, other long", 4 << 20)
         .groupBy("cue")
         .agg(F.sum(toxic).alias("toxic"), F.sum(other).alias("other"))
         .where((toxic >= MIN_TOXIC_TEXTS) & (lift >= MIN_LIFT))
-        .orderBy(F.desc(surprise(toxic, prior) + surprise(other, 1 - prior)), "cue")
-        .limit(max_cues)
         .select("cue", F.log(lift).alias("strength"))
         .toArrow()
+        .sort_by("cue")
     )
     return best["cue"].to_numpy(), best["strength"].to_numpy()

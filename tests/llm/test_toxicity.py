@@ -1,3 +1,6 @@
+import math
+import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -5,8 +8,8 @@ import pyarrow as pa
 import pytest
 
 from ganttry.llm.arrays import bounds_of
-from ganttry.llm.deobfuscation import Characters, restore_texts
-from ganttry.llm.toxicity import score_toxicity, train_toxicity_model
+from ganttry.llm.deobfuscation import ORDER, SYMBOLS, Characters, restore_texts
+from ganttry.llm.toxicity import _features, _select_cues, score_toxicity, train_toxicity_model
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import frame, rows
 
@@ -67,6 +70,45 @@ def test_viterbi_finds_the_cheapest_of_all_readings(model):
         assert cost(chosen[first:end]) == pytest.approx(min(map(cost, readings)), rel=1e-6)
 
 
+def plainly_restored(spelling, text):
+    """Viterbi over a whole text, with the best reading so far for each context."""
+    characters = Characters.of(pa.array([text]))
+    lattice = spelling.lattice(characters)
+    readings = [[(code, symbol, 0)] for code, symbol in zip(characters.codes, characters.symbols)]
+    arcs = list(zip(lattice.codes, lattice.symbols, lattice.costs))
+    for place, first, end in zip(lattice.places, lattice.bounds, lattice.bounds[1:]):
+        readings[place] = arcs[first:end]
+    best = {0: (0.0, "")}
+    for options in readings:
+        before, best = best, {}
+        for (context, (cost, read)), (code, symbol, price) in product(before.items(), options):
+            if symbol >= 0:
+                gram = context * SYMBOLS + symbol
+                context = gram % SYMBOLS ** (ORDER - 1) if symbol else 0
+                cost, read = cost + float(spelling.costs[gram]), read + chr(code)
+            best[context] = min(best.get(context, (math.inf,)), (cost + price, read))
+    return min(best.values())[1][:-1]
+
+
+def test_restored_texts_and_scores_equal_plain_python(model):
+    spaced = [" ".join(f"{prose(n, 90)} {INSULTS[n]}".replace(" ", "")) for n in range(5)]
+    texts = [*spaced, *(f"{prose(text, 9)} {text}, {text} fools" for text in DISGUISES)]
+    expected = [plainly_restored(model.characters, text) for text in texts]
+    assert min(map(len, spaced)) > 900
+    assert model.characters.restore(pa.array(texts)).to_pylist() == expected
+    weights = dict(zip(model.cues, model.weights))
+    for text, score in zip(expected, model.predict(pa.array(texts))["score"]):
+        cues = Counter(cue for w in re.findall(r"\w+", text) for cue in _features(pa.array([w]))[1])
+        odds = sum(weights.get(cue, 0) * math.log2(1 + count) for cue, count in cues.items())
+        assert score == pytest.approx(1 / (1 + math.exp(-model.intercept - odds)))
+
+
+def test_every_qualifying_cue_reaches_the_regression(spark):
+    words = " ".join(map("".join, product("abcdefghijklmno", repeat=3)))
+    sample = frame(spark, "label int, text string", [(1, words)] * 3 + [(0, "fine")] * 30)
+    assert len(_select_cues(sample)[0]) == 15**3
+
+
 def test_disguised_abuse_scores_like_plain_abuse_anywhere_in_a_text(model):
     def scores(texts):
         return model.predict(pa.array([f"{prose('new', 5000)} {text}" for text in texts]))["score"]
@@ -78,6 +120,8 @@ def test_disguised_abuse_scores_like_plain_abuse_anywhere_in_a_text(model):
 def test_odd_rows(spark, model, odd_docs):
     scores = rows(score_toxicity(odd_docs, model), "score")
     assert len(scores) == len(ODD_ROWS) and all(0 < score < 0.5 for (score,) in scores)
+    beside = score_toxicity(odd_docs, model, prefix="toxicity_")
+    assert rows(beside, "toxicity_score", "score") == [(*each, "score") for each in scores]
     restored = restore_texts(odd_docs.where("doc_id IN (1, 2, 4)"), model.characters)
     assert rows(restored, "restored") == [("",), ("",), ("one",)]
     assert not len(train_toxicity_model(odd_docs, labels(spark, [None, *[0] * 11])).cues)
