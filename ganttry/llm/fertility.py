@@ -7,6 +7,7 @@ bands are measured on the corpus itself, for each language and each script.
 
 from __future__ import annotations
 
+import math
 import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -45,8 +46,9 @@ class Rules:
 
     A band reaches `reach` interquartile ranges beyond the quartiles of its language, and at least
     as far from the median as the measure's tolerance. Too few fallback tokens or too much entropy
-    are no fault. A language with under `min_documents` uses the bands of the text's script; for a
-    script that is as rare, only the first two rules apply.
+    are no fault. A language with under `min_documents` uses the bands of the text's script. A
+    script that is as rare gets the three fixed bands, which are wide enough for prose in any script
+    that the vocabulary can spell.
     """
 
     min_words: int = 50
@@ -56,17 +58,21 @@ class Rules:
     chars_per_token_tolerance: float = 0.35
     fallback_share_tolerance: float = 0.05
     entropy_tolerance: float = 0.5
+    chars_per_token_band: tuple[float, float] = (0.5, 8.0)
+    fallback_share_band: tuple[float, float] = (0.0, 0.6)
+    entropy_band: tuple[float, float] = (3.5, math.inf)
 
 
 def measure_fertility(
-    docs: DataFrame, vocabularies: Sequence[Vocabulary], text_col: str = "text"
+    docs: DataFrame, vocabularies: Sequence[Vocabulary], text_col: str = "text", prefix: str = ""
 ) -> DataFrame:
     """Add word counts, the main `script`, and `fertility` under each vocabulary to every row.
 
     `word_chars` counts the characters in words, `n_symbols` those of `SYMBOLS`, `n_dup_lines` the
     lines with a word that equal an earlier one, and `n_repeat_words` the words in three-word
     windows that occur twice or more. Entropy is in bits per token. A null or empty text has zeros
-    throughout, and a text without letters has the script `NONE`.
+    throughout, and a text without letters has the script `NONE`. The columns replace any of the
+    same name; a `prefix` for their names avoids that.
     """
     shared = Shared(docs.sparkSession, list(vocabularies))
 
@@ -84,7 +90,7 @@ def measure_fertility(
             "fertility": _fertility(strings, texts.count(characters) - 1, shared.get()),
         }
 
-    return with_measures(docs, text_col, measure, _MEASURES, _CHUNK_BYTES)
+    return with_measures(docs, text_col, measure, _MEASURES, _CHUNK_BYTES, prefix)
 
 
 def judge_fertility(
@@ -100,7 +106,8 @@ def judge_fertility(
     `base_failed` marks texts that are too short or too repetitive, null and empty ones included.
     `outliers` names the measures outside their bands, and `kept` means neither. The bands cover
     every row that passes the base rules, with copies counted once. A row without a language is
-    judged by its script.
+    judged by its script. Texts are measured whole, repeated rows get equal verdicts, no other
+    column is read, and an empty table gives an empty result.
     """
     language = F.lit(None) if lang_col is None else column(lang_col)
     rows = docs.select(
@@ -122,7 +129,7 @@ def judge_fertility(
     accepted = F.coalesce(F.col(of_language)["bands"], F.col(of_script)["bands"])
 
     def is_outside(reading: Column) -> Column:
-        band = F.try_element_at(accepted, reading["name"])
+        band = F.coalesce(F.try_element_at(accepted, reading["name"]), reading["fixed"])
         return ~reading["value"].between(band["low"], band["high"])
 
     outliers = F.filter(_readings(rules), is_outside)["name"]
@@ -135,25 +142,25 @@ def _group(by: str) -> Column:
 
 
 def _readings(rules: Rules) -> Column:
-    """Each measure of a row, with how far it may always lie below and above the median."""
-    unlimited = float("inf")
-    tolerances = {
-        "chars_per_token": (rules.chars_per_token_tolerance, rules.chars_per_token_tolerance),
-        "fallback_share": (unlimited, rules.fallback_share_tolerance),
-        "entropy": (rules.entropy_tolerance, unlimited),
+    """Each measure of a row, its tolerances below and above the median, and its fixed band."""
+    limits = {
+        "chars_per_token": (*[rules.chars_per_token_tolerance] * 2, *rules.chars_per_token_band),
+        "fallback_share": (math.inf, rules.fallback_share_tolerance, *rules.fallback_share_band),
+        "entropy": (rules.entropy_tolerance, math.inf, *rules.entropy_band),
     }
 
-    def listed(under: Column) -> Column:
-        readings = (
-            F.struct(
-                F.concat(under["vocabulary"], F.lit(f" {name}")).alias("name"),
-                under[name].alias("value"),
-                F.lit(below).alias("below"),
-                F.lit(above).alias("above"),
-            )
-            for name, (below, above) in tolerances.items()
+    def reading(under: Column, name: str) -> Column:
+        below, above, low, high = (F.lit(float(limit)) for limit in limits[name])
+        return F.struct(
+            F.concat(under["vocabulary"], F.lit(f" {name}")).alias("name"),
+            under[name].alias("value"),
+            below.alias("below"),
+            above.alias("above"),
+            F.struct(low.alias("low"), high.alias("high")).alias("fixed"),
         )
-        return F.array(*readings)
+
+    def listed(under: Column) -> Column:
+        return F.array(*(reading(under, name) for name in limits))
 
     return F.flatten(F.transform("fertility", listed))
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ganttry.common.workspace import discard, stage_and_count
+from ganttry.functions.core import column
 from ganttry.llm.arrays import run_starts, share, sums
 from ganttry.llm.statistics import (
     distinct_counts,
@@ -59,8 +60,8 @@ class Condition(NamedTuple):
     def __str__(self) -> str:
         return f"{self.statistic} {'>' if self.above else '<='} {self.threshold:.4g}"
 
-    def holds(self) -> Column:
-        value = F.col(self.statistic)
+    def holds(self, prefix: str = "") -> Column:
+        value = column(prefix + self.statistic)
         return value > self.threshold if self.above else value <= self.threshold
 
 
@@ -79,19 +80,19 @@ class RuleEnsemble:
         lines = [f"{weight:+.2f} if {' and '.join(map(str, rule))}" for rule, weight in ranked]
         return "\n".join([f"{self.intercept:+.2f} always", *lines])
 
-    def probability(self) -> Column:
+    def probability(self, prefix: str = "") -> Column:
         """The ensemble as an expression over the columns of `with_statistics`."""
         terms = [
-            F.when(_holds(rule), weight).otherwise(0.0) for rule, weight in self.weights.items()
+            F.when(_holds(rule, prefix), weight).otherwise(0.0)
+            for rule, weight in self.weights.items()
         ]
         return 1 / (1 + F.exp(-_balanced_sum([F.lit(self.intercept), *terms])))
 
 
-def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add the `STATISTICS` of each whole text. All are 0 for a text without words."""
-    return with_measures(
-        docs, text_col, _statistics, ", ".join(f"{name} double" for name in STATISTICS)
-    )
+def with_statistics(docs: DataFrame, text_col: str = "text", prefix: str = "") -> DataFrame:
+    """Add the `STATISTICS` of each whole text, named after `prefix`. Without words all are 0."""
+    schema = ", ".join(f"{name} double" for name in STATISTICS)
+    return with_measures(docs, text_col, _statistics, schema, prefix=prefix)
 
 
 def train_rule_ensemble(
@@ -135,12 +136,17 @@ def train_rule_ensemble(
     )
 
 
-def score_quality(docs: DataFrame, ensemble: RuleEnsemble, text_col: str = "text") -> DataFrame:
-    """Add the `STATISTICS` and `score`, the probability of label 1, to every row.
+def score_quality(
+    docs: DataFrame, ensemble: RuleEnsemble, text_col: str = "text", prefix: str = ""
+) -> DataFrame:
+    """Add the `STATISTICS` of its whole text and `score`, the probability of label 1, to every row.
 
-    A null text is scored like an empty one, whose statistics are all 0.
+    A null text is scored like an empty one, whose statistics are all 0. Repeated rows get equal
+    scores, and an empty table stays empty. The columns replace any of the same name; a `prefix`
+    for their names avoids that.
     """
-    return with_statistics(docs, text_col).withColumn("score", ensemble.probability())
+    measured = with_statistics(docs, text_col, prefix)
+    return measured.withColumn(f"{prefix}score", ensemble.probability(prefix))
 
 
 def _statistics(strings: pa.Array) -> Columns:
@@ -188,8 +194,8 @@ def _paths(node: JavaObject, reached_by: Rule) -> Iterator[Rule]:
             yield from _paths(child, rule)
 
 
-def _holds(rule: Rule) -> Column:
-    return reduce(operator.and_, (condition.holds() for condition in rule))
+def _holds(rule: Rule, prefix: str = "") -> Column:
+    return reduce(operator.and_, (condition.holds(prefix) for condition in rule))
 
 
 def _balanced_sum(terms: list[Column]) -> Column:

@@ -1,4 +1,5 @@
 import math
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -22,6 +23,7 @@ DAMAGE = [
     lambda text: text.upper().replace(" ", "!! "),
     lambda text: " ".join(text.split()[:2] * 40),
 ]
+GREEK = str.maketrans("abdeghiklmnoprstuv", "αβδεγηικλμνοπρστυω")
 
 
 def judged_texts(seeds):
@@ -74,6 +76,35 @@ def test_statistics_of_a_small_text(spark):
     ]
 
 
+def plain_statistics(text):
+    words, (count, characters, _, repeated_lines, repeated) = words_of(text), base_counts(text)
+    lines = sum(bool(words_of(line)) for line in text.split("\n"))
+    kinds = Counter(unicodedata.category(character)[0] for character in text)
+    by_word = (
+        sum(len(word.encode()) <= 3 for word in words),
+        len(set(words)),
+        sum(word == following for word, following in zip(words, words[1:])),
+        repeated,
+    )
+    return (
+        *(count, characters / count, count / lines),
+        *(kinds["L"] / characters, sum(map(str.isupper, text)) / kinds["L"]),
+        *(kinds[kind] / characters for kind in "NPS"),
+        *(part / count for part in by_word),
+        repeated_lines / lines,
+    )
+
+
+def test_statistics_equal_plain_python_and_keep_clashing_columns(spark, ensemble):
+    texts = [f"{text}\nÉté 12, 東京!\n \n{text[:30]}\n" * 2 for text, _ in judged_texts(range(12))]
+    docs = documents(spark, texts).selectExpr("*", "'own' AS score", "'own' AS word_count")
+    scored = (sorted(score_quality(docs, ensemble, prefix=each).collect()) for each in ("q_", ""))
+    for row, plain in zip(*scored):
+        measured = [row[f"q_{name}"] for name in STATISTICS]
+        assert measured == pytest.approx(plain_statistics(row.text))
+        assert (row.score, row.word_count, row.q_score) == ("own", "own", plain.score)
+
+
 def test_the_ensemble_copes_with_odd_rows_one_class_and_no_rows(spark, odd_docs, no_docs, ensemble):
     scores = rows(score_quality(odd_docs, ensemble), "score")
     assert len(scores) == len(ODD_ROWS) and all(0 < score < 1 for (score,) in scores)
@@ -123,12 +154,36 @@ def test_bands_follow_the_language_and_then_the_script(spark, pieces):
         (3, prose("c", 150), "a rare language"),
         (4, runes, "aa"),
         (5, runes, None),
+        (6, prose("d", 150).translate(GREEK), None),
     ]
     verdicts = judge_fertility(documents(spark, ordinary + special[:1] * 60 + special), [pieces])
     found = rows(verdicts, "doc_id", "kept", "outliers")
-    kept = {0: True, 1: False, 2: False, 3: True, 4: False, 5: True}
+    kept = {0: True, 1: False, 2: False, 3: True, 4: False, 5: False, 6: True}
     assert {row[:2] for row in found} == set(kept.items())
-    assert "piece_bpe_32k fallback_share" in found[-2][2]
+    assert all("piece_bpe_32k fallback_share" in row[2] for row in found[-3:-1])
+
+
+def test_verdicts_equal_bands_from_plain_quartiles(spark, pieces):
+    sizes = {"aa": 40, "bb": 25, "cc": 8}
+    texts = [(prose(n, 40 + 4 * n, lang), lang) for lang in sizes for n in range(sizes[lang])]
+    for n, (text, lang) in enumerate(texts[::8]):
+        texts.append((DAMAGE[n % 3](text), lang if n % 2 else None))
+    docs = documents(spark, [(n, *row) for n, row in enumerate(texts)])
+    found = judge_fertility(docs, [pieces]).collect()
+    for row in found:
+        peers = [
+            [peer.fertility[0][1:] for peer in found if peer[by] == own and not peer.base_failed]
+            for by, own in (("lang", row.lang or "none"), ("script", row.script))
+        ]
+        low, high = [0.5, 0, 3.5], [8, 0.6, math.inf]
+        if enough := [group for group in peers if len(group) >= 20]:
+            lower, median, upper = np.percentile(np.round(enough[0], 3), [25, 50, 75], axis=0)
+            low = np.minimum(lower - 3 * (upper - lower), median - [0.35, math.inf, 0.5])
+            high = np.maximum(upper + 3 * (upper - lower), median + [0.35, 0.05, math.inf])
+        own = np.array(row.fertility[0][1:])
+        outside = ((own < low) | (own > high)).sum()
+        assert (len(row.outliers), row.kept) == (outside, not outside and not row.base_failed)
+    assert {row.kept for row in found if not row.base_failed} == {True, False}
 
 
 def test_fertility_copes_with_odd_rows_and_no_rows(odd_docs, no_docs, pieces):
