@@ -145,13 +145,18 @@ def train_language_model(
     return network
 
 
-def identify_language(docs: DataFrame, network: ByteConvNet, text_col: str = "text") -> DataFrame:
-    """Add `lang_pred` and its probability `score` to every row, from the text alone.
+def identify_language(
+    docs: DataFrame, network: ByteConvNet, text_col: str = "text", prefix: str = ""
+) -> DataFrame:
+    """Add `lang_pred` and its probability `score` to every row, from its whole text alone.
 
     A text that is null or has no letter gets `und` and 0, as does every text if the network knows
-    no language. A tie goes to the language that sorts first.
+    no language. A tie goes to the language that sorts first. Repeated rows get equal results, and
+    an empty table stays empty. The columns replace any of the same name; a `prefix` for their
+    names avoids that.
     """
-    return with_measures(docs, text_col, network.predict, "lang_pred string, score double")
+    schema = "lang_pred string, score double"
+    return with_measures(docs, text_col, network.predict, schema, prefix=prefix)
 
 
 def keep_identified(

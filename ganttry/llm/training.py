@@ -15,10 +15,11 @@ def draw_per_label(rows: DataFrame, draw: Column, max_rows: int, balanced: bool)
     """About `max_rows` of the rows that have a `label`, chosen by the hash `draw`.
 
     If `balanced`, all labels get the same quota; otherwise they keep their shares. Rows with the
-    same hash are drawn together, so follow this with `at_most`.
+    same hash count once and are drawn together, so follow this with `at_most`.
     """
     rows = rows.where("label IS NOT NULL")
-    counts = collect_if_small(rows.groupBy("label").count(), max_rows)
+    distinct = rows.groupBy("label").agg(F.count_distinct(draw).alias("count"))
+    counts = collect_if_small(distinct, max_rows)
     if counts is None:
         raise ValueError(f"A sample of {max_rows} rows cannot hold every label.")
     if not counts.num_rows:
