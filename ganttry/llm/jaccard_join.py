@@ -9,7 +9,7 @@ The join follows `universe_partition`, in steps that each keep the next one smal
 3. What the lookups find is verified exactly, and only links that connect something are kept.
 
 Every count is reduced before its shuffle. A frequent subset or a huge group is a hot key only in
-joins, which adaptive execution splits.
+joins, which count their keys first and split the heavy ones.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ganttry.common.scaling import skew_join
 from ganttry.common.workspace import discard, prompt_shuffle_cleanup, stage, temporary_setting
 from ganttry.functions.core import column
 from ganttry.llm.arrays import to_lists
@@ -51,6 +52,7 @@ def near_duplicate_groups(
 
     A text without words, null included, is linked with nothing. Rows with a repeated or null id
     are grouped by their texts like any other; a group without any id has a null `component_id`.
+    Texts are compared whole, no other column is read, and an empty table gives an empty result.
     """
     grouped = _group(docs, Partitioning(percent), shingle_words, id_col, text_col, tile_weight)
     return grouped.select(
@@ -120,11 +122,9 @@ def _group(
         plans = stage(plan_lookups(sets, partitioning))
         components = connected_components(verified_links(sets, plans, partitioning, tile_weight))
     discard(crowded, sets, plans)
-    labelled = (
-        rows.where("size > 0")
-        .join(components.selectExpr("word AS set", "component"), "set", "left")
-        .withColumn("set", F.coalesce("component", "set"))
-    )
+    linked = components.selectExpr("word AS set", "component")
+    joined = skew_join(rows.where("size > 0"), linked, ["set"], "left")
+    labelled = stage(joined.withColumn("set", F.coalesce("component", "set")).drop("component"))
     groups = labelled.groupBy("set").agg(first.alias("first"), F.count("*").alias("members"))
     alone = rows.where("size = 0").selectExpr("* EXCEPT (set)", "key AS first", "1L AS members")
-    return labelled.join(stage(groups), "set").select(*alone.columns).union(alone)
+    return skew_join(labelled, stage(groups), ["set"]).select(*alone.columns).union(alone)

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ganttry.common.scaling import skew_join
 from ganttry.common.workspace import stage
 from ganttry.llm.arrays import bounds_of, owners_of, ranges, run_starts
 from ganttry.llm.universe_partition import Partitioning, ShingleSets
@@ -33,11 +34,9 @@ def verified_links(
     homes = sets.selectExpr("set AS home", "size AS home_size", "shingles AS home_shingles")
     shared = F.size(F.array_intersect("shingles", "home_shingles")).cast("long")
     is_core = partitioning.similar(shared, F.col("size"), F.col("home_size"))
-    placed = stage(
-        plans.join(shingles, "set")
-        .join(homes, "home")
-        .select("set", "size", F.struct("home", is_core.alias("core")).alias("group"))
-    )
+    at_home = skew_join(plans.select("set", "size", "home").join(shingles, "set"), homes, ["home"])
+    group = F.struct("home", is_core.alias("core")).alias("group")
+    placed = stage(at_home.select("set", "size", group))
 
     def listed(name: str) -> DataFrame:
         lists = plans.select("set", name).join(placed, "set")
@@ -45,8 +44,7 @@ def verified_links(
 
     found = stage(listed("posted").selectExpr("list", "group AS found").distinct())
     visits = stage(
-        listed("looks_up")
-        .join(found, "list")
+        skew_join(listed("looks_up"), found, ["list"])
         .where("found != group OR NOT group.core")
         .selectExpr("set", "size", "found AS group")
         .distinct()
@@ -129,7 +127,7 @@ def _tiles(visits: DataFrame, members: DataFrame, tile_weight: int) -> DataFrame
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
     def laid_out(side: DataFrame, row: Column, column: Column) -> DataFrame:
-        placed = side.join(shapes, "group").select("set", "group", row, column)
+        placed = skew_join(side, shapes, ["group"]).select("set", "group", row, column)
         return placed.toDF("set", "group", "row", "column").withColumn(
             "visits", F.lit(side is visits)
         )

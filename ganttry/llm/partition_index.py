@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ganttry.common.scaling import skew_join
 from ganttry.common.workspace import stage
 from ganttry.llm.arrays import bounds_of, owners_of, ranges, run_starts, to_lists
 from ganttry.llm.decisions import KEY_FIELD
@@ -95,8 +96,10 @@ def plan_lookups(sets: DataFrame, partitioning: Partitioning) -> DataFrame:
         F.expr("visited AND deletions > 0")
     )
     fields = F.struct("signature", "place", "wholes", "deletions", "first")
+    useful = stage(lists.where(is_found).drop("visited"))
+    sizes = useful.select("signature", "entries")
     priced = (
-        entries.join(stage(lists.where(is_found).drop("entries", "visited")), "signature")
+        skew_join(entries, useful.drop("entries"), ["signature"], key_counts=sizes)
         .groupBy("set")
         .agg(F.collect_list(fields).alias("entries"))
         .join(sets.select("set", "size"), "set")

@@ -4,6 +4,7 @@ from itertools import combinations, product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ganttry.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from ganttry.llm.link_verification import intersection_sizes, spanning_links
@@ -121,3 +122,14 @@ def test_one_row_of_each_group_stays(odd_docs, no_docs):
     expected = {row for row in ODD_ROWS if row[0] != 9}
     assert sorted(rows(kept, "doc_id", "text", "lang"), key=str) == sorted(expected, key=str)
     assert rows(drop_near_duplicates(no_docs)) == []
+
+
+def test_a_huge_group_of_copies_is_spread_over_tasks_without_adaptive_help(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    text = "if(id % 3 = 0, 'the same text', md5(string(id))) AS text"
+    groups = near_duplicate_groups(session.range(30_000).selectExpr("id AS doc_id", text))
+    copies = groups.where("component_size = 10000").groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in copies.collect()]
+    assert sum(sizes) == 10_000 and max(sizes) < 4000
