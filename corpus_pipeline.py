@@ -1,7 +1,8 @@
 """From raw documents to sampled token ids: filter, deduplicate, decontaminate and encode.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder. All but the last return
-the columns of `docs`.
+the columns of `docs`, whatever further ones it has. Every stage reads texts whole, and gives an
+empty table for an empty one.
 """
 
 from __future__ import annotations
@@ -23,12 +24,20 @@ from ganttry.sources.tables import load_as_stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not mostly in one of the corpus's labelled languages."""
+    """Drop the documents that are not mostly in one of the corpus's labelled languages.
+
+    Null, empty and letterless texts go. If no row has a language and a letter, all rows stay.
+    Repeated rows teach the model once and share one fate.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the blocks that earlier documents hold, and the documents that this leaves blank."""
+    """Delete the blocks that earlier documents hold, and the documents that this leaves blank.
+
+    Texts that were null or blank stay. Earlier means a lower id, with null last and ties decided
+    by the text's hash, so repeated rows do not delete each other.
+    """
     removed = unused_name()
     changed = F.col(removed) > 0
     cleaned = remove_aligned_blocks(docs, count_col=removed).where(
@@ -42,17 +51,26 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    Of a repeated row one copy stays. Null and empty texts are in no group, and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's `benchmark` table."""
+    """Drop the documents that hold an item of the folder's `benchmark` table.
+
+    Null and empty texts hold none and stay. Repeated rows share one fate.
+    """
     return drop_leaks(docs, find_leaks(docs, load_as_stored(spark, sf_dir, "benchmark")))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample distinct SentencePiece segmentations of every document."""
+    """Sample distinct SentencePiece segmentations of every document.
+
+    A null or empty text gives one row without ids, and repeated rows give the same samples.
+    """
     return sample_segmentations(docs, Pieces.load(tokenizer_file(PIECE_MODEL)))
 
 

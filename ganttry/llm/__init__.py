@@ -4,7 +4,8 @@ Nothing else in the library depends on this package. All of its operators share
 
 - A null text counts as an empty one, and invalid UTF-8 as the replacement character.
 - Texts are processed whole, however long they are.
-- A result column replaces an input column of the same name. No other name is reserved.
+- A result column replaces an input column of the same name, unless it is given another name or a
+  `prefix`. No other name is reserved.
 - An empty table gives an empty result with the usual columns.
 - Words, lines and texts are compared by 64-bit hashes.
 """

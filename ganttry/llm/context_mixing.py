@@ -187,10 +187,14 @@ def train_context_model(
     return ContextModel(layout, evidence.ravel(), known.ravel())
 
 
-def score_by_mixing(docs: DataFrame, model: ContextModel, text_col: str = "text") -> DataFrame:
-    """Add `score`, the log10 probability of the text, and `bits_per_byte` to every row.
+def score_by_mixing(
+    docs: DataFrame, model: ContextModel, text_col: str = "text", prefix: str = ""
+) -> DataFrame:
+    """Add `score`, the log10 probability of the whole text, and `bits_per_byte` to every row.
 
     The end of a text counts as one more byte, so a null or empty text has a finite score too.
+    Repeated rows get equal scores, and an empty table stays empty. The columns replace any of the
+    same name; a `prefix` for their names avoids that.
     """
     shared = Shared(docs.sparkSession, model)
 
@@ -199,7 +203,8 @@ def score_by_mixing(docs: DataFrame, model: ContextModel, text_col: str = "text"
         return {"score": -bits * np.log10(2), "bits_per_byte": bits / sizes}
 
     # Large chunks hold many texts of similar size, which keeps the lanes full.
-    return with_measures(docs, text_col, measure, "score double, bits_per_byte double", 16 << 20)
+    schema = "score double, bits_per_byte double"
+    return with_measures(docs, text_col, measure, schema, 16 << 20, prefix)
 
 
 def _adagrad(values: np.ndarray, squares: np.ndarray, slopes: np.ndarray, rate: float) -> None:

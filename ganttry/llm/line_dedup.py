@@ -53,7 +53,8 @@ def remove_aligned_blocks(
 
     Returns all rows with the new text, which is empty for a copy, and the deleted lines' count.
     "Earlier" follows `document_key`: rows that agree in id and text get the same result. Null and
-    blank texts stay as they are.
+    blank texts stay as they are, texts of any length are aligned whole, and an empty table stays
+    empty. Other columns are kept, except one called like `count_col`, which is replaced.
     """
     key = document_key(id_col, text_col)
     outlines = stage(_outlines(docs.select(key.alias("key"), whole_text(text_col).alias("text"))))

@@ -50,7 +50,8 @@ def sample_segmentations(
 
     The noise depends only on `seed` and the row's id, so reruns and repeated rows give the same
     samples, and a null id is a key like any other. Texts get a leading space but are not
-    normalised. A null or empty text has one segmentation, without ids.
+    normalised. A null or empty text has one segmentation, without ids. No other column is read,
+    and an empty table gives an empty result.
     """
     if samples < 1:
         raise ValueError("Ask for at least one sample.")
@@ -69,11 +70,13 @@ def sample_segmentations(
     return map_chunks(rows, sample, f"doc_id {rows.dtypes[0][1]}, {_SAMPLES}")
 
 
-def decode_pieces(frame: DataFrame, pieces: Pieces, ids_col: str = "ids") -> DataFrame:
-    """Add the `text` that each row's ids spell, without the leading space that encoding adds.
+def decode_pieces(
+    frame: DataFrame, pieces: Pieces, ids_col: str = "ids", output_col: str = "text"
+) -> DataFrame:
+    """Add the text that each row's ids spell, without the leading space that encoding adds.
 
     Null lists, null ids and special ids spell nothing, and broken bytes become the replacement
-    character. An id outside the vocabulary is an error.
+    character. An id outside the vocabulary is an error. `output_col` replaces a column of its name.
     """
     shared = Shared(frame.sparkSession, pieces)
 
@@ -84,7 +87,7 @@ def decode_pieces(frame: DataFrame, pieces: Pieces, ids_col: str = "ids") -> Dat
         )
 
     function = F.arrow_udf(decode, "string")
-    return frame.withColumn("text", function(F.array_compact(column(ids_col))))
+    return frame.withColumn(output_col, function(F.array_compact(column(ids_col))))
 
 
 def sample_batch(

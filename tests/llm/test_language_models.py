@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,52 @@ def test_unseen_prose_costs_less_than_scrambled_or_foreign_text(model):
     assert own < 2 and min(scrambled, foreign) > 2 * own
 
 
+def contexts_of(text):
+    """For each byte and the end: the bytes before it, and its bits."""
+    data = b"\xff" * 8 + text.encode() + b"\xff"
+    return [(data[place - 8 : place], f"{data[place]:08b}") for place in range(8, len(data))]
+
+
+def plain_bits(training, text, orders=(1, 3)):
+    """The code length from exact counts, mixed and refined one bit at a time."""
+    seen = Counter(
+        (history[-order:], bits[:done])
+        for known in training
+        for history, bits in contexts_of(known)
+        for order in orders
+        for done in range(9)
+    )
+    starts = np.array([[0.7, 0.15], [0.7, 0.15], [0.45, 0.7]])
+    weights = np.repeat(starts[:, None] / starts.sum(1)[:, None, None], 8, axis=1)
+    gains, knots, nats, done = np.array([0.0, 0, 1]), np.array([1, 4, 20]), 0, 0
+    weight_squares, gain_squares = np.ones_like(weights), np.ones(3)
+    while step := contexts_of(text)[done:][: min(max(done, 32), 256)]:
+        weight_slopes, gain_slopes, done = np.zeros_like(weights), np.zeros(3), done + len(step)
+        for (history, bits), bit in product(step, range(8)):
+            gate = sum(seen[history[-order:], ""] >= 64 for order in orders)
+            outcomes = bits[: bit + 1], bits[:bit] + "10"[int(bits[bit])]
+            logs = np.log([[seen[history[-n:], each] + 0.1 for n in orders] for each in outcomes])
+            odds = np.round(logs[0] - logs[1], 1)
+            ramps = np.clip(weights[gate, bit] @ odds, -knots, knots)
+            chance = 1 / (1 + math.exp(-gains @ ramps))
+            weight_slopes[gate, bit] += (1 - chance) * odds
+            gain_slopes, nats = gain_slopes + (1 - chance) * ramps, nats - math.log(chance)
+        weight_squares += weight_slopes**2
+        gain_squares += gain_slopes**2
+        weights += 0.06 * weight_slopes / np.sqrt(weight_squares)
+        gains += 0.03 * gain_slopes / np.sqrt(gain_squares)
+    return nats / math.log(2)
+
+
+def test_scores_equal_plain_python_and_keep_a_clashing_column(spark):
+    training, texts = ["ka lo mi ka", "lo lo mi"] * 30, ["", "mi ka lo " * 70, prose(1, 20)]
+    learned = train_context_model(documents(spark, training).coalesce(1), predictors={1: 16, 3: 16})
+    docs = documents(spark, texts).selectExpr("*", "'own' AS score")
+    expected = [pytest.approx(-plain_bits(training, t) * math.log10(2), rel=1e-4) for t in texts]
+    found = rows(score_by_mixing(docs, learned, prefix="lm_"), "doc_id", "lm_score", "score")
+    assert found == [(number, score, "own") for number, score in enumerate(expected)]
+
+
 def test_counts_do_not_depend_on_partitioning(spark, model):
     other = train_context_model(documents(spark, TRAINING).repartition(5), predictors=SMALL)
     assert np.array_equal(other.evidence, model.evidence)

@@ -128,3 +128,14 @@ def test_odd_rows_and_no_rows(odd_docs, no_docs):
     found = rows(result, "doc_id", "text", "n_removed_lines")
     assert sorted(found, key=str) == sorted(expected, key=str)
     assert rows(remove_aligned_blocks(no_docs)) == []
+
+
+def test_texts_equal_those_of_comparing_all_pairs(spark):
+    # With distinct lines in one order, the diff of two documents is all that they share.
+    dice, signs = random.Random(5), [chr(0x400 + number) for number in range(96)]
+    outlines = ["".join(sorted(dice.sample(signs, dice.randint(1, 7)))) for _ in range(40)]
+    kept = [
+        [sign for sign in outline if not any(sign in earlier for earlier in outlines[:number])]
+        for number, outline in enumerate(outlines)
+    ]
+    assert cleaned(spark, outlines) == list(map(text_of, kept))
