@@ -5,13 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ganttry.common.workspace import checkpoint, scratch_path
+from ganttry.jobs.consolidation import BoardRisks, ServiceRisks, SheetRisks, consolidate_risks
 from ganttry.jobs.risk_models import DEFAULT_PLAN, PLAN_WITH_BOARDS, RISK_FEATURES, store_features
 from ganttry.operators import profiling
 from ganttry.operators.splitting import train_test_split
-from ganttry.plans.inputs import cleaned_risks, lexicon_encoder
+from ganttry.plans.inputs import as_folder, cleaned_risks, lexicon_encoder
 from ganttry.sources.releases import Release
+from ganttry.sources.service import RecordedService
+from ganttry.sources.sheets import ALL_SHEETS
 from ganttry.sources.tables import load, load_as_stored
 
+# What the sheets, the services and the boards call the register's columns.
+SHEET_FIELDS = {
+    "regions": "regions",
+    "Risk Description": "risk_description",
+    "Risk Rating (Pre.)": "risk_rating",
+}
+SERVICE_FIELDS = {"Category": "risk_category", "Risk Description": "risk_description"}
+CARD_FIELDS = {"category": "risk_category", "summary": "risk_description", "rating": "risk_rating"}
+
+
+def consolidated_risk_register(spark: SparkSession, folder: str) -> DataFrame:
+    """The risks of all sheets, service sites and boards, each traceable to where it is kept."""
+    service = RecordedService(load(spark, folder, "service_responses"))
+    sources = (
+        SheetRisks(as_folder(spark, folder, "sheet_files", *ALL_SHEETS), SHEET_FIELDS),
+        ServiceRisks(service, "Risks", SERVICE_FIELDS),
+        BoardRisks(load(spark, folder, "board_cards"), CARD_FIELDS),
+    )
+    return consolidate_risks(spark, sources, scratch_path(spark, "register")).table("register")
+
 
 def risk_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The missing values in every column of the register."""

@@ -13,11 +13,10 @@ from ganttry.models.grouped import score_per_group
 from ganttry.operators.cleaning import is_missing, select_rename
 from ganttry.operators.embedding import HashingEncoder
 from ganttry.plans.inputs import MAIN_BOARD, as_stream, cleaned_risks, lexicon_encoder
+from ganttry.plans.register import CARD_FIELDS
 from ganttry.sources.tables import load
 from ganttry.streaming import requests
 
-CARD_FIELDS = {"category": "risk_category", "summary": "risk_description", "rating": "risk_rating"}
-
 
 def _predictions(spark: SparkSession, folder: str, method: str) -> DataFrame:
     risks, encoder = load(spark, folder, "risks"), lexicon_encoder(spark, folder)
