@@ -8,6 +8,7 @@ from ganttry.common.workspace import scratch_path
 from ganttry.jobs.schedules import build_activity_table
 from ganttry.operators import hierarchy, schedule_reports
 from ganttry.operators.activities import Schedule
+from ganttry.operators.progress import progress_curves
 from ganttry.sources.tables import load, load_as_stored
 
 _TABLES = ("xer_task", "xer_wbs", "xer_calendar")
@@ -43,6 +44,11 @@ def float_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return schedule_reports.float_quantiles(_schedule(spark, folder).untyped_activities())
 
 
+def schedule_progress_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Every project's baseline, early, late and finished hours, by month and to date."""
+    return progress_curves(load(spark, folder, "xer_task"))
+
+
 def baseline_slippage(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each project's activities run behind the baseline, and by how many days."""
     return schedule_reports.baseline_slippage(_schedule(spark, folder).placed_tasks())

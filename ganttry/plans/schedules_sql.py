@@ -113,3 +113,32 @@ SELECT * FROM (
         CASE WHEN idle THEN 'no_day_hours' END]) AS fault
     FROM matched)
 WHERE fault IS NOT NULL"""
+
+SCHEDULE_PROGRESS_CURVES = """
+WITH spans AS (
+    SELECT project, target_drtn_hr_cnt AS hours,
+        unnest(['baseline', 'early', 'late', 'finished']) AS curve,
+        unnest([target_start_date, early_start_date, late_start_date, act_end_date])::DATE AS opens,
+        unnest([target_end_date, early_end_date, late_end_date, act_end_date])::DATE AS closes
+    FROM xer_task WHERE isfinite(hours) AND hours > 0),
+days AS (
+    SELECT project, curve, hours / (closes - opens + 1) AS hours,
+        date_trunc('month', unnest(generate_series(opens, closes, INTERVAL 1 DAY))) AS month_start
+    FROM spans WHERE opens <= closes),
+months AS (
+    SELECT project,
+        unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH)) AS month_start
+    FROM days GROUP BY project),
+monthly AS (
+    SELECT project, month_start::DATE AS month_start,
+        fsum(if(curve = 'baseline', hours, 0)) AS baseline_hours,
+        fsum(if(curve = 'early', hours, 0)) AS early_hours,
+        fsum(if(curve = 'late', hours, 0)) AS late_hours,
+        fsum(if(curve = 'finished', hours, 0)) AS finished_hours
+    FROM months LEFT JOIN days USING (project, month_start) GROUP BY ALL)
+SELECT *,
+    sum(baseline_hours) OVER so_far AS baseline_to_date,
+    sum(early_hours) OVER so_far AS early_to_date,
+    sum(late_hours) OVER so_far AS late_to_date,
+    sum(finished_hours) OVER so_far AS finished_to_date
+FROM monthly WINDOW so_far AS (PARTITION BY project ORDER BY month_start)"""

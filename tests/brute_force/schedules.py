@@ -1,7 +1,8 @@
 import json
 import math
 import re
-from datetime import datetime
+from collections import Counter
+from datetime import date, datetime, timedelta
 from functools import cache
 from itertools import pairwise
 
@@ -502,3 +503,31 @@ def schedule_critical_path(tables):
         for task, times in network_times(hours, links).items():
             named = dict(zip(("start_hour", "finish_hour", "float_hours"), times))
             yield {**origin, **pick(tasks[task][0], "task_id task_code"), **named}
+
+
+@exact
+def schedule_progress_curves(tables):
+    spans = {
+        "baseline": ("target_start_date", "target_end_date"),
+        "early": ("early_start_date", "early_end_date"),
+        "late": ("late_start_date", "late_end_date"),
+        "finished": ("act_end_date", "act_end_date"),
+    }
+    for project, tasks in grouped(tables["xer_task"], "project").items():
+        monthly, totals = {}, Counter()
+        for task in tasks:
+            hours = task["target_drtn_hr_cnt"] or 0
+            for curve, (first, last) in spans.items():
+                if 0 < hours < math.inf and task[first] and task[last]:
+                    days = (task[last].date() - task[first].date()).days + 1
+                    for day in (task[first] + timedelta(number) for number in range(days)):
+                        month = monthly.setdefault(12 * day.year + day.month - 1, Counter())
+                        month[curve] += hours / days
+        for month in range(min(monthly, default=0), max(monthly, default=-1) + 1):
+            totals.update(own := monthly.get(month, Counter()))
+            yield {
+                "project": project,
+                "month_start": date(month // 12, month % 12 + 1, 1),
+                **{f"{curve}_hours": float(own[curve]) for curve in spans},
+                **{f"{curve}_to_date": float(totals[curve]) for curve in spans},
+            }

@@ -89,6 +89,7 @@ def assert_same_rows(actual, expected):
 
 
 _MEASURES = ("score", "distance", "vector", "features", "rmse", "mean", "norm", "share", "amount")
+_MEASURES += ("_hours", "_to_date")
 
 
 def _exact_values_first(cells):
