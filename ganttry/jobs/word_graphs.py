@@ -12,6 +12,7 @@ from ganttry.common.workspace import checkpoint
 from ganttry.functions.core import column
 from ganttry.operators import word_graph, words
 from ganttry.operators.cleaning import ALL_AREAS, filter_area
+from ganttry.operators.graph_layout import PIVOTS, lay_out
 from ganttry.operators.word_graph import MIN_DEGREE, Graph
 from ganttry.operators.words import DEFAULT_RULES, StopWords, WordRules
 from ganttry.sources import sheets
@@ -43,6 +44,12 @@ def build_word_graph(
     return publish(register.sparkSession, output, graph._asdict())
 
 
+def lay_out_word_graph(built: Release, output: str, pivots: int = PIVOTS) -> Release:
+    """Write the `nodes` of `build_word_graph` with their places `x` and `y`, and its `edges`."""
+    graph = Graph(built.table("nodes"), built.table("edges"))
+    return publish(built.spark, output, {"nodes": lay_out(graph, pivots), "edges": graph.edges})
+
+
 def build_sheet_word_graphs(
     spark: SparkSession,
     source: FileSource,

@@ -9,7 +9,7 @@ from ganttry.common.ranking import top_per_group
 from ganttry.common.scaling import spread
 from ganttry.common.workspace import scratch_path
 from ganttry.jobs.risk_search import register_sentences
-from ganttry.jobs.word_graphs import build_word_graph
+from ganttry.jobs.word_graphs import build_word_graph, lay_out_word_graph
 from ganttry.operators import graph_search, sketches, word_graph, words
 from ganttry.operators.cleaning import ALL_AREAS
 from ganttry.plans.inputs import as_stream, stop_words
@@ -66,6 +66,12 @@ def word_graph_nodes(spark: SparkSession, folder: str) -> DataFrame:
     return _pruned_graph(spark, folder).table("nodes")
 
 
+def word_graph_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """A place in the plane for every word of the pruned graph, so that it can be drawn."""
+    placed = lay_out_word_graph(_pruned_graph(spark, folder), scratch_path(spark, "layout"))
+    return placed.table("nodes").drop("full_degree")
+
+
 def word_graph_of_area(spark: SparkSession, folder: str) -> DataFrame:
     """The edges of `word_graph_edges` when only the risks of the North are read."""
     return _pruned_graph(spark, folder, "North").table("edges")

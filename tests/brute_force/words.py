@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import regex
 
 from tests.brute_force import exact, grouped, judged, pick
@@ -250,3 +251,28 @@ def word_graph_of_area(tables):
     risks = sorted(grouped(tables["risks"], "regions")["North"], key=lambda risk: risk["risk_id"])
     pairs = pairs_of(tables, [risk["risk_description"] for risk in risks])
     return [{**edge, "width": 2 * edge["weight"]} for edge in pruned(last_direction_weights(pairs))]
+
+
+def stress_of(placed, edges):
+    """The stress over all connected pairs, with graph distances by Floyd and Warshall."""
+    numbers = {row["word"]: number for number, row in enumerate(placed)}
+    points = np.array([complex(row["x"], row["y"]) for row in placed])
+    assert abs(points.mean()) < 1e-6 and abs(np.abs(points.view(float)).max() - 1) < 1e-6
+    lengths = np.full((len(placed), len(placed)), np.inf, np.float32)
+    for edge in edges:
+        ends = numbers[edge["src"]], numbers[edge["dst"]]
+        lengths[ends] = lengths[ends[::-1]] = edge["weight"]
+    np.fill_diagonal(lengths, 0)
+    for through in lengths:
+        np.minimum(lengths, through[:, None] + through, out=lengths)
+    connected = (lengths > 0) & np.isfinite(lengths)
+    ratios = np.abs(points[:, None] - points)[connected] / lengths[connected]
+    return 1 - ratios.mean() ** 2 / (ratios**2).mean()
+
+
+@judged
+def word_graph_layout(tables, result):
+    nodes = (word_graph_nodes(tables), result)
+    expected, found = ([pick(row, "word kept_degree node_size") for row in own] for own in nodes)
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+    assert stress_of(result, word_graph_edges(tables)) <= 0.19
