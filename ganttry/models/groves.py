@@ -49,9 +49,13 @@ BIN_SAMPLE_ROWS = 10_000
 TRUNK = -1
 
 _ROUTED_AT_ONCE = 1 << 19
+
+# Voting needs far less memory than growing, so a task takes several groves and rows travel less.
+_GROVES_PER_BUNDLE = 8
+
 _NODES = f"nodes array<struct<{', '.join(f'{name}: int' for name in NODE.names)}>>"
 _GROVES = f"grove int, {_NODES}"
-_ROUTES = "grove int, roots array<int>"
+_ROUTES = "bundle int, roots array<int>"
 
 
 @dataclass(frozen=True)
@@ -117,29 +121,31 @@ class GroveForest:
         return totals.withColumnRenamed("cells", "_cells")
 
     def _votes_of_wave(self, groves: DataFrame, asked: DataFrame, count: int) -> DataFrame:
-        """Meet each grove with its rows in tiles, so that one that many rows reach is split."""
+        """Meet bundles of groves with their rows in tiles. One that many rows reach is split."""
         bins, stored = self.bins, groves.where(f"grove = {TRUNK}").select("nodes").toArrow()
-        trunk = _Trunk(bins, _unpack_nodes(stored["nodes"]))
-        shared = Shared(self.spark, trunk)
+        trunk = _Trunk(bins, _unpack_nodes(stored["nodes"][0]))
+        last, cores = int(trunk.nodes["grove"].max()), self.spark.sparkContext.defaultParallelism
+        size = min(max((last + 1) // cores, 1), _GROVES_PER_BUNDLE)
         routed = _shared_out(asked, count * trunk.trees).mapInArrow(
-            partial(_route, shared), f"cells binary, {_ROUTES}"
+            partial(_route, Shared(self.spark, trunk), size), f"cells binary, {_ROUTES}"
         )
-        # Groves are counted from the trunk here, which votes where it has leaves of its own.
-        slices = np.ones(trunk.nodes["grove"].max() - TRUNK + 1, np.int32)
-        if count > self.grove_rows:
-            for grove, rows in routed.groupBy("grove").count().collect():
-                slices[grove - TRUNK] = math.ceil(rows / self.grove_rows)
+        # Bundles are counted from the trunk here, which votes where it has leaves of its own.
+        slices = np.ones(last // size - TRUNK + 1, np.int32)
+        if count * min(trunk.trees, size * trunk.most_roots) > _GROVES_PER_BUNDLE * self.grove_rows:
+            for bundle, ways in routed.groupBy("bundle").agg(F.sum(F.size("roots"))).collect():
+                slices[bundle - TRUNK] = math.ceil(ways / _GROVES_PER_BUNDLE / self.grove_rows)
         first, many = (
-            F.get(F.expr(f"array({', '.join(map(str, numbers))})"), F.col("grove") - TRUNK)
+            F.get(F.expr(f"array({', '.join(map(str, numbers))})"), F.col("bundle") - TRUNK)
             for numbers in (np.cumsum(slices) - slices, slices)
         )
+        bundled = groves.withColumn("bundle", F.floor(F.col("grove") / size).cast("int"))
         sides = (
             routed.withColumn("tile", first + F.pmod(F.hash("cells"), many)),
-            groves.select(F.explode(F.sequence(first, first + many - 1)).alias("tile"), "nodes"),
+            bundled.withColumn("tile", F.explode(F.sequence(first, first + many - 1))),
         )
         left, right = (s.repartitionById(int(slices.sum()), "tile").groupBy("tile") for s in sides)
         return left.cogroup(right).applyInArrow(
-            lambda rows, grove: _vote(bins, rows, grove), "cells binary, label int, votes long"
+            lambda rows, own: _vote(bins, size, rows, own), "cells binary, label int, votes long"
         )
 
 
@@ -198,6 +204,11 @@ class _Trunk:
     def trees(self) -> int:
         return int((self.nodes["depth"] == 0).sum())
 
+    @property
+    def most_roots(self) -> int:
+        """The most roots that any grove has, or leaves that the trunk has."""
+        return int(np.bincount(self.nodes["grove"][self.nodes["feature"] == LEAF] - TRUNK).max())
+
     def arrivals(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """Runs of rows and their cells, with the row, weight and end of each way through a tree."""
         trees = self.trees
@@ -293,7 +304,7 @@ def _grow_groves(examples: DataFrame, trunk: _Trunk, max_depth: int | None) -> D
     shared = Shared(spark, trunk)
 
     def grow(rows: pa.Table) -> pa.Table:
-        upper, grove = shared.get(), rows["grove"][0].as_py()
+        upper, grove = shared.get(), rows["bundle"][0].as_py()
         own = upper.nodes["grove"] == grove
         growth = Growth(upper.bins, upper.nodes[own], upper.paths[own], max_depth)
         (numbers, roots), (_, weights) = _flattened(rows["roots"]), _flattened(rows["weights"])
@@ -301,38 +312,45 @@ def _grow_groves(examples: DataFrame, trunk: _Trunk, max_depth: int | None) -> D
         return _pack_nodes(grove, growth.finish(cells, labels, numbers, roots, weights))
 
     routed = examples.mapInArrow(
-        partial(_route, shared), f"cells binary, label int, {_ROUTES}, weights array<long>"
+        partial(_route, shared, 1), f"cells binary, label int, {_ROUTES}, weights array<long>"
     )
     tasks = max(1, int(trunk.nodes["grove"].max()) + 1)
-    grown = routed.repartitionById(tasks, "grove").groupBy("grove").applyInArrow(grow, _GROVES)
+    grown = routed.repartitionById(tasks, "bundle").groupBy("bundle").applyInArrow(grow, _GROVES)
     return grown.union(spark.createDataFrame(_pack_nodes(TRUNK, trunk.nodes), _GROVES))
 
 
-def _route(shared: Shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row once for every grove that it reaches, with the roots at which it enters."""
+def _route(
+    shared: Shared, size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each row once for every bundle of `size` groves that it reaches, with its roots there.
+
+    The roots of a bundle's groves are numbered in turn: the first of each, then the second.
+    """
     trunk = shared.get()
-    places = trunk.places()
+    places = trunk.places() * size + trunk.nodes["grove"] % size
     for part, _, rows, weights, ends in trunk.arrivals(batches):
         if trunk.is_growing:
             goes_on = trunk.nodes["grove"][ends] != TRUNK
             rows, weights, ends = rows[goes_on], weights[goes_on], ends[goes_on]
-        groves = trunk.nodes["grove"][ends]
-        firsts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(groves, prepend=0))
-        bounds = pa.array(np.append(firsts, len(rows)), pa.int32())
+        bundles = trunk.nodes["grove"][ends] // size
+        firsts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(bundles, prepend=0))
+        as_lists = partial(pa.ListArray.from_arrays, np.append(firsts, len(rows)).astype(np.int32))
         taken = part.take(rows[firsts])
-        routes = {"grove": groves[firsts], "roots": pa.ListArray.from_arrays(bounds, places[ends])}
+        routes = {"bundle": bundles[firsts], "roots": as_lists(places[ends])}
         if trunk.is_growing:
-            drawn = pa.ListArray.from_arrays(bounds, weights)
-            routes = {"label": taken["label"], **routes, "weights": drawn}
+            routes = {"label": taken["label"], **routes, "weights": as_lists(weights)}
         yield pa.record_batch({"cells": taken["cells"], **routes})
 
 
-def _vote(bins: Bins, rows: pa.Table, grove: pa.Table) -> pa.Table:
-    nodes, (numbers, roots) = _unpack_nodes(grove["nodes"]), _flattened(rows["roots"])
-    labels = nodes["label"][descend(bins, nodes, _cells_of(bins, rows["cells"]), numbers, roots)]
+def _vote(bins: Bins, size: int, rows: pa.Table, groves: pa.Table) -> pa.Table:
+    cells, (numbers, roots) = _cells_of(bins, rows["cells"]), _flattened(rows["roots"])
+    labels = np.full(len(roots), ABSTAINS)
+    for grove, packed in zip(groves["grove"].to_pylist(), groves["nodes"]):
+        nodes, own = _unpack_nodes(packed), np.flatnonzero(roots % size == grove % size)
+        labels[own] = nodes["label"][descend(bins, nodes, cells, numbers[own], roots[own] // size)]
     ballots, votes = np.unique((numbers << 32 | labels)[labels != ABSTAINS], return_counts=True)
-    cells = rows["cells"].take(ballots >> 32)
-    return pa.table({"cells": cells, "label": ballots.astype(np.int32), "votes": votes})
+    voters = rows["cells"].take(ballots >> 32)
+    return pa.table({"cells": voters, "label": ballots.astype(np.int32), "votes": votes})
 
 
 def _shared_out(rows: DataFrame, ways: int) -> DataFrame:
@@ -375,8 +393,8 @@ def _pack_nodes(grove: int, nodes: np.ndarray) -> pa.Table:
     return pa.table({"grove": pa.array([grove], pa.int32()), "nodes": packed})
 
 
-def _unpack_nodes(packed: pa.ChunkedArray) -> np.ndarray:
-    listed = packed[0].values
+def _unpack_nodes(packed: pa.ListScalar) -> np.ndarray:
+    listed = packed.values
     nodes = np.empty(len(listed), NODE)
     for name in NODE.names:
         nodes[name] = listed.field(name)

@@ -7,6 +7,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from ganttry.models import groves
 from ganttry.models.groves import GroveForest, grow_groves
 from ganttry.models.sparse import SparseRows
 from ganttry.models.trees import LEAF, NODE, OPEN, Bins, Growth, bootstrap_weights, scramble
@@ -101,7 +102,15 @@ def test_small_tasks_and_several_waves_give_the_same_trees_and_votes(spark, exam
     queries = asked(spark, examples[0][:400] + [0, 0.2, 0, 0.1, 0, 0, 0, 9])
     expected = rows(forest.votes(queries), "id", "code", "votes")
     assert rows(divided.votes(queries), "id", "code", "votes") == expected
-    assert rows(replace(forest, grove_rows=50).votes(queries), "id", "code", "votes") == expected
+    assert rows(replace(forest, grove_rows=20).votes(queries), "id", "code", "votes") == expected
+
+
+def test_groves_vote_alike_in_bundles(spark, examples, monkeypatch):
+    data = training_set(spark, *examples, 3, slot_counts=SLOT_COUNTS)
+    grown, queries = grow_groves(data, trees=30, grove_rows=400), asked(spark, examples[0])
+    bundled = rows(grown.votes(queries), "id", "code", "votes")
+    monkeypatch.setattr(groves, "_GROVES_PER_BUNDLE", 1)
+    assert bundled == rows(grown.votes(queries), "id", "code", "votes")
 
 
 def test_the_prediction_is_the_class_with_most_votes(spark, examples, forest):
