@@ -10,7 +10,7 @@ from ganttry.llm.arrays import mix
 from ganttry.llm.periodic_runs import RunRules, collapse_runs
 from ganttry.llm.queries import run_report
 from ganttry.llm.square_catching import SquareCatcher
-from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
+from tests.llm.corpus import ODD_ROWS, documents, words_of
 from tests.support import plan_of, rows
 
 PHRASES = st.tuples(st.lists(st.integers(1, 3), min_size=1, max_size=7), st.integers(1, 6))
