@@ -156,7 +156,7 @@ class Model:
 def _predict_by_join(
     predictor: ArrayModel, frame: DataFrame, output: str, slot_counts: Sequence[int]
 ) -> DataFrame:
-    """Join each row to the weights of its slots, and give their sum to the rest of the predictor."""
+    """Join each row to the weights of its slots, and predict from the sum of those."""
     *firsts, slots = accumulate(slot_counts, initial=0)
     weights = predictor.slot_weights(slots)
     listed = pa.table({"_position": np.arange(slots), "_weights": from_matrix(weights)})

@@ -109,7 +109,8 @@ def test_slots_follow_code_points_whether_listed_or_joined(spark, monkeypatch, m
     assert rows(fitted.slot_positions(), "position", "category", "slot") == [
         (0, "", 0), (1, "Ｚ", 1), (2, "😀", 2), (3, "10", 0), (4, "9", 1)
     ]
-    encoded = fitted.transform(frame(spark, schema, [("Ｚ", 9, "x"), ("new", 10, ""), (None, 9, "")]))
+    asked = frame(spark, schema, [("Ｚ", 9, "x"), ("new", 10, ""), (None, 9, "")])
+    encoded = fitted.transform(asked)
     vectors = dense_features(fitted.slot_counts), sparse_features(fitted.slot_counts)
     assert rows(encoded, "unseen_count", *vectors) == [
         (None, None, (None, None, None)),
