@@ -1,17 +1,16 @@
 """Scoring texts by how well a context-mixing model compresses them (Mahoney, 2005).
 
-Each bit of a text is predicted several times, from counts that the whole training corpus gives for
-hashes of the last few bytes. A logistic mixer combines the predictions, with weights chosen by the
-bit's place and by how many of the contexts are known. An adaptive map then refines its confidence.
-Mixer and map learn online while they read a text and start afresh for the next, so a score is a
-true probability and depends on no other row.
+Each bit of a text is predicted several times: from the counts that the training corpus gives for
+hashes of the last few bytes (see `context_tables`), and from what followed them earlier in the text
+itself. A logistic mixer combines the predictions, with weights chosen by the bit's place and by how
+many of the contexts are known. An adaptive map then refines its confidence. Memory, mixer and map
+learn online while they read a text and start afresh for the next, so a score is a true probability
+and depends on no other row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
-from types import MappingProxyType
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,24 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ganttry.common.sharing import Shared
-from ganttry.llm.arrays import bounds_of, ranges
-from ganttry.llm.tasks import Columns, chunks, map_partitions, whole_text, with_measures
+from ganttry.llm.context_tables import END, STEPS_PER_NAT, ContextModel, context_hashes
+from ganttry.llm.tasks import Columns, with_measures
 from ganttry.llm.texts import Texts
 
-# For each predictor, the bytes of its context and the bits of their hash.
-PREDICTORS = MappingProxyType({2: 17, 3: 18, 5: 19})
-
-# No UTF-8 text has this byte. It pads the first contexts, and is predicted as a text's end.
-END = b"\xff"
-
-# A slot has a cell for each nibble. A context owns one slot for the first nibble of the next byte,
-# and the 16 slots after it for the second.
-_SLOT = 16
-_BLOCK_CELLS = 1 << 16
-_STEPS_PER_NAT = 10
-_PRIOR_COUNT = 0.1
-_KNOWN_COUNT = 64
-
 _LANES = 24
 _FIRST_STEP, _LONGEST_STEP = 32, 256
 _MIXER_RATE, _MAP_RATE = 0.06, 0.03
@@ -44,76 +29,98 @@ _MIXER_RATE, _MAP_RATE = 0.06, 0.03
 # The confidence map is linear between these log odds, and level beyond the last.
 _MAP_KNOTS = np.array([1, 4, 20], np.float32)
 
+_MEMORY_ORDER, _MEMORY_BITS = 8, 16
+_MEMORY_WEIGHT = 0.1
 
-@dataclass(frozen=True)
-class Layout:
-    """Where the predictors' cells lie in one table."""
+# The log odds of a remembered byte grow with each step in a row that has confirmed it.
+_NATS_PER_RUN, _LONGEST_RUN = 3, 4
 
-    orders: tuple[int, ...]
-    hash_bits: tuple[int, ...]
 
-    def bounds(self) -> np.ndarray:
-        """The first slot of each predictor, and the number of all slots."""
-        return bounds_of(np.array([(1 << bits) + _SLOT for bits in self.hash_bits]))
+def score_by_mixing(
+    docs: DataFrame, model: ContextModel, text_col: str = "text", prefix: str = ""
+) -> DataFrame:
+    """Add `score`, the log10 probability of the whole text, and `bits_per_byte` to every row.
 
-    def cell_count(self) -> int:
-        """The size of the table, in whole blocks."""
-        return -(-int(self.bounds()[-1]) * _SLOT // _BLOCK_CELLS) * _BLOCK_CELLS
+    The end of a text counts as one more byte, so a null or empty text has a finite score too.
+    Repeated rows get equal scores, and an empty table stays empty. The columns replace any of the
+    same name; a `prefix` for their names avoids that.
+    """
+    shared = Shared(docs.sparkSession, model)
+
+    def measure(strings: pa.Array) -> Columns:
+        bits, sizes = code_lengths(shared.get(), strings), pc.binary_length(strings).to_numpy() + 1
+        return {"score": -bits * np.log10(2), "bits_per_byte": bits / sizes}
+
+    # Large chunks hold many texts of similar size, which keeps the lanes full.
+    schema = "score double, bits_per_byte double"
+    return with_measures(docs, text_col, measure, schema, 16 << 20, prefix)
 
-    def slots(self, histories: np.ndarray) -> Iterator[np.ndarray]:
-        """Each predictor's slots after these eight bytes."""
-        for order, bits, first in zip(self.orders, self.hash_bits, self.bounds()):
-            hashed = histories >> (64 - 8 * order)
-            hashed *= 0x9E3779B97F4A7C15
-            hashed >>= 64 - bits
-            yield hashed.view(np.int64) + first
 
+def code_lengths(model: ContextModel, strings: pa.Array) -> np.ndarray:
+    """The bits that each text costs with its end."""
+    texts = Texts(strings, END * 8, END)
+    sizes, total = np.diff(texts.bounds) - 8, np.zeros(len(texts))
+    padded, by_size = np.pad(texts.data, (0, _LONGEST_STEP)), np.argsort(-sizes, kind="stable")
+    ahead = np.lib.stride_tricks.sliding_window_view(padded, 8 + _LONGEST_STEP)
+    for first in range(0, len(texts), _LANES):
+        lanes = by_size[first : first + _LANES]
+        total[lanes] = _read(model, ahead, texts.bounds[lanes], sizes[lanes])
+    return total / np.log(2)
 
-@dataclass(frozen=True)
-class ContextModel:
-    """A cell of `evidence` packs four int8 log odds, for the bits of its nibble being as they are.
 
-    `known` says for each slot whether the corpus has shown its context often enough to trust it.
+def _read(
+    model: ContextModel, ahead: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """Read texts of falling sizes side by side, and return their costs in nats.
+
+    `ahead` has the bytes from each place on. Weights are updated after each step of bytes: often at
+    first, when they have most to learn.
+    """
+    predictors, nats, done = len(model.layout.orders), np.zeros(len(sizes)), 0
+    mixer, memory = _Mixer(predictors, len(sizes), [_MEMORY_WEIGHT]), _Memory(len(sizes))
+    while lanes := np.count_nonzero(sizes > done):
+        step = min(max(done, _FIRST_STEP), _LONGEST_STEP)
+        window = ahead[starts[:lanes] + done, : 8 + step]
+        histories = np.ndarray((lanes, step), "<u8", window, strides=(8 + step, 1)).copy()
+        following = window[:, 8:].astype(np.int64)
+        packed = np.empty((predictors + 1, lanes, step, 2), np.int32)
+        gates = model.look_up(histories, following, packed)
+        packed[-1] = memory.recall(histories, following)
+        inside = np.arange(done, done + step) < sizes[:lanes, None]
+        nats[:lanes] += mixer.code(packed.view(np.int8), gates, inside)
+        done += step
+    return nats
+
+
+def _recalled_evidence() -> np.ndarray:
+    """The packed log odds of eight bits, by run and by the bits in which the recalled byte errs.
+
+    They favour each bit up to the first wrong one, speak against that, and are even after it.
     """
+    wrong = np.arange(256)[:, None] >> np.arange(7, -1, -1)
+    signs = np.select([wrong == 0, wrong == 1], [1, -1])
+    strengths = np.arange(_LONGEST_RUN + 1) * _NATS_PER_RUN * STEPS_PER_NAT
+    return (strengths[:, None, None] * signs).astype(np.int8).reshape(-1, 8).view(np.int32)
+
+
+class _Memory:
+    """For several texts, the byte that last followed each hashed context, and its run above it."""
+
+    _EVIDENCE = _recalled_evidence()
+
+    def __init__(self, lanes: int):
+        self._entries = np.zeros(lanes << _MEMORY_BITS, np.int16)
+        self._firsts = np.arange(lanes)[:, None] << _MEMORY_BITS
 
-    layout: Layout
-    evidence: np.ndarray
-    known: np.ndarray
-
-    def bits(self, strings: pa.Array) -> np.ndarray:
-        """The code length of each text with its end."""
-        texts = Texts(strings, END * 8, END)
-        sizes, total = np.diff(texts.bounds) - 8, np.zeros(len(texts))
-        padded, by_size = np.pad(texts.data, (0, _LONGEST_STEP)), np.argsort(-sizes, kind="stable")
-        ahead = np.lib.stride_tricks.sliding_window_view(padded, 8 + _LONGEST_STEP)
-        for first in range(0, len(texts), _LANES):
-            lanes = by_size[first : first + _LANES]
-            total[lanes] = self._read(ahead, texts.bounds[lanes], sizes[lanes])
-        return total / np.log(2)
-
-    def _read(self, ahead: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Read texts of falling sizes side by side, and return their costs in nats.
-
-        `ahead` has the bytes from each place on. Weights are updated after each step of bytes:
-        often at first, when they have most to learn.
-        """
-        mixer, nats, done = _Mixer(len(self.layout.orders), len(sizes)), np.zeros(len(sizes)), 0
-        while lanes := np.count_nonzero(sizes > done):
-            step = min(max(done, _FIRST_STEP), _LONGEST_STEP)
-            window = ahead[starts[:lanes] + done, : 8 + step]
-            histories = np.ndarray((lanes, step), "<u8", window, strides=(8 + step, 1)).copy()
-            following = window[:, 8:].astype(np.int64)
-            high, inside = following >> 4, np.arange(done, done + step) < sizes[:lanes, None]
-            packed = np.empty((len(self.layout.orders), lanes, step, 2), np.int32)
-            gates = np.zeros((lanes, step), np.uint8)
-            for found, slots in zip(packed, self.layout.slots(histories)):
-                gates += self.known.take(slots)
-                slots *= _SLOT
-                found[..., 0] = self.evidence.take(slots + high)
-                found[..., 1] = self.evidence[_SLOT:].take(slots + following)
-            nats[:lanes] += mixer.code(packed.view(np.int8), gates, inside)
-            done += step
-        return nats
+    def recall(self, histories: np.ndarray, following: np.ndarray) -> np.ndarray:
+        """What earlier steps say about one step of each lane, which the lane then remembers."""
+        slots = context_hashes(histories, _MEMORY_ORDER, _MEMORY_BITS)
+        slots += self._firsts[: len(slots)]
+        following = following.astype(np.int16)
+        compared = self._entries.take(slots) ^ following
+        runs = np.minimum((compared >> 8) * ((compared & 255) == 0) + 1, _LONGEST_RUN)
+        self._entries[slots.ravel()] = (runs << 8 | following).ravel()
+        return self._EVIDENCE.take(compared, axis=0)
 
 
 class _Mixer:
@@ -123,13 +130,14 @@ class _Mixer:
     mixing and refining are both odd functions: the two outcomes' probabilities add up to one.
     """
 
-    def __init__(self, predictors: int, lanes: int):
+    def __init__(self, predictors: int, lanes: int, further: Sequence[float] = ()):
+        """`further` are the first weights of inputs that follow the corpus's `predictors`."""
         self.gates = np.arange(predictors + 1, dtype=np.uint8)
         # Each gate starts by trusting its two longest known contexts most.
         distance = np.maximum(self.gates.astype(int), 1) - 1 - np.arange(predictors)[:, None]
         prior = np.select([distance == 0, distance == 1], [0.7, 0.45], 0.15)
-        prior /= prior.sum(0)
-        shape = predictors, lanes, len(self.gates), 8
+        prior = np.vstack([prior / prior.sum(0), np.outer(further, np.ones(len(self.gates)))])
+        shape = len(prior), lanes, len(self.gates), 8
         self.weights = np.broadcast_to(prior[:, None, :, None], shape).astype(np.float32, order="C")
         self.gains = np.zeros((lanes, 1, len(_MAP_KNOTS)), np.float32)
         self.gains[..., -1] = 1
@@ -142,7 +150,7 @@ class _Mixer:
         weights, gains = self.weights[:, :lanes], self.gains[:lanes]
         inputs = evidence.astype(np.float32)
         by_gate = (gates[:, None, :] == self.gates[:, None]).astype(np.float32)
-        weighted = by_gate.mT @ (weights / _STEPS_PER_NAT)
+        weighted = by_gate.mT @ (weights / STEPS_PER_NAT)
         weighted *= inputs
         mixed = weighted.sum(0).reshape(lanes, -1)
         ramps = np.empty((lanes, len(_MAP_KNOTS), mixed.shape[1]), np.float32)
@@ -154,119 +162,13 @@ class _Mixer:
         errors = against / odds
 
         inputs *= errors
-        slopes = by_gate @ inputs / _STEPS_PER_NAT
+        slopes = by_gate @ inputs / STEPS_PER_NAT
         _adagrad(weights, self._weight_squares[:, :lanes], slopes, _MIXER_RATE)
         slopes = errors.reshape(lanes, 1, -1) @ ramps.mT
         _adagrad(gains, self._gain_squares[:lanes], slopes, _MAP_RATE)
         return np.log(odds).reshape(lanes, -1).sum(1)
 
 
-def train_context_model(
-    docs: DataFrame, text_col: str = "text", predictors: Mapping[int, int] = PREDICTORS
-) -> ContextModel:
-    """Count every byte of every row in each of its contexts.
-
-    A predictor whose hash has `b` bits takes `64 * 2 ** b` bytes, whatever the size of the corpus.
-    Tasks count into a table of their own, and blocks of those tables are added up in parallel.
-    Without rows, the model gives every bit even odds.
-    """
-    if not predictors or not all(1 <= order <= 8 for order in predictors):
-        raise ValueError("Contexts have 1 to 8 bytes.")
-    layout = Layout(*zip(*sorted(predictors.items())))
-    texts = docs.select(whole_text(text_col).alias("text"))
-    partial = map_partitions(
-        texts, lambda batches: _count(batches, layout), "block int, cells binary, counts binary"
-    )
-    gathered = partial.repartition("block").sortWithinPartitions("block")
-    blocks = map_partitions(gathered, _add_up, "block int, evidence binary, known binary").toArrow()
-    evidence = np.zeros((layout.cell_count() // _BLOCK_CELLS, _BLOCK_CELLS), np.int32)
-    known = np.zeros((len(evidence), _BLOCK_CELLS // _SLOT), np.uint8)
-    for block, cells, slots in zip(*blocks.columns):
-        evidence[block.as_py()] = np.frombuffer(cells.as_buffer(), np.int32)
-        known[block.as_py()] = np.frombuffer(slots.as_buffer(), np.uint8)
-    return ContextModel(layout, evidence.ravel(), known.ravel())
-
-
-def score_by_mixing(
-    docs: DataFrame, model: ContextModel, text_col: str = "text", prefix: str = ""
-) -> DataFrame:
-    """Add `score`, the log10 probability of the whole text, and `bits_per_byte` to every row.
-
-    The end of a text counts as one more byte, so a null or empty text has a finite score too.
-    Repeated rows get equal scores, and an empty table stays empty. The columns replace any of the
-    same name; a `prefix` for their names avoids that.
-    """
-    shared = Shared(docs.sparkSession, model)
-
-    def measure(strings: pa.Array) -> Columns:
-        bits, sizes = shared.get().bits(strings), pc.binary_length(strings).to_numpy() + 1
-        return {"score": -bits * np.log10(2), "bits_per_byte": bits / sizes}
-
-    # Large chunks hold many texts of similar size, which keeps the lanes full.
-    schema = "score double, bits_per_byte double"
-    return with_measures(docs, text_col, measure, schema, 16 << 20, prefix)
-
-
 def _adagrad(values: np.ndarray, squares: np.ndarray, slopes: np.ndarray, rate: float) -> None:
     squares += slopes * slopes
     values += rate * slopes / np.sqrt(squares)
-
-
-def _count(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[Columns]:
-    """The cells that a partition touches and their counts, block by block."""
-    table, counted = np.zeros(layout.cell_count(), np.uint32), 0
-
-    def flush() -> Iterator[Columns]:
-        for number, block in enumerate(table.reshape(-1, _BLOCK_CELLS)):
-            if len(cells := np.flatnonzero(block != 0)):
-                places = cells.astype(np.uint16).tobytes()
-                yield {"block": [number], "cells": [places], "counts": [block[cells].tobytes()]}
-                block[cells] = 0
-
-    for chunk in chunks(batches, 1 << 18):
-        texts = Texts(chunk["text"], END * 8, END)
-        places = ranges(texts.bounds[:-1], np.diff(texts.bounds) - 8)
-        if (counted := counted + len(places)) > np.iinfo(table.dtype).max:
-            yield from flush()
-            counted = len(places)
-        following = texts.data[8:][places].astype(np.int64)
-        high = following >> 4
-        for slots in layout.slots(texts.octets[places]):
-            slots *= _SLOT
-            np.add.at(table, slots + high, np.uint32(1))
-            np.add.at(table[_SLOT:], slots + following, np.uint32(1))
-    if counted:
-        yield from flush()
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Turn the partial counts of each block, which arrive together, into evidence."""
-    current, totals = None, np.zeros(_BLOCK_CELLS, np.int64)
-    for batch in batches:
-        for block, cells, counts in zip(
-            batch["block"].to_pylist(), batch["cells"], batch["counts"]
-        ):
-            if current not in (None, block):
-                yield _evidence(current, totals)
-                totals[:] = 0
-            current = block
-            totals[np.frombuffer(cells.as_buffer(), np.uint16)] += np.frombuffer(
-                counts.as_buffer(), np.uint32
-            )
-    if current is not None:
-        yield _evidence(current, totals)
-
-
-def _evidence(block: int, totals: np.ndarray) -> Columns:
-    counts = totals.reshape(-1, _SLOT)
-    seen = counts.sum(1)
-    used = counts[seen > 0]
-    odds = np.zeros((len(counts), _SLOT, 4), np.int8)
-    for bit in range(4):
-        # The nibbles that agree before this bit, split by the bit itself.
-        sides = np.log(used.reshape(len(used), 1 << bit, 2, 8 >> bit).sum(3) + _PRIOR_COUNT)
-        steps = np.rint((sides - sides[..., ::-1]) * _STEPS_PER_NAT).clip(-127, 127)
-        odds[seen > 0, :, bit] = steps.reshape(len(used), 2 << bit).repeat(8 >> bit, axis=1)
-    return {
-        "block": [block], "evidence": [odds.tobytes()], "known": [(seen >= _KNOWN_COUNT).tobytes()]
-    }

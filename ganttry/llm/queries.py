@@ -13,7 +13,8 @@ from ganttry.common.scaling import spread
 from ganttry.common.workspace import scratch_path
 from ganttry.llm.byte_bpe import decode_ids, encode_texts
 from ganttry.llm.byte_ranks import ByteRanks
-from ganttry.llm.context_mixing import score_by_mixing, train_context_model
+from ganttry.llm.context_mixing import score_by_mixing
+from ganttry.llm.context_tables import train_context_model
 from ganttry.llm.decisions import stage_lookup
 from ganttry.llm.decontamination import find_leaks, mark_leaks
 from ganttry.llm.fertility import judge_fertility

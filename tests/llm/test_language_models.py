@@ -1,4 +1,6 @@
 import math
+import random
+import string
 from collections import Counter
 from itertools import product
 
@@ -7,7 +9,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ganttry.llm.context_mixing import _Mixer, score_by_mixing, train_context_model
+from ganttry.llm import context_tables
+from ganttry.llm.context_mixing import _Mixer, _read, code_lengths, score_by_mixing
+from ganttry.llm.context_tables import count_grams, train_context_model
 from ganttry.llm.tasks import whole_text
 from ganttry.llm.unigram import count_words, unigram_scores
 from tests.llm.corpus import ODD_ROWS, documents, lower_ascii, prose, words_of
@@ -24,7 +28,8 @@ def model(spark):
 
 def test_unseen_prose_costs_less_than_scrambled_or_foreign_text(model):
     texts = [prose("new"), prose("new")[::-1], prose("new", lang="bb")]
-    own, scrambled, foreign = model.bits(pa.array(texts)) / [len(text.encode()) for text in texts]
+    sizes = [len(text.encode()) for text in texts]
+    own, scrambled, foreign = code_lengths(model, pa.array(texts)) / sizes
     assert own < 2 and min(scrambled, foreign) > 2 * own
 
 
@@ -34,6 +39,10 @@ def contexts_of(text):
     return [(data[place - 8 : place], f"{data[place]:08b}") for place in range(8, len(data))]
 
 
+def memory_slot(history):
+    return int.from_bytes(history, "little") * 0x9E3779B97F4A7C15 % 2**64 >> 48
+
+
 def plain_bits(training, text, orders=(1, 3)):
     """The code length from exact counts, mixed and refined one bit at a time."""
     seen = Counter(
@@ -44,7 +53,8 @@ def plain_bits(training, text, orders=(1, 3)):
         for done in range(9)
     )
     starts = np.array([[0.7, 0.15], [0.7, 0.15], [0.45, 0.7]])
-    weights = np.repeat(starts[:, None] / starts.sum(1)[:, None, None], 8, axis=1)
+    starts = np.column_stack([starts / starts.sum(1)[:, None], [0.1] * 3])
+    weights, memory = np.repeat(starts[:, None], 8, axis=1), {}
     gains, knots, nats, done = np.array([0.0, 0, 1]), np.array([1, 4, 20]), 0, 0
     weight_squares, gain_squares = np.ones_like(weights), np.ones(3)
     while step := contexts_of(text)[done:][: min(max(done, 32), 256)]:
@@ -53,11 +63,17 @@ def plain_bits(training, text, orders=(1, 3)):
             gate = sum(seen[history[-order:], ""] >= 64 for order in orders)
             outcomes = bits[: bit + 1], bits[:bit] + "10"[int(bits[bit])]
             logs = np.log([[seen[history[-n:], each] + 0.1 for n in orders] for each in outcomes])
-            odds = np.round(logs[0] - logs[1], 1)
+            recalled, run = memory.get(memory_slot(history), ("", 0))
+            agrees, errs = map(recalled.startswith, outcomes)
+            odds = np.append(np.round(logs[0] - logs[1], 1), 3 * run * (agrees - errs))
             ramps = np.clip(weights[gate, bit] @ odds, -knots, knots)
             chance = 1 / (1 + math.exp(-gains @ ramps))
             weight_slopes[gate, bit] += (1 - chance) * odds
             gain_slopes, nats = gain_slopes + (1 - chance) * ramps, nats - math.log(chance)
+        before = dict(memory)
+        for history, bits in step:
+            recalled, run = before.get(memory_slot(history), ("", 0))
+            memory[memory_slot(history)] = bits, min(run + 1, 4) if recalled == bits else 1
         weight_squares += weight_slopes**2
         gain_squares += gain_slopes**2
         weights += 0.06 * weight_slopes / np.sqrt(weight_squares)
@@ -78,17 +94,64 @@ def test_counts_do_not_depend_on_partitioning(spark, model):
     other = train_context_model(documents(spark, TRAINING).repartition(5), predictors=SMALL)
     assert np.array_equal(other.evidence, model.evidence)
     assert np.array_equal(other.known, model.known)
+    assert np.array_equal(other.pointers, model.pointers)
+
+
+def noise(seed, size=2000):
+    """Random letters, made up to have many distinct contexts."""
+    return "".join(random.Random(seed).choices(string.ascii_letters, k=size))
+
+
+@pytest.mark.parametrize("width, buffered", [(3, 1 << 20), (8, 100)])
+def test_gram_counts_are_exact(spark, monkeypatch, width, buffered):
+    monkeypatch.setattr(context_tables, "_BUFFERED_GRAMS", buffered)
+    texts = [None, "", "한", *TRAINING[:5], TRAINING[0]]
+    expected = Counter(
+        (history + bytes([int(bits, 2)]))[-width:]
+        for text in texts
+        for history, bits in contexts_of(text or "")
+    )
+    counted = rows(count_grams(documents(spark, texts), "text", width))
+    assert {gram.to_bytes(8, "little", signed=True)[-width:]: n for gram, n in counted} == expected
+
+
+def test_the_model_grows_with_the_corpus_up_to_its_bound(spark, model):
+    texts = [noise(seed) for seed in range(50)]
+    grown = train_context_model(documents(spark, texts), predictors=SMALL)
+    assert grown.layout.hash_bits[-1] > model.layout.hash_bits[-1]
+    assert np.count_nonzero(grown.pointers) < grown.layout.bounds()[-1] / 3
+    bound = grown.size() // 4
+    bounded = train_context_model(documents(spark, texts), predictors=SMALL, max_model_bytes=bound)
+    assert bounded.size() <= bound
+    costs = [code_lengths(each, pa.array(texts)).sum() for each in (grown, bounded, model)]
+    assert costs == sorted(costs)
+    with pytest.raises(ValueError, match="so few bytes"):
+        train_context_model(documents(spark, ["a"]), max_model_bytes=10)
+
+
+@pytest.mark.parametrize("text", ["Q" * 20_000, "공정 지연 위험 " * 1000], ids=["letter", "phrase"])
+def test_a_text_that_repeats_itself_becomes_cheap(model, text):
+    assert code_lengths(model, pa.array([text]))[0] / len(text.encode()) < 0.5
+
+
+def test_the_next_bytes_chances_add_up_to_one_once_the_memory_is_filled(model):
+    start = b"\xff" * 8 + b"kalo mika " * 30
+    data = np.frombuffer(b"".join(start + bytes([byte]) for byte in range(256)), np.uint8)
+    ahead = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, 256)), 264)
+    starts = np.arange(256) * (len(start) + 1)
+    before, after = (_read(model, ahead, starts, np.full(256, size)) for size in (300, 301))
+    assert np.exp(before - after).sum() == pytest.approx(1, abs=1e-3)
 
 
 def test_a_score_depends_on_no_other_row(model):
     texts = [prose(seed, words=seed * 7, lang="ab"[seed % 2] * 2) for seed in range(60)]
-    alone = [model.bits(pa.array([text]))[0] for text in texts]
-    assert model.bits(pa.array(texts)) == pytest.approx(alone, rel=1e-6)
+    alone = [code_lengths(model, pa.array([text]))[0] for text in texts]
+    assert code_lengths(model, pa.array(texts)) == pytest.approx(alone, rel=1e-6)
 
 
 def test_probabilities_of_all_texts_add_up_to_one(spark):
     learned = train_context_model(documents(spark, ["", "a", "ab", "ab"] * 500), predictors=SMALL)
-    chances = 2 ** -learned.bits(pa.array(["", "a", "ab", "b", "aa", "ba", "abb"]))
+    chances = 2 ** -code_lengths(learned, pa.array(["", "a", "ab", "b", "aa", "ba", "abb"]))
     assert chances[:3] == pytest.approx([0.25, 0.25, 0.5], abs=0.02) and chances.sum() <= 1
 
 
@@ -107,7 +170,7 @@ def test_mixing_copes_with_odd_rows_and_no_rows(odd_docs, no_docs):
     assert len(scores) == len(ODD_ROWS) and all(-math.inf < score < 0 for _, score in scores)
     assert dict(scores)[None] == dict(scores)[""]
     ignorant = train_context_model(no_docs, predictors=SMALL)
-    assert ignorant.bits(pa.array(["", "abc"])) == pytest.approx([8, 32])
+    assert code_lengths(ignorant, pa.array(["", "abc"])) == pytest.approx([8, 32])
     assert rows(score_by_mixing(no_docs, ignorant)) == []
 
 
