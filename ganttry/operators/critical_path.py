@@ -1,6 +1,6 @@
 """Earliest starts and total float from the predecessor links of XER exports."""
 
-from graphlib import CycleError, TopologicalSorter
+from graphlib import CycleError
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ganttry.common.scaling import skew_join
 from ganttry.common.workspace import checkpoint, discard, stage, stage_and_count
+from ganttry.operators.longest_paths import link_order, longest_in_order, longest_paths
 from ganttry.sources import xer
 
 TASK_FIELDS = "task_id bigint, task_code string, target_drtn_hr_cnt double"
@@ -21,7 +22,6 @@ LINK_TYPES = ("PR_FS", "PR_SS", "PR_FF", "PR_SF")
 MAX_TIMED_ROWS = 500_000
 
 _TASK = ["file_id", "task_id"]
-_PART_SCHEMA = "file_id bigint, part bigint, task_id bigint, least double, length double"
 _TIMES = ("start_hour", "finish_hour", "float_hours")
 _SCHEMA = """
     file_id bigint, project string, task_id bigint, task_code string,
@@ -37,7 +37,7 @@ def critical_path(files: DataFrame, max_timed_rows: int = MAX_TIMED_ROWS) -> Dat
     of links leaves all times of its file null.
 
     Links never leave their file, so a network of up to `max_timed_rows` tasks and links is timed in
-    one Spark task. A larger one is cut into parts, which hand their times on through joins.
+    one Spark task. A larger one is contracted and timed through joins; see `longest_paths`.
     """
     blocks = checkpoint(
         xer.xer_blocks(xer.xer_tables(files).where("table_name IN ('TASK', 'TASKPRED')"))
@@ -68,7 +68,7 @@ def critical_path(files: DataFrame, max_timed_rows: int = MAX_TIMED_ROWS) -> Dat
         return _time_whole(tasks, links)
     small = (skew_join(rows, large, ["file_id"], "left_anti") for rows in (tasks, links))
     parted = (skew_join(rows, large, ["file_id"]) for rows in (tasks, links))
-    return _time_whole(*small).unionByName(_time_in_parts(*parted))
+    return _time_whole(*small).unionByName(_time_large(*parted, max_timed_rows))
 
 
 def _first_rows(tasks: DataFrame, *more: str) -> DataFrame:
@@ -87,25 +87,17 @@ def _time_whole(tasks: DataFrame, links: DataFrame) -> DataFrame:
     return networks.applyInArrow(_time_network, _SCHEMA)
 
 
-def _time_in_parts(tasks: DataFrame, links: DataFrame) -> DataFrame:
-    """Time networks in parts of `part_tasks` consecutive rows, which tend to hold whole chains."""
-    tasks, count = stage_and_count(_first_rows(tasks, "row_no div part_tasks AS part"))
+def _time_large(tasks: DataFrame, links: DataFrame, max_timed_rows: int) -> DataFrame:
+    """Time networks through joins. Parts are consecutive rows, which tend to hold whole chains."""
+    tasks = stage(_first_rows(tasks, "row_no div part_tasks AS part"))
     for end in ("before", "after"):
-        named = f"task_id AS {end}", f"hours AS {end}_hours", f"part AS {end}_part"
-        links = skew_join(links, tasks.selectExpr("file_id", *named), ["file_id", end])
-    gap = "lag + if(from_finish = 1, before_hours, 0) - if(to_finish = 1, after_hours, 0)"
-    within = F.expr("if(before_part = after_part, before_part, NULL) AS link_part")
-    ends = F.col("before").alias("source"), F.col("after").alias("target")
-    gaps = stage(links.groupBy("file_id", *ends, within).agg(F.expr(f"max({gap}) AS gap")))
-    backwards = gaps.toDF("file_id", "target", "source", "link_part", "gap")
-    starts = _longest_by_parts(tasks.withColumn("least", F.lit(0.0)), gaps, count)
-    tails = _longest_by_parts(tasks.withColumn("least", F.col("hours")), backwards, count)
-    timed = stage(
-        tasks.join(starts.selectExpr(*_TASK, "length AS start"), _TASK).join(
-            tails.selectExpr(*_TASK, "length AS tail"), _TASK
-        )
-    )
-    discard(tasks, gaps, starts, tails)
+        hours = tasks.selectExpr("file_id", f"task_id AS {end}", f"hours AS {end}_hours")
+        links = skew_join(links, hours, ["file_id", end])
+    gap = "lag + if(from_finish = 1, before_hours, 0) - if(to_finish = 1, after_hours, 0) AS gap"
+    gaps = links.selectExpr("file_id", "before AS source", "after AS target", gap)
+    times = longest_paths(tasks, gaps, max_timed_rows)
+    timed = stage(tasks.join(times, _TASK))
+    discard(tasks, times)
     last = F.expr("if(count(start) = count(*), max(start + hours), NULL) AS last_finish")
     return skew_join(timed, stage(timed.groupBy("file_id").agg(last)), ["file_id"]).selectExpr(
         "file_id",
@@ -118,46 +110,6 @@ def _time_in_parts(tasks: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _longest_by_parts(tasks: DataFrame, gaps: DataFrame, count: int) -> DataFrame:
-    """The `length` of the longest path to each of `count` tasks. It is null on and after a loop.
-
-    A pass settles every task that waits for no unsettled task of another part. So it takes one pass
-    for each time that a path changes parts, and a pass that settles nothing has met a loop.
-    """
-    outer = gaps.where("link_part IS NULL")
-    inner = gaps.where("link_part IS NOT NULL").withColumnRenamed("file_id", "link_file_id")
-    nodes = stage(tasks.selectExpr("file_id", "part", "task_id", "least", "double(NULL) AS length"))
-    before, settled = None, 0
-    while settled not in (count, before):
-        sources = nodes.selectExpr("file_id", "task_id AS source", "length")
-        offers = (
-            skew_join(outer, sources, ["file_id", "source"])
-            .groupBy("file_id", F.col("target").alias("task_id"))
-            .agg(F.expr("max(nvl(length + gap, double('inf'))) AS offer"))
-        )
-        parts = nodes.join(offers, _TASK, "left").groupBy("file_id", "part")
-        linked = parts.cogroup(inner.groupBy("link_file_id", "link_part"))
-        earlier, before = nodes, settled
-        nodes, settled = stage_and_count(linked.applyInArrow(_settle, _PART_SCHEMA), "length")
-        discard(earlier)
-    return nodes
-
-
-def _settle(nodes: pa.Table, links: pa.Table) -> pa.Table:
-    """The lengths of one part. An infinite offer is a wait, which spreads to all that follows."""
-    ids = nodes["task_id"].combine_chunks()
-    sources, targets = (pc.index_in(links[end], ids).to_numpy() for end in ("source", "target"))
-    least = pc.max_element_wise(nodes["least"], nodes["offer"]).to_numpy()
-    try:
-        order = _link_order(len(ids), sources, targets)
-    except CycleError:
-        lengths = np.full(len(ids), np.inf)
-    else:
-        lengths = _longest(least, sources[order], targets[order], links["gap"].to_numpy()[order])
-    known = pa.array(lengths, mask=lengths == np.inf)
-    return nodes.select(["file_id", "part", "task_id", "least"]).append_column("length", known)
-
-
 def _time_network(tasks: pa.Table, links: pa.Table) -> pa.Table:
     ids, hours = tasks["task_id"].combine_chunks(), tasks["hours"].to_numpy()
     links = links.filter(pc.and_(pc.is_in(links["before"], ids), pc.is_in(links["after"], ids)))
@@ -166,31 +118,13 @@ def _time_network(tasks: pa.Table, links: pa.Table) -> pa.Table:
     gaps = links["lag"].to_numpy() + np.where(links["from_finish"], hours[before], 0)
     gaps -= np.where(links["to_finish"], hours[after], 0)
     try:
-        order = _link_order(len(ids), before, after)
+        order = link_order(len(ids), before, after)
     except CycleError:
         times = [pa.nulls(len(ids), pa.float64())] * len(_TIMES)
     else:
-        starts = _longest(np.zeros(len(ids)), before[order], after[order], gaps[order])
-        tails = _longest(hours, *(values[order[::-1]] for values in (after, before, gaps)))
+        starts = longest_in_order(np.zeros(len(ids)), before[order], after[order], gaps[order])
+        tails = longest_in_order(hours, *(values[order[::-1]] for values in (after, before, gaps)))
         slack = (starts + hours).max(initial=-np.inf) - starts - tails
         times = [starts, starts + hours, np.abs(slack.round(9))]
     named = tasks.drop_columns("hours")
     return pa.table([*named.columns, *times], [*named.column_names, *_TIMES])
-
-
-def _link_order(nodes: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """An order in which a link comes after all links into its source. A loop is a `CycleError`."""
-    sorter = TopologicalSorter(dict.fromkeys(range(nodes), ()))
-    for source, target in zip(sources.tolist(), targets.tolist()):
-        sorter.add(target, source)
-    return np.argsort(np.argsort(list(sorter.static_order()))[sources])
-
-
-def _longest(
-    least: np.ndarray, sources: np.ndarray, targets: np.ndarray, gaps: np.ndarray
-) -> np.ndarray:
-    """The longest path to each node. A link must come after all links into its source."""
-    lengths = least.tolist()
-    for source, target, gap in zip(sources.tolist(), targets.tolist(), gaps.tolist()):
-        lengths[target] = max(lengths[target], lengths[source] + gap)
-    return np.array(lengths)
