@@ -7,7 +7,9 @@ diluted by harmless text around it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -27,7 +29,7 @@ from ganttry.llm.arrays import (
     to_lists,
 )
 from ganttry.llm.deobfuscation import CharacterModel, train_character_model
-from ganttry.llm.tasks import Columns, map_chunks, with_measures
+from ganttry.llm.tasks import Columns, map_chunks, map_partitions, with_measures
 from ganttry.llm.texts import DIGIT, Texts
 from ganttry.llm.training import at_most, fit_lasso, labelled_texts, sigmoid
 
@@ -40,6 +42,10 @@ MIN_LIFT = 4.0
 # A little L2 penalty shares weight between a word and its stems, so that its variants count too.
 _RIDGE = 0.2
 
+_TRIAL_SCHEMA = """
+    toxic_weight double, penalty double,
+    texts long, found long, missed long, false_alarms long, loss double"""
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -63,47 +69,81 @@ def train_toxicity_model(
     id_col: str = "doc_id",
     text_col: str = "text",
     max_documents: int = 20_000,
-    toxic_weight: float = 4.0,
-    penalty: float = 8.0,
+    toxic_weight: float = 2.0,
+    penalty: float = 4.0,
 ) -> ToxicityModel:
     """Learn spelling from all of `docs`, and toxicity from up to `max_documents` labelled ones.
 
     See `labelled_texts` for odd labels; copies of a text count once. Toxic texts are rare, so each
-    counts `toxic_weight` times, and a higher `penalty` leaves fewer cues. With one class or no
-    labels, the model has no cues and gives every text the same score.
+    counts `toxic_weight` times, and a higher `penalty` leaves fewer cues; choose both with
+    `cross_validate_toxicity`. With one class or no labels, the model has no cues and gives every
+    text the same score.
     """
     characters = train_character_model(docs, text_col)
-    shared = Shared(docs.sparkSession, characters)
-
-    def restore(chunk: pa.RecordBatch) -> Columns:
-        return {"label": chunk["label"], "text": shared.get().restore(chunk["text"])}
-
-    labelled = labelled_texts(docs, labels, label_col, max_documents, id_col, text_col).distinct()
-    sample = stage(map_chunks(labelled, restore, "label int, text string"))
+    labelled = labelled_texts(docs, labels, label_col, max_documents, id_col, text_col)
+    sample = _restored(labelled, characters)
     cues, strengths = _select_cues(sample)
+    examples = _Examples.of(sample, cues, strengths, max_documents)
+    discard(sample)
+    weights, intercept = examples.fit(toxic_weight, penalty)
+    used = weights > 0
+    return ToxicityModel(characters, cues[used], (weights * strengths)[used], intercept)
 
-    def describe(chunk: pa.RecordBatch) -> Columns:
-        owners, found, values = _cue_values(chunk["text"], cues)
-        bounds = bounds_of(np.bincount(owners, minlength=len(chunk)))
-        lists = {"cues": to_lists(found, bounds), "values": to_lists(values, bounds)}
-        return {"label": chunk["label"], "digest": chunk["digest"], **lists}
 
-    schema = "label int, digest long, cues array<int>, values array<double>"
-    described = map_chunks(sample.withColumn("digest", F.xxhash64("text")), describe, schema)
-    rows = at_most(described, max_documents).toArrow()
+def cross_validate_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    label_col: str = "toxic",
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    max_documents: int = 20_000,
+    toxic_weights: Sequence[float] = (1.0, 2.0, 4.0, 8.0),
+    penalties: Sequence[float] = (2.0, 4.0, 8.0, 16.0, 32.0),
+    folds: int = 4,
+) -> DataFrame:
+    """Judge each `toxic_weight` and `penalty` of `train_toxicity_model` without any test label.
+
+    The labelled sample is dealt into `folds` by its restored texts, and copies count once. Each
+    fold is scored by cues and weights from the others, one Spark task for each fit. Returns the
+    toxic texts `found` and `missed` at a score of 0.5, the `false_alarms`, `f1` and `log_loss`,
+    with the highest `f1` first and ties by the loss. Without labels, counts are 0 and rates null.
+    """
+    if folds < 2:
+        raise ValueError("Cross-validation needs two folds at least.")
+    labelled = labelled_texts(docs, labels, label_col, max_documents, id_col, text_col)
+    sample, splits = _restored(labelled, train_character_model(docs, text_col)), []
+    for fold in range(folds):
+        is_judged = F.pmod(F.xxhash64("text"), F.lit(folds)) == fold
+        sides = sample.where(~is_judged), sample.where(is_judged)
+        cues = _select_cues(sides[0])
+        splits.append([_Examples.of(side, *cues, max_documents) for side in sides])
     discard(sample)
-    (found, bounds), (values, _) = (
-        from_lists(rows[name].combine_chunks()) for name in ("cues", "values")
-    )
-    # Scaling by the log lift makes strong cues cheap for the lasso (Wang and Manning, 2012).
-    cells = owners_of(np.diff(bounds)), found, values * strengths[found]
-    is_toxic = rows["label"].to_numpy()
-    totals = np.where(is_toxic, toxic_weight, 1.0)
-    weights, intercept = fit_lasso(
-        cells, len(cues), is_toxic * totals, totals, penalty, ridge=_RIDGE, signed=False
+    shared = Shared(docs.sparkSession, splits)
+    trials = list(product(range(folds), toxic_weights, penalties))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for fold, weight, penalty in (trials[n] for each in batches for n in each["id"].tolist()):
+            training, judged = shared.get()[fold]
+            odds, toxic = judged.log_odds(*training.fit(weight, penalty)), judged.is_toxic == 1
+            yield {
+                "toxic_weight": [weight],
+                "penalty": [penalty],
+                "texts": [len(odds)],
+                "found": [np.sum(odds[toxic] >= 0)],
+                "missed": [np.sum(odds[toxic] < 0)],
+                "false_alarms": [np.sum(odds[~toxic] >= 0)],
+                "loss": [np.logaddexp(0, np.where(toxic, -odds, odds)).sum()],
+            }
+
+    numbers = docs.sparkSession.range(len(trials), numPartitions=len(trials))
+    totals = (F.sum(name).alias(name) for name in ("found", "missed", "false_alarms"))
+    return (
+        stage(map_partitions(numbers, judge, _TRIAL_SCHEMA))
+        .groupBy("toxic_weight", "penalty")
+        .agg(*totals, F.expr("try_divide(sum(loss), sum(texts)) AS log_loss"))
+        .withColumn("f1", F.expr("try_divide(2 * found, 2 * found + missed + false_alarms)"))
+        .orderBy(F.desc("f1"), "log_loss", "toxic_weight", "penalty")
     )
-    used = weights > 0
-    return ToxicityModel(characters, cues[used], (weights * strengths)[used], intercept)
 
 
 def score_toxicity(
@@ -121,6 +161,54 @@ def score_toxicity(
     )
 
 
+@dataclass(frozen=True)
+class _Examples:
+    """Labelled texts as the `cells` of a sparse matrix that has a column for each cue."""
+
+    cells: tuple[np.ndarray, np.ndarray, np.ndarray]
+    width: int
+    is_toxic: np.ndarray
+
+    @classmethod
+    def of(
+        cls, sample: DataFrame, cues: np.ndarray, strengths: np.ndarray, max_rows: int
+    ) -> _Examples:
+        def describe(chunk: pa.RecordBatch) -> Columns:
+            owners, found, values = _cue_values(chunk["text"], cues)
+            bounds = bounds_of(np.bincount(owners, minlength=len(chunk)))
+            lists = {"cues": to_lists(found, bounds), "values": to_lists(values, bounds)}
+            return {"label": chunk["label"], "digest": chunk["digest"], **lists}
+
+        schema = "label int, digest long, cues array<int>, values array<double>"
+        described = map_chunks(sample.withColumn("digest", F.xxhash64("text")), describe, schema)
+        rows = at_most(described, max_rows).toArrow()
+        (found, bounds), (values, _) = (
+            from_lists(rows[name].combine_chunks()) for name in ("cues", "values")
+        )
+        # Scaling by the log lift makes strong cues cheap for the lasso (Wang and Manning, 2012).
+        cells = owners_of(np.diff(bounds)), found, values * strengths[found]
+        return cls(cells, len(cues), rows["label"].to_numpy())
+
+    def fit(self, toxic_weight: float, penalty: float) -> tuple[np.ndarray, float]:
+        totals = np.where(self.is_toxic, toxic_weight, 1.0)
+        positives = self.is_toxic * totals
+        return fit_lasso(self.cells, self.width, positives, totals, penalty, _RIDGE, signed=False)
+
+    def log_odds(self, weights: np.ndarray, intercept: float) -> np.ndarray:
+        texts, cues, values = self.cells
+        return intercept + np.bincount(texts, weights[cues] * values, len(self.is_toxic))
+
+
+def _restored(labelled: DataFrame, characters: CharacterModel) -> DataFrame:
+    """A staged table of the distinct labelled texts in plain spelling."""
+    shared = Shared(labelled.sparkSession, characters)
+
+    def restore(chunk: pa.RecordBatch) -> Columns:
+        return {"label": chunk["label"], "text": shared.get().restore(chunk["text"])}
+
+    return stage(map_chunks(labelled.distinct(), restore, "label int, text string"))
+
+
 def _features(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every word and every stem."""
     texts = Texts(strings)

@@ -9,7 +9,13 @@ import pytest
 
 from ganttry.llm.arrays import bounds_of
 from ganttry.llm.deobfuscation import ORDER, SYMBOLS, Characters, restore_texts
-from ganttry.llm.toxicity import _features, _select_cues, score_toxicity, train_toxicity_model
+from ganttry.llm.toxicity import (
+    _features,
+    _select_cues,
+    cross_validate_toxicity,
+    score_toxicity,
+    train_toxicity_model,
+)
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import frame, rows
 
@@ -131,3 +137,21 @@ def test_no_rows(spark, no_docs):
     ignorant = train_toxicity_model(no_docs, labels(spark, []))
     assert ignorant.predict(pa.array(["4ny th1ng", ""]))["score"].tolist() == [0.5, 0.5]
     assert rows(score_toxicity(no_docs, ignorant)) == []
+
+
+def test_cross_validation_scores_each_text_once_without_its_own_label(spark):
+    abuse = [f"{prose(n, 20)} {INSULTS[n % 2]}" for n in range(40)]
+    # These made-up copies differ only in case. They count once, and none may give the others away.
+    lone = [f"{word} " * 30 for word in ("zzzzzz", "Zzzzzz", "ZZzzzz", "ZZZzzz", "ZZZZzz")]
+    texts = documents(spark, abuse + lone + [prose(n, 20) for n in range(40, 160)])
+    settings = {"toxic_weights": [1.0], "penalties": [1e6, 4.0], "folds": 2}
+    judged = cross_validate_toxicity(texts, labels(spark, [1] * 45 + [0] * 120), **settings)
+    best, worst = judged.collect()
+    assert (best.penalty, best.found, best.missed, best.false_alarms) == (4, 40, 1, 0)
+    assert best.f1 == pytest.approx(80 / 81) and (worst.found, worst.missed) == (0, 41)
+
+
+def test_cross_validation_without_rows(spark, no_docs):
+    settings = {"toxic_weights": [1.0], "penalties": [4.0], "folds": 2}
+    judged = cross_validate_toxicity(no_docs, labels(spark, []), **settings)
+    assert rows(judged) == [(1, 4, 0, 0, 0, None, None)]
