@@ -170,7 +170,7 @@ def _totals(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
 
 
 def _layout_for(grams: DataFrame, predictors: Mapping[int, int]) -> Layout:
-    """Size the hashes by the slots in use: one for each context, and one for each nibble after it."""
+    """Size the hashes by the slots in use: one per context, and one for each nibble after it."""
 
     def distinct(order: int, next_bits: int) -> str:
         mask = (1 << (8 * order)) - 1 | next_bits << (8 * order)
