@@ -15,9 +15,10 @@ from ganttry.common.scaling import spread
 from ganttry.common.workspace import checkpoint, stage
 from ganttry.functions.core import column
 from ganttry.models.features import FeatureColumns, FeatureEncoder, dense_features, sparse_features
+from ganttry.models.forest import Forest
 from ganttry.models.grouped import fit_ridge_per_group
 from ganttry.models.model import REGRESSORS, Model, choose, fit_or_abstain
-from ganttry.models.training import TrainingSet
+from ganttry.models.training import TrainingSet, Untrained
 from ganttry.operators import cleaning
 from ganttry.operators.cards import card_columns
 from ganttry.operators.embedding import TextEncoder
@@ -44,6 +45,8 @@ BOARD_MODEL_COLUMNS = {
     "label": "risk_rating",
 }
 
+_INPUT_NAMES = "column_name string, category string"
+
 
 @dataclass(frozen=True)
 class TrainingPlan:
@@ -225,6 +228,31 @@ def category_effects(model: Model) -> DataFrame:
     return joined.select("column_name", "category", "effect")
 
 
+def forest_importances(spark: SparkSession, model: Model) -> DataFrame:
+    """(column_name, category, splits, share): how much a forest relies on each of its inputs.
+
+    `share` is the part of all the squared error that the forest's splits remove. A category has a
+    row for each of its values, and a text or a number one row with a null `category`. Inputs that
+    no split uses have no row, and an untrained model has none at all.
+    """
+    forest, columns = model.predictor, model.features.columns
+    if isinstance(forest, Untrained):
+        return spark.createDataFrame([], f"{_INPUT_NAMES}, splits long, share double")
+    if not isinstance(forest, Forest):
+        raise ValueError("This model is not a forest; train it with the method 'RF'")
+    vector_width = (len(forest.edges) - len(columns.numbers)) // max(len(columns.texts), 1)
+    others = [*(name for name in columns.texts for _ in range(vector_width)), *columns.numbers]
+    listed = [(name, None, position) for position, name in enumerate(others, forest.bins.slots)]
+    inputs = spark.createDataFrame(listed, f"{_INPUT_NAMES}, position long")
+    if model.features.slots:
+        inputs = inputs.unionByName(model.features.slot_positions().select(*inputs.columns))
+    return (
+        inputs.join(spark.createDataFrame(forest.importances()), "position")
+        .groupBy("column_name", "category")
+        .agg(F.sum("splits").alias("splits"), F.sum("share").alias("share"))
+    )
+
+
 def train_models_per_board(rows: DataFrame, encoder: TextEncoder, output: str) -> Release:
     """Write `models`: a ridge model on category and description per board of the cleaned `rows`."""
     grouped = cleaning.select_rename(rows, BOARD_MODEL_COLUMNS).dropna(subset="group")

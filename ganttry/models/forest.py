@@ -1,101 +1,289 @@
-"""Regression forests of bounded depth, grown by MLlib level by level on bootstraps of all rows.
+"""Regression forests of bounded depth, grown level by level on bootstraps of all rows.
 
-MLlib shuffles one histogram for each open node and each partition. So the trees are grown as a few
-groves side by side, which keeps the cluster busy without cutting the rows into many partitions.
-Classification trees have no bound on their size; they are in `ganttry.models.groves`.
-"""
+Every feature is open to every split. A *cut* is a slot, or an edge between two bins of another
+feature, and its worth follows from the weight and the label sum of the rows to its right. Tasks
+find these sums for their own rows, and Spark adds them up by node and block of cuts. Only slots
+that a node's rows set have any, so work grows with the cells that are not zero.
 
-from __future__ import annotations
+Bootstrap weights are hashes and labels are summed as whole numbers, so the forest is the same
+however the rows are shared out. Classification trees are in `ganttry.models.groves`.
+"""
 
-import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ganttry.common.storage import Location
-from ganttry.common.workspace import cached
-from ganttry.models.features import dense_features
-from ganttry.models.training import TrainingSet
-from ganttry.session import side_by_side
+from ganttry.common.sharing import Shared
+from ganttry.common.workspace import checkpoint
+from ganttry.models.groves import BIN_SAMPLE_ROWS, binned_features, cells_of
+from ganttry.models.sparse import NO_SLOT, SparseRows
+from ganttry.models.training import ArrayModel, TrainingSet
+from ganttry.models.trees import LEAF, NODE, Bins, bootstrap_weights, descend, tree_hashes
+
+SHARD_CELLS = 1 << 25
+HISTOGRAM_CELLS = 1 << 20
+
+# The forest is broadcast, and this keeps it under 64 MB.
+MAX_NODES = 1 << 20
+
+# With these two, the sums of one shard are exact in double precision.
+_SHARD_ROWS = 1 << 20
+_LABEL_BITS = 30
 
-GROVES = 8
-HISTOGRAM_MEGABYTES = 64
-PARTITION_VALUES = 2_000_000
+_BLOCK_CUTS = 1 << 13
+_SUMS = np.dtype([("cut", "<u2"), ("weight", "<i4"), ("total", "<i8")])
 
 
 @dataclass(frozen=True)
-class Forest:
-    """The mean of the trees of all groves.
+class Forest(ArrayModel):
+    """The mean of the trees in `nodes`, which starts with their roots.
 
-    Trees predict the distance from the mean label `offset`. So a tree whose bootstrap of a tiny
-    table came out empty predicts that mean, and not zero.
+    Each node has the `weights` and the label `means` of its rows, and as `gains` the squared error
+    that its split removes.
     """
 
-    groves: Sequence[RandomForestRegressionModel]
-    offset: float
-
-    def predict(
-        self, frame: DataFrame, output: str = "prediction", slot_counts: Sequence[int] = ()
-    ) -> DataFrame:
-        """Add the prediction for each row's `features`; null where they are null."""
-        zeros = F.array_repeat(F.lit(0.0), self.groves[0].numFeatures)
-        vector = array_to_vector(F.coalesce(dense_features(slot_counts), zeros))
-        voted = PipelineModel(list(self.groves)).transform(frame.withColumn("_vector", vector))
-        sizes = {_ballot(number): grove.getNumTrees for number, grove in enumerate(self.groves)}
-        mean = sum(size * F.col(ballot) for ballot, size in sizes.items()) / sum(sizes.values())
-        prediction = F.when(F.isnotnull("features"), self.offset + mean)
-        return voted.withColumn(output, prediction).drop("_vector", *sizes)
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write each grove in MLlib's format, into a folder of its own in `path`."""
-        writes = [
-            partial(grove.write().session(spark).save, f"{path}/grove-{number}")
-            for number, grove in enumerate(self.groves)
-        ]
-        side_by_side(spark, writes)
-        description = {"groves": len(self.groves), "offset": self.offset}
-        Location(spark, f"{path}/forest.json").write(json.dumps(description).encode())
+    edges: np.ndarray
+    slot_counts: np.ndarray
+    nodes: np.ndarray
+    weights: np.ndarray
+    means: np.ndarray
+    gains: np.ndarray
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Forest:
-        """The forest that was saved at `path`."""
-        description = json.loads(Location(spark, f"{path}/forest.json").read())
-        reader = RandomForestRegressionModel.read().session(spark)
-        reads = [partial(reader.load, f"{path}/grove-{n}") for n in range(description["groves"])]
-        return cls(side_by_side(spark, reads), description["offset"])
+    @cached_property
+    def bins(self) -> Bins:
+        return Bins(self.edges, self.slot_counts)
+
+    @cached_property
+    def trees(self) -> int:
+        return int((self.nodes["depth"] == 0).sum())
+
+    def evaluate(self, features: SparseRows | np.ndarray) -> np.ndarray:
+        cells = self.bins.cells(features)
+        rows, roots = np.divmod(np.arange(len(cells) * self.trees), self.trees)
+        guesses = self.means[descend(self.bins, self.nodes, cells, rows, roots)]
+        by_row = guesses.reshape(-1, self.trees)
+        return by_row.mean(axis=1).clip(by_row.min(axis=1), by_row.max(axis=1))
 
+    def importances(self) -> pa.Table:
+        """For each feature `position` in use, its `splits` and their `share` of all gains."""
+        inner = self.nodes["feature"] != LEAF
+        used, own, splits = np.unique(
+            self.nodes["feature"][inner], return_inverse=True, return_counts=True
+        )
+        shares = np.bincount(own, self.gains[inner] / self.gains.sum()).astype(np.float64)
+        return pa.table({"position": used, "splits": splits, "share": shares})
 
-def fit_forest(data: TrainingSet, trees: int, max_depth: int, seed: int = 0) -> Forest:
-    """Grow `trees` that try all features at each split. Each has under 2 ** (max_depth + 1) nodes.
 
-    Rows are dealt out by their `draw`, so the forest does not depend on how they were laid out.
-    MLlib gives every slot a column, so this method suits categories of up to some thousand values.
+def fit_forest(
+    data: TrainingSet,
+    trees: int,
+    max_depth: int,
+    seed: int = 0,
+    bins: int = 32,
+    bin_sample_rows: int = BIN_SAMPLE_ROWS,
+    shard_cells: int = SHARD_CELLS,
+) -> Forest:
+    """Grow `trees` whose every split removes the most squared error; the first cut on a tie.
+
+    A feature is cut into `bins`, whose edges come from `bin_sample_rows` random rows. A task holds
+    about `shard_cells` at a time, which changes only the plan. A tree whose bootstrap of a tiny
+    table came out empty predicts the mean of the other bootstraps. Infinite labels are an error,
+    and so is a depth at which the forest outgrows `MAX_NODES`.
     """
-    dealt = data.shuffled(math.ceil(data.summary.rows * data.width / PARTITION_VALUES)).rows
-    # Single precision hides the order in which the mean was summed.
-    offset = float(np.float32(data.summary.target_mean[0]))
-    vector = array_to_vector(dense_features(data.slot_counts))
-    rows = dealt.select(vector, F.col("label") - offset).toDF("_vector", "label")
-
-    def grow(number: int) -> RandomForestRegressionModel:
-        grove = RandomForestRegressor(featureSubsetStrategy="all", predictionCol=_ballot(number))
-        # MLlib adds a partition's number to the seed, so the seeds of groves must lie far apart.
-        own_seed, size = (seed * GROVES + number) << 32, len(range(number, trees, GROVES))
-        grove.setParams(featuresCol="_vector", numTrees=size, maxDepth=max_depth, seed=own_seed)
-        return grove.setParams(maxMemoryInMB=HISTOGRAM_MEGABYTES).fit(rows)
-
-    with cached(rows):
-        growing = [partial(grow, number) for number in range(min(GROVES, trees))]
-        return Forest(side_by_side(rows.sparkSession, growing), offset)
-
-
-def _ballot(grove: int) -> str:
-    return f"_ballot_{grove}"
+    binning = Bins.fit(data.sample(bin_sample_rows), data.slot_counts, bins)
+    count, lowest, highest = data.rows.selectExpr("count(*)", "min(label)", "max(label)").first()
+    if not math.isfinite(highest - lowest):
+        raise ValueError("A forest needs finite labels")
+    step = (highest - lowest) / 2 ** min(_LABEL_BITS, 61 - count.bit_length()) or 1.0
+    rows = data.rows.select(
+        binned_features(binning).alias("cells"),
+        "draw",
+        F.rint((F.col("label") - lowest) / step).cast("long").alias("steps"),
+    )
+
+    # Each shard gives sums for every node. So few rows are shared out by trees, and not cut finer.
+    width = len(binning.slot_counts) + len(binning.edges)
+    shard_rows = min(math.ceil(shard_cells / width), _SHARD_ROWS)
+    shards, cores = math.ceil(count / shard_rows), rows.sparkSession.sparkContext.defaultParallelism
+    groups = min(math.ceil(cores / shards), trees)
+    copied = rows.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    tile = F.pmod(F.xxhash64("draw", "cells"), F.lit(shards)) * groups + F.col("group")
+    tiles = checkpoint(copied.repartitionById(shards * groups, tile.cast("int")))
+
+    samples = _Bootstraps(binning, tree_hashes(seed, np.arange(trees)), groups, shard_rows)
+    grown = _Levels.of_roots(tiles, samples)
+    while grown.depth != max_depth and len(splits := _best_cuts(tiles, samples, grown)):
+        grown = grown.deepened(binning, splits)
+    overall = np.full(len(grown.nodes), grown.totals[:trees].sum(dtype=float))
+    overall /= max(grown.weights[:trees].sum(), 1)
+    steps = np.divide(grown.totals, grown.weights, out=overall, where=grown.weights > 0)
+    means, gains = (lowest + step * steps).clip(lowest, highest), grown.gains * step * step
+    return Forest(binning.edges, binning.slot_counts, grown.nodes, grown.weights, means, gains)
+
+
+@dataclass(frozen=True)
+class _Bootstraps:
+    """How a task draws its rows for the hashed `trees`, which are dealt into so many `groups`."""
+
+    bins: Bins
+    trees: np.ndarray
+    groups: int
+    shard_rows: int
+
+    def shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held, count = [], 0
+        for batch in batches:
+            held.append(batch)
+            if (count := count + len(batch)) >= self.shard_rows:
+                yield pa.Table.from_batches(held)
+                held, count = [], 0
+        if count:
+            yield pa.Table.from_batches(held)
+
+    def draw(self, shard: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each tree of the shard's group, its rows, and their weights over their weighted steps."""
+        draws, steps = shard["draw"].to_numpy().view(np.uint64), shard["steps"].to_numpy()
+        for tree in range(shard["group"][0].as_py(), len(self.trees), self.groups):
+            weights = bootstrap_weights(draws, np.ones_like(steps), self.trees[[tree]]).ravel()
+            rows = np.flatnonzero(weights)
+            yield tree, rows, np.array([weights[rows], weights[rows] * steps[rows]], np.float64)
+
+
+@dataclass(frozen=True)
+class _Levels:
+    """The `nodes` so far, with their rows' `weights` and `totals` of steps, and their `gains`."""
+
+    nodes: np.ndarray
+    weights: np.ndarray
+    totals: np.ndarray
+    gains: np.ndarray
+
+    @classmethod
+    def of_roots(cls, tiles: DataFrame, samples: _Bootstraps) -> "_Levels":
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in samples.shards(batches):
+                sums = [(tree, *amounts.sum(axis=1)) for tree, _, amounts in samples.draw(shard)]
+                yield pa.record_batch([*np.array(sums, np.int64).T], ["tree", "weight", "total"])
+
+        parts = tiles.mapInArrow(add_up, "tree long, weight long, total long")
+        found = parts.groupBy("tree").sum("weight", "total").toArrow().sort_by("tree")
+        numbers, weights, totals = (column.to_numpy() for column in found.columns)
+        roots = np.zeros(len(numbers), NODE)
+        roots["tree"], roots["feature"] = numbers, LEAF
+        return cls(roots, weights, totals, np.zeros(len(roots)))
+
+    @property
+    def depth(self) -> int:
+        return int(self.nodes["depth"][-1])
+
+    def deepened(self, bins: Bins, splits: pa.Table) -> "_Levels":
+        """These levels and one more, with two children for each of the `splits`."""
+        parents, cuts, weights, totals, won = (column.to_numpy() for column in splits.columns)
+        if len(self.nodes) + 2 * len(parents) > MAX_NODES:
+            raise ValueError(f"The forest outgrows {MAX_NODES} nodes; use max_depth={self.depth}")
+        nodes, gains = self.nodes.copy(), np.append(self.gains, np.zeros(2 * len(parents)))
+        children = np.repeat(nodes[parents], 2)
+        children["depth"] += 1
+        feature, edge = np.divmod(cuts - bins.slots, bins.count - 1)
+        nodes["feature"][parents] = np.where(feature < 0, cuts, bins.slots + feature)
+        nodes["cut"][parents] = np.where(feature < 0, 0, edge)
+        nodes["child"][parents], gains[parents] = len(nodes) + 2 * np.arange(len(parents)), won
+
+        def divided(sums: np.ndarray, right: np.ndarray) -> np.ndarray:
+            return np.append(sums, np.column_stack([sums[parents] - right, right]))
+
+        sums = divided(self.weights, weights), divided(self.totals, totals)
+        return _Levels(np.append(nodes, children), *sums, gains)
+
+
+def _best_cuts(tiles: DataFrame, samples: _Bootstraps, grown: _Levels) -> pa.Table:
+    """(node, cut, weight, total, gain) for each node of the last level that a cut improves."""
+    shared = Shared(tiles.sparkSession, (samples, grown))
+
+    def best_of_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, totals = right = np.zeros((2, _BLOCK_CUTS), np.int64)
+        for batch in batches:
+            for sums in (np.frombuffer(packed.as_buffer(), _SUMS) for packed in batch["sums"]):
+                right[:, sums["cut"]] += np.array([sums["weight"], sums["total"]])
+        node, block, (_, levels) = batch["node"][0].as_py(), batch["block"][0].as_py(), shared.get()
+        weight, total = levels.weights[node], levels.totals[node]
+        cuts = np.flatnonzero((weights > 0) & (weights < weight))
+        left = weight - weights[cuts]
+        gaps = totals[cuts] / weights[cuts] - (total - totals[cuts]) / left
+        gains = gaps**2 * weights[cuts] * left / weight
+        if gains.any():
+            cut = cuts[gains.argmax()]
+            best = node, block * _BLOCK_CUTS + cut, weights[cut], totals[cut], gains.max()
+            yield pa.record_batch([[value] for value in best], names)
+
+    names = ["node", "cut", "weight", "total", "gain"]
+    found = (
+        tiles.mapInArrow(partial(_sums_of_cuts, shared), "node long, block long, sums binary")
+        .groupBy("node", "block")
+        .applyInArrow(best_of_block, "node long, cut long, weight long, total long, gain double")
+        .groupBy("node")
+        .agg(F.max_by(F.struct(*names), F.struct("gain", -F.col("cut"))).alias("best"))
+        .select("best.*")
+        .toArrow()
+    )
+    shared.release()
+    return found.sort_by("node")
+
+
+def _sums_of_cuts(shared: Shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `_SUMS` of a task's rows, for each node of the last level and block of cuts."""
+    samples, grown = shared.get()
+    bins, categories = samples.bins, len(samples.bins.slot_counts)
+    at_once = max(1, HISTOGRAM_CELLS // max(bins.edges.size, 1))
+    for shard in samples.shards(batches):
+        cells = cells_of(bins, shard["cells"])
+        columns = cells[:, categories:].T.astype(np.min_scalar_type(bins.count), order="C")
+        for tree, rows, amounts in samples.draw(shard):
+            ends = descend(bins, grown.nodes, cells, rows, np.full(len(rows), tree))
+            reached = np.unique(ends[grown.nodes["depth"][ends] == grown.depth])
+            for nodes in (reached[n : n + at_once] for n in range(0, len(reached), at_once)):
+                held = (nodes[0] <= ends) & (ends <= nodes[-1])
+                owners, own = np.searchsorted(nodes, ends[held]), amounts.compress(held, axis=1)
+                yield from _packed(nodes, *_slot_sums(cells[rows[held], :categories], owners, own))
+                yield from _packed(nodes, *_edge_sums(bins, columns, rows[held], owners, own))
+
+
+def _slot_sums(slots: np.ndarray, owners: np.ndarray, amounts: np.ndarray) -> tuple:
+    """The owner, cut and summed amounts of every slot that the rows of an owner set."""
+    rows, categories = np.nonzero(slots != NO_SLOT)
+    pairs, pair = np.unique(owners[rows] << 32 | slots[rows, categories], return_inverse=True)
+    return *np.divmod(pairs, 1 << 32), *(np.bincount(pair, each[rows]) for each in amounts)
+
+
+def _edge_sums(
+    bins: Bins, columns: np.ndarray, rows: np.ndarray, owners: np.ndarray, amounts: np.ndarray
+) -> tuple:
+    """The owner, cut and summed amounts of every edge that has rows of an owner above it."""
+    count, starts = owners.max() + 1, owners * bins.count
+    histograms = np.empty((2, count, len(columns), bins.count))
+    for feature, column in enumerate(columns):
+        places = starts + column.take(rows)
+        for histogram, each in zip(histograms, amounts):
+            histogram[:, feature] = np.bincount(places, each, count * bins.count).reshape(count, -1)
+    above = histograms.sum(axis=3, keepdims=True) - histograms.cumsum(axis=3)[..., :-1]
+    weights, totals = above.reshape(2, count, bins.edges.size)
+    owner, edge = filled = np.nonzero(weights)
+    return owner, bins.slots + edge, weights[filled], totals[filled]
+
+
+def _packed(
+    nodes: np.ndarray, owners: np.ndarray, cuts: np.ndarray, weights: np.ndarray, totals: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    if len(cuts):
+        sums, (blocks, places) = np.empty(len(cuts), _SUMS), np.divmod(cuts, _BLOCK_CUTS)
+        sums["cut"], sums["weight"], sums["total"] = places, weights, totals
+        firsts = np.flatnonzero(np.diff(owners, prepend=-1) | np.diff(blocks, prepend=0))
+        keys = {"node": nodes[owners[firsts]], "block": blocks[firsts]}
+        parts = np.split(sums, firsts[1:])
+        yield pa.record_batch({**keys, "sums": [part.tobytes() for part in parts]})

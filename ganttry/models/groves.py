@@ -38,7 +38,7 @@ from ganttry.models.trees import (
     best_splits,
     bootstrap_weights,
     descend,
-    scramble,
+    tree_hashes,
 )
 
 GROVE_ROWS = 200_000
@@ -102,13 +102,13 @@ class GroveForest:
         return self.spark.read.schema(f"{_GROVES}, wave int").parquet(self.path)
 
     def _joined(self, frame: DataFrame, by_cells: DataFrame) -> DataFrame:
-        binned = frame.withColumn("_cells", _binned(self.bins))
+        binned = frame.withColumn("_cells", binned_features(self.bins))
         return skew_join(binned, by_cells, ["_cells"], "left").drop("_cells")
 
     def _votes(self, frame: DataFrame) -> DataFrame:
         """(_cells, label, votes) for the distinct rows of `frame`, added up wave by wave."""
-        present = frame.where("features IS NOT NULL")
-        asked, count = stage_and_count(present.select(_binned(self.bins).alias("cells")).distinct())
+        cells = binned_features(self.bins).alias("cells")
+        asked, count = stage_and_count(frame.where("features IS NOT NULL").select(cells).distinct())
         earlier = []
         for wave in range(self.waves):
             votes = self._votes_of_wave(self._groves().where(f"wave = {wave}"), asked, count)
@@ -168,7 +168,7 @@ def grow_groves(
     spark = data.rows.sparkSession
     binning = Bins.fit(data.sample(bin_sample_rows), data.slot_counts, bins)
     examples, count = stage_and_count(
-        data.rows.select(_binned(binning).alias("cells"), F.col("label").cast("int"))
+        data.rows.select(binned_features(binning).alias("cells"), F.col("label").cast("int"))
         .groupBy("cells", "label")
         .agg(F.count("*").alias("copies"), F.xxhash64("cells", "label").alias("draw"))
     )
@@ -177,7 +177,7 @@ def grow_groves(
     for wave, numbers in enumerate(waves):
         roots = np.zeros(len(numbers), NODE)
         roots[["grove", "feature", "label"]], roots["tree"] = (TRUNK, LEAF, ABSTAINS), numbers
-        paths = scramble(scramble(np.array([seed], np.uint64)) + numbers.astype(np.uint64))
+        paths = tree_hashes(seed, numbers)
         rows = _shared_out(examples, count * len(numbers))
         trunk = _grow_trunk(rows, count, Growth(binning, roots, paths, max_depth), grove_rows)
         _grow_groves(rows, trunk, max_depth).write.parquet(f"{path}/wave={wave}")
@@ -219,7 +219,7 @@ class _Trunk:
                 weights = bootstrap_weights(draws, copies, self.paths[:trees])
             else:
                 weights = np.ones((len(part), trees), np.int64)
-            cells, (rows, roots) = _cells_of(self.bins, part["cells"]), np.nonzero(weights)
+            cells, (rows, roots) = cells_of(self.bins, part["cells"]), np.nonzero(weights)
             ends = descend(self.bins, self.nodes, cells, rows, roots)
             yield part, cells, rows, weights[rows, roots], ends
 
@@ -308,7 +308,7 @@ def _grow_groves(examples: DataFrame, trunk: _Trunk, max_depth: int | None) -> D
         own = upper.nodes["grove"] == grove
         growth = Growth(upper.bins, upper.nodes[own], upper.paths[own], max_depth)
         (numbers, roots), (_, weights) = _flattened(rows["roots"]), _flattened(rows["weights"])
-        cells, labels = _cells_of(upper.bins, rows["cells"]), rows["label"].to_numpy()
+        cells, labels = cells_of(upper.bins, rows["cells"]), rows["label"].to_numpy()
         return _pack_nodes(grove, growth.finish(cells, labels, numbers, roots, weights))
 
     routed = examples.mapInArrow(
@@ -343,7 +343,7 @@ def _route(
 
 
 def _vote(bins: Bins, size: int, rows: pa.Table, groves: pa.Table) -> pa.Table:
-    cells, (numbers, roots) = _cells_of(bins, rows["cells"]), _flattened(rows["roots"])
+    cells, (numbers, roots) = cells_of(bins, rows["cells"]), _flattened(rows["roots"])
     labels = np.full(len(roots), ABSTAINS)
     for grove, packed in zip(groves["grove"].to_pylist(), groves["nodes"]):
         nodes, own = _unpack_nodes(packed), np.flatnonzero(roots % size == grove % size)
@@ -360,7 +360,7 @@ def _shared_out(rows: DataFrame, ways: int) -> DataFrame:
     return rows.repartition(tasks, "cells") if rows.rdd.getNumPartitions() < tasks else rows
 
 
-def _binned(bins: Bins) -> Column:
+def binned_features(bins: Bins) -> Column:
     """The cells of each row's `features` as bytes; null where they are null."""
 
     def binned(features: pa.Array) -> pa.Array:
@@ -376,7 +376,7 @@ def _binned(bins: Bins) -> Column:
     return F.arrow_udf(binned, "binary")("features")
 
 
-def _cells_of(bins: Bins, packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def cells_of(bins: Bins, packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
     cells = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), bins.cell_type)
     return cells.reshape(len(packed), len(bins.slot_counts) + len(bins.edges))
 

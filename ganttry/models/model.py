@@ -43,7 +43,7 @@ from ganttry.sources.releases import latest_release, publish
 
 MAX_BROADCAST_SLOT_BYTES = 64 << 20
 
-Predictor = ArrayModel | Forest | GroveForest
+Predictor = ArrayModel | GroveForest
 Method = Callable[[TrainingSet], Predictor]
 
 REGRESSORS: Mapping[str, Method] = {

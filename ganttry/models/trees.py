@@ -40,6 +40,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def tree_hashes(seed: int, numbers: np.ndarray) -> np.ndarray:
+    """The hashes from which the trees with these numbers make all their random choices."""
+    return scramble(scramble(np.array([seed], np.uint64)) + numbers.astype(np.uint64))
+
+
 def bootstrap_weights(draws: np.ndarray, copies: np.ndarray, trees: np.ndarray) -> np.ndarray:
     """How often each row, which stands for so many `copies`, is drawn for each hashed tree.
 

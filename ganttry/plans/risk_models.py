@@ -103,6 +103,13 @@ def risk_rating_effects(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.category_effects(jobs.fit_on_all_rows(rows, encoder, "KR", plan))
 
 
+def risk_rating_importances(spark: SparkSession, folder: str) -> DataFrame:
+    """Which texts, numbers, boards and category values a forest relies on to predict ratings."""
+    plan, encoder = jobs.PLAN_WITH_BOARDS, lexicon_encoder(spark, folder)
+    rows = plan.clean(load(spark, folder, "risks"))
+    return jobs.forest_importances(spark, jobs.fit_on_all_rows(rows, encoder, "RF", plan))
+
+
 def task_hours_norms(spark: SparkSession, folder: str) -> DataFrame:
     """Each task's planned hours beside what least squares expects of its code and its project.
 

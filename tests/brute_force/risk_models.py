@@ -207,6 +207,16 @@ def risk_rating_effects(tables):
         yield {**pick(slot, "column_name category"), "effect": weights[slot["position"]]}
 
 
+@judged
+def risk_rating_importances(tables, result):
+    inputs = {(name, None) for name in (*TEXTS, "cost_share")}
+    inputs |= grouped(risk_category_slots(tables), "column_name", "category").keys()
+    named = grouped(result, "column_name", "category")
+    assert len(named) == len(result) and named.keys() <= inputs
+    assert min(present(result, "share")) > 0 and math.isclose(sum(present(result, "share")), 1)
+    assert sum(present(result, "splits")) <= 100 * (2**5 - 1)
+
+
 @judged
 def task_hours_norms(tables, result):
     names = "row_id project task_code target_drtn_hr_cnt"

@@ -30,7 +30,7 @@ def predicted(spark, predictor, x, slot_counts=()):
 
 
 def trees_of(forest):
-    return [tree for grove in forest.groves for tree in grove._java_obj.trees()]
+    return [forest.nodes[forest.nodes["tree"] == tree] for tree in range(forest.trees)]
 
 
 @pytest.fixture(scope="module")
@@ -123,9 +123,9 @@ def test_forest_has_its_size_and_depth_however_the_rows_are_laid_out(spark, poin
         for partitions in (1, 3)
     )
     trees = trees_of(first)
-    assert len(trees) == 100 and {tree.depth() for tree in trees} == {5}
-    assert len({tree.toDebugString().partition("\n")[2] for tree in trees}) == 100
-    bootstraps = [tree.rootNode().impurityStats().count() for tree in trees]
+    assert len(trees) == 100 and {tree["depth"].max() for tree in trees} == {5}
+    assert len({tuple(tree[["feature", "cut"]].tolist()) for tree in trees}) == 100
+    bootstraps = first.weights[:100].tolist()
     assert bootstraps == pytest.approx([len(points)] * 100, rel=0.15)
     assert np.array_equal(predicted(spark, first, points), predicted(spark, second, points))
 
