@@ -125,9 +125,10 @@ def salted_join(
         return frame.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot"), "left")
 
     salts = F.coalesce("_salts", F.lit(1))
-    # A salt made from the row's own values stays the same when a lost task is run again.
+    # A row's values and its partition stay the same when a lost task is run again, unlike its
+    # place in that partition. The partition also tells apart copies of one row.
     plain = [field.name for field in facts.schema if isinstance(field.dataType, _HASHED_TYPES)]
-    own_salt = F.pmod(F.xxhash64(*map(column, plain or keys)), salts)
+    own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *map(column, plain)), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     split = with_salts(facts).withColumn("_salt", own_salt).drop("_hot", "_salts")
     copied = with_salts(lookup).withColumn("_salt", every_salt).drop("_hot", "_salts")

@@ -39,11 +39,13 @@ def test_a_checkpoint_is_measured_rather_than_estimated(lopsided):
     assert 0 < scaling.estimated_bytes(joined) < 20_000
 
 
-def test_hot_keys_are_split_when_the_lookup_cannot_be_broadcast(spark):
+@pytest.mark.parametrize("columns", [["key", "id"], ["key"]], ids=["distinct rows", "copies"])
+def test_hot_keys_are_split_when_the_lookup_cannot_be_broadcast(spark, columns):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    facts = session.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    numbers = session.range(90_000, numPartitions=32)
+    facts = numbers.withColumn("key", F.expr("if(id % 3 = 0, 0, id)")).select(*columns)
     lookup = session.range(90_000).toDF("key")
 
     def largest_task(joined):
