@@ -22,6 +22,7 @@ from ganttry.jobs import (
     word_graphs,
 )
 from ganttry.models.features import FeatureColumns
+from ganttry.models.model import Model
 from ganttry.models.pretrained import SENTENCE_MODELS, onnx_model, sentence_transformer
 from ganttry.operators.critical_path import critical_path
 from ganttry.operators.embedding import (
@@ -183,6 +184,13 @@ def score(spark, model, risks, output, encoder=None):
     return risk_scores.score_risks(spark, model, source, output, encoder=text_encoder)
 
 
+@command
+def importances(spark, model, encoder=None):
+    """Show the inputs that a saved risk-score forest relies on most."""
+    saved = Model.load(spark, model, _encoder(spark, encoder))
+    return risk_models.forest_importances(spark, saved).orderBy("share", ascending=False)
+
+
 @command
 def score_registers(
     spark,
@@ -240,6 +248,15 @@ def poll_forest(spark, model, documents, output, encoder=None):
     return document_types.poll_forest(spark, model, source, output, text_encoder)
 
 
+@command
+def audit_types(
+    spark, documents, output, suspect_share=document_types.SUSPECT_SHARE, encoder="hashing"
+):
+    """Mark the documents of a CSV or Parquet list whose recorded type is probably wrong."""
+    source, text_encoder = _table_or_path(spark, documents), _encoder(spark, encoder)
+    return document_types.audit_types(spark, source, text_encoder, output, suspect_share)
+
+
 @command
 def query(spark, name, folder, output=None):
     """Run a ready-made query over a folder of the standard tables, and show or store its result."""

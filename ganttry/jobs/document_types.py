@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ganttry.common.scaling import spread
-from ganttry.common.workspace import checkpoint
+from ganttry.common.workspace import checkpoint, stage
 from ganttry.functions.text import clean_file_name
 from ganttry.models.features import (
     FeatureColumns,
@@ -32,6 +32,8 @@ from ganttry.sources.releases import Release, publish
 # Headers of Korean document lists: file name, document type and predicted document type.
 KOREAN_HEADERS = {"file_name": "파일명", "doc_type": "문서유형", "predicted_type": "예측 문서유형"}
 
+SUSPECT_SHARE = 0.8
+
 
 def prepare_documents(
     spark: SparkSession, documents: DataFrame | str, encoder: TextEncoder, output: str
@@ -197,6 +199,50 @@ def poll_forest(
     return publish(spark, output, {"votes": votes})
 
 
+def audit_types(
+    spark: SparkSession,
+    documents: DataFrame | str,
+    encoder: TextEncoder,
+    output: str,
+    suspect_share: float = SUSPECT_SHARE,
+    **settings,
+) -> Release:
+    """Find recorded types that are probably wrong, with one forest and without a hold-out.
+
+    A full-grown tree repeats the labels that it has learned, so each labelled document is judged
+    only by the `voting_trees` that did not draw it. `audit` gives the `own_votes` for its recorded
+    type, and the `voted_type` with the most `votes`, the first by name on a tie. The document
+    `is_suspect` if that is another type and has `suspect_share` of the votes. One that every tree
+    drew has no voted type. `report` has the precision, recall and F1 of the voted types, which
+    estimate those on new documents. An empty list gives no rows. `settings` go to the forest.
+    """
+    prepared = prepare_documents(spark, documents, encoder, f"{output}/prepared")
+    examples = _Examples.split(prepared, encoder, test_share=0, seed=0)
+    names = {"name_vector": "features", "type_code": "label"}
+    labelled = prepared.table("documents").withColumnsRenamed(names)
+    # Document numbers may repeat, so each stored row gets one of its own.
+    labelled = stage(labelled.withColumn("_row", F.monotonically_increasing_id()))
+    if forest := _forest_of(examples.fit(choose(CLASSIFIERS, "RF", **settings))):
+        ballots = forest.out_of_bag_votes(labelled)
+    else:
+        ballots = labelled.selectExpr("*", "0 AS code", "0L AS votes")
+    counted = ballots.groupBy("_row", "doc_no", "clean_name", "doc_type").agg(
+        F.expr("nvl(sum(votes), 0) AS voting_trees"),
+        F.expr("sum(if(code = label, votes, 0)) AS own_votes"),
+        F.expr("max_by(code, struct(votes, -code)) AS code"),
+        F.expr("nvl(max(votes), 0) AS votes"),
+    )
+    is_clear = F.try_divide("votes", "voting_trees") >= suspect_share
+    audit = checkpoint(
+        decode_labels(counted, examples.labels, "code", "voted_type").select(
+            *"doc_no clean_name doc_type voting_trees own_votes voted_type votes".split(),
+            (F.expr("votes > own_votes") & is_clear).alias("is_suspect"),
+        )
+    )
+    parts = {"audit": audit, "report": classification_report(audit, "doc_type", "voted_type")}
+    return publish(spark, f"{output}/audit", parts)
+
+
 def describe_forest(
     spark: SparkSession, model_folder: str, encoder: TextEncoder | None = None
 ) -> DataFrame:

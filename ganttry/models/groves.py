@@ -38,6 +38,7 @@ from ganttry.models.trees import (
     best_splits,
     bootstrap_weights,
     descend,
+    is_left_out,
     tree_hashes,
 )
 
@@ -66,6 +67,7 @@ class GroveForest:
     path: str
     bins: Bins
     waves: int
+    seed: int
     grove_rows: int = GROVE_ROWS
 
     def nodes(self) -> DataFrame:
@@ -85,18 +87,33 @@ class GroveForest:
         """Each row once for every class `code` that any tree gives it, with its `votes`."""
         return self._joined(frame, self._votes(frame).withColumnRenamed("label", "code"))
 
+    def out_of_bag_votes(self, trained_on: DataFrame) -> DataFrame:
+        """`votes` for all training rows, each from only the trees whose bootstrap missed it.
+
+        That is about 37% of the trees, and they judge a row as if it had been held out. Rows that
+        agree in `features` and `label` share the votes of their first copy. A row that every tree
+        drew has a null `code`.
+        """
+        examples, count = stage_and_count(_examples(trained_on, self.bins))
+        label_bytes = F.unhex(F.lpad(F.hex(F.col("label").cast("long")), 16, "0"))
+        totals = self._tally(examples.withColumn("cells", F.concat("cells", label_bytes)), count)
+        discard(examples)
+        tagged = trained_on.withColumn("_cells", F.concat(binned_features(self.bins), label_bytes))
+        by_cells = totals.withColumnRenamed("label", "code")
+        return skew_join(tagged, by_cells, ["_cells"], "left").drop("_cells")
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Have the executors copy the groves into the folder `path`."""
         self._groves().write.partitionBy("wave").parquet(f"{path}/groves")
         arrays = {"edges": self.bins.edges, "slot_counts": self.bins.slot_counts}
-        save_arrays(spark, f"{path}/forest.npz", {**arrays, "waves": self.waves})
+        save_arrays(spark, f"{path}/forest.npz", {**arrays, "waves": self.waves, "seed": self.seed})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "GroveForest":
         """The forest that was saved at `path`. Its groves stay there."""
         arrays = load_arrays(spark, f"{path}/forest.npz")
         bins = Bins(arrays["edges"], arrays["slot_counts"])
-        return cls(spark, f"{path}/groves", bins, int(arrays["waves"]))
+        return cls(spark, f"{path}/groves", bins, int(arrays["waves"]), int(arrays["seed"]))
 
     def _groves(self) -> DataFrame:
         return self.spark.read.schema(f"{_GROVES}, wave int").parquet(self.path)
@@ -106,9 +123,15 @@ class GroveForest:
         return skew_join(binned, by_cells, ["_cells"], "left").drop("_cells")
 
     def _votes(self, frame: DataFrame) -> DataFrame:
-        """(_cells, label, votes) for the distinct rows of `frame`, added up wave by wave."""
+        """(_cells, label, votes) for the distinct rows of `frame`."""
         cells = binned_features(self.bins).alias("cells")
         asked, count = stage_and_count(frame.where("features IS NOT NULL").select(cells).distinct())
+        totals = self._tally(asked, count)
+        discard(asked)
+        return totals
+
+    def _tally(self, asked: DataFrame, count: int) -> DataFrame:
+        """Add up the votes wave by wave. Rows with a `draw` meet only trees that missed them."""
         earlier = []
         for wave in range(self.waves):
             votes = self._votes_of_wave(self._groves().where(f"wave = {wave}"), asked, count)
@@ -117,13 +140,12 @@ class GroveForest:
             totals = stage(votes.groupBy("cells", "label").agg(F.sum("votes").alias("votes")))
             discard(*earlier)
             earlier = [totals]
-        discard(asked)
         return totals.withColumnRenamed("cells", "_cells")
 
     def _votes_of_wave(self, groves: DataFrame, asked: DataFrame, count: int) -> DataFrame:
         """Meet bundles of groves with their rows in tiles. One that many rows reach is split."""
         bins, stored = self.bins, groves.where(f"grove = {TRUNK}").select("nodes").toArrow()
-        trunk = _Trunk(bins, _unpack_nodes(stored["nodes"][0]))
+        trunk = _Trunk(bins, _unpack_nodes(stored["nodes"][0]), seed=self.seed)
         last, cores = int(trunk.nodes["grove"].max()), self.spark.sparkContext.defaultParallelism
         size = min(max((last + 1) // cores, 1), _GROVES_PER_BUNDLE)
         routed = _shared_out(asked, count * trunk.trees).mapInArrow(
@@ -167,11 +189,7 @@ def grow_groves(
     """
     spark = data.rows.sparkSession
     binning = Bins.fit(data.sample(bin_sample_rows), data.slot_counts, bins)
-    examples, count = stage_and_count(
-        data.rows.select(binned_features(binning).alias("cells"), F.col("label").cast("int"))
-        .groupBy("cells", "label")
-        .agg(F.count("*").alias("copies"), F.xxhash64("cells", "label").alias("draw"))
-    )
+    examples, count = stage_and_count(_examples(data.rows, binning))
     path, per_wave = scratch_path(spark, "groves"), max(1, wave_groves * grove_rows // count)
     waves = [np.arange(first, min(first + per_wave, trees)) for first in range(0, trees, per_wave)]
     for wave, numbers in enumerate(waves):
@@ -182,7 +200,16 @@ def grow_groves(
         trunk = _grow_trunk(rows, count, Growth(binning, roots, paths, max_depth), grove_rows)
         _grow_groves(rows, trunk, max_depth).write.parquet(f"{path}/wave={wave}")
     discard(examples)
-    return GroveForest(spark, path, binning, len(waves), grove_rows)
+    return GroveForest(spark, path, binning, len(waves), seed, grove_rows)
+
+
+def _examples(rows: DataFrame, bins: Bins) -> DataFrame:
+    """The distinct `cells` and `label` of training rows, with their `copies` and a `draw`."""
+    return (
+        rows.select(binned_features(bins).alias("cells"), F.col("label").cast("int"))
+        .groupBy("cells", "label")
+        .agg(F.count("*").alias("copies"), F.xxhash64("cells", "label").alias("draw"))
+    )
 
 
 @dataclass(frozen=True)
@@ -195,6 +222,7 @@ class _Trunk:
     bins: Bins
     nodes: np.ndarray
     paths: np.ndarray | None = None
+    seed: int = 0
 
     @property
     def is_growing(self) -> bool:
@@ -214,11 +242,7 @@ class _Trunk:
         trees = self.trees
         height = max(1, _ROUTED_AT_ONCE // trees)
         for part in (b.slice(n, height) for b in batches for n in range(0, len(b), height)):
-            if self.is_growing:
-                draws, copies = part["draw"].to_numpy().view(np.uint64), part["copies"].to_numpy()
-                weights = bootstrap_weights(draws, copies, self.paths[:trees])
-            else:
-                weights = np.ones((len(part), trees), np.int64)
+            weights = self._weights(part, trees)
             cells, (rows, roots) = cells_of(self.bins, part["cells"]), np.nonzero(weights)
             ends = descend(self.bins, self.nodes, cells, rows, roots)
             yield part, cells, rows, weights[rows, roots], ends
@@ -231,6 +255,15 @@ class _Trunk:
         ranks[order] = places - np.searchsorted(groves[order], groves[order])
         return np.where(groves == TRUNK, places, ranks)
 
+    def _weights(self, part: pa.RecordBatch, trees: int) -> np.ndarray:
+        """How often each row goes through each tree."""
+        if "draw" not in part.column_names:
+            return np.ones((len(part), trees), np.int64)
+        draws, copies = part["draw"].to_numpy().view(np.uint64), part["copies"].to_numpy()
+        if self.is_growing:
+            return bootstrap_weights(draws, copies, self.paths[:trees])
+        return is_left_out(draws, copies, tree_hashes(self.seed, self.nodes["tree"][:trees]))
+
 
 def _grow_trunk(examples: DataFrame, count: int, growth: Growth, grove_rows: int) -> _Trunk:
     """Split nodes until none has over `grove_rows` rows, then pack the open ones into groves."""
@@ -377,8 +410,9 @@ def binned_features(bins: Bins) -> Column:
 
 
 def cells_of(bins: Bins, packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """`binned_features` as a matrix. Bytes appended to them become columns that no tree reads."""
     cells = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), bins.cell_type)
-    return cells.reshape(len(packed), len(bins.slot_counts) + len(bins.edges))
+    return cells.reshape(len(packed), len(cells) // max(len(packed), 1))
 
 
 def _flattened(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -62,6 +62,15 @@ def bootstrap_weights(draws: np.ndarray, copies: np.ndarray, trees: np.ndarray)
     return weights
 
 
+def is_left_out(draws: np.ndarray, copies: np.ndarray, trees: np.ndarray) -> np.ndarray:
+    """Whether each tree's bootstrap missed the first of the `copies` that each row stands for.
+
+    Every draw of the row falls on one of its copies, all alike.
+    """
+    chances = (scramble(scramble(draws[:, None] ^ trees)) >> 11) * 2.0**-53
+    return chances < (1 - 1 / copies[:, None]) ** bootstrap_weights(draws, copies, trees)
+
+
 @dataclass(frozen=True)
 class Bins:
     """Turns features into small whole numbers, or cells: set slots, then the others' bins.

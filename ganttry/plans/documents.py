@@ -85,6 +85,11 @@ def doc_forest_trees(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.describe_forest(spark, jobs.train_classifier(spark, *_job_arguments(spark, folder)))
 
 
+def doc_type_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every recorded type, judged by the trees that never saw its document, to find wrong ones."""
+    return jobs.audit_types(spark, *_job_arguments(spark, folder)).table("audit")
+
+
 def doc_filing_report(spark: SparkSession, folder: str) -> DataFrame:
     """Precision, recall and F1 of the uploaders' chosen types against the checked ones."""
     return classification_report(load(spark, folder, "doc_register"), "doc_type", "filed_type")

@@ -131,6 +131,24 @@ def doc_forest_trees(tables, result):
         assert tree["depth"] < tree["leaf_count"] <= min(names, 2 ** tree["depth"])
 
 
+@judged
+def doc_type_audit(tables, result):
+    names, labelled = ("doc_no", "clean_name", "doc_type"), doc_name_features(tables)
+    assert len(result) == len(labelled)
+    assert grouped(result, *names).keys() == grouped(labelled, *names).keys()
+    for row in result:
+        agrees = row["voted_type"] == row["doc_type"]
+        assert row["own_votes"] <= row["votes"] <= row["voting_trees"]
+        assert abs(row["voting_trees"] - 500 / math.e) < 65
+        assert row["is_suspect"] == (not agrees and 5 * row["votes"] >= 4 * row["voting_trees"])
+    if len(labelled) >= ENOUGH_ROWS:
+        assert np.mean([row["voted_type"] == row["doc_type"] for row in result]) >= 0.75
+        # The uploader's choice is no input of the audit, and mostly sides with the forest.
+        filed = {row["doc_no"]: row["filed_type"] for row in tables["doc_register"]}
+        suspects = [row for row in result if row["is_suspect"] and filed[row["doc_no"]]]
+        assert np.mean([row["voted_type"] == filed[row["doc_no"]] for row in suspects]) > 0.5
+
+
 @judged
 def doc_type_report(tables, result):
     lines, rows = grouped(result, "row_kind"), len(doc_name_features(tables))

@@ -7,10 +7,21 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from ganttry.jobs.document_types import audit_types
 from ganttry.models import groves
 from ganttry.models.groves import GroveForest, grow_groves
 from ganttry.models.sparse import SparseRows
-from ganttry.models.trees import LEAF, NODE, OPEN, Bins, Growth, bootstrap_weights, scramble
+from ganttry.models.trees import (
+    LEAF,
+    NODE,
+    OPEN,
+    Bins,
+    Growth,
+    bootstrap_weights,
+    is_left_out,
+    scramble,
+)
+from ganttry.operators.embedding import HashingEncoder
 from tests.support import frame, rows
 from tests.test_models import predicted, training_set
 
@@ -141,3 +152,39 @@ def test_one_class_needs_no_split(spark, labels):
     grown = grow_groves(data, trees=20, grove_rows=10)
     assert predicted(spark, grown, [[-5.0], [7.0]]).tolist() == [1, 1]
     assert grown.nodes().count() == 20
+
+
+@pytest.mark.parametrize("copies", [1, 3, 1_000_000])
+def test_one_copy_is_left_out_as_often_as_a_lone_row(copies):
+    draws, trees = np.split(scramble(np.arange(1100, dtype=np.uint64)), [1000])
+    missed = is_left_out(draws, np.full(1000, copies), trees)
+    never_drawn = bootstrap_weights(draws, np.full(1000, copies), trees) == 0
+    assert missed.mean() == pytest.approx(np.exp(-1), abs=0.005)
+    assert missed[never_drawn].all() and (copies > 1 or not missed[~never_drawn].any())
+
+
+def test_no_tree_votes_out_of_bag_on_a_row_that_it_drew(spark, output):
+    # Each row is its own class, so exactly the trees that drew it give it that class.
+    data = training_set(spark, np.arange(30.0)[:, None], np.arange(30.0), 30)
+    grow_groves(data, trees=40, seed=7, grove_rows=30, wave_groves=20).save(spark, output)
+    saved = GroveForest.load(spark, output)
+    drawn = dict(rows(saved.votes(data.rows).where("code = label"), "label", "votes"))
+    missed = Counter()
+    for label, code, votes in rows(saved.out_of_bag_votes(data.rows), "label", "code", "votes"):
+        assert code != label
+        missed[label] += votes
+    assert saved.waves == 2 and missed == {label: 40 - drawn[label] for label in range(30)}
+
+
+def test_an_audit_marks_the_wrong_label_and_keeps_repeated_rows(spark, output):
+    # A made-up list, in which document 1 is recorded under the wrong type.
+    lines = [(0, "site plan", "drawing")] * 20 + [(n, "crane bill", "bill") for n in range(2, 22)]
+    odd = [(1, "site plan", "bill"), (30, None, "bill"), (31, "site plan", None)]
+    listed = frame(spark, "doc_no long, file_name string, doc_type string", lines + odd)
+    release = audit_types(spark, listed, HashingEncoder(16), output, trees=50)
+    expected = [(1, "drawing", True), *((number, kind, False) for number, _, kind in lines)]
+    assert rows(release.table("audit"), "doc_no", "voted_type", "is_suspect") == sorted(expected)
+    accuracy = release.table("report").where("row_kind = 'accuracy'").first()
+    assert accuracy.f1_score == pytest.approx(40 / 41)
+    nothing = audit_types(spark, listed.limit(0), HashingEncoder(16), output)
+    assert rows(nothing.table("audit")) == []
