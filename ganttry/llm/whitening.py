@@ -11,7 +11,7 @@ matrices of dimensions by dimensions reach Spark's driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -19,10 +19,12 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.mllib.linalg import DenseMatrix
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg import MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructField, StructType
 
 from ganttry.common.workspace import discard, prompt_shuffle_cleanup, stage
@@ -40,6 +42,7 @@ PANEL_BLOCKS = 1 << 16
 NEGLIGIBLE = 1e-12
 
 _BLOCKS = "part int, place int, height int, sums array<double>, cells binary"
+_MATRIX_BLOCKS = "place struct<row: long, col: long>"
 
 
 @dataclass(frozen=True)
@@ -130,8 +133,8 @@ def whiten(vectors: DataFrame, whitening: Whitening, vector_col: str = "embeddin
     schema = StructType([*kept, StructField(vector_col, ArrayType(DoubleType()))])
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, cells in (row for batch in batches for row in zip(*batch.columns)):
-            projected = np.frombuffer(cells.as_buffer()).reshape(-1, components)[: len(rows)]
+        for rows, matrix in (row for batch in batches for row in zip(*batch.columns)):
+            projected = _from_dense(matrix)[: len(rows)]
             _, *others = rows.values.flatten()
             yield pa.record_batch([*others, from_matrix(projected)], schema.names)
 
@@ -167,20 +170,18 @@ class _Panel:
 
     @contextmanager
     def product(self, mean: np.ndarray, matrix: np.ndarray) -> Iterator[DataFrame]:
-        """(block, cells) for the centred rows times `matrix`.
+        """(block, matrix) for the centred rows times `matrix`.
 
         MLlib shares out a product by a square grid, in which a single column of blocks gets few
         tasks. So the blocks are laid out as a square, and `matrix` is repeated along a diagonal.
         """
         spark, side = self.blocks.sparkSession, math.ceil(math.sqrt(self.count))
-        numbers = spark.sparkContext.parallelize(range(side), self._tasks)
-        copies = numbers.map(lambda number: ((number, number), _dense(matrix)))
-        diagonal = BlockMatrix(copies, *matrix.shape, *(side * size for size in matrix.shape))
+        numbers = spark.range(side, numPartitions=min(side, self._tasks))
+        diagonal = _block_matrix(numbers, lambda n: ((n, n), matrix), matrix.shape, (side, side))
         with self._centred(mean, side) as rows, _shuffles_removed(rows.multiply(diagonal)) as white:
-            packed = white.blocks.map(
-                lambda block: (block[0][0] * side + block[0][1], block[1].toArray().tobytes())
-            )
-            yield spark.createDataFrame(packed, "block int, cells binary")
+            blocks = callMLlibFunc("getMatrixBlocks", _in_jvm(white)).toDF("place", "matrix")
+            number = F.expr(f"place._1 * {side} + place._2 AS block")
+            yield blocks.select(number, F.unwrap_udt("matrix").alias("matrix"))
 
     @property
     def _tasks(self) -> int:
@@ -192,15 +193,14 @@ class _Panel:
         """The rows less `mean`. A short block is filled up with zeros, which add to no product."""
         shape = self.height, self.width
 
-        def centred(row: Row) -> tuple[tuple[int, int], DenseMatrix]:
-            values, precision = np.zeros(shape), len(row.cells) // (row.height * shape[1])
-            stored = np.frombuffer(row.cells, f"f{precision}").reshape(row.height, -1)
-            values[: row.height] = stored - mean
-            return divmod(row.block, side_by_side), _dense(values)
+        def centred(block: int, height: int, cells: bytes) -> tuple[tuple[int, int], np.ndarray]:
+            values, precision = np.zeros(shape), len(cells) // (height * shape[1])
+            values[:height] = np.frombuffer(cells, f"f{precision}").reshape(height, -1) - mean
+            return divmod(block, side_by_side), values
 
-        blocks = self.blocks.select("block", "height", "cells").rdd.map(centred)
-        size = math.ceil(self.count / side_by_side) * self.height, side_by_side * self.width
-        matrix = BlockMatrix(blocks, *shape, *size).cache()
+        stored = self.blocks.select("block", "height", "cells")
+        grid = math.ceil(self.count / side_by_side), side_by_side
+        matrix = _block_matrix(stored, centred, shape, grid).cache()
         try:
             yield matrix
         finally:
@@ -261,8 +261,37 @@ def _shuffles_removed(product: BlockMatrix) -> Iterator[BlockMatrix]:
     _in_jvm(product).blocks().cleanShuffleDependencies(True)
 
 
-def _dense(values: np.ndarray) -> DenseMatrix:
-    return DenseMatrix(*values.shape, values.ravel(), isTransposed=True)
+def _block_matrix(
+    source: DataFrame, block_of: Callable, shape: tuple[int, int], grid: tuple[int, int]
+) -> BlockMatrix:
+    """A `grid` of blocks of this `shape`. `block_of` gives a place and values for each source row.
+
+    PySpark's constructor pickles blocks value by value. These reach the JVM as Arrow buffers.
+    """
+    schema = StructType.fromDDL(_MATRIX_BLOCKS).add("matrix", MatrixUDT())
+    place_type, matrix_type = to_arrow_schema(schema).types
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in zip(*batch.columns)):
+            place, values = block_of(*(cell.as_py() for cell in row))
+            columns = [pa.array([place], place_type), _to_dense(values, matrix_type)]
+            yield pa.record_batch(columns, ["place", "matrix"])
+
+    blocks, size = source.mapInArrow(pack, schema), np.multiply(shape, grid).tolist()
+    return BlockMatrix(callMLlibFunc("createBlockMatrix", blocks, *shape, *size), *shape)
+
+
+def _to_dense(values: np.ndarray, matrix_type: pa.StructType) -> pa.StructArray:
+    """One dense matrix in the fields of `MatrixUDT`, row after row."""
+    listed = to_lists(values.ravel(), np.array([0, values.size]))
+    fields = [1], [values.shape[0]], [values.shape[1]], [None], [None], listed, [True]
+    arrays = [pa.array(each).cast(field.type) for each, field in zip(fields, matrix_type)]
+    return pa.StructArray.from_arrays(arrays, fields=list(matrix_type))
+
+
+def _from_dense(matrix: pa.StructScalar) -> np.ndarray:
+    order = "C" if matrix["isTransposed"].as_py() else "F"
+    return matrix["values"].values.to_numpy().reshape(matrix["numRows"].as_py(), -1, order=order)
 
 
 def _in_jvm(matrix: BlockMatrix):
