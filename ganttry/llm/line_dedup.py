@@ -9,9 +9,9 @@ shuffled.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -107,22 +107,29 @@ def patience_matches(left: Sequence[int], right: Sequence[int]) -> list[tuple[in
     Equal beginnings and ends match. In between, the longest common sequence of the lines that
     occur once on each side matches, and the gaps that it leaves are aligned in the same way. A gap
     without such lines pairs the first occurrence of a line with the first, and so on.
+
+    The largest gap takes over the index of the one that it lies in, so a line is indexed only
+    logarithmically often, however deeply gaps nest.
     """
-    matches, gaps = [], [(0, len(left), 0, len(right))]
+    matches, gaps = [], [(0, len(left), 0, len(right), None)]
     while gaps:
-        i, i_end, j, j_end = gaps.pop()
+        i, i_end, j, j_end, index = gaps.pop()
         while i < i_end and j < j_end and left[i] == right[j]:
             matches.append((i, j))
             i, j = i + 1, j + 1
         while i < i_end and j < j_end and left[i_end - 1] == right[j_end - 1]:
             i_end, j_end = i_end - 1, j_end - 1
             matches.append((i_end, j_end))
-        if anchors := _longest_ascent(_candidates(left, range(i, i_end), right, range(j, j_end))):
+        if i == i_end or j == j_end:
+            continue
+        spans = range(i, i_end), range(j, j_end)
+        index = index.narrowed(spans) if index else _SharedLines((left, right), spans)
+        if anchors := _longest_ascent(index.candidates()):
             matches += anchors
-            for next_i, next_j in [*anchors, (i_end, j_end)]:
-                if i < next_i and j < next_j:
-                    gaps.append((i, next_i, j, next_j))
-                i, j = next_i + 1, next_j + 1
+            corners = pairwise([(i - 1, j - 1), *anchors, (i_end, j_end)])
+            inner = [(i + 1, next_i, j + 1, next_j) for (i, j), (next_i, next_j) in corners]
+            largest = max(inner, key=lambda gap: gap[1] - gap[0] + gap[3] - gap[2])
+            gaps += [(*gap, index if gap is largest else None) for gap in inner]
     return sorted(matches)
 
 
@@ -159,16 +166,44 @@ def _in_long_blocks(
     return places
 
 
-def _candidates(
-    left: Sequence[int], left_gap: range, right: Sequence[int], right_gap: range
-) -> list[tuple[int, int]]:
-    """The pairs of places that may anchor the alignment of two gaps, in the order of `left`."""
-    places = defaultdict(lambda: ([], []))
-    for side, (lines, gap) in enumerate([(left, left_gap), (right, right_gap)]):
-        for place in gap:
-            places[lines[place]][side].append(place)
-    single = [sides for sides in places.values() if len(sides[0]) == len(sides[1]) == 1]
-    return sorted(pair for sides in single or places.values() for pair in zip(*sides))
+class _SharedLines:
+    """The places of the lines that two `texts` both hold within their `spans`."""
+
+    def __init__(self, texts: tuple[Sequence[int], Sequence[int]], spans: tuple[range, range]):
+        self.texts, self.spans = texts, spans
+        left, right = (set(lines[span.start : span.stop]) for lines, span in zip(texts, spans))
+        self.places = {line: (deque(), deque()) for line in left & right}
+        for side, (lines, span) in enumerate(zip(texts, spans)):
+            for place in span:
+                if sides := self.places.get(lines[place]):
+                    sides[side].append(place)
+        self.changed = set(self.places)
+
+    def narrowed(self, spans: tuple[range, range]) -> _SharedLines:
+        """Forget what lies outside these inner spans, in time linear in that."""
+        for side, (old, new) in enumerate(zip(self.spans, spans)):
+            self._forget(side, range(old.start, new.start), deque.popleft)
+            self._forget(side, range(new.stop, old.stop), deque.pop)
+        self.spans = spans
+        return self
+
+    def candidates(self) -> list[tuple[int, int]]:
+        """The pairs of places that may anchor the alignment, in the order of the first text.
+
+        A line that was single at the last call cannot be in the gap now: it would have lengthened
+        the chosen sequence. So only lines that have lost a place since then are looked at.
+        """
+        changed, self.changed = filter(None, map(self.places.get, self.changed)), set()
+        single = [sides for sides in changed if len(sides[0]) == len(sides[1]) == 1]
+        return sorted(pair for sides in single or self.places.values() for pair in zip(*sides))
+
+    def _forget(self, side: int, places: range, remove: Callable[[deque], int]) -> None:
+        for line in self.texts[side][places.start : places.stop]:
+            if sides := self.places.get(line):
+                remove(sides[side])
+                self.changed.add(line)
+                if not sides[side]:
+                    del self.places[line]
 
 
 def _longest_ascent(pairs: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -1,11 +1,12 @@
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
+from math import inf
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from ganttry.llm import decisions
+from ganttry.llm import decisions, line_dedup
 from ganttry.llm.line_dedup import patience_matches, remove_aligned_blocks, repeated_lines
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import rows
@@ -39,6 +40,49 @@ def test_an_alignment_is_a_common_subsequence(left, right):
     assert all(i < k and j < m for (i, j), (k, m) in zip(matches, matches[1:]))
 
 
+def plain_patience(left, right):
+    """The diff of two lists of (place, line), which counts the lines of every gap afresh."""
+    for end, rest in [(0, slice(1, None)), (-1, slice(-1))]:
+        if left and right and left[end][1] == right[end][1]:
+            return [(left[end][0], right[end][0]), *plain_patience(left[rest], right[rest])]
+    places = [
+        [[place for place, own in side if own == line] for side in (left, right)]
+        for line in dict(left).values()
+    ]
+    single = [sides for sides in places if len(sides[0]) == len(sides[1]) == 1]
+    candidates = sorted({pair for sides in single or places for pair in zip(*sides)})
+    matches = line_dedup._longest_ascent(candidates)
+    corners = [(-1, -1), *matches, (inf, inf)] if matches else []
+    for after, before in pairwise(corners):
+        sides = zip((left, right), after, before)
+        matches += plain_patience(*([x for x in side if i < x[0] < j] for side, i, j in sides))
+    return matches
+
+
+def test_reused_indexes_align_like_fresh_ones():
+    dice = random.Random(0)
+    for _ in range(2000):
+        lines = range(dice.randint(1, 30))
+        texts = [dice.choices(lines, k=dice.randint(0, 60)) for _ in range(2)]
+        expected = plain_patience(*(list(enumerate(text)) for text in texts))
+        assert patience_matches(*texts) == sorted(expected)
+
+
+def test_deeply_nested_gaps_are_indexed_once(monkeypatch):
+    # Each anchor cuts off one of the two places of the next line, which only then becomes single.
+    count, indexed, index = 20_000, [], line_dedup._SharedLines
+    left = [line for n in range(count) for line in (n + 1, n)] + [-1]
+    right = [line for n in range(count) for line in (-2, n)] + [-3]
+
+    def counting(texts, spans):
+        indexed.extend(map(len, spans))
+        return index(texts, spans)
+
+    monkeypatch.setattr(line_dedup, "_SharedLines", counting)
+    assert patience_matches(left, right) == [(2 * n + 1, 2 * n + 1) for n in range(count)]
+    assert sum(indexed) < 2 * (len(left) + len(right))
+
+
 @given(st.permutations(range(9)))
 def test_distinct_lines_get_the_longest_alignment(order):
     longest = []
