@@ -5,8 +5,8 @@ al., 2009), trees are made in waves of two phases:
 
 1. Nodes with more rows than one task should hold are split level by level, from histograms that
    Spark adds up. These few upper nodes are the wave's *trunk*.
-2. The trunk's ends are packed into *groves*. Rows are shuffled to the groves that they reach, and
-   each task grows its grove to the leaves and writes it.
+2. The trunk's ends are packed into *groves*. Rows are shuffled to the groves that they reach, in
+   blocks without spare bits, and each task grows its grove to the leaves and writes it.
 
 To predict, rows pass through a wave's trunk, meet its groves in a join, and the votes are added up.
 Equal rows travel once, with their number of copies. Every tree draws from all rows, and the sizes
@@ -14,6 +14,7 @@ of waves and groves change only the plan, never a tree.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -50,13 +51,16 @@ BIN_SAMPLE_ROWS = 10_000
 TRUNK = -1
 
 _ROUTED_AT_ONCE = 1 << 19
+_COUNTED_BYTES = 8 << 20
 
 # Voting needs far less memory than growing, so a task takes several groves and rows travel less.
 _GROVES_PER_BUNDLE = 8
 
 _NODES = f"nodes array<struct<{', '.join(f'{name}: int' for name in NODE.names)}>>"
 _GROVES = f"grove int, {_NODES}"
-_ROUTES = "bundle int, roots array<int>"
+_ROUTES = "cells binary, bundle int, roots array<int>"
+_BLOCKS = """grove int, row_count int, way_count int,
+    cells binary, labels binary, ways binary, roots binary, weights binary"""
 
 
 @dataclass(frozen=True)
@@ -149,7 +153,7 @@ class GroveForest:
         last, cores = int(trunk.nodes["grove"].max()), self.spark.sparkContext.defaultParallelism
         size = min(max((last + 1) // cores, 1), _GROVES_PER_BUNDLE)
         routed = _shared_out(asked, count * trunk.trees).mapInArrow(
-            partial(_route, Shared(self.spark, trunk), size), f"cells binary, {_ROUTES}"
+            partial(_route, Shared(self.spark, trunk), size), _ROUTES
         )
         # Bundles are counted from the trunk here, which votes where it has leaves of its own.
         slices = np.ones(last // size - TRUNK + 1, np.int32)
@@ -238,14 +242,18 @@ class _Trunk:
         return int(np.bincount(self.nodes["grove"][self.nodes["feature"] == LEAF] - TRUNK).max())
 
     def arrivals(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Runs of rows and their cells, with the row, weight and end of each way through a tree."""
-        trees = self.trees
-        height = max(1, _ROUTED_AT_ONCE // trees)
+        """Runs of rows and their cells, with their `ways` through all trees."""
+        trees = np.arange(self.trees)
+        height = max(1, _ROUTED_AT_ONCE // len(trees))
         for part in (b.slice(n, height) for b in batches for n in range(0, len(b), height)):
-            weights = self._weights(part, trees)
-            cells, (rows, roots) = cells_of(self.bins, part["cells"]), np.nonzero(weights)
-            ends = descend(self.bins, self.nodes, cells, rows, roots)
-            yield part, cells, rows, weights[rows, roots], ends
+            cells = cells_of(self.bins, part["cells"])
+            yield part, cells, *self.ways(part, cells, trees)
+
+    def ways(self, part: pa.RecordBatch, cells: np.ndarray, trees: np.ndarray) -> tuple:
+        """The row, weight and end of each way through the `trees` with these roots."""
+        weights = self._weights(part, trees)
+        rows, own = np.nonzero(weights)
+        return rows, weights[rows, own], descend(self.bins, self.nodes, cells, rows, trees[own])
 
     def places(self) -> np.ndarray:
         """The number that each node has in the grove where it is stored."""
@@ -255,14 +263,14 @@ class _Trunk:
         ranks[order] = places - np.searchsorted(groves[order], groves[order])
         return np.where(groves == TRUNK, places, ranks)
 
-    def _weights(self, part: pa.RecordBatch, trees: int) -> np.ndarray:
+    def _weights(self, part: pa.RecordBatch, trees: np.ndarray) -> np.ndarray:
         """How often each row goes through each tree."""
         if "draw" not in part.column_names:
-            return np.ones((len(part), trees), np.int64)
+            return np.ones((len(part), len(trees)), np.int64)
         draws, copies = part["draw"].to_numpy().view(np.uint64), part["copies"].to_numpy()
         if self.is_growing:
-            return bootstrap_weights(draws, copies, self.paths[:trees])
-        return is_left_out(draws, copies, tree_hashes(self.seed, self.nodes["tree"][:trees]))
+            return bootstrap_weights(draws, copies, self.paths[trees])
+        return is_left_out(draws, copies, tree_hashes(self.seed, self.nodes["tree"][trees]))
 
 
 def _grow_trunk(examples: DataFrame, count: int, growth: Growth, grove_rows: int) -> _Trunk:
@@ -294,39 +302,46 @@ def _grow_trunk(examples: DataFrame, count: int, growth: Growth, grove_rows: int
 def _split_level(examples: DataFrame, trunk: _Trunk, level: np.ndarray) -> pa.Table:
     """The best split of each open node, by its `place` in `level`, and the rows on either side."""
     bins, shared = trunk.bins, Shared(examples.sparkSession, (trunk, level))
-    keys = ["place", "label", "candidate", "bin"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         upper, nodes = shared.get()
         places, candidates = np.full(len(upper.nodes), -1), bins.candidates(nodes)
         places[nodes["node"]] = np.arange(len(nodes))
-        for part, cells, rows, weights, ends in upper.arrivals(batches):
-            is_open = places[ends] >= 0
-            rows, weights, at = rows[is_open], weights[is_open], places[ends[is_open]]
-            pairs, pair = np.unique(at << 32 | part["label"].to_numpy()[rows], return_inverse=True)
-            for candidate, features in enumerate(candidates):
-                histogram = partial(bins.histogram, cells, rows, features[pairs >> 32], pair)
-                own, bin_ = filled = np.nonzero(counts := histogram())
-                cell = *np.divmod(pairs[own], 1 << 32), np.full(len(own), candidate), bin_
-                sums = histogram(weights)[filled].astype(np.int64), counts[filled]
-                yield pa.record_batch([*cell, *sums], [*keys, "weight", "rows"])
-
-    def choose(cells: pa.Table) -> pa.Table:
-        _, label, candidate, bin_, weight, rows = (column.to_numpy() for column in cells.columns)
-        labels, pair = np.unique(label, return_inverse=True)
-        histograms = np.zeros((candidate.max() + 1, len(labels), bins.count))
-        histograms[candidate, pair, bin_] = weight
+        trees = np.unique(upper.nodes["tree"][nodes["node"]]) - upper.nodes["tree"][0]
+        # Many rows meet few trees at a time, so that a node's histograms leave the task seldom.
+        for part in _gathered(batches, _COUNTED_BYTES):
+            cells, labels = cells_of(bins, part["cells"]), part["label"].to_numpy()
+            at_once = max(1, _ROUTED_AT_ONCE // len(part))
+            for first in range(0, len(trees), at_once):
+                rows, weights, ends = upper.ways(part, cells, trees[first : first + at_once])
+                is_open = places[ends] >= 0
+                rows, weights, at = rows[is_open], weights[is_open], places[ends[is_open]]
+                pairs, pair = np.unique(at << 32 | labels[rows], return_inverse=True)
+                sums = np.empty((len(pairs), 2, len(candidates), bins.count), np.int64)
+                for candidate, features in enumerate(candidates):
+                    histogram = partial(bins.histogram, cells, rows, features[pairs >> 32], pair)
+                    sums[:, 0, candidate], sums[:, 1, candidate] = histogram(weights), histogram()
+                columns = *np.divmod(pairs, 1 << 32), _cut(sums, np.arange(len(pairs) + 1))
+                yield pa.record_batch(list(columns), ["place", "label", "sums"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(int)
+        for batch in batches:
+            for label, packed in zip(batch["label"].to_pylist(), batch["sums"]):
+                sums[label] += np.frombuffer(packed.as_buffer(), np.int64)
+        labels = np.array(sorted(sums))
+        weights, rows = np.stack([sums[n].reshape(2, -1, bins.count) for n in labels], axis=2)
+        histograms = weights.astype(np.float64)
         split = best_splits(np.zeros_like(labels), labels, histograms[0].sum(axis=1), histograms)
-        left = rows[(candidate == split["candidate"]) & (bin_ <= split["cut"])].sum(keepdims=True)
-        halves = {"left_rows": left, "right_rows": rows[candidate == 0].sum() - left}
+        left = rows[split["candidate"][0], :, : split["cut"][0] + 1].sum()
+        halves = {"left_rows": [left], "right_rows": [rows[0].sum() - left]}
         fields = {name: split[name] for name in SPLIT.names}
-        return pa.table({"place": cells["place"][:1], **fields, **halves})
+        yield pa.record_batch({"place": batch["place"][:1], **fields, **halves})
 
-    counted = examples.mapInArrow(count, ", ".join(f"{n} long" for n in [*keys, "weight", "rows"]))
+    counted = examples.mapInArrow(count, "place long, label long, sums binary")
     chosen = """place long, candidate int, cut int, label int, is_pure boolean,
         left_rows long, right_rows long"""
-    histograms = counted.groupBy(*keys).agg(F.sum("weight"), F.sum("rows"))
-    found = histograms.groupBy("place").applyInArrow(choose, chosen).toArrow()
+    found = counted.groupBy("place").applyInArrow(choose, chosen).toArrow()
     shared.release()
     return found
 
@@ -336,22 +351,51 @@ def _grow_groves(examples: DataFrame, trunk: _Trunk, max_depth: int | None) -> D
     spark = examples.sparkSession
     shared = Shared(spark, trunk)
 
-    def grow(rows: pa.Table) -> pa.Table:
-        upper, grove = shared.get(), rows["bundle"][0].as_py()
+    def grow(blocks: pa.Table) -> pa.Table:
+        upper, grove = shared.get(), blocks["grove"][0].as_py()
         own = upper.nodes["grove"] == grove
         growth = Growth(upper.bins, upper.nodes[own], upper.paths[own], max_depth)
-        (numbers, roots), (_, weights) = _flattened(rows["roots"]), _flattened(rows["weights"])
-        cells, labels = cells_of(upper.bins, rows["cells"]), rows["label"].to_numpy()
-        return _pack_nodes(grove, growth.finish(cells, labels, numbers, roots, weights))
+        cells = upper.bins.unpack(b"".join(blocks["cells"].to_pylist()))
+        labels, ways = (_numbers(blocks[n], blocks["row_count"]) for n in ("labels", "ways"))
+        roots, weights = (_numbers(blocks[n], blocks["way_count"]) for n in ("roots", "weights"))
+        rows = np.repeat(np.arange(len(cells)), ways)
+        return _pack_nodes(grove, growth.finish(cells, labels, rows, roots, weights))
 
-    routed = examples.mapInArrow(
-        partial(_route, shared, 1), f"cells binary, label int, {_ROUTES}, weights array<long>"
-    )
+    dealt = examples.mapInArrow(partial(_deal, shared), _BLOCKS)
     tasks = max(1, int(trunk.nodes["grove"].max()) + 1)
-    grown = routed.repartitionById(tasks, "bundle").groupBy("bundle").applyInArrow(grow, _GROVES)
+    grown = dealt.repartitionById(tasks, "grove").groupBy("grove").applyInArrow(grow, _GROVES)
     return grown.union(spark.createDataFrame(_pack_nodes(TRUNK, trunk.nodes), _GROVES))
 
 
+def _deal(shared: Shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One block for each run of training rows and each grove that it reaches.
+
+    A block has the cells, label and number of ways of each row, and each way's root and weight.
+    """
+    trunk = shared.get()
+    places = trunk.places()
+    for part, cells, rows, weights, ends in trunk.arrivals(batches):
+        groves = trunk.nodes["grove"][ends]
+        order = np.argsort(groves, kind="stable")[(groves == TRUNK).sum() :]
+        groves, rows = groves[order], rows[order]
+        changes = np.diff(groves, prepend=TRUNK, append=TRUNK)
+        firsts = np.flatnonzero(changes | np.diff(rows, prepend=-1, append=-1))
+        if len(by_way := np.flatnonzero(changes)):
+            by_row, taken = np.searchsorted(firsts, by_way), rows[firsts[:-1]]
+            yield pa.record_batch(
+                {
+                    "grove": groves[by_way[:-1]],
+                    "row_count": np.diff(by_row).astype(np.int32),
+                    "way_count": np.diff(by_way).astype(np.int32),
+                    "cells": _cut(trunk.bins.pack(cells).take(taken, axis=0), by_row),
+                    "labels": _cut(_narrow(part["label"].to_numpy())[taken], by_row),
+                    "ways": _cut(_narrow(np.diff(firsts)), by_row),
+                    "roots": _cut(_narrow(places[ends[order]]), by_way),
+                    "weights": _cut(_narrow(weights)[order], by_way),
+                }
+            )
+
+
 def _route(
     shared: Shared, size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -361,18 +405,12 @@ def _route(
     """
     trunk = shared.get()
     places = trunk.places() * size + trunk.nodes["grove"] % size
-    for part, _, rows, weights, ends in trunk.arrivals(batches):
-        if trunk.is_growing:
-            goes_on = trunk.nodes["grove"][ends] != TRUNK
-            rows, weights, ends = rows[goes_on], weights[goes_on], ends[goes_on]
+    for part, _, rows, _, ends in trunk.arrivals(batches):
         bundles = trunk.nodes["grove"][ends] // size
         firsts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(bundles, prepend=0))
-        as_lists = partial(pa.ListArray.from_arrays, np.append(firsts, len(rows)).astype(np.int32))
-        taken = part.take(rows[firsts])
-        routes = {"bundle": bundles[firsts], "roots": as_lists(places[ends])}
-        if trunk.is_growing:
-            routes = {"label": taken["label"], **routes, "weights": as_lists(weights)}
-        yield pa.record_batch({"cells": taken["cells"], **routes})
+        bounds, cells = np.append(firsts, len(rows)), part["cells"].take(rows[firsts])
+        roots = pa.ListArray.from_arrays(bounds.astype(np.int32), places[ends])
+        yield pa.record_batch({"cells": cells, "bundle": bundles[firsts], "roots": roots})
 
 
 def _vote(bins: Bins, size: int, rows: pa.Table, groves: pa.Table) -> pa.Table:
@@ -415,6 +453,37 @@ def cells_of(bins: Bins, packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return cells.reshape(len(packed), len(cells) // max(len(packed), 1))
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `size` bytes."""
+    held, filled = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        if (filled := filled + batch.nbytes) >= size:
+            yield pa.concat_batches(held)
+            held, filled = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the rows of `values` from each of the `bounds` to the next."""
+    offsets = bounds * values.itemsize * math.prod(values.shape[1:])
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    """Numbers that are not negative, in the smallest type that holds them all."""
+    return numbers.astype(np.min_scalar_type(numbers.max()))
+
+
+def _numbers(blocks: pa.ChunkedArray, counts: pa.ChunkedArray) -> np.ndarray:
+    """All the `_narrow` numbers of blocks that hold so many each."""
+    sized = zip(blocks.to_pylist(), counts.to_pylist())
+    parts = [np.frombuffer(block, f"u{len(block) // count}") for block, count in sized]
+    return np.concatenate(parts).astype(np.int64)
+
+
 def _flattened(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The row that each element of a column of lists lies in, and the elements."""
     lists = lists.combine_chunks()

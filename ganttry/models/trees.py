@@ -15,7 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from ganttry.models.sparse import SparseRows
+from ganttry.models.sparse import NO_SLOT, SparseRows
 
 # The feature of a node without a split, and the label of a tree whose bootstrap came out empty.
 LEAF = -1
@@ -111,6 +111,20 @@ class Bins:
         binned = map(np.searchsorted, self.edges, rows.values.T)
         return np.column_stack([rows.indices, *binned]).astype(self.cell_type, order="C")
 
+    def pack(self, cells: np.ndarray) -> np.ndarray:
+        """Each row as bytes: the lowest bit of all its cells, then the next that is in use."""
+        raised = cells.astype(np.int64) - self._lowest
+        return np.hstack([np.packbits(raised >> bit & 1, axis=1) for bit in range(self._bits)])
+
+    def unpack(self, packed: bytes) -> np.ndarray:
+        """The cells of rows that `pack` gave."""
+        columns = len(self.slot_counts) + len(self.edges)
+        planes = np.frombuffer(packed, np.uint8).reshape(-1, self._bits, math.ceil(columns / 8))
+        cells = np.full((len(planes), columns), self._lowest, self.cell_type)
+        for bit in range(self._bits):
+            cells += np.unpackbits(planes[:, bit], axis=1, count=columns).astype(cells.dtype) << bit
+        return cells
+
     def read(self, cells: np.ndarray, rows: np.ndarray, features: np.ndarray) -> np.ndarray:
         """The bin of `features[i]` in row `rows[i]`."""
         if not len(self.slot_counts):
@@ -136,6 +150,14 @@ class Bins:
         turns = nodes["tried"] + np.arange(math.isqrt(self.width))[:, None]
         return ((nodes["path"] % self.width).astype(np.int64) + strides * turns) % self.width
 
+    @property
+    def _lowest(self) -> int:
+        return NO_SLOT if len(self.slot_counts) else 0
+
+    @property
+    def _bits(self) -> int:
+        return (max(self.count, self.slots, 2) - 1 - self._lowest).bit_length()
+
     @cached_property
     def _cell_of_feature(self) -> np.ndarray:
         sizes = np.append(self.slot_counts, np.ones(len(self.edges), np.int64))

@@ -3,6 +3,7 @@
 from collections import Counter
 from dataclasses import replace
 from fractions import Fraction
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -43,6 +44,27 @@ def forest(spark, examples):
     return grow_groves(training_set(spark, *examples, 3, slot_counts=SLOT_COUNTS), trees=9)
 
 
+@pytest.fixture
+def sent(spark, monkeypatch):
+    """The rows and bytes that tasks hand to Spark to be shuffled, and the last step's tasks."""
+    counter, kind = spark.sparkContext.accumulator, type(spark.range(0))
+    row_count, byte_count, original = counter(0), counter(0), kind.mapInArrow
+    measured = SimpleNamespace(rows=row_count, bytes=byte_count)
+
+    def map_and_count(table, change, schema):
+        def counting(batches):
+            for batch in change(batches):
+                row_count.add(len(batch))
+                byte_count.add(batch.nbytes)
+                yield batch
+
+        measured.tasks = table.rdd.getNumPartitions()
+        return original(table, counting, schema)
+
+    monkeypatch.setattr(kind, "mapInArrow", map_and_count)
+    return measured
+
+
 def asked(spark, x):
     return frame(spark, "id long, features array<double>", enumerate([*x, None]))
 
@@ -188,3 +210,19 @@ def test_an_audit_marks_the_wrong_label_and_keeps_repeated_rows(spark, output):
     assert accuracy.f1_score == pytest.approx(40 / 41)
     nothing = audit_types(spark, listed.limit(0), HashingEncoder(16), output)
     assert rows(nothing.table("audit")) == []
+
+
+def test_rows_and_histograms_travel_in_compact_blocks(spark, sent):
+    x = np.random.default_rng(0).normal(size=(3000, 32))
+    grow_groves(training_set(spark, x, 1.0 * (x.sum(axis=1) > 0), 2), trees=4, grove_rows=1500)
+    drawn = 4 * len(x) * (1 - np.exp(-1))
+    assert sent.rows.value < drawn / 20 and sent.bytes.value < 50 * drawn
+
+
+@pytest.mark.parametrize("slot_counts", [(), (3, 125), (70_000,)])
+@pytest.mark.parametrize("count", [1, 32, 128, 300])
+def test_packed_cells_come_back_unchanged(slot_counts, count):
+    numbers = [np.linspace(-1, size - 1, 600).round() for size in slot_counts]
+    x = np.column_stack([*numbers, np.random.default_rng(0).normal(size=(600, 9))])
+    bins = Bins.fit(SparseRows.of(x, slot_counts), slot_counts, count)
+    assert np.array_equal(bins.unpack(bins.pack(bins.cells(x)).tobytes()), bins.cells(x))
