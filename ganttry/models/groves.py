@@ -53,6 +53,9 @@ TRUNK = -1
 _ROUTED_AT_ONCE = 1 << 19
 _COUNTED_BYTES = 8 << 20
 
+# Spark holds what a task shuffles until the task ends, so none sends its rows more ways than this.
+_WAYS_PER_TASK = 1 << 22
+
 # Voting needs far less memory than growing, so a task takes several groves and rows travel less.
 _GROVES_PER_BUNDLE = 8
 
@@ -152,7 +155,7 @@ class GroveForest:
         trunk = _Trunk(bins, _unpack_nodes(stored["nodes"][0]), seed=self.seed)
         last, cores = int(trunk.nodes["grove"].max()), self.spark.sparkContext.defaultParallelism
         size = min(max((last + 1) // cores, 1), _GROVES_PER_BUNDLE)
-        routed = _shared_out(asked, count * trunk.trees).mapInArrow(
+        routed = _shared_out(asked, count * trunk.trees, _WAYS_PER_TASK).mapInArrow(
             partial(_route, Shared(self.spark, trunk), size), _ROUTES
         )
         # Bundles are counted from the trunk here, which votes where it has leaves of its own.
@@ -202,6 +205,7 @@ def grow_groves(
         paths = tree_hashes(seed, numbers)
         rows = _shared_out(examples, count * len(numbers))
         trunk = _grow_trunk(rows, count, Growth(binning, roots, paths, max_depth), grove_rows)
+        rows = _shared_out(examples, count * len(numbers), _WAYS_PER_TASK)
         _grow_groves(rows, trunk, max_depth).write.parquet(f"{path}/wave={wave}")
     discard(examples)
     return GroveForest(spark, path, binning, len(waves), seed, grove_rows)
@@ -424,11 +428,11 @@ def _vote(bins: Bins, size: int, rows: pa.Table, groves: pa.Table) -> pa.Table:
     return pa.table({"cells": voters, "label": ballots.astype(np.int32), "votes": votes})
 
 
-def _shared_out(rows: DataFrame, ways: int) -> DataFrame:
-    """Staged rows in enough partitions for the work of sending them so many ways."""
+def _shared_out(rows: DataFrame, ways: int, per_task: float = math.inf) -> DataFrame:
+    """Staged rows in enough even partitions for the work of sending them so many ways."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, math.ceil(ways / _ROUTED_AT_ONCE))
-    return rows.repartition(tasks, "cells") if rows.rdd.getNumPartitions() < tasks else rows
+    tasks = max(min(cores, math.ceil(ways / _ROUTED_AT_ONCE)), math.ceil(ways / per_task))
+    return rows.repartition(tasks, "cells") if tasks > 1 else rows
 
 
 def binned_features(bins: Bins) -> Column:

@@ -226,3 +226,12 @@ def test_packed_cells_come_back_unchanged(slot_counts, count):
     x = np.column_stack([*numbers, np.random.default_rng(0).normal(size=(600, 9))])
     bins = Bins.fit(SparseRows.of(x, slot_counts), slot_counts, count)
     assert np.array_equal(bins.unpack(bins.pack(bins.cells(x)).tobytes()), bins.cells(x))
+
+
+def test_no_task_sends_its_rows_more_than_so_many_ways(spark, examples, forest, sent, monkeypatch):
+    monkeypatch.setattr(groves, "_WAYS_PER_TASK", 300, raising=False)
+    grown = grow_groves(training_set(spark, *examples, 3, slot_counts=SLOT_COUNTS), trees=9)
+    distinct = len(np.unique(grown.bins.cells(examples[0]), axis=0))
+    assert sent.tasks >= 9 * distinct / 300 and rows(grown.nodes()) == rows(forest.nodes())
+    grown.votes(asked(spark, examples[0]))
+    assert sent.tasks >= 9 * distinct / 300
