@@ -21,6 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +58,11 @@ _COUNTED_BYTES = 8 << 20
 _WAYS_PER_TASK = 1 << 22
 
 # Voting needs far less memory than growing, so a task takes several groves and rows travel less.
-_GROVES_PER_BUNDLE = 8
+_GROVES_PER_BUNDLE = 64
+_NODES_PER_BUNDLE = 1 << 21
+
+# A row that awaits its votes takes about as much room as so many of its ways.
+_WAYS_PER_ROW = 16
 
 _NODES = f"nodes array<struct<{', '.join(f'{name}: int' for name in NODE.names)}>>"
 _GROVES = f"grove int, {_NODES}"
@@ -151,18 +156,22 @@ class GroveForest:
 
     def _votes_of_wave(self, groves: DataFrame, asked: DataFrame, count: int) -> DataFrame:
         """Meet bundles of groves with their rows in tiles. One that many rows reach is split."""
-        bins, stored = self.bins, groves.where(f"grove = {TRUNK}").select("nodes").toArrow()
-        trunk = _Trunk(bins, _unpack_nodes(stored["nodes"][0]), seed=self.seed)
+        largest = groves.agg(F.max(F.size("nodes.depth"))).scalar().alias("largest")
+        stored = groves.where(f"grove = {TRUNK}").select("nodes", largest).toArrow()
+        bins, fitting = self.bins, _NODES_PER_BUNDLE // stored["largest"][0].as_py()
+        trunk = _Trunk(bins, _unpack_nodes(stored["nodes"]), seed=self.seed)
         last, cores = int(trunk.nodes["grove"].max()), self.spark.sparkContext.defaultParallelism
-        size = min(max((last + 1) // cores, 1), _GROVES_PER_BUNDLE)
+        size = max(min((last + 1) // cores, fitting, _GROVES_PER_BUNDLE), 1)
         routed = _shared_out(asked, count * trunk.trees, _WAYS_PER_TASK).mapInArrow(
             partial(_route, Shared(self.spark, trunk), size), _ROUTES
         )
         # Bundles are counted from the trunk here, which votes where it has leaves of its own.
         slices = np.ones(last // size - TRUNK + 1, np.int32)
-        if count * min(trunk.trees, size * trunk.most_roots) > _GROVES_PER_BUNDLE * self.grove_rows:
-            for bundle, ways in routed.groupBy("bundle").agg(F.sum(F.size("roots"))).collect():
-                slices[bundle - TRUNK] = math.ceil(ways / _GROVES_PER_BUNDLE / self.grove_rows)
+        room = _GROVES_PER_BUNDLE * self.grove_rows
+        if count * (min(trunk.trees, size * trunk.most_roots) + _WAYS_PER_ROW) > room:
+            loads = routed.groupBy("bundle").agg(F.sum(F.size("roots") + _WAYS_PER_ROW))
+            for bundle, load in loads.collect():
+                slices[bundle - TRUNK] = math.ceil(load / room)
         first, many = (
             F.get(F.expr(f"array({', '.join(map(str, numbers))})"), F.col("bundle") - TRUNK)
             for numbers in (np.cumsum(slices) - slices, slices)
@@ -418,14 +427,26 @@ def _route(
 
 
 def _vote(bins: Bins, size: int, rows: pa.Table, groves: pa.Table) -> pa.Table:
-    cells, (numbers, roots) = cells_of(bins, rows["cells"]), _flattened(rows["roots"])
-    labels = np.full(len(roots), ABSTAINS)
-    for grove, packed in zip(groves["grove"].to_pylist(), groves["nodes"]):
-        nodes, own = _unpack_nodes(packed), np.flatnonzero(roots % size == grove % size)
-        labels[own] = nodes["label"][descend(bins, nodes, cells, numbers[own], roots[own] // size)]
-    ballots, votes = np.unique((numbers << 32 | labels)[labels != ABSTAINS], return_counts=True)
-    voters = rows["cells"].take(ballots >> 32)
-    return pa.table({"cells": voters, "label": ballots.astype(np.int32), "votes": votes})
+    """The votes of a bundle, whose groves are put in a row and walked as one."""
+    nodes = _unpack_nodes(groves["nodes"])
+    lengths = np.array([len(packed) for packed in groves["nodes"]], np.int64)
+    firsts, starts = np.cumsum(lengths) - lengths, np.zeros(size, np.int64)
+    starts[groves["grove"].to_numpy() % size] = firsts
+    nodes["child"] += np.repeat(firsts, lengths)
+
+    def tally(part: pa.Table) -> pa.Table:
+        cells, (numbers, roots) = cells_of(bins, part["cells"]), _flattened(part["roots"])
+        # Ways are taken grove by grove, so that the nodes in use stay in the processor's cache.
+        order = np.argsort((roots % size).astype(np.uint16), kind="stable")
+        numbers, roots = numbers[order], (starts[roots % size] + roots // size)[order]
+        labels = nodes["label"][descend(bins, nodes, cells, numbers, roots)]
+        ballots, votes = np.unique((numbers << 32 | labels)[labels != ABSTAINS], return_counts=True)
+        voters = part["cells"].take(ballots >> 32)
+        return pa.table({"cells": voters, "label": ballots.astype(np.int32), "votes": votes})
+
+    most_ways = pc.max(pc.list_value_length(rows["roots"])).as_py() or 1
+    height = max(1, _ROUTED_AT_ONCE // most_ways)
+    return pa.concat_tables(tally(rows.slice(n, height)) for n in range(0, len(rows) or 1, height))
 
 
 def _shared_out(rows: DataFrame, ways: int, per_task: float = math.inf) -> DataFrame:
@@ -500,9 +521,9 @@ def _pack_nodes(grove: int, nodes: np.ndarray) -> pa.Table:
     return pa.table({"grove": pa.array([grove], pa.int32()), "nodes": packed})
 
 
-def _unpack_nodes(packed: pa.ListScalar) -> np.ndarray:
-    listed = packed.values
+def _unpack_nodes(packed: pa.ChunkedArray) -> np.ndarray:
+    listed = pc.list_flatten(packed)
     nodes = np.empty(len(listed), NODE)
     for name in NODE.names:
-        nodes[name] = listed.field(name)
+        nodes[name] = pc.struct_field(listed, name)
     return nodes

@@ -235,3 +235,15 @@ def test_no_task_sends_its_rows_more_than_so_many_ways(spark, examples, forest,
     assert sent.tasks >= 9 * distinct / 300 and rows(grown.nodes()) == rows(forest.nodes())
     grown.votes(asked(spark, examples[0]))
     assert sent.tasks >= 9 * distinct / 300
+
+
+def test_a_row_travels_once_to_many_small_groves(spark, examples, sent, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    data = training_set(spark, *examples, 3, slot_counts=SLOT_COUNTS)
+    grown, queries = grow_groves(data, trees=16, grove_rows=400), asked(spark, examples[0])
+    before = sent.rows.value
+    together = rows(grown.votes(queries), "id", "code", "votes")
+    assert sent.rows.value - before <= 400
+    monkeypatch.setattr(groves, "_NODES_PER_BUNDLE", 500)
+    assert rows(grown.votes(queries), "id", "code", "votes") == together
+    assert sent.rows.value - before > 800
