@@ -8,6 +8,7 @@ with that fit's curvature. Each row's kernel values are computed once and cached
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -29,6 +30,9 @@ LANDMARKS = 512
 MAX_PASSES = 1000
 TOLERANCE = 5e-4
 
+# So many kernel values are handled at once. They fit in the processor's cache.
+KERNEL_BLOCK_VALUES = 1 << 18
+
 # The hinge's corner is smoothed over this width, so that the loss has a gradient everywhere.
 SMOOTHING = 0.1
 
@@ -108,10 +112,12 @@ class _Basis:
 
     def expand(self, blocks: Blocks) -> Blocks:
         """The blocks with basis values for features, and signs for class indicators."""
+        height = math.ceil(KERNEL_BLOCK_VALUES / len(self.landmarks))
         for x, y in blocks:
-            kernels = gaussian_kernel(x, self.landmarks, self.gamma)
-            values = np.column_stack([kernels, np.ones(len(x))])
-            yield SparseRows.of(values), 2 * y - 1 if self.is_classifier else y
+            for part in (slice(first, first + height) for first in range(0, len(x), height)):
+                kernels = gaussian_kernel(x[part], self.landmarks, self.gamma)
+                values = np.column_stack([kernels, np.ones(len(kernels))])
+                yield SparseRows.of(values), 2 * y[part] - 1 if self.is_classifier else y[part]
 
     def whitening(self) -> np.ndarray:
         """Maps weights whose plain length is the kernel norm to weights of the basis."""
@@ -177,16 +183,19 @@ def _normal_equations(blocks: Blocks) -> np.ndarray:
     return sum(np.hstack([x.values.T @ x.values, x.values.T @ y]) for x, y in blocks)
 
 
-def _losses(violation: Violation, candidates: list[np.ndarray], blocks: Blocks) -> np.ndarray:
+def _losses(violation: Violation, candidates: list[np.ndarray], blocks: Blocks) -> np.ndarray | int:
     """For each candidate, the summed loss followed by its gradient."""
+    weights, count = np.hstack(candidates), len(candidates)
 
-    def measure(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        excess, direction = violation(x @ weights, y)
+    def measure(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        excess, direction = violation(x @ weights, np.tile(y, count))
         slope = np.clip(excess / SMOOTHING, 0, 1)
         loss = slope * (excess - slope * SMOOTHING / 2)
-        return np.append(loss.sum(), x.T @ (slope * direction))
+        return np.vstack([loss.sum(axis=0), x.T @ (slope * direction)])
 
-    return sum(np.stack([measure(x.values, y, each) for each in candidates]) for x, y in blocks)
+    if np.isscalar(sums := sum(measure(x.values, y) for x, y in blocks)):
+        return 0
+    return np.stack([np.append(own[0].sum(), own[1:]) for own in np.hsplit(sums, count)])
 
 
 def _minimise(

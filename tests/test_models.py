@@ -6,10 +6,12 @@ import pytest
 from ganttry.common.workspace import stage, stage_and_count
 from ganttry.jobs import document_types, risk_models, risk_scores
 from ganttry.models import features, grouped, training
+from ganttry.models import kernel as kernels
 from ganttry.models.features import FeatureColumns, FeatureEncoder, dense_features
 from ganttry.models.kernel import fit_svr, gaussian_kernel
 from ganttry.models.model import CLASSIFIERS, REGRESSORS, Model
 from ganttry.models.neural import Network
+from ganttry.models.sparse import SparseRows
 from ganttry.models.training import TrainingSet
 from ganttry.operators.embedding import HashingEncoder
 from ganttry.operators.metrics import classification_report, rmse
@@ -102,6 +104,20 @@ def test_partial_sums_add_up_through_a_tree(spark, points, monkeypatch):
     assert data.summary.target_variance == pytest.approx([points[:, 0].var()])
 
 
+def test_all_step_lengths_are_measured_in_one_sweep_of_a_block(points):
+    candidates, sweeps = list(np.random.default_rng(0).normal(size=(4, 2, 2))), []
+
+    def violation(outputs, signs):
+        sweeps.append(len(outputs))
+        return 1 - outputs * signs, -signs
+
+    blocks = [(SparseRows.of(points), np.sign(points))]
+    together = kernels._losses(violation, candidates, blocks)
+    assert sweeps == [len(points)]
+    alone = [kernels._losses(violation, [each], blocks)[0] for each in candidates]
+    assert together == pytest.approx(np.array(alone))
+
+
 @pytest.mark.parametrize("is_classifier", [False, True])
 def test_network_gradient_matches_finite_differences(is_classifier):
     random = np.random.default_rng(0)
