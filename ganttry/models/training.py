@@ -25,6 +25,9 @@ MAX_MERGED_BYTES = 64 << 20
 BLOCK_VALUES = 1 << 22
 PREDICTION_BLOCK_ROWS = 256
 
+# Spark hands Python thousands of rows at once, so a packed block is stored as many short rows.
+PIECE_BYTES = 1 << 10
+
 # Features and a matrix of their targets, which has at most about `BLOCK_VALUES` values.
 Blocks = Iterator[tuple[SparseRows, np.ndarray]]
 
@@ -60,11 +63,16 @@ class TrainingSet:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for x, y in change(as_blocks(batches)):
                 arrays = x.indices, x.values.astype(precision), y.astype(np.float64)
-                cells = len(x), x.slots, *(array.tobytes() for array in arrays)
-                yield pa.record_batch([[cell] for cell in cells], _PACKED_COLUMNS)
+                packed = b"".join(array.tobytes() for array in arrays)
+                bounds = np.append(np.arange(0, len(packed) or 1, PIECE_BYTES), len(packed))
+                buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(packed)]
+                pieces = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+                shape = np.int64([len(x), x.slots, *(array.nbytes for array in arrays[:2])])
+                shapes = [pa.nulls(len(pieces) - 1, pa.binary()), pa.array([shape.tobytes()])]
+                yield pa.record_batch({"piece": pieces, "shape": pa.concat_arrays(shapes)})
 
-        schema = "height long, slots long, indices binary, values binary, targets binary"
-        return _PackedBlocks(self.rows.mapInArrow(pack, schema), precision=precision)
+        stored = self.rows.mapInArrow(pack, "piece binary, shape binary")
+        return _PackedBlocks(stored, precision=precision)
 
     def total(self, per_partition: Callable[[Blocks], np.ndarray | int], values: int) -> np.ndarray:
         """The sum over all partitions of an array of about `values` elements, flattened.
@@ -152,27 +160,41 @@ class TrainingSet:
         return replace(self, rows=dealt)
 
 
-_PACKED_COLUMNS = ["height", "slots", "indices", "values", "targets"]
-
-
 @dataclass(frozen=True)
 class _PackedBlocks(TrainingSet):
+    """Blocks as runs of rows, each with a `piece` of the bytes. The last has the `shape`."""
+
     precision: type = np.float32
 
     def _reader(self) -> Callable[[Iterator[pa.RecordBatch]], Blocks]:
         kinds = np.int64, self.precision, np.float64
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Blocks:
-            for height, slots, *cells in (row for batch in batches for row in zip(*batch.columns)):
+            for packed, (height, slots, *sizes) in _joined_pieces(batches):
                 indices, values, targets = (
-                    np.frombuffer(cell.as_buffer(), kind).reshape(height.as_py(), -1)
-                    for cell, kind in zip(cells, kinds)
+                    np.require(part.view(kind), requirements="A").reshape(height, -1)
+                    for part, kind in zip(np.split(packed, np.cumsum(sizes)), kinds)
                 )
-                yield SparseRows(indices, values.astype(np.float64), slots.as_py()), targets
+                yield SparseRows(indices, values.astype(np.float64, copy=False), slots), targets
 
         return unpack
 
 
+def _joined_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[int]]]:
+    """The bytes and shape of each packed block, wherever the batches cut it."""
+    held = []
+    for batch in batches:
+        pieces, shapes, first = batch["piece"], batch["shape"], 0
+        _, offsets, content = pieces.buffers()
+        bounds = np.frombuffer(offsets, np.int32, len(pieces) + 1, 4 * pieces.offset)
+        content = np.frombuffer(content, np.uint8)
+        for last in np.flatnonzero(shapes.is_valid()):
+            held.append(content[bounds[first] : bounds[last + 1]])
+            yield np.concatenate(held), np.frombuffer(shapes[last].as_py(), np.int64).tolist()
+            held, first = [], last + 1
+        held.append(content[bounds[first] : bounds[-1]])
+
+
 def require_rows(count: int) -> None:
     if not count:
         raise ValueError("There are no rows to train on")

@@ -1,6 +1,7 @@
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ganttry.common.workspace import stage, stage_and_count
@@ -118,6 +119,25 @@ def test_all_step_lengths_are_measured_in_one_sweep_of_a_block(points):
     assert together == pytest.approx(np.array(alone))
 
 
+def test_cached_blocks_reach_python_in_small_batches_and_whole(spark, points):
+    def widened(blocks):
+        for x, y in blocks:
+            for shift in range(8):
+                yield x.with_values(np.tile(x.values, 300) + shift), y
+
+    def batch_sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def heights_and_sums(blocks):
+        return np.array([(len(x), x.values.sum(), y.sum()) for x, y in blocks])
+
+    wide = training_set(spark, points, points[:, 0], partitions=1).mapped(widened, np.float64)
+    sizes = [size for (size,) in rows(wide.rows.mapInArrow(batch_sizes, "size long"))]
+    assert sum(sizes) > 40 << 20 and max(sizes) < 12 << 20
+    expected = [(len(points), 300 * (points + n).sum(), points[:, 0].sum()) for n in range(8)]
+    assert wide.total(heights_and_sums, 24) == pytest.approx(np.ravel(expected))
+
+
 @pytest.mark.parametrize("is_classifier", [False, True])
 def test_network_gradient_matches_finite_differences(is_classifier):
     random = np.random.default_rng(0)
