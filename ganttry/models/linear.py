@@ -6,6 +6,8 @@ sparse rows. No state is kept per row, so a lost executor costs only the repetit
 To need few passes, ridge and least squares are preconditioned with the exact cross-products of a
 `head` of bounded size: the text vectors and numbers, and the slots too if there are at most
 `MAX_HEAD_SLOTS`. That changes how fast a fit is reached, not which fit it is.
+
+With over `MAX_DRIVER_SLOTS` slots, their vectors stay on the executors; see `ganttry.models.wide`.
 """
 
 from __future__ import annotations
@@ -20,8 +22,10 @@ import numpy as np
 from ganttry.common.workspace import cached
 from ganttry.models.sparse import SparseRows
 from ganttry.models.training import ArrayModel, Blocks, TrainingSet, warn_unless_converged
+from ganttry.models.wide import WideProblem
 
 MAX_HEAD_SLOTS = 512
+MAX_DRIVER_SLOTS = 1 << 16
 MAX_PASSES = 2000
 TOLERANCE = 1e-10
 
@@ -72,25 +76,13 @@ def fit_ridge(
     if not data.width:
         return LinearModel(np.zeros(1), 0.0)
     design = _Design(data)
-
-    def penalised_product(weights: np.ndarray) -> np.ndarray:
-        return design.product(np.append(weights, [0, 0]))[0][:-2] + alpha * weights
-
     with cached(design.blocks.rows):
         head = design.head_products()[:-2, :-2]
         head += alpha * np.eye(len(head))
         scale = np.diag(head) ** -0.5
         root = scale[:, None] * _whitening(head * np.outer(scale, scale), np.finfo(float).eps)
-        diagonal = design.tail_counts() + alpha
-
-        def precondition(residual: np.ndarray) -> np.ndarray:
-            of_tail, of_head = np.split(residual, [design.tail])
-            return np.append(of_tail / diagonal, root @ (of_head @ root))
-
-        target = design.product(np.append(np.zeros(data.width), [1, 0]))[0][:-2]
-        weights, passes, converged = _conjugate_gradients(
-            penalised_product, precondition, target, tolerance, max_passes
-        )
+        solve = _wide_ridge if design.tail > MAX_DRIVER_SLOTS else _ridge
+        weights, passes, converged = solve(design, root, alpha, tolerance, max_passes)
     warn_unless_converged(converged, f"{passes} passes")
     return LinearModel(weights, 0.0, passes, converged)
 
@@ -105,19 +97,10 @@ def fit_least_squares(
     """
     design = _Standardised(data)
     with cached(design.blocks.rows):
-        basis = design.head_basis()
-
-        def expand(vector: np.ndarray) -> np.ndarray:
-            return np.append(vector[: design.tail], basis @ vector[design.tail :])
-
-        def product(vector: np.ndarray, of_label: float) -> tuple[np.ndarray, float]:
-            back, length = design.covariances(expand(vector), of_label)
-            return np.append(back[: design.tail], back[design.tail :] @ basis), length
-
-        size = design.tail + basis.shape[1]
-        solution, passes, converged = _lsqr(product, size, tolerance, max_passes)
+        solve = _wide_least_squares if design.tail > MAX_DRIVER_SLOTS else _least_squares
+        weights, passes, converged = solve(design, design.head_basis(), tolerance, max_passes)
     warn_unless_converged(converged, f"{passes} passes")
-    return LinearModel(*design.unscaled(expand(solution)), passes, converged)
+    return LinearModel(*design.unscaled(weights), passes, converged)
 
 
 def fit_partial_least_squares(data: TrainingSet, components: int = 2) -> LinearModel:
@@ -208,6 +191,69 @@ class _Standardised(_Design):
         return weights, self.mean[-1] - self.mean[:-1] @ weights
 
 
+def _ridge(
+    design: _Design, root: np.ndarray, alpha: float, tolerance: float, max_passes: int
+) -> tuple[np.ndarray, int, bool]:
+    """The weights, the passes made, and whether they were enough. `root` whitens the head."""
+    diagonal = design.tail_counts() + alpha
+
+    def penalised_product(weights: np.ndarray) -> np.ndarray:
+        return design.product(np.append(weights, [0, 0]))[0][:-2] + alpha * weights
+
+    def precondition(residual: np.ndarray) -> np.ndarray:
+        of_tail, of_head = np.split(residual, [design.tail])
+        return np.append(of_tail / diagonal, root @ (of_head @ root))
+
+    target = design.product(np.append(np.zeros(design.size - 2), [1, 0]))[0][:-2]
+    return _conjugate_gradients(penalised_product, precondition, target, tolerance, max_passes)
+
+
+def _wide_ridge(
+    design: _Design, root: np.ndarray, alpha: float, tolerance: float, max_passes: int
+) -> tuple[np.ndarray, int, bool]:
+    columns = np.pad(root, (0, 2))
+    columns[-2:, -2:] = np.eye(2)
+    problem = WideProblem(design.blocks, design.tail, columns, lambda n: (n + alpha) ** -0.5, alpha)
+    of_tail, of_head, passes, converged = problem.solve(tolerance, max_passes)
+    return np.append(of_tail, root @ of_head), passes, converged
+
+
+def _least_squares(
+    design: _Standardised, basis: np.ndarray, tolerance: float, max_passes: int
+) -> tuple[np.ndarray, int, bool]:
+    """The standardised weights, the passes made, and whether they were enough."""
+
+    def expand(vector: np.ndarray) -> np.ndarray:
+        return np.append(vector[: design.tail], basis @ vector[design.tail :])
+
+    def product(vector: np.ndarray, of_label: float) -> tuple[np.ndarray, float]:
+        back, length = design.covariances(expand(vector), of_label)
+        return np.append(back[: design.tail], back[design.tail :] @ basis), length
+
+    size = design.tail + basis.shape[1]
+    solution, passes, converged = _lsqr(product, size, tolerance, max_passes)
+    return expand(solution), passes, converged
+
+
+def _wide_least_squares(
+    design: _Standardised, basis: np.ndarray, tolerance: float, max_passes: int
+) -> tuple[np.ndarray, int, bool]:
+    rows, (of_slots, of_others) = design.rows, np.split(design.factor, [design.tail])
+
+    def scale(counts: np.ndarray) -> np.ndarray:
+        squares = counts * (1 - counts / rows)
+        return np.where(squares > NEGLIGIBLE * counts, squares, np.inf) ** -0.5
+
+    columns = np.pad(basis, (0, 2))
+    columns[-2:, -2:] = np.eye(2)
+    columns[:-1] *= of_others[:, None] / math.sqrt(rows)
+    columns[-1] -= design.mean[design.tail :] @ columns[:-1]
+    problem = WideProblem(design.blocks, design.tail, columns, scale)
+    of_tail, of_head, passes, converged = problem.solve(tolerance, max_passes)
+    standardised = of_tail * math.sqrt(rows) / np.where(of_slots, of_slots, 1)
+    return np.append(standardised, basis @ of_head), passes, converged
+
+
 def _with_label_and_constant(blocks: Blocks) -> Blocks:
     for x, y in blocks:
         yield x.with_values(np.column_stack([x.values, y, np.ones(len(x))])), y[:, :0]

@@ -74,6 +74,18 @@ class TrainingSet:
         stored = self.rows.mapInArrow(pack, "piece binary, shape binary")
         return _PackedBlocks(stored, precision=precision)
 
+    def tabulated(
+        self, per_block: Callable[[SparseRows], Iterator[pa.RecordBatch]], schema: str
+    ) -> DataFrame:
+        """A table of the rows that `per_block` gives for the features of each block."""
+        as_blocks = self._reader()
+
+        def tabulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for x, _ in as_blocks(batches):
+                yield from per_block(x)
+
+        return self.rows.mapInArrow(tabulate, schema)
+
     def total(self, per_partition: Callable[[Blocks], np.ndarray | int], values: int) -> np.ndarray:
         """The sum over all partitions of an array of about `values` elements, flattened.
 

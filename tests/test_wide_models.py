@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from ganttry.common.workspace import stage
 from ganttry.jobs.risk_models import TrainingPlan, category_effects
-from ganttry.models import linear, model, slots
+from ganttry.models import linear, model, slots, wide
 from ganttry.models.features import FeatureColumns, FeatureEncoder, dense_features, sparse_features
 from ganttry.models.kernel import gaussian_kernel
 from ganttry.models.model import REGRESSORS, Model
 from ganttry.models.neural import Network
 from ganttry.models.sparse import SparseRows
+from ganttry.models.training import TrainingSet
 from ganttry.operators.embedding import HashingEncoder
 from tests.brute_force.risk_models import partial_least_squares, ridge
 from tests.support import frame, plan_of, rows
@@ -99,6 +100,25 @@ def test_a_solver_says_when_its_passes_ran_out(spark, monkeypatch, method):
         assert not REGRESSORS[method](data, max_passes=2).converged
 
 
+@pytest.mark.parametrize("method, categories", [("KR", 3), ("LR", 3), ("LR", 1)])
+def test_many_slots_are_solved_without_a_vector_a_pass_for_the_driver(
+    spark, monkeypatch, method, categories
+):
+    x = np.delete(drawn(0, 300, lowest_slot=-1), range(categories, 3), axis=1)
+    y = x[:, 0] % 5 + x[:, -2] + np.random.default_rng(2).normal(size=300)
+    data = training_set(spark, x, y, slot_counts=COUNTS[:categories])
+    expected, totals, total = REGRESSORS[method](data), [], TrainingSet.total
+    monkeypatch.setattr(TrainingSet, "total", lambda *given: totals.append(1) or total(*given))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(linear, "MAX_HEAD_SLOTS", 0)
+    monkeypatch.setattr(linear, "MAX_DRIVER_SLOTS", 0)
+    monkeypatch.setattr(wide, "PASSES_PER_CHECKPOINT", 4)
+    fitted = REGRESSORS[method](data)
+    assert fitted.converged and len(totals) == 2 < fitted.passes
+    assert fitted.weights == pytest.approx(expected.weights, abs=1e-7)
+    assert fitted.intercept == pytest.approx(expected.intercept, abs=1e-7)
+
+
 @pytest.mark.parametrize("max_listed", [0, 2, 100])
 def test_slots_follow_code_points_whether_listed_or_joined(spark, monkeypatch, max_listed):
     monkeypatch.setattr(slots, "MAX_LISTED_VALUES", max_listed)
