@@ -138,6 +138,15 @@ def test_cached_blocks_reach_python_in_small_batches_and_whole(spark, points):
     assert wide.total(heights_and_sums, 24) == pytest.approx(np.ravel(expected))
 
 
+def test_kernel_values_are_made_a_few_rows_at_a_time(points):
+    basis = kernels._Basis(SparseRows.of(points[:512]), 0.5, is_classifier=False)
+    parts, targets = zip(*basis.expand([(SparseRows.of(points), points[:, :1])]))
+    assert max(part.values.nbytes for part in parts) < 3 << 20
+    values = np.vstack([part.values[:, :-1] for part in parts])
+    assert np.allclose(values, gaussian_kernel(points, points[:512], 0.5), rtol=1e-12, atol=0)
+    assert np.array_equal(np.vstack(targets), points[:, :1])
+
+
 @pytest.mark.parametrize("is_classifier", [False, True])
 def test_network_gradient_matches_finite_differences(is_classifier):
     random = np.random.default_rng(0)
