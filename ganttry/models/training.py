@@ -22,6 +22,7 @@ from ganttry.functions.vectors import to_matrix
 from ganttry.models.sparse import SparseRows
 
 MAX_MERGED_BYTES = 64 << 20
+MAX_COLLECTED_BYTES = 1 << 20
 BLOCK_VALUES = 1 << 22
 PREDICTION_BLOCK_ROWS = 256
 
@@ -90,6 +91,7 @@ class TrainingSet:
         """The sum over all partitions of an array of about `values` elements, flattened.
 
         `per_partition` may return 0 for a partition without rows, as the built-in `sum` does.
+        Executors add up the parts, in a fixed order, until one is left or they are small together.
         """
         as_blocks = self._reader()
 
@@ -102,9 +104,11 @@ class TrainingSet:
 
         sums = self.rows.mapInArrow(partial_sums, "part binary")
         fan_in, parts = max(2, MAX_MERGED_BYTES // (8 * values)), self._partitions
-        while parts > fan_in:
+        while parts > min(fan_in, max(1, MAX_COLLECTED_BYTES // (8 * values))):
             parts = math.ceil(parts / fan_in)
-            sums = sums.repartition(parts).mapInArrow(merged_sums, "part binary")
+            numbered = sums.withColumn("origin", F.spark_partition_id())
+            dealt = numbered.repartitionById(parts, "origin").sortWithinPartitions("origin")
+            sums = dealt.mapInArrow(merged_sums, "part binary")
         collected = [np.frombuffer(row.part) for row in sums.collect()]
         require_rows(len(collected))
         return sum(collected)

@@ -147,6 +147,12 @@ def test_kernel_values_are_made_a_few_rows_at_a_time(points):
     assert np.array_equal(np.vstack(targets), points[:, :1])
 
 
+def test_large_partial_sums_reach_the_driver_as_one(spark, points, fetched_rows):
+    data = training_set(spark, points, points[:, 0]).shuffled(6)
+    total = data.total(lambda blocks: sum(np.full(40_000, len(x)) for x, _ in blocks), 40_000)
+    assert set(total) == {len(points)} and fetched_rows == [1]
+
+
 @pytest.mark.parametrize("is_classifier", [False, True])
 def test_network_gradient_matches_finite_differences(is_classifier):
     random = np.random.default_rng(0)
