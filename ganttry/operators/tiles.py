@@ -21,11 +21,12 @@ def per_cell(
     schema: StructType,
     split_right: bool,
     left_rows: int = TILE_ROWS,
+    right_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Apply `combine` to the rows that the two sides have in each `cell` of `left`.
 
     The left side of a cell is cut into slices of about `left_rows`, and the right side into slices
-    of `TILE_ROWS` if `split_right`. Every slice meets every slice of the other side, in a group of
+    of `right_rows` if `split_right`. Every slice meets every slice of the other side, in a group of
     its own.
     """
     arrow_schema = to_arrow_schema(schema.toNullable())
@@ -34,7 +35,7 @@ def per_cell(
         sides = sides.union(right.selectExpr("cell", "false"))
     tiling = sides.groupBy("cell").agg(
         F.expr(f"int(ceil(count_if(is_left) / {left_rows})) AS left_slices"),
-        F.expr(f"greatest(1, int(ceil(count_if(NOT is_left) / {TILE_ROWS}))) AS right_slices"),
+        F.expr(f"greatest(1, int(ceil(count_if(NOT is_left) / {right_rows}))) AS right_slices"),
     )
     tiling = stage(tiling.where("left_slices > 0"))
 

@@ -2,8 +2,8 @@
 
 Vectors are divided into cells by their nearest centroid, and crowded cells are divided again. A
 query follows its few most promising branches and is compared only with the cells that it reaches,
-so searching n vectors for n queries takes about n log n work. Only the root's centroids, at most
-`fanout` of them, are sent to every task. Lower centroids and the vectors stay in tables.
+so searching n vectors for n queries takes about n log n work. Centroids are sent to every task only
+for the root and for levels of up to `MAX_SHARED_VALUES`. Others and the vectors stay in tables.
 """
 
 import json
@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from ganttry.common.ranking import top_per_group
 from ganttry.common.scaling import collect_if_small, skew_join
+from ganttry.common.sharing import Shared
 from ganttry.common.storage import Location
 from ganttry.common.workspace import checkpoint, stage, stage_and_count
 from ganttry.functions.core import once
@@ -37,6 +38,12 @@ CROWDING = 8
 SAMPLES_PER_CENTROID = 32
 KMEANS_STEPS = 8
 MAX_LISTED_CELLS = 1000
+MAX_SHARED_VALUES = 1 << 21
+
+# A tile holds any cell that is not crowded, with its queries, so that neither side is copied.
+TILE_QUERIES = 16_384
+TILE_MEMBERS = 8192
+COMPARED_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -76,7 +83,7 @@ class VectorIndex:
             settled.append(skew_join(members, crowded, ["cell"], "left_anti"))
             members = skew_join(members, crowded, ["cell"])
             level, centroids = stage_and_count(_fit_routers(members, cell_vectors, fanout))
-            members = stage(_descend(members.drop("size"), level, 1))
+            members = stage(_descend(members.drop("size"), level, 1, root.shape[1]))
             routers.append(level)
             cell_count += centroids
         members = reduce(DataFrame.unionByName, settled, members)
@@ -121,12 +128,19 @@ class VectorIndex:
         return reduce(DataFrame.unionByName, answers, found)
 
     def _routes(self, queries: DataFrame, probes: int) -> DataFrame:
+        """Each query in its best cells. Branches are ranked without their vectors."""
+        if not self.routers:
+            return _from_root(queries, self.root, probes)
+        # Ids may repeat or be null, so each query gets a number of its own.
+        queries = checkpoint(queries.withColumn("_row", F.monotonically_increasing_id()))
         routes = _from_root(queries, self.root, probes)
         for level in self.routers:
-            branches = _descend(checkpoint(routes), level, probes)
+            # Centroids are compared in single precision anyway.
+            short = routes.withColumn("vector", F.col("vector").cast("array<float>"))
+            branches = _descend(short, level, probes, self.root.shape[1]).drop("vector")
             best = top_per_group(branches, ["query_id"], [F.desc("affinity"), "cell"], probes)
-            routes = best.drop("place")
-        return routes
+            routes = best.drop("place").join(queries.select("_row", "vector"), "_row")
+        return routes.drop("_row")
 
     def _nearest(self, routes: DataFrame, count: int) -> DataFrame:
         members = self.members
@@ -136,7 +150,8 @@ class VectorIndex:
                 members = members.where(F.col("cell").isin(reached["cell"].to_pylist()))
         fields = [routes.schema["query_id"], members.schema["item"], members.schema["part"]]
         schema = StructType(fields).add("distance", "double")
-        matches = per_cell(routes, members, partial(_compare, count), schema, split_right=True)
+        sides, compare = (routes.drop("affinity"), members), partial(_compare, count)
+        matches = per_cell(*sides, compare, schema, True, TILE_QUERIES, TILE_MEMBERS)
         order = ["distance", "item", "part"]
         per_item = top_per_group(matches.repartition("query_id"), ["query_id", "item"], order, 1)
         return top_per_group(per_item.drop("place"), ["query_id"], order, count)
@@ -149,10 +164,10 @@ def nearest_neighbours(vectors: DataFrame, probes: int = 4, **index_settings: in
     copies costs no comparisons.
     """
     items = stage(_with_direction(vectors, "item").drop("cell"))
-    groups = stage(
-        items.groupBy("vector").agg(F.min("item").alias("first"), F.max("item").alias("last"))
-    )
-    copies = skew_join(items, groups.where("first != last"), ["vector"]).selectExpr(
+    ends = F.min("item").alias("first"), F.max("item").alias("last")
+    groups = stage(items.groupBy("vector").agg(*ends, F.count("*").alias("size")))
+    repeated, sizes = groups.where("first != last"), groups.select("vector", "size")
+    copies = skew_join(items, repeated, ["vector"], key_counts=sizes).selectExpr(
         "item", "if(item = first, last, first) AS neighbour", "0D AS distance"
     )
     distinct = groups.selectExpr("first AS item", "0 AS part", "vector")
@@ -220,23 +235,53 @@ def _from_root(rows: DataFrame, root: np.ndarray, probes: int) -> DataFrame:
     return rows.mapInArrow(route, rows.schema.toNullable())
 
 
-def _descend(rows: DataFrame, level: DataFrame, probes: int) -> DataFrame:
+def _descend(rows: DataFrame, level: DataFrame, probes: int, width: int) -> DataFrame:
+    """Move rows into the children of their cells, if any. A small level needs no shuffle."""
+
     def route(part: pa.Table, centroids: pa.Table) -> pa.Table:
         if not centroids.num_rows:
             return part
         return _route(part, to_matrix(centroids.sort_by("child")["vector"]), probes)
 
-    return per_cell(rows, level, route, rows.schema, split_right=False)
+    listed = collect_if_small(level, MAX_SHARED_VALUES // width)
+    if listed is None:
+        return per_cell(checkpoint(rows), level, route, rows.schema, split_right=False)
+    shared = Shared(rows.sparkSession, dict(_by_cell(listed)))
+
+    def route_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        children = shared.get()
+        for batch in filter(len, batches):
+            parts = (
+                route(part, children[cell]).cast(part.schema) if cell in children else part
+                for cell, part in _by_cell(pa.table(batch))
+            )
+            yield from pa.concat_tables(parts).combine_chunks().to_batches()
+
+    return rows.mapInArrow(route_in_place, rows.schema.toNullable())
+
+
+def _by_cell(rows: pa.Table) -> Iterator[tuple[str, pa.Table]]:
+    codes = value_codes(rows["cell"])
+    order = np.argsort(codes, kind="stable")
+    for own in filter(len, np.split(order, np.flatnonzero(np.diff(codes[order])) + 1)):
+        yield rows["cell"][own[0]].as_py(), rows.take(own)
 
 
 def _compare(count: int, queries: pa.Table, members: pa.Table) -> pa.Table | None:
     if not members.num_rows:
         return None
     members = members.sort_by([("item", "ascending"), ("part", "ascending")])
-    distances = cosine_distances(to_matrix(queries["vector"]), to_matrix(members["vector"]))
-    rows, columns, found = best_columns(distances, count, value_codes(members["item"]))
-    chosen = members.select(["item", "part"]).take(columns)
-    return pa.table(
-        [queries["query_id"].take(rows), *chosen.columns, found],
-        names=["query_id", "item", "part", "distance"],
-    )
+    vectors, owners = to_matrix(members["vector"]), value_codes(members["item"])
+
+    def closest(some: pa.Table) -> pa.Table:
+        distances = cosine_distances(to_matrix(some["vector"]), vectors)
+        rows, columns, found = best_columns(distances, count, owners)
+        chosen = members.select(["item", "part"]).take(columns)
+        return pa.table(
+            [some["query_id"].take(rows), *chosen.columns, found],
+            names=["query_id", "item", "part", "distance"],
+        )
+
+    height = max(1, COMPARED_AT_ONCE // len(members))
+    parts = (queries.slice(first, height) for first in range(0, len(queries), height))
+    return pa.concat_tables(map(closest, parts))

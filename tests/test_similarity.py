@@ -7,6 +7,7 @@ import regex
 
 from ganttry.jobs import risk_search
 from ganttry.models import pretrained
+from ganttry.operators import vector_index
 from ganttry.operators.embedding import HashingEncoder, LexiconEncoder, PretrainedEncoder
 from ganttry.operators.similarity import SentenceSearch
 from ganttry.operators.vector_index import VectorIndex, nearest_neighbours
@@ -177,3 +178,20 @@ def test_a_crowd_of_copies_is_searched_in_tiles(spark):
 def test_neighbours_of_very_few_vectors(spark, vectors, expected):
     table = frame(spark, "item long, vector array<double>", enumerate(vectors))
     assert rows(nearest_neighbours(table)) == expected
+
+
+def test_branches_are_ranked_without_shuffling_their_vectors(spark, monkeypatch):
+    points = clustered(300, 1)
+    members = [(number, 0, point) for number, point in enumerate(points)]
+    vectors = frame(spark, "item long, part int, vector array<double>", members)
+    index = VectorIndex.build(vectors, cell_vectors=2, fanout=13)
+    asked = [(1, points[0], ""), (None, points[1], "")]
+    queries = frame(spark, "query_id long, vector array<double>, cell string", asked)
+    routes = index._routes(queries, 3)
+    expected = 3 * [(None, [*points[1]])] + 3 * [(1, [*points[0]])]
+    assert index.routers and rows(routes, "query_id", "vector") == expected
+    plan = routes._jdf.queryExecution().optimizedPlan().toString()
+    assert regex.search(r"WindowGroupLimit.*\n.*Project (?!.*vector)", plan)
+    assert "CoGroups" not in plan
+    monkeypatch.setattr(vector_index, "MAX_SHARED_VALUES", 0)
+    assert rows(index._routes(queries, 3), "query_id", "cell") == rows(routes, "query_id", "cell")
