@@ -119,6 +119,14 @@ def test_many_slots_are_solved_without_a_vector_a_pass_for_the_driver(
     assert fitted.intercept == pytest.approx(expected.intercept, abs=1e-7)
 
 
+def test_a_pass_of_ridge_fetches_one_vector_from_many_partitions(spark, fetched_rows):
+    x = np.column_stack([np.arange(90) * 300.0, np.sin(np.arange(90))])
+    data = training_set(spark, x, x[:, 0] % 7, slot_counts=[30_000]).shuffled(8)
+    fitted = REGRESSORS["KR"](data)
+    # The width comes first, then the head's nine products from each partition, then the vectors.
+    assert fitted.converged and fetched_rows == [1, 8] + [1] * (fitted.passes + 2)
+
+
 @pytest.mark.parametrize("max_listed", [0, 2, 100])
 def test_slots_follow_code_points_whether_listed_or_joined(spark, monkeypatch, max_listed):
     monkeypatch.setattr(slots, "MAX_LISTED_VALUES", max_listed)
