@@ -5,23 +5,24 @@ al., 2009), trees are made in waves of two phases:
 
 1. Nodes with more rows than one task should hold are split level by level, from histograms that
    Spark adds up. These few upper nodes are the wave's *trunk*.
-2. The trunk's ends are packed into *groves*. Rows are shuffled to the groves that they reach, in
-   blocks without spare bits, and each task grows its grove to the leaves and writes it.
-
-To predict, rows pass through a wave's trunk, meet its groves in a join, and the votes are added up.
-Equal rows travel once, with their number of copies. Every tree draws from all rows, and the sizes
-of waves and groves change only the plan, never a tree.
+2. The trunk's ends are packed into *groves*, and those into *bundles* of bounded size. A row is
+   shuffled once to each bundle that it reaches, in blocks without spare bits. A bundle's task finds
+   the rows' ways through the trunk again, and grows one grove after the other to the leaves.
+
+To predict, rows pass through a wave's trunk, meet its bundles in a join, and the votes are added
+up. Equal rows travel once, with their number of copies, and groves stay compressed until they are
+walked. Every tree draws from all rows, and the sizes of waves, bundles and groves change only the
+plan, never a tree.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,23 +53,22 @@ BIN_SAMPLE_ROWS = 10_000
 TRUNK = -1
 
 _ROUTED_AT_ONCE = 1 << 19
+_WALKED_AT_ONCE = 1 << 16
 _COUNTED_BYTES = 8 << 20
 
 # Spark holds what a task shuffles until the task ends, so none sends its rows more ways than this.
 _WAYS_PER_TASK = 1 << 22
 
-# Voting needs far less memory than growing, so a task takes several groves and rows travel less.
-_GROVES_PER_BUNDLE = 64
-_NODES_PER_BUNDLE = 1 << 21
-
-# A row that awaits its votes takes about as much room as so many of its ways.
-_WAYS_PER_ROW = 16
+# A row travels once for a whole bundle. A task that grows one holds about so many bytes of rows at
+# most, and a task that votes holds so many compressed nodes.
+_GROVES_PER_BUNDLE = 256
+_ROW_BYTES_PER_BUNDLE = 256 << 20
+_NODES_PER_BUNDLE = 1 << 25
 
-_NODES = f"nodes array<struct<{', '.join(f'{name}: int' for name in NODE.names)}>>"
-_GROVES = f"grove int, {_NODES}"
-_ROUTES = "cells binary, bundle int, roots array<int>"
-_BLOCKS = """grove int, row_count int, way_count int,
-    cells binary, labels binary, ways binary, roots binary, weights binary"""
+_NUMBERS = ("label", "copies", "draw")
+_BLOCKS = "bundle int, row_count int, cells binary, label binary, copies binary, draw binary"
+_GROVES = "grove int, node_count int, nodes binary"
+_VOTES = pa.schema({"cells": pa.binary(), "label": pa.int32(), "votes": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -84,9 +84,9 @@ class GroveForest:
 
     def nodes(self) -> DataFrame:
         """Every node's `tree`, `depth`, `feature`, `cut` and `label`. A leaf has no feature."""
-        listed = self._groves().select(F.col("grove").alias("stored_in"), F.inline("nodes"))
+        listed = self._groves().mapInArrow(_own_nodes, ", ".join(f"{n} int" for n in NODE.names))
         split = [f"if(feature = {LEAF}, NULL, {name}) AS {name}" for name in ("feature", "cut")]
-        return listed.where("grove = stored_in").selectExpr("tree", "depth", *split, "label")
+        return listed.selectExpr("tree", "depth", *split, "label")
 
     def predict(
         self, frame: DataFrame, output: str = "prediction", slot_counts: Sequence[int] = ()
@@ -117,15 +117,16 @@ class GroveForest:
     def save(self, spark: SparkSession, path: str) -> None:
         """Have the executors copy the groves into the folder `path`."""
         self._groves().write.partitionBy("wave").parquet(f"{path}/groves")
-        arrays = {"edges": self.bins.edges, "slot_counts": self.bins.slot_counts}
+        arrays = {"edges": self.bins.edges, "slot_counts": self.bins.slot_counts, "is_packed": True}
         save_arrays(spark, f"{path}/forest.npz", {**arrays, "waves": self.waves, "seed": self.seed})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "GroveForest":
-        """The forest that was saved at `path`. Its groves stay there."""
+        """The forest that was saved at `path`. Its groves stay there, unless they need packing."""
         arrays = load_arrays(spark, f"{path}/forest.npz")
         bins = Bins(arrays["edges"], arrays["slot_counts"])
-        return cls(spark, f"{path}/groves", bins, int(arrays["waves"]), int(arrays["seed"]))
+        folder = f"{path}/groves" if "is_packed" in arrays else _repacked(spark, f"{path}/groves")
+        return cls(spark, folder, bins, int(arrays["waves"]), int(arrays["seed"]))
 
     def _groves(self) -> DataFrame:
         return self.spark.read.schema(f"{_GROVES}, wave int").parquet(self.path)
@@ -156,21 +157,21 @@ class GroveForest:
 
     def _votes_of_wave(self, groves: DataFrame, asked: DataFrame, count: int) -> DataFrame:
         """Meet bundles of groves with their rows in tiles. One that many rows reach is split."""
-        largest = groves.agg(F.max(F.size("nodes.depth"))).scalar().alias("largest")
-        stored = groves.where(f"grove = {TRUNK}").select("nodes", largest).toArrow()
-        bins, fitting = self.bins, _NODES_PER_BUNDLE // stored["largest"][0].as_py()
-        trunk = _Trunk(bins, _unpack_nodes(stored["nodes"]), seed=self.seed)
-        last, cores = int(trunk.nodes["grove"].max()), self.spark.sparkContext.defaultParallelism
-        size = max(min((last + 1) // cores, fitting, _GROVES_PER_BUNDLE), 1)
+        largest = groves.agg(F.max("node_count")).scalar().alias("largest")
+        stored = groves.where(f"grove = {TRUNK}").select("*", largest).toArrow()
+        [(_, nodes)], room = _unpack_nodes(stored), 2 * self.grove_rows
+        trunk = _Trunk(self.bins, nodes, seed=self.seed)
+        shared, cores = Shared(self.spark, trunk), self.spark.sparkContext.defaultParallelism
+        # The more slices the rows fill, the fewer bundles it takes to keep all cores busy.
+        at_once = math.ceil(cores / max(1, math.ceil(count / room)))
+        size = trunk.bundle_size(_NODES_PER_BUNDLE // stored["largest"][0].as_py(), at_once)
         routed = _shared_out(asked, count * trunk.trees, _WAYS_PER_TASK).mapInArrow(
-            partial(_route, Shared(self.spark, trunk), size), _ROUTES
+            partial(_route, shared, size), asked.withColumn("bundle", F.lit(0)).schema
         )
         # Bundles are counted from the trunk here, which votes where it has leaves of its own.
-        slices = np.ones(last // size - TRUNK + 1, np.int32)
-        room = _GROVES_PER_BUNDLE * self.grove_rows
-        if count * (min(trunk.trees, size * trunk.most_roots) + _WAYS_PER_ROW) > room:
-            loads = routed.groupBy("bundle").agg(F.sum(F.size("roots") + _WAYS_PER_ROW))
-            for bundle, load in loads.collect():
+        slices = np.ones(math.ceil(trunk.groves / size) - TRUNK, np.int32)
+        if count > room:
+            for bundle, load in routed.groupBy("bundle").count().collect():
                 slices[bundle - TRUNK] = math.ceil(load / room)
         first, many = (
             F.get(F.expr(f"array({', '.join(map(str, numbers))})"), F.col("bundle") - TRUNK)
@@ -183,7 +184,7 @@ class GroveForest:
         )
         left, right = (s.repartitionById(int(slices.sum()), "tile").groupBy("tile") for s in sides)
         return left.cogroup(right).applyInArrow(
-            lambda rows, own: _vote(bins, size, rows, own), "cells binary, label int, votes long"
+            lambda rows, own: _vote(shared, rows, own), "cells binary, label int, votes long"
         )
 
 
@@ -200,8 +201,8 @@ def grow_groves(
     """Grow `trees` on bootstraps of all rows until their leaves are pure, or to `max_depth`.
 
     Each split is the best by Gini impurity among a random sqrt(n) of the n features. A feature is
-    cut into `bins`, whose edges come from `bin_sample_rows` random rows. A task holds at most twice
-    `grove_rows` rows, and a wave has as many trees as fill about `wave_groves` tasks.
+    cut into `bins`, whose edges come from `bin_sample_rows` random rows. A grove has at most twice
+    `grove_rows` rows, and a wave has as many trees as fill about `wave_groves` groves.
     """
     spark = data.rows.sparkSession
     binning = Bins.fit(data.sample(bin_sample_rows), data.slot_counts, bins)
@@ -215,7 +216,7 @@ def grow_groves(
         rows = _shared_out(examples, count * len(numbers))
         trunk = _grow_trunk(rows, count, Growth(binning, roots, paths, max_depth), grove_rows)
         rows = _shared_out(examples, count * len(numbers), _WAYS_PER_TASK)
-        _grow_groves(rows, trunk, max_depth).write.parquet(f"{path}/wave={wave}")
+        _grow_groves(rows, count, trunk, max_depth).write.parquet(f"{path}/wave={wave}")
     discard(examples)
     return GroveForest(spark, path, binning, len(waves), seed, grove_rows)
 
@@ -234,12 +235,14 @@ class _Trunk:
     """The upper `nodes` of a wave's trees, and while it grows the hashes of their `paths`.
 
     A node that names a grove stands for one of that grove's roots, which are in the same order.
+    No grove is grown from more than `most_rows` rows.
     """
 
     bins: Bins
     nodes: np.ndarray
     paths: np.ndarray | None = None
     seed: int = 0
+    most_rows: int = 1
 
     @property
     def is_growing(self) -> bool:
@@ -250,19 +253,50 @@ class _Trunk:
         return int((self.nodes["depth"] == 0).sum())
 
     @property
-    def most_roots(self) -> int:
-        """The most roots that any grove has, or leaves that the trunk has."""
-        return int(np.bincount(self.nodes["grove"][self.nodes["feature"] == LEAF] - TRUNK).max())
-
-    def arrivals(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Runs of rows and their cells, with their `ways` through all trees."""
-        trees = np.arange(self.trees)
+    def groves(self) -> int:
+        return int(self.nodes["grove"].max()) + 1
+
+    def bundle_size(self, fitting: int, at_once: int) -> int:
+        """Up to `fitting` groves, so that the bundles make whole rounds of so many `at_once`."""
+        most = max(1, min(fitting, _GROVES_PER_BUNDLE))
+        rounds = max(1, math.ceil(self.groves / (most * at_once)))
+        return max(1, math.ceil(self.groves / (rounds * at_once)))
+
+    def arrivals(self, batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple]:
+        """Runs of rows and their cells, then each bundle of `size` groves with each of its rows."""
+        trees, bundles = np.arange(self.trees), self.nodes["grove"] // size - TRUNK
         height = max(1, _ROUTED_AT_ONCE // len(trees))
         for part in (b.slice(n, height) for b in batches for n in range(0, len(b), height)):
             cells = cells_of(self.bins, part["cells"])
-            yield part, cells, *self.ways(part, cells, trees)
+            rows, _, ends = self.ways(part, cells, trees)
+            is_reached = np.zeros((bundles.max() + 1, len(part)), bool)
+            is_reached[bundles[ends], rows] = True
+            reached, rows = np.nonzero(is_reached)
+            yield part, cells, (reached + TRUNK).astype(np.int32), rows
+
+    def entrances(self, held: pa.Table, cells: np.ndarray) -> Callable[[int], Iterator[tuple]]:
+        """From a grove to runs of the row, root and weight of each way that `held` takes into it.
+
+        If the groves are taken in order, the rows pass through each tree once.
+        """
+        places, trees = self.places(), self.nodes["tree"] - self.nodes["tree"][0]
+        firsts = range(0, len(held), _WALKED_AT_ONCE)
 
-    def ways(self, part: pa.RecordBatch, cells: np.ndarray, trees: np.ndarray) -> tuple:
+        @lru_cache(1)
+        def through(tree: int) -> list[tuple]:
+            only = np.array([tree])
+            return [self.ways(held.slice(n, _WALKED_AT_ONCE), cells[n:], only) for n in firsts]
+
+        def into(grove: int) -> Iterator[tuple]:
+            is_own = (self.nodes["grove"] == grove) & (self.nodes["feature"] == LEAF)
+            for tree in np.unique(trees[is_own]).tolist():
+                for first, (rows, weights, ends) in zip(firsts, through(tree)):
+                    kept = is_own[ends]
+                    yield first + rows[kept], places[ends[kept]], weights[kept]
+
+        return into
+
+    def ways(self, part: pa.RecordBatch | pa.Table, cells: np.ndarray, trees: np.ndarray) -> tuple:
         """The row, weight and end of each way through the `trees` with these roots."""
         weights = self._weights(part, trees)
         rows, own = np.nonzero(weights)
@@ -276,7 +310,7 @@ class _Trunk:
         ranks[order] = places - np.searchsorted(groves[order], groves[order])
         return np.where(groves == TRUNK, places, ranks)
 
-    def _weights(self, part: pa.RecordBatch, trees: np.ndarray) -> np.ndarray:
+    def _weights(self, part: pa.RecordBatch | pa.Table, trees: np.ndarray) -> np.ndarray:
         """How often each row goes through each tree."""
         if "draw" not in part.column_names:
             return np.ones((len(part), len(trees)), np.int64)
@@ -309,7 +343,8 @@ def _grow_trunk(examples: DataFrame, count: int, growth: Growth, grove_rows: int
     tasks = max(1, math.ceil(total / grove_rows / cores)) * cores
     starts = (np.cumsum(sizes[ends]) - sizes[ends]) // max(1, math.ceil(total / tasks))
     growth.nodes["grove"][ends] = np.unique(starts, return_inverse=True)[1]
-    return _Trunk(growth.bins, growth.nodes, paths)
+    most_rows = int(np.bincount(starts, sizes[ends]).max(initial=1))
+    return _Trunk(growth.bins, growth.nodes, paths, most_rows=most_rows)
 
 
 def _split_level(examples: DataFrame, trunk: _Trunk, level: np.ndarray) -> pa.Table:
@@ -334,14 +369,14 @@ def _split_level(examples: DataFrame, trunk: _Trunk, level: np.ndarray) -> pa.Ta
                 for candidate, features in enumerate(candidates):
                     histogram = partial(bins.histogram, cells, rows, features[pairs >> 32], pair)
                     sums[:, 0, candidate], sums[:, 1, candidate] = histogram(weights), histogram()
-                columns = *np.divmod(pairs, 1 << 32), _cut(sums, np.arange(len(pairs) + 1))
+                columns = *np.divmod(pairs, 1 << 32), _cut(_narrow(sums), np.arange(len(pairs) + 1))
                 yield pa.record_batch(list(columns), ["place", "label", "sums"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(int)
+        sums, size = defaultdict(int), 2 * math.isqrt(bins.width) * bins.count
         for batch in batches:
             for label, packed in zip(batch["label"].to_pylist(), batch["sums"]):
-                sums[label] += np.frombuffer(packed.as_buffer(), np.int64)
+                sums[label] += _numbers(packed.as_py(), size)
         labels = np.array(sorted(sums))
         weights, rows = np.stack([sums[n].reshape(2, -1, bins.count) for n in labels], axis=2)
         histograms = weights.astype(np.float64)
@@ -359,94 +394,97 @@ def _split_level(examples: DataFrame, trunk: _Trunk, level: np.ndarray) -> pa.Ta
     return found
 
 
-def _grow_groves(examples: DataFrame, trunk: _Trunk, max_depth: int | None) -> DataFrame:
-    """The rows of one wave: its trunk, and every grove from a task of its own."""
-    spark = examples.sparkSession
+def _grow_groves(
+    examples: DataFrame, count: int, trunk: _Trunk, max_depth: int | None
+) -> DataFrame:
+    """The rows of one wave: its trunk, and the groves of every bundle from a task of its own."""
+    spark, bins = examples.sparkSession, trunk.bins
+    row_bytes = (len(bins.slot_counts) + len(bins.edges)) * bins.cell_type.itemsize
+    room = _ROW_BYTES_PER_BUNDLE // (row_bytes + 8 * len(_NUMBERS))
+    fitting = trunk.groves if count <= room else room // trunk.most_rows
+    size = trunk.bundle_size(fitting, spark.sparkContext.defaultParallelism)
     shared = Shared(spark, trunk)
 
-    def grow(blocks: pa.Table) -> pa.Table:
-        upper, grove = shared.get(), blocks["grove"][0].as_py()
-        own = upper.nodes["grove"] == grove
-        growth = Growth(upper.bins, upper.nodes[own], upper.paths[own], max_depth)
-        cells = upper.bins.unpack(b"".join(blocks["cells"].to_pylist()))
-        labels, ways = (_numbers(blocks[n], blocks["row_count"]) for n in ("labels", "ways"))
-        roots, weights = (_numbers(blocks[n], blocks["way_count"]) for n in ("roots", "weights"))
-        rows = np.repeat(np.arange(len(cells)), ways)
-        return _pack_nodes(grove, growth.finish(cells, labels, rows, roots, weights))
-
-    dealt = examples.mapInArrow(partial(_deal, shared), _BLOCKS)
-    tasks = max(1, int(trunk.nodes["grove"].max()) + 1)
-    grown = dealt.repartitionById(tasks, "grove").groupBy("grove").applyInArrow(grow, _GROVES)
-    return grown.union(spark.createDataFrame(_pack_nodes(TRUNK, trunk.nodes), _GROVES))
-
-
-def _deal(shared: Shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One block for each run of training rows and each grove that it reaches.
-
-    A block has the cells, label and number of ways of each row, and each way's root and weight.
-    """
+    def grow(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        upper, first = shared.get(), key[0].as_py() * size
+        held, cells = _received(bins, batches)
+        into, labels = upper.entrances(held, cells), held["label"].to_numpy()
+        for grove in range(first, min(first + size, upper.groves)):
+            rows, roots, weights = map(np.concatenate, zip(*into(grove)))
+            taken, rows = np.unique(rows, return_inverse=True)
+            own = upper.nodes["grove"] == grove
+            growth = Growth(bins, upper.nodes[own], upper.paths[own], max_depth)
+            nodes = growth.finish(cells[taken], labels[taken], rows, roots, weights)
+            yield _pack_nodes(grove, nodes)
+
+    dealt = examples.mapInArrow(partial(_deal, shared, size), _BLOCKS)
+    tasks = max(1, math.ceil(trunk.groves / size))
+    grown = dealt.repartitionById(tasks, "bundle").groupBy("bundle").applyInArrow(grow, _GROVES)
+    return grown.union(spark.createDataFrame(pa.table(_pack_nodes(TRUNK, trunk.nodes)), _GROVES))
+
+
+def _deal(shared: Shared, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One block for each run of training rows and each bundle of `size` groves that it reaches."""
     trunk = shared.get()
-    places = trunk.places()
-    for part, cells, rows, weights, ends in trunk.arrivals(batches):
-        groves = trunk.nodes["grove"][ends]
-        order = np.argsort(groves, kind="stable")[(groves == TRUNK).sum() :]
-        groves, rows = groves[order], rows[order]
-        changes = np.diff(groves, prepend=TRUNK, append=TRUNK)
-        firsts = np.flatnonzero(changes | np.diff(rows, prepend=-1, append=-1))
-        if len(by_way := np.flatnonzero(changes)):
-            by_row, taken = np.searchsorted(firsts, by_way), rows[firsts[:-1]]
+    for part, cells, bundles, rows in trunk.arrivals(batches, size):
+        bundles, rows = bundles[bundles != TRUNK], rows[bundles != TRUNK]
+        if len(bounds := np.flatnonzero(np.diff(bundles, prepend=TRUNK, append=TRUNK))):
+            numbers = {name: _narrow(part[name].to_numpy().astype(np.uint64)) for name in _NUMBERS}
+            columns = {"cells": trunk.bins.pack(cells), **numbers}
             yield pa.record_batch(
                 {
-                    "grove": groves[by_way[:-1]],
-                    "row_count": np.diff(by_row).astype(np.int32),
-                    "way_count": np.diff(by_way).astype(np.int32),
-                    "cells": _cut(trunk.bins.pack(cells).take(taken, axis=0), by_row),
-                    "labels": _cut(_narrow(part["label"].to_numpy())[taken], by_row),
-                    "ways": _cut(_narrow(np.diff(firsts)), by_row),
-                    "roots": _cut(_narrow(places[ends[order]]), by_way),
-                    "weights": _cut(_narrow(weights)[order], by_way),
+                    "bundle": bundles[bounds[:-1]],
+                    "row_count": np.diff(bounds).astype(np.int32),
+                    **{name: _cut(values[rows], bounds) for name, values in columns.items()},
                 }
             )
 
 
+def _received(bins: Bins, batches: Iterator[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
+    """The `_NUMBERS` and the cells of the rows in the blocks that `_deal` gave."""
+    cells, numbers = bytearray(), {name: bytearray() for name in _NUMBERS}
+    for part in (b.slice(n, 64) for b in batches for n in range(0, len(b), 64)):
+        cells += bins.unpack(b"".join(part["cells"].to_pylist())).tobytes()
+        for name, filled in numbers.items():
+            for block, count in zip(part[name].to_pylist(), part["row_count"].to_pylist()):
+                filled += _numbers(block, count).tobytes()
+    held = pa.table({name: np.frombuffer(filled, np.int64) for name, filled in numbers.items()})
+    return held, np.frombuffer(cells, bins.cell_type).reshape(len(held), -1)
+
+
 def _route(
     shared: Shared, size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each row once for every bundle of `size` groves that it reaches, with its roots there.
+    """Each row once for every bundle of `size` groves that it reaches."""
+    for part, _, bundles, rows in shared.get().arrivals(batches, size):
+        yield part.take(rows).append_column("bundle", pa.array(bundles))
 
-    The roots of a bundle's groves are numbered in turn: the first of each, then the second.
-    """
+
+def _vote(shared: Shared, rows: pa.Table, groves: pa.Table) -> pa.Table:
+    """The votes of a bundle, whose groves are unpacked and walked one after the other."""
+    if not len(rows):
+        return _VOTES.empty_table()
     trunk = shared.get()
-    places = trunk.places() * size + trunk.nodes["grove"] % size
-    for part, _, rows, _, ends in trunk.arrivals(batches):
-        bundles = trunk.nodes["grove"][ends] // size
-        firsts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(bundles, prepend=0))
-        bounds, cells = np.append(firsts, len(rows)), part["cells"].take(rows[firsts])
-        roots = pa.ListArray.from_arrays(bounds.astype(np.int32), places[ends])
-        yield pa.record_batch({"cells": cells, "bundle": bundles[firsts], "roots": roots})
-
-
-def _vote(bins: Bins, size: int, rows: pa.Table, groves: pa.Table) -> pa.Table:
-    """The votes of a bundle, whose groves are put in a row and walked as one."""
-    nodes = _unpack_nodes(groves["nodes"])
-    lengths = np.array([len(packed) for packed in groves["nodes"]], np.int64)
-    firsts, starts = np.cumsum(lengths) - lengths, np.zeros(size, np.int64)
-    starts[groves["grove"].to_numpy() % size] = firsts
-    nodes["child"] += np.repeat(firsts, lengths)
-
-    def tally(part: pa.Table) -> pa.Table:
-        cells, (numbers, roots) = cells_of(bins, part["cells"]), _flattened(part["roots"])
-        # Ways are taken grove by grove, so that the nodes in use stay in the processor's cache.
-        order = np.argsort((roots % size).astype(np.uint16), kind="stable")
-        numbers, roots = numbers[order], (starts[roots % size] + roots // size)[order]
-        labels = nodes["label"][descend(bins, nodes, cells, numbers, roots)]
-        ballots, votes = np.unique((numbers << 32 | labels)[labels != ABSTAINS], return_counts=True)
-        voters = part["cells"].take(ballots >> 32)
-        return pa.table({"cells": voters, "label": ballots.astype(np.int32), "votes": votes})
-
-    most_ways = pc.max(pc.list_value_length(rows["roots"])).as_py() or 1
-    height = max(1, _ROUTED_AT_ONCE // most_ways)
-    return pa.concat_tables(tally(rows.slice(n, height)) for n in range(0, len(rows) or 1, height))
+    cells = np.vstack([cells_of(trunk.bins, part) for part in filter(len, rows["cells"].chunks)])
+    into = trunk.entrances(rows, cells)
+
+    def cast() -> Iterator[pa.RecordBatch]:
+        for grove, nodes in _unpack_nodes(groves):
+            for voters, roots, _ in into(grove):
+                labels = nodes["label"][descend(trunk.bins, nodes, cells, voters, roots)]
+                yield pa.record_batch({"ballot": (voters << 32 | labels)[labels != ABSTAINS]})
+
+    # The last ballot is above all real ones, so that each of those has a place before it.
+    ballots, votes = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int64)
+    for batch in _gathered(cast(), _COUNTED_BYTES):
+        found, counts = np.unique(batch["ballot"].to_numpy(), return_counts=True)
+        at = np.searchsorted(ballots, found)
+        is_new = ballots[at] != found
+        votes[at[~is_new]] += counts[~is_new]
+        ballots = np.insert(ballots, at[is_new], found[is_new])
+        votes = np.insert(votes, at[is_new], counts[is_new])
+    voters, labels = rows["cells"].take(ballots[:-1] >> 32), ballots[:-1].astype(np.int32)
+    return pa.table([voters, labels, votes[:-1]], schema=_VOTES)
 
 
 def _shared_out(rows: DataFrame, ways: int, per_task: float = math.inf) -> DataFrame:
@@ -502,28 +540,55 @@ def _narrow(numbers: np.ndarray) -> np.ndarray:
     return numbers.astype(np.min_scalar_type(numbers.max()))
 
 
-def _numbers(blocks: pa.ChunkedArray, counts: pa.ChunkedArray) -> np.ndarray:
-    """All the `_narrow` numbers of blocks that hold so many each."""
-    sized = zip(blocks.to_pylist(), counts.to_pylist())
-    parts = [np.frombuffer(block, f"u{len(block) // count}") for block, count in sized]
-    return np.concatenate(parts).astype(np.int64)
-
-
-def _flattened(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The row that each element of a column of lists lies in, and the elements."""
-    lists = lists.combine_chunks()
-    return np.repeat(np.arange(len(lists)), lists.value_lengths()), lists.flatten().to_numpy()
-
-
-def _pack_nodes(grove: int, nodes: np.ndarray) -> pa.Table:
-    listed = pa.StructArray.from_arrays([nodes[name] for name in NODE.names], NODE.names)
-    packed = pa.ListArray.from_arrays([0, len(nodes)], listed)
-    return pa.table({"grove": pa.array([grove], pa.int32()), "nodes": packed})
-
-
-def _unpack_nodes(packed: pa.ChunkedArray) -> np.ndarray:
-    listed = pc.list_flatten(packed)
-    nodes = np.empty(len(listed), NODE)
-    for name in NODE.names:
-        nodes[name] = pc.struct_field(listed, name)
-    return nodes
+def _numbers(block: bytes, count: int) -> np.ndarray:
+    """The `_narrow` numbers of a block that holds so many."""
+    return np.frombuffer(block, f"u{len(block) // count}").astype(np.int64)
+
+
+def _pack_nodes(grove: int, nodes: np.ndarray) -> pa.RecordBatch:
+    """A grove's row. It holds the first byte of all nodes, then the second, and is compressed."""
+    # Children mostly follow those of the node before, so nearly all bytes become zero.
+    stored, is_inner = nodes.copy(), nodes["feature"] != LEAF
+    stored["child"][is_inner] = np.diff(nodes["child"][is_inner], prepend=0) - 2
+    stored["feature"] -= LEAF
+    planes = stored.view(np.uint8).reshape(len(nodes), NODE.itemsize).T
+    packed = pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    numbers = {"grove": np.int32([grove]), "node_count": np.int32([len(nodes)])}
+    return pa.record_batch({**numbers, "nodes": [packed]})
+
+
+def _unpack_nodes(groves: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """The number and the nodes of each packed grove, in the order of their numbers."""
+    for place in np.argsort(groves["grove"].to_numpy()).tolist():
+        size = groves["node_count"][place].as_py() * NODE.itemsize
+        planes = pa.decompress(groves["nodes"][place].as_py(), size, "zstd", asbytes=True)
+        by_node = np.frombuffer(planes, np.uint8).reshape(NODE.itemsize, -1).T
+        nodes = by_node.flatten().view(NODE)
+        nodes["feature"] += LEAF
+        is_inner = nodes["feature"] != LEAF
+        nodes["child"][is_inner] = np.cumsum(nodes["child"][is_inner] + 2)
+        yield groves["grove"][place].as_py(), nodes
+
+
+def _own_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes of packed groves, without those of a trunk that stand for a grove's roots."""
+    for batch in batches:
+        for grove, nodes in _unpack_nodes(batch):
+            is_own = nodes["grove"] == grove
+            yield pa.record_batch({name: nodes[name][is_own] for name in NODE.names})
+
+
+def _repacked(spark: SparkSession, path: str) -> str:
+    """The path of a packed copy of groves that were saved with their nodes as lists."""
+
+    def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(n, 1) for batch in batches for n in range(len(batch))):
+            listed = row["nodes"].flatten()
+            nodes = np.empty(len(listed), NODE)
+            for name in NODE.names:
+                nodes[name] = listed.field(name)
+            yield _pack_nodes(row["grove"][0].as_py(), nodes).append_column("wave", row["wave"])
+
+    copy, listed = scratch_path(spark, "groves"), spark.read.parquet(path)
+    listed.mapInArrow(repack, f"{_GROVES}, wave int").write.partitionBy("wave").parquet(copy)
+    return copy

@@ -51,13 +51,13 @@ def bootstrap_weights(draws: np.ndarray, copies: np.ndarray, trees: np.ndarray)
     The counts follow Poisson laws, which is what drawing with replacement comes to.
     """
     chances = (scramble(draws[:, None] ^ trees) >> 11) * 2.0**-53
-    weights = np.empty(chances.shape, np.int64)
-    for mean in np.unique(copies).tolist():
+    weights, order = np.empty(chances.shape, np.int64), np.argsort(copies, kind="stable")
+    for first, end in pairwise(np.flatnonzero(np.diff(copies[order], prepend=-1, append=-1))):
+        alike, mean = order[first:end], int(copies[order[first]])
         reach = 10 * math.isqrt(mean) + 20
         counts = np.arange(max(mean - reach, 0), mean + reach)
         log_odds = np.cumsum(np.log(mean / np.maximum(counts, 1)))
         at_most = np.cumsum(np.exp(log_odds - log_odds.max()))
-        alike = copies == mean
         weights[alike] = counts[np.searchsorted(at_most / at_most[-1], chances[alike])]
     return weights
 

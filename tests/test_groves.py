@@ -12,6 +12,7 @@ from ganttry.jobs.document_types import audit_types
 from ganttry.models import groves
 from ganttry.models.groves import GroveForest, grow_groves
 from ganttry.models.sparse import SparseRows
+from ganttry.models.training import save_arrays
 from ganttry.models.trees import (
     LEAF,
     NODE,
@@ -247,3 +248,57 @@ def test_a_row_travels_once_to_many_small_groves(spark, examples, sent, monkeypa
     monkeypatch.setattr(groves, "_NODES_PER_BUNDLE", 500)
     assert rows(grown.votes(queries), "id", "code", "votes") == together
     assert sent.rows.value - before > 800
+
+
+def test_a_training_row_travels_once_for_many_trees(spark, sent, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    x = np.random.default_rng(0).normal(size=(2000, 32))
+    for count in (500, 2000):
+        before, data = sent.bytes.value, training_set(spark, x[:count], 1.0 * (x[:, 0] > 0), 2)
+        grow_groves(data, trees=24, grove_rows=2000)
+        assert sent.bytes.value - before < 2 * 32 * count
+
+
+def test_a_bundle_with_too_many_rows_is_divided(spark, examples, forest, monkeypatch):
+    received, row_bytes = groves._received, 8 + 3 * 8
+
+    def within_room(bins, batches):
+        held, cells = received(bins, batches)
+        if len(held) > 150:
+            raise MemoryError(f"A task holds {len(held)} rows")
+        return held, cells
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    monkeypatch.setattr(groves, "_ROW_BYTES_PER_BUNDLE", 150 * row_bytes)
+    monkeypatch.setattr(groves, "_WALKED_AT_ONCE", 37)
+    monkeypatch.setattr(groves, "_received", within_room)
+    data = training_set(spark, *examples, 3, slot_counts=SLOT_COUNTS)
+    assert rows(grow_groves(data, trees=9, grove_rows=70).nodes()) == rows(forest.nodes())
+
+
+def test_groves_are_stored_in_few_bytes_and_come_back_unchanged():
+    random, every_row = np.random.default_rng(0), np.arange(5000)
+    x, labels = random.normal(size=(5000, 9)), random.integers(0, 9, 5000)
+    bins, roots = Bins.fit(SparseRows.of(x), (), 32), np.zeros(2, NODE)
+    roots["feature"] = LEAF
+    growth = Growth(bins, roots, np.array([5, 6], np.uint64), None)
+    nodes = growth.finish(bins.cells(x), labels, every_row, every_row % 2, np.ones(5000))
+    packed = groves._pack_nodes(3, nodes)
+    assert packed.nbytes < 3 * len(nodes)
+    [(grove, unpacked)] = groves._unpack_nodes(packed)
+    assert grove == 3 and np.array_equal(unpacked, nodes)
+
+
+def test_a_forest_saved_with_lists_of_nodes_still_loads(spark, examples, forest, output):
+    fields = ", ".join(f"{name}: int" for name in NODE.names)
+    listed = [
+        (grove, nodes.tolist())
+        for grove, nodes in groves._unpack_nodes(spark.read.parquet(forest.path).toArrow())
+    ]
+    table = frame(spark, f"grove int, nodes array<struct<{fields}>>", listed)
+    table.write.parquet(f"{output}/groves/wave=0")
+    arrays = {"edges": forest.bins.edges, "slot_counts": forest.bins.slot_counts}
+    save_arrays(spark, f"{output}/forest.npz", {**arrays, "waves": 1, "seed": 0})
+    loaded, queries = GroveForest.load(spark, output), asked(spark, examples[0])
+    assert rows(loaded.nodes()) == rows(forest.nodes())
+    assert rows(loaded.predict(queries)) == rows(forest.predict(queries))
