@@ -302,3 +302,13 @@ def test_a_forest_saved_with_lists_of_nodes_still_loads(spark, examples, forest,
     loaded, queries = GroveForest.load(spark, output), asked(spark, examples[0])
     assert rows(loaded.nodes()) == rows(forest.nodes())
     assert rows(loaded.predict(queries)) == rows(forest.predict(queries))
+
+
+def test_a_row_to_vote_on_carries_nothing_for_each_tree(spark, examples, sent, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    monkeypatch.setattr(groves, "_COUNTED_BYTES", 10_000)
+    grown = grow_groves(training_set(spark, *examples, 3, slot_counts=SLOT_COUNTS), trees=40)
+    before = sent.bytes.value
+    votes = grown.votes(asked(spark, examples[0])).groupBy("id").sum("votes")
+    assert rows(votes) == [*((row, 40) for row in range(600)), (600, None)]
+    assert sent.bytes.value - before < 20 * 400
