@@ -312,3 +312,11 @@ def test_a_row_to_vote_on_carries_nothing_for_each_tree(spark, examples, sent, m
     votes = grown.votes(asked(spark, examples[0])).groupBy("id").sum("votes")
     assert rows(votes) == [*((row, 40) for row in range(600)), (600, None)]
     assert sent.bytes.value - before < 20 * 400
+
+
+def test_a_saved_forest_takes_few_bytes_for_a_node(spark, tmp_path):
+    random = np.random.default_rng(0)
+    data = training_set(spark, random.normal(size=(4000, 9)), 1.0 * random.integers(0, 3, 4000), 3)
+    grow_groves(data, trees=24).save(spark, str(tmp_path))
+    stored = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+    assert stored < 2.5 * GroveForest.load(spark, str(tmp_path)).nodes().count()
