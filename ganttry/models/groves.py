@@ -9,21 +9,23 @@ al., 2009), trees are made in waves of two phases:
    shuffled once to each bundle that it reaches, in blocks without spare bits. A bundle's task finds
    the rows' ways through the trunk again, and grows one grove after the other to the leaves.
 
-To predict, rows pass through a wave's trunk, meet its bundles in a join, and the votes are added
-up. Equal rows travel once, with their number of copies, and groves stay compressed until they are
-walked. Every tree draws from all rows, and the sizes of waves, bundles and groves change only the
-plan, never a tree.
+To predict, numbered rows pass through a wave's trunk and meet its bundles in a join. A bundle
+returns one compressed block of votes for each *district* of a few thousand rows, and those are
+added up beside the district's rows. Equal rows travel once, with their number of copies, and groves
+stay compressed until they are walked. Every tree draws from all rows, and the sizes of waves,
+bundles and groves change only the plan, never a tree.
 """
 
 import math
+import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ganttry.common.scaling import skew_join
@@ -65,9 +67,13 @@ _GROVES_PER_BUNDLE = 256
 _ROW_BYTES_PER_BUNDLE = 256 << 20
 _NODES_PER_BUNDLE = 1 << 25
 
+# A task adds up the votes of about so many rows at a time.
+_DISTRICT_ROWS = 1 << 12
+
 _NUMBERS = ("label", "copies", "draw")
 _BLOCKS = "bundle int, row_count int, cells binary, label binary, copies binary, draw binary"
 _GROVES = "grove int, node_count int, nodes binary"
+_BALLOTS = pa.schema({"district": pa.int64(), "ballot_count": pa.int32(), "ballots": pa.binary()})
 _VOTES = pa.schema({"cells": pa.binary(), "label": pa.int32(), "votes": pa.int64()})
 
 
@@ -144,19 +150,20 @@ class GroveForest:
         return totals
 
     def _tally(self, asked: DataFrame, count: int) -> DataFrame:
-        """Add up the votes wave by wave. Rows with a `draw` meet only trees that missed them."""
-        earlier = []
-        for wave in range(self.waves):
-            votes = self._votes_of_wave(self._groves().where(f"wave = {wave}"), asked, count)
-            for totals in earlier:
-                votes = votes.union(totals)
-            totals = stage(votes.groupBy("cells", "label").agg(F.sum("votes").alias("votes")))
-            discard(*earlier)
-            earlier = [totals]
+        """Add up the votes of all waves. Rows with a `draw` meet only trees that missed them."""
+        districts = max(1, math.ceil(count / min(_DISTRICT_ROWS, self.grove_rows)))
+        voters = stage(_numbered(asked, count, districts))
+        cast = [stage(self._ballots(wave, voters, count, districts)) for wave in range(self.waves)]
+        listed = voters.selectExpr(f"bigint(voter % {districts}) AS district", "voter", "cells")
+        left, right = (side.groupBy("district") for side in (listed, reduce(DataFrame.union, cast)))
+        summed = left.cogroup(right).applyInArrow(_add_up, "cells binary, label int, votes long")
+        totals = stage(summed)
+        discard(voters, *cast)
         return totals.withColumnRenamed("cells", "_cells")
 
-    def _votes_of_wave(self, groves: DataFrame, asked: DataFrame, count: int) -> DataFrame:
+    def _ballots(self, wave: int, asked: DataFrame, count: int, districts: int) -> DataFrame:
         """Meet bundles of groves with their rows in tiles. One that many rows reach is split."""
+        groves = self._groves().where(f"wave = {wave}")
         largest = groves.agg(F.max("node_count")).scalar().alias("largest")
         stored = groves.where(f"grove = {TRUNK}").select("*", largest).toArrow()
         [(_, nodes)], room = _unpack_nodes(stored), 2 * self.grove_rows
@@ -179,12 +186,13 @@ class GroveForest:
         )
         bundled = groves.withColumn("bundle", F.floor(F.col("grove") / size).cast("int"))
         sides = (
-            routed.withColumn("tile", first + F.pmod(F.hash("cells"), many)),
+            routed.withColumn("tile", first + (F.col("voter") % districts % many).cast("int")),
             bundled.withColumn("tile", F.explode(F.sequence(first, first + many - 1))),
         )
         left, right = (s.repartitionById(int(slices.sum()), "tile").groupBy("tile") for s in sides)
         return left.cogroup(right).applyInArrow(
-            lambda rows, own: _vote(shared, rows, own), "cells binary, label int, votes long"
+            lambda rows, own: _vote(shared, districts, rows, own),
+            "district long, ballot_count int, ballots binary",
         )
 
 
@@ -452,20 +460,33 @@ def _received(bins: Bins, batches: Iterator[pa.RecordBatch]) -> tuple[pa.Table,
     return held, np.frombuffer(cells, bins.cell_type).reshape(len(held), -1)
 
 
+def _numbered(rows: DataFrame, count: int, districts: int) -> DataFrame:
+    """Add `voter`. Divided by `districts` it is a row's place, and the remainder its district."""
+    district = F.pmod(F.xxhash64("cells"), districts)
+    place = F.row_number().over(Window.partitionBy(district).orderBy("cells")).cast("long") - 1
+    # Districts differ in size, so the numbers have gaps and need some spare bits.
+    kind = "int" if count < 1 << 27 else "long"
+    return rows.withColumn("voter", (place * districts + district).cast(kind))
+
+
 def _route(
     shared: Shared, size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each row once for every bundle of `size` groves that it reaches."""
-    for part, _, bundles, rows in shared.get().arrivals(batches, size):
+    """Each row, with its cells packed, once for every bundle of `size` groves that it reaches."""
+    trunk = shared.get()
+    columns = len(trunk.bins.slot_counts) + len(trunk.bins.edges)
+    for part, cells, bundles, rows in trunk.arrivals(batches, size):
+        packed = _cut(trunk.bins.pack(cells[:, :columns]), np.arange(len(part) + 1))
+        part = part.set_column(part.column_names.index("cells"), "cells", packed)
         yield part.take(rows).append_column("bundle", pa.array(bundles))
 
 
-def _vote(shared: Shared, rows: pa.Table, groves: pa.Table) -> pa.Table:
-    """The votes of a bundle, whose groves are unpacked and walked one after the other."""
+def _vote(shared: Shared, districts: int, rows: pa.Table, groves: pa.Table) -> pa.Table:
+    """The ballots of a bundle, whose groves are unpacked and walked one after the other."""
     if not len(rows):
-        return _VOTES.empty_table()
-    trunk = shared.get()
-    cells = np.vstack([cells_of(trunk.bins, part) for part in filter(len, rows["cells"].chunks)])
+        return _BALLOTS.empty_table()
+    trunk, rows = shared.get(), rows.take(np.lexsort(np.divmod(rows["voter"], districts)))
+    cells = trunk.bins.unpack(b"".join(rows["cells"].to_numpy()))
     into = trunk.entrances(rows, cells)
 
     def cast() -> Iterator[pa.RecordBatch]:
@@ -483,8 +504,35 @@ def _vote(shared: Shared, rows: pa.Table, groves: pa.Table) -> pa.Table:
         votes[at[~is_new]] += counts[~is_new]
         ballots = np.insert(ballots, at[is_new], found[is_new])
         votes = np.insert(votes, at[is_new], counts[is_new])
-    voters, labels = rows["cells"].take(ballots[:-1] >> 32), ballots[:-1].astype(np.int32)
-    return pa.table([voters, labels, votes[:-1]], schema=_VOTES)
+    voters, labels = rows["voter"].to_numpy()[ballots[:-1] >> 32], ballots[:-1].astype(np.int32)
+    return _pack_ballots(districts, voters, labels, votes[:-1])
+
+
+def _pack_ballots(
+    districts: int, voters: np.ndarray, labels: np.ndarray, votes: np.ndarray
+) -> pa.Table:
+    """A compressed block for each district. `voters` are sorted by district, then by number."""
+    numbers, firsts, counts = np.unique(voters % districts, return_index=True, return_counts=True)
+    blocks = []
+    for own in map(slice, firsts, firsts + counts):
+        steps = np.diff(voters[own] // districts, prepend=0)
+        blocks.append(zlib.compress(_narrow(np.stack([steps, labels[own], votes[own]])), 1))
+    return pa.table([numbers, counts, blocks], schema=_BALLOTS)
+
+
+def _add_up(rows: pa.Table, blocks: pa.Table) -> pa.Table:
+    """The votes for all rows of a district, from its blocks of packed ballots."""
+    if not len(blocks):
+        return _VOTES.empty_table()
+    cast = []
+    for block, count in zip(blocks["ballots"].to_pylist(), blocks["ballot_count"].to_pylist()):
+        steps, labels, votes = _numbers(zlib.decompress(block), 3 * count).reshape(3, count)
+        cast.append([np.cumsum(steps) << 32 | labels, votes])
+    ballots, votes = np.hstack(cast)
+    ballots, places = np.unique(ballots, return_inverse=True)
+    cells = rows.sort_by("voter")["cells"].take(ballots >> 32)
+    totals = np.bincount(places, votes).astype(np.int64)
+    return pa.table([cells, ballots.astype(np.int32), totals], schema=_VOTES)
 
 
 def _shared_out(rows: DataFrame, ways: int, per_task: float = math.inf) -> DataFrame:

@@ -320,3 +320,19 @@ def test_a_saved_forest_takes_few_bytes_for_a_node(spark, tmp_path):
     grow_groves(data, trees=24).save(spark, str(tmp_path))
     stored = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
     assert stored < 2.5 * GroveForest.load(spark, str(tmp_path)).nodes().count()
+
+
+def test_votes_come_back_without_the_cells_of_their_rows(spark, monkeypatch):
+    vote, returned = groves._vote, spark.sparkContext.accumulator(0)
+
+    def measured(*arguments):
+        ballots = vote(*arguments)
+        returned.add(ballots.nbytes)
+        return ballots
+
+    monkeypatch.setattr(groves, "_vote", measured)
+    x = np.random.default_rng(0).normal(size=(5000, 32))
+    grown = grow_groves(training_set(spark, x, 1.0 * (x[:, 0] > 0), 2), trees=8)
+    votes = grown.votes(asked(spark, x)).groupBy("id").sum("votes")
+    assert rows(votes) == [*((row, 8) for row in range(len(x))), (len(x), None)]
+    assert 0 < returned.value < 2 * 8 * len(x)
