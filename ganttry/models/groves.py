@@ -4,7 +4,8 @@ Full-grown trees grow with the data, so no process ever holds them all. Followin
 al., 2009), trees are made in waves of two phases:
 
 1. Nodes with more rows than one task should hold are split level by level, from histograms that
-   Spark adds up. These few upper nodes are the wave's *trunk*.
+   Spark adds up. These few upper nodes are the wave's *trunk*. Rows are sorted by class once, and
+   stay where they are for all its levels.
 2. The trunk's ends are packed into *groves*, and those into *bundles* of bounded size. A row is
    shuffled once to each bundle that it reaches, in blocks without spare bits. A bundle's task finds
    the rows' ways through the trunk again, and grows one grove after the other to the leaves.
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 from ganttry.common.scaling import skew_join
 from ganttry.common.sharing import Shared
-from ganttry.common.workspace import discard, scratch_path, stage, stage_and_count
+from ganttry.common.workspace import cached, discard, scratch_path, stage, stage_and_count
 from ganttry.functions.vectors import to_matrix
 from ganttry.models.training import TrainingSet, load_arrays, save_arrays
 from ganttry.models.trees import (
@@ -221,8 +222,9 @@ def grow_groves(
         roots = np.zeros(len(numbers), NODE)
         roots[["grove", "feature", "label"]], roots["tree"] = (TRUNK, LEAF, ABSTAINS), numbers
         paths = tree_hashes(seed, numbers)
-        rows = _shared_out(examples, count * len(numbers))
-        trunk = _grow_trunk(rows, count, Growth(binning, roots, paths, max_depth), grove_rows)
+        rows = _sorted_by_class(examples, count * len(numbers))
+        with cached(rows):
+            trunk = _grow_trunk(rows, count, Growth(binning, roots, paths, max_depth), grove_rows)
         rows = _shared_out(examples, count * len(numbers), _WAYS_PER_TASK)
         _grow_groves(rows, count, trunk, max_depth).write.parquet(f"{path}/wave={wave}")
     discard(examples)
@@ -371,6 +373,8 @@ def _split_level(examples: DataFrame, trunk: _Trunk, level: np.ndarray) -> pa.Ta
             for first in range(0, len(trees), at_once):
                 rows, weights, ends = upper.ways(part, cells, trees[first : first + at_once])
                 is_open = places[ends] >= 0
+                if not is_open.any():
+                    continue
                 rows, weights, at = rows[is_open], weights[is_open], places[ends[is_open]]
                 pairs, pair = np.unique(at << 32 | labels[rows], return_inverse=True)
                 sums = np.empty((len(pairs), 2, len(candidates), bins.count), np.int64)
@@ -535,13 +539,23 @@ def _add_up(rows: pa.Table, blocks: pa.Table) -> pa.Table:
     return pa.table([cells, ballots.astype(np.int32), totals], schema=_VOTES)
 
 
-def _shared_out(rows: DataFrame, ways: int, per_task: float = math.inf) -> DataFrame:
+def _shared_out(rows: DataFrame, ways: int, per_task: int) -> DataFrame:
     """Staged rows in enough even partitions for the work of sending them so many ways."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(ways / _ROUTED_AT_ONCE)), math.ceil(ways / per_task))
+    tasks = max(_busy_cores(rows.sparkSession, ways), math.ceil(ways / per_task))
     return rows.repartition(tasks, "cells") if tasks > 1 else rows
 
 
+def _sorted_by_class(examples: DataFrame, ways: int) -> DataFrame:
+    """Even runs of rows with few classes each, since a run sends a histogram per node and class."""
+    tasks, order = _busy_cores(examples.sparkSession, ways), ("label", "cells")
+    return examples.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+
+def _busy_cores(spark: SparkSession, ways: int) -> int:
+    """How many cores have enough to do when rows are sent so many ways."""
+    return min(spark.sparkContext.defaultParallelism, math.ceil(ways / _ROUTED_AT_ONCE))
+
+
 def binned_features(bins: Bins) -> Column:
     """The cells of each row's `features` as bytes; null where they are null."""
 

@@ -336,3 +336,22 @@ def test_votes_come_back_without_the_cells_of_their_rows(spark, monkeypatch):
     votes = grown.votes(asked(spark, x)).groupBy("id").sum("votes")
     assert rows(votes) == [*((row, 8) for row in range(len(x))), (len(x), None)]
     assert 0 < returned.value < 2 * 8 * len(x)
+
+
+def test_upper_levels_reuse_their_rows_and_send_few_histograms(spark, sent, monkeypatch):
+    x = np.random.default_rng(0).random((3000, 4))
+    data = training_set(spark, x, np.floor(8 * x[:, 0] ** 3), 8)
+    whole, split_level, levels = grow_groves(data, trees=2), groves._split_level, []
+
+    def measured(examples, trunk, level):
+        before, found = sent.rows.value, split_level(examples, trunk, level)
+        levels.append(((sent.rows.value - before) / len(level), sent.tasks, examples.is_cached))
+        return found
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 6)
+    monkeypatch.setattr(groves, "_ROUTED_AT_ONCE", 500)
+    monkeypatch.setattr(groves, "_split_level", measured)
+    assert rows(grow_groves(data, trees=2, grove_rows=700).nodes()) == rows(whole.nodes())
+    histograms_per_node, tasks, is_kept = zip(*levels)
+    assert max(histograms_per_node) < 8 + 6
+    assert len(levels) > 1 and set(tasks) == {6} and all(is_kept)
